@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.lattice import Lattice
+from hotcells.operators.batches import as_matrix
 from hotcells.operators.cube import moments
 from hotcells.operators.graphs import facing, label_components, neighbour_rows
 from hotcells.operators.ranking import with_rank
@@ -66,7 +67,7 @@ def _grow_all(seeds: DataFrame, lattice: Lattice, score: Score, min_z: float) ->
     def grow_task(table: pa.Table) -> pa.Table:
         table = table.sort_by([("n", "descending"), ("cell", "ascending")])
         ids, counts = table["cell"].to_numpy(), table["n"].to_numpy()
-        neighbours = neighbour_rows(np.column_stack([table[k].to_numpy() for k in keys]), offsets)
+        neighbours = neighbour_rows(as_matrix(table, keys), offsets)
         starts = np.flatnonzero(table["grows_here"].to_numpy())
         cluster, member = _grow(starts, counts, neighbours, score)
         cells = np.bincount(cluster)[cluster]

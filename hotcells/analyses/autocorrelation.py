@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.lattice import Lattice
-from hotcells.operators.cube import moments, with_summary
+from hotcells.operators.columns import with_summary
+from hotcells.operators.cube import moments
 from hotcells.operators.neighbourhood import box, neighbourhood_sums, spread, total_weight
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from hotcells.analyses.hotspots import TOP_K
 from hotcells.functions.parsing import parse_number
 from hotcells.grid import CITY_GRID, Grid
+from hotcells.operators.columns import with_costly
 from hotcells.operators.cube import assign_cells, build_cube
 from hotcells.operators.lookup import broadcast_if_small
 from hotcells.operators.neighbourhood import block, spread
-from hotcells.operators.points import DROPOFF, with_parsed
+from hotcells.operators.points import DROPOFF
 from hotcells.operators.ranking import top_k, weighted_median
 from hotcells.operators.scoring import hot_cells, top_cells
 from hotcells.runtime import checkpoint
@@ -25,7 +26,7 @@ def trip_profile(points: DataFrame, grid: Grid = CITY_GRID, k: int = TOP_K) -> D
     lattice, keys = grid.lattice, grid.lattice.keys
     top = checkpoint(top_cells(build_cube(points, grid), lattice, k).select("rank", *keys))
     blocks = broadcast_if_small(spread(top, lattice, block(lattice)).select("rank", *keys))
-    trips = with_parsed(
+    trips = with_costly(
         assign_cells(points, grid).join(blocks, keys, "left_semi"),
         fare=parse_number("fare_amount"),
         amount=parse_number("total_amount"),
@@ -74,7 +75,7 @@ def destinations(points: DataFrame, grid: Grid = CITY_GRID, k: int = 5) -> DataF
     One pass counts the flows between cells and squares; the pickup cube is their sum by origin.
     """
     lattice, keys = grid.lattice, grid.lattice.keys
-    trips = with_parsed(
+    trips = with_costly(
         assign_cells(points, grid), to_lon=parse_number(DROPOFF.lon), to_lat=parse_number(DROPOFF.lat)
     )
     arrives = grid.area.contains("to_lon", "to_lat")

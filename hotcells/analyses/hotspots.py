@@ -14,10 +14,11 @@ from hotcells.functions.statistics import HOT_Z
 from hotcells.grid import CITY_GRID, DAY_OF_MONTH, Grid
 from hotcells.lattice import Lattice
 from hotcells.operators.box_join import BoxJoin, plane
+from hotcells.operators.columns import with_costly
 from hotcells.operators.cube import assign_cells, build_cube, count_cells
 from hotcells.operators.grid_join import SAVED_SQUARES, joined_counts, reconciled_cube, usable_grids
 from hotcells.operators.neighbourhood import Kernel, block, spread
-from hotcells.operators.points import valid_points, with_parsed
+from hotcells.operators.points import valid_points
 from hotcells.operators.ranking import top_k, with_rank
 from hotcells.operators.scoring import (
     dense_scores,
@@ -171,7 +172,7 @@ def card_tip_spots(points: DataFrame, grid: Grid = CITY_GRID, min_trips: int = 5
     lattice = grid.flat.lattice
     by_card = assign_cells(points, grid.flat).where(F.lower(parse_code("payment_type")) == "card")
     squares = checkpoint(
-        with_parsed(by_card, fare=parse_number("fare_amount"), tip=parse_number("tip_amount"))
+        with_costly(by_card, fare=parse_number("fare_amount"), tip=parse_number("tip_amount"))
         .where("fare > 0 AND tip >= 0")
         .groupBy("cx", "cy")
         .agg(F.expr("count(*) AS n"), F.expr("sum(tip) / sum(fare) AS tip_rate"))

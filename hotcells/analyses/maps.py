@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.functions.literals import double
 from hotcells.grid import CITY_GRID, STREET_GRID, STUDY_AREA, Envelope, Grid
-from hotcells.operators.cube import assign_cells, count_cells, with_summary
+from hotcells.operators.cube import assign_cells, count_cells
 from hotcells.operators.points import within
 from hotcells.operators.ranking import top_k
-from hotcells.runtime import checkpoint, core_count
+from hotcells.runtime import checkpoint
 
 
 def heatmap_pyramid(points: DataFrame, grid: Grid = STREET_GRID) -> DataFrame:
@@ -80,40 +81,35 @@ def adaptive_quadtree(
 
     A box is too full with more than ``min_points`` and more than ``one_in`` so many of all points.
     Counts only grow toward the root, so a box is a leaf exactly when its parent is too full and it
-    is not. All depths can therefore be counted and judged at once, without descending.
+    is not, and no descent is needed. The deep levels, which have nearly all the boxes, are counted
+    only under the few upper boxes that are still too full.
     """
-    side = 2**max_depth
+    side, deep_levels = 2**max_depth, max_depth // 3
+    upper_depth = max_depth - deep_levels
+    across = f"(lon - {double(area.x1)}) / {double(area.width)}"
+    up = f"(lat - {double(area.y1)}) / {double(area.height)}"
     finest = checkpoint(
         within(points, area)
-        .selectExpr(
-            f"(lon - {double(area.x1)}) / {double(area.width)} AS across",
-            f"(lat - {double(area.y1)}) / {double(area.height)} AS up",
-        )
         .groupBy(
-            F.expr(f"int(least({side - 1}, floor(across * {side}))) AS ix"),
-            F.expr(f"int(least({side - 1}, floor(up * {side}))) AS iy"),
+            F.expr(f"int(least({side - 1}, floor({across} * {side}))) AS qx"),
+            F.expr(f"int(least({side - 1}, floor({up} * {side}))) AS qy"),
         )
         .agg(F.expr("count(*) AS n"))
     )
-    # Keeping near boxes in one task lets it sum most of their ancestors before the shuffle.
-    branch = [F.shiftright(index, max_depth // 2) for index in ("ix", "iy")]
+    upper = checkpoint(_ancestors(finest, max_depth, [upper_depth]).drop("depth"))
+    capacity = upper.selectExpr(f"greatest({min_points:d}, sum(n) / {one_in:d})").scalar()
+    too_full = upper.where(F.col("n") > capacity).selectExpr("qx AS ux", "qy AS uy")
+    is_below = F.expr(f"shiftright(qx, {deep_levels}) = ux AND shiftright(qy, {deep_levels}) = uy")
+    # Fewer than one_in boxes of one depth can be too full, which bounds the broadcast.
+    crowded = finest.join(F.broadcast(too_full), is_below, "left_semi")
     boxes = (
-        finest.repartition(core_count(points.sparkSession), *branch)
-        .selectExpr("*", f"explode(sequence(0, {max_depth})) AS depth")
-        .groupBy(
-            "depth",
-            F.expr(f"shiftright(ix, {max_depth} - depth) AS qx"),
-            F.expr(f"shiftright(iy, {max_depth} - depth) AS qy"),
-        )
-        .agg(F.expr("sum(n) AS n"))
+        _ancestors(upper, upper_depth, range(upper_depth + 1))
+        .unionByName(_ancestors(crowded, max_depth, range(upper_depth + 1, max_depth + 1)))
         .selectExpr("*", "sum(n) OVER (PARTITION BY depth, qx DIV 2, qy DIV 2) AS parent_n")
     )
-    capacity = finest.selectExpr(f"greatest({min_points:d}, sum(n) / {one_in:d}) AS capacity")
-    return (
-        with_summary(boxes, capacity)
-        .where(f"(depth = 0 OR parent_n > capacity) AND (depth = {max_depth} OR n <= capacity)")
-        .select("depth", "qx", "qy", "n")
-    )
+    is_reached = F.expr("depth = 0") | (F.col("parent_n") > capacity)
+    stays_whole = F.expr(f"depth = {max_depth}") | (F.col("n") <= capacity)
+    return boxes.where(is_reached & stays_whole).drop("parent_n")
 
 
 def even_sample(
@@ -130,3 +126,11 @@ def even_sample(
         .withColumn("weight", F.expr(f"n / least(n, {per_square:d})"))
         .drop("rank", "n", "record_key")
     )
+
+
+
+def _ancestors(boxes: DataFrame, depth: int, depths: Sequence[int]) -> DataFrame:
+    """The counts at each of ``depths``, from those of the boxes at ``depth``."""
+    levels = boxes.select("*", F.explode(F.lit(list(depths)).cast("array<int>")).alias("depth"))
+    address = (F.expr(f"shiftright({name}, {depth} - depth) AS {name}") for name in ("qx", "qy"))
+    return levels.groupBy("depth", *address).agg(F.expr("sum(n) AS n"))

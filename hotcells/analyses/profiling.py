@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from hotcells.functions.clock import epoch_second
 from hotcells.functions.parsing import parse_code, parse_number
 from hotcells.grid import CITY_GRID, STUDY_AREA, Envelope, Grid
-from hotcells.operators.cube import assign_cells, moments, totals, with_summary
+from hotcells.operators.columns import with_costly, with_summary
+from hotcells.operators.cube import assign_cells, moments, totals
 from hotcells.operators.neighbourhood import neighbourhood_sums
-from hotcells.operators.points import parse_points, with_parsed, within
+from hotcells.operators.points import parse_points, within
 from hotcells.runtime import checkpoint
 
 SECONDS_PER_UNIT = {"day": 86_400, "hour": 3_600, "minute": 60}
@@ -95,7 +96,7 @@ def fare_quantiles(
     """Per square, the number of valid fares and their approximate quantiles ``p<percent>``."""
     shares = [percent / 100 for percent in percents]
     return (
-        with_parsed(assign_cells(points, grid.flat), fare=parse_number("fare_amount"))
+        with_costly(assign_cells(points, grid.flat), fare=parse_number("fare_amount"))
         .where("fare IS NOT NULL")
         .groupBy("cx", "cy")
         .agg(F.expr("count(*) AS n"), F.percentile_approx("fare", shares, QUANTILE_ACCURACY).alias("q"))

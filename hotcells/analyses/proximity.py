@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.functions.clock import epoch_second
 from hotcells.grid import STREET_GRID, Grid
-from hotcells.lattice import Lattice
+from hotcells.operators.batches import as_matrix, whole_groups
 from hotcells.operators.cube import assign_cells
-from hotcells.operators.neighbourhood import Tiling, block, spread
-from hotcells.runtime import stored
+from hotcells.operators.lookup import rows_with_ids
+from hotcells.operators.neighbourhood import Tiling
+from hotcells.runtime import checkpoint, stored
 
 MOMENT = ["cx", "cy", "second"]
-TILE_SQUARES = 32
-TILE_REACHES = 30
+
+# Tiles are this many times as wide as the reach, which bounds the moments that one can hold.
+TILE_WIDTH_IN_REACHES = 32
 
 
 def companion_counts(points: DataFrame, grid: Grid = STREET_GRID, seconds: int = 60) -> DataFrame:
@@ -26,17 +31,15 @@ def companion_counts(points: DataFrame, grid: Grid = STREET_GRID, seconds: int =
     near a moment (a square and a second) is summed, and what belongs to the same trip is taken off:
     the row itself and, for the few trips that were sent more than once, its repeats nearby.
     """
-    lattice = grid.flat.lattice
-    rows = stored(
-        assign_cells(points, grid.flat).select("trip_id", "cx", "cy", epoch_second("ts").alias("second"))
-    )
-    repeated_ids = rows.groupBy("trip_id").count().where("count > 1")
+    second = epoch_second("ts").alias("second")
+    rows = stored(assign_cells(points, grid.flat).select("trip_id", "cx", "cy", second))
+    repeated = checkpoint(rows.groupBy("trip_id").count().where("count > 1"))
     repeats = (
-        rows.groupBy("trip_id", *MOMENT)
+        rows_with_ids(rows, repeated, "trip_id")
+        .groupBy("trip_id", *MOMENT)
         .agg(F.expr("count(*) AS n"))
-        .join(repeated_ids, "trip_id", "left_semi")
     )
-    own_links = _with_nearby(repeats, lattice, seconds, by=["trip_id"]).selectExpr(
+    own_links = _with_nearby(repeats, seconds, by=["trip_id"]).selectExpr(
         *MOMENT, "0L AS n", "n * (nearby - 1) AS own_links"
     )
     moments = (
@@ -48,7 +51,7 @@ def companion_counts(points: DataFrame, grid: Grid = STREET_GRID, seconds: int =
     # Rows of two trips in one moment accompany each other, and rows of one trip fare alike. So
     # either all the rows of a moment are accompanied, or none.
     return (
-        _with_nearby(moments, lattice, seconds)
+        _with_nearby(moments, seconds)
         .selectExpr("cx", "cy", "n", "n * nearby - own_links AS links")
         .groupBy("cx", "cy")
         .agg(
@@ -59,19 +62,35 @@ def companion_counts(points: DataFrame, grid: Grid = STREET_GRID, seconds: int =
     )
 
 
-def _with_nearby(
-    moments: DataFrame, lattice: Lattice, seconds: int, by: Sequence[str] = ()
-) -> DataFrame:
+def _with_nearby(moments: DataFrame, seconds: int, by: Sequence[str] = ()) -> DataFrame:
     """Add ``nearby``, the sum of ``n`` over the square's block within ``seconds`` either way."""
-    tiling = Tiling(
-        width={"cx": TILE_SQUARES, "second": TILE_REACHES * max(seconds, 1)},
-        reach={"cx": 1, "second": seconds},
-    )
-    tiles = tiling.assign(moments).repartition(*by, *tiling.keys)
-    visits = spread(tiles, lattice, block(lattice)).withColumn("square", lattice.cell_id())
-    timeline = Window.partitionBy("square", *by, *tiling.keys).orderBy("second")
-    return (
-        visits.withColumn("nearby", F.sum("n").over(timeline.rangeBetween(-seconds, seconds)))
-        .where(tiling.owns() & F.expr("d_cx = 0 AND d_cy = 0"))
-        .select(*moments.columns, "nearby")
-    )
+    reach = dict(zip(MOMENT, (1, 1, seconds)))
+    tiling = Tiling({name: TILE_WIDTH_IN_REACHES * max(r, 1) for name, r in reach.items()}, reach)
+    tile_keys, keys = tiling.keys, [*by, *reversed(tiling.keys)]
+    widths = np.array(list(tiling.width.values()))
+
+    def sum_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, tile in whole_groups(batches, keys):
+            local = as_matrix(table, MOMENT) - as_matrix(table, tile_keys) * widths
+            nearby = _sum_nearby(tile, local, table["n"].to_numpy(), seconds)
+            yield from table.append_column("nearby", pa.array(nearby)).to_batches()
+
+    tiles = tiling.assign(moments).repartition(*keys).sortWithinPartitions(*keys)
+    summed = tiles.mapInArrow(sum_tiles, tiles.selectExpr("*", "n AS nearby").schema)
+    return summed.where(tiling.owns()).drop(*tile_keys)
+
+
+def _sum_nearby(tile: np.ndarray, local: np.ndarray, n: np.ndarray, seconds: int) -> np.ndarray:
+    """Lay the timelines of all squares end to end; a span's sum is then a difference of two sums."""
+    margin = np.array([1, 1, seconds])
+    padded = local - local.min(axis=0) + margin
+    width, height, length = padded.max(axis=0) + margin + 1
+    place = np.ravel_multi_index((tile, *padded.T), (tile[-1] + 1, width, height, length))
+    order = np.argsort(place)
+    line, running = place[order], np.concatenate([[0], np.cumsum(n[order])])
+    nearby = np.zeros(len(n), dtype=np.int64)
+    for dx, dy in product((-1, 0, 1), repeat=2):
+        there = line + (dx * height + dy) * length
+        first, last = np.searchsorted(line, [there - seconds, there + seconds + 1])
+        nearby[order] += running[last] - running[first]
+    return nearby

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hotcells.grid import CITY_GRID, STREET_GRID, Grid, Period
 from hotcells.lattice import Lattice
-from hotcells.operators.cube import build_cube, count_cells, with_summary
+from hotcells.operators.columns import with_summary
+from hotcells.operators.cube import build_cube, count_cells
 from hotcells.operators.graphs import follow_to_roots, label_components, touching
 from hotcells.operators.neighbourhood import block, neighbourhood_sums, spread
 from hotcells.operators.scoring import hot_cells

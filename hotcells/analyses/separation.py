@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hotcells.lattice import Lattice
+from hotcells.operators.batches import as_matrix
 from hotcells.operators.graphs import cubic_tiling
 from hotcells.operators.ranking import with_rank
 from hotcells.operators.scoring import hot_cells, hottest_first
@@ -33,7 +34,7 @@ def choose_apart(scores: DataFrame, lattice: Lattice, gap: int) -> DataFrame:
 
     def settle_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("z", "descending"), *((key, "ascending") for key in keys)])
-        addresses = np.column_stack([tile[key].to_numpy() for key in keys])
+        addresses = as_matrix(tile, keys)
         states = _settle(addresses, tile["state"].to_numpy(), tile["own"].to_numpy(), gap)
         return tile.select([*keys, "z"]).append_column("state", pa.array(states)).filter(tile["own"])
 

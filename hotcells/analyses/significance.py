@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hotcells.functions.literals import double
 from hotcells.functions.statistics import normal_upper_tail
 from hotcells.lattice import Lattice
-from hotcells.operators.cube import with_summary
+from hotcells.operators.columns import with_summary
 from hotcells.operators.neighbourhood import neighbourhood_sums
 from hotcells.operators.ranking import with_running_total
 from hotcells.operators.scoring import dense_scores

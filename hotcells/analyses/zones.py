@@ -10,7 +10,7 @@ from hotcells.functions.geometry import is_rectangle
 from hotcells.functions.literals import double
 from hotcells.grid import CITY_GRID, Envelope, Grid
 from hotcells.operators.box_join import BoxJoin, Span, plane
-from hotcells.operators.cube import with_summary
+from hotcells.operators.columns import with_summary
 from hotcells.operators.points import within
 from hotcells.operators.scoring import hot_cells
 from hotcells.runtime import checkpoint

@@ -46,9 +46,20 @@ class Envelope:
 
 @dataclass(frozen=True)
 class TimeAxis(Axis):
-    """An axis together with the SQL expression that places the time ``ts`` on it."""
+    """An axis together with the SQL expression that places the time ``ts`` on it.
+
+    An axis that ``folds`` has a position for every time; any other leaves some times out.
+    """
 
     position: str = field(kw_only=True)
+    folds: bool = field(default=True, kw_only=True)
+
+    @property
+    def covers(self) -> str:
+        """An SQL condition for ``ts`` having a position on the axis."""
+        if self.folds:
+            return "ts IS NOT NULL"
+        return f"{self.position} BETWEEN {self.first} AND {self.last}"
 
 
 DAY_OF_MONTH = TimeAxis("t", 31, first=1, position="dayofmonth(ts)")
@@ -74,12 +85,14 @@ class Period:
     @property
     def daily(self) -> TimeAxis:
         """One step per date, from 0."""
-        return TimeAxis("t", self.days, position=f"datediff(date(ts), DATE '{self.first}')")
+        day = f"datediff(date(ts), DATE '{self.first}')"
+        return TimeAxis("t", self.days, position=day, folds=False)
 
     @property
     def hourly(self) -> TimeAxis:
         """One step per clock hour, from 0."""
-        return TimeAxis("t", 24 * self.days, position=f"24 * {self.daily.position} + hour(ts)")
+        hour = f"24 * {self.daily.position} + hour(ts)"
+        return TimeAxis("t", 24 * self.days, position=hour, folds=False)
 
     def date_at(self, day: str) -> Column:
         """The date that lies ``day``, an SQL expression, days into the period."""

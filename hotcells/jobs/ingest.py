@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from hotcells.functions.literals import identifier
 from hotcells.grid import DAY_OF_MONTH, STUDY_AREA, Envelope
-from hotcells.operators.points import (
-    PICKUP,
-    MalformedRecords,
-    PointColumns,
-    classify_records,
-)
+from hotcells.operators.points import PICKUP, MalformedRecords, PointColumns, classify_records
 from hotcells.sources.tables import require_columns
 from hotcells.sources.versioned import Store
 

@@ -12,12 +12,7 @@ from hotcells.analyses.hotspots import TOP_K, full_ranking, locate
 from hotcells.grid import CITY_GRID, Grid
 from hotcells.operators.cube import moments
 from hotcells.operators.grid_join import joined_counts, match_squares, step_summary
-from hotcells.operators.points import (
-    PICKUP,
-    MalformedRecords,
-    PointColumns,
-    classify_records,
-)
+from hotcells.operators.points import PICKUP, MalformedRecords, PointColumns, classify_records
 from hotcells.operators.scoring import top_cells
 from hotcells.runtime import checkpoint
 from hotcells.sources.folders import Folder
@@ -126,7 +121,7 @@ def _screened(trips: DataFrame, options: ReportOptions) -> DataFrame:
     """
     time = options.grid.time
     records = classify_records(trips, options.grid.area, options.columns)
-    counted = f"status = 'ok' AND {time.position} BETWEEN {time.first} AND {time.last}"
+    counted = f"status = 'ok' AND {time.covers}"
     return records.selectExpr(
         "status",
         f"IF({counted}, lon, NULL) AS lon",

@@ -21,8 +21,7 @@ def on_grid(points: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     inside = within(points, grid.area)
     if grid.time is None:
         return inside
-    timed = inside.withColumn("t", F.expr(grid.time.position))
-    return timed.where(f"t BETWEEN {grid.time.first} AND {grid.time.last}")
+    return inside.where(grid.time.covers).withColumn("t", F.expr(grid.time.position))
 
 
 def assign_cells(points: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
@@ -85,13 +84,3 @@ def totals(cube: DataFrame) -> DataFrame:
         f"try_cast(coalesce(sum({square}), 0) AS bigint) AS sum_squares",
         "count_if(n > 0) AS occupied",
     )
-
-
-def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the columns of ``summary``, which has one row per group or, without ``by``, one row."""
-    if not by:
-        packed = rows.withColumn("summary", summary.select(F.struct("*")).scalar())
-        return packed.select("*", "summary.*").drop("summary")
-    keys = {name: f"summary_{name}" for name in by}
-    same_group = F.expr(" AND ".join(f"{own} <=> {other}" for own, other in keys.items()))
-    return rows.join(summary.withColumnsRenamed(keys), same_group, "left").drop(*keys.values())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.lattice import Lattice
+from hotcells.operators.batches import as_matrix
 from hotcells.operators.neighbourhood import Tiling
 from hotcells.runtime import checkpoint, stored
 
@@ -94,7 +95,7 @@ def label_components(cells: DataFrame, lattice: Lattice, offsets: Offsets) -> Da
 
     def label_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("cell_id")
-        addresses = np.column_stack([tile[key].to_numpy() for key in keys])
+        addresses = as_matrix(tile, keys)
         first_rows = _first_connected_rows(neighbour_rows(addresses, offsets))
         return tile.append_column("component", tile["cell_id"].take(first_rows))
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.functions.parsing import parse_number, parse_time, spells_nan
 from hotcells.grid import STUDY_AREA, Envelope
+from hotcells.operators.columns import with_costly
 from hotcells.sources.tables import require_columns
 
 IS_POINT = "ts IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL"
@@ -34,22 +35,10 @@ class MalformedRecords(ValueError):
         self.count = count
 
 
-def with_parsed(rows: DataFrame, **values: Column) -> DataFrame:
-    """Add costly columns in such a way that each is evaluated once per row.
-
-    Catalyst copies a projected expression into every filter that mentions it, which makes
-    parsing about three times slower. It does not look through a generator.
-    """
-    record = F.struct(*(value.alias(name) for name, value in values.items()))
-    others = [name for name in rows.columns if name.lower() not in values]
-    kept = ["*"] if len(others) == len(rows.columns) else others
-    return rows.select(*kept, F.inline(F.array(record)))
-
-
 def parse_points(trips: DataFrame, columns: PointColumns = PICKUP) -> DataFrame:
     """Add ``ts``, ``lon`` and ``lat``, each null where its text is not valid."""
     require_columns(trips, columns)
-    return with_parsed(
+    return with_costly(
         trips,
         ts=parse_time(columns.time),
         lon=parse_number(columns.lon),

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from hotcells.functions.geometry import covers, enclosed_area, is_ring, ring_edges
 from hotcells.operators.box_join import BoxJoin, plane
+from hotcells.operators.columns import with_costly
 from hotcells.runtime import checkpoint
 
-# Band height, in mean edge heights of the ring. An edge then lies in 1.25 bands on average.
-BAND_HEIGHT_IN_EDGES = 4
+# Band height, in mean edge heights of the ring. An edge then lies in 1.5 bands on average.
+BAND_HEIGHT_IN_EDGES = 2
 
 
 def valid_polygons(polygons: DataFrame) -> DataFrame:
@@ -34,7 +35,8 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, key: str) -> Data
     """
     bands = checkpoint(_bands(polygons, key))
     candidates = BoxJoin(bands, plane()).pairs(points).where("floor(lat / height) = band")
-    return candidates.where(covers("edges", "lon", "lat")).select(*points.columns, "copies", key)
+    tested = with_costly(candidates, covered=covers("edges", "lon", "lat"))
+    return tested.where("covered").select(*points.columns, "copies", key)
 
 
 def touching_polygons(polygons: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hotcells.operators.cube import with_summary
+from hotcells.operators.columns import with_summary
 from hotcells.runtime import checkpoint
 
 Order = Sequence[Column | str]

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from hotcells.functions.statistics import HOT_Z, gi_star_z
 from hotcells.lattice import Lattice
-from hotcells.operators.cube import all_cells, moments, with_all_cells, with_summary
+from hotcells.operators.columns import with_summary
+from hotcells.operators.cube import all_cells, moments, with_all_cells
 from hotcells.operators.neighbourhood import Kernel, block, neighbourhood_sums, total_weight
 from hotcells.operators.ranking import Order, top_k
 
