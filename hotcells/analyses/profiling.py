@@ -108,27 +108,25 @@ def frequent_positions(points: DataFrame, min_share: float = 0.001) -> DataFrame
     """Every exact position with at least ``min_share`` of the points, and none below half of that.
 
     This is lossy counting (Manku and Motwani, VLDB 2002). Each batch of rows reports only the
-    positions that hold a quarter of ``min_share`` in it, so the mass of one-off positions never
-    reaches a shuffle, and ``n_estimate`` falls short by at most that share of all points.
+    positions that hold a quarter of ``min_share`` in it, and the rest under a null position. The
+    mass of one-off positions so never reaches a shuffle, and ``n_estimate`` falls short by at most
+    that quarter share of all points.
     """
     slack = min_share / 4
+    schema = pa.schema({"lon": pa.float64(), "lat": pa.float64(), "n": pa.int64()})
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grouped = pa.table(batch).group_by(["lon", "lat"], use_threads=False)
             counts = grouped.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
-            common = counts.filter(pc.field("n") > slack * batch.num_rows)
-            yield from common.to_batches()
+            common = counts.filter(pc.field("n") > slack * batch.num_rows).cast(schema)
             rest = batch.num_rows - pc.sum(common["n"], min_count=0).as_py()
-            yield pa.RecordBatch.from_pylist([{"n": rest}], _all_nullable(common.schema))
+            yield from common.to_batches()
+            yield pa.RecordBatch.from_pylist([{"n": rest}], schema)
 
-    # Adding zero turns -0.0 into 0.0. What the batches leave out is summed under a null position.
+    # Adding zero turns -0.0 into 0.0.
     positions = points.selectExpr("lon + 0D AS lon", "lat + 0D AS lat")
     counted = positions.mapInArrow(count_batches, "lon double, lat double, n long")
     estimates = checkpoint(counted.groupBy("lon", "lat").agg(F.expr("sum(n) AS n_estimate")))
-    needed = estimates.select((F.sum("n_estimate") * (min_share - 1.5 * slack)).alias("needed"))
-    return with_summary(estimates, needed).where("lon IS NOT NULL AND n_estimate >= needed").drop("needed")
-
-
-def _all_nullable(schema: pa.Schema) -> pa.Schema:
-    return pa.schema(field.with_nullable(True) for field in schema)
+    needed = estimates.select(F.sum("n_estimate") * (min_share - 1.5 * slack)).scalar()
+    return estimates.where("lon IS NOT NULL").where(F.col("n_estimate") >= needed)

@@ -41,24 +41,20 @@ class PickupTable:
 
     def create(self, trips: DataFrame) -> None:
         """Store the last record received of each trip, unless the table exists already."""
-        if self._store.versions():
-            return
         order = [F.desc("received_at"), *map(F.asc_nulls_last, ("ts", "lon", "lat"))]
         latest = top_k(parse_points(trips), order, 1, by=["trip_id"]).selectExpr(
             "trip_id", "ts", "lon", "lat", "false AS voided", "'original' AS origin"
         )
-        with self._store.committing("trips") as version:
-            self._rows.upsert(version, latest)
+        _create(self._rows, latest)
 
     def apply(self, fixes: DataFrame) -> None:
         """Update, insert and withdraw trips. Only the rows that change are written."""
         _require_created(self._store)
-        fresh = _superseding(fixes, self._rows.read())
-        if fresh.isEmpty():
-            return
         origin = "IF(replaced.origin != 'added', 'amended', 'added') AS origin"
         with self._store.committing("fixes") as version:
-            self._rows.upsert(version, fresh.selectExpr(*FIX_COLUMNS, origin))
+            fresh = _superseding(fixes, self._rows.read())
+            if not fresh.isEmpty():
+                self._rows.upsert(version, fresh.selectExpr(*FIX_COLUMNS, origin))
 
 
 class CorrectedCube:
@@ -77,10 +73,7 @@ class CorrectedCube:
 
     def create(self, trips: DataFrame) -> None:
         """Store the cube of the trips before any fix, unless it exists already."""
-        if self._store.versions():
-            return
-        with self._store.committing("trips") as version:
-            self._cells.upsert(version, count_cells(valid_points(trips), self._grid))
+        _create(self._cells, count_cells(valid_points(trips), self._grid))
 
     def apply(self, fixes: DataFrame, trips: DataFrame) -> None:
         """Take back what the fixes replace and add what they bring, in the affected cells only.
@@ -89,9 +82,13 @@ class CorrectedCube:
         that are fixed for the first time are parsed.
         """
         _require_created(self._store)
-        fresh = _superseding(fixes, self._fixes.read())
-        if fresh.isEmpty():
-            return
+        with self._store.committing("fixes") as version:
+            fresh = _superseding(fixes, self._fixes.read())
+            if not fresh.isEmpty():
+                self._cells.upsert(version, self._changed_cells(fresh, trips))
+                self._fixes.upsert(version, fresh.select(*FIX_COLUMNS))
+
+    def _changed_cells(self, fresh: DataFrame, trips: DataFrame) -> DataFrame:
         originals = parse_points(rows_with_ids(trips, fresh.where("replaced IS NULL"), "trip_id"))
         earlier_fixes = fresh.select("replaced.*").where("NOT voided")
         moves = (
@@ -100,7 +97,7 @@ class CorrectedCube:
             .unionByName(fresh.where("NOT voided").selectExpr("ts", "lon", "lat", "1 AS change"))
         )
         keys = self._grid.lattice.keys
-        cells = (
+        return (
             assign_cells(moves.where(IS_POINT), self._grid)
             .groupBy(*keys)
             .agg(F.expr("sum(change) AS change"))
@@ -108,9 +105,6 @@ class CorrectedCube:
             .join(self._cells.read(), keys, "left")
             .selectExpr(*keys, "nvl(n, 0) + change AS n")
         )
-        with self._store.committing("fixes") as version:
-            self._cells.upsert(version, cells)
-            self._fixes.upsert(version, fresh.select(*FIX_COLUMNS))
 
 
 def compare_rankings(
@@ -140,6 +134,12 @@ def _superseding(fixes: DataFrame, current: DataFrame) -> DataFrame:
     return checkpoint(newest.join(known, "trip_id", "left").where("(fix > replaced.fix) IS NOT FALSE"))
 
 
+def _create(table: KeyedTable, rows: DataFrame) -> None:
+    with table.store.committing("trips") as version:
+        if not table.store.versions():
+            table.upsert(version, rows)
+
+
 def _require_created(store: Store) -> None:
     if not store.versions():
         raise RuntimeError("store the trips with create() before applying fixes")

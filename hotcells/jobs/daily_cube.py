@@ -38,8 +38,7 @@ class DailyCube:
         """Merge in a delivery unless it is already there; late rows add to their pickup date."""
         if delivery in self.loaded():
             return False
-        self._merge(delivery, checkpoint(self._count(trips)))
-        return True
+        return self._merge(delivery, checkpoint(self._count(trips)))
 
     def load_months(self, trips: DataFrame) -> list[str]:
         """Load each month of ``received_at`` that is still missing as a delivery, in one scan."""
@@ -47,9 +46,11 @@ class DailyCube:
         missing = named.where(~F.col("delivery").isin(self.loaded()))
         counts = checkpoint(self._count(missing, by=["delivery"]))
         deliveries = sorted(name for (name,) in counts.select("delivery").distinct().collect())
-        for delivery in deliveries:
-            self._merge(delivery, counts.where(F.col("delivery") == delivery).drop("delivery"))
-        return deliveries
+        return [
+            delivery
+            for delivery in deliveries
+            if self._merge(delivery, counts.where(F.col("delivery") == delivery).drop("delivery"))
+        ]
 
     def _count(self, trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         return (
@@ -62,16 +63,20 @@ class DailyCube:
             )
         )
 
-    def _merge(self, delivery: str, counts: DataFrame) -> None:
-        touched = self._cells.read().join(counts, CELL_KEYS, "left_semi")
-        merged = (
-            touched.unionByName(counts)
-            .groupBy(*CELL_KEYS)
-            .agg(
-                F.expr("sum(n) AS n"),
-                F.expr("int(sum(deliveries)) AS deliveries"),
-                F.expr("max(last_received) AS last_received"),
-            )
-        )
+    def _merge(self, delivery: str, counts: DataFrame) -> bool:
         with self._store.committing(delivery) as version:
+            # Another run may have loaded the delivery while this one was counting it.
+            if delivery in self.loaded():
+                return False
+            touched = self._cells.read().join(counts, CELL_KEYS, "left_semi")
+            merged = (
+                touched.unionByName(counts)
+                .groupBy(*CELL_KEYS)
+                .agg(
+                    F.expr("sum(n) AS n"),
+                    F.expr("int(sum(deliveries)) AS deliveries"),
+                    F.expr("max(last_received) AS last_received"),
+                )
+            )
             self._cells.upsert(version, merged)
+        return True

@@ -71,7 +71,7 @@ def fit_kmeans(
             return clusters
         centres = clusters.means[occupied]
         if not occupied.all():
-            far = _sample_far_from(data, centres, clusters, sample_size, seed)
+            far = _sample_against(data, clusters, sample_size, seed)
             centres = spread_centres(*far, k, np.random.default_rng(seed), centres)
     raise RuntimeError(f"k-means did not settle in {MAX_PASSES} passes")
 
@@ -107,17 +107,26 @@ def _starting_centres(data: Observations, k: int, sample_size: int, seed: int) -
     if not len(small[0]):
         return None
     rough = best_fit(small, [spread_centres(*small, k, random) for _ in range(RESTARTS)])
-    large = _sample_far_from(data, rough.centres, rough, sample_size, seed + 1)
+    large = _sample_against(data, rough, sample_size, seed + 1)
     starts = [spread_centres(*large, k, random, given) for given in (rough.centres, None)]
     return best_fit(large, starts).centres
 
 
-def _sample_far_from(
-    data: Observations, centres: np.ndarray, fit: Clusters, size: int, seed: int
+def _sample_against(
+    data: Observations, fit: Clusters, size: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A sample drawn half by weight and half by cost, so that it cannot miss remote rows."""
-    usual = max(fit.costs.sum() / fit.weights.sum(), 1e-200)
-    return data.sample(size, seed, per_vector(lambda x: nearest(centres, x)[1] + usual, "double"))
+    """A sample drawn half by cost and half evenly from the clusters, so that none is missed.
+
+    See the sensitivity sampling of Bachem, Lucic and Krause, arXiv:1703.06476.
+    """
+    centres, weights = fit.means[fit.weights > 0], fit.weights[fit.weights > 0]
+    per_cluster = max(fit.costs.sum(), 1e-200) / len(centres)
+
+    def importance(vectors: np.ndarray) -> np.ndarray:
+        labels, distances = nearest(centres, vectors)
+        return distances + per_cluster / weights[labels]
+
+    return data.sample(size, seed, per_vector(importance, "double"))
 
 
 def _settle(centres: np.ndarray, vectors: np.ndarray, weights: np.ndarray) -> Clusters:

@@ -21,24 +21,21 @@ def whole_groups(
     Each table comes with its rows' group numbers from 0. Unlike ``applyInArrow``, this handles
     thousands of small groups in one call.
     """
-    unfinished: list[pa.RecordBatch] = []
-    for batch in batches:
-        starts = np.flatnonzero(_opens_group(batch, keys))
-        if len(starts):
-            yield _numbered([*unfinished, batch.slice(0, starts[-1])], keys)
-            unfinished = [batch.slice(starts[-1])]
-        elif batch.num_rows:
-            unfinished.append(batch)
-    if unfinished:
-        yield _numbered(unfinished, keys)
-
-
-def _numbered(batches: list[pa.RecordBatch], keys: Sequence[str]) -> tuple[pa.Table, np.ndarray]:
-    table = pa.Table.from_batches(batches)
-    return table, np.cumsum(_opens_group(table, keys))
-
-
-def _opens_group(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    """Whether each row's keys differ from those of the row before it."""
-    values = as_matrix(rows, keys)
-    return np.diff(values, axis=0, prepend=values[:1]).any(axis=1)
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if all(held[0][key][0] == batch[key][-1] for key in keys):
+            continue
+        table = pa.Table.from_batches(held)
+        groups = _group_numbers(table, keys)
+        last_start = np.searchsorted(groups, groups[-1])
+        yield table.slice(0, last_start), groups[:last_start]
+        held = list(filter(len, table.slice(last_start).to_batches()))
+    if held:
+        table = pa.Table.from_batches(held)
+        yield table, _group_numbers(table, keys)
+
+
+def _group_numbers(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    values = as_matrix(table, keys)
+    return np.cumsum(np.diff(values, axis=0, prepend=values[:1]).any(axis=1))

@@ -43,6 +43,7 @@ class Folder:
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder in one step. Of two writers that race for a target, one fails."""
+        target.require_absent()
         self._files.mkdirs(target._location.getParent())
         context = self._hadoop_class("FileContext").getFileContext(
             self._files.getUri(), self._settings
@@ -68,13 +69,14 @@ class Folder:
 
     @contextmanager
     def publishing(self) -> Iterator[Folder]:
-        """Lend a path to write to, which becomes this folder only if the block succeeds."""
+        """Lend a path; what the block writes there becomes this folder if the block succeeds."""
         self.require_absent()
         parent = self._files.makeQualified(self._location).getParent().toString()
         with Folder(self._spark, parent).staging() as draft:
             content = draft / "content"
             yield content
-            content.move_to(self)
+            if content.exists():
+                content.move_to(self)
 
     def _make_child(self, name: str) -> Folder:
         child = self / name

@@ -2,7 +2,7 @@
 
 A store is a folder of numbered versions. A version holds one or more tables and appears through a
 single rename, so a job that stops half way changes nothing that a reader can see. Nothing is ever
-overwritten or removed. A store has one writer at a time.
+overwritten or removed.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from hotcells.sources.folders import Folder
 
-VERSION_NAME = re.compile(r"v(?P<number>\d{10})-(?P<label>[\w.-]+)")
+LABEL = "_label"
+LABEL_PATTERN = re.compile(r"[A-Za-z0-9][\w.-]*")
 
 
 class Store:
@@ -27,23 +28,32 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._root = Folder(spark, root)
+        self._versions: list[str] = []
 
     def versions(self) -> list[str]:
-        """The paths of all versions, oldest first."""
-        return [f"{self._root.path}/{name.string}" for name in self._names()]
+        """The paths of all versions, oldest first. Only those not yet known are looked for."""
+        while (following := self._version(len(self._versions))).exists():
+            self._versions.append(following.path)
+        return list(self._versions)
 
-    def labels(self) -> list[str]:
-        return [name["label"] for name in self._names()]
+    def labels(self, last: int | None = None) -> list[str]:
+        """The labels of all versions, or of the ``last`` so many, oldest first."""
+        versions = self.versions()[-last:] if last else self.versions()
+        return [Folder(self.spark, f"{version}/{LABEL}").children()[0] for version in versions]
 
     @contextmanager
     def committing(self, label: str) -> Iterator[str]:
-        """Lend a path to write tables under, which becomes the next version on success."""
-        number = max((int(name["number"]) + 1 for name in self._names()), default=0)
-        name = f"v{number:010d}-{label}"
-        if not VERSION_NAME.fullmatch(name):
-            raise ValueError(f"a label takes letters, digits, '_', '.' and '-', not {label!r}")
-        with (self._root / name).publishing() as draft:
+        """Lend a path to write tables under, which becomes the next version on success.
+
+        A block that writes nothing commits nothing. If another writer commits in the meantime, this
+        one fails, so whatever the block has read from the store is sure to be current.
+        """
+        if not LABEL_PATTERN.fullmatch(label):
+            raise ValueError(f"a label must match {LABEL_PATTERN.pattern}, unlike {label!r}")
+        with self._version(len(self.versions())).publishing() as draft:
             yield draft.path
+            if draft.exists():
+                (draft / f"{LABEL}/{label}").create()
 
     def read_latest(self, table: str, schema: str) -> DataFrame:
         """A table that every version replaces."""
@@ -57,8 +67,8 @@ class Store:
         """The rows at ``paths``; none if there are no paths."""
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _names(self) -> list[re.Match[str]]:
-        return [match for name in self._root.children() if (match := VERSION_NAME.fullmatch(name))]
+    def _version(self, number: int) -> Folder:
+        return self._root / f"v{number:010d}"
 
 
 @dataclass(frozen=True)

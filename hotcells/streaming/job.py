@@ -69,11 +69,11 @@ def once_per_batch(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if store.labels()[-1:] == [label]:
-            # The batch still has to run, or Spark would not advance the state behind it.
-            batch.write.format("noop").mode("append").save()
-            return
         with store.committing(label) as version:
-            write(batch, version)
+            if label not in store.labels(last=1):
+                write(batch, version)
+            else:
+                # The batch still has to run, or Spark would not advance the state behind it.
+                batch.write.format("noop").mode("append").save()
 
     return commit

@@ -34,6 +34,11 @@ def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     return folders
 
 
+@pytest.fixture(params=["sf0.01", "awkward"])
+def data_dir(request: pytest.FixtureRequest, data_dirs: dict[str, str]) -> str:
+    return data_dirs[request.param]
+
+
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep tiny inputs spread over several tasks, as large ones would be."""
