@@ -22,5 +22,5 @@ __all__ = [
     "valid_points",
 ]
 
-# The few functions that run inside tasks travel with the job, so executors need not have the package.
+# The few functions that run in tasks travel with the job, so executors do not need the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,9 +1,9 @@
 """Hot clusters of irregular shape, grown by AMOEBA.
 
-The method is that of Aldstadt and Getis, Geographical Analysis 38(4), 2006, in the constructive form
-of Duque et al., Journal of Geographical Systems 13, 2011. From a seed, each ring of cells that share
-a side with the latest additions is tried busiest first, and cells join for as long as the Gi* of
-the whole cluster rises. A cell turned down once is not tried again.
+The method is that of Aldstadt and Getis, Geographical Analysis 38(4), 2006, in the constructive
+form of Duque et al., Journal of Geographical Systems 13, 2011. From a seed, each ring of cells that
+share a side with the latest additions is tried busiest first, and cells join for as long as the Gi*
+of the whole cluster rises. A cell turned down once is not tried again.
 """
 
 from __future__ import annotations
@@ -42,17 +42,18 @@ def grown_clusters(cube: DataFrame, lattice: Lattice, alpha: float = 0.05) -> Da
     def score(pickups: np.ndarray, cells: np.ndarray) -> np.ndarray:
         return (pickups - mean * cells) / (sd * np.sqrt(cells * (size - cells) / (size - 1)))
 
-    seeds = cube.where(F.col("n") > mean).select(*lattice.keys, "n", lattice.cell_id().alias("cell"))
+    seeds = cube.where(F.col("n") > mean).select(
+        *lattice.keys, "n", lattice.cell_id().alias("cell")
+    )
     min_z = -NormalDist().inv_cdf(alpha / size)
     members = _without_overlaps(stored(_grow_all(seeds, lattice, score, min_z)))
-    clusters = members.where("cell = seed").select("seed", "cells", "pickups", "z")
+    figures = ["cells", "pickups", "z"]
+    clusters = members.where("cell = seed").select("seed", *figures)
     return (
         members.select("seed", "cell")
         .join(with_rank(clusters, [F.desc("z"), "seed"]), "seed")
         .join(seeds, "cell")
-        .selectExpr(
-            "rank AS cluster_id", *lattice.keys, "n", "cell = seed AS is_seed", "cells", "pickups", "z"
-        )
+        .selectExpr("rank AS cluster_id", *lattice.keys, "n", "cell = seed AS is_seed", *figures)
     )
 
 
@@ -73,12 +74,16 @@ def _grow_all(seeds: DataFrame, lattice: Lattice, score: Score, min_z: float) ->
         cells = np.bincount(cluster)[cluster]
         pickups = np.bincount(cluster, counts[member]).astype(np.int64)[cluster]
         z = score(pickups, cells)
-        columns = dict(seed=ids[starts][cluster], cell=ids[member], cells=cells, pickups=pickups, z=z)
+        columns = dict(
+            seed=ids[starts][cluster], cell=ids[member], cells=cells, pickups=pickups, z=z
+        )
         return pa.table(columns).filter(pa.array(z >= min_z))
 
     labelled = checkpoint(label_components(seeds, lattice, offsets))
     tasks = labelled.count() // SEEDS_PER_TASK + 1
-    shares = labelled.groupBy("component").agg(F.expr(f"ceil(count(*) / {SEEDS_PER_TASK}) AS shares"))
+    shares = labelled.groupBy("component").agg(
+        F.expr(f"ceil(count(*) / {SEEDS_PER_TASK}) AS shares")
+    )
     return (
         labelled.join(shares, "component")
         .selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
@@ -113,7 +118,9 @@ def _grow(
 
         cells_with = cells[cluster] + _running_sum(np.ones(len(row)), cluster)
         pickups_with = pickups[cluster] + _running_sum(counts[row], cluster)
-        stalls = score(pickups_with, cells_with) <= score(pickups_with - counts[row], cells_with - 1)
+        stalls = score(pickups_with, cells_with) <= score(
+            pickups_with - counts[row], cells_with - 1
+        )
         joins = _running_sum(stalls, cluster) == 0
 
         cluster, row = cluster[joins], row[joins]
@@ -133,8 +140,8 @@ def _running_sum(values: np.ndarray, sorted_groups: np.ndarray) -> np.ndarray:
 def _without_overlaps(claims: DataFrame) -> DataFrame:
     """The rows of the clusters that a greedy walk down the scores keeps.
 
-    A cluster that is the best claimant of all its cells is certain to be kept, and whatever overlaps
-    it is certain to go. Each pass settles all of those at once.
+    A cluster that is the best claimant of all its cells is certain to be kept, and whatever
+    overlaps it is certain to go. Each pass settles all of those at once.
     """
     kept = [claims.limit(0)]
     while not claims.isEmpty():

@@ -32,7 +32,9 @@ def local_moran_outliers(cube: DataFrame, lattice: Lattice) -> DataFrame:
     )
 
 
-def autocorrelation_by_distance(cube: DataFrame, lattice: Lattice, max_radius: int = 8) -> DataFrame:
+def autocorrelation_by_distance(
+    cube: DataFrame, lattice: Lattice, max_radius: int = 8
+) -> DataFrame:
     """Moran's I and General G for neighbours up to each ``radius`` apart, and one step in time."""
     radii = range(1, max_radius + 1)
     partners = (total_weight(lattice, box(cx=r, cy=r, t=1)) - 1 for r in radii)
@@ -47,10 +49,11 @@ def autocorrelation_by_distance(cube: DataFrame, lattice: Lattice, max_radius: i
         with_summary(sums, moments(cube, lattice))
         .selectExpr("*", f"posexplode(array({pair_counts})) AS (i, pairs)")
         .selectExpr("*", "products[i] - squares AS crossed")
+        .selectExpr("*", "crossed - mean * (2 * linked[i] - mean * pairs) AS covariation")
         .selectExpr(
             "i + 1 AS radius",
             "pairs",
-            "try_divide(crossed - mean * (2 * linked[i] - mean * pairs), pairs * sd * sd) AS moran_i",
+            "try_divide(covariation, pairs * sd * sd) AS moran_i",
             "try_divide(crossed, total * total - squares) AS general_g",
             f"try_divide(pairs, double({lattice.size}) * {lattice.size - 1}) AS expected_g",
         )

@@ -51,7 +51,9 @@ def trip_profile(points: DataFrame, grid: Grid = CITY_GRID, k: int = TOP_K) -> D
         F.expr("try_divide(sum(miles), sum(measured)) AS mean_distance"),
     )
     hours = summary.groupBy("rank", "hour").agg(F.expr("sum(trips) AS trips"))
-    busiest = hours.groupBy("rank").agg(F.expr("max_by(hour, struct(trips, -hour)) AS busiest_hour"))
+    busiest = hours.groupBy("rank").agg(
+        F.expr("max_by(hour, struct(trips, -hour)) AS busiest_hour")
+    )
     fares = summary.where("fare IS NOT NULL").groupBy("rank", "fare")
     medians = weighted_median(fares.agg(F.expr("sum(trips) AS trips")), "fare", "trips", ["rank"])
     return (
@@ -76,7 +78,9 @@ def destinations(points: DataFrame, grid: Grid = CITY_GRID, k: int = 5) -> DataF
     """
     lattice, keys = grid.lattice, grid.lattice.keys
     trips = with_costly(
-        assign_cells(points, grid), to_lon=parse_number(DROPOFF.lon), to_lat=parse_number(DROPOFF.lat)
+        assign_cells(points, grid),
+        to_lon=parse_number(DROPOFF.lon),
+        to_lat=parse_number(DROPOFF.lat),
     )
     arrives = grid.area.contains("to_lon", "to_lat")
     destination = (

@@ -32,12 +32,15 @@ def heatmap_pyramid(points: DataFrame, grid: Grid = STREET_GRID) -> DataFrame:
 
 
 def density_surface(
-    points: DataFrame, grid: Grid = STREET_GRID, bandwidth: float = 0.0025, min_weight: float = 0.001
+    points: DataFrame,
+    grid: Grid = STREET_GRID,
+    bandwidth: float = 0.0025,
+    min_weight: float = 0.001,
 ) -> DataFrame:
     """Quartic kernel density, in points per square degree, at the centre of each square.
 
-    A point adds to a whole row of nodes with one aggregate update, and the rows are taken apart only
-    after they are summed, when their number is bounded by the grid.
+    A point adds to a whole row of nodes with one aggregate update, and the rows are taken apart
+    only after they are summed, when their number is bounded by the grid.
     """
     reach = math.ceil(bandwidth / grid.step - 0.5)
     offsets = range(-reach, reach + 1)

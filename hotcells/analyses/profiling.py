@@ -27,7 +27,9 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1_000
 
 
-def quality_report(trips: DataFrame, area: Envelope = STUDY_AREA, late_hours: int = 24) -> DataFrame:
+def quality_report(
+    trips: DataFrame, area: Envelope = STUDY_AREA, late_hours: int = 24
+) -> DataFrame:
     """Per vendor and arrival date, how many records are unreadable, misplaced, late or repeated."""
     keys = {"vendor": parse_code("vendor_id"), "received_date": F.expr("date(received_at)")}
     records = trips.withColumns(keys)
@@ -44,7 +46,7 @@ def quality_report(trips: DataFrame, area: Envelope = STUDY_AREA, late_hours: in
     }
     counts = (F.count_if(fault).alias(name) for name, fault in faults.items())
     report = parse_points(records).groupBy(*keys).agg(F.expr("count(*) AS records"), *counts)
-    # Counting the ids that occur once takes a single shuffle, in which a crowded id is one row a task.
+    # Counting the ids that occur once needs no join back, which a crowded id would skew.
     sent_once = (
         records.groupBy("trip_id")
         .agg(F.expr("count(*) AS copies"), *(F.max(key).alias(key) for key in keys))
@@ -99,8 +101,13 @@ def fare_quantiles(
         with_costly(assign_cells(points, grid.flat), fare=parse_number("fare_amount"))
         .where("fare IS NOT NULL")
         .groupBy("cx", "cy")
-        .agg(F.expr("count(*) AS n"), F.percentile_approx("fare", shares, QUANTILE_ACCURACY).alias("q"))
-        .selectExpr("cx", "cy", "n", *(f"q[{i}] AS p{percent}" for i, percent in enumerate(percents)))
+        .agg(
+            F.expr("count(*) AS n"),
+            F.percentile_approx("fare", shares, QUANTILE_ACCURACY).alias("q"),
+        )
+        .selectExpr(
+            "cx", "cy", "n", *(f"q[{i}] AS p{percent}" for i, percent in enumerate(percents))
+        )
     )
 
 

@@ -81,7 +81,7 @@ def _with_nearby(moments: DataFrame, seconds: int, by: Sequence[str] = ()) -> Da
 
 
 def _sum_nearby(tile: np.ndarray, local: np.ndarray, n: np.ndarray, seconds: int) -> np.ndarray:
-    """Lay the timelines of all squares end to end; a span's sum is then a difference of two sums."""
+    """With all squares' timelines laid end to end, a span is a difference of running sums."""
     margin = np.array([1, 1, seconds])
     padded = local - local.min(axis=0) + margin
     width, height, length = padded.max(axis=0) + margin + 1

@@ -71,9 +71,10 @@ def patch_lineage(points: DataFrame, period: Period, grid: Grid = CITY_GRID) ->
 def density_clusters(
     points: DataFrame, grid: Grid = STREET_GRID, min_points: int = 4, one_in: int = 5_000
 ) -> DataFrame:
-    """DBSCAN on squares: each occupied square as ``core``, ``border`` or ``noise``, with its cluster.
+    """DBSCAN on squares: each occupied one as core, border or noise, with its cluster.
 
-    A square is core if its block holds ``min_points`` and at least ``one_in`` so many of all points.
+    A square is core if its block holds ``min_points`` and at least ``one_in`` so many of all
+    points.
     """
     lattice = grid.flat.lattice
     counts = build_cube(points, grid.flat)
@@ -83,7 +84,9 @@ def density_clusters(
             "cx", "cy", "n", "s >= needed AS is_core"
         )
     )
-    cores = label_components(squares.where("is_core").select("cx", "cy"), lattice, touching(lattice))
+    cores = label_components(
+        squares.where("is_core").select("cx", "cy"), lattice, touching(lattice)
+    )
     reached = spread(cores, lattice, block(lattice)).groupBy("cx", "cy")
     clusters = reached.agg(F.expr("min(component) AS cluster_id"))
     role = "CASE WHEN is_core THEN 'core' WHEN cluster_id IS NULL THEN 'noise' ELSE 'border' END"

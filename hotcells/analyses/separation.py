@@ -36,7 +36,9 @@ def choose_apart(scores: DataFrame, lattice: Lattice, gap: int) -> DataFrame:
         tile = tile.sort_by([("z", "descending"), *((key, "ascending") for key in keys)])
         addresses = as_matrix(tile, keys)
         states = _settle(addresses, tile["state"].to_numpy(), tile["own"].to_numpy(), gap)
-        return tile.select([*keys, "z"]).append_column("state", pa.array(states)).filter(tile["own"])
+        return tile.select([*keys, "z"]).append_column(
+            "state", pa.array(states)
+        ).filter(tile["own"])
 
     cells = scores.selectExpr(*keys, "z", f"{OPEN} AS state")
     schema = cells.schema.toNullable()

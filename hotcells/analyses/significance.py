@@ -40,7 +40,12 @@ def significant_cells(
     passed = " ".join(f"WHEN p <= cutoff_{level} THEN {level}" for level in rates)
     return (
         with_summary(candidates, cutoffs)
-        .selectExpr(*lattice.keys, "z", "IF(z > 0, 'hot', 'cold') AS kind", f"CASE {passed} END AS confidence")
+        .selectExpr(
+            *lattice.keys,
+            "z",
+            "IF(z > 0, 'hot', 'cold') AS kind",
+            f"CASE {passed} END AS confidence",
+        )
         .where("confidence IS NOT NULL")
     )
 
@@ -50,10 +55,10 @@ def permutation_p_values(
 ) -> DataFrame:
     """For each occupied cell, how often random neighbours add up to as much as its real ones.
 
-    This is the conditional permutation test of Anselin, Geographical Analysis 27(2), 1995. All cells
-    share the same draws, so the tail counts come from one sort of draws and cells together rather
-    than from pairing them. Where a draw happens to include the cell under test, the draw's next cell
-    stands in for it; those few cases are applied as corrections.
+    This is the conditional permutation test of Anselin, Geographical Analysis 27(2), 1995. All
+    cells share the same draws, so the tail counts come from one sort of draws and cells together
+    rather than from pairing them. Where a draw happens to include the cell under test, the draw's
+    next cell stands in for it; those few cases are applied as corrections.
     """
     cells = checkpoint(
         neighbourhood_sums(cube, lattice)
@@ -93,7 +98,7 @@ def permutation_p_values(
 
 
 def _random_cells(spark: SparkSession, lattice: Lattice, draws: int, seed: int) -> DataFrame:
-    """For each ``draw``, as many different cells as the largest block has, each in its ``place``."""
+    """Per ``draw``, as many different cells as the largest block has, each in its ``place``."""
     size, wanted = lattice.size, 3 ** len(lattice.axes)
     chance = f"xxhash64({seed:d}, id, i)"
     if size < SHUFFLE_ALL_BELOW:
@@ -106,4 +111,4 @@ def _random_cells(spark: SparkSession, lattice: Lattice, draws: int, seed: int)
 
 
 def _sum_of_first(count: str) -> str:
-    return f"aggregate(slice(picks.n, 1, {count}), 0L, (total, value) -> total + coalesce(value, 0))"
+    return f"aggregate(slice(picks.n, 1, {count}), 0L, (total, n) -> total + nvl(n, 0))"

@@ -117,7 +117,11 @@ def demand_surges(
 
 
 def space_time_scan(
-    points: DataFrame, period: Period, grid: Grid = CITY_GRID, max_radius: int = 2, max_days: int = 7
+    points: DataFrame,
+    period: Period,
+    grid: Grid = CITY_GRID,
+    max_radius: int = 2,
+    max_days: int = 7,
 ) -> DataFrame:
     """For each centre square, the window around it with the least explicable excess of pickups.
 

@@ -58,7 +58,9 @@ def zones_by_tile(points: DataFrame, zones: DataFrame, size: float = 0.01) -> Da
         .groupBy("tile_x", "tile_y")
         .agg(F.expr("count(*) AS n_points"))
     )
-    ranges = valid_zones(zones).selectExpr("zone_id", *(f"floor({b} / {side}) AS {b}" for b in BOUNDS))
+    ranges = valid_zones(zones).selectExpr(
+        "zone_id", *(f"floor({b} / {side}) AS {b}" for b in BOUNDS)
+    )
     join = BoxJoin(ranges, [Span("tile_x", "x1", "x2", tile=1), Span("tile_y", "y1", "y2", tile=1)])
     return join.pairs(tiles, keep_points=True).select(*tiles.columns, "zone_id")
 
@@ -79,7 +81,7 @@ def hot_cells_by_zone(cube: DataFrame, zones: DataFrame, grid: Grid = CITY_GRID)
     hot = hot_cells(cube, grid.lattice).select(
         "t", "z", grid.lon_at().alias("west"), grid.lat_at().alias("south")
     )
-    # A square meets a zone when its corner lies in the zone stretched by one step to the south-west.
+    # A square meets a zone when its corner lies in the zone stretched one step to the south-west.
     stretched = valid_zones(zones).selectExpr("*", f"x1 - {step} AS x0", f"y1 - {step} AS y0")
     spans = [Span("west", "x0", "x2", grid.step), Span("south", "y0", "y2", grid.step)]
     overlaps = (
@@ -96,7 +98,9 @@ def hot_cells_by_zone(cube: DataFrame, zones: DataFrame, grid: Grid = CITY_GRID)
         F.expr("count(*) AS hot_cells"),
         F.expr("int(count(DISTINCT t)) AS hot_days"),
         F.expr("max(z) AS peak_z"),
-        F.expr(f"sum(width * height) / ({grid.time.size} * max((x2 - x1) * (y2 - y1))) AS hot_share"),
+        F.expr(
+            f"sum(width * height) / ({grid.time.size} * max((x2 - x1) * (y2 - y1))) AS hot_share"
+        ),
     )
 
 
@@ -122,7 +126,9 @@ def window_counts(points: DataFrame, windows: DataFrame) -> DataFrame:
         .pairs(points.select("lon", "lat", "ts", epoch_second("ts").alias("second")))
         .where("(from_ts <= ts) IS NOT FALSE AND (ts < to_ts) IS NOT FALSE")
         .groupBy(*search)
-        .agg(F.expr("sum(copies) AS n"), F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"))
+        .agg(
+            F.expr("sum(copies) AS n"), F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts")
+        )
     )
     return with_summary(windows, answers, search).selectExpr(
         "window_id", "coalesce(n, 0) AS n", "first_ts", "last_ts"

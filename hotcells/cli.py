@@ -6,6 +6,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,7 @@ from hotcells.plans.catalogue import named_queries
 from hotcells.runtime import open_session
 from hotcells.sources.tables import write_partitioned
 from hotcells.sources.text_reports import LINES, write_report
-from hotcells.sources.trip_csv import read_lines, read_trip_csv, with_feed_types
+from hotcells.sources.trip_csv import TripFormat, read_lines, read_records
 from hotcells.streaming.feed import read_feed
 from hotcells.streaming.job import StreamJob
 from hotcells.streaming.tables import CubeFixes, IngestOnce, LiveHotspots
@@ -42,29 +43,29 @@ GRID_STREAMS = {
 
 def dense(spark: SparkSession, args: Arguments) -> None:
     """Rank all cells and write the best as 'lat, lon, day, z' lines."""
-    _show(dense_report(_read(spark, args, args.trips), args.output, _options(args)), args.top)
+    _show(dense_report(spark, args.trips, args.output, _options(args)), args.top)
 
 
 def sparse(spark: SparkSession, args: Arguments) -> None:
     """Rank the cells at or next to a pickup; write all and the best as '(lon,lat,day,z)' lines."""
-    trips = _read(spark, args, args.trips)
-    _show(sparse_report(trips, args.ranking_output, args.top_output, _options(args)), args.top)
+    outputs = (args.ranking_output, args.top_output)
+    _show(sparse_report(spark, args.trips, *outputs, _options(args)), args.top)
 
 
 def join(spark: SparkSession, args: Arguments) -> None:
     """Rank all cells, counted by a point-in-rectangle join."""
-    _show(join_report(_read(spark, args, args.trips), args.output, _options(args)), args.top)
+    _show(join_report(spark, args.trips, args.output, _options(args)), args.top)
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Write the report of every month that does not have one yet."""
-    for month in backfill_months(_read(spark, args, args.trips), args.output, _grid(args), args.top):
+    for month in backfill_months(_trips(spark, args), args.output, _grid(args), args.top):
         print(f"finished {month:%Y-%m}")
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Validate trips into a typed point table by day, with a quarantine."""
-    PickupArchive(spark, args.store).ingest(_read(spark, args, args.trips), args.strict)
+    PickupArchive(spark, args.store).ingest(_trips(spark, args), args.strict)
 
 
 def load_files(spark: SparkSession, args: Arguments) -> None:
@@ -74,23 +75,23 @@ def load_files(spark: SparkSession, args: Arguments) -> None:
 
 def load_delivery(spark: SparkSession, args: Arguments) -> None:
     """Merge a named delivery of trips into a stored cube by date, once."""
-    loaded = DailyCube(spark, args.store, _grid(args)).load(args.name, _read(spark, args, args.trips))
+    loaded = DailyCube(spark, args.store, _grid(args)).load(args.name, _trips(spark, args))
     print("loaded" if loaded else "already loaded")
 
 
 def merge_fixes(spark: SparkSession, args: Arguments) -> None:
     """Apply fixes to a table with one row per trip, creating it from the trips if need be."""
     table = PickupTable(spark, args.store)
-    table.create(_read(spark, args, args.trips))
-    table.apply(_read(spark, args, args.fixes))
+    table.create(_trips(spark, args))
+    table.apply(read_records(spark, args.fixes, args.format))
 
 
 def cube(spark: SparkSession, args: Arguments) -> None:
     """Store the count cube of the trips, unless it exists, and correct it for any fixes."""
-    stored, trips = CorrectedCube(spark, args.store, _grid(args)), _read(spark, args, args.trips)
+    stored, trips = CorrectedCube(spark, args.store, _grid(args)), _trips(spark, args)
     stored.create(trips)
     if args.fixes:
-        stored.apply(_read(spark, args, args.fixes), trips)
+        stored.apply(read_records(spark, args.fixes, args.format), trips)
 
 
 def score(spark: SparkSession, args: Arguments) -> None:
@@ -122,16 +123,17 @@ def stream_zones(spark: SparkSession, args: Arguments) -> None:
 
 def stream_fixes(spark: SparkSession, args: Arguments) -> None:
     """Keep the count cube of the trips right while fixes arrive in an inbox."""
-    _follow(CubeFixes(spark, args.store, _read(spark, args, args.trips), _grid(args)), args)
+    _follow(CubeFixes(spark, args.store, _trips(spark, args), _grid(args)), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("--format", choices=["csv", "parquet"], default="csv", help="of the inputs")
-    source.add_argument("--multiline", action="store_true", help="CSV fields may hold line breaks")
+    source.add_argument("--format", choices=get_args(TripFormat), default="csv", help="of inputs")
     grid = argparse.ArgumentParser(add_help=False)
     grid.add_argument("--area", nargs=4, type=float, metavar=("WEST", "EAST", "SOUTH", "NORTH"))
-    grid.add_argument("--step", type=float, default=CITY_GRID.step, help="side of a square, degrees")
+    grid.add_argument(
+        "--step", type=float, default=CITY_GRID.step, help="side of a square, degrees"
+    )
     top = argparse.ArgumentParser(add_help=False)
     top.add_argument("--top", type=int, default=TOP_K, help="how many hot spots to list")
     strict = argparse.ArgumentParser(add_help=False)
@@ -139,7 +141,9 @@ def build_parser() -> argparse.ArgumentParser:
     report = argparse.ArgumentParser(add_help=False, parents=[source, grid, top, strict])
     report.add_argument("--columns", nargs=3, default=PICKUP, metavar=("TIME", "LON", "LAT"))
     live = argparse.ArgumentParser(add_help=False)
-    live.add_argument("--every", help="poll at this interval, as in '5 minutes'; else drain and stop")
+    live.add_argument(
+        "--every", help="poll at this interval, as in '5 minutes'; else drain and stop"
+    )
 
     parser = argparse.ArgumentParser(prog="hotcells", description="Space-time hot spot analysis.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -162,7 +166,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(merge_fixes, "trips fixes store", source)
     add(cube, "trips store", source, grid).add_argument("--fixes")
     add(score, "store output", grid, top)
-    add(stream, "inbox store", grid, live).add_argument("--job", choices=GRID_STREAMS, required=True)
+    add(stream, "inbox store", grid, live).add_argument(
+        "--job", choices=GRID_STREAMS, required=True
+    )
     add(stream_ingest, "inbox store", live)
     add(stream_zones, "zones inbox store", live)
     add(stream_fixes, "trips inbox store", source, grid, live)
@@ -189,10 +195,8 @@ def _describe_queries(command: argparse.ArgumentParser) -> None:
     command.epilog = "\n".join(f"{name}: {inspect.getdoc(run)}" for name, run in queries.items())
 
 
-def _read(spark: SparkSession, args: Arguments, path: str) -> DataFrame:
-    if args.format == "parquet":
-        return spark.read.parquet(path)
-    return with_feed_types(read_trip_csv(spark, path, args.multiline))
+def _trips(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_records(spark, args.trips, args.format)
 
 
 def _grid(args: Arguments) -> Grid:
@@ -200,7 +204,8 @@ def _grid(args: Arguments) -> Grid:
 
 
 def _options(args: Arguments) -> ReportOptions:
-    return ReportOptions(_grid(args), args.top, args.strict, PointColumns(*args.columns))
+    columns = PointColumns(*args.columns)
+    return ReportOptions(_grid(args), args.top, args.strict, columns, args.format)
 
 
 def _show(report: Report, k: int) -> None:

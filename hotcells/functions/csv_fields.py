@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 # The possessive quantifiers keep very long fields from exhausting the matcher's stack.
 FIELD_PATTERN = r',( *+"(?:[^"]++|"")*+" *+(?=,|\z)|[^,]*+)'
 QUOTED_PATTERN = r'(?s)\A *"(.*)" *\z'
-BYTE_ORDER_MARK_PATTERN = r"\A﻿"
+BYTE_ORDER_MARK_PATTERN = r"\A\ufeff"
 
 
 def split_fields(line: Column) -> Column:
     """The fields of a line, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:
     """The value of a field."""
     inner = F.replace(F.regexp_extract(field, QUOTED_PATTERN, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(QUOTED_PATTERN), inner).otherwise(field)
+    return F.when(field.contains('"') & field.rlike(QUOTED_PATTERN), inner).otherwise(field)
 
 
 def header_names(line: Column) -> Column:

@@ -1,7 +1,8 @@
 """Strict readers for the text fields of a trip record. Invalid text gives null, never an error.
 
 Spark's casts accept more than a trip feed should: time zones and fractions in times, ``NaN``,
-``1.5d`` or ``0x1p3`` in numbers. Each reader turns those forms away and leaves the rest to the cast.
+``1.5d`` or ``0x1p3`` in numbers. Each reader turns those forms away and leaves the rest to the
+cast.
 """
 
 from __future__ import annotations

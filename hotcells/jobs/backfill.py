@@ -33,14 +33,16 @@ def backfill_months(
     All of them come from one pass over the archive, however many there are.
     """
     spark, reports = trips.sparkSession, Folder(trips.sparkSession, output)
-    pending = with_month(valid_points(trips)).where(~F.col(MONTH).isin(finished_months(spark, output)))
+    pending = with_month(valid_points(trips)).where(
+        ~F.col(MONTH).isin(finished_months(spark, output))
+    )
     cubes = build_cube(pending, grid, by=[MONTH])
     months = sorted(month for (month,) in cubes.select(MONTH).distinct().collect())
     ranked = locate(top_cells(cubes, grid.lattice, k, by=[MONTH]), grid, by=[MONTH])
-    lines = ranked.repartition(MONTH).sortWithinPartitions(MONTH, "rank").select(MONTH, LINES.line())
+    in_order = ranked.repartition(MONTH).sortWithinPartitions(MONTH, "rank")
     with reports.staging() as draft:
         written = draft / "months"
-        lines.write.partitionBy(MONTH).text(written.path)
+        in_order.select(MONTH, LINES.line()).write.partitionBy(MONTH).text(written.path)
         for name in (f"{MONTH}={month}" for month in months):
             # A month whose cells are all equal has no lines, but is finished all the same.
             (written / name).create().move_to(reports / name)

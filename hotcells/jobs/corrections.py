@@ -122,16 +122,20 @@ def compare_rankings(
         for value in ("n", "z", "rank")
         for side, name in enumerate(("before", "after"))
     )
-    return ranked.groupBy(*lattice.keys).agg(*columns).where(f"least(rank_before, rank_after) < {k:d}")
+    return ranked.groupBy(*lattice.keys).agg(*columns).where(
+        f"least(rank_before, rank_after) < {k:d}"
+    )
 
 
 def _superseding(fixes: DataFrame, current: DataFrame) -> DataFrame:
-    """Each trip's newest fix, if newer than that of its current row, which comes as ``replaced``."""
+    """Each trip's newest fix, if it supersedes the current row, which comes as ``replaced``."""
     # Structs order nulls first, which makes an undated fix the oldest.
     dated = parse_points(fixes).withColumn("fix", F.struct("issued_at", "fix_id"))
     newest = checkpoint(top_k(dated, [F.desc("fix")], 1, by=["trip_id"]).select(*FIX_COLUMNS))
     known = rows_with_ids(current, newest, "trip_id").selectExpr("trip_id", "struct(*) AS replaced")
-    return checkpoint(newest.join(known, "trip_id", "left").where("(fix > replaced.fix) IS NOT FALSE"))
+    return checkpoint(
+        newest.join(known, "trip_id", "left").where("(fix > replaced.fix) IS NOT FALSE")
+    )
 
 
 def _create(table: KeyedTable, rows: DataFrame) -> None:

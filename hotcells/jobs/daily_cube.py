@@ -20,7 +20,7 @@ CELL_SCHEMA = (
 
 
 class DailyCube:
-    """Each delivery is one version, named after it, so its counts and its record commit together."""
+    """Each delivery is one labelled version, so its counts and its record commit together."""
 
     def __init__(self, spark: SparkSession, root: str, grid: Grid = CITY_GRID) -> None:
         self._grid = grid.flat

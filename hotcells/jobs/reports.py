@@ -1,22 +1,25 @@
-"""From raw trip records to ranked text reports. Each job reads its trips exactly once."""
+"""From trip files to ranked text reports. Each job reads its input exactly once."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hotcells.analyses.hotspots import TOP_K, full_ranking, locate
 from hotcells.grid import CITY_GRID, Grid
-from hotcells.operators.cube import moments
-from hotcells.operators.grid_join import joined_counts, match_squares, step_summary
+from hotcells.operators.cube import moment_columns
+from hotcells.operators.grid_join import match_squares, step_summary
 from hotcells.operators.points import PICKUP, MalformedRecords, PointColumns, classify_records
 from hotcells.operators.scoring import top_cells
 from hotcells.runtime import checkpoint
 from hotcells.sources.folders import Folder
 from hotcells.sources.text_reports import LINES, TUPLES, write_report
+from hotcells.sources.trip_csv import TripFormat, read_records
+
+STATUSES = ("ok", "outside", "malformed")
 
 log = logging.getLogger(__name__)
 
@@ -29,100 +32,111 @@ class ReportOptions:
     k: int = TOP_K
     strict: bool = False
     columns: PointColumns = PICKUP
+    file_format: TripFormat = "csv"
 
 
 @dataclass(frozen=True)
-class Report:
-    """The ranked ``(rank, lat, lon, day, z)`` rows of a job and the figures behind them."""
+class Census:
+    """The count cube of an input, its mean and spread, and how many records had each status."""
 
-    ranking: DataFrame
+    cube: DataFrame
     grid: Grid
-    records: dict[str, int]
     mean: float
     sd: float
+    ok: int
+    outside: int
+    malformed: int
+
+
+@dataclass(frozen=True)
+class Report:
+    """The ranked ``(rank, lat, lon, day, z)`` rows of a job and the figures behind them."""
+
+    ranking: DataFrame
+    census: Census
     cells_scored: int
     days: list[Row] = field(default_factory=list)
 
     def summary(self) -> str:
-        lines = [
-            "records: {ok} in the study area, {outside} outside, {malformed} malformed".format(
-                **self.records
-            ),
-            *("day {}: {} rectangles, {} matches, {} rectangles so far".format(*day) for day in self.days),
-            f"grid: {self.grid.nx} x {self.grid.ny} squares, {self.grid.lattice.size} cells,"
-            f" {self.cells_scored} scored",
-            f"mean: {self.mean}, standard deviation: {self.sd}",
-        ]
-        return "\n".join(lines)
-
-
-def dense_report(trips: DataFrame, output: str, options: ReportOptions = ReportOptions()) -> Report:
+        census, grid = self.census, self.census.grid
+        records = (
+            f"records: {census.ok} in the study area, {census.outside} outside,"
+            f" {census.malformed} malformed"
+        )
+        days = (
+            f"day {t}: {rectangles} rectangles, {matches} matches, {running} rectangles so far"
+            for t, rectangles, matches, running in self.days
+        )
+        size = f"grid: {grid.nx} x {grid.ny} squares, {grid.lattice.size} cells"
+        spread = f"mean: {census.mean}, standard deviation: {census.sd}"
+        return "\n".join([records, *days, f"{size}, {self.cells_scored} scored", spread])
+
+
+def dense_report(
+    spark: SparkSession, source: str, output: str, options: ReportOptions = ReportOptions()
+) -> Report:
     """Rank all cells and write the best as ``lat, lon, day, z`` lines, with days from 0."""
-    Folder(trips.sparkSession, output).require_absent()
+    _require_new(spark, output)
     grid = options.grid
-    cube, records = _count_by_binning(trips, options)
-    top = checkpoint(locate(top_cells(cube, grid.lattice, options.k), grid))
+    census = _census(_tally_by_binning(_screened(spark, source, options), grid), options)
+    top = checkpoint(locate(top_cells(census.cube, grid.lattice, options.k), grid))
     write_report(top, output, LINES)
-    return _logged(Report(top, grid, records, *_mean_and_sd(cube, grid), grid.lattice.size))
+    return _logged(Report(top, census, grid.lattice.size))
 
 
 def sparse_report(
-    trips: DataFrame, ranking_output: str, top_output: str, options: ReportOptions = ReportOptions()
+    spark: SparkSession,
+    source: str,
+    ranking_output: str,
+    top_output: str,
+    options: ReportOptions = ReportOptions(),
 ) -> Report:
-    """Rank the cells at or next to a point; write all, and the best, as ``(lon,lat,day,z)`` lines."""
-    for output in (ranking_output, top_output):
-        Folder(trips.sparkSession, output).require_absent()
+    """Rank the cells at or next to a point, and write all and the best as ``(lon,lat,day,z)``."""
+    _require_new(spark, ranking_output, top_output)
     grid = options.grid
-    cube, records = _count_by_binning(trips, options)
-    ranking = checkpoint(locate(full_ranking(cube, grid.lattice), grid))
+    census = _census(_tally_by_binning(_screened(spark, source, options), grid), options)
+    ranking = locate(full_ranking(census.cube, grid.lattice), grid)
     write_report(ranking, ranking_output, TUPLES)
-    write_report(ranking.where(F.col("rank") < options.k), top_output, TUPLES)
-    return _logged(Report(ranking, grid, records, *_mean_and_sd(cube, grid), ranking.count()))
+    write_report(ranking.where(f"rank < {options.k:d}"), top_output, TUPLES)
+    return _logged(Report(ranking, census, ranking.count()))
 
 
 def join_report(
-    trips: DataFrame, output: str | None = None, options: ReportOptions = ReportOptions()
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    options: ReportOptions = ReportOptions(),
 ) -> Report:
     """Rank all cells, counted by a point-in-rectangle join, with days from 1.
 
     The ``lat, lon, day, z`` lines are written if there is an ``output``.
     """
     if output:
-        Folder(trips.sparkSession, output).require_absent()
+        _require_new(spark, output)
     grid = options.grid
-    cube, records = _count_by_join(trips, options)
-    top = checkpoint(locate(top_cells(cube, grid.lattice, options.k), grid, day_base=1))
+    census = _census(_tally_by_join(_screened(spark, source, options), grid), options)
+    top = checkpoint(locate(top_cells(census.cube, grid.lattice, options.k), grid, day_base=1))
     if output:
         write_report(top, output, LINES)
-    days = sorted(step_summary(cube, grid).collect())
-    return _logged(Report(top, grid, records, *_mean_and_sd(cube, grid), grid.lattice.size, days))
+    days = sorted(step_summary(census.cube, grid).collect())
+    return _logged(Report(top, census, grid.lattice.size, days))
 
 
-def _count_by_binning(trips: DataFrame, options: ReportOptions) -> tuple[DataFrame, dict[str, int]]:
-    square = (
-        F.when(F.expr("lon IS NOT NULL"), index).alias(name)
-        for name, index in options.grid.square_of().items()
-    )
-    groups = _screened(trips, options).groupBy("status", *square, "t")
-    tally = checkpoint(groups.agg(F.expr("count(*) AS n")))
-    return tally.where("t IS NOT NULL"), _records_by_status(tally, "n", options.strict)
-
+def _require_new(spark: SparkSession, *outputs: str) -> None:
+    for output in outputs:
+        Folder(spark, output).require_absent()
 
-def _count_by_join(trips: DataFrame, options: ReportOptions) -> tuple[DataFrame, dict[str, int]]:
-    tally = checkpoint(match_squares(_screened(trips, options), options.grid, ["status", "t"]))
-    return joined_counts(tally), _records_by_status(tally, "n_binned", options.strict)
 
-
-def _screened(trips: DataFrame, options: ReportOptions) -> DataFrame:
+def _screened(spark: SparkSession, source: str, options: ReportOptions) -> DataFrame:
     """Every record's ``status``, with position and time step only if it belongs in the cube.
 
     Rejected records thus pass through the same aggregation as the rest. That counts them exactly,
     which accumulators would not when a stage is run again, and without a second scan.
     """
     time = options.grid.time
-    records = classify_records(trips, options.grid.area, options.columns)
+    trips = read_records(spark, source, options.file_format)
     counted = f"status = 'ok' AND {time.covers}"
-    return records.selectExpr(
+    return classify_records(trips, options.grid.area, options.columns).selectExpr(
         "status",
         f"IF({counted}, lon, NULL) AS lon",
         f"IF({counted}, lat, NULL) AS lat",
@@ -130,16 +144,27 @@ def _screened(trips: DataFrame, options: ReportOptions) -> DataFrame:
     )
 
 
-def _records_by_status(tally: DataFrame, count: str, strict: bool) -> dict[str, int]:
-    records = {"ok": 0, "outside": 0, "malformed": 0}
-    records.update(tally.groupBy("status").sum(count).collect())
-    if strict and records["malformed"]:
-        raise MalformedRecords(records["malformed"])
-    return records
+def _tally_by_binning(records: DataFrame, grid: Grid) -> DataFrame:
+    placed = F.expr("lon IS NOT NULL")
+    square = (F.when(placed, index).alias(name) for name, index in grid.square_of().items())
+    return records.groupBy("status", *square, "t").agg(
+        F.expr("count(*) AS records"), F.expr("count(t) AS n")
+    )
+
+
+def _tally_by_join(records: DataFrame, grid: Grid) -> DataFrame:
+    tally = match_squares(records, grid, by=["status", "t"])
+    return tally.withColumnsRenamed({"n_binned": "records", "n_joined": "n"})
 
 
-def _mean_and_sd(cube: DataFrame, grid: Grid) -> Row:
-    return moments(cube, grid.lattice).first()
+def _census(tally: DataFrame, options: ReportOptions) -> Census:
+    tally = checkpoint(tally)
+    by_status = (F.expr(f"nvl(sum(records) FILTER (WHERE status = '{s}'), 0)") for s in STATUSES)
+    (figures,) = tally.agg(*moment_columns(options.grid.lattice), *by_status).collect()
+    census = Census(tally.where("n > 0"), options.grid, *figures)
+    if options.strict and census.malformed:
+        raise MalformedRecords(census.malformed)
+    return census
 
 
 def _logged(report: Report) -> Report:

@@ -33,8 +33,10 @@ def bind_lines(lines: DataFrame, columns: PointColumns = PICKUP) -> DataFrame:
         .where("line_text IS DISTINCT FROM header")
         .withColumn("fields", split_fields(F.col("line_text")))
     )
-    texts = {name: unquote(F.expr(f"get(fields, places[{i}] - 1)")) for i, name in enumerate(FIELDS)}
-    status = f"CASE WHEN places IS NULL THEN 'no_header' WHEN {IS_POINT} THEN 'ok' ELSE 'malformed' END"
+    texts = {
+        name: unquote(F.expr(f"get(fields, places[{i}] - 1)")) for i, name in enumerate(FIELDS)
+    }
+    status = f"IF(places IS NULL, 'no_header', IF({IS_POINT}, 'ok', 'malformed'))"
     return parse_points(records.withColumns(texts), FIELDS).selectExpr(
         *lines.columns, "ts", "lon", "lat", f"{status} AS status"
     )

@@ -80,7 +80,7 @@ def demand_forecast(
 def next_day_hot_squares(
     points: DataFrame, training: Period, horizon: int = 14, grid: Grid = CITY_GRID
 ) -> DataFrame:
-    """For the ``horizon`` dates after training: each square's ``probability`` of being hot, and the truth.
+    """Each square's ``probability`` of being hot, and ``is_hot``, on the dates after training.
 
     A logistic regression weighs how often the square has been hot against its scores overall, on
     the same weekday, in the past week and the day before. Each looks only at earlier dates.
@@ -141,7 +141,7 @@ def _with_horizon(grid: Grid, training: Period, horizon: int) -> Grid:
 
 
 def _ordinary_dates(cube: DataFrame, training: Period) -> DataFrame:
-    """One row per training date: whether the city's total was near the median of the dates around."""
+    """One row per training date: whether its total was near the median of the dates around."""
     dates = all_cells(cube.sparkSession, Lattice((training.daily,)))
     city = look_up(dates, cube.groupBy("t").agg(F.expr("sum(n) AS n")), ["t"])
     usual = "percentile(n, 0.5) OVER (ORDER BY t ROWS BETWEEN 7 PRECEDING AND 7 FOLLOWING)"

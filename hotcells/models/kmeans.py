@@ -13,14 +13,15 @@ import numpy as np
 
 from hotcells.models.observations import Observations, per_vector
 
-RESTARTS = 4
+# Small inputs have the worst local optima and are the cheapest to try again.
+FEW_VECTORS, RESTARTS_FOR_FEW, RESTARTS = 64, 32, 4
 MAX_SAMPLE_STEPS = 60
 MAX_PASSES = 200
 
 
 @dataclass(frozen=True)
 class Clusters:
-    """Centres in lexicographic order, with the weight, cost and mean of the rows nearest to each."""
+    """Sorted centres, with the weight, cost and mean of the rows nearest to each."""
 
     centres: np.ndarray
     weights: np.ndarray
@@ -106,7 +107,8 @@ def _starting_centres(data: Observations, k: int, sample_size: int, seed: int) -
     small = data.sample(sample_size // 8, seed)
     if not len(small[0]):
         return None
-    rough = best_fit(small, [spread_centres(*small, k, random) for _ in range(RESTARTS)])
+    restarts = RESTARTS_FOR_FEW if len(small[0]) <= FEW_VECTORS else RESTARTS
+    rough = best_fit(small, [spread_centres(*small, k, random) for _ in range(restarts)])
     large = _sample_against(data, rough, sample_size, seed + 1)
     starts = [spread_centres(*large, k, random, given) for given in (rough.centres, None)]
     return best_fit(large, starts).centres

@@ -31,7 +31,7 @@ class Mixture:
 
     def sums(self, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Per component, its share of the log likelihood and its moments about its own mean."""
-        dx, dy = (np.subtract.outer(m, p) * -1 for m, p in zip(self.means.T, points.T))
+        dx, dy = (p - m[:, None] for p, m in zip(points.T, self.means.T))
         (a, b), (_, c) = self.covariances.transpose(1, 2, 0)[..., None]
         determinant = a * c - b * b
         log_peak = np.log(self.weights[:, None] / (2 * np.pi * np.sqrt(determinant)))

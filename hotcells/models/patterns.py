@@ -1,8 +1,8 @@
 """Demand as a sum of a few patterns, each a map times a weekly rhythm.
 
 This is non-negative matrix factorisation by alternating least squares. The squares stay spread over
-the cluster; only the rhythms, a few numbers per hour of the week, travel between passes. MLlib's ALS
-would treat an hour without pickups as unknown instead of as zero.
+the cluster; only the rhythms, a few numbers per hour of the week, travel between passes. MLlib's
+ALS would treat an hour without pickups as unknown instead of as zero.
 """
 
 from __future__ import annotations
@@ -47,7 +47,9 @@ def demand_patterns(
         .join(squares.rows.select("cx", "cy", loadings.alias("loadings")), plane.keys, "left")
         .select(plane.cell_id().alias("item"), "loadings")
         .selectExpr("*", f"explode(sequence(0, {patterns - 1})) AS pattern")
-        .selectExpr("pattern", "'square' AS axis", "int(item)", "nvl(loadings[pattern], 0) AS loading")
+        .selectExpr(
+            "pattern", "'square' AS axis", "int(item)", "nvl(loadings[pattern], 0) AS loading"
+        )
     )
     hours = [(*place, float(loading)) for place, loading in np.ndenumerate(rhythms)]
     weeks = spark.createDataFrame(hours, "pattern int, item int, loading double")

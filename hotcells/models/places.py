@@ -30,7 +30,7 @@ def pickup_centres(points: DataFrame, k: int = 20, max_shift: float = 0.001) ->
 def pickup_mixture(
     points: DataFrame, components: int = 8, min_variance: float = 1e-8, min_positions: int = 100
 ) -> DataFrame:
-    """Gaussian ellipses by falling weight; none with fewer than ``min_positions`` to fit them to."""
+    """Gaussian ellipses by falling weight; none if there are fewer than ``min_positions``."""
     data = _positions(points)
     columns = []
     if data.rows.count() >= max(min_positions, components):

@@ -115,7 +115,9 @@ class BoxJoin:
         for number, tier in enumerate(self.broadcast_tiers):
             joined = self._probes(listed, [tier]).join(lists, self._keys, "left")
             listed = joined.selectExpr(*listed.columns, f"boxes AS boxes_{number}")
-            hits.append(f"coalesce(filter(boxes_{number}, b -> {self._holds('b.')}).fields, array())")
+            hits.append(
+                f"coalesce(filter(boxes_{number}, b -> {self._holds('b.')}).fields, array())"
+            )
         return listed.selectExpr(*points.columns, f"concat({', '.join(hits)}) AS hits").selectExpr(
             *points.columns, "bigint(size(hits)) AS matches", "array_min(hits) AS first"
         )

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcells.grid import CITY_GRID, Grid
@@ -63,14 +63,17 @@ def look_up(cells: DataFrame, cube: DataFrame, keys: Sequence[str]) -> DataFrame
     return cells.join(cube, list(keys), "left").withColumn("n", F.expr("coalesce(n, 0)"))
 
 
-def moments(cube: DataFrame, lattice: Lattice, by: Sequence[str] = ()) -> DataFrame:
-    """``mean`` and population ``sd`` of ``n`` over all cells, the empty ones too."""
+def moment_columns(lattice: Lattice) -> list[Column]:
+    """Aggregates for the ``mean`` and population ``sd`` of ``n``, empty cells included."""
     mean = f"(double(coalesce(sum(n), 0)) / {lattice.size_sql})"
     mean_square = f"coalesce(sum(double(n) * double(n)), 0) / {lattice.size_sql}"
-    return cube.groupBy(*by).agg(
-        F.expr(f"{mean} AS mean"),
-        F.expr(f"sqrt(greatest({mean_square} - {mean} * {mean}, 0)) AS sd"),
-    )
+    sd = f"sqrt(greatest({mean_square} - {mean} * {mean}, 0))"
+    return [F.expr(f"{mean} AS mean"), F.expr(f"{sd} AS sd")]
+
+
+def moments(cube: DataFrame, lattice: Lattice, by: Sequence[str] = ()) -> DataFrame:
+    """``mean`` and ``sd`` of each cube."""
+    return cube.groupBy(*by).agg(*moment_columns(lattice))
 
 
 def totals(cube: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def joined_counts(reconciled: DataFrame) -> DataFrame:
 
 
 def step_summary(cube: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
-    """For every time step: occupied ``rectangles``, their ``matches``, and the cube's size so far."""
+    """Per time step: occupied ``rectangles``, their ``matches``, and the cube's size so far."""
     steps = all_cells(cube.sparkSession, Lattice((grid.time,))).selectExpr("t", "0L AS n")
     per_step = (
         cube.select("t", "n")

@@ -58,7 +58,8 @@ def touching_polygons(polygons: DataFrame, key: str) -> DataFrame:
 def _bands(polygons: DataFrame, key: str) -> DataFrame:
     """Per polygon and band: the edges that reach into it, pointing upward, and a box around it."""
     climb = "aggregate(edges, 0D, (total, e) -> total + abs(e.by - e.ay))"
-    height = f"greatest({BAND_HEIGHT_IN_EDGES} * {climb} / size(edges), 1e-9D)"
+    thinnest = "1e-9D * (1 + abs(edges[0].ay))"
+    height = f"greatest({BAND_HEIGHT_IN_EDGES} * {climb} / size(edges), {thinnest})"
     turned = "named_struct('ax', e.bx, 'ay', e.by, 'bx', e.ax, 'by', e.ay)"
     return (
         polygons.select(key, ring_edges("ring").alias("edges"))

@@ -16,7 +16,8 @@ Order = Sequence[Column | str]
 def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 0.
 
-    Each task keeps its own best ``k`` of a group before anything is shuffled.
+    Each task keeps its own best ``k`` of a group before anything is shuffled. Without groups, the
+    result is sorted.
     """
     if not by:
         rows = rows.orderBy(*order).limit(k)
@@ -26,29 +27,27 @@ def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> Data
 
 
 def with_rank(rows: DataFrame, order: Order) -> DataFrame:
-    """Number all rows from 0, as the bigint ``rank``.
+    """Sort all rows and number them from 0, as the bigint ``rank``.
 
-    A distributed sort cuts the table into runs. A row's rank is its place in its run plus the
-    lengths of the earlier runs; the checkpoint pins the cuts, which are chosen by sampling.
+    A distributed sort cuts the table into runs, one per partition. A row's rank is its place in its
+    run plus the lengths of the earlier runs. The checkpoint pins the cuts, which come from a
+    sample.
     """
-    runs = checkpoint(
-        rows.orderBy(*order).selectExpr(
-            "*", "spark_partition_id() AS run", "monotonically_increasing_id() AS place"
-        )
-    )
-    shifts = (
-        runs.groupBy("run")
-        .agg(F.expr("count(*) AS length"), F.expr("min(place) AS start"))
-        .selectExpr("run", "sum(length) OVER (ORDER BY run) - length - start AS shift")
-    )
-    # One row per partition, so small enough to broadcast.
-    return runs.join(F.broadcast(shifts), "run").selectExpr(*rows.columns, "place + shift AS rank")
+    places = ["spark_partition_id() AS run", "monotonically_increasing_id() AS place"]
+    runs = checkpoint(rows.orderBy(*order).selectExpr("*", *places))
+    extents = runs.groupBy("run").agg(F.expr("min(place)"), F.expr("count(*)")).collect()
+    shifts, earlier = [0] * (max((run for run, _, _ in extents), default=0) + 1), 0
+    for run, first_place, length in sorted(extents):
+        shifts[run] = earlier - first_place
+        earlier += length
+    rank = f"place + array({', '.join(f'{shift}L' for shift in shifts)})[run]"
+    return runs.withColumn("rank", F.expr(rank)).drop("run", "place")
 
 
 def with_running_total(
     rows: DataFrame, order: Order, weight: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``running``, the sum of ``weight`` up to each row and its ties, and the group's ``total``.
+    """Add the ``running`` sum of ``weight`` up to each row and its ties, and the group ``total``.
 
     Like :func:`with_rank`, this works on sorted runs, so a large group spans many tasks.
     """

@@ -59,14 +59,18 @@ def hot_cells(
     return sparse_scores(cube, lattice, by).where(F.col("z") >= min_z)
 
 
-def observed_scores(sums: DataFrame, units: DataFrame, value: str, min_sd: float = 0.0) -> DataFrame:
+def observed_scores(
+    sums: DataFrame, units: DataFrame, value: str, min_sd: float = 0.0
+) -> DataFrame:
     """Add ``z`` to neighbourhood sums ``(s, w)`` when the population is the rows of ``units``.
 
     This serves irregular areas, and rates, for which a place without data is missing, not zero.
     """
     sd = F.stddev_pop(value)
     population = units.agg(
-        F.count("*").alias("units"), F.avg(value).alias("mean"), F.when(sd >= min_sd, sd).alias("sd")
+        F.count("*").alias("units"),
+        F.avg(value).alias("mean"),
+        F.when(sd >= min_sd, sd).alias("sd"),
     )
     return with_summary(sums, population).select(*sums.columns, gi_star_z("units").alias("z"))
 

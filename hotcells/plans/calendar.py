@@ -104,7 +104,8 @@ expectations AS (
     JOIN (SELECT start, length, sum(n) AS in_period FROM counts JOIN periods USING (t) GROUP BY ALL)
     USING (start, length),
     (SELECT sum(n) AS total FROM counts))
-SELECT x AS cx, y AS cy, radius, {sql.FIRST_DATE} + start AS first_date, length AS days, n, expected,
+SELECT x AS cx, y AS cy, radius, {sql.FIRST_DATE} + start AS first_date, length AS days,
+       n, expected,
        n * ln(n / expected) + (total - n) * ln((total - n) / (total - expected)) AS llr
 FROM expectations WHERE n > expected
 QUALIFY row_number() OVER (PARTITION BY x, y ORDER BY llr DESC, radius, length, start) = 1"""

@@ -74,7 +74,7 @@ SPACE_TIME_CELLS_SQL = f"WITH {sql.SCORES} SELECT cx, cy, t, n > 0 AS occupied F
 
 
 def cells_in_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The steps from occupied cells that stay inside the cube: where each lands, and its offsets."""
+    """The steps from occupied cells that stay inside the cube, by target and offsets."""
     occupied = cube.count_cells(read_points(spark, data_dir))
     return neighbourhood.spread(occupied, CELLS, neighbourhood.block(CELLS)).drop("n", "weight")
 

@@ -11,7 +11,7 @@ from hotcells.operators.cube import build_cube
 from hotcells.operators.points import valid_points, within
 from hotcells.runtime import scratch_folder
 from hotcells.sources.tables import read_table
-from hotcells.sources.trip_csv import read_trip_csv, write_trip_csv
+from hotcells.sources.trip_csv import write_trip_csv
 
 CELLS = CITY_GRID.lattice
 QUARTER = Period(date(2015, 1, 1), date(2015, 3, 31))
@@ -36,8 +36,8 @@ def city_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_cube(read_points(spark, data_dir))
 
 
-def through_csv(trips: DataFrame) -> DataFrame:
-    """The same rows, exported as CSV and read from there."""
+def export_csv(trips: DataFrame) -> str:
+    """Write the rows, as they are, to a new CSV folder for the jobs that start from files."""
     path = f"{scratch_folder(trips.sparkSession)}/trips"
     write_trip_csv(trips, path)
-    return read_trip_csv(trips.sparkSession, path, multiline=True)
+    return path

@@ -44,7 +44,8 @@ rings AS (
            sum((a.n - mean) * (b.n - mean)) AS covariation
     FROM (SELECT n, mean, cx + dx AS cx, cy + dy AS cy, t + dt AS t,
                  greatest(abs(dx), abs(dy)) AS distance
-          FROM cells JOIN stats USING (g), range(-8, 9) x(dx), range(-8, 9) y(dy), range(-1, 2) z(dt)
+          FROM cells JOIN stats USING (g),
+               range(-8, 9) x(dx), range(-8, 9) y(dy), range(-1, 2) z(dt)
           WHERE dx != 0 OR dy != 0 OR dt != 0) a
     JOIN cells b USING (cx, cy, t) GROUP BY ALL),
 totals AS (SELECT sum(n) * sum(n) - sum(n * n) AS all_products FROM cells)
@@ -91,6 +92,7 @@ routes AS (
                  {sql.number("dropoff_latitude")} AS to_lat FROM pickups)
     JOIN scores USING (cx, cy, t)
     WHERE z >= 1.96 AND {sql.in_area("to_lon", "to_lat")} GROUP BY ALL)
-SELECT cx, cy, (row_number() OVER (PARTITION BY cx, cy ORDER BY n DESC, to_cx, to_cy) - 1)::INT AS rank,
+SELECT cx, cy,
+       (row_number() OVER (PARTITION BY cx, cy ORDER BY n DESC, to_cx, to_cy) - 1)::INT AS rank,
        to_cx, to_cy, n, n / sum(n) OVER (PARTITION BY cx, cy) AS share
 FROM routes QUALIFY rank < 5"""

@@ -40,5 +40,5 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_day_hot_squares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the quarter's last two weeks, each square's chance of being hot, as seen the day before."""
+    """Each square's chance of being hot in the quarter's last two weeks, as seen a day ahead."""
     return forecast.next_day_hot_squares(read_points(spark, data_dir), TRAINING)

@@ -13,14 +13,16 @@ from hotcells.jobs.trip_files import load_trip_files, loaded_points, quarantined
 from hotcells.operators.cube import time_slice
 from hotcells.operators.points import PICKUP, parse_points
 from hotcells.plans import sql_parts as sql
-from hotcells.plans.inputs import read_pickups, read_points, read_trips, through_csv
+from hotcells.plans.inputs import export_csv, read_pickups, read_points, read_trips
 from hotcells.runtime import scratch_folder
 from hotcells.sources.tables import read_table
+from hotcells.sources.trip_csv import read_trip_csv
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips as a CSV reader sees them: every field as text, under its header name."""
-    return through_csv(read_trips(spark, data_dir).drop("received_at"))
+    exported = export_csv(read_trips(spark, data_dir).drop("received_at"))
+    return read_trip_csv(spark, exported, multiline=True)
 
 
 CSV_SCAN_SQL = "SELECT nullif(COLUMNS(* EXCLUDE (received_at))::VARCHAR, '') FROM trips"
@@ -105,7 +107,10 @@ headers AS (
     FROM split WHERE line_no = 1),
 bound AS (
     SELECT file_id, line_no, list_has_all(names, {list(PICKUP)}) AS has_header,
-           {", ".join(f"IF(has_header, fields[list_position(names, '{c}')], NULL) AS {c}" for c in PICKUP)}
+           IF(has_header, fields, NULL) AS cells,
+           cells[list_position(names, 'tpep_pickup_datetime')] AS tpep_pickup_datetime,
+           cells[list_position(names, 'pickup_longitude')] AS pickup_longitude,
+           cells[list_position(names, 'pickup_latitude')] AS pickup_latitude
     FROM split LEFT JOIN headers USING (file_id)
     WHERE line_no > 1 AND trim(line_text, ' ') != '' AND line_text IS DISTINCT FROM header)
 SELECT file_id, line_no, ts, lon, lat,

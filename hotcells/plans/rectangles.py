@@ -67,7 +67,8 @@ def rectangle_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECTANGLE_ANCHORS_SQL = f"""
 WITH {sql.JOIN_CUBE}
-SELECT x1 AS x, y1 AS y, sum(n)::BIGINT AS n FROM counts JOIN rectangles USING (cx, cy) GROUP BY ALL"""
+SELECT x1 AS x, y1 AS y, sum(n)::BIGINT AS n
+FROM counts JOIN rectangles USING (cx, cy) GROUP BY ALL"""
 
 
 def daily_join_cube(spark: SparkSession, data_dir: str) -> DataFrame:

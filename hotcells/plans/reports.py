@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hotcells.analyses.hotspots import TOP_K, full_ranking, hotspots, locate
 from hotcells.jobs.backfill import backfill_months, read_monthly_reports
-from hotcells.jobs.reports import dense_report, join_report, sparse_report
+from hotcells.jobs.reports import ReportOptions, dense_report, join_report, sparse_report
 from hotcells.operators.points import PICKUP
 from hotcells.operators.scoring import hottest_first, sparse_scores, top_cells
 from hotcells.plans import sql_parts as sql
-from hotcells.plans.inputs import CELLS, city_cube, read_points, read_trips, through_csv
+from hotcells.plans.inputs import CELLS, city_cube, export_csv, read_points, read_trips
 from hotcells.runtime import scratch_folder
 from hotcells.sources.text_reports import LINES, TUPLES, Layout, read_report, write_report
 
+# Any text may hold a line break, and an export has a file per task, so none needs splitting.
+FROM_EXPORT = ReportOptions(file_format="multiline-csv")
+
 
 def hotspots_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """From trip CSV to a text report of the 50 strongest of all cells."""
-    return dense_report(_trip_csv(spark, data_dir), f"{scratch_folder(spark)}/top").ranking
+    source, output = _trip_csv(spark, data_dir), scratch_folder(spark)
+    return dense_report(spark, source, f"{output}/top", FROM_EXPORT).ranking
 
 
 HOTSPOTS_DENSE_SQL = f"""
@@ -26,8 +30,8 @@ WITH {sql.SCORES} SELECT rank, lat, lon, t - 1 AS day, z FROM ranked WHERE rank
 
 def hotspots_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """From trip CSV to the full ranking of the cells at or next to a pickup, and its top 50."""
-    output = scratch_folder(spark)
-    report = sparse_report(_trip_csv(spark, data_dir), f"{output}/ranking", f"{output}/top")
+    source, output = _trip_csv(spark, data_dir), scratch_folder(spark)
+    report = sparse_report(spark, source, f"{output}/ranking", f"{output}/top", FROM_EXPORT)
     return report.ranking.select("rank", *TUPLES.fields)
 
 
@@ -39,7 +43,8 @@ FROM ranked WHERE s > 0"""
 
 def hotspots_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """From trip CSV to the top 50, with cells counted by a point-in-rectangle join."""
-    return join_report(_trip_csv(spark, data_dir), f"{scratch_folder(spark)}/top").ranking
+    source, output = _trip_csv(spark, data_dir), scratch_folder(spark)
+    return join_report(spark, source, f"{output}/top", FROM_EXPORT).ranking
 
 
 HOTSPOTS_JOIN_SQL = f"""
@@ -122,8 +127,8 @@ def sink_ranked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 SINK_RANKED_SCORES_SQL = f"SELECT lon, lat, day, z FROM ({HOTSPOTS_SPARSE_SQL})"
 
 
-def _trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return through_csv(read_trips(spark, data_dir).select("trip_id", *PICKUP))
+def _trip_csv(spark: SparkSession, data_dir: str) -> str:
+    return export_csv(read_trips(spark, data_dir).select("trip_id", *PICKUP))
 
 
 def _written(ranked: DataFrame, layout: Layout) -> DataFrame:

@@ -54,11 +54,12 @@ def gi_star(cells: str = "cells", squared_weights: str = "w") -> str:
 
 def mean_and_sd(cells: str = "count(*)") -> str:
     mean = f"(sum(n) / {cells})"
-    return f"{mean} AS mean, sqrt(greatest(sum(n::DOUBLE * n) / {cells} - {mean} * {mean}, 0)) AS sd"
+    variance = f"sum(n::DOUBLE * n) / {cells} - {mean} * {mean}"
+    return f"{mean} AS mean, sqrt(greatest({variance}, 0)) AS sd"
 
 
 def scores(steps: Sequence[int] = (1, 31), wraps: bool = False, groups: str = "SELECT 0") -> str:
-    """``cells``, ``scores`` and ``ranked`` from ``counts``, by looking up every cell's neighbours."""
+    """``cells``, ``scores`` and ``ranked`` from ``counts``, by looking up every cell's block."""
     first, last = steps
     neighbour_t = f"(a.t + dt + {last + 1}) % {last + 1}" if wraps else "a.t + dt"
     return f"""cells AS (

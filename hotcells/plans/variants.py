@@ -52,7 +52,8 @@ blocks AS (
     FROM (SELECT * FROM grids, range(nx) x(cx), range(ny) y(cy), range(1, 32) d(t))
     LEFT JOIN sums USING (grid_id, cx, cy, t)),
 scores AS (SELECT *, {sql.gi_star()} AS z FROM blocks JOIN stats USING (grid_id))
-SELECT grid_id, (row_number() OVER (PARTITION BY grid_id ORDER BY z DESC, cx, cy, t) - 1)::INT AS rank,
+SELECT grid_id,
+       (row_number() OVER (PARTITION BY grid_id ORDER BY z DESC, cx, cy, t) - 1)::INT AS rank,
        cy * cell_size + y1 AS lat, cx * cell_size + x1 AS lon, (t - 1)::INT AS day, z
 FROM scores WHERE z IS NOT NULL QUALIFY rank < coalesce(top_k, 50)"""
 
@@ -71,7 +72,9 @@ SELECT rank, cx, cy, {sql.FIRST_DATE} + t AS pickup_date, s, z FROM ranked WHERE
 
 def hotspots_fine_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's top 50 in a street-level, hourly cube of 475 million cells."""
-    top = hotspots_per_slot(read_points(spark, data_dir), STREET_GRID.over(QUARTER.hourly), steps=24)
+    top = hotspots_per_slot(
+        read_points(spark, data_dir), STREET_GRID.over(QUARTER.hourly), steps=24
+    )
     pickup_date = QUARTER.date_at("slot").alias("pickup_date")
     return top.select(pickup_date, "rank", "cx", "cy", F.expr("t % 24 AS hour"), "s", "z")
 
@@ -118,7 +121,8 @@ counts AS (
            sum(round(TRY_CAST(total_amount AS DECIMAL(38, 20)), 2) * 100) AS n
     FROM pickups WHERE {sql.number("total_amount")} IS NOT NULL GROUP BY ALL),
 {sql.scores()}
-SELECT rank, cx, cy, t, n / 100 AS revenue, s / 100 AS block_revenue, z FROM ranked WHERE rank < 50"""
+SELECT rank, cx, cy, t, n / 100 AS revenue, s / 100 AS block_revenue, z
+FROM ranked WHERE rank < 50"""
 
 
 def hotspots_per_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,14 +177,17 @@ blocks AS (
               JOIN weights y ON y.axis = 'y' AND y.i = cy
               JOIN weights d ON d.axis = 't' AND d.i = t),
 scores AS (SELECT *, {sql.gi_star(squared_weights="q")} AS z FROM blocks, stats)
-SELECT t, (row_number() OVER (PARTITION BY t ORDER BY z DESC, cx, cy) - 1)::INT AS rank, cx, cy, s, z
+SELECT t, (row_number() OVER (PARTITION BY t ORDER BY z DESC, cx, cy) - 1)::INT AS rank,
+       cx, cy, s, z
 FROM scores QUALIFY rank < 50"""
 
 
 def pickup_dropoff_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and at what hour pickups most exceed drop-offs, and the reverse."""
     trips = read_trips(spark, data_dir)
-    top = balance_spots(valid_points(trips), valid_points(trips, DROPOFF), CITY_GRID.over(HOUR_OF_DAY))
+    top = balance_spots(
+        valid_points(trips), valid_points(trips, DROPOFF), CITY_GRID.over(HOUR_OF_DAY)
+    )
     return top.selectExpr("side", "rank", "cx", "cy", "t AS hour", "n AS net", "z")
 
 

@@ -39,9 +39,9 @@ TUPLES = Layout(("lon", "lat", "day", "z"), ",", "(", ")")
 
 
 def write_report(ranked: DataFrame, path: str, layout: Layout = LINES) -> None:
-    """Publish a new folder whose part files, taken in name order, list the rows by ``rank``."""
+    """Publish sorted rows as a new folder whose part files, taken by name, keep their order."""
     with Folder(ranked.sparkSession, path).publishing() as draft:
-        ranked.orderBy("rank").select(layout.line()).write.text(draft.path)
+        ranked.select(layout.line()).write.text(draft.path)
 
 
 def read_report(spark: SparkSession, path: str, layout: Layout = LINES) -> DataFrame:

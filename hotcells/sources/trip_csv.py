@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+TripFormat = Literal["csv", "multiline-csv", "parquet"]
+
 # Quotes inside a quoted field are doubled, as in RFC 4180.
 DIALECT = {"header": True, "escape": '"'}
 
@@ -28,8 +32,11 @@ def read_trip_csv(spark: SparkSession, path: str, multiline: bool = False) -> Da
     return spark.read.csv(path, enforceSchema=False, multiLine=multiline, **DIALECT)
 
 
-def with_feed_types(records: DataFrame) -> DataFrame:
-    """Give the feed's own fields, where present, the types that they have in Parquet."""
+def read_records(spark: SparkSession, path: str, file_format: TripFormat = "csv") -> DataFrame:
+    """Trips or fixes in any supported format, with the feed's own fields typed where present."""
+    if file_format == "parquet":
+        return spark.read.parquet(path)
+    records = read_trip_csv(spark, path, multiline=file_format == "multiline-csv")
     present = [name for name in FEED_TYPES if name in records.columns]
     return records.withColumns({name: F.col(name).cast(FEED_TYPES[name]) for name in present})
 

@@ -1 +1 @@
-"""Structured Streaming jobs. Each keeps its tables and checkpoints under one root and resumes there."""
+"""Structured Streaming jobs. Each keeps its tables and checkpoints under one root."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcells.functions.clock import epoch_second
-from hotcells.runtime import core_count, scratch_folder, session_settings
+from hotcells.runtime import scratch_folder, session_settings
 from hotcells.sources.folders import Folder
 from hotcells.streaming.job import StreamJob
 
@@ -38,11 +38,7 @@ def replay(table: DataFrame, delivery: Column, job: StreamJob) -> None:
     numbered.write.partitionBy("delivery").parquet(waiting.path)
 
     # The next delivery is always at hand, so batches that only advance the watermark are wasted.
-    settings = {
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        "spark.sql.shuffle.partitions": str(core_count(spark)),
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
         queries = job.start(feed)
     try:
         for name in waiting.children():

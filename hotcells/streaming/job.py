@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hotcells.runtime import core_count, session_settings
 from hotcells.sources.folders import Folder
 from hotcells.sources.versioned import Store
 
@@ -25,11 +26,12 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job, or resume it where it stopped, with any ``DataStreamWriter`` trigger."""
-        queries = []
-        for name, writer in self._writers(feed).items():
-            timed = writer.trigger(**trigger) if trigger else writer
-            queries.append(timed.option("checkpointLocation", self._checkpoint(name)).start())
-        return queries
+        writers = [
+            writer.option("checkpointLocation", self._checkpoint(name))
+            for name, writer in self._writers(feed).items()
+        ]
+        with session_settings(self.spark, self._settings()):
+            return [(w.trigger(**trigger) if trigger else w).start() for w in writers]
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -39,6 +41,10 @@ class StreamJob(ABC):
     def _writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries by name, ready to start."""
 
+    def _settings(self) -> dict[str, str]:
+        """SQL settings for the job's queries, which keep those that they were started with."""
+        return {}
+
     def _checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
@@ -50,12 +56,20 @@ class StreamJob(ABC):
         table = Folder(self.spark, f"{self.root}/{name}")
         return self.spark.read.schema(schema).parquet(*([table.path] if table.exists() else []))
 
+
+class StatefulJob(StreamJob):
+    """A job that aggregates in Spark's state store, by keys that a grid or a layer bounds."""
+
+    def _settings(self) -> dict[str, str]:
+        # Every state partition writes files in every batch, and this state is small.
+        return {"spark.sql.shuffle.partitions": str(core_count(self.spark))}
+
     def _open_state(
         self, name: str, schema: str, present: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """The groups that a query still holds open, as ``present`` shows their keys and values."""
         if not Folder(self.spark, f"{self._checkpoint(name)}/commits").children():
-            return self.spark.read.schema(schema).parquet()
+            return self.spark.createDataFrame([], schema)
         return present(self.spark.read.format("statestore").load(self._checkpoint(name)))
 
 

@@ -15,7 +15,7 @@ from hotcells.operators.ranking import top_k
 from hotcells.operators.scoring import top_cells
 from hotcells.runtime import checkpoint
 from hotcells.sources.versioned import Store
-from hotcells.streaming.job import PICKUP_TEXT, StreamJob, once_per_batch
+from hotcells.streaming.job import PICKUP_TEXT, StatefulJob, StreamJob, once_per_batch
 
 PICKUP_SCHEMA = (
     "trip_id bigint, ts timestamp_ntz, lon double, lat double, received_at timestamp_ntz"
@@ -56,7 +56,7 @@ class IngestOnce(StreamJob):
         firsts.join(seen, "trip_id", "left_anti").write.parquet(f"{version}/pickups")
 
 
-class LiveHotspots(StreamJob):
+class LiveHotspots(StatefulJob):
     """The current top ``k``, published anew after each batch from running cell counts."""
 
     def __init__(

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from hotcells.analyses.zones import valid_zones
 from hotcells.functions.clock import as_instant, as_wall_clock, epoch_second
@@ -20,9 +20,9 @@ from hotcells.grid import CITY_GRID, Grid
 from hotcells.operators.box_join import BoxJoin, plane
 from hotcells.operators.cube import assign_cells
 from hotcells.operators.points import valid_points
-from hotcells.runtime import checkpoint, session_settings
+from hotcells.runtime import checkpoint
 from hotcells.sources.versioned import Store
-from hotcells.streaming.job import StreamJob, once_per_batch
+from hotcells.streaming.job import StatefulJob, once_per_batch
 
 LATENESS = "24 hours"
 ON_TIME = f"ts <= received_at AND received_at <= ts + INTERVAL {LATENESS}"
@@ -37,7 +37,7 @@ SET_ASIDE_SCHEMA = (
 )
 
 
-class HourlyCounts(StreamJob):
+class HourlyCounts(StatefulJob):
     """Pickups per square and clock hour, with the rows that were not on time set aside."""
 
     def __init__(self, spark: SparkSession, root: str, grid: Grid = CITY_GRID) -> None:
@@ -67,8 +67,8 @@ class HourlyCounts(StreamJob):
         }
 
 
-class SurgeAlerts(StreamJob):
-    """An alert for each hour with ``min_count`` pickups and over ``ratio`` times the recent mean."""
+class SurgeAlerts(StatefulJob):
+    """Alerts for hours with ``min_count`` pickups and over ``ratio`` times the recent mean."""
 
     def __init__(
         self,
@@ -120,7 +120,7 @@ class SurgeAlerts(StreamJob):
         )
 
 
-class ZoneWindows(StreamJob):
+class ZoneWindows(StatefulJob):
     """Points per zone in sliding windows that start at whole multiples of ``slide``."""
 
     def __init__(
@@ -153,7 +153,7 @@ class ZoneWindows(StreamJob):
         return counts.select("zone_id", _window_start().alias("window_start"), "n")
 
 
-class BusySpells(StreamJob):
+class BusySpells(StatefulJob):
     """Per square, the runs of pickups with no pause longer than ``gap_seconds``."""
 
     def __init__(
@@ -161,15 +161,9 @@ class BusySpells(StreamJob):
     ) -> None:
         super().__init__(spark, root)
         self._grid = grid
-        # Times are whole seconds, so the extra half keeps a pause of exactly the limit in the spell.
+        # Times are whole seconds, so the extra half just admits a pause of exactly the limit.
         self._gap = f"{1000 * gap_seconds + 500} milliseconds"
 
-    def start(self, feed: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
-        # Merging in each task first means that a crowded square shuffles spells, not pickups.
-        merge_early = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-        with session_settings(self.spark, {merge_early: "true"}):
-            return super().start(feed, **trigger)
-
     def result(self) -> DataFrame:
         still_open = self._open_state("spells", SPELL_SCHEMA, self._present_state)
         return self.closed_spells().unionByName(still_open)
@@ -177,11 +171,18 @@ class BusySpells(StreamJob):
     def closed_spells(self) -> DataFrame:
         return self._table("spells", SPELL_SCHEMA)
 
+    def _settings(self) -> dict[str, str]:
+        # Merging in each task first means that a crowded square shuffles spells, not pickups.
+        merge_early = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+        return {**super()._settings(), merge_early: "true"}
+
     def _writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         spells = (
             _on_time(assign_cells(valid_points(feed), self._grid.flat))
             .groupBy("cx", "cy", F.session_window("event_time", self._gap))
-            .agg(F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"), F.expr("count(*) AS n"))
+            .agg(
+                F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"), F.expr("count(*) AS n")
+            )
         )
         return {"spells": self._to_table(spells.drop("session_window"), "spells")}
 

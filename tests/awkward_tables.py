@@ -32,7 +32,12 @@ ODD_POSITIONS = [
     *(("-741.9", "40.7"), ("1e300", "-1e300"), (" -7.3985E+01 ", "+40.755"), ("-74.", "40.625")),
     *(("NaN", "40.7"), (" NaN ", "NaN"), ("NaN", "x"), ("nan", "40.7"), ("Infinity", "40.7")),
     *((None, "40.7"), ("", ""), ("-73,98", "40,75"), ("-73.98d", "40.75"), ("1e999", "40.7")),
-    *(("\t-73.98", "40.75"), ("-73.98\n", "40.75"), ('-73.98"', "40.75\\"), ("-74.0625", "40.6875")),
+    *(
+        ("\t-73.98", "40.75"),
+        ("-73.98\n", "40.75"),
+        ('-73.98"', "40.75\\"),
+        ("-74.0625", "40.6875"),
+    ),
 ]
 ODD_AMOUNTS = [None, "", "n/a", "5,25", "0", "-4.75", "1.005", "-2.675", " 12.5 ", "1e3", "1400.75"]
 CODES = ["card"] * 8 + ["CARD", "Card ", "cash", " Cash", "dispute", "", " ", None, "unknown"]
@@ -133,12 +138,12 @@ def _lines() -> pa.Table:
     files = [
         [header, good, good, None, "", "   ", header, f"{good},surplus", "2015-01-05", ",,", "x"],
         [
-            '﻿"remarks", Pickup_Latitude ,"PICKUP_LONGITUDE",tpep_pickup_datetime',
+            '\ufeff"remarks", Pickup_Latitude ,"PICKUP_LONGITUDE",tpep_pickup_datetime',
             '"a, ""b"", c",40.755,"-73.985"," 2015-1-5 "',
             ",40.755,NaN,2015-03-08 02:30:00",
             f'"{'say ""hi"", ' * 20_000}",40.7,-74,2015-01-06 01:02:03',
         ],
-        [f"﻿{header},pickup_longitude", f"{good},0"],
+        [f"\ufeff{header},pickup_longitude", f"{good},0"],
         ["tpep_pickup_datetime,pickup_longitude", good],
         [good, good, "2015-01-06 10:00:00,-73.985,40.755"],
         [None, good],
@@ -156,10 +161,18 @@ def _rectangles() -> list[dict]:
     lon, lat = map(float, STAND)
     bounds = [
         *((-74.25, 40.5, -73.7, 40.9), (-100.0, -90.0, 180.0, 90.0), (-1e308, -1e308, 1e308, -1e3)),
-        *((-74.0, 40.75, -73.98, 40.77), (-74.0, 40.75, -73.98, 40.77), (-74.02, 40.73, -74.0, 40.75)),
+        *(
+            (-74.0, 40.75, -73.98, 40.77),
+            (-74.0, 40.75, -73.98, 40.77),
+            (-74.02, 40.73, -74.0, 40.75),
+        ),
         *((lon, lat, lon, lat), (lon, 40.7, lon, 40.8), (-73.95, 40.73, lon, 40.74)),
         *((-73.9905, 40.739, -73.9895, 40.741), (0.0, 0.0, 0.0, 0.0), (10.0, 10.0, 11.0, 11.0)),
-        *((None, 40.5, -73.7, 40.9), (-74.25, 40.5, math.nan, 40.9), (-math.inf, 40.5, -73.7, 40.9)),
+        *(
+            (None, 40.5, -73.7, 40.9),
+            (-74.25, 40.5, math.nan, 40.9),
+            (-math.inf, 40.5, -73.7, 40.9),
+        ),
         *((-73.7, 40.5, -74.25, 40.9), (-74.25, 40.9, -73.7, 40.5)),
     ]
     return [dict(zip(("x1", "y1", "x2", "y2"), row)) for row in bounds]

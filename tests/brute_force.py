@@ -39,19 +39,25 @@ def around(cell: Cell, shape: tuple[int, ...]) -> Iterator[Cell]:
     return product(*(range(max(i - 1, 0), min(i + 2, size)) for i, size in zip(cell, shape)))
 
 
-def block_sums(values: np.ndarray, weights: np.ndarray | None = None, wraps: bool = False) -> np.ndarray:
+def block_sums(
+    values: np.ndarray, weights: np.ndarray | None = None, wraps: bool = False
+) -> np.ndarray:
     """Each cell's weighted neighbourhood sum; with ``wraps`` the last axis is a ring."""
     weights = np.ones((3,) * values.ndim, dtype=int) if weights is None else weights
     margins = [(size // 2,) * 2 for size in weights.shape]
     padded = np.pad(values, [*margins[:-1], (0, 0)])
-    padded = np.pad(padded, [(0, 0)] * (values.ndim - 1) + margins[-1:], "wrap" if wraps else "constant")
+    padded = np.pad(
+        padded, [(0, 0)] * (values.ndim - 1) + margins[-1:], "wrap" if wraps else "constant"
+    )
     return sum(
         weight * padded[tuple(slice(i, i + size) for i, size in zip(offset, values.shape))]
         for offset, weight in np.ndenumerate(weights)
     )
 
 
-def gi_star(values: np.ndarray, weights: np.ndarray | None = None, wraps: bool = False) -> np.ndarray:
+def gi_star(
+    values: np.ndarray, weights: np.ndarray | None = None, wraps: bool = False
+) -> np.ndarray:
     """Every cell's score, NaN where it is undefined."""
     weights = np.ones((3,) * values.ndim, dtype=int) if weights is None else weights
     s = block_sums(values, weights, wraps)
@@ -118,7 +124,9 @@ def amoeba(values: np.ndarray, min_z: float) -> list[tuple[float, Cell, set[Cell
         return score(total, len(members)), seed, members
 
     kept, taken = [], set()
-    for z, seed, members in sorted(map(grow, cells_where(values > mean)), key=lambda c: (-c[0], c[1])):
+    for z, seed, members in sorted(
+        map(grow, cells_where(values > mean)), key=lambda c: (-c[0], c[1])
+    ):
         if z >= min_z and taken.isdisjoint(members):
             kept.append((z, seed, members))
             taken |= members

@@ -25,7 +25,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     flat = [field for field in actual.schema if not pa.types.is_nested(field.type)]
-    order = [(f.name, "ascending") for f in sorted(flat, key=lambda f: pa.types.is_floating(f.type))]
+    order = [
+        (f.name, "ascending") for f in sorted(flat, key=lambda f: pa.types.is_floating(f.type))
+    ]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name]

@@ -28,7 +28,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Folders of the standard tables: the given sizes, hand-made awkward rows, and no rows."""
-    folders = {size: f"{os.environ['TEST_DATA_DIR']}/{size}" for size in ("sf0.001", "sf0.01", "sf0.1")}
+    folders = {
+        size: f"{os.environ['TEST_DATA_DIR']}/{size}" for size in ("sf0.001", "sf0.01", "sf0.1")
+    }
     folders["awkward"] = awkward_tables.write(tmp_path_factory.mktemp("awkward"))
     folders["empty"] = awkward_tables.write(tmp_path_factory.mktemp("empty"), empty=True)
     return folders

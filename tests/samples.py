@@ -43,18 +43,24 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
 
 def lines_in(folder: Path) -> list[str]:
     """The lines of a text output, with its part files in name order."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return [
+        line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()
+    ]
 
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def trip(trip_id: int, time: str | None, place: tuple = MIDTOWN, received: str = "2015-04-01") -> tuple:
+def trip(
+    trip_id: int, time: str | None, place: tuple = MIDTOWN, received: str = "2015-04-01"
+) -> tuple:
     return (trip_id, time, *place, at(received))
 
 
-def fix(fix_id: int, trip_id: int, issued: str | None, time: str | None, place: tuple = MIDTOWN) -> tuple:
+def fix(
+    fix_id: int, trip_id: int, issued: str | None, time: str | None, place: tuple = MIDTOWN
+) -> tuple:
     """A correction; without a ``time`` it withdraws the trip."""
     return (fix_id, trip_id, issued and at(issued), time is None, time, *place)
 
@@ -70,11 +76,14 @@ def cube_of(spark: SparkSession, counts: np.ndarray) -> DataFrame:
     return frame(spark, ((*cell, counts[tuple(cell)]) for cell in np.argwhere(counts)), schema)
 
 
-def array_of(table: pa.Table | DataFrame, value: str, lattice: Lattice, fill: float = 0) -> np.ndarray:
+def array_of(
+    table: pa.Table | DataFrame, value: str, lattice: Lattice, fill: float = 0
+) -> np.ndarray:
     """A column of a table with one row per cell, as an array over the lattice."""
     table = table if isinstance(table, pa.Table) else table.toArrow()
     values = np.full([axis.size for axis in lattice.axes], fill)
-    values[tuple(table[a.name].to_numpy() - a.first for a in lattice.axes)] = table[value].to_numpy()
+    addresses = tuple(table[axis.name].to_numpy() - axis.first for axis in lattice.axes)
+    values[addresses] = table[value].to_numpy()
     return values
 
 

@@ -30,13 +30,18 @@ def plan_of(spark, data_dirs, capsys):
 
 def test_the_cube_reads_three_columns_parses_them_once_and_counts_before_the_shuffle(plan_of):
     plan = plan_of(lambda spark, data_dir: count_cells(read_points(spark, data_dir)))
-    assert "struct<tpep_pickup_datetime:string,pickup_longitude:string,pickup_latitude:string>" in plan
+    assert "<tpep_pickup_datetime:string,pickup_longitude:string,pickup_latitude:string>" in plan
     assert plan.count("RLIKE") == 1
     assert plan.count("Exchange") == 1 and "partial_count" in plan
 
 
 @pytest.mark.parametrize(
-    "query", [rectangles.daily_join_cube, layers.zone_counts, layers.window_counts, layers.district_counts]
+    "query", [
+        rectangles.daily_join_cube,
+        layers.zone_counts,
+        layers.window_counts,
+        layers.district_counts,
+    ]
 )
 def test_spatial_joins_are_hash_joins_inside_the_jvm(plan_of, query):
     plan = plan_of(query)
@@ -55,7 +60,9 @@ def test_range_bounds_reach_the_scan(plan_of):
 
 
 def test_neighbourhoods_take_one_shuffle_by_tile(plan_of):
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(cubes.gi_star_scores)) == ["tile_cx"]
+    assert re.findall(
+        r"Exchange hashpartitioning\((\w+)", plan_of(cubes.gi_star_scores)
+    ) == ["tile_cx"]
 
 
 def test_top_k_per_group_is_cut_before_its_shuffle(plan_of):

@@ -17,7 +17,8 @@ from tests.samples import cube_of, frame, lattice_of, rows_of, skewed_counts
 def test_long_chains_reach_their_roots(spark):
     pointers = [(node, max(node - 1, 0)) for node in range(150)] + [(900, 900), (901, 149)]
     paths = graphs.follow_to_roots(frame(spark, pointers, "node bigint, parent bigint"))
-    assert rows_of(paths) == [(node, 0, node) for node in range(150)] + [(900, 900, 0), (901, 0, 150)]
+    chain = [(node, 0, node) for node in range(150)]
+    assert rows_of(paths) == [*chain, (900, 900, 0), (901, 0, 150)]
 
 
 def test_a_scrambled_path_merges_into_one(spark):
@@ -48,7 +49,9 @@ def test_components_equal_a_flood_fill(spark, monkeypatch, shape, occupied, offs
 def test_regrouped_batches_keep_groups_whole_and_stay_small(batch_size):
     keys = [1, 1, 1, 1, 1, 1, 2, 2, 3, 4, 4, 4, 5, 5, 6]
     batches = pa.table({"key": keys}).to_batches(max_chunksize=batch_size)
-    tables = [(table["key"].to_pylist(), groups) for table, groups in whole_groups(batches, ["key"])]
+    tables = [
+        (table["key"].to_pylist(), groups) for table, groups in whole_groups(batches, ["key"])
+    ]
     assert [key for values, _ in tables for key in values] == keys
     assert sum(len(set(values)) for values, _ in tables) == len(set(keys))
     for values, groups in tables:

@@ -62,7 +62,12 @@ def test_far_border_belongs_to_the_last_square(spark):
 
 
 def test_time_axes(spark):
-    times = ["2014-12-31 23:59:59", "2015-01-05 00:00:00", "2015-02-05 07:00:00", "2015-02-08 23:00:00"]
+    times = [
+        "2014-12-31 23:59:59",
+        "2015-01-05 00:00:00",
+        "2015-02-05 07:00:00",
+        "2015-02-08 23:00:00",
+    ]
     points = frame(spark, [(at(time), -73.985, 40.755) for time in times], POINT_SCHEMA)
     period = Period(date(2015, 1, 1), date(2015, 2, 7))
 
@@ -76,7 +81,9 @@ def test_time_axes(spark):
 
 
 def test_one_day_can_be_joined_alone(spark):
-    points = frame(spark, [(at(f"2015-01-0{day}"), -74.0, 40.75) for day in (1, 2, 2)], POINT_SCHEMA)
+    points = frame(
+        spark, [(at(f"2015-01-0{day}"), -74.0, 40.75) for day in (1, 2, 2)], POINT_SCHEMA
+    )
     alone = reconciled_cube(time_slice(points, [2]))
     assert rows_of(alone) == rows_of(reconciled_cube(points).where("t = 2")) != []
 

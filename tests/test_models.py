@@ -44,13 +44,19 @@ def test_centres_describe_their_own_pickups(spark, data_dir):
 def test_centres_find_lone_pickups_beside_a_crowd(spark):
     crowd = np.random.default_rng(8).normal((-74.0, 40.7), 1e-5, (40_000, 2))
     lone = [(-74.2 + 0.02 * number, 40.85) for number in range(19)]
-    centres = places.pickup_centres(frame(spark, [*crowd.tolist(), *lone], POSITION_SCHEMA)).collect()
+    centres = places.pickup_centres(
+        frame(spark, [*crowd.tolist(), *lone], POSITION_SCHEMA)
+    ).collect()
     assert sorted(row.n for row in centres) == [1] * 19 + [40_000]
-    assert sum(row.cost for row in centres) == pytest.approx(len(crowd) * crowd.var(axis=0).sum(), 0.01)
+    assert sum(row.cost for row in centres) == pytest.approx(
+        len(crowd) * crowd.var(axis=0).sum(), 0.01
+    )
 
 
 def test_few_positions_give_one_centre_each_and_no_mixture(spark):
-    points = frame(spark, [(-74.0, 40.7)] * 500 + [(-74.0, 40.700001), (-73.8, 40.6)], POSITION_SCHEMA)
+    points = frame(
+        spark, [(-74.0, 40.7)] * 500 + [(-74.0, 40.700001), (-73.8, 40.6)], POSITION_SCHEMA
+    )
     assert rows_of(places.pickup_centres(points)) == [
         (0, -74.0, 40.7, 500, 0),
         (1, -74.0, 40.700001, 1, 0),
@@ -79,7 +85,9 @@ def test_mixture_beats_a_single_gaussian_without_collapsing(spark, data_dir):
     assert weights.sum() == pytest.approx(1) and weights[-1] > 0 and (np.diff(weights) <= 0).all()
     assert np.linalg.eigvalsh(covariances).min() >= 1e-8
     np.testing.assert_allclose(weights @ means, positions.mean(axis=0))
-    parts = [np.log(w) + log_density(positions, *shape) for w, *shape in zip(weights, means, covariances)]
+    parts = [
+        np.log(w) + log_density(positions, *shape) for w, *shape in zip(weights, means, covariances)
+    ]
     single = log_density(positions, positions.mean(axis=0), np.cov(positions.T, bias=True))
     assert np.logaddexp.reduce(parts).mean() >= single.mean() + 1
 
@@ -125,7 +133,9 @@ def test_demand_patterns_of_trips(spark, data_dir):
 def test_demand_patterns_reproduce_simple_demand(spark, rank):
     random, counts = np.random.default_rng(rank), np.zeros((2200, 168), dtype=int)
     counts[:12] = random.integers(0, 3, (12, rank)) @ random.integers(0, 3, (rank, 168))
-    assert_fits_better_than_rank_two(patterns.demand_patterns(weekly_points(spark, counts[:12])), counts)
+    assert_fits_better_than_rank_two(
+        patterns.demand_patterns(weekly_points(spark, counts[:12])), counts
+    )
 
 
 def held_out(result):
@@ -137,10 +147,14 @@ def held_out(result):
 
 def error_against_the_mean(predicted, truth):
     plain_mean = truth[..., :76].mean(axis=2, keepdims=True)
-    return np.mean((predicted - truth[..., 76:]) ** 2) / np.mean((plain_mean - truth[..., 76:]) ** 2)
+    return np.mean((predicted - truth[..., 76:]) ** 2) / np.mean(
+        (plain_mean - truth[..., 76:]) ** 2
+    )
 
 
-@pytest.mark.parametrize(("tables", "limit"), [("awkward", 1.05), ("sf0.001", 1.05), ("sf0.1", 0.8)])
+@pytest.mark.parametrize(
+    ("tables", "limit"), [("awkward", 1.05), ("sf0.001", 1.05), ("sf0.1", 0.8)]
+)
 def test_forecast_against_the_training_mean(spark, data_dirs, tables, limit):
     counts = brute_force.counts(data_dirs[tables], cx=55, cy=40, date=90)
     actual, predicted = held_out(learning.demand_forecast(spark, data_dirs[tables]))
@@ -166,7 +180,9 @@ def test_next_day_probability_against_the_training_share(spark, data_dirs, table
         (forecast.next_day_hot_squares, "is_hot", "2015-03-22", "2015-03-22"),
     ],
 )
-def test_predictions_do_not_see_the_future(spark, data_dirs, model, truth, unseen_from, checked_until):
+def test_predictions_do_not_see_the_future(
+    spark, data_dirs, model, truth, unseen_from, checked_until
+):
     points = read_points(spark, data_dirs["sf0.001"])
     full, blind = (
         model(rows, learning.TRAINING).where(f"pickup_date <= '{checked_until}'").drop(truth)

@@ -30,7 +30,19 @@ def number_by_grammar(text):
 
 def test_every_short_text_is_read_by_the_number_grammar(spark):
     texts = ["".join(chars) for size in range(5) for chars in product("01.+-ed \t", repeat=size)]
-    texts += ["NaN", "Infinity", "-inf", "0x1p3", "0X1P3", "1f", "1e999", "1e-999", "１", "1_0", "1\n"]
+    texts += [
+        "NaN",
+        "Infinity",
+        "-inf",
+        "0x1p3",
+        "0X1P3",
+        "1f",
+        "1e999",
+        "1e-999",
+        "１",
+        "1_0",
+        "1\n",
+    ]
     assert parsed(spark, parse_number, texts) == {text: number_by_grammar(text) for text in texts}
 
 
@@ -58,7 +70,14 @@ def test_times_are_strict_and_stay_as_written(spark):
 
 def test_cents_come_from_the_written_digits(spark):
     cents = {
-        **{"1.005": 101, "-2.675": -268, "0.004999": 0, " 12.5 ": 1250, "1.2345e2": 12345, "5.": 500},
+        **{
+            "1.005": 101,
+            "-2.675": -268,
+            "0.004999": 0,
+            " 12.5 ": 1250,
+            "1.2345e2": 12345,
+            "5.": 500,
+        },
         **{"1e-999999999": 0, "1e20": 10**22, "5,25": None, "NaN": None, None: None},
     }
     assert parsed(spark, parse_cents, cents) == cents
@@ -73,7 +92,9 @@ def test_records_are_ok_outside_or_malformed(spark):
         trip(5, "2015-01-05", ("NaN", "")),
         trip(6, None, ("x", None)),
     ]
-    assert rows_of(classify_records(frame(spark, trips, TRIP_SCHEMA)), "trip_id", "status", "reason") == [
+    assert rows_of(
+        classify_records(frame(spark, trips, TRIP_SCHEMA)), "trip_id", "status", "reason"
+    ) == [
         (1, "ok", None),
         (2, "outside", None),
         (3, "outside", None),
@@ -84,7 +105,9 @@ def test_records_are_ok_outside_or_malformed(spark):
 
 
 def test_source_columns_may_have_any_names(spark):
-    rows = frame(spark, [("2015-01-05", "1.5", "2")], "`seen at.utc` string, lon string, LAT string")
+    rows = frame(
+        spark, [("2015-01-05", "1.5", "2")], "`seen at.utc` string, lon string, LAT string"
+    )
     points = valid_points(rows, PointColumns("seen at.utc", "lon", "LAT"))
     assert rows_of(points, "ts", "lon", "lat") == [(at("2015-01-05"), 1.5, 2.0)]
 

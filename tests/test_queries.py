@@ -23,12 +23,14 @@ ROWS_WITHOUT_TRIPS = {
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dirs):
-    """The results that the selected tests need. Small queries mostly plan, so several run at once."""
+    """The selected tests' results. Small queries leave most cores idle, so several run at once."""
 
     def run(name, tables):
         return QUERIES[name](spark.newSession(), data_dirs[tables]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {(p["name"], p["tables"]): pool.submit(run, p["name"], p["tables"]) for p in selected}
     pool.shutdown(cancel_futures=True)

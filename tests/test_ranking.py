@@ -43,8 +43,15 @@ def test_running_totals_restart_per_group_and_include_ties(spark):
 
 
 def test_median_is_exact(spark):
-    groups = {0: [5.0], 1: [1.0, 2.0], 2: [-3.0, -3.0, 4.0, 9.0], 3: [float(r[2]) for r in ROWS[:301]]}
-    counts = [(group, *entry) for group, values in groups.items() for entry in Counter(values).items()]
+    groups = {
+        0: [5.0],
+        1: [1.0, 2.0],
+        2: [-3.0, -3.0, 4.0, 9.0],
+        3: [float(r[2]) for r in ROWS[:301]],
+    }
+    counts = [
+        (group, *entry) for group, values in groups.items() for entry in Counter(values).items()
+    ]
     histogram = frame(spark, counts, "team int, fare double, trips bigint")
     medians = dict(weighted_median(histogram, "fare", "trips", ["team"]).collect())
     assert medians == {group: statistics.median(values) for group, values in groups.items()}

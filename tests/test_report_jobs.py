@@ -44,7 +44,9 @@ def test_dense_report(trip_file, tmp_path, capsys):
 
 
 def test_sparse_report(trip_file, tmp_path, capsys, many_partitions):
-    assert main(["sparse", trip_file, str(tmp_path / "all"), str(tmp_path / "top"), "--top", "3"]) == 0
+    assert main(
+        ["sparse", trip_file, str(tmp_path / "all"), str(tmp_path / "top"), "--top", "3"]
+    ) == 0
     ranking = lines_in(tmp_path / "all")
     assert len(ranking) == 8 and ranking[0].startswith("(-74.25,40.5,0,92.32551")
     assert ranking == sorted(ranking, key=lambda line: (-numbers(line)[3], numbers(line)))
@@ -53,7 +55,9 @@ def test_sparse_report(trip_file, tmp_path, capsys, many_partitions):
 
 
 def test_join_report_on_another_grid(trip_file, capsys):
-    assert main(["join", trip_file, "--area", "-2", "2", "-1", "2", "--step", "1", "--top", "1"]) == 0
+    assert main(
+        ["join", trip_file, "--area", "-2", "2", "-1", "2", "--step", "1", "--top", "1"]
+    ) == 0
     printed = capsys.readouterr().out.splitlines()
     assert printed[1:3] == [
         "day 1: 4 rectangles, 4 matches, 4 rectangles so far",
@@ -63,7 +67,9 @@ def test_join_report_on_another_grid(trip_file, capsys):
 
 
 @pytest.mark.parametrize("command", [["dense"], ["join"], ["sparse", "all"]])
-def test_reports_refuse_bad_records_when_strict_and_existing_folders(trip_file, tmp_path, capsys, command):
+def test_reports_refuse_bad_records_when_strict_and_existing_folders(
+    trip_file, tmp_path, capsys, command
+):
     arguments = [command[0], trip_file, *(str(tmp_path / name) for name in [*command[1:], "top"])]
     assert main([*arguments, "--strict"]) == 1
     assert "2 malformed" in capsys.readouterr().err

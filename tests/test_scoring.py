@@ -39,7 +39,12 @@ def test_one_point_in_a_corner_on_an_edge_on_a_face_and_inside(spark):
 
 
 @pytest.mark.parametrize(
-    ("shape", "wraps"), [((37, 19, 18), False), ((18, 5, 24), True), ((3, 3, 3), False), ((40, 2), False)]
+    ("shape", "wraps"), [
+        ((37, 19, 18), False),
+        ((18, 5, 24), True),
+        ((3, 3, 3), False),
+        ((40, 2), False),
+    ]
 )
 def test_dense_scores_match_brute_force(spark, shape, wraps):
     counts = skewed_counts(shape, seed=1) - skewed_counts(shape, seed=2, occupied=0.05)
@@ -47,8 +52,12 @@ def test_dense_scores_match_brute_force(spark, shape, wraps):
     scores = dense_scores(cube_of(spark, counts), lattice).toArrow()
     assert scores.num_rows == counts.size
     np.testing.assert_array_equal(array_of(scores, "n", lattice), counts)
-    np.testing.assert_array_equal(array_of(scores, "s", lattice), brute_force.block_sums(counts, None, wraps))
-    np.testing.assert_allclose(array_of(scores, "z", lattice, 0.0), brute_force.gi_star(counts, None, wraps))
+    np.testing.assert_array_equal(
+        array_of(scores, "s", lattice), brute_force.block_sums(counts, None, wraps)
+    )
+    np.testing.assert_allclose(
+        array_of(scores, "z", lattice, 0.0), brute_force.gi_star(counts, None, wraps)
+    )
 
 
 def test_wide_kernel_matches_brute_force_across_tiles(spark):
@@ -61,7 +70,9 @@ def test_wide_kernel_matches_brute_force_across_tiles(spark):
     np.testing.assert_allclose(array_of(scores, "z", lattice, np.nan), expected)
 
 
-@pytest.mark.parametrize(("k", "wraps"), [(12, False), (60, False), (60, True), (500, False), (9_999, False)])
+@pytest.mark.parametrize(
+    ("k", "wraps"), [(12, False), (60, False), (60, True), (500, False), (9_999, False)]
+)
 def test_top_cells_include_the_right_empty_ones(spark, k, wraps):
     counts = np.zeros((7, 60, 6), dtype=int)
     counts[3, 30, 3], counts[0, 0, 1] = 1, 5_000
@@ -73,7 +84,9 @@ def test_top_cells_include_the_right_empty_ones(spark, k, wraps):
 def test_sparse_and_dense_rankings_can_differ(spark):
     counts = np.array([0, 0, 0, 1, 0, 0, 50, 50]).reshape(8, 1, 1)
     cube, lattice = cube_of(spark, counts), lattice_of(counts.shape)
-    dense, sparse = top_cells(cube, lattice, 4), top_scores(sparse_scores(cube, lattice), lattice, 4)
+    dense, sparse = top_cells(cube, lattice, 4), top_scores(
+        sparse_scores(cube, lattice), lattice, 4
+    )
     assert [cx for _, cx in rows_of(dense, "rank", "cx")] == [7, 6, 5, 0]
     assert [cx for _, cx in rows_of(sparse, "rank", "cx")] == [7, 6, 5, 2]
 

@@ -54,7 +54,9 @@ def test_hot_patch_lineage(spark, data_dir):
             parents, children = overlapping(number - 1, squares), overlapping(number + 1, squares)
             main = parents[0] if parents else None
             origin = origins[number, patch] = origins.get((number - 1, main), (day(number), patch))
-            expected.append((day(number), patch, len(squares), len(parents), len(children), main, *origin))
+            expected.append(
+                (day(number), patch, len(squares), len(parents), len(children), main, *origin)
+            )
     assert rows_of(shapes.hot_patch_lineage(spark, data_dir)) == expected
 
 
@@ -86,9 +88,12 @@ def test_peak_basins(spark, data_dir):
 
 def test_separated_hotspots(spark, data_dir):
     scores = brute_force.gi_star(brute_force.counts(data_dir, cx=55, cy=40, day=31))
-    chosen = brute_force.choose_apart(brute_force.ranking(np.where(scores >= 1.96, scores, np.nan)), 2)
+    chosen = brute_force.choose_apart(
+        brute_force.ranking(np.where(scores >= 1.96, scores, np.nan)), 2
+    )
     assert rows_of(shapes.separated_hotspots(spark, data_dir)) == [
-        (rank, cx, cy, t + 1, pytest.approx(scores[cx, cy, t])) for rank, (cx, cy, t) in enumerate(chosen)
+        (rank, cx, cy, t + 1, pytest.approx(scores[cx, cy, t]))
+        for rank, (cx, cy, t) in enumerate(chosen)
     ]
 
 
@@ -97,7 +102,9 @@ def test_separation_follows_a_slope_through_many_tiles(spark, monkeypatch):
     slope = np.add.outer(np.arange(1, 24), np.arange(17) // 3) + skewed_counts((23, 17), 5, 0.05)
     scores = cube_of(spark, slope).selectExpr("cx", "cy", "double(n) AS z")
     chosen = separation.choose_apart(scores, lattice_of(slope.shape), gap=2)
-    assert rows_of(chosen, "cx", "cy") == sorted(brute_force.choose_apart(brute_force.ranking(slope), 2))
+    assert rows_of(chosen, "cx", "cy") == sorted(
+        brute_force.choose_apart(brute_force.ranking(slope), 2)
+    )
 
 
 def grown_by_hand(counts, first_day=0):
@@ -119,4 +126,5 @@ def test_grown_clusters_of_a_large_connected_area(spark):
 
 def test_grown_clusters_of_trips(spark, data_dirs):
     counts = brute_force.counts(data_dirs["awkward"], cx=55, cy=40, day=31)
-    assert rows_of(shapes.grown_hot_clusters(spark, data_dirs["awkward"])) == grown_by_hand(counts, 1)
+    grown = shapes.grown_hot_clusters(spark, data_dirs["awkward"])
+    assert rows_of(grown) == grown_by_hand(counts, 1)

@@ -41,17 +41,22 @@ def test_map_sample_is_even_unbiased_and_without_replacement(spark, data_dir):
     given, taken = (list(rows[columns].itertuples(index=False)) for rows in (pickups, sample))
     assert Counter(taken) <= Counter(given)
     share_earlier = dict(zip(given, (squares.ts.rank() - 0.5) / squares.ts.transform("size")))
-    assert np.mean([share_earlier[row] for row in taken]) == pytest.approx(0.5, abs=len(taken) ** -0.5)
+    mean_share = np.mean([share_earlier[row] for row in taken])
+    assert mean_share == pytest.approx(0.5, abs=len(taken) ** -0.5)
 
 
 def test_occupied_cell_estimates(spark, data_dir):
     pickups = brute_force.pickups(data_dir)
     estimates = rows_of(overviews.approx_occupied_cells(spark, data_dir))
-    assert [row[:2] for row in estimates] == [(d, u) for d in (2, 3, 4) for u in ("day", "hour", "minute")]
+    assert [row[:2] for row in estimates] == [
+        (d, u) for d in (2, 3, 4) for u in ("day", "hour", "minute")
+    ]
     for decimals, unit, count, occupied in estimates:
         side = float(f"1e-{decimals}")
         times = pickups.ts.dt.floor({"day": "D", "hour": "h", "minute": "min"}[unit])
-        cells = zip(np.floor((pickups.lon + 74.25) / side), np.floor((pickups.lat - 40.5) / side), times)
+        cells = zip(
+            np.floor((pickups.lon + 74.25) / side), np.floor((pickups.lat - 40.5) / side), times
+        )
         assert count == len(pickups)
         assert occupied == pytest.approx(len(set(cells)), rel=0.03)
 
@@ -81,7 +86,9 @@ def test_frequent_positions_whether_spread_out_or_bunched(spark):
 
 
 def test_the_taxi_stand_is_the_most_frequent_position(spark, data_dir):
-    top = max(overviews.frequent_positions(spark, data_dir).collect(), key=lambda row: row.n_estimate)
+    top = max(
+        overviews.frequent_positions(spark, data_dir).collect(), key=lambda row: row.n_estimate
+    )
     assert (top.lon, top.lat) == (-73.944617, 40.734283)
 
 

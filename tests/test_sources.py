@@ -21,8 +21,22 @@ from tests.samples import frame, lines_in, rows_of
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
-    values = [" 1 ", "\t1", 'a, "b"', '"', "back\\slash\\", "two\nlines", "a\rb", "a\r\nb", "ñケ", "#", None]
-    rows = frame(spark, [(value, str(id_)) for id_, value in enumerate(values)], "text string, id string")
+    values = [
+        " 1 ",
+        "\t1",
+        'a, "b"',
+        '"',
+        "back\\slash\\",
+        "two\nlines",
+        "a\rb",
+        "a\r\nb",
+        "ñケ",
+        "#",
+        None,
+    ]
+    rows = frame(
+        spark, [(value, str(id_)) for id_, value in enumerate(values)], "text string, id string"
+    )
     write_trip_csv(rows, str(tmp_path / "csv"))
     assert rows_of(read_trip_csv(spark, str(tmp_path / "csv"), multiline=True)) == rows_of(rows)
 
@@ -47,12 +61,13 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 @pytest.mark.parametrize(
     ("layout", "first_line"), [(LINES, "40.75, -74.0, 14, 12.5"), (TUPLES, "(-74.0,40.75,14,12.5)")]
 )
-def test_reports_are_in_rank_order_and_read_back_exactly(spark, tmp_path, layout, first_line):
+def test_reports_keep_their_order_and_read_back_exactly(spark, tmp_path, layout, first_line):
     rows = [(1, 40.1 + 0.2, -73.98, 0, -1e-7), (0, 40.75, -74.0, 14, 12.5)]
     ranked = frame(spark, rows, "rank int, lat double, lon double, day int, z double")
-    write_report(ranked, str(tmp_path / "top"), layout)
+    write_report(ranked.orderBy("rank"), str(tmp_path / "top"), layout)
     assert lines_in(tmp_path / "top")[0] == first_line
-    assert rows_of(read_report(spark, str(tmp_path / "top"), layout)) == rows_of(ranked, *layout.fields)
+    read_back = read_report(spark, str(tmp_path / "top"), layout)
+    assert rows_of(read_back) == rows_of(ranked, *layout.fields)
 
 
 def test_a_small_range_touches_few_row_groups(spark, tmp_path, many_partitions):

@@ -38,7 +38,9 @@ def test_pairs_equal_a_nested_loop(spark, way, tile):
     assert bool(join.broadcast_tiers) == (way != "shuffle")
     assert bool(join.shuffled_tiers) == (way != "broadcast")
     found = Counter()
-    for row in join.pairs(frame(spark, POINTS, "lon double, lat double"), keep_points=True).collect():
+    for row in join.pairs(
+        frame(spark, POINTS, "lon double, lat double"), keep_points=True
+    ).collect():
         found[row.lon, row.lat, row.box] += row.copies
     assert found == Counter((x, y, box) for x, y in POINTS for box in [*boxes_around(x, y), None])
 
@@ -54,7 +56,9 @@ def test_first_match_keeps_every_point(spark, way):
 
 def test_time_joins_on_a_scale_of_its_own(spark):
     periods = {box[0]: (box[0] * 7.0, box[0] * 7.0 + 10.0 ** (box[0] % 5)) for box in BOXES}
-    boxes = frame(spark, [(*b, *periods[b[0]]) for b in BOXES], f"{BOX_SCHEMA}, t1 double, t2 double")
+    boxes = frame(
+        spark, [(*b, *periods[b[0]]) for b in BOXES], f"{BOX_SCHEMA}, t1 double, t2 double"
+    )
     events = [(x, y, 3 * number) for number, (x, y) in enumerate(POINTS)]
     join = BoxJoin(boxes, plane(), [Span("second", "t1", "t2")], broadcast_limit=LIMITS["mixed"])
     pairs = join.pairs(frame(spark, events, "lon double, lat double, second bigint"))
@@ -87,7 +91,12 @@ def test_polygons_cover_their_inside_and_their_outline(spark):
 def test_area_ignores_direction_start_and_retraced_lines(spark):
     ring = [(-74.013, 40.7), (-73.9, 40.71), (-73.95, 40.753), (-73.91, 40.8), (-74.02, 40.79)]
     rings = [ring, ring[::-1], ring[2:] + ring[:3], ring + ring[-2::-1]]
-    areas = [area for _, area in rows_of(with_area(frame(spark, enumerate(rings), RING_SCHEMA)), "shape", "area")]
+    areas = [
+        area
+        for _, area in rows_of(
+            with_area(frame(spark, enumerate(rings), RING_SCHEMA)), "shape", "area"
+        )
+    ]
     assert areas == [areas[0]] * 3 + [0.0]
     assert areas[0] == pytest.approx(0.008085)
 

@@ -29,10 +29,7 @@ def deliver(spark, tmp_path):
 
     def run(job, rows, crash=False):
         frame(spark, rows, job.feed_schema).write.mode("append").parquet(inbox)
-        settings = {
-            "spark.sql.shuffle.partitions": "2",
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(not crash),
-        }
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(not crash)}
         with session_settings(spark, settings):
             queries = job.start(read_feed(spark, inbox, job.feed_schema), availableNow=True)
         for query in queries:
@@ -67,7 +64,9 @@ def test_live_ranking_equals_the_batch_ranking_after_every_delivery(spark, root,
     for rows in ([trip(1, "2015-03-05")], [trip(2, "2001-01-01", AIRPORT)] * 2):
         deliver(job, rows, crash=not so_far)
         so_far += rows
-        assert rows_of(job.result()) == rows_of(hotspots(valid_points(frame(spark, so_far, TRIP_SCHEMA))))
+        assert rows_of(job.result()) == rows_of(
+            hotspots(valid_points(frame(spark, so_far, TRIP_SCHEMA)))
+        )
 
 
 def test_hours_close_on_time_and_wrong_clocks_harm_nobody(spark, root, deliver):
@@ -81,7 +80,10 @@ def test_hours_close_on_time_and_wrong_clocks_harm_nobody(spark, root, deliver):
 
     deliver(job, [prompt(6, "2015-03-09 03:00:00")])
     assert rows_of(job.closed_hours()) == [(26, 25, at(hour), 2)]
-    assert rows_of(job.open_hours(), "hour_start") == [(at("2015-03-09 02"),), (at("2015-03-09 03"),)]
+    assert rows_of(job.open_hours(), "hour_start") == [
+        (at("2015-03-09 02"),),
+        (at("2015-03-09 03"),),
+    ]
     assert rows_of(job.set_aside(), "trip_id", "reason") == [(3, "future"), (5, "late")]
 
 
@@ -95,7 +97,8 @@ def test_alerts_are_emitted_once_and_remember_closed_hours(spark, root, deliver)
     deliver(job, [prompt(6, "2015-01-03 12:40:00")])
     closed = [(at("2015-01-01 10"), 18, 0), (at("2015-01-02 11"), 3, 3)]
     assert rows_of(job.emitted(), "hour_start", "n", "previous") == closed
-    assert rows_of(job.result(), "hour_start", "n", "previous") == [*closed, (at("2015-01-03 12"), 4, 0)]
+    still_open = (at("2015-01-03 12"), 4, 0)
+    assert rows_of(job.result(), "hour_start", "n", "previous") == [*closed, still_open]
 
 
 def test_a_delayed_pickup_joins_two_spells(spark, root, deliver):
@@ -110,10 +113,20 @@ def test_a_delayed_pickup_joins_two_spells(spark, root, deliver):
 
 
 def test_zone_windows_slide(spark, root, deliver):
-    zones = frame(spark, [(7, -74.0, 40.7, -73.9, 40.8)], "zone_id bigint, x1 double, y1 double, x2 double, y2 double")
+    zones = frame(
+        spark,
+        [(7, -74.0, 40.7, -73.9, 40.8)],
+        "zone_id bigint, x1 double, y1 double, x2 double, y2 double",
+    )
     job = ZoneWindows(spark, root, zones)
-    deliver(job, [prompt(1, "2015-01-02 05:59:59"), prompt(2, "2015-01-02 06:00:00", place=AIRPORT)], True)
-    deliver(job, [prompt(3, "2015-01-02 06:00:00"), prompt(4, "2015-01-03 13:00:00", place=AIRPORT)])
+    deliver(
+        job,
+        [prompt(1, "2015-01-02 05:59:59"), prompt(2, "2015-01-02 06:00:00", place=AIRPORT)],
+        True,
+    )
+    deliver(
+        job, [prompt(3, "2015-01-02 06:00:00"), prompt(4, "2015-01-03 13:00:00", place=AIRPORT)]
+    )
     counts = rows_of(job.result(), "window_start", "n")
     assert counts[0][0] == at("2015-01-01 06") and [n for _, n in counts] == [1, 2, 2, 2, 1]
 

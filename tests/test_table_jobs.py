@@ -77,7 +77,9 @@ def test_files_of_different_layouts_load_into_one_table(spark, tmp_path):
     files.mkdir()
     header = "tpep_pickup_datetime,pickup_longitude,pickup_latitude"
     (files / "a.csv").write_text(f"{header}\r\n2015-01-05,-74,40.7\r\n\r\n2015-01-05,x,1\r\n")
-    (files / "b.csv").write_text('﻿Pickup_Latitude,"pickup_longitude",TPEP_pickup_datetime\n1,2,2015-1-6')
+    (files / "b.csv").write_text(
+        '\ufeffPickup_Latitude,"pickup_longitude",TPEP_pickup_datetime\n1,2,2015-1-6'
+    )
     assert main(["load-files", str(files), output]) == 0
     assert rows_of(loaded_points(spark, output), "ts", "lon", "lat") == [
         (at("2015-01-05"), -74, 40.7),
@@ -89,7 +91,10 @@ def test_files_of_different_layouts_load_into_one_table(spark, tmp_path):
 
 def test_deliveries_count_once_whatever_happens(spark, tmp_path):
     january = frame(spark, [trip(1, "2015-01-31", received="2015-01-31 01:00")] * 2, TRIP_SCHEMA)
-    late = [trip(2, "2015-01-31", received="2015-02-09"), trip(3, "2015-02-01", received="2015-02-01")]
+    late = [
+        trip(2, "2015-01-31", received="2015-02-09"),
+        trip(3, "2015-02-01", received="2015-02-01"),
+    ]
     february = frame(spark, late, TRIP_SCHEMA)
     assert DailyCube(spark, tmp_path).load("2015-02-01", february)
     with stopped_before_commit():
@@ -125,7 +130,10 @@ def test_fixes_apply_in_any_order_once_and_atomically(spark, tmp_path, kind, bat
     apply(FIXES)
     assert set(tmp_path.rglob("*")) == files
     moved = (at("2015-01-07"), -74.195, 40.555)
-    expected = {PickupTable: [(1, *moved, "amended"), (9, *moved, "added")], CorrectedCube: [(5, 5, 7, 2)]}
+    expected = {
+        PickupTable: [(1, *moved, "amended"), (9, *moved, "added")],
+        CorrectedCube: [(5, 5, 7, 2)],
+    }
     assert rows_of(stored.read()) == expected[kind]
 
 
@@ -138,4 +146,5 @@ def test_table_jobs_take_csv_from_the_command_line(spark, tmp_path):
     assert main(["merge-fixes", trips, fixes, str(tmp_path / "current")]) == 0
     assert PickupArchive(spark, tmp_path / "archive").points().count() == 4
     assert rows_of(DailyCube(spark, tmp_path / "daily").read(), "n") == [(1,), (2,)]
-    assert rows_of(PickupTable(spark, tmp_path / "current").read(), "trip_id") == [(1,), (3,), (4,), (9,)]
+    current = PickupTable(spark, tmp_path / "current").read()
+    assert rows_of(current, "trip_id") == [(1,), (3,), (4,), (9,)]
