@@ -1,20 +1,23 @@
-"""From hot cells back to the trips behind them."""
+"""From hot cells back to the trips behind them, and on to where those go."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.analyses.hotspots import TOP_K
 from hotcells.functions.parsing import parse_number
 from hotcells.grid import CITY_GRID, Grid
+from hotcells.lattice import Lattice
 from hotcells.operators.columns import with_costly
 from hotcells.operators.cube import assign_cells, build_cube
 from hotcells.operators.lookup import broadcast_if_small
 from hotcells.operators.neighbourhood import block, spread
 from hotcells.operators.points import DROPOFF
 from hotcells.operators.ranking import top_k, weighted_median
-from hotcells.operators.scoring import hot_cells, top_cells
+from hotcells.operators.scoring import hot_cells, sparse_scores, top_cells, top_scores
 from hotcells.runtime import checkpoint
 
 
@@ -77,17 +80,7 @@ def destinations(points: DataFrame, grid: Grid = CITY_GRID, k: int = 5) -> DataF
     One pass counts the flows between cells and squares; the pickup cube is their sum by origin.
     """
     lattice, keys = grid.lattice, grid.lattice.keys
-    trips = with_costly(
-        assign_cells(points, grid),
-        to_lon=parse_number(DROPOFF.lon),
-        to_lat=parse_number(DROPOFF.lat),
-    )
-    arrives = grid.area.contains("to_lon", "to_lat")
-    destination = (
-        F.when(arrives, index).alias(f"to_{name}")
-        for name, index in grid.square_of("to_lon", "to_lat").items()
-    )
-    flows = checkpoint(trips.groupBy(*keys, *destination).agg(F.expr("count(*) AS n")))
+    flows = _flows(points, grid)
     hot = hot_cells(flows.groupBy(*keys).agg(F.expr("sum(n) AS n")), lattice)
     routes = (
         flows.where("to_cx IS NOT NULL")
@@ -98,3 +91,29 @@ def destinations(points: DataFrame, grid: Grid = CITY_GRID, k: int = 5) -> DataF
     )
     top = top_k(routes, [F.desc("n"), "to_cx", "to_cy"], k, by=["cx", "cy"])
     return top.select("cx", "cy", "rank", "to_cx", "to_cy", "n", "share")
+
+
+def hot_corridors(points: DataFrame, grid: Grid = CITY_GRID, k: int = TOP_K) -> DataFrame:
+    """The top ``k`` routes by Gi*, where routes are neighbours if both their ends are.
+
+    See Berglund and Karlström, Journal of Geographical Systems 1, 1999.
+    """
+    origins = grid.flat.lattice.axes
+    routes = Lattice((*origins, *(replace(axis, name=f"to_{axis.name}") for axis in origins)))
+    scores = sparse_scores(_flows(points, grid.flat).where("to_cx IS NOT NULL"), routes)
+    return top_scores(scores, routes, k).select("rank", *routes.keys, "n", "s", "z")
+
+
+def _flows(points: DataFrame, grid: Grid) -> DataFrame:
+    """Trips per pickup cell and drop-off square, which is null if unknown or off the grid."""
+    trips = with_costly(
+        assign_cells(points, grid),
+        to_lon=parse_number(DROPOFF.lon),
+        to_lat=parse_number(DROPOFF.lat),
+    )
+    arrives = grid.area.contains("to_lon", "to_lat")
+    destination = (
+        F.when(arrives, index).alias(f"to_{name}")
+        for name, index in grid.square_of("to_lon", "to_lat").items()
+    )
+    return checkpoint(trips.groupBy(*grid.lattice.keys, *destination).agg(F.expr("count(*) AS n")))

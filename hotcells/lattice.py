@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 class Axis:
     """Consecutive integer positions held in the column ``name``.
 
-    ``size`` may name a column instead of giving a number, so that lattices of different sizes
+    ``size`` may be an SQL expression instead of a number, so that lattices of different sizes
     can share one table. On an axis that ``wraps``, the last position neighbours the first.
     """
 
@@ -48,7 +48,7 @@ class Lattice:
 
     @property
     def is_fixed(self) -> bool:
-        """Whether all sizes are numbers rather than columns."""
+        """Whether all sizes are numbers rather than expressions."""
         return all(isinstance(axis.size, int) for axis in self.axes)
 
     @property

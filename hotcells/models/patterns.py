@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hotcells.grid import CITY_GRID, HOUR_OF_WEEK, Grid
 from hotcells.models.observations import Observations, per_vector, time_profiles
+from hotcells.operators.batches import small_table
 from hotcells.operators.cube import all_cells, count_cells
 
 LOADING_SCHEMA = "pattern int, axis string, item int, loading double"
@@ -40,7 +41,7 @@ def demand_patterns(
     squares = Observations(counts.selectExpr("cx", "cy", "counts AS features", "1 AS weight"))
     rhythms = _fit_rhythms(squares, patterns, seed)
     if rhythms is None:
-        return spark.createDataFrame([], LOADING_SCHEMA)
+        return small_table(spark, [], LOADING_SCHEMA)
     loadings = per_vector(lambda x: _loadings(rhythms, x).tolist(), "array<double>")
     maps = (
         all_cells(spark, plane)
@@ -51,8 +52,8 @@ def demand_patterns(
             "pattern", "'square' AS axis", "int(item)", "nvl(loadings[pattern], 0) AS loading"
         )
     )
-    hours = [(*place, float(loading)) for place, loading in np.ndenumerate(rhythms)]
-    weeks = spark.createDataFrame(hours, "pattern int, item int, loading double")
+    hours = [values.ravel() for values in (*np.indices(rhythms.shape), rhythms)]
+    weeks = small_table(spark, hours, "pattern int, item int, loading double")
     return maps.unionByName(weeks.withColumn("axis", F.lit("week_hour")))
 
 

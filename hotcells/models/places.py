@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hotcells.models.kmeans import fit_kmeans
 from hotcells.models.mixture import fit_mixture
 from hotcells.models.observations import Observations
+from hotcells.operators.batches import small_table
 
 CENTRE_SCHEMA = "centre_id int, lon double, lat double, n bigint, cost double"
 COMPONENT_SCHEMA = (
@@ -23,8 +24,8 @@ def pickup_centres(points: DataFrame, k: int = 20, max_shift: float = 0.001) ->
     ``n`` and ``cost`` are exact, and each centre is within ``max_shift`` of its points' mean.
     """
     fit = fit_kmeans(_positions(points), k, sample_size=16_384, max_shift=max_shift, min_gain=1e-3)
-    columns = [] if fit is None else [*fit.centres.T, fit.weights.astype(np.int64), fit.costs]
-    return points.sparkSession.createDataFrame(_numbered(columns), CENTRE_SCHEMA)
+    columns = [np.arange(len(fit.centres)), *fit.centres.T, fit.weights, fit.costs] if fit else []
+    return small_table(points.sparkSession, columns, CENTRE_SCHEMA)
 
 
 def pickup_mixture(
@@ -32,19 +33,15 @@ def pickup_mixture(
 ) -> DataFrame:
     """Gaussian ellipses by falling weight; none if there are fewer than ``min_positions``."""
     data = _positions(points)
-    columns = []
-    if data.rows.count() >= max(min_positions, components):
-        fit = fit_mixture(data, components, min_variance)
-        (var_lon, cov), (_, var_lat) = fit.covariances.transpose(1, 2, 0)
-        order = np.argsort(-fit.weights, kind="stable")
-        columns = [column[order] for column in (fit.weights, *fit.means.T, var_lon, var_lat, cov)]
-    return points.sparkSession.createDataFrame(_numbered(columns), COMPONENT_SCHEMA)
+    if data.rows.count() < max(min_positions, components):
+        return small_table(points.sparkSession, [], COMPONENT_SCHEMA)
+    fit = fit_mixture(data, components, min_variance)
+    (var_lon, cov), (_, var_lat) = fit.covariances.transpose(1, 2, 0)
+    order = np.argsort(-fit.weights, kind="stable")
+    columns = (column[order] for column in (fit.weights, *fit.means.T, var_lon, var_lat, cov))
+    return small_table(points.sparkSession, [np.arange(components), *columns], COMPONENT_SCHEMA)
 
 
 def _positions(points: DataFrame) -> Observations:
     counts = points.groupBy("lon", "lat").agg(F.expr("count(*) AS weight"))
     return Observations(counts.selectExpr("array(lon, lat) AS features", "weight"))
-
-
-def _numbered(columns: list[np.ndarray]) -> list[tuple]:
-    return [(number, *row) for number, row in enumerate(zip(*(c.tolist() for c in columns)))]

@@ -1,4 +1,4 @@
-"""Helpers for the few steps that work on Arrow batches inside a task."""
+"""Moving between DataFrames, Arrow and NumPy, for the few steps that need arrays."""
 
 from __future__ import annotations
 
@@ -6,6 +6,17 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def small_table(spark: SparkSession, columns: Sequence[np.ndarray], schema: str) -> DataFrame:
+    """A few rows from one array per column, or no rows from none, without starting any task."""
+    struct = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+    table = pa.table(list(columns), schema=arrow_schema) if columns else arrow_schema.empty_table()
+    return spark.createDataFrame(table, struct)
 
 
 def as_matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:

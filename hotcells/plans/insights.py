@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hotcells.analyses import autocorrelation, drilldown, significance
+from hotcells.analyses import autocorrelation, drilldown, robustness, significance
 from hotcells.plans import sql_parts as sql
 from hotcells.plans.inputs import CELLS, city_cube, read_points
 
@@ -83,16 +83,83 @@ def hotspot_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return drilldown.destinations(read_points(spark, data_dir))
 
 
-HOTSPOT_DESTINATIONS_SQL = f"""
-WITH {sql.SCORES},
-routes AS (
-    SELECT cx, cy, floor((to_lon + 74.25e0) / 1e-2)::INT AS to_cx,
-           floor((to_lat - 40.5e0) / 1e-2)::INT AS to_cy, count(*) AS n
+JOURNEYS = f"""journeys AS (
+    SELECT cx, cy, t, floor((to_lon + 74.25e0) / 1e-2)::INT AS to_cx,
+           floor((to_lat - 40.5e0) / 1e-2)::INT AS to_cy
     FROM (SELECT *, {sql.number("dropoff_longitude")} AS to_lon,
                  {sql.number("dropoff_latitude")} AS to_lat FROM pickups)
-    JOIN scores USING (cx, cy, t)
-    WHERE z >= 1.96 AND {sql.in_area("to_lon", "to_lat")} GROUP BY ALL)
+    WHERE {sql.in_area("to_lon", "to_lat")})"""
+
+HOTSPOT_DESTINATIONS_SQL = f"""
+WITH {sql.SCORES}, {JOURNEYS},
+routes AS (
+    SELECT cx, cy, to_cx, to_cy, count(*) AS n
+    FROM journeys JOIN scores USING (cx, cy, t) WHERE z >= 1.96 GROUP BY ALL)
 SELECT cx, cy,
        (row_number() OVER (PARTITION BY cx, cy ORDER BY n DESC, to_cx, to_cy) - 1)::INT AS rank,
        to_cx, to_cy, n, n / sum(n) OVER (PARTITION BY cx, cy) AS share
 FROM routes QUALIFY rank < 5"""
+
+
+def hot_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 routes from square to square around which trips cluster most, as for a shuttle."""
+    return drilldown.hot_corridors(read_points(spark, data_dir))
+
+
+HOT_CORRIDORS_SQL = f"""
+WITH {sql.PICKUPS}, {JOURNEYS},
+counts AS (SELECT cx, cy, to_cx, to_cy, count(*) AS n FROM journeys GROUP BY ALL),
+stats AS (SELECT 4840000::BIGINT AS cells, {sql.mean_and_sd("4840000")} FROM counts),
+sums AS (
+    SELECT (cx + a)::INT AS cx, (cy + b)::INT AS cy,
+           (to_cx + c)::INT AS to_cx, (to_cy + d)::INT AS to_cy, sum(n)::BIGINT AS s
+    FROM counts, range(-1, 2) p(a), range(-1, 2) q(b), range(-1, 2) r(c), range(-1, 2) u(d)
+    GROUP BY ALL),
+blocks AS (
+    SELECT *, IF(cx IN (0, 54), 2, 3) * IF(cy IN (0, 39), 2, 3)
+              * IF(to_cx IN (0, 54), 2, 3) * IF(to_cy IN (0, 39), 2, 3) AS w
+    FROM sums LEFT JOIN counts USING (cx, cy, to_cx, to_cy)
+    WHERE least(cx, cy, to_cx, to_cy) >= 0
+      AND greatest(cx, to_cx) <= 54 AND greatest(cy, to_cy) <= 39),
+scores AS (SELECT *, {sql.gi_star()} AS z FROM blocks, stats)
+SELECT (row_number() OVER (ORDER BY z DESC, cx, cy, to_cx, to_cy) - 1)::INT AS rank,
+       cx, cy, to_cx, to_cy, coalesce(n, 0) AS n, s, z
+FROM scores QUALIFY rank < 50"""
+
+
+def hotspots_without_fixed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top 50 of street demand alone, without taxi stands and stuck meters."""
+    return robustness.hotspots_without_fixed_positions(read_points(spark, data_dir))
+
+
+HOTSPOTS_WITHOUT_FIXED_POSITIONS_SQL = f"""
+WITH {sql.POINTS},
+pickups AS (
+    {sql.binned("points")}
+    QUALIFY 1000 * count(*) OVER (PARTITION BY lon, lat) < count(*) OVER ()),
+{sql.counts()}, {sql.scores()}
+SELECT rank, lat, lon, t - 1 AS day, z FROM ranked WHERE rank < 50"""
+
+
+def grid_shift_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which places stay hot when the grid is moved by half a square."""
+    return robustness.grid_shift_agreement(read_points(spark, data_dir))
+
+
+GRID_SHIFT_AGREEMENT_SQL = f"""
+WITH {sql.POINTS},
+quarters AS (
+    SELECT sx, sy, qx::INT AS qx, qy::INT AS qy, t::INT AS t,
+           (qx + sx) // 2 AS cx, (qy + sy) // 2 AS cy
+    FROM range(2) a(sx), range(2) b(sy), range(110) c(qx), range(80) d(qy), range(1, 32) e(t)),
+cells AS (
+    SELECT sx, sy, q.cx, q.cy, q.t, count(ts) AS n
+    FROM quarters q LEFT JOIN ({sql.binned("points", "5e-3")}) p
+      ON p.cx = qx AND p.cy = qy AND p.t = q.t GROUP BY ALL),
+stats AS (SELECT sx, sy, count(*) AS cells, {sql.mean_and_sd()} FROM cells GROUP BY sx, sy),
+blocks AS (
+    SELECT sx, sy, cx + dx AS cx, cy + dy AS cy, t + dt AS t, sum(n) AS s, count(*) AS w
+    FROM cells, {sql.OFFSETS} GROUP BY ALL),
+scores AS (SELECT *, {sql.gi_star()} AS z FROM blocks JOIN stats USING (sx, sy))
+SELECT qx, qy, quarters.t, count(*)::INT AS hot_in, max(z) AS peak_z
+FROM quarters JOIN scores USING (sx, sy, cx, cy, t) WHERE z >= 1.96 GROUP BY ALL"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hotcells.sources.folders import Folder
 
+VERSION_PATTERN = re.compile(r"v(\d{10})")
 LABEL = "_label"
 LABEL_PATTERN = re.compile(r"[A-Za-z0-9][\w.-]*")
 
@@ -28,13 +29,13 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._root = Folder(spark, root)
-        self._versions: list[str] = []
+        names = map(VERSION_PATTERN.fullmatch, self._root.children())
+        self._numbers = [int(name[1]) for name in names if name]
 
     def versions(self) -> list[str]:
-        """The paths of all versions, oldest first. Only those not yet known are looked for."""
-        while (following := self._version(len(self._versions))).exists():
-            self._versions.append(following.path)
-        return list(self._versions)
+        """The paths of all versions, oldest first."""
+        self._catch_up()
+        return [self._path(number) for number in self._numbers]
 
     def labels(self, last: int | None = None) -> list[str]:
         """The labels of all versions, or of the ``last`` so many, oldest first."""
@@ -50,7 +51,7 @@ class Store:
         """
         if not LABEL_PATTERN.fullmatch(label):
             raise ValueError(f"a label must match {LABEL_PATTERN.pattern}, unlike {label!r}")
-        with self._version(len(self.versions())).publishing() as draft:
+        with self._catch_up().publishing() as draft:
             yield draft.path
             if draft.exists():
                 (draft / f"{LABEL}/{label}").create()
@@ -67,8 +68,16 @@ class Store:
         """The rows at ``paths``; none if there are no paths."""
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _version(self, number: int) -> Folder:
-        return self._root / f"v{number:010d}"
+    def _catch_up(self) -> Folder:
+        """Take note of new versions, without listing the old ones, and return the next free one."""
+        number = self._numbers[-1] + 1 if self._numbers else 0
+        while (folder := Folder(self.spark, self._path(number))).exists():
+            self._numbers.append(number)
+            number += 1
+        return folder
+
+    def _path(self, number: int) -> str:
+        return f"{self._root.path}/v{number:010d}"
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hotcells.operators.batches import small_table
 from hotcells.runtime import core_count, session_settings
 from hotcells.sources.folders import Folder
 from hotcells.sources.versioned import Store
@@ -69,7 +70,7 @@ class StatefulJob(StreamJob):
     ) -> DataFrame:
         """The groups that a query still holds open, as ``present`` shows their keys and values."""
         if not Folder(self.spark, f"{self._checkpoint(name)}/commits").children():
-            return self.spark.createDataFrame([], schema)
+            return small_table(self.spark, [], schema)
         return present(self.spark.read.format("statestore").load(self._checkpoint(name)))
 
 
