@@ -21,6 +21,7 @@ from hotcells.lattice import Lattice
 from hotcells.operators.batches import as_matrix
 from hotcells.operators.cube import moments
 from hotcells.operators.graphs import facing, label_components, neighbour_rows
+from hotcells.operators.lookup import broadcast_if_small
 from hotcells.operators.ranking import with_rank
 from hotcells.runtime import checkpoint, core_count, stored
 
@@ -137,17 +138,22 @@ def _running_sum(values: np.ndarray, sorted_groups: np.ndarray) -> np.ndarray:
     return sums - (sums - values)[np.searchsorted(sorted_groups, sorted_groups)]
 
 
-def _without_overlaps(claims: DataFrame) -> DataFrame:
+def _without_overlaps(grown: DataFrame) -> DataFrame:
     """The rows of the clusters that a greedy walk down the scores keeps.
 
     A cluster that is the best claimant of all its cells is certain to be kept, and whatever
     overlaps it is certain to go. Each pass settles all of those at once.
     """
-    kept = [claims.limit(0)]
-    while not claims.isEmpty():
-        best = claims.groupBy("cell").agg(F.expr("max(struct(z, -seed, seed, cells)) AS best"))
-        winners = best.groupBy("best.seed", "best.cells").count().where("count = cells")
-        kept.append(checkpoint(claims.join(winners, "seed", "left_semi")))
-        settled = claims.join(kept[-1], "cell", "left_semi").select("seed").distinct()
-        claims = stored(claims.join(settled, "seed", "left_anti"))
+    claims = grown.select("seed", "cell")
+    undecided = with_rank(grown.where("cell = seed").drop("cell"), [F.desc("z"), "seed"])
+    kept = [grown.limit(0)]
+    while not undecided.isEmpty():
+        contested = claims.join(broadcast_if_small(undecided), "seed")
+        best = contested.groupBy("cell").agg(F.expr("min(rank) AS rank"))
+        won = best.selectExpr("*", "count(*) OVER (PARTITION BY rank) AS cells")
+        kept.append(checkpoint(won.join(undecided, ["rank", "cells"]).drop("rank")))
+        settled = claims.join(broadcast_if_small(kept[-1].select("cell")), "cell", "left_semi")
+        undecided = checkpoint(
+            undecided.join(settled.select("seed").distinct(), "seed", "left_anti")
+        )
     return reduce(DataFrame.unionByName, kept)

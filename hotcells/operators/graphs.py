@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from hotcells.lattice import Lattice
 from hotcells.operators.batches import as_matrix
+from hotcells.operators.lookup import is_small
 from hotcells.operators.neighbourhood import Tiling
-from hotcells.runtime import checkpoint, stored
+from hotcells.runtime import BROADCAST_LIMIT_BYTES, checkpoint, stored
 
 CELLS_PER_TILE = 2**15
+JUMPS_PER_PASS = 3
 
 Offsets = Sequence[tuple[int, ...]]
 
@@ -48,12 +50,12 @@ def neighbour_rows(addresses: np.ndarray, offsets: Offsets) -> np.ndarray:
     return np.where(ids[rows] == wanted, rows, -1)
 
 
-def follow_to_roots(pointers: DataFrame) -> DataFrame:
+def follow_to_roots(pointers: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Follow a forest of ``(node, parent)`` rows to ``(node, root, depth)``.
 
-    A root is its own parent, and every parent is a node. Each pass doubles how far a node has
-    looked ahead, and nodes that have arrived take no further part in the join. Other columns are
-    carried along.
+    A root is its own parent, and every parent is a node. In each pass a node takes a few of the
+    jumps found in the pass before, which multiplies how far it has looked ahead. Nodes that have
+    arrived stay out of the joins. Other columns are carried along.
     """
     carried = [name for name in pointers.columns if name != "parent"]
     paths = checkpoint(
@@ -61,12 +63,16 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
             *carried, "parent AS root", "int(node != parent) AS depth", "node = parent AS arrived"
         )
     )
+    fits_in_broadcast = is_small(paths, broadcast_limit)
     while not (travelling := paths.where("NOT arrived")).isEmpty():
-        ahead = paths.selectExpr("node AS root", "struct(root, depth, arrived) AS ahead")
-        moved = travelling.join(ahead, "root").selectExpr(
-            *carried, "ahead.root", "depth + ahead.depth AS depth", "ahead.arrived"
-        )
-        paths = checkpoint(paths.where("arrived").unionByName(moved))
+        jumps = paths.selectExpr("node AS root", "struct(root, depth, arrived) AS jump")
+        if fits_in_broadcast:
+            jumps = F.broadcast(jumps)
+        for _ in range(JUMPS_PER_PASS):
+            travelling = travelling.join(jumps, "root").selectExpr(
+                *carried, "jump.root", "depth + jump.depth AS depth", "jump.arrived"
+            )
+        paths = checkpoint(paths.where("arrived").unionByName(travelling))
     return paths.drop("arrived")
 
 

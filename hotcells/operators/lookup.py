@@ -16,13 +16,18 @@ def row_bytes(columns: list[str]) -> Column:
     return F.octet_length(F.struct(*columns).cast("string")) + (8 * len(columns) + ENTRY_BYTES)
 
 
+def is_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Measure whether ``rows`` fit in a broadcast."""
+    ((size,),) = rows.agg(F.sum(row_bytes(rows.columns))).collect()
+    return (size or 0) <= limit
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure ``rows`` and mark them for broadcast if they fit.
+    """Mark ``rows`` for broadcast if they fit.
 
     Otherwise they are joined by shuffle, where adaptive execution splits crowded keys.
     """
-    size = rows.agg(F.sum(row_bytes(rows.columns))).first()[0] or 0
-    return F.broadcast(rows) if size <= limit else rows
+    return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
 def rows_with_ids(

@@ -14,9 +14,10 @@ from tests import brute_force
 from tests.samples import cube_of, frame, lattice_of, rows_of, skewed_counts
 
 
-def test_long_chains_reach_their_roots(spark):
+@pytest.mark.parametrize("limit", [0, 2**20])
+def test_long_chains_reach_their_roots(spark, limit):
     pointers = [(node, max(node - 1, 0)) for node in range(150)] + [(900, 900), (901, 149)]
-    paths = graphs.follow_to_roots(frame(spark, pointers, "node bigint, parent bigint"))
+    paths = graphs.follow_to_roots(frame(spark, pointers, "node bigint, parent bigint"), limit)
     chain = [(node, 0, node) for node in range(150)]
     assert rows_of(paths) == [*chain, (900, 900, 0), (901, 0, 150)]
 
