@@ -76,7 +76,8 @@ def locate(
 
 def full_ranking(cube: DataFrame, lattice: Lattice) -> DataFrame:
     """Every cell with a point in its block and a defined score, with its ``rank``."""
-    return with_rank(sparse_scores(cube, lattice).where("z IS NOT NULL"), hottest_first(lattice))
+    scores = checkpoint(sparse_scores(cube, lattice))
+    return with_rank(scores.where("z IS NOT NULL"), hottest_first(lattice))
 
 
 def hotspots_per_group(

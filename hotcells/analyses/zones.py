@@ -16,7 +16,7 @@ from hotcells.operators.scoring import hot_cells
 from hotcells.runtime import checkpoint
 
 WORLD = Envelope(x1=-180, x2=180, y1=-90, y2=90)
-BOUNDS = ("x1", "y1", "x2", "y2")
+BOUNDS = ["x1", "y1", "x2", "y2"]
 
 # Rectangles that overlap by less than this, in degrees, merely share an edge.
 MIN_OVERLAP = 1e-9
@@ -28,25 +28,37 @@ def valid_zones(zones: DataFrame, *attributes: str) -> DataFrame:
 
 
 def zone_counts(points: DataFrame, zones: DataFrame) -> DataFrame:
-    """Points per zone, with its whole outline and without its eastern and northern edge."""
-    return (
-        BoxJoin(valid_zones(zones), plane())
+    """Points per zone, with its whole outline and without its eastern and northern edge.
+
+    Zones with equal bounds are counted once.
+    """
+    layer = valid_zones(zones)
+    outlines = checkpoint(layer.groupBy(*BOUNDS).agg(F.expr("min(zone_id) AS outline")))
+    counts = (
+        BoxJoin(outlines, plane())
         .pairs(points.select("lon", "lat"))
-        .groupBy("zone_id")
+        .groupBy("outline")
         .agg(
             F.expr("sum(copies) AS n_closed"),
             F.expr("sum(IF(lon < x2 AND lat < y2, copies, 0)) AS n_half_open"),
         )
     )
+    return layer.join(outlines.join(counts, "outline"), BOUNDS).drop(*BOUNDS, "outline")
 
 
 def tag_with_zone(points: DataFrame, zones: DataFrame) -> DataFrame:
     """Add to every point how many zones hold it, and the id and kind of the smallest of them."""
-    layer = valid_zones(zones, "zone_kind").selectExpr("*", "(x2 - x1) * (y2 - y1) AS area")
-    tagged = BoxJoin(layer, plane()).first_match(points, ["area", "zone_id", "zone_kind"])
-    return tagged.selectExpr(
-        *points.columns, "int(matches) AS n_zones", "first.zone_id", "first.zone_kind"
+    outlines = checkpoint(
+        valid_zones(zones, "zone_kind")
+        .groupBy(*BOUNDS)
+        .agg(
+            F.expr("(x2 - x1) * (y2 - y1) AS area"),
+            F.expr("min(struct(zone_id, zone_kind)) AS zone"),
+            F.expr("count(*) AS zones"),
+        )
     )
+    tagged = BoxJoin(outlines, plane()).first_match(points, ["area", "zone"], weight="zones")
+    return tagged.selectExpr(*points.columns, "int(matches) AS n_zones", "first.zone.*")
 
 
 def zones_by_tile(points: DataFrame, zones: DataFrame, size: float = 0.01) -> DataFrame:

@@ -131,9 +131,7 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--format", choices=get_args(TripFormat), default="csv", help="of inputs")
     grid = argparse.ArgumentParser(add_help=False)
     grid.add_argument("--area", nargs=4, type=float, metavar=("WEST", "EAST", "SOUTH", "NORTH"))
-    grid.add_argument(
-        "--step", type=float, default=CITY_GRID.step, help="side of a square, degrees"
-    )
+    grid.add_argument("--step", type=float, default=CITY_GRID.step, help="square side in degrees")
     top = argparse.ArgumentParser(add_help=False)
     top.add_argument("--top", type=int, default=TOP_K, help="how many hot spots to list")
     strict = argparse.ArgumentParser(add_help=False)
@@ -141,9 +139,7 @@ def build_parser() -> argparse.ArgumentParser:
     report = argparse.ArgumentParser(add_help=False, parents=[source, grid, top, strict])
     report.add_argument("--columns", nargs=3, default=PICKUP, metavar=("TIME", "LON", "LAT"))
     live = argparse.ArgumentParser(add_help=False)
-    live.add_argument(
-        "--every", help="poll at this interval, as in '5 minutes'; else drain and stop"
-    )
+    live.add_argument("--every", help="keep polling at an interval such as '5 minutes'")
 
     parser = argparse.ArgumentParser(prog="hotcells", description="Space-time hot spot analysis.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -166,9 +162,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(merge_fixes, "trips fixes store", source)
     add(cube, "trips store", source, grid).add_argument("--fixes")
     add(score, "store output", grid, top)
-    add(stream, "inbox store", grid, live).add_argument(
-        "--job", choices=GRID_STREAMS, required=True
-    )
+    streams = add(stream, "inbox store", grid, live)
+    streams.add_argument("--job", choices=GRID_STREAMS, required=True)
     add(stream_ingest, "inbox store", live)
     add(stream_zones, "zones inbox store", live)
     add(stream_fixes, "trips inbox store", source, grid, live)

@@ -14,7 +14,7 @@ from hotcells.operators.cube import build_cube
 from hotcells.operators.points import valid_points
 from hotcells.operators.scoring import top_cells
 from hotcells.sources.folders import Folder
-from hotcells.sources.text_reports import LINES
+from hotcells.sources.text_reports import LINES, read_report
 
 MONTH = "month_start"
 
@@ -32,10 +32,9 @@ def backfill_months(
 
     All of them come from one pass over the archive, however many there are.
     """
-    spark, reports = trips.sparkSession, Folder(trips.sparkSession, output)
-    pending = with_month(valid_points(trips)).where(
-        ~F.col(MONTH).isin(finished_months(spark, output))
-    )
+    reports = Folder(trips.sparkSession, output)
+    finished = finished_months(trips.sparkSession, output)
+    pending = with_month(valid_points(trips)).where(~F.col(MONTH).isin(finished))
     cubes = build_cube(pending, grid, by=[MONTH])
     months = sorted(month for (month,) in cubes.select(MONTH).distinct().collect())
     ranked = locate(top_cells(cubes, grid.lattice, k, by=[MONTH]), grid, by=[MONTH])
@@ -50,7 +49,9 @@ def backfill_months(
 
 
 def read_monthly_reports(spark: SparkSession, output: str) -> DataFrame:
-    """All finished reports as ``(month_start, rank, lat, lon, day, z)``."""
-    lines = spark.read.schema(f"value string, {MONTH} date").csv(output, sep="\t")
+    """All finished reports, ranked again in the order in which their lines were written."""
+    lines = read_report(spark, output, LINES)
+    if MONTH not in lines.columns:
+        lines = lines.withColumn(MONTH, F.lit(None).cast("date"))
     rank = f"row_number() OVER (PARTITION BY {MONTH} ORDER BY z DESC, lon, lat, day) - 1 AS rank"
-    return lines.select(MONTH, *LINES.parse("value")).selectExpr(MONTH, rank, *LINES.fields)
+    return lines.selectExpr(MONTH, rank, *LINES.fields)

@@ -113,7 +113,7 @@ def compare_rankings(
     """Count, score and rank in both cubes of every cell that is in the top ``k`` of either."""
     both = before.selectExpr("*", "0 AS side").unionByName(after.selectExpr("*", "1 AS side"))
     cells = all_cells(before.sparkSession, Lattice((Axis("side", 2), *lattice.axes)))
-    scores = sparse_scores(both, lattice, by=["side"], also=cells)
+    scores = checkpoint(sparse_scores(both, lattice, by=["side"], also=cells))
     ranked = with_rank(scores, ["side", *hottest_first(lattice)]).withColumn(
         "rank", F.expr(f"IF(z IS NULL, NULL, int(rank % {lattice.size}))")
     )

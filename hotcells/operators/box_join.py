@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.functions.literals import double
@@ -102,40 +102,47 @@ class BoxJoin:
             found.append(self._match(asking, entries, self.shuffled_tiers, keep_points=False))
         return reduce(DataFrame.unionByName, found)
 
-    def first_match(self, points: DataFrame, fields: Sequence[str]) -> DataFrame:
-        """Add to every point its number of ``matches`` and ``first``, their least ``fields``."""
+    def first_match(self, points: DataFrame, fields: Sequence[str], weight: str = "1") -> DataFrame:
+        """Add to every point ``first``, the least ``fields`` among its boxes, and ``matches``.
+
+        A box counts toward ``matches`` with its ``weight``, a column name or SQL expression.
+        """
+        hit = F.expr(f"struct(struct({', '.join(fields)}) AS fields, bigint({weight}) AS weight)")
         if self.shuffled_tiers or not self.broadcast_tiers:
-            return self._first_match_by_shuffle(points, fields)
-        # All boxes fit in a broadcast, so a tile's list of them does too, and no point has to move.
+            return self._first_match_by_shuffle(points, hit)
+        return self._first_match_in_place(points, hit)
+
+    def _first_match_in_place(self, points: DataFrame, hit: Column) -> DataFrame:
+        """All boxes fit in a broadcast, so a tile's list of them does too, and no point moves."""
         bounds = [bound for span in self._scale_of for bound in (span.low, span.high)]
-        box = F.struct(F.struct(*fields).alias("fields"), *bounds)
-        per_tile = self._entries(self.broadcast_tiers).groupBy(*self._keys)
-        lists = F.broadcast(per_tile.agg(F.collect_list(box).alias("boxes")))
+        boxes = F.collect_list(F.struct(hit.alias("hit"), *bounds)).alias("boxes")
+        lists = F.broadcast(self._entries(self.broadcast_tiers).groupBy(*self._keys).agg(boxes))
         listed, hits = points, []
         for number, tier in enumerate(self.broadcast_tiers):
             joined = self._probes(listed, [tier]).join(lists, self._keys, "left")
             listed = joined.selectExpr(*listed.columns, f"boxes AS boxes_{number}")
-            hits.append(
-                f"coalesce(filter(boxes_{number}, b -> {self._holds('b.')}).fields, array())"
-            )
+            hits.append(f"nvl(filter(boxes_{number}, b -> {self._holds('b.')}).hit, array())")
         return listed.selectExpr(*points.columns, f"concat({', '.join(hits)}) AS hits").selectExpr(
-            *points.columns, "bigint(size(hits)) AS matches", "array_min(hits) AS first"
+            *points.columns,
+            "aggregate(hits.weight, 0L, (total, weight) -> total + weight) AS matches",
+            "array_min(hits.fields) AS first",
         )
 
-    def _first_match_by_shuffle(self, points: DataFrame, fields: Sequence[str]) -> DataFrame:
+    def _first_match_by_shuffle(self, points: DataFrame, hit: Column) -> DataFrame:
         position = [span.point for span in self._scale_of]
         found = (
             self.pairs(points.select(*position).distinct())
             .groupBy(*position)
-            .agg(F.count("*").alias("matches"), F.min(F.struct(*fields)).alias("first"))
+            .agg(F.sum(hit["weight"]).alias("matches"), F.min(hit["fields"]).alias("first"))
         )
         return points.join(found, position, "left").selectExpr(
-            *points.columns, "coalesce(matches, 0) AS matches", "first"
+            *points.columns, "nvl(matches, 0) AS matches", "first"
         )
 
     def _match(
         self, points: DataFrame, entries: DataFrame, tiers: list[Tier], keep_points: bool
     ) -> DataFrame:
+        # A probe into a tier without boxes leaves a left join exactly once, as the bare point.
         vacant = (FINEST_LEVEL - 1,) * len(self._levels)
         probes = self._probes(points, [*tiers, vacant] if keep_points or not tiers else tiers)
         wanted = self._holds()

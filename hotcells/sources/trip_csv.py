@@ -7,6 +7,8 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hotcells.runtime import stored
+
 TripFormat = Literal["csv", "multiline-csv", "parquet"]
 
 # Quotes inside a quoted field are doubled, as in RFC 4180.
@@ -54,14 +56,16 @@ def write_trip_csv(trips: DataFrame, path: str) -> None:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``(file_id, line_no, line_text)``, numbered from 1; the id is the file's path.
 
-    Large files stay split between tasks. Lines are counted per split in a first pass, and a
-    line's number is its place in its split plus the lengths of the file's earlier splits.
+    Large files stay split between tasks. A line's number is its place in its split plus the lengths
+    of the file's earlier splits. The lines are stored first, which pins how they were split.
     """
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file_id",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
-        "value AS line_text",
+    lines = stored(
+        spark.read.text(path).selectExpr(
+            "_metadata.file_path AS file_id",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS place",
+            "value AS line_text",
+        )
     )
     splits = lines.groupBy("file_id", "split").agg(
         F.count("*").alias("length"), F.max("place").alias("last_place")
