@@ -26,6 +26,7 @@ from hotcells.operators.ranking import with_rank
 from hotcells.runtime import checkpoint, core_count, stored
 
 SEEDS_PER_TASK = 256
+FIGURES = ["cells", "pickups", "z"]
 
 Score = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -43,27 +44,21 @@ def grown_clusters(cube: DataFrame, lattice: Lattice, alpha: float = 0.05) -> Da
     def score(pickups: np.ndarray, cells: np.ndarray) -> np.ndarray:
         return (pickups - mean * cells) / (sd * np.sqrt(cells * (size - cells) / (size - 1)))
 
-    seeds = cube.where(F.col("n") > mean).select(
-        *lattice.keys, "n", lattice.cell_id().alias("cell")
-    )
+    above_mean = cube.where(F.col("n") > mean)
+    seeds = above_mean.select(*lattice.keys, "n", lattice.cell_id().alias("cell"))
     min_z = -NormalDist().inv_cdf(alpha / size)
     members = _without_overlaps(stored(_grow_all(seeds, lattice, score, min_z)))
-    figures = ["cells", "pickups", "z"]
-    clusters = members.where("cell = seed").select("seed", *figures)
+    clusters = members.where("cell = seed").select("seed", *FIGURES)
     return (
         members.select("seed", "cell")
         .join(with_rank(clusters, [F.desc("z"), "seed"]), "seed")
         .join(seeds, "cell")
-        .selectExpr("rank AS cluster_id", *lattice.keys, "n", "cell = seed AS is_seed", *figures)
+        .selectExpr("rank AS cluster_id", *lattice.keys, "n", "cell = seed AS is_seed", *FIGURES)
     )
 
 
 def _grow_all(seeds: DataFrame, lattice: Lattice, score: Score, min_z: float) -> DataFrame:
-    """One row per seed whose cluster reaches ``min_z`` and per ``cell`` of that cluster.
-
-    A cluster cannot leave its connected set of seeds, so a task needs only that set. Small sets
-    share a task, and the seeds of a large one are divided among many.
-    """
+    """One row per seed whose cluster reaches ``min_z`` and per ``cell`` of that cluster."""
     keys, offsets = lattice.keys, facing(lattice)
 
     def grow_task(table: pa.Table) -> pa.Table:
@@ -75,18 +70,24 @@ def _grow_all(seeds: DataFrame, lattice: Lattice, score: Score, min_z: float) ->
         cells = np.bincount(cluster)[cluster]
         pickups = np.bincount(cluster, counts[member]).astype(np.int64)[cluster]
         z = score(pickups, cells)
-        columns = dict(
-            seed=ids[starts][cluster], cell=ids[member], cells=cells, pickups=pickups, z=z
-        )
-        return pa.table(columns).filter(pa.array(z >= min_z))
+        grown = [ids[starts][cluster], ids[member], cells, pickups, z]
+        return pa.table(grown, names=["seed", "cell", *FIGURES]).filter(pa.array(z >= min_z))
+
+    tasks = _share_out(seeds, lattice).groupBy("task")
+    return tasks.applyInArrow(grow_task, "seed long, cell long, cells long, pickups long, z double")
+
 
-    labelled = checkpoint(label_components(seeds, lattice, offsets))
+def _share_out(seeds: DataFrame, lattice: Lattice) -> DataFrame:
+    """Give each seed the one ``task`` that grows it, and copy it to those that might reach it.
+
+    A cluster cannot leave its connected set of seeds, so a task needs only that set. Small sets
+    share a task, and the seeds of a large one are divided among many.
+    """
+    labelled = checkpoint(label_components(seeds, lattice, facing(lattice)))
     tasks = labelled.count() // SEEDS_PER_TASK + 1
-    shares = labelled.groupBy("component").agg(
-        F.expr(f"ceil(count(*) / {SEEDS_PER_TASK}) AS shares")
-    )
+    shares = F.expr(f"ceil(count(*) / {SEEDS_PER_TASK}) AS shares")
     return (
-        labelled.join(shares, "component")
+        labelled.join(labelled.groupBy("component").agg(shares), "component")
         .selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
         .selectExpr(
             *seeds.columns,
@@ -94,8 +95,6 @@ def _grow_all(seeds: DataFrame, lattice: Lattice, score: Score, min_z: float) ->
             "pmod(xxhash64(cell), shares) = share AS grows_here",
         )
         .repartition(min(tasks, 4 * core_count(seeds.sparkSession)), "task")
-        .groupBy("task")
-        .applyInArrow(grow_task, "seed long, cell long, cells long, pickups long, z double")
     )
 
 
@@ -119,9 +118,8 @@ def _grow(
 
         cells_with = cells[cluster] + _running_sum(np.ones(len(row)), cluster)
         pickups_with = pickups[cluster] + _running_sum(counts[row], cluster)
-        stalls = score(pickups_with, cells_with) <= score(
-            pickups_with - counts[row], cells_with - 1
-        )
+        score_without = score(pickups_with - counts[row], cells_with - 1)
+        stalls = score(pickups_with, cells_with) <= score_without
         joins = _running_sum(stalls, cluster) == 0
 
         cluster, row = cluster[joins], row[joins]
@@ -152,8 +150,7 @@ def _without_overlaps(grown: DataFrame) -> DataFrame:
         best = contested.groupBy("cell").agg(F.expr("min(rank) AS rank"))
         won = best.selectExpr("*", "count(*) OVER (PARTITION BY rank) AS cells")
         kept.append(checkpoint(won.join(undecided, ["rank", "cells"]).drop("rank")))
-        settled = claims.join(broadcast_if_small(kept[-1].select("cell")), "cell", "left_semi")
-        undecided = checkpoint(
-            undecided.join(settled.select("seed").distinct(), "seed", "left_anti")
-        )
+        taken = broadcast_if_small(kept[-1].select("cell"))
+        settled = claims.join(taken, "cell", "left_semi").select("seed").distinct()
+        undecided = checkpoint(undecided.join(settled, "seed", "left_anti"))
     return reduce(DataFrame.unionByName, kept)

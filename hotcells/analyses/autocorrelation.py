@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotcells.lattice import Lattice
+from hotcells.lattice import Axis, Lattice
 from hotcells.operators.columns import with_summary
 from hotcells.operators.cube import moments
 from hotcells.operators.neighbourhood import box, neighbourhood_sums, spread, total_weight
@@ -91,9 +91,9 @@ def _pair_products(cube: DataFrame, lattice: Lattice, radii: range) -> DataFrame
 
 def _pair_count(lattice: Lattice, radius: int) -> int:
     """The ordered pairs of different cells at most ``radius`` apart, and one step in time."""
-    reach = {"cx": radius, "cy": radius, "t": 1}
-    per_axis = (
-        sum(max(axis.size - abs(d), 0) for d in range(-reach[axis.name], reach[axis.name] + 1))
-        for axis in lattice.axes
-    )
-    return math.prod(per_axis) - lattice.size
+
+    def along(axis: Axis, reach: int) -> int:
+        lost = (0 if axis.wraps else abs(offset) for offset in range(-reach, reach + 1))
+        return sum(max(axis.size - cells, 0) for cells in lost)
+
+    return math.prod(map(along, lattice.axes, (radius, radius, 1))) - lattice.size

@@ -90,7 +90,7 @@ def hotspots_per_group(
 def hotspots_per_slot(
     points: DataFrame, grid: Grid, k: int = TOP_K, steps: int = 1, kernel: Kernel | None = None
 ) -> DataFrame:
-    """The top ``k`` cells in each ``slot`` of so many time steps, all scored in one cube.
+    """The top ``k`` cells in each ``slot`` of ``steps`` time steps, all scored in one cube.
 
     Only cells with a point in their neighbourhood compete, so the cube may be very fine.
     """
@@ -137,7 +137,7 @@ def saved_grid_hotspots(points: DataFrame, saved: DataFrame, default_k: int = TO
 def preview_hotspots(
     trips: DataFrame, grid: Grid = CITY_GRID, k: int = TOP_K, one_in: int = 10, seed: int = 0
 ) -> DataFrame:
-    """A preview from a random share of the trips, with block sums scaled up to ``s_estimate``.
+    """A preview from 1/``one_in`` of the trips, with block sums scaled up to ``s_estimate``.
 
     ``trips`` are raw records with a ``record_key``; those left out are never parsed.
     """

@@ -82,7 +82,7 @@ def adaptive_quadtree(
 ) -> DataFrame:
     """The occupied leaves of a quadtree whose boxes split while they are too full.
 
-    A box is too full with more than ``min_points`` and more than ``one_in`` so many of all points.
+    A box is too full with more than ``min_points`` and more than 1/``one_in`` of all points.
     Counts only grow toward the root, so a box is a leaf exactly when its parent is too full and it
     is not, and no descent is needed. The deep levels, which have nearly all the boxes, are counted
     only under the few upper boxes that are still too full.

@@ -14,7 +14,7 @@ from hotcells.functions.clock import epoch_second
 from hotcells.grid import STREET_GRID, Grid
 from hotcells.operators.batches import as_matrix, whole_groups
 from hotcells.operators.cube import assign_cells
-from hotcells.operators.lookup import rows_with_ids
+from hotcells.operators.lookup import id_filter
 from hotcells.operators.neighbourhood import Tiling
 from hotcells.runtime import checkpoint, stored
 
@@ -35,7 +35,7 @@ def companion_counts(points: DataFrame, grid: Grid = STREET_GRID, seconds: int =
     rows = stored(assign_cells(points, grid.flat).select("trip_id", "cx", "cy", second))
     repeated = checkpoint(rows.groupBy("trip_id").count().where("count > 1"))
     repeats = (
-        rows_with_ids(rows, repeated, "trip_id")
+        rows.transform(id_filter(repeated, "trip_id"))
         .groupBy("trip_id", *MOMENT)
         .agg(F.expr("count(*) AS n"))
     )

@@ -73,7 +73,7 @@ def density_clusters(
 ) -> DataFrame:
     """DBSCAN on squares: each occupied one as core, border or noise, with its cluster.
 
-    A square is core if its block holds ``min_points`` and at least ``one_in`` so many of all
+    A square is core if its block holds ``min_points`` and at least 1/``one_in`` of all
     points.
     """
     lattice = grid.flat.lattice

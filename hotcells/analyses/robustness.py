@@ -22,7 +22,7 @@ CORNERS = "inline(array(struct(0, 0), struct(0, 1), struct(1, 0), struct(1, 1)))
 def hotspots_without_fixed_positions(
     points: DataFrame, grid: Grid = CITY_GRID, k: int = TOP_K, one_in: int = 1_000
 ) -> DataFrame:
-    """The top ``k`` once every exact position with ``one_in`` so many of the points is left out.
+    """The top ``k`` without the exact positions that hold at least 1/``one_in`` of the points.
 
     A sketch names the suspects. They are then counted exactly, in the same pass as the cube.
     """

@@ -56,9 +56,7 @@ def permutation_p_values(
     """For each occupied cell, how often random neighbours add up to as much as its real ones.
 
     This is the conditional permutation test of Anselin, Geographical Analysis 27(2), 1995. All
-    cells share the same draws, so the tail counts come from one sort of draws and cells together
-    rather than from pairing them. Where a draw happens to include the cell under test, the draw's
-    next cell stands in for it; those few cases are applied as corrections.
+    cells share the same draws, so cells and draws never have to be paired.
     """
     cells = checkpoint(
         neighbourhood_sums(cube, lattice)
@@ -71,30 +69,37 @@ def permutation_p_values(
         .groupBy("draw")
         .agg(F.expr("sort_array(collect_list(struct(place, cell_id, n, w, around))) AS picks"))
     )
-    block_sizes = cells.selectExpr("collect_set(w) AS block_sizes")
+    p_value = f"(reaching + nvl(correction, 0) + 1) / {draws + 1:d} AS p_value"
+    return (
+        cells.join(_draws_reaching(cells, picks), ["w", "around"])
+        .join(_stand_in_corrections(picks), "cell_id", "left")
+        .selectExpr(*lattice.keys, "n", "s", "w", p_value)
+    )
+
+
+def _draws_reaching(cells: DataFrame, picks: DataFrame) -> DataFrame:
+    """Per block size and sum ``around`` a cell, the draws ``reaching`` it, by one sort of both."""
     drawn = (
-        with_summary(picks, block_sizes)
+        with_summary(picks, cells.selectExpr("collect_set(w) AS block_sizes"))
         .selectExpr("picks", "explode(block_sizes) AS w")
         .selectExpr("w", f"{_sum_of_first('w - 1')} AS around", "1L AS draws")
     )
     sums = drawn.unionByName(cells.selectExpr("w", "around", "0L AS draws"))
     histogram = checkpoint(sums.groupBy("w", "around").agg(F.expr("sum(draws) AS draws")))
     tails = with_running_total(histogram, [F.desc("around")], "draws", by=["w"])
+    return tails.selectExpr("w", "around", "running AS reaching")
 
+
+def _stand_in_corrections(picks: DataFrame) -> DataFrame:
+    """How ``reaching`` changes when the next pick stands in wherever a cell drew itself."""
     with_stand_in = f"int({_sum_of_first('w')} - n >= around)"
     as_drawn = f"int({_sum_of_first('w - 1')} >= around)"
-    corrections = (
+    return (
         picks.selectExpr("picks", "inline(picks)")
         .where("place < w - 1")
         .groupBy("cell_id")
         .agg(F.expr(f"sum({with_stand_in} - {as_drawn}) AS correction"))
     )
-    p_value = f"(running + coalesce(correction, 0) + 1) / {draws + 1:d} AS p_value"
-    return (
-        cells.join(tails, ["w", "around"])
-        .join(corrections, "cell_id", "left")
-        .selectExpr(*lattice.keys, "n", "s", "w", p_value)
-    )
 
 
 def _random_cells(spark: SparkSession, lattice: Lattice, draws: int, seed: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hotcells.analyses.hotspots import TOP_K, locate
 from hotcells.grid import CITY_GRID, Envelope, Grid
 from hotcells.jobs.backfill import backfill_months
-from hotcells.jobs.corrections import CorrectedCube, PickupTable
+from hotcells.jobs.corrections import PickupTable, StoredCube
 from hotcells.jobs.daily_cube import DailyCube
 from hotcells.jobs.ingest import PickupArchive
 from hotcells.jobs.reports import Report, ReportOptions, dense_report, join_report, sparse_report
@@ -84,11 +84,13 @@ def merge_fixes(spark: SparkSession, args: Arguments) -> None:
     table = PickupTable(spark, args.store)
     table.create(_trips(spark, args))
     table.apply(read_records(spark, args.fixes, args.format))
+    if args.compact:
+        table.compact()
 
 
 def cube(spark: SparkSession, args: Arguments) -> None:
     """Store the count cube of the trips, unless it exists, and correct it for any fixes."""
-    stored, trips = CorrectedCube(spark, args.store, _grid(args)), _trips(spark, args)
+    stored, trips = StoredCube(spark, args.store, _grid(args)), _trips(spark, args)
     stored.create(trips)
     if args.fixes:
         stored.apply(read_records(spark, args.fixes, args.format), trips)
@@ -97,7 +99,7 @@ def cube(spark: SparkSession, args: Arguments) -> None:
 def score(spark: SparkSession, args: Arguments) -> None:
     """Write the report of a stored count cube, without going back to the trips."""
     grid = _grid(args)
-    top = top_cells(CorrectedCube(spark, args.store, grid).read(), grid.lattice, args.top)
+    top = top_cells(StoredCube(spark, args.store, grid).read(), grid.lattice, args.top)
     write_report(locate(top, grid), args.output)
 
 
@@ -159,7 +161,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(ingest, "trips store", source, strict)
     add(load_files, "files output")
     add(load_delivery, "name trips store", source, grid)
-    add(merge_fixes, "trips fixes store", source)
+    merge = add(merge_fixes, "trips fixes store", source)
+    merge.add_argument("--compact", action="store_true", help="rewrite the table for fast reads")
     add(cube, "trips store", source, grid).add_argument("--fixes")
     add(score, "store output", grid, top)
     streams = add(stream, "inbox store", grid, live)

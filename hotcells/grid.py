@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import astuple, dataclass, field, replace
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -94,6 +94,10 @@ class Period:
         hour = f"24 * {self.daily.position} + hour(ts)"
         return TimeAxis("t", 24 * self.days, position=hour, folds=False)
 
+    def extended(self, days: int) -> Period:
+        """The same period with ``days`` more at its end."""
+        return Period(self.first, self.last + timedelta(days))
+
     def date_at(self, day: str) -> Column:
         """The date that lies ``day``, an SQL expression, days into the period."""
         return F.expr(f"date_add(DATE '{self.first}', int({day}))")
@@ -130,6 +134,13 @@ class Grid:
         plane = (Axis("cx", self.nx), Axis("cy", self.ny))
         return Lattice((*plane, self.time) if self.time else plane)
 
+    @property
+    def name(self) -> str:
+        """Bounds, step and dimensions as a text that is fit for a folder name."""
+        numbers = map(float, (*astuple(self.area), self.step))
+        sizes = "x".join(str(axis.size) for axis in self.lattice.axes)
+        return "_".join(["grid", *map(str, numbers), sizes])
+
     @property
     def flat(self) -> Grid:
         """The same squares without a time axis."""

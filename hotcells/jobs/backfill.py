@@ -33,8 +33,8 @@ def backfill_months(
     All of them come from one pass over the archive, however many there are.
     """
     reports = Folder(trips.sparkSession, output)
-    finished = finished_months(trips.sparkSession, output)
-    pending = with_month(valid_points(trips)).where(~F.col(MONTH).isin(finished))
+    finished = [str(month) for month in finished_months(trips.sparkSession, output)]
+    pending = with_month(valid_points(trips)).where(~F.col(MONTH).cast("string").isin(finished))
     cubes = build_cube(pending, grid, by=[MONTH])
     months = sorted(month for (month,) in cubes.select(MONTH).distinct().collect())
     ranked = locate(top_cells(cubes, grid.lattice, k, by=[MONTH]), grid, by=[MONTH])

@@ -14,7 +14,7 @@ from hotcells.analyses.hotspots import TOP_K
 from hotcells.grid import CITY_GRID, Grid
 from hotcells.lattice import Axis, Lattice
 from hotcells.operators.cube import all_cells, assign_cells, count_cells
-from hotcells.operators.lookup import rows_with_ids
+from hotcells.operators.lookup import id_filter
 from hotcells.operators.points import IS_POINT, parse_points, valid_points
 from hotcells.operators.ranking import top_k, with_rank
 from hotcells.operators.scoring import hottest_first, sparse_scores
@@ -52,19 +52,24 @@ class PickupTable:
         _require_created(self._store)
         origin = "IF(replaced.origin != 'added', 'amended', 'added') AS origin"
         with self._store.committing("fixes") as version:
-            fresh = _superseding(fixes, self._rows.read())
+            fresh = _superseding(fixes, self._rows)
             if not fresh.isEmpty():
                 self._rows.upsert(version, fresh.selectExpr(*FIX_COLUMNS, origin))
 
+    def compact(self) -> None:
+        """Fold the applied fixes into the stored rows, so that reading is a plain scan again."""
+        self._rows.compact()
 
-class CorrectedCube:
+
+class StoredCube:
     """A stored count cube together with the fixes that it reflects."""
 
     def __init__(self, spark: SparkSession, root: str, grid: Grid = CITY_GRID) -> None:
         keys = grid.lattice.keys
+        schema = "".join(f"{key} int, " for key in keys) + "n bigint"
         self._grid = grid
-        self._store = Store(spark, root)
-        self._cells = KeyedTable(self._store, "cells", f"{' int, '.join(keys)} int, n bigint", keys)
+        self._store = Store(spark, root, settings=grid.name)
+        self._cells = KeyedTable(self._store, "cells", schema, keys)
         self._fixes = KeyedTable(self._store, "fixes", FIX_SCHEMA, ["trip_id"])
 
     def read(self) -> DataFrame:
@@ -83,13 +88,14 @@ class CorrectedCube:
         """
         _require_created(self._store)
         with self._store.committing("fixes") as version:
-            fresh = _superseding(fixes, self._fixes.read())
+            fresh = _superseding(fixes, self._fixes)
             if not fresh.isEmpty():
                 self._cells.upsert(version, self._changed_cells(fresh, trips))
                 self._fixes.upsert(version, fresh.select(*FIX_COLUMNS))
 
     def _changed_cells(self, fresh: DataFrame, trips: DataFrame) -> DataFrame:
-        originals = parse_points(rows_with_ids(trips, fresh.where("replaced IS NULL"), "trip_id"))
+        first_fixed = id_filter(fresh.where("replaced IS NULL"), "trip_id")
+        originals = parse_points(trips.transform(first_fixed))
         earlier_fixes = fresh.select("replaced.*").where("NOT voided")
         moves = (
             originals.selectExpr("ts", "lon", "lat", "-1 AS change")
@@ -122,20 +128,18 @@ def compare_rankings(
         for value in ("n", "z", "rank")
         for side, name in enumerate(("before", "after"))
     )
-    return ranked.groupBy(*lattice.keys).agg(*columns).where(
-        f"least(rank_before, rank_after) < {k:d}"
-    )
+    side_by_side = ranked.groupBy(*lattice.keys).agg(*columns)
+    return side_by_side.where(f"least(rank_before, rank_after) < {k:d}")
 
 
-def _superseding(fixes: DataFrame, current: DataFrame) -> DataFrame:
-    """Each trip's newest fix, if it supersedes the current row, which comes as ``replaced``."""
+def _superseding(fixes: DataFrame, table: KeyedTable) -> DataFrame:
+    """Each trip's newest fix, if it supersedes the table's row, which comes as ``replaced``."""
     # Structs order nulls first, which makes an undated fix the oldest.
     dated = parse_points(fixes).withColumn("fix", F.struct("issued_at", "fix_id"))
     newest = checkpoint(top_k(dated, [F.desc("fix")], 1, by=["trip_id"]).select(*FIX_COLUMNS))
-    known = rows_with_ids(current, newest, "trip_id").selectExpr("trip_id", "struct(*) AS replaced")
-    return checkpoint(
-        newest.join(known, "trip_id", "left").where("(fix > replaced.fix) IS NOT FALSE")
-    )
+    known = table.read(only=id_filter(newest, "trip_id"))
+    paired = newest.join(known.selectExpr("trip_id", "struct(*) AS replaced"), "trip_id", "left")
+    return checkpoint(paired.where("replaced.fix IS NULL OR fix > replaced.fix"))
 
 
 def _create(table: KeyedTable, rows: DataFrame) -> None:

@@ -24,7 +24,7 @@ class DailyCube:
 
     def __init__(self, spark: SparkSession, root: str, grid: Grid = CITY_GRID) -> None:
         self._grid = grid.flat
-        self._store = Store(spark, root)
+        self._store = Store(spark, root, settings=self._grid.name)
         self._cells = KeyedTable(self._store, "cells", CELL_SCHEMA, CELL_KEYS)
 
     def read(self) -> DataFrame:

@@ -1,27 +1,21 @@
-"""Predictions per square, made from a training period and set against the dates that follow it."""
+"""Daily pickups per square, forecast from a training period and set against what followed."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotcells.functions.statistics import HOT_Z
 from hotcells.grid import CITY_GRID, Grid, Period
 from hotcells.lattice import Lattice
 from hotcells.operators.cube import all_cells, build_cube, look_up
-from hotcells.operators.scoring import sparse_scores
-from hotcells.runtime import checkpoint, core_count
+from hotcells.runtime import core_count
 
 # An effect is believed only as far as it explains more than this many times what noise would.
 TREND_DOUBT = 4.0
 WEEKDAY_DOUBT = 1.5
 
-# The first weeks of a training period have too little history behind them to learn from.
-WARM_UP_DAYS = 21
+# Beside its level and slope, a square's model has this many free weekday effects.
+WEEKDAY_EFFECTS = 6
 
 
 def demand_forecast(
@@ -33,118 +27,77 @@ def demand_forecast(
     stand out from that square's noise, so a sparse square falls back to its plain mean. Dates on
     which the whole city was far off its usual level, as in an outage, are not learnt from.
     """
-    grid = _with_horizon(grid, training, horizon)
+    grid = grid.over(training.extended(horizon).daily)
     cube = build_cube(points, grid)
     days = (
         look_up(all_cells(points.sparkSession, grid.lattice), cube, grid.lattice.keys)
         .join(F.broadcast(_ordinary_dates(cube, training)), "t", "left")
-        .selectExpr("*", "IF(ordinary, double(t), NULL) AS x", "IF(ordinary, double(n), NULL) AS y")
         .repartition(core_count(points.sparkSession), "cx", "cy")
     )
-    weekdays = days.groupBy("cx", "cy", F.expr("t % 7 AS weekday")).agg(
-        F.expr("count(y) AS dates"),
-        F.expr("avg(x) AS x"),
-        F.expr("avg(y) AS y"),
-        F.expr("regr_sxx(y, x) AS sxx"),
-        F.expr("regr_sxy(y, x) AS sxy"),
-        F.expr("regr_syy(y, x) AS syy"),
-        F.expr(f"collect_list(struct(t, n)) FILTER (WHERE t >= {training.days}) AS ahead"),
-    )
-    square = "OVER (PARTITION BY cx, cy)"
-    fitted = (
-        weekdays.selectExpr(
-            "*",
-            f"try_divide(sum(dates * x) {square}, sum(dates) {square}) AS middle",
-            f"try_divide(sum(dates * y) {square}, sum(dates) {square}) AS level",
-            f"nvl(try_divide(sum(sxy) {square}, sum(sxx) {square}), 0) AS slope",
-        )
-        .selectExpr("*", "nvl(y - level - slope * (x - middle), 0) AS effect")
-        .selectExpr(
-            "*",
-            f"sum(syy - slope * sxy) {square} / greatest(sum(dates) {square} - 8, 1) AS noise",
-            f"sum(slope * sxy) {square} AS by_trend",
-            f"sum(dates * effect * effect) {square} / 6 AS by_weekday",
-        )
-    )
     trend = f"greatest(1 - try_divide({TREND_DOUBT} * noise, by_trend), 0) * slope * (t - middle)"
     weekday = f"greatest(1 - try_divide({WEEKDAY_DOUBT} * noise, by_weekday), 0) * effect"
-    return fitted.selectExpr("*", "inline(ahead)").select(
-        "cx",
-        "cy",
-        training.date_at("t").alias("pickup_date"),
-        F.expr("n AS actual"),
-        F.expr(f"greatest(level + {trend} + {weekday}, 0) AS predicted"),
+    return (
+        _with_fit(_weekday_sums(days, training))
+        .selectExpr("*", "inline(ahead)")
+        .select(
+            "cx",
+            "cy",
+            training.date_at("t").alias("pickup_date"),
+            F.expr("n AS actual"),
+            F.expr(f"greatest(level + {trend} + {weekday}, 0) AS predicted"),
+        )
     )
 
 
-def next_day_hot_squares(
-    points: DataFrame, training: Period, horizon: int = 14, grid: Grid = CITY_GRID
-) -> DataFrame:
-    """Each square's ``probability`` of being hot, and ``is_hot``, on the dates after training.
+def _ordinary_dates(cube: DataFrame, training: Period) -> DataFrame:
+    """One row per training date: whether its total was near the median of the dates around.
 
-    A logistic regression weighs how often the square has been hot against its scores overall, on
-    the same weekday, in the past week and the day before. Each looks only at earlier dates.
+    Near is within half of it or, where counts are small, within five Poisson deviations.
     """
-    grid = _with_horizon(grid, training, horizon)
-    every_day = all_cells(points.sparkSession, grid.lattice)
-    maps = sparse_scores(build_cube(points, grid), grid.flat.lattice, by=["t"], also=every_day)
+    dates = all_cells(cube.sparkSession, Lattice((training.daily,)))
+    city = look_up(dates, cube.groupBy("t").agg(F.expr("sum(n) AS n")), ["t"])
+    usual = "percentile(n, 0.5) OVER (ORDER BY t ROWS BETWEEN 7 PRECEDING AND 7 FOLLOWING)"
+    return city.selectExpr("*", f"{usual} AS usual").selectExpr(
+        "t", "abs(n - usual) <= greatest(usual / 2, 5 * sqrt(usual + 1)) AS ordinary"
+    )
 
-    def earlier(value: str, rows: str = "UNBOUNDED", among: str = "cx, cy") -> str:
-        frame = f"ORDER BY t ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING"
-        return f"avg({value}) OVER (PARTITION BY {among} {frame})"
 
-    history = (
-        maps.repartition(core_count(points.sparkSession), "cx", "cy")
-        .selectExpr(
-            "cx",
-            "cy",
-            "t",
-            f"z >= {HOT_Z} AS hot",
-            "IF(z > 4, 4, z) AS score",
-        )
-        .selectExpr(
-            "*",
-            f"nvl({earlier('int(hot)')}, 0) AS hot_share",
-            f"nvl({earlier('score')}, 0) AS overall",
-            f"{earlier('score', among='cx, cy, t % 7')} AS same_weekday",
-            f"{earlier('score', rows='7')} AS past_week",
-            f"{earlier('score', rows='1')} AS day_before",
-        )
-    )
-    features = F.expr(
-        "array(ln((hot_share * t + 0.1) / ((1 - hot_share) * t + 0.1)), overall,"
-        " nvl(same_weekday, overall), nvl(past_week, overall), nvl(day_before, overall))"
-    )
-    examples = checkpoint(
-        history.select(
-            "cx",
-            "cy",
-            "t",
-            F.expr("double(hot IS TRUE) AS label"),
-            array_to_vector(features).alias("features"),
+def _weekday_sums(days: DataFrame, training: Period) -> DataFrame:
+    """Per square and weekday: regression sums of count ``y`` on date ``x``, and the dates ahead."""
+    return (
+        days.selectExpr("*", "IF(ordinary, t, NULL) AS x", "IF(ordinary, n, NULL) AS y")
+        .groupBy("cx", "cy", F.expr("t % 7 AS weekday"))
+        .agg(
+            F.expr("count(y) AS dates"),
+            F.expr("avg(x) AS x"),
+            F.expr("avg(y) AS y"),
+            F.expr("regr_sxx(y, x) AS sxx"),
+            F.expr("regr_sxy(y, x) AS sxy"),
+            F.expr("regr_syy(y, x) AS syy"),
+            F.expr(f"collect_list(struct(t, n)) FILTER (WHERE t >= {training.days}) AS ahead"),
         )
     )
-    first_lesson = min(WARM_UP_DAYS, training.days // 2)
-    lessons = examples.where(f"t >= {first_lesson} AND t < {training.days}")
-    model = LogisticRegression(regParam=1e-6, maxIter=40, tol=1e-5).fit(lessons)
-    return model.transform(examples.where(f"t >= {training.days}")).select(
-        "cx",
-        "cy",
-        training.date_at("t").alias("pickup_date"),
-        F.expr("label = 1 AS is_hot"),
-        vector_to_array("probability")[1].alias("probability"),
-    )
 
 
-def _with_horizon(grid: Grid, training: Period, horizon: int) -> Grid:
-    return grid.over(Period(training.first, training.last + timedelta(horizon)).daily)
+def _with_fit(weekdays: DataFrame) -> DataFrame:
+    """Add the square's line, the weekday's effect, and the variance due to each and to noise."""
 
+    def total(value: str) -> str:
+        return f"sum({value}) OVER (PARTITION BY cx, cy)"
 
-def _ordinary_dates(cube: DataFrame, training: Period) -> DataFrame:
-    """One row per training date: whether its total was near the median of the dates around."""
-    dates = all_cells(cube.sparkSession, Lattice((training.daily,)))
-    city = look_up(dates, cube.groupBy("t").agg(F.expr("sum(n) AS n")), ["t"])
-    usual = "percentile(n, 0.5) OVER (ORDER BY t ROWS BETWEEN 7 PRECEDING AND 7 FOLLOWING)"
-    return city.selectExpr("*", f"{usual} AS usual").selectExpr(
-        "t", "abs(n - usual) <= greatest(usual / 2, 5 * sqrt(usual + 1)) AS ordinary"
+    spare_dates = f"greatest({total('dates')} - {WEEKDAY_EFFECTS + 2}, 1)"
+    return (
+        weekdays.selectExpr(
+            "*",
+            f"try_divide({total('dates * x')}, {total('dates')}) AS middle",
+            f"try_divide({total('dates * y')}, {total('dates')}) AS level",
+            f"nvl(try_divide({total('sxy')}, {total('sxx')}), 0) AS slope",
+        )
+        .selectExpr("*", "nvl(y - level - slope * (x - middle), 0) AS effect")
+        .selectExpr(
+            "*",
+            f"{total('slope * sxy')} AS by_trend",
+            f"{total('dates * effect * effect')} / {WEEKDAY_EFFECTS} AS by_weekday",
+            f"greatest({total('syy - slope * sxy')}, 0) / {spare_dates} AS noise",
+        )
     )

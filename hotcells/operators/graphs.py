@@ -35,6 +35,8 @@ def facing(lattice: Lattice) -> Offsets:
 
 def cubic_tiling(lattice: Lattice, reach: int) -> Tiling:
     """Tiles of about ``CELLS_PER_TILE`` cells, equally wide on every axis."""
+    if any(axis.wraps for axis in lattice.axes):
+        raise ValueError("tiles do not see across the ends of an axis that wraps")
     width = round(CELLS_PER_TILE ** (1 / len(lattice.axes)))
     return Tiling(dict.fromkeys(lattice.keys, width), dict.fromkeys(lattice.keys, reach))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,17 +32,17 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> D
     return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
-def rows_with_ids(
-    table: DataFrame, wanted: DataFrame, key: str, limit: int = BROADCAST_LIMIT_BYTES
-) -> DataFrame:
-    """The rows of a large table whose integer ``key`` occurs in ``wanted``.
+def id_filter(
+    wanted: DataFrame, key: str, limit: int = BROADCAST_LIMIT_BYTES
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps those rows of a large table whose integer ``key`` is in ``wanted``.
 
     The range of the wanted ids reaches the scan, which skips the row groups outside it.
     """
     ids = wanted.select(key)
-    count, low, high = ids.agg(F.count(key), F.min(key), F.max(key)).first()
+    ((count, low, high),) = ids.agg(F.count(key), F.min(key), F.max(key)).collect()
     if not count:
-        return table.limit(0)
+        return lambda table: table.limit(0)
     if count * ENTRY_BYTES <= limit:
         ids = F.broadcast(ids)
-    return table.where(F.col(key).between(low, high)).join(ids, key, "left_semi")
+    return lambda table: table.where(F.col(key).between(low, high)).join(ids, key, "left_semi")

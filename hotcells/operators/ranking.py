@@ -12,6 +12,8 @@ from hotcells.runtime import checkpoint
 
 Order = Sequence[Column | str]
 
+ROW_ID = "monotonically_increasing_id()"
+
 
 def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 0.
@@ -20,7 +22,8 @@ def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> Data
     result is sorted.
     """
     if not by:
-        rows = rows.orderBy(*order).limit(k)
+        # A sorted limit yields a single partition, whose row ids count from 0.
+        return rows.orderBy(*order).limit(k).selectExpr("*", f"int({ROW_ID}) AS rank")
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     first = rows.withColumn("rank", place).where(f"rank <= {k:d}")
     return first.withColumn("rank", F.expr("rank - 1"))
@@ -30,10 +33,9 @@ def with_rank(rows: DataFrame, order: Order) -> DataFrame:
     """Sort all rows and number them from 0, as the bigint ``rank``.
 
     A distributed sort cuts the table into runs, one per partition. A row's rank is its place in its
-    run plus the lengths of the earlier runs. The checkpoint pins the cuts, which come from a
-    sample.
+    run plus the lengths of the earlier runs. The cuts are sampled, so a checkpoint pins them.
     """
-    places = ["spark_partition_id() AS run", "monotonically_increasing_id() AS place"]
+    places = ["spark_partition_id() AS run", f"{ROW_ID} AS place"]
     runs = checkpoint(rows.orderBy(*order).selectExpr("*", *places))
     extents = runs.groupBy("run").agg(F.expr("min(place)"), F.expr("count(*)")).collect()
     shifts, earlier = [0] * (max((run for run, _, _ in extents), default=0) + 1), 0

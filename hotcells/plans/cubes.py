@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hotcells.analyses import profiling
 from hotcells.grid import CITY_GRID
-from hotcells.jobs.corrections import CorrectedCube, compare_rankings
+from hotcells.jobs.corrections import StoredCube, compare_rankings
 from hotcells.jobs.daily_cube import DailyCube
 from hotcells.operators import cube, neighbourhood
 from hotcells.operators.scoring import dense_scores
@@ -27,7 +27,7 @@ ASSIGN_CELLS_SQL = f"WITH {sql.PICKUPS} SELECT trip_id, lon, lat, cx, cy, t FROM
 
 def cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the pickups per occupied cell, as a table that scoring and fixes can start from."""
-    stored_cube = CorrectedCube(spark, scratch_folder(spark))
+    stored_cube = StoredCube(spark, scratch_folder(spark))
     stored_cube.create(read_trips(spark, data_dir))
     return stored_cube.read()
 
@@ -172,7 +172,7 @@ FROM pickups GROUP BY ALL"""
 def rescore_after_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct a stored cube for the trip fixes, and show what that does to the top 50."""
     trips = read_trips(spark, data_dir)
-    stored_cube = CorrectedCube(spark, scratch_folder(spark))
+    stored_cube = StoredCube(spark, scratch_folder(spark))
     stored_cube.create(trips)
     before = stored_cube.read()
     stored_cube.apply(read_table(spark, data_dir, "trip_fixes"), trips)

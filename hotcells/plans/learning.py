@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hotcells.grid import Period
-from hotcells.models import forecast, patterns, places, rhythms
+from hotcells.models import forecast, outlook, patterns, places, rhythms
 from hotcells.plans.inputs import QUARTER, read_pickups, read_points
 
 # The quarter without its last two weeks, which are kept back to check the predictions.
@@ -41,4 +41,4 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_day_hot_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each square's chance of being hot in the quarter's last two weeks, as seen a day ahead."""
-    return forecast.next_day_hot_squares(read_points(spark, data_dir), TRAINING)
+    return outlook.next_day_hot_squares(read_points(spark, data_dir), TRAINING)

@@ -8,10 +8,9 @@ overwritten or removed.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +18,27 @@ from pyspark.sql import functions as F
 from hotcells.sources.folders import Folder
 
 VERSION_PATTERN = re.compile(r"v(\d{10})")
-LABEL = "_label"
 LABEL_PATTERN = re.compile(r"[A-Za-z0-9][\w.-]*")
 
+# A version's notes: each of these holds one empty folder, whose name is the value.
+LABEL, SETTINGS = "_label", "_settings"
+
 
 class Store:
-    """The versions under ``root``. Their labels are the record of what has been loaded."""
+    """The versions under ``root``. Their labels are the record of what has been loaded.
+
+    ``settings`` names whatever gives the tables their meaning, such as a grid. A store that was
+    written under other settings is refused.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, settings: str = "default") -> None:
         self.spark = spark
+        self._settings = settings
         self._root = Folder(spark, root)
         names = map(VERSION_PATTERN.fullmatch, self._root.children())
         self._numbers = [int(name[1]) for name in names if name]
+        if self._numbers and (found := self._note(self.versions()[-1], SETTINGS)) != settings:
+            raise ValueError(f"{root} was written with {found}, not {settings}")
 
     def versions(self) -> list[str]:
         """The paths of all versions, oldest first."""
@@ -38,9 +46,9 @@ class Store:
         return [self._path(number) for number in self._numbers]
 
     def labels(self, last: int | None = None) -> list[str]:
-        """The labels of all versions, or of the ``last`` so many, oldest first."""
+        """The labels of all versions, or only of the ``last`` ones, oldest first."""
         versions = self.versions()[-last:] if last else self.versions()
-        return [Folder(self.spark, f"{version}/{LABEL}").children()[0] for version in versions]
+        return [self._note(version, LABEL) for version in versions]
 
     @contextmanager
     def committing(self, label: str) -> Iterator[str]:
@@ -55,6 +63,7 @@ class Store:
             yield draft.path
             if draft.exists():
                 (draft / f"{LABEL}/{label}").create()
+                (draft / f"{SETTINGS}/{self._settings}").create()
 
     def read_latest(self, table: str, schema: str) -> DataFrame:
         """A table that every version replaces."""
@@ -76,6 +85,9 @@ class Store:
             number += 1
         return folder
 
+    def _note(self, version: str, topic: str) -> str:
+        return Folder(self.spark, f"{version}/{topic}").children()[0]
+
     def _path(self, number: int) -> str:
         return f"{self._root.path}/v{number:010d}"
 
@@ -91,11 +103,18 @@ class KeyedTable:
     store: Store
     name: str
     schema: str
-    keys: Sequence[str]
+    keys: list[str]
     max_changes: int = 16
 
-    def read(self) -> DataFrame:
-        return self._resolve(*self._parts())
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. A filter on the keys, given as ``only``, applies ahead of any join."""
+        snapshot, changes = self._parts()
+        rows = only(self.store.read(snapshot, self.schema))
+        if not changes:
+            return rows
+        changed = only(self.store.read(changes, self.schema))
+        kept = rows.join(changed, self.keys, "left_anti").select(*rows.columns)
+        return kept.unionByName(changed if len(changes) == 1 else only(self._newest(changes)))
 
     def upsert(self, version: str, rows: DataFrame) -> None:
         """Write ``rows``, at most one per key, into a version that is being committed."""
@@ -105,11 +124,18 @@ class KeyedTable:
         elif len(changes) < self.max_changes:
             rows.write.parquet(f"{version}/{self.name}-changes")
         else:
-            kept = self._resolve(snapshot, changes).join(rows, list(self.keys), "left_anti")
+            kept = self.read().join(rows, self.keys, "left_anti")
             kept.unionByName(rows).write.parquet(f"{version}/{self.name}")
 
+    def compact(self) -> None:
+        """Commit a snapshot now, if anything has changed since the last one."""
+        with self.store.committing("compaction") as version:
+            _, changes = self._parts()
+            if changes:
+                self.read().write.parquet(f"{version}/{self.name}")
+
     def _parts(self) -> tuple[list[str], list[str]]:
-        """The latest snapshot, if there is one, and the changes since, newest first."""
+        """The latest snapshot, if there is one, and the changes since."""
         changes = []
         for version in reversed(self.store.versions()):
             tables = Folder(self.store.spark, version).children()
@@ -119,21 +145,8 @@ class KeyedTable:
                 changes.append(f"{version}/{self.name}-changes")
         return [], changes
 
-    def _resolve(self, snapshot: list[str], changes: list[str]) -> DataFrame:
-        rows = self.store.read(snapshot, self.schema)
-        if not changes:
-            return rows
+    def _newest(self, changes: list[str]) -> DataFrame:
+        """Each key's last change; paths sort in the order of their versions."""
         changed = self.store.read(changes, self.schema)
-        kept = rows.join(changed, list(self.keys), "left_anti").select(*rows.columns)
-        if len(changes) == 1:
-            return kept.unionByName(changed)
-        aged = (
-            self.store.read([path], self.schema).withColumn("age", F.lit(age))
-            for age, path in enumerate(changes)
-        )
-        newest = (
-            reduce(DataFrame.unionByName, aged)
-            .groupBy(*self.keys)
-            .agg(F.min_by(F.struct(*rows.columns), "age").alias("newest"))
-        )
-        return kept.unionByName(newest.select("newest.*"))
+        newest = F.max_by(F.struct(*changed.columns), "_metadata.file_path").alias("newest")
+        return changed.groupBy(*self.keys).agg(newest).select("newest.*")

@@ -17,7 +17,7 @@ def read_feed(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
 
 
 def arrival_slices(trips: DataFrame, slices: int) -> Column:
-    """Number the trips' span of ``received_at`` from 0 in so many slices of equal length."""
+    """Which of ``slices`` equal stretches of time a trip was received in, from 0."""
     second = epoch_second("received_at")
     first, last = trips.agg(F.min(second), F.max(second)).first()
     if first is None:

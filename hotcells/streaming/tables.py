@@ -7,9 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hotcells.analyses.hotspots import TOP_K, locate
 from hotcells.grid import CITY_GRID, Grid
-from hotcells.jobs.corrections import CorrectedCube
+from hotcells.jobs.corrections import StoredCube
 from hotcells.operators.cube import count_cells
-from hotcells.operators.lookup import rows_with_ids
+from hotcells.operators.lookup import id_filter
 from hotcells.operators.points import IS_POINT, parse_points, valid_points
 from hotcells.operators.ranking import top_k
 from hotcells.operators.scoring import top_cells
@@ -52,7 +52,7 @@ class IngestOnce(StreamJob):
     def _append(self, points: DataFrame, version: str) -> None:
         order = ["received_at", "ts", "lon", "lat"]
         firsts = checkpoint(top_k(points, order, 1, by=["trip_id"]).drop("rank"))
-        seen = rows_with_ids(self.result().select("trip_id"), firsts, "trip_id")
+        seen = self.result().select("trip_id").transform(id_filter(firsts, "trip_id"))
         firsts.join(seen, "trip_id", "left_anti").write.parquet(f"{version}/pickups")
 
 
@@ -91,7 +91,7 @@ class CubeFixes(StreamJob):
     ) -> None:
         super().__init__(spark, root)
         self._trips = trips
-        self._cube = CorrectedCube(spark, f"{root}/cube", grid)
+        self._cube = StoredCube(spark, f"{root}/cube", grid)
 
     def result(self) -> DataFrame:
         return self._cube.read()

@@ -16,6 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

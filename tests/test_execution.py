@@ -6,8 +6,8 @@ import re
 
 import pytest
 
-from hotcells.operators.cube import count_cells
-from hotcells.plans import cubes, layers, rectangles, variants
+from hotcells.operators.cube import build_cube, count_cells
+from hotcells.plans import cubes, layers, rectangles, reports, variants
 from hotcells.plans.inputs import read_points
 from hotcells.runtime import session_settings
 
@@ -67,3 +67,14 @@ def test_neighbourhoods_take_one_shuffle_by_tile(plan_of):
 
 def test_top_k_per_group_is_cut_before_its_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*50, Partial", plan_of(variants.hotspots_per_payment_type))
+
+
+def test_scoring_a_built_cube_never_goes_back_to_the_trips(spark, data_dirs):
+    cube = build_cube(read_points(spark, data_dirs["sf0.001"]))
+    lineage = cube.rdd.toDebugString().decode()
+    assert "ReliableCheckpointRDD" in lineage and "FileScanRDD" not in lineage
+
+
+def test_a_top_k_takes_neither_a_full_sort_nor_a_window(plan_of):
+    plan = plan_of(reports.hotspot_rank)
+    assert "TakeOrderedAndProject" in plan and not re.search("Window|rangepartitioning", plan)

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from hotcells.models import forecast, kmeans, patterns, places, rhythms
+from hotcells.models import forecast, kmeans, outlook, patterns, places, rhythms
 from hotcells.models.observations import Observations
 from hotcells.plans import learning
 from hotcells.plans.inputs import read_points
@@ -177,7 +177,7 @@ def test_next_day_probability_against_the_training_share(spark, data_dirs, table
     ("model", "truth", "unseen_from", "checked_until"),
     [
         (forecast.demand_forecast, "actual", "2015-03-18", "2015-03-31"),
-        (forecast.next_day_hot_squares, "is_hot", "2015-03-22", "2015-03-22"),
+        (outlook.next_day_hot_squares, "is_hot", "2015-03-22", "2015-03-22"),
     ],
 )
 def test_predictions_do_not_see_the_future(

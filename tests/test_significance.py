@@ -1,4 +1,4 @@
-"""False discovery control and permutation tests against exact figures."""
+"""False discovery control, permutation tests and global statistics against exact figures."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from hotcells.analyses.autocorrelation import autocorrelation_by_distance
 from hotcells.analyses.significance import permutation_p_values, significant_cells
 from hotcells.plans import insights
 from tests import brute_force
-from tests.samples import cube_of, lattice_of, rows_of
+from tests.samples import cube_of, lattice_of, rows_of, skewed_counts
 
 
 def benjamini_hochberg(counts, first_day=0):
@@ -66,3 +67,20 @@ def test_permutation_p_values_of_trips(spark, data_dir):
     for cx, cy, t, n, s, w, p_value in rows:
         assert (n, s, w) == tuple(values[cx, cy, t - 1] for values in (counts, sums, sizes))
         assert_close_to_chance(p_value, of_draws[w - 1][s - n :].sum())
+
+
+@pytest.mark.parametrize("wraps", [False, True])
+def test_global_autocorrelation_with_a_radius_beyond_the_grid(spark, wraps):
+    counts = skewed_counts((9, 3, 5), seed=9)
+    deviations = counts - counts.mean()
+    result = autocorrelation_by_distance(cube_of(spark, counts), lattice_of(counts.shape, wraps), 4)
+    for radius, pairs, moran_i, general_g, _ in rows_of(result):
+        others = np.ones((2 * radius + 1, 2 * radius + 1, 3), dtype=int)
+        others[radius, radius, 1] = 0
+        count, covariation, products = (
+            np.sum(values * brute_force.block_sums(values, others, wraps))
+            for values in (np.ones_like(counts), deviations, counts)
+        )
+        assert pairs == count
+        assert moran_i == pytest.approx(covariation / (count * counts.var()))
+        assert general_g == pytest.approx(products / (counts.sum() ** 2 - np.sum(counts**2)))

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from hotcells.operators.box_join import BoxJoin, Span, plane
-from hotcells.operators.lookup import broadcast_if_small, rows_with_ids
+from hotcells.operators.lookup import broadcast_if_small, id_filter
 from hotcells.operators.polygons import points_in_polygons, touching_polygons, with_area
 from tests.samples import frame, rows_of
 
@@ -110,5 +110,5 @@ def test_polygons_touch_through_a_shared_vertex(spark):
 @pytest.mark.parametrize("limit", [0, 2**20])
 def test_lookups_broadcast_only_what_fits(spark, limit):
     wanted = frame(spark, [(3,), (3,), (70,), (500,)], "id bigint")
-    assert rows_of(rows_with_ids(spark.range(100), wanted, "id", limit)) == [(3,), (70,)]
+    assert rows_of(spark.range(100).transform(id_filter(wanted, "id", limit))) == [(3,), (70,)]
     assert (broadcast_if_small(wanted, limit) is wanted) == (limit == 0)

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hotcells.cli import main
-from hotcells.jobs.corrections import CorrectedCube, PickupTable
+from hotcells.grid import Grid
+from hotcells.jobs.corrections import PickupTable, StoredCube
 from hotcells.jobs.daily_cube import DailyCube
 from hotcells.jobs.ingest import PickupArchive
 from hotcells.jobs.trip_files import loaded_points, quarantined_lines
@@ -110,12 +111,12 @@ def test_deliveries_count_once_whatever_happens(spark, tmp_path):
 
 
 @pytest.mark.parametrize("batches", [(FIXES[::2], FIXES[1::2]), (FIXES[1::2], FIXES[::2])])
-@pytest.mark.parametrize("kind", [PickupTable, CorrectedCube])
+@pytest.mark.parametrize("kind", [PickupTable, StoredCube])
 def test_fixes_apply_in_any_order_once_and_atomically(spark, tmp_path, kind, batches):
     trips, stored = frame(spark, TRIPS[:3], TRIP_SCHEMA), kind(spark, tmp_path)
 
     def apply(fixes):
-        stored.apply(frame(spark, fixes, FIX_SCHEMA), *([trips] if kind is CorrectedCube else []))
+        stored.apply(frame(spark, fixes, FIX_SCHEMA), *([trips] if kind is StoredCube else []))
 
     stored.create(trips)
     before = rows_of(stored.read())
@@ -132,7 +133,7 @@ def test_fixes_apply_in_any_order_once_and_atomically(spark, tmp_path, kind, bat
     moved = (at("2015-01-07"), -74.195, 40.555)
     expected = {
         PickupTable: [(1, *moved, "amended"), (9, *moved, "added")],
-        CorrectedCube: [(5, 5, 7, 2)],
+        StoredCube: [(5, 5, 7, 2)],
     }
     assert rows_of(stored.read()) == expected[kind]
 
@@ -143,8 +144,16 @@ def test_table_jobs_take_csv_from_the_command_line(spark, tmp_path):
     write_trip_csv(frame(spark, FIXES, FIX_SCHEMA), fixes)
     assert main(["ingest", trips, str(tmp_path / "archive")]) == 0
     assert main(["load-delivery", "monday", trips, str(tmp_path / "daily")]) == 0
-    assert main(["merge-fixes", trips, fixes, str(tmp_path / "current")]) == 0
+    assert main(["merge-fixes", trips, fixes, str(tmp_path / "current"), "--compact"]) == 0
     assert PickupArchive(spark, tmp_path / "archive").points().count() == 4
     assert rows_of(DailyCube(spark, tmp_path / "daily").read(), "n") == [(1,), (2,)]
     current = PickupTable(spark, tmp_path / "current").read()
+    assert all("/v0000000002/" in file for file in current.inputFiles())
     assert rows_of(current, "trip_id") == [(1,), (3,), (4,), (9,)]
+
+
+def test_a_stored_cube_refuses_another_grid(spark, tmp_path):
+    StoredCube(spark, tmp_path, Grid(step=0.02)).create(frame(spark, TRIPS, TRIP_SCHEMA))
+    assert StoredCube(spark, tmp_path, Grid(step=0.02)).read().count() == 2
+    with pytest.raises(ValueError, match="28x20x31, not .*55x40x31"):
+        StoredCube(spark, tmp_path)
