@@ -30,6 +30,7 @@ from hotcells.operators.scoring import (
 )
 from hotcells.runtime import checkpoint
 
+# How many hot spots a standard report lists.
 TOP_K = 50
 
 

@@ -62,6 +62,7 @@ class TimeAxis(Axis):
         return f"{self.position} BETWEEN {self.first} AND {self.last}"
 
 
+# Axes that fold time. The standard one has 31 days, whatever the month.
 DAY_OF_MONTH = TimeAxis("t", 31, first=1, position="dayofmonth(ts)")
 HOUR_OF_DAY = TimeAxis("t", 24, wraps=True, position="hour(ts)")
 HOUR_OF_WEEK = TimeAxis("t", 168, wraps=True, position="24 * weekday(ts) + hour(ts)")
@@ -103,7 +104,9 @@ class Period:
         return F.expr(f"date_add(DATE '{self.first}', int({day}))")
 
 
+# The standard analysis: the city's bounds, and the side of a square, in degrees.
 STUDY_AREA = Envelope(x1=-74.25, x2=-73.7, y1=40.5, y2=40.9)
+STANDARD_STEP = 0.01
 
 
 @dataclass(frozen=True)
@@ -114,7 +117,7 @@ class Grid:
     """
 
     area: Envelope = STUDY_AREA
-    step: float = 0.01
+    step: float = STANDARD_STEP
     time: TimeAxis | None = DAY_OF_MONTH
 
     def __post_init__(self) -> None:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from hotcells.grid import CITY_GRID, HOUR_OF_WEEK, Grid
 from hotcells.models.observations import Observations, per_vector, time_profiles
-from hotcells.operators.batches import small_table
 from hotcells.operators.cube import all_cells, count_cells
+from hotcells.sources.tables import empty_table, small_table
 
 LOADING_SCHEMA = "pattern int, axis string, item int, loading double"
 SAMPLE_SIZE = 256
@@ -41,7 +41,7 @@ def demand_patterns(
     squares = Observations(counts.selectExpr("cx", "cy", "counts AS features", "1 AS weight"))
     rhythms = _fit_rhythms(squares, patterns, seed)
     if rhythms is None:
-        return small_table(spark, [], LOADING_SCHEMA)
+        return empty_table(spark, LOADING_SCHEMA)
     loadings = per_vector(lambda x: _loadings(rhythms, x).tolist(), "array<double>")
     maps = (
         all_cells(spark, plane)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hotcells.models.kmeans import fit_kmeans
 from hotcells.models.mixture import fit_mixture
 from hotcells.models.observations import Observations
-from hotcells.operators.batches import small_table
+from hotcells.sources.tables import empty_table, small_table
 
 CENTRE_SCHEMA = "centre_id int, lon double, lat double, n bigint, cost double"
 COMPONENT_SCHEMA = (
@@ -24,7 +24,9 @@ def pickup_centres(points: DataFrame, k: int = 20, max_shift: float = 0.001) ->
     ``n`` and ``cost`` are exact, and each centre is within ``max_shift`` of its points' mean.
     """
     fit = fit_kmeans(_positions(points), k, sample_size=16_384, max_shift=max_shift, min_gain=1e-3)
-    columns = [np.arange(len(fit.centres)), *fit.centres.T, fit.weights, fit.costs] if fit else []
+    if fit is None:
+        return empty_table(points.sparkSession, CENTRE_SCHEMA)
+    columns = [np.arange(len(fit.centres)), *fit.centres.T, fit.weights, fit.costs]
     return small_table(points.sparkSession, columns, CENTRE_SCHEMA)
 
 
@@ -34,7 +36,7 @@ def pickup_mixture(
     """Gaussian ellipses by falling weight; none if there are fewer than ``min_positions``."""
     data = _positions(points)
     if data.rows.count() < max(min_positions, components):
-        return small_table(points.sparkSession, [], COMPONENT_SCHEMA)
+        return empty_table(points.sparkSession, COMPONENT_SCHEMA)
     fit = fit_mixture(data, components, min_variance)
     (var_lon, cov), (_, var_lat) = fit.covariances.transpose(1, 2, 0)
     order = np.argsort(-fit.weights, kind="stable")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from hotcells.grid import CITY_GRID, HOUR_OF_DAY, Grid
 from hotcells.models.kmeans import fit_kmeans, nearest
 from hotcells.models.observations import Observations, per_vector, time_profiles
-from hotcells.operators.batches import small_table
 from hotcells.operators.cube import count_cells
 from hotcells.runtime import checkpoint
+from hotcells.sources.tables import empty_table
 
 GROUP_SCHEMA = "cx int, cy int, n bigint, peak_hour int, group_id int, distance double"
 
@@ -36,7 +36,7 @@ def rhythm_groups(
     )
     fit = fit_kmeans(squares, groups, sample_size=1_024)
     if fit is None:
-        return small_table(points.sparkSession, [], GROUP_SCHEMA)
+        return empty_table(points.sparkSession, GROUP_SCHEMA)
 
     def label(profiles: np.ndarray) -> np.ndarray:
         return nearest(fit.centres, profiles)[0]

@@ -23,6 +23,7 @@ class PointColumns(NamedTuple):
     lat: str
 
 
+# The column names in the taxi trip files.
 PICKUP = PointColumns("tpep_pickup_datetime", "pickup_longitude", "pickup_latitude")
 DROPOFF = PointColumns("tpep_dropoff_datetime", "dropoff_longitude", "dropoff_latitude")
 

@@ -1,11 +1,14 @@
-"""Plain Parquet tables."""
+"""Plain tables: in Parquet, or made from a few values."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hotcells.sources.folders import Folder
 
@@ -15,6 +18,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def small_table(spark: SparkSession, columns: Sequence[np.ndarray], schema: str) -> DataFrame:
+    """A few rows from one array per column. Going through Arrow starts no Python workers."""
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(list(columns), names=struct.names), struct)
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that lets the optimiser drop the joins and unions they take part in."""
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")
+
+
 def write_partitioned(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Publish a new table in evenly sized files, with a folder for each value of ``by``."""
     with Folder(rows.sparkSession, path).publishing() as draft:

@@ -33,7 +33,7 @@ class Layout:
         ]
 
 
-# "40.75, -74.0, 14, 12.5" and "(-74.0,40.75,14,12.5)"
+# The two report layouts: "40.75, -74.0, 14, 12.5" and "(-74.0,40.75,14,12.5)"
 LINES = Layout(("lat", "lon", "day", "z"), ", ")
 TUPLES = Layout(("lon", "lat", "day", "z"), ",", "(", ")")
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcells.sources.folders import Folder
+from hotcells.sources.tables import empty_table
 
 VERSION_PATTERN = re.compile(r"v(\d{10})")
 LABEL_PATTERN = re.compile(r"[A-Za-z0-9][\w.-]*")
@@ -75,6 +76,8 @@ class Store:
 
     def read(self, paths: Sequence[str], schema: str) -> DataFrame:
         """The rows at ``paths``; none if there are no paths."""
+        if not paths:
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _catch_up(self) -> Folder:

@@ -8,9 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hotcells.operators.batches import small_table
 from hotcells.runtime import core_count, session_settings
 from hotcells.sources.folders import Folder
+from hotcells.sources.tables import empty_table
 from hotcells.sources.versioned import Store
 
 PICKUP_TEXT = "tpep_pickup_datetime string, pickup_longitude string, pickup_latitude string"
@@ -55,7 +55,9 @@ class StreamJob(ABC):
 
     def _table(self, name: str, schema: str) -> DataFrame:
         table = Folder(self.spark, f"{self.root}/{name}")
-        return self.spark.read.schema(schema).parquet(*([table.path] if table.exists() else []))
+        if not table.exists():
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(table.path)
 
 
 class StatefulJob(StreamJob):
@@ -70,7 +72,7 @@ class StatefulJob(StreamJob):
     ) -> DataFrame:
         """The groups that a query still holds open, as ``present`` shows their keys and values."""
         if not Folder(self.spark, f"{self._checkpoint(name)}/commits").children():
-            return small_table(self.spark, [], schema)
+            return empty_table(self.spark, schema)
         return present(self.spark.read.format("statestore").load(self._checkpoint(name)))
 
 

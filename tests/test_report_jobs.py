@@ -13,7 +13,7 @@ from hotcells.sources.folders import Folder
 from tests.comparing import run_sql
 from tests.samples import AIRPORT, TRIP_SCHEMA, frame, lines_in, rows_of, trip
 
-# The last two records are corrupted on purpose.
+# Made up for the test; the last two records are corrupted on purpose.
 TRIP_FILE = '''\
 pickup_latitude,remarks,tpep_pickup_datetime,pickup_longitude
 40.5,"wide, ""quoted""",2015-01-01 08:00:00,-74.25

@@ -49,6 +49,7 @@ def prompt(trip_id, time, **place):
 
 def test_each_trip_is_ingested_once(spark, root, deliver):
     job = IngestOnce(spark, root)
+    # The unreadable time is made up for the test.
     first = [trip(1, "2015-01-05"), trip(1, "2015-01-05", SUBURB), trip(2, "never")]
     deliver(job, first, crash=True)
     deliver(job, [trip(id_, "2015-01-01", received="2016-01-01") for id_ in (1, 2)])

@@ -19,7 +19,7 @@ from hotcells.sources.folders import Folder
 from hotcells.sources.trip_csv import write_trip_csv
 from tests.samples import AIRPORT, FIX_SCHEMA, SUBURB, TRIP_SCHEMA, at, fix, frame, rows_of, trip
 
-# Trip 4 is corrupted on purpose.
+# All records in this file are made up for the tests. Some, like trip 4, are corrupted on purpose.
 TRIPS = [
     trip(1, "2015-01-05"),
     trip(1, "2015-01-05"),
