@@ -5,18 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotcells.functions.clock import epoch_second
-from hotcells.functions.geometry import is_rectangle
+from hotcells.functions.geometry import BOUNDS, is_rectangle
 from hotcells.functions.literals import double
 from hotcells.grid import CITY_GRID, Envelope, Grid
 from hotcells.operators.box_join import BoxJoin, Span, plane
-from hotcells.operators.columns import with_summary
 from hotcells.operators.points import within
 from hotcells.operators.scoring import hot_cells
 from hotcells.runtime import checkpoint
 
 WORLD = Envelope(x1=-180, x2=180, y1=-90, y2=90)
-BOUNDS = ["x1", "y1", "x2", "y2"]
 
 # Rectangles that overlap by less than this, in degrees, merely share an edge.
 MIN_OVERLAP = 1e-9
@@ -114,34 +111,3 @@ def hot_cells_by_zone(cube: DataFrame, zones: DataFrame, grid: Grid = CITY_GRID)
             f"sum(width * height) / ({grid.time.size} * max((x2 - x1) * (y2 - y1))) AS hot_share"
         ),
     )
-
-
-def window_counts(points: DataFrame, windows: DataFrame) -> DataFrame:
-    """Answer many range searches at once: each window's matches and their first and last time.
-
-    A period includes ``from_ts`` but not ``to_ts``, and null leaves it open. Equal searches are
-    answered once, and time is part of the join key, so a window meets only points of its period.
-    """
-    search = [*BOUNDS, "from_ts", "to_ts"]
-    seconds = {
-        "first_second": F.coalesce(epoch_second("from_ts"), F.lit(float("-inf"))),
-        "last_second": F.coalesce(epoch_second("to_ts"), F.lit(float("inf"))),
-    }
-    searches = checkpoint(
-        windows.where(is_rectangle() & F.expr("(from_ts < to_ts) IS NOT FALSE"))
-        .select(*search)
-        .distinct()
-        .withColumns(seconds)
-    )
-    answers = (
-        BoxJoin(searches, plane(), [Span("second", *seconds)])
-        .pairs(points.select("lon", "lat", "ts", epoch_second("ts").alias("second")))
-        .where("(from_ts <= ts) IS NOT FALSE AND (ts < to_ts) IS NOT FALSE")
-        .groupBy(*search)
-        .agg(
-            F.expr("sum(copies) AS n"), F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts")
-        )
-    )
-    return with_summary(windows, answers, search).selectExpr(
-        "window_id", "coalesce(n, 0) AS n", "first_ts", "last_ts"
-    )

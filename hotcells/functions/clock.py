@@ -18,6 +18,16 @@ def epoch_second(time: str) -> Column:
     return F.expr(f"bigint({time} - {EPOCH})")
 
 
+def next_whole_second(time: str) -> Column:
+    """Like :func:`epoch_second`, but rounding any fraction up."""
+    return F.expr(f"bigint(ceil(CAST({time} - {EPOCH} AS decimal(20, 6))))")
+
+
+def at_epoch_second(second: str) -> Column:
+    """The inverse of :func:`epoch_second`."""
+    return F.expr(f"{EPOCH} + CAST({second} AS INTERVAL SECOND)")
+
+
 def as_instant(time: str) -> Column:
     """A wall-clock time read as UTC, to the second. Watermarks only accept instants."""
     return F.timestamp_seconds(epoch_second(time))
@@ -25,4 +35,4 @@ def as_instant(time: str) -> Column:
 
 def as_wall_clock(instant: str) -> Column:
     """The inverse of :func:`as_instant`."""
-    return F.expr(f"{EPOCH} + CAST(unix_seconds({instant}) AS INTERVAL SECOND)")
+    return at_epoch_second(f"unix_seconds({instant})")

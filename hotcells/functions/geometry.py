@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The west, south, east and north bound of a rectangle.
+BOUNDS = ["x1", "y1", "x2", "y2"]
+
 
 def square_index(value: str, origin: str, step: str, count: int | str) -> Column:
     """Which of ``count`` squares holds a coordinate; the far border belongs to the last one.
@@ -44,7 +47,7 @@ def all_finite(*values: str) -> Column:
 
 def is_rectangle() -> Column:
     """Whether ``x1, y1, x2, y2`` are finite and in order. A rectangle may have no width."""
-    return all_finite("x1", "y1", "x2", "y2") & F.expr("x1 <= x2 AND y1 <= y2")
+    return all_finite(*BOUNDS) & F.expr("x1 <= x2 AND y1 <= y2")
 
 
 def is_ring(ring: str) -> Column:

@@ -21,7 +21,7 @@ def bind_lines(lines: DataFrame, columns: PointColumns = PICKUP) -> DataFrame:
     headers move to the lines, so a huge file is still read by many tasks.
     """
     places = F.array(*(F.array_position("names", name.lower()).cast("int") for name in columns))
-    headers = (
+    headers = checkpoint(
         lines.where("line_no = 1")
         .select("file_id", F.col("line_text").alias("header"))
         .withColumn("names", header_names(F.col("header")))
@@ -33,9 +33,8 @@ def bind_lines(lines: DataFrame, columns: PointColumns = PICKUP) -> DataFrame:
         .where("line_text IS DISTINCT FROM header")
         .withColumn("fields", split_fields(F.col("line_text")))
     )
-    texts = {
-        name: unquote(F.expr(f"get(fields, places[{i}] - 1)")) for i, name in enumerate(FIELDS)
-    }
+    picked = (F.expr(f"get(fields, places[{number}] - 1)") for number in range(len(FIELDS)))
+    texts = dict(zip(FIELDS, map(unquote, picked)))
     status = f"IF(places IS NULL, 'no_header', IF({IS_POINT}, 'ok', 'malformed'))"
     return parse_points(records.withColumns(texts), FIELDS).selectExpr(
         *lines.columns, "ts", "lon", "lat", f"{status} AS status"

@@ -84,9 +84,8 @@ class Observations:
         partial = self.rows.selectExpr("features", "double(weight) AS weight").mapInArrow(
             sum_partition, "place long, value double"
         )
-        return np.array(
-            [value for _, value in sorted(partial.groupBy("place").sum("value").collect())]
-        )
+        sums = partial.groupBy("place").sum("value").collect()
+        return np.array([value for _, value in sorted(sums)])
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

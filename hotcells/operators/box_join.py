@@ -85,19 +85,21 @@ class BoxJoin:
             (self.broadcast_tiers if broadcast_limit >= 0 else self.shuffled_tiers).append(tier)
 
     def pairs(self, points: DataFrame, keep_points: bool = False) -> DataFrame:
-        """Each point with each box that holds it. A row stands for ``copies`` equal points.
+        """Each point with each box that holds it.
 
-        With ``keep_points`` every point also comes once on its own, with nulls for the box,
+        A row stands for ``copies`` equal points; points that are merged already bring that column
+        along. With ``keep_points`` every point also comes once on its own, with nulls for the box,
         which lets a caller count points and matches in the same pass.
         """
-        single = points.selectExpr("*", "1L AS copies")
+        is_merged = "copies" in points.columns
+        asking = points if is_merged else points.selectExpr("*", "1L AS copies")
         found = []
         if self.broadcast_tiers or keep_points or not self.shuffled_tiers:
             entries = F.broadcast(self._entries(self.broadcast_tiers))
-            found.append(self._match(single, entries, self.broadcast_tiers, keep_points))
+            found.append(self._match(asking, entries, self.broadcast_tiers, keep_points))
         if self.shuffled_tiers:
-            merged = points.groupBy(*points.columns).agg(F.expr("count(*) AS copies"))
-            asking = single if points.isStreaming else merged
+            if not is_merged and not points.isStreaming:
+                asking = points.groupBy(*points.columns).agg(F.expr("count(*) AS copies"))
             entries = self._entries(self.shuffled_tiers)
             found.append(self._match(asking, entries, self.shuffled_tiers, keep_points=False))
         return reduce(DataFrame.unionByName, found)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotcells.analyses import districts, zones
+from hotcells.analyses import districts, range_search, zones
 from hotcells.grid import STUDY_AREA, Envelope
 from hotcells.plans import sql_parts as sql
 from hotcells.plans.inputs import city_cube, read_pickups, read_points
@@ -128,7 +128,7 @@ FROM pieces WHERE width > 1e-9 AND height > 1e-9 GROUP BY zone_id, area"""
 def window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all saved space-time searches."""
     windows = read_table(spark, data_dir, "search_windows")
-    return zones.window_counts(read_points(spark, data_dir), windows)
+    return range_search.window_counts(read_points(spark, data_dir), windows)
 
 
 WINDOW_COUNTS_SQL = f"""

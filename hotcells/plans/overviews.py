@@ -59,13 +59,13 @@ boxes AS (
            (least(4095, floor((lat - 40.5e0) / 4e-1 * 4096))::INT >> (12 - depth))::INT AS qy,
            count(*) AS n
     FROM pickups, range(13) depths(depth) GROUP BY ALL),
-judged AS (
+tested AS (
     SELECT *, depth < 12 AND n > greatest(20, (SELECT count(*) FROM pickups) / 2000) AS splits
     FROM boxes),
 reached AS (
-    SELECT * FROM judged WHERE depth = 0
+    SELECT * FROM tested WHERE depth = 0
     UNION ALL
-    SELECT child.* FROM reached parent JOIN judged child
+    SELECT child.* FROM reached parent JOIN tested child
       ON child.depth = parent.depth + 1 AND child.qx // 2 = parent.qx AND child.qy // 2 = parent.qy
     WHERE parent.splits)
 SELECT depth, qx, qy, n FROM reached WHERE NOT splits"""

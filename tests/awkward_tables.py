@@ -194,6 +194,8 @@ def _windows() -> pa.Table:
         *(("2015-01-30 23:10:00", "2015-01-30 23:20:00"), ("2015-02-01", "2015-01-01")),
         ("2015-01-30 23:10:00.5", "2015-01-30 23:40:00.5"),
         ("2015-03-08 02:00:00", "2015-03-08 03:00:00"),
+        ("2015-01-30 23:10:30", "2015-03-08 02:30:00"),
+        ("1969-12-31 23:59:58.5", "2015-01-31 00:20:00.000001"),
     ]
     rows = [
         {**bounds, "from_ts": start and at(start), "to_ts": end and at(end)}

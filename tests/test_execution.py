@@ -5,11 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from hotcells.analyses.range_search import window_counts
+from hotcells.functions.clock import at_epoch_second
 from hotcells.operators.cube import build_cube, count_cells
 from hotcells.plans import cubes, layers, rectangles, reports, variants
 from hotcells.plans.inputs import read_points
 from hotcells.runtime import session_settings
+from tests.samples import rows_of
 
 
 @pytest.fixture
@@ -36,19 +40,36 @@ def test_the_cube_reads_three_columns_parses_them_once_and_counts_before_the_shu
 
 
 @pytest.mark.parametrize(
-    "query", [
-        rectangles.daily_join_cube,
-        layers.zone_counts,
-        layers.window_counts,
-        layers.district_counts,
-    ]
+    ("query", "trip_scans"),
+    [
+        (rectangles.daily_join_cube, 1),
+        (layers.zone_counts, 1),
+        (layers.district_counts, 1),
+        # Searches are joined to stored counts, not to the trips themselves.
+        (layers.window_counts, 0),
+    ],
 )
-def test_spatial_joins_are_hash_joins_inside_the_jvm(plan_of, query):
+def test_spatial_joins_are_hash_joins_inside_the_jvm(plan_of, query, trip_scans):
     plan = plan_of(query)
-    assert "BroadcastHashJoin" in plan and plan.count("trips.parquet") == 1
+    assert "BroadcastHashJoin" in plan and plan.count("trips.parquet") == trip_scans
     assert not re.search("NestedLoop|Cartesian|Python|Arrow", plan)
 
 
+def test_long_searches_over_a_taxi_stand_do_not_visit_every_trip(spark):
+    """Six billion matches, which only finish if they are not enumerated."""
+    points = spark.range(3_000_000).select(
+        at_epoch_second("id DIV 3").alias("ts"), F.lit(1.0).alias("lon"), F.lit(2.0).alias("lat")
+    )
+    windows = spark.range(4_000).select(
+        F.col("id").alias("window_id"),
+        *map(F.expr, ["0D AS x1", "0D AS y1", "3D AS x2", "3D AS y2"]),
+        F.lit(None).cast("timestamp_ntz").alias("from_ts"),
+        at_epoch_second("250 * id").alias("to_ts"),
+    )
+    counts = rows_of(window_counts(points, windows), "window_id", "n")
+    assert counts == [(number, 750 * number) for number in range(4_000)]
+
+
 def test_tagging_never_shuffles_the_points(plan_of):
     above_the_trips = plan_of(layers.tag_pickups_with_zone).partition("trips.parquet")[0]
     assert "Exchange" not in above_the_trips
