@@ -3,7 +3,7 @@
 Both the points and the searches grow, so the number of pairs has to be kept down from both sides.
 Equal searches are answered once. Points are counted per position and second, and again per position
 and hour; a long search takes its whole hours from the latter and only its two ends from the former.
-However many trips leave from one taxi stand, a search then meets a few thousand rows of it at most.
+The rows of a taxi stand that a search meets are then bounded, however many trips leave from it.
 """
 
 from __future__ import annotations

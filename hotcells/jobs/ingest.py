@@ -65,9 +65,8 @@ class PickupArchive:
 
 def _as_records(trips: DataFrame, area: Envelope, columns: PointColumns) -> DataFrame:
     raw = ", ".join(f"{identifier(name)} AS {part}" for part, name in columns._asdict().items())
-    return classify_records(
-        trips.selectExpr("*", f"struct({raw}) AS raw"), area, columns
-    ).selectExpr(
+    with_raw = trips.selectExpr("*", f"struct({raw}) AS raw")
+    return classify_records(with_raw, area, columns).selectExpr(
         "bigint(trip_id) AS trip_id",
         "ts",
         "lon",

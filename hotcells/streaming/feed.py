@@ -13,7 +13,9 @@ from hotcells.streaming.job import StreamJob
 
 def read_feed(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     """The files under ``inbox`` as a stream. Columns beyond the schema are not read."""
-    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
+    # By default Spark silently skips a file that was written a week before the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def arrival_slices(trips: DataFrame, slices: int) -> Column:
@@ -28,7 +30,7 @@ def arrival_slices(trips: DataFrame, slices: int) -> Column:
 def replay(table: DataFrame, delivery: Column, job: StreamJob) -> None:
     """Feed a stored table to a job, one micro-batch per number of ``delivery``, lowest first.
 
-    This is how a job is tried on history, or catches up with it before going live.
+    This is how a job and its thresholds are tried on history.
     """
     spark = table.sparkSession
     scratch = Folder(spark, scratch_folder(spark))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from hotcells import hotspots, valid_points
@@ -140,8 +142,12 @@ def test_fixes_take_back_what_they_replace(spark, root, deliver):
     assert rows_of(job.result()) == [(5, 5, 7, 1), (46, 14, 6, 1)]
 
 
-def test_command_line_drains_an_inbox(spark, tmp_path, root):
-    inbox = str(tmp_path / "inbox")
-    frame(spark, [prompt(1, "2015-01-01 10:30:00")], TRIP_SCHEMA).write.parquet(inbox)
-    assert main(["stream", "--job", "hourly-counts", inbox, root]) == 0
-    assert rows_of(HourlyCounts(spark, root).result()) == [(26, 25, at("2015-01-01 10"), 1)]
+def test_command_line_drains_an_inbox_however_old_its_files(spark, tmp_path, root):
+    inbox = tmp_path / "inbox"
+    trips = frame(spark, [prompt(1, "2015-01-01 10:30:00")], TRIP_SCHEMA)
+    for delivery, written in {"fresh": at("2015-06-01"), "stale": at("2015-01-01")}.items():
+        trips.write.parquet(str(inbox / delivery))
+        for file in (inbox / delivery).iterdir():
+            os.utime(file, (written.timestamp(), written.timestamp()))
+        assert main(["stream", "--job", "hourly-counts", str(inbox), root]) == 0
+    assert rows_of(HourlyCounts(spark, root).result()) == [(26, 25, at("2015-01-01 10"), 2)]
