@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 from hotcells.functions.literals import identifier
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the ``tables`` has already."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_costly(rows: DataFrame, **values: Column) -> DataFrame:
     """Add or replace columns in such a way that each is evaluated here, and once per row.
 

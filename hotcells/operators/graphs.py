@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hotcells.lattice import Lattice
 from hotcells.operators.batches import as_matrix
-from hotcells.operators.lookup import is_small
+from hotcells.operators.lookup import is_small, look_up, salted_join
 from hotcells.operators.neighbourhood import Tiling
 from hotcells.runtime import BROADCAST_LIMIT_BYTES, checkpoint, stored
 
@@ -52,12 +52,24 @@ def neighbour_rows(addresses: np.ndarray, offsets: Offsets) -> np.ndarray:
     return np.where(ids[rows] == wanted, rows, -1)
 
 
+def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes inside a task, the least one that links ``(a, b)`` lead to."""
+    least = np.arange(count)
+    while (apart := least[a] != least[b]).any():
+        a, b = least[a[apart]], least[b[apart]]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while (least != least[least]).any():
+            least = least[least]
+    return least
+
+
 def follow_to_roots(pointers: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Follow a forest of ``(node, parent)`` rows to ``(node, root, depth)``.
 
-    A root is its own parent, and every parent is a node. In each pass a node takes a few of the
+    A root is its own parent, and every parent is a node. In each pass a node takes the
     jumps found in the pass before, which multiplies how far it has looked ahead. Nodes that have
-    arrived stay out of the joins. Other columns are carried along.
+    arrived stay out of the joins, and nodes that very many others pass through are split over
+    tasks. Other columns are carried along.
     """
     carried = [name for name in pointers.columns if name != "parent"]
     paths = checkpoint(
@@ -65,15 +77,15 @@ def follow_to_roots(pointers: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_
             *carried, "parent AS root", "int(node != parent) AS depth", "node = parent AS arrived"
         )
     )
+    landing = [*carried, "jump.root", "depth + jump.depth AS depth", "jump.arrived"]
     fits_in_broadcast = is_small(paths, broadcast_limit)
     while not (travelling := paths.where("NOT arrived")).isEmpty():
         jumps = paths.selectExpr("node AS root", "struct(root, depth, arrived) AS jump")
         if fits_in_broadcast:
-            jumps = F.broadcast(jumps)
-        for _ in range(JUMPS_PER_PASS):
-            travelling = travelling.join(jumps, "root").selectExpr(
-                *carried, "jump.root", "depth + jump.depth AS depth", "jump.arrived"
-            )
+            for _ in range(JUMPS_PER_PASS):
+                travelling = travelling.join(F.broadcast(jumps), "root").selectExpr(*landing)
+        else:
+            travelling = salted_join(travelling, jumps, ["root"]).selectExpr(*landing)
         paths = checkpoint(paths.where("arrived").unionByName(travelling))
     return paths.drop("arrived")
 
@@ -120,17 +132,11 @@ def label_components(cells: DataFrame, lattice: Lattice, offsets: Offsets) -> Da
 def _first_connected_rows(neighbours: np.ndarray) -> np.ndarray:
     """For each row of a tile, the first row that it is connected to inside the tile."""
     rows, sides = np.nonzero(neighbours >= 0)
-    others = neighbours[rows, sides]
-    first = np.arange(len(neighbours))
-    while (first[rows] != first[others]).any():
-        np.minimum.at(first, first[rows], first[others])
-        while (first != first[first]).any():
-            first = first[first]
-    return first
+    return least_connected(len(neighbours), rows, neighbours[rows, sides])
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their roots, where they have one."""
     renamed = roots.selectExpr(f"node AS {column}", "root AS replacement")
-    replaced = rows.join(renamed, column, "left")
+    replaced = look_up(rows, renamed, [column], "left")
     return replaced.withColumn(column, F.coalesce("replacement", column)).select(*rows.columns)

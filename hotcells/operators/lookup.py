@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotcells.runtime import BROADCAST_LIMIT_BYTES
+from hotcells.functions.literals import identifier
+from hotcells.operators.columns import unused_name
+from hotcells.runtime import BROADCAST_LIMIT_BYTES, checkpoint
 
 # What an entry of a broadcast hash table takes on top of its values.
 ENTRY_BYTES = 32
 
+# A key is split until no part of it holds more than one in so many of a table's rows.
+KEY_SHARES = 4096
+
 
 def row_bytes(columns: list[str]) -> Column:
     """A generous estimate of the room that a row needs in a broadcast, whatever its types."""
@@ -25,11 +30,49 @@ def is_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark ``rows`` for broadcast if they fit.
+    """Mark ``rows`` for broadcast if they fit. Where keys can be crowded, see :func:`look_up`."""
+    return F.broadcast(rows) if is_small(rows, limit) else rows
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    limit: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """Join ``rows``, of which any share may have the same key, to a ``table`` of any size."""
+    if is_small(table, limit):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
 
-    Otherwise they are joined by shuffle, where adaptive execution splits crowded keys.
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join by shuffle, in which the crowded keys of ``rows`` span many tasks.
+
+    A crowded key gets lanes in proportion to its rows. Each row takes one lane, chosen by its
+    content so that a repeated task chooses alike, and the key's rows in ``table`` take them all.
+    Fewer than ``KEY_SHARES`` keys can be crowded, which bounds the one broadcast.
     """
-    return F.broadcast(rows) if is_small(rows, limit) else rows
+    key, lanes, lane = (unused_name(name, rows, table) for name in ("key", "lanes", "lane"))
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    rows_per_lane = rows.count() // KEY_SHARES + 1
+    needed = rows.groupBy(key_hash.alias(key)).agg(
+        F.ceil(F.count("*") / rows_per_lane).cast("int").alias(lanes)
+    )
+    crowded = F.broadcast(checkpoint(needed.where(F.col(lanes) > 1)))
+
+    def with_lane(side: DataFrame, choice: Column) -> DataFrame:
+        marked = side.withColumn(key, key_hash).join(crowded, key, "left")
+        return marked.withColumn(lane, choice).drop(key, lanes)
+
+    lane_count = F.coalesce(lanes, F.lit(1))
+    content = F.xxhash64(F.struct(*map(identifier, rows.columns)).cast("string"))
+    spread = with_lane(rows, F.pmod(content, lane_count).cast("int"))
+    copied = with_lane(table, F.explode(F.sequence(F.lit(0), lane_count - 1)))
+    return spread.join(copied, [*keys, lane], how).drop(lane)
 
 
 def id_filter(
