@@ -30,7 +30,7 @@ def encode_bytes(docs: DataFrame, ranks_path: str) -> DataFrame:
     without white space are safe. Nothing is shuffled.
     """
     spark, ranks = docs.sparkSession, read_ranks(ranks_path)
-    encoder = per_worker(spark, lambda: _text_encoder(ranks))
+    encoder = per_worker(spark, lambda: text_encoder(ranks))
     encode = column_function(spark, lambda texts: encoder().encode(texts).to_arrow(), "array<int>")
     return docs.withColumn("token_ids", encode(whole_text()))
 
@@ -119,7 +119,8 @@ def merge_bytes(piece: bytes, ranks: Ranks) -> list[int]:
     return ids
 
 
-def _text_encoder(ranks: Ranks) -> WordwiseEncoder:
+def text_encoder(ranks: Ranks) -> WordwiseEncoder:
+    """Splits texts into pre-tokens and merges each of them."""
     split = regex.compile(SPLIT_PATTERN).findall
 
     def encode_word(word: str) -> list[int]:

@@ -96,14 +96,14 @@ class Forest:
             np.frombuffer(joined_bytes(entries[name])[0], kind).reshape(len(entries), -1)
             for name, kind in (("path", np.uint8), ("sketch", np.uint64))
         )
-        first, second = self._relatives(paths)
+        first, second = self.relatives(paths)
         differences = sketches[first] ^ sketches[second]
         mismatches = np.bitwise_count((differences | differences >> 1) & np.uint64(LOW_BITS))
         plausible = mismatches.sum(axis=1) <= _tolerated_mismatches(threshold)
         ids = entries["doc_id"].to_numpy()
         return star_links(ids[first[plausible]], ids[second[plausible]])
 
-    def _relatives(self, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def relatives(self, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of sorted entries of which one lies in the other's region.
 
         An entry's region is the deepest node above it that holds ``neighbours`` others: deep where

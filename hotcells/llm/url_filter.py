@@ -87,7 +87,8 @@ def judge_urls(
         "rule": F.coalesce(*(F.when(fit, rule.name) for rule, fit in fits), no_rule),
         "verdict": F.coalesce(*(F.when(fit, rule.verdict) for rule, fit in fits), by_reputation),
     }
-    return look_up(located, stored(reputation), ["host"], "left").withColumns(decision)
+    unrated = located.drop("bad_rate", "bad_rate_bound")
+    return look_up(unrated, stored(reputation), ["host"], "left").withColumns(decision)
 
 
 def url_host(url: Column) -> Column:
@@ -142,7 +143,7 @@ def host_reputation(
 def _with_ancestors(hosts: DataFrame, compound_suffixes: Sequence[str]) -> DataFrame:
     """Add the bare ``site``, its registered ``domain`` and its ``suffix``.
 
-    An IP address is its own domain, and all of them share an empty suffix.
+    An IP address is its own domain and suffix, since it says nothing about other addresses.
     """
     site = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*)?\z", "")
     suffixes = "|".join([*map(re.escape, compound_suffixes), "[^.]*"])
@@ -151,7 +152,7 @@ def _with_ancestors(hosts: DataFrame, compound_suffixes: Sequence[str]) -> DataF
     domain = F.expr("substring_index(site, '.', -size(split(suffix, '[.]')) - 1)")
     return (
         hosts.withColumn("site", site)
-        .withColumn("suffix", F.when(is_address, "").otherwise(suffix))
+        .withColumn("suffix", F.when(is_address, F.col("site")).otherwise(suffix))
         .withColumn("domain", F.when(is_address, F.col("site")).otherwise(domain))
         .withColumn("crawl", F.lit(""))
     )
