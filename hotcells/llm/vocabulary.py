@@ -68,6 +68,7 @@ def spaced_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     starts_word = np.frombuffer(data.translate(STARTS_NO_SPACE), bool)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[: max(len(data) - 1, 0)] = is_space[:-1] & starts_word[1:]
+    is_cut[bounds - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)

@@ -55,6 +55,10 @@ def test_spaced_words_add_up_to_their_texts(texts):
     assert ["".join(words[a:b].to_pylist()) for a, b in zip(offsets, offsets[1:])] == texts
 
 
+def test_the_next_text_does_not_cut_trailing_white_space():
+    assert spaced_words(pa.array(["a\n\n", "b c"]))[0].to_pylist() == ["a\n\n", "b", " c"]
+
+
 def test_an_encoder_that_forgets_words_still_gives_every_token():
     asked = []
 
