@@ -6,22 +6,17 @@ single position can carry a third of the weight.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 
-from hotcells.models.observations import Observations, per_vector
-
-# Small inputs have the worst local optima and are the cheapest to try again.
-FEW_VECTORS, RESTARTS_FOR_FEW, RESTARTS = 64, 32, 4
-MAX_SAMPLE_STEPS = 60
-MAX_PASSES = 200
+from hotcells.models.observations import Observations
 
 
 @dataclass(frozen=True)
 class Clusters:
-    """Sorted centres, with the weight, cost and mean of the rows nearest to each."""
+    """Centres, with the weight, cost and mean of the rows nearest to each."""
 
     centres: np.ndarray
     weights: np.ndarray
@@ -39,113 +34,92 @@ class Clusters:
         """How far each centre is from the mean of its rows."""
         return np.linalg.norm(self.means - self.centres, axis=1)
 
-    def is_settled(self, max_shift: float, min_gain: float) -> bool:
-        """Whether no centre would move far and the cost would fall by less than ``min_gain``."""
-        gain = self.weights @ self.shifts**2
-        return self.shifts.max() <= max_shift and gain <= min_gain * self.costs.sum()
+
+@dataclass(frozen=True)
+class Lloyd:
+    """A run of Lloyd's algorithm: the ``centres`` to try next, and the ``clusters`` last found.
+
+    It has settled once no cluster is empty, no centre would move further than ``max_shift``, and
+    the cost would fall by no more than the share ``min_gain``.
+    """
+
+    centres: np.ndarray
+    max_shift: float
+    min_gain: float
+    clusters: Clusters | None = None
+    loss: float = np.inf
+    is_settled: bool = False
+
+    def sums(self, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return cluster_sums(_in_order(self.centres), vectors, weights)
+
+    def advanced(self, sums: np.ndarray) -> Lloyd:
+        found = Clusters.from_sums(_in_order(self.centres), sums)
+        occupied, cost, gain = found.weights > 0, found.costs.sum(), found.weights @ found.shifts**2
+        is_still = found.shifts.max() <= self.max_shift and gain <= self.min_gain * cost
+        outcome = {"clusters": found, "loss": cost, "is_settled": occupied.all() and is_still}
+        return replace(self, centres=found.means[occupied], **outcome)
 
 
 def nearest(centres: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each vector, its nearest centre, ties to the first, and the squared distance to it."""
-    distances = _squared_distances(centres, vectors)
-    labels = distances.argmin(axis=1)
-    return labels, distances[np.arange(len(vectors)), labels]
+    columns = np.ascontiguousarray(vectors.T)
+    labels, least = np.zeros(len(vectors), np.int64), np.full(len(vectors), np.inf)
+    for label, centre in enumerate(centres):
+        distances = ((columns - centre[:, None]) ** 2).sum(axis=0)
+        labels[distances < least] = label
+        np.minimum(least, distances, out=least)
+    return labels, least
 
 
 def fit_kmeans(
     data: Observations,
     k: int,
-    sample_size: int,
+    restarts: int,
     max_shift: float = np.inf,
     min_gain: float = 1e-4,
     seed: int = 0,
 ) -> Clusters | None:
-    """Run Lloyd's algorithm over all rows until it has settled; None if there are no rows."""
-    centres = _starting_centres(data, k, sample_size, seed)
-    if centres is None:
+    """The best of several runs over all rows, with sorted centres; None if there are no rows."""
+    if data.rows.isEmpty():
         return None
-    for _ in range(MAX_PASSES):
-        centres = centres[np.lexsort(centres.T[::-1])]
-        clusters = Clusters.from_sums(centres, data.total(partial(_cluster_sums, centres)))
-        occupied = clusters.weights > 0
-        if occupied.all() and clusters.is_settled(max_shift, min_gain):
-            return clusters
-        centres = clusters.means[occupied]
-        if not occupied.all():
-            far = _sample_against(data, clusters, sample_size, seed)
-            centres = spread_centres(*far, k, np.random.default_rng(seed), centres)
-    raise RuntimeError(f"k-means did not settle in {MAX_PASSES} passes")
 
+    def refill(runs: list[Lloyd]) -> list[Lloyd]:
+        full = spread_centres(data, [run.centres for run in runs], k, seed)
+        return [replace(run, centres=centres) for run, centres in zip(runs, full)]
 
-def spread_centres(
-    vectors: np.ndarray,
-    weights: np.ndarray,
-    k: int,
-    random: np.random.Generator,
-    centres: np.ndarray | None = None,
-) -> np.ndarray:
-    """Add centres by greedy k-means++ until there are ``k`` or every vector is one."""
-    if centres is None:
-        centres = vectors[random.choice(len(vectors), size=1, p=weights / weights.sum())]
-    distances = nearest(centres, vectors)[1]
-    while len(centres) < k and distances.any():
-        chances = weights * distances
-        candidates = vectors[random.choice(len(vectors), size=5, p=chances / chances.sum())]
-        outcomes = np.minimum(_squared_distances(candidates, vectors), distances[:, None])
-        best = (weights @ outcomes).argmin()
-        centres, distances = np.vstack([centres, candidates[best]]), outcomes[:, best]
-    return centres
-
-
-def _starting_centres(data: Observations, k: int, sample_size: int, seed: int) -> np.ndarray | None:
-    """Fit a small sample, then a larger one that favours the rows which that fit serves badly."""
-    random = np.random.default_rng(seed)
-
-    def best_fit(sample: tuple[np.ndarray, np.ndarray], starts: list[np.ndarray]) -> Clusters:
-        return min((_settle(start, *sample) for start in starts), key=lambda fit: fit.costs.sum())
-
-    small = data.sample(sample_size // 8, seed)
-    if not len(small[0]):
-        return None
-    restarts = RESTARTS_FOR_FEW if len(small[0]) <= FEW_VECTORS else RESTARTS
-    rough = best_fit(small, [spread_centres(*small, k, random) for _ in range(restarts)])
-    large = _sample_against(data, rough, sample_size, seed + 1)
-    starts = [spread_centres(*large, k, random, given) for given in (rough.centres, None)]
-    return best_fit(large, starts).centres
+    unstarted = Lloyd(np.empty(0), max_shift, min_gain)
+    return data.best_fit([unstarted] * restarts, refill).clusters
 
 
-def _sample_against(
-    data: Observations, fit: Clusters, size: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A sample drawn half by cost and half evenly from the clusters, so that none is missed.
+def spread_centres(
+    data: Observations, starts: list[np.ndarray], k: int, seed: int
+) -> list[np.ndarray]:
+    """Add centres to each start by k-means++ until it has ``k``, or every vector is one of them.
 
-    See the sensitivity sampling of Bachem, Lucic and Krause, arXiv:1703.06476.
+    Each pass over the rows adds one centre to every start that lacks any.
     """
-    centres, weights = fit.means[fit.weights > 0], fit.weights[fit.weights > 0]
-    per_cluster = max(fit.costs.sum(), 1e-200) / len(centres)
-
-    def importance(vectors: np.ndarray) -> np.ndarray:
-        labels, distances = nearest(centres, vectors)
-        return distances + per_cluster / weights[labels]
-
-    return data.sample(size, seed, per_vector(importance, "double"))
-
-
-def _settle(centres: np.ndarray, vectors: np.ndarray, weights: np.ndarray) -> Clusters:
-    for _ in range(MAX_SAMPLE_STEPS):
-        clusters = Clusters.from_sums(centres, _cluster_sums(centres, vectors, weights))
-        if clusters.is_settled(np.inf, 1e-5):
-            break
-        centres = clusters.means
-    return clusters
-
-
-def _cluster_sums(centres: np.ndarray, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    centres = [list(start) for start in starts]
+    growing = [own for own in centres if len(own) < k]
+    while growing:
+        appeals = [partial(_appeal, np.array(own)) for own in growing]
+        drawn = data.draw(appeals, seed * k + len(growing[0]))
+        for number, vector in drawn.items():
+            growing[number].append(vector)
+        growing = [growing[number] for number in sorted(drawn) if len(growing[number]) < k]
+    return [np.array(own) for own in centres]
+
+
+def cluster_sums(centres: np.ndarray, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Per centre, the weighted sums of 1, squared distance and offset of the vectors nearest it."""
     labels, distances = nearest(centres, vectors)
-    terms = [1.0, distances, *(vectors - centres[labels]).T]
+    terms = [1.0, distances, *(vectors - centres.take(labels, axis=0)).T]
     return np.array([np.bincount(labels, weights * term, len(centres)) for term in terms])
 
 
-def _squared_distances(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    return sum(np.subtract.outer(v, c) ** 2 for v, c in zip(vectors.T, centres.T))
+def _appeal(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return nearest(centres, vectors)[1] if len(centres) else np.ones(len(vectors))
+
+
+def _in_order(centres: np.ndarray) -> np.ndarray:
+    return centres[np.lexsort(centres.T[::-1])]

@@ -5,29 +5,33 @@ MLlib's version has no floor on the variance, so a component collapses on a taxi
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 
-from hotcells.models.kmeans import nearest, spread_centres
+from hotcells.models.kmeans import Clusters, cluster_sums, spread_centres
 from hotcells.models.observations import Observations
 
-SAMPLE_SIZE = 4_096
-MAX_STEPS = 100
-
 # Each start pins a narrow component on this many of the heaviest positions.
 PINNED_PER_START = (0, 1, 2, 4, 7)
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Per component a weight, a mean and a 2x2 covariance of at least ``min_variance``."""
+    """Per component a weight, a mean and a 2x2 covariance of at least ``min_variance``.
+
+    ``loss`` is the negative mean log density before the last step. The mixture has settled once a
+    step lowers that by less than ``min_gain``.
+    """
 
     weights: np.ndarray
     means: np.ndarray
     covariances: np.ndarray
     min_variance: float
+    min_gain: float
+    loss: float = np.inf
+    is_settled: bool = False
 
     def sums(self, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Per component, its share of the log likelihood and its moments about its own mean."""
@@ -42,8 +46,8 @@ class Mixture:
         terms = [highest + np.log(relative.sum(axis=0)), 1.0, dx, dy, dx * dx, dx * dy, dy * dy]
         return np.array([(shares * term).sum(axis=1) for term in terms])
 
-    def improved(self, sums: np.ndarray) -> tuple[Mixture, float]:
-        """The mixture that best explains :meth:`sums`, and this one's mean log density."""
+    def advanced(self, sums: np.ndarray) -> Mixture:
+        """The mixture that best explains :meth:`sums`."""
         likelihood, mass, *moments = sums.reshape(-1, len(self.weights))
         x, y, xx, xy, yy = np.array(moments) / mass
         spread = np.array([[xx - x * x, xy - x * y], [xy - x * y, yy - y * y]]).transpose(2, 0, 1)
@@ -51,53 +55,36 @@ class Mixture:
         # A hair above the floor, so that rounding cannot take a variance below it.
         variances = np.maximum(variances, self.min_variance * (1 + 1e-6))
         covariances = axes * variances[:, None, :] @ axes.transpose(0, 2, 1)
-        means = self.means + np.column_stack([x, y])
-        better = Mixture(mass / mass.sum(), means, covariances, self.min_variance)
-        return better, likelihood.sum() / mass.sum()
+        loss = -likelihood.sum() / mass.sum()
+        return replace(
+            self,
+            weights=mass / mass.sum(),
+            means=self.means + np.column_stack([x, y]),
+            covariances=covariances,
+            loss=loss,
+            is_settled=self.loss - loss < self.min_gain,
+        )
 
 
 def fit_mixture(
-    data: Observations, components: int, min_variance: float, min_gain: float = 5e-3, seed: int = 0
+    data: Observations, components: int, min_variance: float, min_gain: float = 1e-3, seed: int = 0
 ) -> Mixture:
-    """Improve the best of several starts over all rows, until a pass gains less than ``min_gain``.
+    """The best of several starts, each improved over all rows.
 
     The data must have more distinct points than there are components.
     """
-    sample = data.sample(SAMPLE_SIZE, seed)
-    random = np.random.default_rng(seed)
-    starts = (
-        _start(*sample, components, pinned, min_variance, random)
-        for pinned in PINNED_PER_START
-        if pinned < components
-    )
-    fits = (_converge(start, lambda mixture: mixture.sums(*sample), 2e-4) for start in starts)
-    best, _ = max(fits, key=lambda fit: fit[1])
-    return _converge(best, lambda mixture: data.total(mixture.sums), min_gain)[0]
-
-
-def _converge(
-    mixture: Mixture, sums_of: Callable[[Mixture], np.ndarray], min_gain: float
-) -> tuple[Mixture, float]:
-    earlier = -np.inf
-    for _ in range(MAX_STEPS):
-        mixture, likelihood = mixture.improved(sums_of(mixture))
-        if likelihood - earlier < min_gain:
-            break
-        earlier = likelihood
-    return mixture, likelihood
-
-
-def _start(
-    points: np.ndarray,
-    weights: np.ndarray,
-    components: int,
-    pinned: int,
-    min_variance: float,
-    random: np.random.Generator,
-) -> Mixture:
-    wide = spread_centres(points, weights, components - pinned, random)
-    width = np.average(nearest(wide, points)[1], weights=weights) / 2
-    means = np.vstack([points[np.argsort(-weights, kind="stable")[:pinned]], wide])
-    variances = np.repeat([min_variance, max(width, min_variance)], [pinned, len(wide)])
-    even = np.full(len(means), 1 / len(means))
-    return Mixture(even, means, variances[:, None, None] * np.eye(2), min_variance)
+    pinned_counts = [pinned for pinned in PINNED_PER_START if pinned < components]
+    heaviest = data.heaviest(components)
+    spread = spread_centres(data, [np.empty(0)] * len(pinned_counts), components, seed)
+    wide_means = [centres[: components - pinned] for centres, pinned in zip(spread, pinned_counts)]
+    sums = data.totals([partial(cluster_sums, means) for means in wide_means])
+
+    def start(wide: Clusters, pinned: int) -> Mixture:
+        width = max(wide.costs.sum() / wide.weights.sum() / 2, min_variance)
+        variances = np.repeat([min_variance, width], [pinned, components - pinned])
+        even = np.full(components, 1 / components)
+        means = np.vstack([heaviest[:pinned], wide.means])
+        return Mixture(even, means, variances[:, None, None] * np.eye(2), min_variance, min_gain)
+
+    clusterings = map(Clusters.from_sums, wide_means, sums)
+    return data.best_fit(list(map(start, clusterings, pinned_counts)))

@@ -1,13 +1,15 @@
-"""Weighted vectors on the cluster, and the two ways in which a model gets to see them.
+"""Weighted vectors on the cluster, and fitting models to them in passes over all rows.
 
-The iterative models all start from a sample of fixed size, which is cheap, and then improve their
-fit in passes over all rows, each of which returns only a small array of sums. A good start keeps
-those passes down to a handful.
+A pass returns only small arrays of sums. The models find local optima, so each is tried from
+several starts; all of them share every pass, and the worse half drops out at intervals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+import warnings
+from collections.abc import Callable, Iterator, Sequence
+from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,30 @@ from pyspark.sql import functions as F
 
 from hotcells.runtime import stored
 
+MAX_PASSES = 500
+PASSES_PER_HEAT = 5
+
 # From a batch of vectors, one per row, and their weights to an array that adds up over batches.
 Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+class NotSettled(RuntimeWarning):
+    """A model was still improving when its passes ran out; the best fit so far is returned."""
+
+
+class Fit(Protocol):
+    """One attempt at a model, with the ``loss`` that its last pass measured."""
+
+    loss: float
+    is_settled: bool
+
+    def sums(self, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the next pass has to add up."""
+
+    def advanced(self, sums: np.ndarray) -> Self:
+        """The attempt after that pass."""
+
+
 def per_vector(function: Callable[[np.ndarray], np.ndarray], result_type: str) -> Column:
     """Apply a function from a matrix of ``features`` to one value per row."""
 
@@ -45,47 +67,76 @@ class Observations:
 
     def __init__(self, rows: DataFrame) -> None:
         self.rows = stored(rows)
+        self._vectors = self.rows.selectExpr("features", "double(weight) AS weight")
+
+    def heaviest(self, count: int) -> np.ndarray:
+        """The vectors with the greatest weights."""
+        top = self._vectors.orderBy(F.desc("weight"), "features").limit(count).collect()
+        return np.array([row.features for row in top])
 
-    def sample(
-        self, size: int, seed: int, importance: Column | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """At most ``size`` vectors, and weights with which their sums estimate those of all rows.
+    def draw(
+        self, appeals: Sequence[Callable[[np.ndarray], np.ndarray]], seed: int
+    ) -> dict[int, np.ndarray]:
+        """By the number of each function, one of all rows, with a chance of weight times appeal.
 
-        This is priority sampling (Duffield, Lund and Thorup, JACM 54(6), 2007). A row's chance
-        grows with its weight times its positive ``importance``.
+        The rows race with exponential clocks, set by their content so that the winner does not
+        depend on how they are split. A function to which no row appeals draws nothing.
         """
-        uniform = F.expr(f"(pmod(xxhash64({seed:d}, *), {2**52}) + 1) / {2**52}")
-        drawn = (
-            self.rows.select(
-                "features",
-                F.expr("double(weight) AS weight"),
-                (F.col("weight") * (1.0 if importance is None else importance)).alias("claim"),
-                uniform.alias("uniform"),
-            )
-            .withColumn("priority", F.expr("claim / uniform"))
-            .orderBy(F.desc("priority"))
-            .limit(size + 1)
-            .toArrow()
+
+        def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                vectors, weights = _matrix(batch["features"]), batch["weight"].to_numpy()
+                clocks = -np.log((_matrix(batch["luck"]) % 2**52 + 0.5) / 2**52)
+                speeds = np.column_stack([weights * appeal(vectors) for appeal in appeals]) / clocks
+                winners = batch["features"].take(speeds.argmax(axis=0))
+                columns = [np.arange(len(appeals)), speeds.max(axis=0), winners]
+                yield pa.record_batch(columns, names=["draw", "speed", "features"])
+
+        luck = ", ".join(f"xxhash64(row, {number})" for number in range(len(appeals)))
+        runners = self.rows.selectExpr("*", f"xxhash64({seed:d}, *) AS row").selectExpr(
+            "features", "weight", f"array({luck}) AS luck"
         )
-        threshold = drawn["priority"][size].as_py() if len(drawn) > size else 0.0
-        kept = drawn.slice(0, size)
-        scale = np.maximum(1.0, threshold / kept["claim"].to_numpy())
-        return _matrix(kept["features"].combine_chunks()), kept["weight"].to_numpy() * scale
+        heats = runners.mapInArrow(race, "draw long, speed double, features array<double>")
+        winners = heats.where("speed > 0").groupBy("draw").agg(F.max_by("features", "speed"))
+        return {number: np.array(features) for number, features in winners.collect()}
 
-    def total(self, statistic: Statistic) -> np.ndarray:
-        """The sum of a statistic over all rows, flattened."""
+    def totals(self, statistics: Sequence[Statistic]) -> list[np.ndarray]:
+        """The sum of each statistic over all rows, flattened, from one pass."""
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = [statistic(_matrix(b["features"]), b["weight"].to_numpy()) for b in batches]
-            if parts:
-                values = np.sum(parts, axis=0).ravel()
-                yield pa.record_batch({"place": np.arange(len(values)), "value": values})
-
-        partial = self.rows.selectExpr("features", "double(weight) AS weight").mapInArrow(
-            sum_partition, "place long, value double"
-        )
-        sums = partial.groupBy("place").sum("value").collect()
-        return np.array([value for _, value in sorted(sums)])
+            totals = {}
+            for batch in filter(len, batches):
+                rows = _matrix(batch["features"]), batch["weight"].to_numpy()
+                for number, statistic in enumerate(statistics):
+                    totals[number] = totals.get(number, 0) + statistic(*rows).ravel()
+            for number, values in totals.items():
+                columns = [np.full(len(values), number), np.arange(len(values)), values]
+                yield pa.record_batch(columns, names=["number", "place", "value"])
+
+        partial = self._vectors.mapInArrow(sum_partition, "number long, place long, value double")
+        sums = partial.groupBy("number", "place").agg(F.expr("sum(value) AS value")).toArrow()
+        sums = sums.sort_by([("number", "ascending"), ("place", "ascending")])
+        starts = np.searchsorted(sums["number"], np.arange(1, len(statistics)))
+        return np.split(sums["value"].to_numpy(), starts)
+
+    def best_fit[Model: Fit](
+        self, starts: list[Model], mend: Callable[[list[Model]], list[Model]] = list
+    ) -> Model:
+        """Advance the attempts until those left have settled; ``mend`` precedes each pass."""
+        fits = starts
+        for passes in range(1, MAX_PASSES + 1):
+            moving = mend([fit for fit in fits if not fit.is_settled])
+            sums = self.totals([fit.sums for fit in moving])
+            fits = [fit for fit in fits if fit.is_settled]
+            fits += [fit.advanced(own) for fit, own in zip(moving, sums, strict=True)]
+            fits.sort(key=lambda fit: fit.loss)
+            if passes % PASSES_PER_HEAT == 0:
+                fits = fits[: math.ceil(len(fits) / 2)]
+            if all(fit.is_settled for fit in fits):
+                break
+        else:
+            warnings.warn(f"no fit settled in {MAX_PASSES} passes", NotSettled, stacklevel=2)
+        return fits[0]
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

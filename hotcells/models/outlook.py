@@ -13,9 +13,6 @@ from hotcells.operators.cube import all_cells, build_cube
 from hotcells.operators.scoring import sparse_scores
 from hotcells.runtime import checkpoint, core_count
 
-# The first weeks of a training period have too little history behind them to learn from.
-WARM_UP_DAYS = 21
-
 # Scores count only up to here, so that one event does not dominate a square's averages.
 HIGHEST_SCORE = 4
 
@@ -29,15 +26,15 @@ def next_day_hot_squares(
     """Each square's ``probability`` of being hot, and ``is_hot``, on the dates after training.
 
     A logistic regression weighs how often the square has been hot against its scores overall, on
-    the same weekday, in the past week and the day before.
+    the same weekday, in the past week and the day before. It learns from every training date, each
+    weighted by the dates so far, since the first ones have little history to go by.
     """
     grid = grid.over(training.extended(horizon).daily)
     every_day = all_cells(points.sparkSession, grid.lattice)
     maps = sparse_scores(build_cube(points, grid), grid.flat.lattice, by=["t"], also=every_day)
     examples = checkpoint(_examples(maps))
-    first_lesson = min(WARM_UP_DAYS, training.days // 2)
-    lessons = examples.where(f"t >= {first_lesson} AND t < {training.days}")
-    model = LogisticRegression(regParam=1e-6, maxIter=40, tol=1e-5).fit(lessons)
+    lessons = examples.where(f"t < {training.days}").selectExpr("*", "t + 1 AS weight")
+    model = LogisticRegression(regParam=1e-6, maxIter=40, tol=1e-5, weightCol="weight").fit(lessons)
     return model.transform(examples.where(f"t >= {training.days}")).select(
         "cx",
         "cy",

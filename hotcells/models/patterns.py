@@ -7,8 +7,7 @@ ALS would treat an hour without pickups as unknown instead of as zero.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -21,14 +20,44 @@ from hotcells.operators.cube import all_cells, count_cells
 from hotcells.sources.tables import empty_table, small_table
 
 LOADING_SCHEMA = "pattern int, axis string, item int, loading double"
-SAMPLE_SIZE = 256
 RESTARTS = 3
-MAX_STEPS = 200
+
+# A fit has settled once a pass lowers its error by less than this share.
+MIN_GAIN = 1e-3
 
 # An error this small, as a share of the sum of squares, is a perfect fit.
 NEGLIGIBLE_ERROR = 1e-9
 
 
+@dataclass(frozen=True)
+class Factorisation:
+    """The rhythms to try next, and the last ``rhythms`` tried, largest first, with their error."""
+
+    proposal: np.ndarray
+    rhythms: np.ndarray | None = None
+    loss: float = np.inf
+    is_settled: bool = False
+
+    def sums(self, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The sum of squares, the total loadings, and the normal equations for better rhythms."""
+        loadings = _loadings(self.proposal, counts)
+        weighted = loadings.T * weights
+        parts = [weights @ (counts**2).sum(axis=1), weighted.sum(axis=1), weighted @ loadings]
+        return np.concatenate([*parts, weighted @ counts], axis=None)
+
+    def advanced(self, sums: np.ndarray) -> Factorisation:
+        tried, patterns = self.proposal, len(self.proposal)
+        (total,), volumes, gram, cross = np.split(sums, np.cumsum([1, patterns, patterns**2]))
+        gram, cross = gram.reshape(patterns, -1), cross.reshape(patterns, -1)
+        error = total - np.sum(tried * (2 * cross - gram @ tried))
+        return Factorisation(
+            proposal=_as_shares(_solve_non_negative(gram, cross.T).T),
+            rhythms=tried[np.argsort(-volumes, kind="stable")],
+            loss=error,
+            is_settled=error <= NEGLIGIBLE_ERROR * total or self.loss - error <= MIN_GAIN * error,
+        )
+
+
 def demand_patterns(
     points: DataFrame, grid: Grid = CITY_GRID, patterns: int = 4, seed: int = 0
 ) -> DataFrame:
@@ -39,9 +68,10 @@ def demand_patterns(
     spark, plane = points.sparkSession, grid.flat.lattice
     counts = time_profiles(count_cells(points, grid.over(HOUR_OF_WEEK)), HOUR_OF_WEEK.size)
     squares = Observations(counts.selectExpr("cx", "cy", "counts AS features", "1 AS weight"))
-    rhythms = _fit_rhythms(squares, patterns, seed)
-    if rhythms is None:
+    if squares.rows.isEmpty():
         return empty_table(spark, LOADING_SCHEMA)
+    starts = np.random.default_rng(seed).random((RESTARTS, patterns, HOUR_OF_WEEK.size))
+    rhythms = squares.best_fit([Factorisation(_as_shares(start)) for start in starts]).rhythms
     loadings = per_vector(lambda x: _loadings(rhythms, x).tolist(), "array<double>")
     maps = (
         all_cells(spark, plane)
@@ -57,45 +87,10 @@ def demand_patterns(
     return maps.unionByName(weeks.withColumn("axis", F.lit("week_hour")))
 
 
-def _fit_rhythms(squares: Observations, patterns: int, seed: int) -> np.ndarray | None:
-    """One rhythm per row, ordered by the pickups that it accounts for; None without data."""
-    sum_of_squares = F.expr("aggregate(features, 0D, (total, count) -> total + count * count)")
-    counts, weights = squares.sample(SAMPLE_SIZE, seed, importance=sum_of_squares)
-    if not len(counts):
-        return None
-    starts = np.random.default_rng(seed).random((RESTARTS, patterns, counts.shape[1]))
-    fits = (_converge(start, lambda r: _fit_sums(r, counts, weights), 1e-4) for start in starts)
-    best, _, _ = min(fits, key=lambda fit: fit[2])
-    rhythms, volumes, _ = _converge(best, lambda r: squares.total(partial(_fit_sums, r)), 5e-3)
-    return rhythms[np.argsort(-volumes, kind="stable")]
-
-
-def _converge(
-    proposal: np.ndarray, sums_of: Callable[[np.ndarray], np.ndarray], min_gain: float
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """Alternate until the error stops falling: the rhythms, their total loadings and that error."""
-    patterns, earlier = len(proposal), np.inf
-    for _ in range(MAX_STEPS):
-        # A pattern that has fallen out of use gets a flat rhythm, from which it may come back.
-        rhythms = np.where(proposal.any(axis=1, keepdims=True), proposal, 1.0)
-        rhythms /= rhythms.sum(axis=1, keepdims=True)
-        (total,), volumes, gram, cross = np.split(
-            sums_of(rhythms), np.cumsum([1, patterns, patterns**2])
-        )
-        gram, cross = gram.reshape(patterns, -1), cross.reshape(patterns, -1)
-        error = total - np.sum(rhythms * (2 * cross - gram @ rhythms))
-        if error <= NEGLIGIBLE_ERROR * total or earlier - error <= min_gain * error:
-            break
-        proposal, earlier = _solve_non_negative(gram, cross.T).T, error
-    return rhythms, volumes, error
-
-
-def _fit_sums(rhythms: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The sum of squares, the total loadings, and the normal equations for better rhythms."""
-    loadings = _loadings(rhythms, counts)
-    weighted = loadings.T * weights
-    parts = [weights @ (counts**2).sum(axis=1), weighted.sum(axis=1), weighted @ loadings]
-    return np.concatenate([*parts, weighted @ counts], axis=None)
+def _as_shares(rhythms: np.ndarray) -> np.ndarray:
+    """A pattern that has fallen out of use gets a flat rhythm, from which it may come back."""
+    used = np.where(rhythms.any(axis=1, keepdims=True), rhythms, 1.0)
+    return used / used.sum(axis=1, keepdims=True)
 
 
 def _loadings(rhythms: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ def pickup_centres(points: DataFrame, k: int = 20, max_shift: float = 0.001) ->
 
     ``n`` and ``cost`` are exact, and each centre is within ``max_shift`` of its points' mean.
     """
-    fit = fit_kmeans(_positions(points), k, sample_size=16_384, max_shift=max_shift, min_gain=1e-3)
+    fit = fit_kmeans(_positions(points), k, restarts=8, max_shift=max_shift, min_gain=1e-3)
     if fit is None:
         return empty_table(points.sparkSession, CENTRE_SCHEMA)
     columns = [np.arange(len(fit.centres)), *fit.centres.T, fit.weights, fit.costs]

@@ -34,7 +34,7 @@ def rhythm_groups(
             "1 AS weight",
         )
     )
-    fit = fit_kmeans(squares, groups, sample_size=1_024)
+    fit = fit_kmeans(squares, groups, restarts=32)
     if fit is None:
         return empty_table(points.sparkSession, GROUP_SCHEMA)
 

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from hotcells.models import forecast, kmeans, outlook, patterns, places, rhythms
+from hotcells.models import forecast, kmeans, observations, outlook, patterns, places, rhythms
 from hotcells.models.observations import Observations
 from hotcells.plans import learning
 from hotcells.plans.inputs import read_points
@@ -28,6 +28,21 @@ def weekly_points(spark, counts):
     return frame(spark, rows, f"ts timestamp_ntz, {POSITION_SCHEMA}")
 
 
+def lowest_cost(vectors, k, starts=20):
+    """The best of many plain k-means runs on one machine."""
+    random, costs = np.random.default_rng(0), []
+    for _ in range(starts):
+        centres = vectors[random.integers(len(vectors), size=1)]
+        while len(centres) < k:
+            gaps = ((vectors[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+            centres = np.vstack([centres, random.choice(vectors, p=gaps / gaps.sum())])
+        for _ in range(30):
+            labels = ((centres**2).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
+            centres = np.array([vectors[labels == own].mean(axis=0) for own in np.unique(labels)])
+        costs.append(((vectors[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum())
+    return min(costs)
+
+
 def test_centres_describe_their_own_pickups(spark, data_dir):
     positions = brute_force.pickups(data_dir)[["lon", "lat"]].to_numpy()
     rows = rows_of(learning.pickup_centres(spark, data_dir))
@@ -39,6 +54,7 @@ def test_centres_describe_their_own_pickups(spark, data_dir):
         assert 0 < n == own.sum()
         assert cost == pytest.approx(distances[own, number].sum())
         assert np.hypot(*(positions[own].mean(axis=0) - (lon, lat))) <= 0.001
+    assert sum(row[-1] for row in rows) <= 1.2 * lowest_cost(positions, 20)
 
 
 def test_centres_find_lone_pickups_beside_a_crowd(spark):
@@ -65,11 +81,33 @@ def test_few_positions_give_one_centre_each_and_no_mixture(spark):
     assert places.pickup_mixture(points).isEmpty()
 
 
+def values_on_a_line(spark, weights):
+    rows = [([float(value)], weight) for value, weight in weights.items()]
+    return Observations(frame(spark, rows, "features array<double>, weight int"))
+
+
 def test_a_centre_without_rows_is_placed_anew(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_starting_centres", lambda *_: np.array([[0.0], [500.0], [900.0]]))
-    rows = [([float(value)], 1) for value in (0, 1, 10, 11, 20, 21)]
-    data = Observations(frame(spark, rows, "features array<double>, weight int"))
-    assert kmeans.fit_kmeans(data, 3, sample_size=64).centres.ravel().tolist() == [0.5, 10.5, 20.5]
+    spread_centres, stray = kmeans.spread_centres, np.array([[0.0], [500.0], [900.0]])
+
+    def start_astray(data, starts, k, seed):
+        return spread_centres(data, [start if len(start) else stray for start in starts], k, seed)
+
+    monkeypatch.setattr(kmeans, "spread_centres", start_astray)
+    data = values_on_a_line(spark, dict.fromkeys((0, 1, 10, 11, 20, 21), 1))
+    assert kmeans.fit_kmeans(data, 3, restarts=4).centres.ravel().tolist() == [0.5, 10.5, 20.5]
+
+
+def test_draws_follow_weight_times_appeal(spark):
+    data = values_on_a_line(spark, {0: 50, 1: 6, 2: 1})
+    drawn = data.draw([lambda vectors: vectors[:, 0]] * 400, seed=0)
+    shares = np.bincount(np.concatenate(list(drawn.values())).astype(int)) / 400
+    assert shares[0] == 0 and shares[1:] == pytest.approx([0.75, 0.25], abs=0.07)
+
+
+def test_running_out_of_passes_is_reported(spark, monkeypatch):
+    monkeypatch.setattr(observations, "MAX_PASSES", 1)
+    with pytest.warns(observations.NotSettled):
+        kmeans.fit_kmeans(values_on_a_line(spark, {0: 1, 1: 1, 9: 1}), 2, restarts=2)
 
 
 def log_density(positions, mean, covariance):
@@ -105,6 +143,7 @@ def test_rhythm_groups_are_settled_and_numbered_by_first_square(spark, data_dir)
     distances = np.linalg.norm(profiles[:, None] - means, axis=2)
     assert [row[5] for row in rows] == pytest.approx(distances[np.arange(len(rows)), groups])
     assert np.mean(distances.argmin(axis=1) == groups) >= 0.97
+    assert sum(row[5] ** 2 for row in rows) <= 1.1 * lowest_cost(profiles, 4, starts=200)
 
 
 def test_equal_profiles_share_a_group(spark):
