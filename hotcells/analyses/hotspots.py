@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.functions.geometry import square_edge, square_index
-from hotcells.functions.parsing import parse_cents, parse_code, parse_number
+from hotcells.functions.parsing import parse_amount, parse_code, parse_number
 from hotcells.functions.statistics import HOT_Z
 from hotcells.grid import CITY_GRID, DAY_OF_MONTH, Grid
 from hotcells.lattice import Lattice
@@ -26,6 +26,7 @@ from hotcells.operators.scoring import (
     observed_scores,
     sparse_scores,
     top_cells,
+    top_cells_each,
     top_scores,
 )
 from hotcells.runtime import checkpoint
@@ -107,7 +108,7 @@ def saved_grid_hotspots(points: DataFrame, saved: DataFrame, default_k: int = TO
         .withColumn("top_k", F.expr(f"coalesce(top_k, {default_k:d})"))
         .where("top_k > 0")
     )
-    by = ["grid_id", "nx", "ny"]
+    by = ["grid_id", "nx", "ny", "top_k"]
     cube = checkpoint(
         BoxJoin(grids, plane())
         .pairs(points.selectExpr("lon", "lat", f"{DAY_OF_MONTH.position} AS t"))
@@ -119,19 +120,14 @@ def saved_grid_hotspots(points: DataFrame, saved: DataFrame, default_k: int = TO
         )
         .agg(F.expr("sum(copies) AS n"))
     )
-    largest_k = grids.agg(F.max("top_k")).first()[0] or default_k
-    top = top_cells(cube, Lattice((*SAVED_SQUARES.axes, DAY_OF_MONTH)), largest_k, by)
-    return (
-        top.join(grids, by)
-        .where("rank < top_k")
-        .select(
-            "grid_id",
-            "rank",
-            square_edge("cy", "y1", "cell_size").alias("lat"),
-            square_edge("cx", "x1", "cell_size").alias("lon"),
-            F.expr("t - 1 AS day"),
-            "z",
-        )
+    top = top_cells_each(cube, Lattice((*SAVED_SQUARES.axes, DAY_OF_MONTH)), "top_k", by)
+    return top.join(grids, by).select(
+        "grid_id",
+        "rank",
+        square_edge("cy", "y1", "cell_size").alias("lat"),
+        square_edge("cx", "x1", "cell_size").alias("lon"),
+        F.expr("t - 1 AS day"),
+        "z",
     )
 
 
@@ -150,11 +146,11 @@ def preview_hotspots(
 def revenue_hotspots(points: DataFrame, grid: Grid = CITY_GRID, k: int = TOP_K) -> DataFrame:
     """The top ``k`` cells by money taken, summed in exact cents."""
     lattice = grid.lattice
-    cents = F.coalesce(F.sum(parse_cents("total_amount")), F.lit(0)).alias("n")
-    cube = checkpoint(assign_cells(points, grid).groupBy(*lattice.keys).agg(cents))
+    money = F.sum(F.coalesce(parse_amount("total_amount"), F.lit(0))).alias("n")
+    cube = checkpoint(assign_cells(points, grid).groupBy(*lattice.keys).agg(money))
     # Refunds can push a block below an empty one, so every cell has to be scored.
     return top_scores(dense_scores(cube, lattice), lattice, k).selectExpr(
-        "rank", *lattice.keys, "double(n) / 100 AS revenue", "double(s) / 100 AS block_revenue", "z"
+        "rank", *lattice.keys, "double(n) AS revenue", "double(s) AS block_revenue", "z"
     )
 
 

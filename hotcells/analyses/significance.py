@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +17,17 @@ from hotcells.operators.ranking import with_running_total
 from hotcells.operators.scoring import dense_scores
 from hotcells.runtime import checkpoint
 
-# Below this many cells a draw shuffles them all; above it, repeats are rare enough to be skipped.
-SHUFFLE_ALL_BELOW = 512
-
 
 def significant_cells(
     cube: DataFrame, lattice: Lattice, confidences: Sequence[int] = (90, 95, 99)
 ) -> DataFrame:
     """The hot and cold cells that pass Benjamini-Hochberg, each with its highest ``confidence``."""
     rates = {level: double((100 - level) / 100) for level in sorted(confidences, reverse=True)}
+    # The exact p is costly, so it is computed only for the scores that come close to passing.
+    near_enough = NormalDist().inv_cdf((100 + min(confidences)) / 200) - 1e-6
     candidates = checkpoint(
         dense_scores(cube, lattice)
+        .where(F.abs("z") >= near_enough)
         .select(*lattice.keys, "z", (2 * normal_upper_tail("abs(z)")).alias("p"))
         .where(f"p <= {rates[min(rates)]}")
     )
@@ -103,16 +104,16 @@ def _stand_in_corrections(picks: DataFrame) -> DataFrame:
 
 
 def _random_cells(spark: SparkSession, lattice: Lattice, draws: int, seed: int) -> DataFrame:
-    """Per ``draw``, as many different cells as the largest block has, each in its ``place``."""
-    size, wanted = lattice.size, 3 ** len(lattice.axes)
-    chance = f"xxhash64({seed:d}, id, i)"
-    if size < SHUFFLE_ALL_BELOW:
-        ids = f"sort_array(transform(sequence(0L, {size - 1}), i -> struct({chance}, i AS i))).i"
-    else:
-        ids = f"array_distinct(transform(sequence(1, {2 * wanted}), i -> pmod({chance}, {size})))"
-    return spark.range(draws).selectExpr(
-        "id AS draw", f"posexplode(slice({ids}, 1, {wanted})) AS (place, cell_id)"
-    )
+    """Per ``draw``, as many different cells as the largest block has, each in its ``place``.
+
+    Each pick is a position among the cells that are left, moved past those already taken.
+    """
+    wanted = min(3 ** len(lattice.axes), lattice.size)
+    position = f"pmod(xxhash64({seed:d}, id, i), {lattice.size} - i)"
+    pick = f"aggregate(sort_array(taken), {position}, (cell, other) -> cell + int(other <= cell))"
+    ids = f"""aggregate(sequence(0, {wanted - 1}), CAST(array() AS array<bigint>),
+        (taken, i) -> array_append(taken, {pick}))"""
+    return spark.range(draws).selectExpr("id AS draw", f"posexplode({ids}) AS (place, cell_id)")
 
 
 def _sum_of_first(count: str) -> str:

@@ -35,12 +35,16 @@ def parse_number(column: str) -> Column:
     return F.expr(f"nullif(nullif({value}, double('inf')), double('-inf'))")
 
 
-def parse_cents(column: str) -> Column:
-    """An amount below 10^24 in exact cents, rounded from the written digits, halves away from 0."""
-    size = F.abs(parse_number(column))
-    cents = F.expr(f"try_cast({identifier(column)} AS decimal(26, 2)) * 100")
+def parse_amount(column: str) -> Column:
+    """Money as an exact decimal, rounded to cents from the written digits, halves away from 0.
+
+    A valid amount of 10^36 or more fits no decimal. It fails the job rather than be left out.
+    """
+    size, text = F.abs(parse_number(column)), identifier(column)
+    too_large = f"raise_error(concat('an amount is too large to add up exactly: ', {text}))"
+    amount = F.expr(f"coalesce(try_cast({text} AS decimal(38, 2)), {too_large})")
     # Rescaling a decimal such as 1e-999999999 would take for ever, so specks never get that far.
-    return F.when(size >= 0.001, cents).when(size.isNotNull(), 0).cast("decimal(26, 0)")
+    return F.when(size >= 0.001, amount).when(size.isNotNull(), 0)
 
 
 def spells_nan(column: str) -> Column:

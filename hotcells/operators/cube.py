@@ -79,11 +79,11 @@ def moments(cube: DataFrame, lattice: Lattice, by: Sequence[str] = ()) -> DataFr
 def totals(cube: DataFrame) -> DataFrame:
     """One row: the sum of the counts, the exact sum of their squares and the occupied cells.
 
-    ``sum_squares`` is null once it outgrows a bigint; :func:`moments` does not depend on it.
+    ``sum_squares`` is a decimal, since one cell of 3 billion points would overflow a bigint.
     """
-    square = "CAST(n AS decimal(18, 0)) * CAST(n AS decimal(18, 0))"
+    square = "CAST(n AS decimal(19, 0)) * CAST(n AS decimal(19, 0))"
     return cube.selectExpr(
         "coalesce(sum(n), 0) AS pickups",
-        f"try_cast(coalesce(sum({square}), 0) AS bigint) AS sum_squares",
+        f"coalesce(sum({square}), 0) AS sum_squares",
         "count_if(n > 0) AS occupied",
     )

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.lattice import Lattice
@@ -23,7 +23,6 @@ Kernel = Mapping[str, Sequence[int]]
 
 TILE_WIDTH_IN_REACHES = 16
 CELLS_PER_TASK = 8_000_000
-MAX_TASKS_PER_CORE = 8
 
 
 def box(**radii: int) -> Kernel:
@@ -121,7 +120,7 @@ def neighbourhood_sums(
     tiling = Tiling({name: TILE_WIDTH_IN_REACHES * max(reach[name], 1) for name in clipped}, reach)
     sums = (
         tiling.assign(cube.select(*by, *lattice.keys, "n"))
-        .repartition(_task_count(cube.sparkSession, lattice), *by, *tiling.keys)
+        .repartition(_task_count(cube, lattice, by, kernel), *by, *tiling.keys)
         .selectExpr("*", "n AS s")
     )
     is_wide = math.prod(map(len, kernel.values())) > 27
@@ -153,8 +152,13 @@ def _reach(weights: Sequence[int]) -> int:
     return len(weights) // 2
 
 
-def _task_count(spark: SparkSession, lattice: Lattice) -> int:
-    """Adaptive execution sizes tasks by the bytes shuffled and cannot see the fan-out to come."""
-    cores = core_count(spark)
-    waves = math.ceil(lattice.size / (cores * CELLS_PER_TASK)) if lattice.is_fixed else 1
-    return cores * min(waves, MAX_TASKS_PER_CORE)
+def _task_count(cube: DataFrame, lattice: Lattice, by: Sequence[str], kernel: Kernel) -> int:
+    """Adaptive execution sizes tasks by the bytes shuffled and cannot see the fan-out to come.
+
+    The cube is counted, unless the size of its lattice shows that one task per core will do.
+    """
+    cores = core_count(cube.sparkSession)
+    cells = lattice.size if lattice.is_fixed and not by else math.inf
+    if cells > cores * CELLS_PER_TASK:
+        cells = min(cells, cube.count() * math.prod(map(len, kernel.values())))
+    return max(cores, math.ceil(cells / CELLS_PER_TASK))

@@ -14,6 +14,9 @@ Order = Sequence[Column | str]
 
 ROW_ID = "monotonically_increasing_id()"
 
+# Spark's default for the largest rank limit that it applies in each task, ahead of the shuffle.
+LONGEST_EARLY_CUT = 1_000
+
 
 def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 0.
@@ -21,14 +24,28 @@ def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> Data
     Each task keeps its own best ``k`` of a group before anything is shuffled. Without groups, the
     result is sorted.
     """
-    if not by:
-        # A sorted limit yields a single partition, whose row ids count from 0.
-        return rows.orderBy(*order).limit(k).selectExpr("*", f"int({ROW_ID}) AS rank")
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    if not by:
+        # The window sees only the k rows that the limit leaves.
+        return rows.orderBy(*order).limit(k).withColumn("rank", place - 1)
     first = rows.withColumn("rank", place).where(f"rank <= {k:d}")
     return first.withColumn("rank", F.expr("rank - 1"))
 
 
+def top_k_each(rows: DataFrame, order: Order, k: str, by: Sequence[str]) -> DataFrame:
+    """Like :func:`top_k`, for stored rows in a strict order, with a group's own ``k`` in a column.
+
+    Groups with a ``k`` too large to cut before the shuffle are ranked by a distributed sort, and
+    the others do not notice them.
+    """
+    is_short = F.col(k) <= LONGEST_EARLY_CUT
+    ranked = top_k(rows.where(is_short), order, LONGEST_EARLY_CUT, by)
+    if not (long := rows.where(~is_short)).isEmpty():
+        counted = with_running_total(long.selectExpr("*", "1 AS one"), order, "one", by)
+        ranked = ranked.unionByName(counted.selectExpr(*rows.columns, "int(running - 1) AS rank"))
+    return ranked.where(f"rank < {k}")
+
+
 def with_rank(rows: DataFrame, order: Order) -> DataFrame:
     """Sort all rows and number them from 0, as the bigint ``rank``.
 

@@ -16,7 +16,8 @@ from hotcells.lattice import Lattice
 from hotcells.operators.columns import with_summary
 from hotcells.operators.cube import all_cells, moments, with_all_cells
 from hotcells.operators.neighbourhood import Kernel, block, neighbourhood_sums, total_weight
-from hotcells.operators.ranking import Order, top_k
+from hotcells.operators.ranking import Order, top_k, top_k_each
+from hotcells.runtime import stored
 
 
 def sparse_scores(
@@ -93,14 +94,21 @@ def top_cells(cube: DataFrame, lattice: Lattice, k: int, by: Sequence[str] = ())
     return top_scores(scores, lattice, k, by)
 
 
-def _rim_cells(groups: DataFrame, lattice: Lattice, k: int) -> DataFrame:
+def top_cells_each(cube: DataFrame, lattice: Lattice, k: str, by: Sequence[str]) -> DataFrame:
+    """Like :func:`top_cells`, where each group has its own ``k`` in one of the ``by`` columns."""
+    rims = _rim_cells(cube.select(*by).distinct(), lattice, k)
+    scores = stored(sparse_scores(cube, lattice, by, also=rims))
+    return top_k_each(scores.where("z IS NOT NULL"), hottest_first(lattice), k, by)
+
+
+def _rim_cells(groups: DataFrame, lattice: Lattice, k: int | str) -> DataFrame:
     """The only cells that can rank in the top ``k`` with nothing in their neighbourhood.
 
     Such a cell scores lower the more neighbours it has, and counts only raise a score. The cells
     on the lattice's edges have the fewest neighbours, so if one edge has ``k`` cells, no empty
     neighbourhood off the edges can compete. Otherwise all cells are candidates.
     """
-    edges_too_short = " AND ".join(f"{axis.size} < {k:d}" for axis in lattice.axes)
+    edges_too_short = " AND ".join(f"{axis.size} < {k}" for axis in lattice.axes)
     at_ends = "true"
     for axis in lattice.axes:
         ends = f"{axis.first}, {axis.last}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hotcells.analyses import profiling
 from hotcells.grid import CITY_GRID
@@ -127,7 +128,9 @@ GI_STAR_SCORES_SQL = f"WITH {sql.SCORES} SELECT cx, cy, t, n, s, w, z FROM score
 
 def cube_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, totals, mean and standard deviation of the cube, empty cells included."""
-    return profiling.cube_stats(city_cube(spark, data_dir))
+    overflow = "raise_error('sum_squares does not fit a bigint; cube_totals gives it exactly')"
+    as_bigint = F.expr(f"coalesce(try_cast(sum_squares AS bigint), {overflow})")
+    return profiling.cube_stats(city_cube(spark, data_dir)).withColumn("sum_squares", as_bigint)
 
 
 CUBE_STATS_SQL = f"""
@@ -143,7 +146,8 @@ def cube_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.totals(cube.count_cells(read_points(spark, data_dir)))
 
 
-CUBE_TOTALS_SQL = f"SELECT pickups, sum_squares, occupied FROM ({CUBE_STATS_SQL})"
+CUBE_TOTALS_SQL = f"""
+SELECT pickups, sum_squares::DECIMAL(38, 0) AS sum_squares, occupied FROM ({CUBE_STATS_SQL})"""
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

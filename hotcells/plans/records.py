@@ -21,11 +21,13 @@ from hotcells.sources.trip_csv import read_trip_csv
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips as a CSV reader sees them: every field as text, under its header name."""
-    exported = export_csv(read_trips(spark, data_dir).drop("received_at"))
-    return read_trip_csv(spark, exported, multiline=True)
+    return read_trip_csv(spark, export_csv(read_trips(spark, data_dir)), multiline=True)
 
 
-CSV_SCAN_SQL = "SELECT nullif(COLUMNS(* EXCLUDE (received_at))::VARCHAR, '') FROM trips"
+CSV_SCAN_SQL = """
+SELECT nullif(COLUMNS(* EXCLUDE (received_at))::VARCHAR, ''),
+       strftime(received_at, '%Y-%m-%d %H:%M:%S.%f') AS received_at
+FROM trips"""
 
 
 def project_pickups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ FEED_TYPES = {
 }
 
 
-def read_trip_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_trip_csv(spark: SparkSession, path: str | list[str], multiline: bool = False) -> DataFrame:
     """Read files of one layout, with every column as text under its header name.
 
     A file whose header disagrees with the others fails the read instead of being bound by
@@ -34,10 +34,12 @@ def read_trip_csv(spark: SparkSession, path: str, multiline: bool = False) -> Da
     return spark.read.csv(path, enforceSchema=False, multiLine=multiline, **DIALECT)
 
 
-def read_records(spark: SparkSession, path: str, file_format: TripFormat = "csv") -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str | list[str], file_format: TripFormat = "csv"
+) -> DataFrame:
     """Trips or fixes in any supported format, with the feed's own fields typed where present."""
     if file_format == "parquet":
-        return spark.read.parquet(path)
+        return spark.read.load(path, "parquet")
     records = read_trip_csv(spark, path, multiline=file_format == "multiline-csv")
     present = [name for name in FEED_TYPES if name in records.columns]
     return records.withColumns({name: F.col(name).cast(FEED_TYPES[name]) for name in present})
@@ -45,7 +47,7 @@ def read_records(spark: SparkSession, path: str, file_format: TripFormat = "csv"
 
 def write_trip_csv(trips: DataFrame, path: str) -> None:
     """Export trips to a new folder, leaving every value as it is, padding included."""
-    trips.write.csv(
+    trips.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
         path,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

@@ -9,9 +9,11 @@ from itertools import product
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
+from hotcells.analyses.hotspots import revenue_hotspots
 from hotcells.functions.clock import as_instant, as_wall_clock, epoch_second
-from hotcells.functions.parsing import parse_cents, parse_number, parse_time
+from hotcells.functions.parsing import parse_amount, parse_number, parse_time
 from hotcells.operators.points import PointColumns, classify_records, valid_points
 from hotcells.runtime import session_settings
 from tests.samples import TRIP_SCHEMA, at, frame, rows_of, trip
@@ -80,7 +82,17 @@ def test_cents_come_from_the_written_digits(spark):
         },
         **{"1e-999999999": 0, "1e20": 10**22, "5,25": None, "NaN": None, None: None},
     }
-    assert parsed(spark, parse_cents, cents) == cents
+    cents |= {"1e24": 10**26, "-9e35": -9 * 10**37}
+    amounts = parsed(spark, parse_amount, cents)
+    assert {text: amount and amount * 100 for text, amount in amounts.items()} == cents
+
+
+def test_a_valid_amount_is_never_left_out(spark):
+    rows = [(*trip(1, "2015-01-05"), "1e24"), (*trip(2, "2015-01-20"), "5")]
+    points = valid_points(frame(spark, rows, f"{TRIP_SCHEMA}, total_amount string"))
+    assert revenue_hotspots(points, k=1).first().block_revenue == 1e24
+    with pytest.raises(PySparkException, match="too large"):
+        parsed(spark, parse_amount, ["1e36"])
 
 
 def test_records_are_ok_outside_or_malformed(spark):

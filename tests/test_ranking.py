@@ -25,6 +25,12 @@ def test_rank_is_the_position_in_the_global_order(spark):
     assert rows_of(ranked, "rank", "id") == [(rank, row[0]) for rank, row in enumerate(expected)]
 
 
+@pytest.mark.parametrize(("rows", "k"), [(20, 50), (10**6, 10**6)])
+def test_top_k_of_a_table_known_to_be_short(spark, rows, k):
+    top = top_k(spark.range(rows).selectExpr("id", f"id * 7 % {rows} AS h"), ["h"], k)
+    assert top.where("rank = h").count() == rows
+
+
 def test_top_k_per_group(spark):
     top = top_k(frame(spark, ROWS, SCHEMA), ["value", "id"], 3, by=["team"]).collect()
     for team in ("big", "small", None):

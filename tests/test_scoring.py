@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from hotcells import hotspots
 from hotcells.grid import CITY_GRID
 from hotcells.lattice import Axis, Lattice
 from hotcells.operators.cube import moments, totals
 from hotcells.operators.neighbourhood import pyramid
-from hotcells.operators.scoring import dense_scores, sparse_scores, top_cells, top_scores
-from hotcells.plans import reports
+from hotcells.operators.scoring import (
+    dense_scores,
+    sparse_scores,
+    top_cells,
+    top_cells_each,
+    top_scores,
+)
+from hotcells.plans import cubes, reports
 from hotcells.plans.inputs import read_points
 from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
@@ -108,12 +115,40 @@ def test_huge_counts_and_lattices_do_not_overflow(spark):
     lattice = Lattice((Axis("cx", 55_000), Axis("cy", 40_000), Axis("t", 2_160)))
     cube = frame(spark, [(9, 9, 9, 10**12)], "cx int, cy int, t int, n bigint")
     assert moments(cube, lattice).first().sd == pytest.approx(10**12 / lattice.size**0.5)
-    assert tuple(totals(cube).first()) == (10**12, None, 1)
+    assert tuple(totals(cube).first()) == (10**12, 10**24, 1)
     top = rows_of(top_cells(cube, lattice, 30), "rank", "w", "z")
     assert top[0] == (0, 27, pytest.approx((lattice.size / 27) ** 0.5))
     assert [w for _, w, _ in top[27:]] == [8, 8, 8]
 
 
+def test_cube_stats_refuse_a_sum_of_squares_beyond_their_column(spark, monkeypatch):
+    cube = frame(spark, [(9, 9, 9, 4 * 10**9)], "cx int, cy int, t int, n bigint")
+    monkeypatch.setattr(cubes, "city_cube", lambda *_: cube)
+    assert cubes.row_counts(spark, "").collect() == [(4 * 10**9, 27)]
+    with pytest.raises(PySparkException, match="does not fit a bigint"):
+        cubes.cube_stats(spark, "").collect()
+
+
+def test_each_group_gets_its_own_number_of_top_cells(spark, many_partitions):
+    counts = skewed_counts((14, 13, 9), seed=2, occupied=0.01)
+    cube, lattice = cube_of(spark, counts), lattice_of(counts.shape)
+    groups = cube.selectExpr("*", "explode(array(3, 1500, 2000000000)) AS k")
+    top = top_cells_each(groups, lattice, "k", by=["k"])
+    everything = rows_of(top_cells(cube, lattice, lattice.size), "rank", *lattice.keys)
+    assert rows_of(top, "k", "rank", *lattice.keys) == [
+        (k, *row) for k in (3, 1_500, 2_000_000_000) for row in everything[:k]
+    ]
+
+
+def test_one_long_ranking_does_not_list_the_empty_cells_of_another(spark):
+    """The second lattice has 10^13 cells."""
+    lattice = Lattice((Axis("cx", "nx"), Axis("cy", "nx"), Axis("t", "nx")))
+    rows = [(5_000_000, 4, 1, 1, 1, 7), (2, 22_000, 5, 5, 5, 7)]
+    groups = frame(spark, rows, "k int, nx int, cx int, cy int, t int, n bigint")
+    top = top_cells_each(groups, lattice, "k", by=["k", "nx"])
+    assert rows_of(top.groupBy("nx").count()) == [(4, 64), (22_000, 2)]
+
+
 def test_hotspots_by_join_equal_the_join_report(spark, data_dirs):
     top = hotspots(read_points(spark, data_dirs["awkward"]), counting="join", day_base=1)
     assert_same_rows(top, run_sql(reports.HOTSPOTS_JOIN_SQL, data_dirs["awkward"]))
