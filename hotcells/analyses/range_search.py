@@ -1,85 +1,128 @@
-"""Answering a large batch of space-time range searches in one job.
+"""Answering a large batch of saved space-time searches in one job.
 
-Both the points and the searches grow, so the number of pairs has to be kept down from both sides.
-Equal searches are answered once. Points are counted per position and second, and again per position
-and hour; a long search takes its whole hours from the latter and only its two ends from the former.
-The rows of a taxi stand that a search meets are then bounded, however many trips leave from it.
+Both the points and the searches grow, so searches must not be paired with their points. Equal
+searches are answered once, from a pyramid of tiles that they descend together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.functions.clock import at_epoch_second, epoch_second, next_whole_second
 from hotcells.functions.geometry import BOUNDS, is_rectangle
-from hotcells.operators.box_join import BoxJoin, Span, plane
+from hotcells.operators.lookup import look_up
+from hotcells.operators.pyramid import TilePyramid
+from hotcells.operators.ranking import top_k
 from hotcells.runtime import checkpoint, stored
 
-HOUR = 3_600
-LONG_SEARCH = 4 * HOUR
-
-# Stands in for an open end: a whole number of hours beyond any timestamp.
-FOR_EVER = HOUR * 10**12
+# Stands in for an open end: a second beyond any timestamp.
+FOR_EVER = 10**15
 
-SEARCH = [*BOUNDS, "start", "stop"]
+PERIOD = ["start", "stop"]
 
 
 def window_counts(points: DataFrame, windows: DataFrame) -> DataFrame:
     """Each window's number of points and their first and last time, which are in whole seconds.
 
-    A period includes ``from_ts`` but not ``to_ts``, and null leaves it open.
+    A period includes ``from_ts`` but not ``to_ts``, and null leaves it open. The inside of a window
+    is added up from whole tiles, and single points are visited only along its border.
     """
-    timed = windows.withColumns(
-        {
-            "start": F.coalesce(next_whole_second("from_ts"), F.lit(-FOR_EVER)),
-            "stop": F.coalesce(next_whole_second("to_ts"), F.lit(FOR_EVER)),
-        }
+    search = [*BOUNDS, *PERIOD]
+    timed = _with_period(windows)
+    searches = _distinct_searches(timed, search)
+    covers = TilePyramid(_distinct_points(points)).cover(searches)
+    totals = (
+        reduce(DataFrame.unionByName, covers)
+        .groupBy("search")
+        .agg(*map(F.expr, ["sum(n) n", "min(first_second) first", "max(last_second) last"]))
+    )
+    return look_up(timed, stored(searches.join(totals, "search")), search, "left").select(
+        "window_id",
+        F.expr("nvl(n, 0) AS n"),
+        at_epoch_second("first").alias("first_ts"),
+        at_epoch_second("last").alias("last_ts"),
     )
-    answerable = timed.where(is_rectangle() & F.expr("start < stop"))
-    searches = checkpoint(answerable.groupBy(*SEARCH).agg(F.expr("min(window_id) AS search")))
-    moment = ["lon", "lat", epoch_second("ts").alias("second")]
-    seconds = stored(points.groupBy(*moment).agg(F.expr("count(*) AS copies")))
-    by_second = seconds.selectExpr("*", "second AS last_second")
-    by_hour = (
-        seconds.groupBy("lon", "lat", F.expr(f"floor(second / {HOUR}) AS hour"))
-        .agg(*_merged("second"))
-        .drop("hour")
+
+
+def nearest_points(points: DataFrame, windows: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` points of each window's period that lie nearest to its centre, however far away.
+
+    Ties go to the earlier time, then to ``trip_id``, ``lon`` and ``lat``; repeats take a ``rank``
+    each. Windows that are no rectangles have no rows.
+    """
+    search = ["x", "y", *PERIOD]
+    centred = _with_period(windows.where(is_rectangle())).selectExpr(
+        "*", "(x1 + x2) / 2 AS x", "(y1 + y2) / 2 AS y"
     )
-    whole_hours, ends = _split_periods(searches)
-    matches = _matches(by_hour, whole_hours).unionByName(_matches(by_second, ends))
-    answers = searches.join(matches.groupBy("search").agg(*_merged("last_second")), "search")
-    return timed.join(answers, SEARCH, "left").select(
+    searches = _distinct_searches(centred, search)
+    pyramid = TilePyramid(_distinct_points(points, "trip_id"))
+    promising = pyramid.at_the_top(searches)
+    for level in pyramid.levels:
+        tiles = _promising_tiles(pyramid.children(promising, level), k)
+        promising = stored(tiles.selectExpr(*searches.columns, "tile AS parent"))
+
+    found = look_up(promising.withColumnRenamed("parent", "tile"), pyramid.points, ["tile"])
+    repeated = found.selectExpr(
+        "*", "(lon - x) * (lon - x) + (lat - y) * (lat - y) AS d2"
+    ).selectExpr("*", f"explode(sequence(1, least(n, {k:d})))")
+    nearest = top_k(repeated, ["d2", "second", "trip_id", "lon", "lat"], k, by=["search"])
+    return look_up(centred.select("window_id", *search), stored(nearest), search).select(
         "window_id",
-        F.expr("nvl(copies, 0) AS n"),
-        at_epoch_second("second").alias("first_ts"),
-        at_epoch_second("last_second").alias("last_ts"),
+        "rank",
+        "trip_id",
+        at_epoch_second("second").alias("ts"),
+        "lon",
+        "lat",
+        F.expr("sqrt(d2) AS distance"),
     )
 
 
-def _merged(last_second: str) -> list[Column]:
-    """Aggregates for a number of points, and the first and last second among them."""
-    return [
-        F.expr("sum(copies) AS copies"),
-        F.expr("min(second) AS second"),
-        F.expr(f"max({last_second}) AS last_second"),
-    ]
+def _promising_tiles(tiles: DataFrame, k: int) -> DataFrame:
+    """Drop the tiles whose best possible point is beaten by ``k`` points of other tiles.
 
+    A tile is sure of all its points if it lies within the period, and of one if it starts or ends
+    there. Comparing times as well as distances keeps a taxi stand down to its earliest tiles.
+    """
 
-def _split_periods(searches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The whole hours of long searches, and all that remains, as seconds ``low`` to ``high``."""
-    is_long = f"stop - start > {LONG_SEARCH}"
-    cut = searches.selectExpr(
-        "*",
-        f"IF({is_long}, start + pmod(-start, {HOUR}), stop) AS hours_start",
-        f"IF({is_long}, stop - pmod(stop, {HOUR}), stop) AS hours_stop",
+    def squared(gap: str) -> str:
+        dx, dy = gap.format("x", "west", "east"), gap.format("y", "south", "north")
+        return f"{dx} * {dx} + {dy} * {dy}"
+
+    nearest = squared("greatest({1} - {0}, {0} - {2}, 0D)")
+    farthest = squared("greatest({0} - {1}, {2} - {0})")
+    starts_within, ends_within = "start <= first_second", "last_second < stop"
+    by_worst = "PARTITION BY search ORDER BY worst"
+    return (
+        tiles.where("start <= last_second AND first_second < stop")
+        .selectExpr(
+            "*",
+            f"struct({nearest} AS d2, first_second AS second) AS best",
+            f"struct({farthest} AS d2, last_second AS second) AS worst",
+            f"IF({starts_within} AND {ends_within}, n, int({starts_within} OR {ends_within})) sure",
+        )
+        .selectExpr("*", f"sum(sure) OVER ({by_worst}) >= {k:d} AS is_enough")
+        .selectExpr("*", "min(IF(is_enough, worst, NULL)) OVER (PARTITION BY search) AS bound")
+        .where("bound IS NULL OR best <= bound")
     )
-    ends = "stack(2, start, hours_start - 1, hours_stop, stop - 1) AS (low, high)"
-    whole_hours = cut.selectExpr("search", *BOUNDS, "hours_start AS low", "hours_stop - 1 AS high")
-    remainders = cut.selectExpr("search", *BOUNDS, ends)
-    return whole_hours.where("low <= high"), remainders.where("low <= high")
 
 
-def _matches(counts: DataFrame, parts: DataFrame) -> DataFrame:
-    pairs = BoxJoin(parts, plane(), [Span("second", "low", "high")]).pairs(counts)
-    return pairs.select("search", "copies", "second", "last_second")
+def _with_period(windows: DataFrame) -> DataFrame:
+    return windows.select(
+        "window_id",
+        *BOUNDS,
+        F.coalesce(next_whole_second("from_ts"), F.lit(-FOR_EVER)).alias("start"),
+        F.coalesce(next_whole_second("to_ts"), F.lit(FOR_EVER)).alias("stop"),
+    )
+
+
+def _distinct_searches(windows: DataFrame, search: list[str]) -> DataFrame:
+    answerable = windows.where(is_rectangle() & F.expr("start < stop"))
+    return checkpoint(answerable.groupBy(*search).agg(F.expr("min(window_id) AS search")))
+
+
+def _distinct_points(points: DataFrame, *others: str) -> DataFrame:
+    moment = [epoch_second("ts").alias("second"), "lon", "lat", *others]
+    return stored(points.groupBy(*moment).agg(F.expr("count(*) AS n")))

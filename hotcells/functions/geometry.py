@@ -95,11 +95,11 @@ def covers(rising_edges: str, x: str, y: str) -> Column:
     )
 
 
-def z_order(x: str, y: str, bits: int) -> Column:
-    """Interleave the low bits of two bigints, so that near places mostly get near numbers."""
+def z_order(*values: str, bits: int) -> Column:
+    """Interleave the low bits of some bigints, so that near places mostly get near numbers."""
     moved = (
-        f"shiftleft({value} & {1 << bit}L, {bit + lane})"
+        f"shiftleft({value} & {1 << bit}L, {bit * (len(values) - 1) + lane})"
         for bit in range(bits)
-        for lane, value in enumerate((y, x))
+        for lane, value in enumerate(reversed(values))
     )
     return F.expr(" | ".join(moved))

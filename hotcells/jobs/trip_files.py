@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcells.functions.csv_fields import header_names, split_fields, unquote
-from hotcells.operators.lookup import broadcast_if_small
+from hotcells.operators.lookup import look_up
 from hotcells.operators.points import IS_POINT, PICKUP, PointColumns, parse_points
 from hotcells.runtime import checkpoint
 from hotcells.sources.folders import Folder
@@ -29,8 +29,7 @@ def bind_lines(lines: DataFrame, columns: PointColumns = PICKUP) -> DataFrame:
         .select("file_id", "header", F.when(F.array_min(places) > 0, places).alias("places"))
     )
     records = (
-        lines.where("line_no > 1 AND trim(line_text) != ''")
-        .join(broadcast_if_small(headers), "file_id", "left")
+        look_up(lines.where("line_no > 1 AND trim(line_text) != ''"), headers, ["file_id"], "left")
         .where("line_text IS DISTINCT FROM header")
         .withColumn("fields", split_fields(F.col("line_text")))
     )

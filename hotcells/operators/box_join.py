@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.functions.literals import double
-from hotcells.operators.lookup import row_bytes
-from hotcells.runtime import BROADCAST_LIMIT_BYTES
+from hotcells.operators.lookup import row_bytes, salted_join
+from hotcells.runtime import BROADCAST_LIMIT_BYTES, stored
 
 LEVEL_RATIO = 16
 FINEST_LEVEL = -2
@@ -25,6 +25,9 @@ FINEST_LEVEL = -2
 # Coordinates are clamped to this for tiling only, which lets a bound be infinite.
 FAR = 1e15
 
+# A stream's crowded tiles cannot be measured beforehand, so each of them gets so many lanes.
+STREAM_LANES = 16
+
 # One level per scale, which together say how large a box's tiles are.
 Tier = tuple[int, ...]
 
@@ -61,8 +64,8 @@ class BoxJoin:
 
     The lightest tiers are broadcast for as long as they fit ``broadcast_limit`` together. That
     takes in the rare huge boxes, whose few tiles would be the most crowded keys of a shuffle.
-    Heavier tiers are shuffled by tile, after equal points have been merged; adaptive execution
-    splits any tile that is crowded even then.
+    Heavier tiers are shuffled by tile, after equal points have been merged, and any tile that is
+    crowded even then is split over several tasks.
     """
 
     def __init__(
@@ -95,13 +98,11 @@ class BoxJoin:
         asking = points if is_merged else points.selectExpr("*", "1L AS copies")
         found = []
         if self.broadcast_tiers or keep_points or not self.shuffled_tiers:
-            entries = F.broadcast(self._entries(self.broadcast_tiers))
-            found.append(self._match(asking, entries, self.broadcast_tiers, keep_points))
+            found.append(self._match_by_broadcast(asking, keep_points))
         if self.shuffled_tiers:
             if not is_merged and not points.isStreaming:
-                asking = points.groupBy(*points.columns).agg(F.expr("count(*) AS copies"))
-            entries = self._entries(self.shuffled_tiers)
-            found.append(self._match(asking, entries, self.shuffled_tiers, keep_points=False))
+                asking = stored(points.groupBy(*points.columns).agg(F.expr("count(*) AS copies")))
+            found.append(self._match_by_shuffle(asking))
         return reduce(DataFrame.unionByName, found)
 
     def first_match(self, points: DataFrame, fields: Sequence[str], weight: str = "1") -> DataFrame:
@@ -137,13 +138,24 @@ class BoxJoin:
             .groupBy(*position)
             .agg(F.sum(hit["weight"]).alias("matches"), F.min(hit["fields"]).alias("first"))
         )
-        return points.join(found, position, "left").selectExpr(
+        return salted_join(points, found, position, "left").selectExpr(
             *points.columns, "nvl(matches, 0) AS matches", "first"
         )
 
-    def _match(
-        self, points: DataFrame, entries: DataFrame, tiers: list[Tier], keep_points: bool
-    ) -> DataFrame:
+    def _match_by_shuffle(self, points: DataFrame) -> DataFrame:
+        tiers = self.shuffled_tiers
+        probes, entries = self._probes(points, tiers), self._entries(tiers)
+        if points.isStreaming:
+            spread = probes.selectExpr("*", f"int(pmod(xxhash64(*), {STREAM_LANES})) AS lane")
+            copied = entries.selectExpr("*", f"explode(sequence(0, {STREAM_LANES - 1})) AS lane")
+            joined = spread.join(copied, [*self._keys, "lane"])
+        else:
+            joined = salted_join(probes, entries, self._keys)
+        return joined.where(self._holds()).select(*points.columns, *self._box_columns)
+
+    def _match_by_broadcast(self, points: DataFrame, keep_points: bool) -> DataFrame:
+        tiers = self.broadcast_tiers
+        entries = F.broadcast(self._entries(tiers))
         # A probe into a tier without boxes leaves a left join exactly once, as the bare point.
         vacant = (FINEST_LEVEL - 1,) * len(self._levels)
         probes = self._probes(points, [*tiers, vacant] if keep_points or not tiers else tiers)

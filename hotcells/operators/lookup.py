@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from hotcells.functions.literals import identifier
 from hotcells.operators.columns import unused_name
-from hotcells.runtime import BROADCAST_LIMIT_BYTES, checkpoint
+from hotcells.runtime import BROADCAST_LIMIT_BYTES
+from hotcells.sources.tables import small_table
 
 # What an entry of a broadcast hash table takes on top of its values.
 ENTRY_BYTES = 32
 
 # A key is split until no part of it holds more than one in so many of a table's rows.
 KEY_SHARES = 4096
+FEWEST_ROWS_PER_LANE = 16
 
 
 def row_bytes(columns: list[str]) -> Column:
@@ -58,14 +60,14 @@ def salted_join(
     """
     key, lanes, lane = (unused_name(name, rows, table) for name in ("key", "lanes", "lane"))
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
-    rows_per_lane = rows.count() // KEY_SHARES + 1
-    needed = rows.groupBy(key_hash.alias(key)).agg(
-        F.ceil(F.count("*") / rows_per_lane).cast("int").alias(lanes)
-    )
-    crowded = F.broadcast(checkpoint(needed.where(F.col(lanes) > 1)))
+    crowded = _lanes_by_hash(rows.select(key_hash.alias("hash")))
+    if not crowded:
+        return rows.join(table, list(keys), how)
+    columns = [list(crowded), list(crowded.values())]
+    lane_counts = F.broadcast(small_table(rows.sparkSession, columns, f"{key} long, {lanes} int"))
 
     def with_lane(side: DataFrame, choice: Column) -> DataFrame:
-        marked = side.withColumn(key, key_hash).join(crowded, key, "left")
+        marked = side.withColumn(key, key_hash).join(lane_counts, key, "left")
         return marked.withColumn(lane, choice).drop(key, lanes)
 
     lane_count = F.coalesce(lanes, F.lit(1))
@@ -75,6 +77,14 @@ def salted_join(
     return spread.join(copied, [*keys, lane], how).drop(lane)
 
 
+def _lanes_by_hash(hashes: DataFrame) -> dict[int, int]:
+    """The lanes of the keys that need several, from one pass that also counts all rows."""
+    largest = hashes.rollup("hash").count().orderBy(F.desc("count"), "hash").limit(KEY_SHARES + 1)
+    sizes = dict(largest.collect())
+    rows_per_lane = max(sizes.pop(None, 0) // KEY_SHARES + 1, FEWEST_ROWS_PER_LANE)
+    return {key: -(-size // rows_per_lane) for key, size in sizes.items() if size > rows_per_lane}
+
+
 def id_filter(
     wanted: DataFrame, key: str, limit: int = BROADCAST_LIMIT_BYTES
 ) -> Callable[[DataFrame], DataFrame]:

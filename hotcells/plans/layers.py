@@ -140,6 +140,25 @@ SELECT window_id, count(ts) AS n, min(ts) AS first_ts, max(ts) AS last_ts
 FROM search_windows LEFT JOIN matches USING (window_id) GROUP BY ALL"""
 
 
+def nearest_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each saved search, the ten pickups of its period that are nearest to its centre."""
+    windows = read_table(spark, data_dir, "search_windows")
+    return range_search.nearest_points(read_pickups(spark, data_dir), windows)
+
+
+NEAREST_PICKUPS_SQL = f"""
+WITH {sql.PICKUPS},
+centres AS (
+    SELECT *, (x1 + x2) / 2 AS x, (y1 + y2) / 2 AS y FROM search_windows WHERE {sql.IS_RECTANGLE}),
+candidates AS (
+    SELECT window_id, trip_id, ts, lon, lat, (lon - x) * (lon - x) + (lat - y) * (lat - y) AS d2
+    FROM centres JOIN pickups ON coalesce(from_ts <= ts, true) AND coalesce(ts < to_ts, true))
+SELECT window_id, (row_number() OVER nearest - 1)::INT AS rank, trip_id, ts, lon, lat,
+       sqrt(d2) AS distance
+FROM candidates WINDOW nearest AS (PARTITION BY window_id ORDER BY d2, ts, trip_id, lon, lat)
+QUALIFY rank < 10"""
+
+
 def district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups, area and density of each district polygon."""
     layer = read_table(spark, data_dir, "districts")

@@ -27,7 +27,7 @@ def write_clustered(points: DataFrame, path: str, row_group_bytes: int = ROW_GRO
     }
     placed = points.withColumns(steps).select(
         *points.columns,
-        z_order(*steps, CURVE_BITS).alias("curve"),
+        z_order(*steps, bits=CURVE_BITS).alias("curve"),
         F.spark_partition_id().alias("origin_partition"),
     )
     clustered = placed.repartitionByRange("curve", "origin_partition").sortWithinPartitions("curve")

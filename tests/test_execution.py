@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from hotcells.analyses.range_search import window_counts
 from hotcells.functions.clock import at_epoch_second
+from hotcells.operators.box_join import BoxJoin, plane
 from hotcells.operators.cube import build_cube, count_cells
+from hotcells.operators.lookup import look_up
 from hotcells.plans import cubes, layers, rectangles, reports, variants
 from hotcells.plans.inputs import read_points
 from hotcells.runtime import session_settings
@@ -32,6 +34,19 @@ def plan_of(spark, data_dirs, capsys):
     return explain
 
 
+@pytest.fixture
+def static_plans(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield
+
+
+def tasks_of(rows, condition):
+    """How many tasks produce the rows that meet a condition."""
+    placed = rows.selectExpr("*", "spark_partition_id() AS task").where(condition)
+    return placed.select("task").distinct().count()
+
+
 def test_the_cube_reads_three_columns_parses_them_once_and_counts_before_the_shuffle(plan_of):
     plan = plan_of(lambda spark, data_dir: count_cells(read_points(spark, data_dir)))
     assert "<tpep_pickup_datetime:string,pickup_longitude:string,pickup_latitude:string>" in plan
@@ -96,6 +111,25 @@ def test_scoring_a_built_cube_never_goes_back_to_the_trips(spark, data_dirs):
     assert "ReliableCheckpointRDD" in lineage and "FileScanRDD" not in lineage
 
 
-def test_a_top_k_takes_neither_a_full_sort_nor_a_window(plan_of):
+def test_a_top_k_takes_no_full_sort_and_numbers_only_what_it_keeps(plan_of):
     plan = plan_of(reports.hotspot_rank)
-    assert "TakeOrderedAndProject" in plan and not re.search("Window|rangepartitioning", plan)
+    _, limit, below_the_limit = plan.partition("TakeOrderedAndProject")
+    assert limit and "Window" not in below_the_limit and "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_crowded_key_spans_all_tasks_without_adaptive_execution(spark, static_plans, how):
+    rows = spark.range(30_000).selectExpr("id", "int(IF(id % 3 = 0, 0, nullif(id, 7))) AS key")
+    table = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS lane")
+    joined = look_up(rows, table, ["key"], how, limit=0)
+    assert tasks_of(joined, "key = 0") == 8
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+
+
+def test_a_crowded_tile_or_position_spans_all_tasks(spark, static_plans):
+    boxes = spark.range(50).selectExpr("id AS box", "id x1", "id y1", "id + 1 x2", "id + 1 y2")
+    join = BoxJoin(boxes, plane(), broadcast_limit=0)
+    one_tile = spark.range(9_000).selectExpr("0.1D + id / 2e4 AS lon", "0.5D AS lat")
+    one_position = spark.range(9_000).selectExpr("id", "0.5D + id % 2 AS lon", "0.5D AS lat")
+    assert tasks_of(join.pairs(one_tile), "box = 0") == 8
+    assert tasks_of(join.first_match(one_position, ["box"]), "first.box = 0") == 8
