@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
+# Puts the year 1 after 1970. Any number of days up to 16 divides it, so windows keep their places.
+EVENT_TIME_SHIFT = 720_720 * 86_400
+
 
 def epoch_second(time: str) -> Column:
     """Whole seconds on the wall clock since the start of 1970."""
@@ -29,10 +32,13 @@ def at_epoch_second(second: str) -> Column:
 
 
 def as_instant(time: str) -> Column:
-    """A wall-clock time read as UTC, to the second. Watermarks only accept instants."""
-    return F.timestamp_seconds(epoch_second(time))
+    """A wall-clock time as an event time, to the second.
+
+    Watermarks only accept instants, and start at 1970: anything earlier would be dropped as late.
+    """
+    return F.timestamp_seconds(epoch_second(time) + EVENT_TIME_SHIFT)
 
 
 def as_wall_clock(instant: str) -> Column:
     """The inverse of :func:`as_instant`."""
-    return at_epoch_second(f"unix_seconds({instant})")
+    return at_epoch_second(f"(unix_seconds({instant}) - {EVENT_TIME_SHIFT})")

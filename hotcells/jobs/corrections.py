@@ -18,7 +18,8 @@ from hotcells.operators.lookup import id_filter
 from hotcells.operators.points import IS_POINT, parse_points, valid_points
 from hotcells.operators.ranking import top_k, with_rank
 from hotcells.operators.scoring import hottest_first, sparse_scores
-from hotcells.runtime import checkpoint
+from hotcells.runtime import checkpoint, stored
+from hotcells.sources.id_index import ROWS_PER_FILE, IdIndex
 from hotcells.sources.versioned import KeyedTable, Store
 
 FIX_COLUMNS = ["trip_id", "ts", "lon", "lat", "voided", "fix"]
@@ -52,7 +53,8 @@ class PickupTable:
         _require_created(self._store)
         origin = "IF(replaced.origin != 'added', 'amended', 'added') AS origin"
         with self._store.committing("fixes") as version:
-            fresh = _superseding(fixes, self._rows)
+            newest = _newest(fixes)
+            fresh = _superseding(newest, self._rows.read(only=id_filter(newest, "trip_id")))
             if not fresh.isEmpty():
                 self._rows.upsert(version, fresh.selectExpr(*FIX_COLUMNS, origin))
 
@@ -64,13 +66,21 @@ class PickupTable:
 class StoredCube:
     """A stored count cube together with the fixes that it reflects."""
 
-    def __init__(self, spark: SparkSession, root: str, grid: Grid = CITY_GRID) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        grid: Grid = CITY_GRID,
+        ids_per_file: int = ROWS_PER_FILE,
+    ) -> None:
         keys = grid.lattice.keys
         schema = "".join(f"{key} int, " for key in keys) + "n bigint"
         self._grid = grid
         self._store = Store(spark, root, settings=grid.name)
         self._cells = KeyedTable(self._store, "cells", schema, keys)
-        self._fixes = KeyedTable(self._store, "fixes", FIX_SCHEMA, ["trip_id"])
+        self._fixes = IdIndex(self._store, "fixes", FIX_SCHEMA, ids_per_file)
+        by_trip = Store(spark, f"{root}/trips", settings=grid.name)
+        self._trips = IdIndex(by_trip, "cells", f"trip_id long, {schema}", ids_per_file)
 
     def read(self) -> DataFrame:
         """The occupied cells as they are now; later fixes do not change the returned table."""
@@ -83,28 +93,37 @@ class StoredCube:
     def apply(self, fixes: DataFrame, trips: DataFrame) -> None:
         """Take back what the fixes replace and add what they bring, in the affected cells only.
 
-        ``trips`` are those that the cube was created from. Of these, only the records of trips
-        that are fixed for the first time are parsed.
+        ``trips`` are those that the cube was created from. The first call reads them, to index the
+        cells of each trip. Later ones read only the parts of that index which their fixes name.
         """
         _require_created(self._store)
+        self._index(trips)
         with self._store.committing("fixes") as version:
-            fresh = _superseding(fixes, self._fixes)
+            newest = _newest(fixes)
+            applied = self._fixes.open(newest)
+            fresh = _superseding(newest, applied.found)
             if not fresh.isEmpty():
-                self._cells.upsert(version, self._changed_cells(fresh, trips))
-                self._fixes.upsert(version, fresh.select(*FIX_COLUMNS))
-
-    def _changed_cells(self, fresh: DataFrame, trips: DataFrame) -> DataFrame:
-        first_fixed = id_filter(fresh.where("replaced IS NULL"), "trip_id")
-        originals = parse_points(trips.transform(first_fixed))
-        earlier_fixes = fresh.select("replaced.*").where("NOT voided")
-        moves = (
-            originals.selectExpr("ts", "lon", "lat", "-1 AS change")
-            .unionByName(earlier_fixes.selectExpr("ts", "lon", "lat", "-1 AS change"))
-            .unionByName(fresh.where("NOT voided").selectExpr("ts", "lon", "lat", "1 AS change"))
-        )
+                self._cells.upsert(version, self._changed_cells(fresh))
+                applied.upsert(version, fresh.select(*FIX_COLUMNS))
+
+    def _index(self, trips: DataFrame) -> None:
+        with self._trips.store.committing("trips") as version:
+            if not self._trips.store.latest():
+                cells = stored(count_cells(valid_points(trips), self._grid, by=["trip_id"]))
+                self._trips.write(version, cells, replaced_files=[])
+
+    def _changed_cells(self, fresh: DataFrame) -> DataFrame:
         keys = self._grid.lattice.keys
+
+        def placed(fixes: DataFrame, change: int) -> DataFrame:
+            points = fixes.where(f"NOT voided AND {IS_POINT}")
+            return assign_cells(points, self._grid).selectExpr(*keys, f"{change}L AS change")
+
+        originals = self._trips.open(fresh.where("replaced IS NULL")).found
         return (
-            assign_cells(moves.where(IS_POINT), self._grid)
+            originals.selectExpr(*keys, "-n AS change")
+            .unionByName(placed(fresh.select("replaced.*"), -1))
+            .unionByName(placed(fresh, 1))
             .groupBy(*keys)
             .agg(F.expr("sum(change) AS change"))
             .where("change != 0")
@@ -132,22 +151,24 @@ def compare_rankings(
     return side_by_side.where(f"least(rank_before, rank_after) < {k:d}")
 
 
-def _superseding(fixes: DataFrame, table: KeyedTable) -> DataFrame:
-    """Each trip's newest fix, if it supersedes the table's row, which comes as ``replaced``."""
-    # Structs order nulls first, which makes an undated fix the oldest.
+def _newest(fixes: DataFrame) -> DataFrame:
+    """Each trip's newest fix. Structs order nulls first, which makes an undated fix the oldest."""
     dated = parse_points(fixes).withColumn("fix", F.struct("issued_at", "fix_id"))
-    newest = checkpoint(top_k(dated, [F.desc("fix")], 1, by=["trip_id"]).select(*FIX_COLUMNS))
-    known = table.read(only=id_filter(newest, "trip_id"))
+    return checkpoint(top_k(dated, [F.desc("fix")], 1, by=["trip_id"]).select(*FIX_COLUMNS))
+
+
+def _superseding(newest: DataFrame, known: DataFrame) -> DataFrame:
+    """The fixes that supersede what is known of their trip, which comes as ``replaced``."""
     paired = newest.join(known.selectExpr("trip_id", "struct(*) AS replaced"), "trip_id", "left")
     return checkpoint(paired.where("replaced.fix IS NULL OR fix > replaced.fix"))
 
 
 def _create(table: KeyedTable, rows: DataFrame) -> None:
     with table.store.committing("trips") as version:
-        if not table.store.versions():
+        if not table.store.latest():
             table.upsert(version, rows)
 
 
 def _require_created(store: Store) -> None:
-    if not store.versions():
+    if not store.latest():
         raise RuntimeError("store the trips with create() before applying fixes")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcells.grid import CITY_GRID, Grid
@@ -13,6 +15,7 @@ from hotcells.operators.points import valid_points
 from hotcells.runtime import checkpoint
 from hotcells.sources.versioned import KeyedTable, Store
 
+MONTH_NAME = re.compile(r"\d{4}-(0[1-9]|1[0-2])-01")
 CELL_KEYS = ["cx", "cy", "pickup_date"]
 CELL_SCHEMA = (
     "cx int, cy int, pickup_date date, n bigint, deliveries int, last_received timestamp_ntz"
@@ -41,21 +44,24 @@ class DailyCube:
         return self._merge(delivery, checkpoint(self._count(trips)))
 
     def load_months(self, trips: DataFrame) -> list[str]:
-        """Load each month of ``received_at`` that is still missing as a delivery, in one scan."""
-        named = trips.withColumn("delivery", F.expr("string(trunc(date(received_at), 'month'))"))
-        missing = named.where(~F.col("delivery").isin(self.loaded()))
-        counts = checkpoint(self._count(missing, by=["delivery"]))
-        deliveries = sorted(name for (name,) in counts.select("delivery").distinct().collect())
+        """Load each month of ``received_at`` that is still missing as a delivery, oldest first.
+
+        Each is committed before the next is read, even if it has no pickups. The months reach the
+        scan as ranges, so an archive in order of arrival is read once, and not again on a restart.
+        """
+        loaded = [date.fromisoformat(name) for name in self.loaded() if MONTH_NAME.fullmatch(name)]
+        missing = reduce(DataFrame.where, (~_received_in(month) for month in loaded), trips)
+        months = missing.selectExpr("trunc(date(received_at), 'month')").dropna().distinct()
         return [
-            delivery
-            for delivery in deliveries
-            if self._merge(delivery, counts.where(F.col("delivery") == delivery).drop("delivery"))
+            str(month)
+            for (month,) in sorted(months.collect())
+            if self.load(str(month), trips.where(_received_in(month)))
         ]
 
-    def _count(self, trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    def _count(self, trips: DataFrame) -> DataFrame:
         return (
             assign_cells(valid_points(trips), self._grid)
-            .groupBy(*by, "cx", "cy", F.expr("date(ts) AS pickup_date"))
+            .groupBy("cx", "cy", F.expr("date(ts) AS pickup_date"))
             .agg(
                 F.expr("count(*) AS n"),
                 F.expr("1 AS deliveries"),
@@ -80,3 +86,8 @@ class DailyCube:
             )
             self._cells.upsert(version, merged)
         return True
+
+
+def _received_in(month: date) -> Column:
+    start = f"TIMESTAMP_NTZ '{month}'"
+    return F.expr(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH")

@@ -40,7 +40,7 @@ class PickupArchive:
         """
         require_columns(trips, ["trip_id", *columns])
         records = _as_records(trips, area, columns)
-        if self._store.versions() and _fingerprint(records) == _fingerprint(self._records()):
+        if self._store.latest() and _fingerprint(records) == _fingerprint(self._records()):
             if strict:
                 _refuse_malformed(self._records())
             return

@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,21 +36,29 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, settings: str = "default") -> None:
         self.spark = spark
         self._settings = settings
-        self._root = Folder(spark, root)
-        names = map(VERSION_PATTERN.fullmatch, self._root.children())
-        self._numbers = [int(name[1]) for name in names if name]
-        if self._numbers and (found := self._note(self.versions()[-1], SETTINGS)) != settings:
+        self.root = Folder(spark, root).path
+        names = map(VERSION_PATTERN.fullmatch, Folder(spark, root).children())
+        numbers = [int(name[1]) for name in names if name]
+        self._numbers = range(numbers[0], numbers[-1] + 1) if numbers else range(0)
+        if (latest := self.latest()) and (found := self._note(latest, SETTINGS)) != settings:
             raise ValueError(f"{root} was written with {found}, not {settings}")
 
-    def versions(self) -> list[str]:
-        """The paths of all versions, oldest first."""
+    def newest_first(self) -> Iterator[str]:
+        """The paths of the versions, as far back as the caller cares to go."""
         self._catch_up()
-        return [self._path(number) for number in self._numbers]
+        return (f"{self.root}/{_name(number)}" for number in reversed(self._numbers))
+
+    def latest(self) -> str | None:
+        """The path of the newest version, if there is one."""
+        return next(self.newest_first(), None)
+
+    def next_name(self) -> str:
+        """The name that the version being committed will have."""
+        return _name(self._numbers.stop)
 
     def labels(self, last: int | None = None) -> list[str]:
         """The labels of all versions, or only of the ``last`` ones, oldest first."""
-        versions = self.versions()[-last:] if last else self.versions()
-        return [self._note(version, LABEL) for version in versions]
+        return [self._note(version, LABEL) for version in islice(self.newest_first(), last)][::-1]
 
     @contextmanager
     def committing(self, label: str) -> Iterator[str]:
@@ -67,12 +76,14 @@ class Store:
                 (draft / f"{SETTINGS}/{self._settings}").create()
 
     def read_latest(self, table: str, schema: str) -> DataFrame:
-        """A table that every version replaces."""
-        return self.read([f"{version}/{table}" for version in self.versions()[-1:]], schema)
+        """A table as the newest version has it; no rows if that lacks it."""
+        path = f"{self.latest()}/{table}"
+        is_there = self.latest() and Folder(self.spark, path).exists()
+        return self.read([path] if is_there else [], schema)
 
     def read_all(self, table: str, schema: str) -> DataFrame:
         """A table that every version appends to."""
-        return self.read([f"{version}/{table}" for version in self.versions()], schema)
+        return self.read([f"{self.root}/v*/{table}"] if self.latest() else [], schema)
 
     def read(self, paths: Sequence[str], schema: str) -> DataFrame:
         """The rows at ``paths``; none if there are no paths."""
@@ -82,17 +93,16 @@ class Store:
 
     def _catch_up(self) -> Folder:
         """Take note of new versions, without listing the old ones, and return the next free one."""
-        number = self._numbers[-1] + 1 if self._numbers else 0
-        while (folder := Folder(self.spark, self._path(number))).exists():
-            self._numbers.append(number)
-            number += 1
+        while (folder := Folder(self.spark, f"{self.root}/{self.next_name()}")).exists():
+            self._numbers = range(self._numbers.start, self._numbers.stop + 1)
         return folder
 
     def _note(self, version: str, topic: str) -> str:
         return Folder(self.spark, f"{version}/{topic}").children()[0]
 
-    def _path(self, number: int) -> str:
-        return f"{self._root.path}/v{number:010d}"
+
+def _name(number: int) -> str:
+    return f"v{number:010d}"
 
 
 @dataclass(frozen=True)
@@ -140,7 +150,7 @@ class KeyedTable:
     def _parts(self) -> tuple[list[str], list[str]]:
         """The latest snapshot, if there is one, and the changes since."""
         changes = []
-        for version in reversed(self.store.versions()):
+        for version in self.store.newest_first():
             tables = Folder(self.store.spark, version).children()
             if self.name in tables:
                 return [f"{version}/{self.name}"], changes

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcells.functions.clock import epoch_second
-from hotcells.runtime import scratch_folder, session_settings
+from hotcells.runtime import core_count, scratch_folder, session_settings
 from hotcells.sources.folders import Folder
 from hotcells.streaming.job import StreamJob
 
@@ -30,7 +30,8 @@ def arrival_slices(trips: DataFrame, slices: int) -> Column:
 def replay(table: DataFrame, delivery: Column, job: StreamJob) -> None:
     """Feed a stored table to a job, one micro-batch per number of ``delivery``, lowest first.
 
-    This is how a job and its thresholds are tried on history.
+    This is how a job and its thresholds are tried on history. The state does not outlive the
+    replay, so it gets one partition for each of the present cores.
     """
     spark = table.sparkSession
     scratch = Folder(spark, scratch_folder(spark))
@@ -41,7 +42,7 @@ def replay(table: DataFrame, delivery: Column, job: StreamJob) -> None:
 
     # The next delivery is always at hand, so batches that only advance the watermark are wasted.
     with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        queries = job.start(feed)
+        queries = job.start(feed, partitions=core_count(spark))
     try:
         for name in waiting.children():
             (waiting / name).move_to(inbox / name)

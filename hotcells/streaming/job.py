@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hotcells.runtime import core_count, session_settings
+from hotcells.runtime import session_settings
 from hotcells.sources.folders import Folder
 from hotcells.sources.tables import empty_table
 from hotcells.sources.versioned import Store
@@ -25,13 +25,23 @@ class StreamJob(ABC):
         self.spark = spark
         self.root = root
 
-    def start(self, feed: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
-        """Start the job, or resume it where it stopped, with any ``DataStreamWriter`` trigger."""
+    def start(
+        self, feed: DataFrame, partitions: int | None = None, **trigger: str | bool
+    ) -> list[StreamingQuery]:
+        """Start the job, or resume it where it stopped, with any ``DataStreamWriter`` trigger.
+
+        ``partitions`` is the number of shuffle partitions, by default the session's. A job with
+        state keeps the number that it was first started with, and writes files for each of them in
+        every batch.
+        """
+        settings = self._settings()
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         writers = [
             writer.option("checkpointLocation", self._checkpoint(name))
             for name, writer in self._writers(feed).items()
         ]
-        with session_settings(self.spark, self._settings()):
+        with session_settings(self.spark, settings):
             return [(w.trigger(**trigger) if trigger else w).start() for w in writers]
 
     @abstractmethod
@@ -63,10 +73,6 @@ class StreamJob(ABC):
 class StatefulJob(StreamJob):
     """A job that aggregates in Spark's state store, by keys that a grid or a layer bounds."""
 
-    def _settings(self) -> dict[str, str]:
-        # Every state partition writes files in every batch, and this state is small.
-        return {"spark.sql.shuffle.partitions": str(core_count(self.spark))}
-
     def _open_state(
         self, name: str, schema: str, present: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:

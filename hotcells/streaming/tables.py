@@ -9,11 +9,11 @@ from hotcells.analyses.hotspots import TOP_K, locate
 from hotcells.grid import CITY_GRID, Grid
 from hotcells.jobs.corrections import StoredCube
 from hotcells.operators.cube import count_cells
-from hotcells.operators.lookup import id_filter
 from hotcells.operators.points import IS_POINT, parse_points, valid_points
 from hotcells.operators.ranking import top_k
 from hotcells.operators.scoring import top_cells
 from hotcells.runtime import checkpoint
+from hotcells.sources.id_index import ROWS_PER_FILE, IdIndex
 from hotcells.sources.versioned import Store
 from hotcells.streaming.job import PICKUP_TEXT, StatefulJob, StreamJob, once_per_batch
 
@@ -26,13 +26,14 @@ RANKING_SCHEMA = "rank int, lat double, lon double, day int, z double"
 class IngestOnce(StreamJob):
     """A typed table with the first valid record of each trip, and a quarantine for the invalid.
 
-    A repeat may come at any time, so no state could ever be dropped. The table itself is therefore
-    the memory of what has been seen, and each batch looks up just its own range of ids in it.
+    A repeat may come at any time, so no state could ever be dropped. The ids seen so far are
+    therefore kept in an index beside the table, of which a batch reads only the files it needs.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, ids_per_file: int = ROWS_PER_FILE) -> None:
         super().__init__(spark, root)
         self._store = Store(spark, f"{root}/pickups")
+        self._seen = IdIndex(self._store, "ids", "trip_id bigint", ids_per_file)
 
     def result(self) -> DataFrame:
         return self._store.read_all("pickups", PICKUP_SCHEMA)
@@ -52,8 +53,9 @@ class IngestOnce(StreamJob):
     def _append(self, points: DataFrame, version: str) -> None:
         order = ["received_at", "ts", "lon", "lat"]
         firsts = checkpoint(top_k(points, order, 1, by=["trip_id"]).drop("rank"))
-        seen = self.result().select("trip_id").transform(id_filter(firsts, "trip_id"))
-        firsts.join(seen, "trip_id", "left_anti").write.parquet(f"{version}/pickups")
+        seen = self._seen.open(firsts)
+        firsts.join(seen.found, "trip_id", "left_anti").write.parquet(f"{version}/pickups")
+        seen.upsert(version, firsts.select("trip_id"))
 
 
 class LiveHotspots(StatefulJob):
@@ -87,11 +89,16 @@ class CubeFixes(StreamJob):
     )
 
     def __init__(
-        self, spark: SparkSession, root: str, trips: DataFrame, grid: Grid = CITY_GRID
+        self,
+        spark: SparkSession,
+        root: str,
+        trips: DataFrame,
+        grid: Grid = CITY_GRID,
+        ids_per_file: int = ROWS_PER_FILE,
     ) -> None:
         super().__init__(spark, root)
         self._trips = trips
-        self._cube = StoredCube(spark, f"{root}/cube", grid)
+        self._cube = StoredCube(spark, f"{root}/cube", grid, ids_per_file)
 
     def result(self) -> DataFrame:
         return self._cube.read()

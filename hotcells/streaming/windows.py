@@ -174,7 +174,7 @@ class BusySpells(StatefulJob):
     def _settings(self) -> dict[str, str]:
         # Merging in each task first means that a crowded square shuffles spells, not pickups.
         merge_early = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-        return {**super()._settings(), merge_early: "true"}
+        return {merge_early: "true"}
 
     def _writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         spells = (

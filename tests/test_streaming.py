@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import pytest
 
 from hotcells import hotspots, valid_points
 from hotcells.cli import main
+from hotcells.operators.box_join import BoxJoin
 from hotcells.runtime import session_settings
+from hotcells.sources.id_index import IdIndex
+from hotcells.streaming import windows
 from hotcells.streaming.feed import read_feed
 from hotcells.streaming.tables import CubeFixes, IngestOnce, LiveHotspots
 from hotcells.streaming.windows import BusySpells, HourlyCounts, SurgeAlerts, ZoneWindows
@@ -44,6 +48,25 @@ def deliver(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def index_reads(monkeypatch):
+    """For each lookup in an id index: the index's name, and the files and rows that it opened."""
+    reads, open_index = [], IdIndex.open
+
+    def watched(index, wanted):
+        excerpt = open_index(index, wanted)
+        reads.append((index.name, len(excerpt.files), excerpt.rows.count()))
+        return excerpt
+
+    monkeypatch.setattr(IdIndex, "open", watched)
+    return reads
+
+
+def midtown_windows(spark, root):
+    schema = "zone_id bigint, x1 double, y1 double, x2 double, y2 double"
+    return ZoneWindows(spark, root, frame(spark, [(7, -74.0, 40.7, -73.9, 40.8)], schema))
+
+
 def prompt(trip_id, time, **place):
     """A trip that arrives the moment it starts."""
     return trip(trip_id, time, received=time, **place)
@@ -62,6 +85,15 @@ def test_each_trip_is_ingested_once(spark, root, deliver):
     assert rows_of(job.quarantine()) == first[2:]
 
 
+def test_late_repeats_do_not_make_a_batch_read_all_earlier_ids(spark, root, deliver, index_reads):
+    job = IngestOnce(spark, root, ids_per_file=100)
+    for first in range(0, 2_400, 300):
+        deliver(job, [trip(id_, "2015-01-05") for id_ in [3, *range(first, first + 300)]])
+    assert rows_of(job.result(), "trip_id") == [(id_,) for id_ in range(2_400)]
+    assert len(index_reads) == 8
+    assert all(files <= 2 and rows < 200 for _, files, rows in index_reads)
+
+
 def test_live_ranking_equals_the_batch_ranking_after_every_delivery(spark, root, deliver):
     job, so_far = LiveHotspots(spark, root), []
     for rows in ([trip(1, "2015-03-05")], [trip(2, "2001-01-01", AIRPORT)] * 2):
@@ -115,13 +147,21 @@ def test_a_delayed_pickup_joins_two_spells(spark, root, deliver):
     assert rows_of(job.result(), "n") == [(1,), (1,), (3,)]
 
 
-def test_zone_windows_slide(spark, root, deliver):
-    zones = frame(
-        spark,
-        [(7, -74.0, 40.7, -73.9, 40.8)],
-        "zone_id bigint, x1 double, y1 double, x2 double, y2 double",
-    )
-    job = ZoneWindows(spark, root, zones)
+@pytest.mark.parametrize("kind", [HourlyCounts, SurgeAlerts, BusySpells, midtown_windows])
+def test_rows_from_before_1970_count_if_they_are_on_time(spark, root, deliver, kind):
+    job, years = kind(spark, root), [2, 1969, 2015]
+    for delivery in (years[:2], years[2:]):
+        deliver(job, [prompt(1, f"{year:04d}-06-15 10:30:00") for year in delivery] * 3)
+    when = job.result().columns[1 if kind is midtown_windows else 2]
+    assert rows_of(job.result().selectExpr(f"year({when})", "n").distinct()) == [
+        (year, 3) for year in years
+    ]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
+def test_zone_windows_slide(spark, root, deliver, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(windows, "BoxJoin", partial(BoxJoin, broadcast_limit=broadcast_limit))
+    job = midtown_windows(spark, root)
     deliver(
         job,
         [prompt(1, "2015-01-02 05:59:59"), prompt(2, "2015-01-02 06:00:00", place=AIRPORT)],
@@ -142,6 +182,16 @@ def test_fixes_take_back_what_they_replace(spark, root, deliver):
     assert rows_of(job.result()) == [(5, 5, 7, 1), (46, 14, 6, 1)]
 
 
+def test_a_batch_of_fixes_reads_only_the_trips_that_it_names(spark, root, deliver, index_reads):
+    trips = frame(spark, (trip(id_, "2015-01-05") for id_ in range(3_000)), TRIP_SCHEMA)
+    for batch in range(3):
+        job = CubeFixes(spark, root, trips if batch == 0 else trips.limit(0), ids_per_file=100)
+        deliver(job, [fix(1, id_, None, None) for id_ in (batch, 1_500 + batch, 2_999 - batch)])
+    assert rows_of(job.result()) == [(26, 25, 5, 2_991)]
+    assert [files for name, files, _ in index_reads if name == "cells"] == [3, 3, 3]
+    assert all(rows < 450 for *_, rows in index_reads)
+
+
 def test_command_line_drains_an_inbox_however_old_its_files(spark, tmp_path, root):
     inbox = tmp_path / "inbox"
     trips = frame(spark, [prompt(1, "2015-01-01 10:30:00")], TRIP_SCHEMA)
@@ -149,5 +199,6 @@ def test_command_line_drains_an_inbox_however_old_its_files(spark, tmp_path, roo
         trips.write.parquet(str(inbox / delivery))
         for file in (inbox / delivery).iterdir():
             os.utime(file, (written.timestamp(), written.timestamp()))
-        assert main(["stream", "--job", "hourly-counts", str(inbox), root]) == 0
+        assert main(["stream", "--job=hourly-counts", "--partitions=3", str(inbox), root]) == 0
+    assert len(list(tmp_path.glob("job/checkpoints/counts/state/0/[0-9]*"))) == 3
     assert rows_of(HourlyCounts(spark, root).result()) == [(26, 25, at("2015-01-01 10"), 2)]

@@ -110,6 +110,29 @@ def test_deliveries_count_once_whatever_happens(spark, tmp_path):
     ]
 
 
+def test_months_are_loaded_one_by_one_and_recorded_even_without_pickups(
+    spark, tmp_path, monkeypatch, capsys
+):
+    rows = [trip(1, "2015-01-05", ("0", "0"), "2015-01-31 23:59:59"), trip(2, "2015-01-05")]
+    frame(spark, rows, TRIP_SCHEMA).write.parquet(str(tmp_path / "archive"))
+    trips, cube = spark.read.parquet(str(tmp_path / "archive")), DailyCube(spark, tmp_path / "cube")
+    load = cube.load
+
+    def stop_at_april(delivery, arrivals):
+        if delivery == "2015-04-01":
+            arrivals.explain("formatted")
+            raise KeyboardInterrupt
+        return load(delivery, arrivals)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(cube, "load", stop_at_april)
+        cube.load_months(trips)
+    assert "LessThan(received_at,2015-05-01" in capsys.readouterr().out
+    assert cube.loaded() == ["2015-01-01"] and cube.read().isEmpty()
+    assert cube.load_months(trips) == ["2015-04-01"]
+    assert cube.load_months(trips) == [] and rows_of(cube.read(), "n") == [(1,)]
+
+
 @pytest.mark.parametrize("batches", [(FIXES[::2], FIXES[1::2]), (FIXES[1::2], FIXES[::2])])
 @pytest.mark.parametrize("kind", [PickupTable, StoredCube])
 def test_fixes_apply_in_any_order_once_and_atomically(spark, tmp_path, kind, batches):
