@@ -4,12 +4,15 @@ The method is that of Aldstadt and Getis, Geographical Analysis 38(4), 2006, in
 form of Duque et al., Journal of Geographical Systems 13, 2011. From a seed, each ring of cells that
 share a side with the latest additions is tried busiest first, and cells join for as long as the Gi*
 of the whole cluster rises. A cell turned down once is not tried again.
+
+A cluster cannot leave its connected set of above-mean cells, so a task needs only that set, whose
+size the grid bounds. Every seed is grown for its score alone, and members are listed only for the
+clusters that are kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -21,12 +24,14 @@ from hotcells.lattice import Lattice
 from hotcells.operators.batches import as_matrix
 from hotcells.operators.cube import moments
 from hotcells.operators.graphs import facing, label_components, neighbour_rows
-from hotcells.operators.lookup import broadcast_if_small
+from hotcells.operators.lookup import look_up
 from hotcells.operators.ranking import with_rank
 from hotcells.runtime import checkpoint, core_count, stored
 
 SEEDS_PER_TASK = 256
-FIGURES = ["cells", "pickups", "z"]
+
+# Clusters that grow side by side keep a flag per cell; there are at most so many flags at a time.
+MOST_FLAGS = 2**20
 
 Score = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -46,111 +51,108 @@ def grown_clusters(cube: DataFrame, lattice: Lattice, alpha: float = 0.05) -> Da
 
     above_mean = cube.where(F.col("n") > mean)
     seeds = above_mean.select(*lattice.keys, "n", lattice.cell_id().alias("cell"))
-    min_z = -NormalDist().inv_cdf(alpha / size)
-    members = _without_overlaps(stored(_grow_all(seeds, lattice, score, min_z)))
-    clusters = members.where("cell = seed").select("seed", *FIGURES)
-    return (
-        members.select("seed", "cell")
-        .join(with_rank(clusters, [F.desc("z"), "seed"]), "seed")
-        .join(seeds, "cell")
-        .selectExpr("rank AS cluster_id", *lattice.keys, "n", "cell = seed AS is_seed", *FIGURES)
+    labelled = checkpoint(label_components(seeds, lattice, facing(lattice)))
+    groups = labelled.count() // SEEDS_PER_TASK + 1
+    grouped = labelled.selectExpr(*seeds.columns, f"pmod(xxhash64(component), {groups}) AS group")
+
+    is_significant = F.col("z") >= -NormalDist().inv_cdf(alpha / size)
+    figures = stored(_rate_seeds(grouped, lattice, score).where(is_significant))
+    rated = grouped.join(figures.selectExpr("seed AS cell", "z"), "cell", "left")
+    members = stored(_kept_members(rated, lattice, score))
+    kept = with_rank(figures.join(members, "seed", "left_semi"), [F.desc("z"), "seed"])
+    return look_up(members.join(seeds, "cell"), kept, ["seed"]).selectExpr(
+        "rank AS cluster_id", *lattice.keys, "n", "cell = seed AS is_seed", "cells", "pickups", "z"
     )
 
 
-def _grow_all(seeds: DataFrame, lattice: Lattice, score: Score, min_z: float) -> DataFrame:
-    """One row per seed whose cluster reaches ``min_z`` and per ``cell`` of that cluster."""
-    keys, offsets = lattice.keys, facing(lattice)
-
-    def grow_task(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("n", "descending"), ("cell", "ascending")])
-        ids, counts = table["cell"].to_numpy(), table["n"].to_numpy()
-        neighbours = neighbour_rows(as_matrix(table, keys), offsets)
-        starts = np.flatnonzero(table["grows_here"].to_numpy())
-        cluster, member = _grow(starts, counts, neighbours, score)
-        cells = np.bincount(cluster)[cluster]
-        pickups = np.bincount(cluster, counts[member]).astype(np.int64)[cluster]
-        z = score(pickups, cells)
-        grown = [ids[starts][cluster], ids[member], cells, pickups, z]
-        return pa.table(grown, names=["seed", "cell", *FIGURES]).filter(pa.array(z >= min_z))
-
-    tasks = _share_out(seeds, lattice).groupBy("task")
-    return tasks.applyInArrow(grow_task, "seed long, cell long, cells long, pickups long, z double")
-
-
-def _share_out(seeds: DataFrame, lattice: Lattice) -> DataFrame:
-    """Give each seed the one ``task`` that grows it, and copy it to those that might reach it.
-
-    A cluster cannot leave its connected set of seeds, so a task needs only that set. Small sets
-    share a task, and the seeds of a large one are divided among many.
-    """
-    labelled = checkpoint(label_components(seeds, lattice, facing(lattice)))
-    tasks = labelled.count() // SEEDS_PER_TASK + 1
-    shares = F.expr(f"ceil(count(*) / {SEEDS_PER_TASK}) AS shares")
+class Terrain:
+    """Some whole connected sets of seeds inside a task, as rows sorted busiest first."""
+
+    def __init__(self, table: pa.Table, lattice: Lattice, score: Score) -> None:
+        self.table = table.sort_by([("n", "descending"), ("cell", "ascending")])
+        self.ids, self.counts = self.table["cell"].to_numpy(), self.table["n"].to_numpy()
+        self.taken = np.zeros(len(table), bool)
+        self.seeds_at_once = max(1, MOST_FLAGS // len(table))
+        self._neighbours = neighbour_rows(as_matrix(self.table, lattice.keys), facing(lattice))
+        self._score = score
+
+    def grow(self, starts: np.ndarray) -> np.ndarray:
+        """For each start row, a flag for every row that joins its cluster.
+
+        A cluster that comes to hold a ``taken`` cell is lost already, and grows no further.
+        """
+        counts, size = self.counts, len(self.counts)
+        cluster, row = np.arange(len(starts)), starts
+        cells, pickups = np.ones(len(starts)), counts[starts].astype(float)
+        tried, members = np.zeros((2, len(starts), size), bool)
+        tried[cluster, row] = members[cluster, row] = True
+        while len(cluster):
+            cluster = np.repeat(cluster, self._neighbours.shape[1])
+            row = self._neighbours[row].ravel()
+            untried = (row >= 0) & ~tried[cluster, row]
+            cluster, row = np.divmod(np.unique((cluster * size + row)[untried]), size)
+            tried[cluster, row] = True
+
+            cells_with = cells[cluster] + _running_sum(np.ones(len(row)), cluster)
+            pickups_with = pickups[cluster] + _running_sum(counts[row], cluster)
+            score_without = self._score(pickups_with - counts[row], cells_with - 1)
+            stalls = self._score(pickups_with, cells_with) <= score_without
+            joins = _running_sum(stalls, cluster) == 0
+
+            cluster, row = cluster[joins], row[joins]
+            members[cluster, row] = True
+            np.add.at(cells, cluster, 1)
+            np.add.at(pickups, cluster, counts[row])
+            goes_on = ~np.isin(cluster, cluster[self.taken[row]])
+            cluster, row = cluster[goes_on], row[goes_on]
+        return members
+
+
+def _rate_seeds(grouped: DataFrame, lattice: Lattice, score: Score) -> DataFrame:
+    """One row per seed. The seeds of a large group are shared among the cores."""
+
+    def rate(table: pa.Table) -> pa.Table:
+        terrain = Terrain(table, lattice, score)
+        starts = np.flatnonzero(terrain.table["grows_here"].to_numpy())
+        cells, pickups = np.zeros((2, len(starts)), np.int64)
+        for first in range(0, len(starts), terrain.seeds_at_once):
+            some = slice(first, first + terrain.seeds_at_once)
+            members = terrain.grow(starts[some])
+            cells[some], pickups[some] = members.sum(axis=1), members @ terrain.counts
+        figures = [terrain.ids[starts], cells, pickups, score(pickups, cells)]
+        return pa.table(figures, names=["seed", "cells", "pickups", "z"])
+
+    cores = core_count(grouped.sparkSession)
+    shares = F.expr(f"least(ceil(count(*) / {SEEDS_PER_TASK}), {cores}) AS shares")
     return (
-        labelled.join(labelled.groupBy("component").agg(shares), "component")
+        look_up(grouped, grouped.groupBy("group").agg(shares), ["group"])
         .selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
-        .selectExpr(
-            *seeds.columns,
-            f"(pmod(xxhash64(component), {tasks}) + share) % {tasks} AS task",
-            "pmod(xxhash64(cell), shares) = share AS grows_here",
-        )
-        .repartition(min(tasks, 4 * core_count(seeds.sparkSession)), "task")
+        .selectExpr("*", "pmod(xxhash64(cell), shares) = share AS grows_here")
+        .repartition(4 * cores, "group", "share")
+        .groupBy("group", "share")
+        .applyInArrow(rate, "seed long, cells long, pickups long, z double")
     )
 
 
-def _grow(
-    starts: np.ndarray, counts: np.ndarray, neighbours: np.ndarray, score: Score
-) -> tuple[np.ndarray, np.ndarray]:
-    """Grow from several start rows at once, ring by ring; the rows must be sorted busiest first.
+def _kept_members(rated: DataFrame, lattice: Lattice, score: Score) -> DataFrame:
+    """Walk down the scores of each group, growing only the seeds that no kept cluster holds."""
 
-    Returns the memberships as two arrays: the cluster's position in ``starts``, and the row.
-    """
-    cluster, row = np.arange(len(starts)), starts
-    cells, pickups = np.ones(len(starts)), counts[starts].astype(float)
-    tried = np.zeros((len(starts), len(counts)), dtype=bool)
-    tried[cluster, row] = True
-    rings = [(cluster, row)]
-    while len(cluster):
-        cluster, row = np.repeat(cluster, neighbours.shape[1]), neighbours[row].ravel()
-        untried = (row >= 0) & ~tried[cluster, row]
-        cluster, row = np.divmod(np.unique((cluster * len(counts) + row)[untried]), len(counts))
-        tried[cluster, row] = True
-
-        cells_with = cells[cluster] + _running_sum(np.ones(len(row)), cluster)
-        pickups_with = pickups[cluster] + _running_sum(counts[row], cluster)
-        score_without = score(pickups_with - counts[row], cells_with - 1)
-        stalls = score(pickups_with, cells_with) <= score_without
-        joins = _running_sum(stalls, cluster) == 0
-
-        cluster, row = cluster[joins], row[joins]
-        np.add.at(cells, cluster, 1)
-        np.add.at(pickups, cluster, counts[row])
-        rings.append((cluster, row))
-    clusters, rows = zip(*rings)
-    return np.concatenate(clusters), np.concatenate(rows)
+    def settle(table: pa.Table) -> pa.Table:
+        terrain = Terrain(table, lattice, score)
+        scores = terrain.table["z"].to_numpy()
+        waiting = np.lexsort((terrain.ids, -scores))[: np.count_nonzero(~np.isnan(scores))]
+        seed_of = np.zeros(len(table), np.int64)
+        while len(waiting := waiting[~terrain.taken[waiting]]):
+            starts, waiting = np.split(waiting, [terrain.seeds_at_once])
+            for start, members in zip(starts, terrain.grow(starts)):
+                if not terrain.taken[members].any():
+                    terrain.taken[members], seed_of[members] = True, terrain.ids[start]
+        return pa.table({"seed": seed_of[terrain.taken], "cell": terrain.ids[terrain.taken]})
+
+    return rated.groupBy("group").applyInArrow(settle, "seed long, cell long")
 
 
 def _running_sum(values: np.ndarray, sorted_groups: np.ndarray) -> np.ndarray:
     """Cumulative sums that start again with each group."""
     sums = np.cumsum(values)
     return sums - (sums - values)[np.searchsorted(sorted_groups, sorted_groups)]
-
-
-def _without_overlaps(grown: DataFrame) -> DataFrame:
-    """The rows of the clusters that a greedy walk down the scores keeps.
-
-    A cluster that is the best claimant of all its cells is certain to be kept, and whatever
-    overlaps it is certain to go. Each pass settles all of those at once.
-    """
-    claims = grown.select("seed", "cell")
-    undecided = with_rank(grown.where("cell = seed").drop("cell"), [F.desc("z"), "seed"])
-    kept = [grown.limit(0)]
-    while not undecided.isEmpty():
-        contested = claims.join(broadcast_if_small(undecided), "seed")
-        best = contested.groupBy("cell").agg(F.expr("min(rank) AS rank"))
-        won = best.selectExpr("*", "count(*) OVER (PARTITION BY rank) AS cells")
-        kept.append(checkpoint(won.join(undecided, ["rank", "cells"]).drop("rank")))
-        taken = broadcast_if_small(kept[-1].select("cell"))
-        settled = claims.join(taken, "cell", "left_semi").select("seed").distinct()
-        undecided = checkpoint(undecided.join(settled, "seed", "left_anti"))
-    return reduce(DataFrame.unionByName, kept)

@@ -42,12 +42,13 @@ def density_surface(
     A point adds to a whole row of nodes with one aggregate update, and the rows are taken apart
     only after they are summed, when their number is bounded by the grid.
     """
-    reach = math.ceil(bandwidth / grid.step - 0.5)
+    sides = (grid.cell_width, grid.cell_height)
+    reach, rows = (math.ceil(bandwidth / side - 0.5) for side in sides)
     offsets = range(-reach, reach + 1)
-    step, radius_squared = double(grid.step), double(bandwidth**2)
+    step, radius_squared = double(grid.cell_width), double(bandwidth**2)
     node_rows = (
         assign_cells(points.select("lon", "lat"), grid.flat)
-        .selectExpr("*", f"explode(sequence({-reach}, {reach})) AS d_cy")
+        .selectExpr("*", f"explode(sequence({-rows}, {rows})) AS d_cy")
         .select(
             "cx",
             F.expr("cy + d_cy AS cy"),

@@ -51,7 +51,7 @@ def grid_shift_agreement(points: DataFrame, grid: Grid = CITY_GRID) -> DataFrame
     A place that is hot in all four does not owe that to the grid lines. ``qx`` and ``qy`` number
     the quarters, which are counted once and then added up into each of the grids.
     """
-    quarters = replace(grid, step=grid.step / 2)
+    quarters = replace(grid, step=grid.cell_width / 2, step_y=grid.cell_height / 2)
     shifts = ["shift_x", "shift_y"]
     lattice = Lattice(
         (

@@ -86,20 +86,20 @@ def tile_loads(points: DataFrame, zones: DataFrame, size: float = 0.01) -> DataF
 
 def hot_cells_by_zone(cube: DataFrame, zones: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     """For each zone that a hot cell overlaps: how often, how strongly and how fully it is hot."""
-    step = double(grid.step)
+    across, up = double(grid.cell_width), double(grid.cell_height)
     hot = hot_cells(cube, grid.lattice).select(
         "t", "z", grid.lon_at().alias("west"), grid.lat_at().alias("south")
     )
     # A square meets a zone when its corner lies in the zone stretched one step to the south-west.
-    stretched = valid_zones(zones).selectExpr("*", f"x1 - {step} AS x0", f"y1 - {step} AS y0")
-    spans = [Span("west", "x0", "x2", grid.step), Span("south", "y0", "y2", grid.step)]
+    stretched = valid_zones(zones).selectExpr("*", f"x1 - {across} AS x0", f"y1 - {up} AS y0")
+    spans = [Span("west", "x0", "x2", grid.cell_width), Span("south", "y0", "y2", grid.cell_height)]
     overlaps = (
         BoxJoin(stretched, spans)
         .pairs(hot)
         .selectExpr(
             "*",
-            f"least(x2, west + {step}) - greatest(x1, west) AS width",
-            f"least(y2, south + {step}) - greatest(y1, south) AS height",
+            f"least(x2, west + {across}) - greatest(x1, west) AS width",
+            f"least(y2, south + {up}) - greatest(y1, south) AS height",
         )
         .where(F.least("width", "height") > MIN_OVERLAP)
     )

@@ -11,6 +11,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from hotcells.analyses.hotspots import TOP_K, locate
+from hotcells.analyses.outlines import hot_area_outlines, write_polygon_layer
 from hotcells.grid import CITY_GRID, Envelope, Grid
 from hotcells.jobs.backfill import backfill_months
 from hotcells.jobs.corrections import PickupTable, StoredCube
@@ -18,7 +19,8 @@ from hotcells.jobs.daily_cube import DailyCube
 from hotcells.jobs.ingest import PickupArchive
 from hotcells.jobs.reports import Report, ReportOptions, dense_report, join_report, sparse_report
 from hotcells.jobs.trip_files import load_trip_files
-from hotcells.operators.points import PICKUP, MalformedRecords, PointColumns
+from hotcells.operators.cube import build_cube
+from hotcells.operators.points import PICKUP, MalformedRecords, PointColumns, valid_points
 from hotcells.operators.scoring import top_cells
 from hotcells.plans.catalogue import named_queries
 from hotcells.runtime import open_session
@@ -59,10 +61,18 @@ def join(spark: SparkSession, args: Arguments) -> None:
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Write the report of every month that does not have one yet."""
-    for month in backfill_months(_trips(spark, args), args.output, _grid(args), args.top):
+    months = backfill_months(spark, args.trips, args.output, _grid(args), args.top, args.format)
+    for month in months:
         print(f"finished {month:%Y-%m}")
 
 
+def outlines(spark: SparkSession, args: Arguments) -> None:
+    """Write each day's hot areas as a GeoJSON layer of polygons with holes."""
+    grid = _grid(args)
+    counts = build_cube(valid_points(_trips(spark, args)), grid)
+    write_polygon_layer(hot_area_outlines(counts, grid), args.output)
+
+
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Validate trips into a typed point table by day, with a quarantine."""
     PickupArchive(spark, args.store).ingest(_trips(spark, args), args.strict)
@@ -134,6 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
     grid = argparse.ArgumentParser(add_help=False)
     grid.add_argument("--area", nargs=4, type=float, metavar=("WEST", "EAST", "SOUTH", "NORTH"))
     grid.add_argument("--step", type=float, default=CITY_GRID.step, help="square side in degrees")
+    grid.add_argument("--step-y", type=float, help="cell height, if it is not the same as --step")
     top = argparse.ArgumentParser(add_help=False)
     top.add_argument("--top", type=int, default=TOP_K, help="how many hot spots to list")
     strict = argparse.ArgumentParser(add_help=False)
@@ -142,6 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("--columns", nargs=3, default=PICKUP, metavar=("TIME", "LON", "LAT"))
     live = argparse.ArgumentParser(add_help=False)
     live.add_argument("--every", help="keep polling at an interval such as '5 minutes'")
+    live.add_argument("--partitions", type=int, help="of shuffles and state; fixed at first start")
 
     parser = argparse.ArgumentParser(prog="hotcells", description="Space-time hot spot analysis.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -158,6 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(sparse, "trips ranking_output top_output", report)
     add(join, "trips", report).add_argument("output", nargs="?")
     add(backfill, "trips output", source, grid, top)
+    add(outlines, "trips output", source, grid)
     add(ingest, "trips store", source, strict)
     add(load_files, "files output")
     add(load_delivery, "name trips store", source, grid)
@@ -198,7 +211,8 @@ def _trips(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _grid(args: Arguments) -> Grid:
-    return Grid(Envelope(*args.area) if args.area else CITY_GRID.area, args.step)
+    area = Envelope(*args.area) if args.area else CITY_GRID.area
+    return Grid(area, args.step, step_y=args.step_y)
 
 
 def _options(args: Arguments) -> ReportOptions:
@@ -215,7 +229,8 @@ def _show(report: Report, k: int) -> None:
 def _follow(job: StreamJob, args: Arguments) -> None:
     """Run a job until its inbox is drained or, when polling, until one of its queries fails."""
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    queries = job.start(read_feed(job.spark, args.inbox, job.feed_schema), **trigger)
+    feed = read_feed(job.spark, args.inbox, job.feed_schema)
+    queries = job.start(feed, args.partitions, **trigger)
     try:
         while not all([running.awaitTermination(1) for running in queries]):
             continue

@@ -113,24 +113,35 @@ STANDARD_STEP = 0.01
 class Grid:
     """Squares of side ``step``, laid from the south-west corner of an area, and a time axis.
 
-    A cell is addressed as ``(cx, cy, t)``, or as ``(cx, cy)`` when ``time`` is None.
+    A cell is addressed as ``(cx, cy, t)``, or as ``(cx, cy)`` when ``time`` is None. With
+    ``step_y``, the squares are oblong: ``step`` wide and ``step_y`` high.
     """
 
     area: Envelope = STUDY_AREA
     step: float = STANDARD_STEP
     time: TimeAxis | None = DAY_OF_MONTH
+    step_y: float | None = None
 
     def __post_init__(self) -> None:
-        if not 0 < self.step < math.inf or self.nx == 0 or self.ny == 0:
+        is_sized = 0 < self.cell_width < math.inf and 0 < self.cell_height < math.inf
+        if not is_sized or self.nx == 0 or self.ny == 0:
             raise ValueError(f"a grid needs a positive step and an area with extent: {self}")
 
+    @property
+    def cell_width(self) -> float:
+        return self.step
+
+    @property
+    def cell_height(self) -> float:
+        return self.step if self.step_y is None else self.step_y
+
     @property
     def nx(self) -> int:
-        return math.ceil((self.area.x2 - self.area.x1) / self.step)
+        return math.ceil((self.area.x2 - self.area.x1) / self.cell_width)
 
     @property
     def ny(self) -> int:
-        return math.ceil((self.area.y2 - self.area.y1) / self.step)
+        return math.ceil((self.area.y2 - self.area.y1) / self.cell_height)
 
     @property
     def lattice(self) -> Lattice:
@@ -140,7 +151,8 @@ class Grid:
     @property
     def name(self) -> str:
         """Bounds, step and dimensions as a text that is fit for a folder name."""
-        numbers = map(float, (*astuple(self.area), self.step))
+        steps = dict.fromkeys([self.cell_width, self.cell_height])
+        numbers = map(float, (*astuple(self.area), *steps))
         sizes = "x".join(str(axis.size) for axis in self.lattice.axes)
         return "_".join(["grid", *map(str, numbers), sizes])
 
@@ -155,19 +167,18 @@ class Grid:
 
     def square_of(self, lon: str = "lon", lat: str = "lat") -> dict[str, Column]:
         """``cx`` and ``cy`` of a position inside the area."""
-        step = double(self.step)
         return {
-            "cx": square_index(lon, double(self.area.x1), step, self.nx),
-            "cy": square_index(lat, double(self.area.y1), step, self.ny),
+            "cx": square_index(lon, double(self.area.x1), double(self.cell_width), self.nx),
+            "cy": square_index(lat, double(self.area.y1), double(self.cell_height), self.ny),
         }
 
     def lon_at(self, cx: str = "cx") -> Column:
         """The western edge of column ``cx``, an SQL expression."""
-        return square_edge(cx, double(self.area.x1), double(self.step))
+        return square_edge(cx, double(self.area.x1), double(self.cell_width))
 
     def lat_at(self, cy: str = "cy") -> Column:
         """The southern edge of row ``cy``, an SQL expression."""
-        return square_edge(cy, double(self.area.y1), double(self.step))
+        return square_edge(cy, double(self.area.y1), double(self.cell_height))
 
 
 CITY_GRID = Grid()

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
+from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +13,19 @@ from pyspark.sql import functions as F
 from hotcells.analyses.hotspots import TOP_K, locate
 from hotcells.analyses.trends import with_month
 from hotcells.grid import CITY_GRID, Grid
-from hotcells.operators.cube import build_cube
+from hotcells.operators.cube import count_cells
 from hotcells.operators.points import valid_points
 from hotcells.operators.scoring import top_cells
+from hotcells.runtime import checkpoint
 from hotcells.sources.folders import Folder
+from hotcells.sources.tables import small_table
 from hotcells.sources.text_reports import LINES, read_report
+from hotcells.sources.trip_csv import TripFormat, read_records
+from hotcells.sources.versioned import Store
 
 MONTH = "month_start"
+COUNT_SCHEMA = f"{MONTH} date, cx int, cy int, t int, n bigint"
+FILES_PER_CHUNK = 4_096
 
 
 def finished_months(spark: SparkSession, output: str) -> list[date]:
@@ -26,16 +35,47 @@ def finished_months(spark: SparkSession, output: str) -> list[date]:
 
 
 def backfill_months(
-    trips: DataFrame, output: str, grid: Grid = CITY_GRID, k: int = TOP_K
+    spark: SparkSession,
+    archive: str,
+    output: str,
+    grid: Grid = CITY_GRID,
+    k: int = TOP_K,
+    file_format: TripFormat = "parquet",
+    files_per_chunk: int = FILES_PER_CHUNK,
 ) -> list[date]:
     """Write ``<output>/month_start=<date>`` for each month that lacks it, and return those months.
 
-    All of them come from one pass over the archive, however many there are.
+    The archive is read once for all months, a chunk of files at a time. Each chunk's counts are
+    committed to ``<output>/_counts``, so a restart reads only the files that are not counted yet.
+    Files may be added to the archive between runs, but must not change.
     """
-    reports = Folder(trips.sparkSession, output)
-    finished = [str(month) for month in finished_months(trips.sparkSession, output)]
-    pending = with_month(valid_points(trips)).where(~F.col(MONTH).cast("string").isin(finished))
-    cubes = build_cube(pending, grid, by=[MONTH])
+    reports = Folder(spark, output)
+    progress = Store(spark, (reports / "_counts").path, settings=grid.name)
+    counted = {name for (name,) in progress.read_all("files", "file string").collect()}
+    files = sorted(set(read_records(spark, archive, file_format).inputFiles()) - counted)
+    for chunk in batched(files, files_per_chunk):
+        trips = read_records(spark, [_literal_path(uri) for uri in chunk], file_format)
+        with progress.committing("chunk") as version:
+            counts = count_cells(with_month(valid_points(trips)), grid, by=[MONTH])
+            counts.write.parquet(f"{version}/counts")
+            small_table(spark, [chunk], "file string").write.parquet(f"{version}/files")
+
+    finished = F.col(MONTH).isin(finished_months(spark, output))
+    pending = progress.read_all("counts", COUNT_SCHEMA).where(~finished)
+    cubes = checkpoint(pending.groupBy(MONTH, *grid.lattice.keys).agg(F.expr("sum(n) AS n")))
+    return _publish(cubes, reports, grid, k)
+
+
+def read_monthly_reports(spark: SparkSession, output: str) -> DataFrame:
+    """All finished reports, ranked again in the order in which their lines were written."""
+    lines = read_report(spark, output, LINES)
+    if MONTH not in lines.columns:
+        lines = lines.withColumn(MONTH, F.lit(None).cast("date"))
+    rank = f"row_number() OVER (PARTITION BY {MONTH} ORDER BY z DESC, lon, lat, day) - 1 AS rank"
+    return lines.selectExpr(MONTH, rank, *LINES.fields)
+
+
+def _publish(cubes: DataFrame, reports: Folder, grid: Grid, k: int) -> list[date]:
     months = sorted(month for (month,) in cubes.select(MONTH).distinct().collect())
     ranked = locate(top_cells(cubes, grid.lattice, k, by=[MONTH]), grid, by=[MONTH])
     in_order = ranked.repartition(MONTH).sortWithinPartitions(MONTH, "rank")
@@ -48,10 +88,6 @@ def backfill_months(
     return months
 
 
-def read_monthly_reports(spark: SparkSession, output: str) -> DataFrame:
-    """All finished reports, ranked again in the order in which their lines were written."""
-    lines = read_report(spark, output, LINES)
-    if MONTH not in lines.columns:
-        lines = lines.withColumn(MONTH, F.lit(None).cast("date"))
-    rank = f"row_number() OVER (PARTITION BY {MONTH} ORDER BY z DESC, lon, lat, day) - 1 AS rank"
-    return lines.selectExpr(MONTH, rank, *LINES.fields)
+def _literal_path(uri: str) -> str:
+    """A listed file as a path that a reader will not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

@@ -37,12 +37,13 @@ class ReportOptions:
 
 @dataclass(frozen=True)
 class Census:
-    """The count cube of an input, its mean and spread, and how many records had each status."""
+    """The count cube of an input, its mean, spread and total, and the records of each status."""
 
     cube: DataFrame
     grid: Grid
     mean: float
     sd: float
+    matches: int
     ok: int
     outside: int
     malformed: int
@@ -68,7 +69,7 @@ class Report:
             for t, rectangles, matches, running in self.days
         )
         size = f"grid: {grid.nx} x {grid.ny} squares, {grid.lattice.size} cells"
-        spread = f"mean: {census.mean}, standard deviation: {census.sd}"
+        spread = f"matches: {census.matches}, mean: {census.mean}, standard deviation: {census.sd}"
         return "\n".join([records, *days, f"{size}, {self.cells_scored} scored", spread])
 
 
@@ -160,7 +161,8 @@ def _tally_by_join(records: DataFrame, grid: Grid) -> DataFrame:
 def _census(tally: DataFrame, options: ReportOptions) -> Census:
     tally = checkpoint(tally)
     by_status = (F.expr(f"nvl(sum(records) FILTER (WHERE status = '{s}'), 0)") for s in STATUSES)
-    (figures,) = tally.agg(*moment_columns(options.grid.lattice), *by_status).collect()
+    total = F.expr("nvl(sum(n), 0)")
+    (figures,) = tally.agg(*moment_columns(options.grid.lattice), total, *by_status).collect()
     census = Census(tally.where("n > 0"), options.grid, *figures)
     if options.strict and census.malformed:
         raise MalformedRecords(census.malformed)

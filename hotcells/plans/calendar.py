@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hotcells.analyses import trends
+from hotcells.analyses import backtest, trends
 from hotcells.plans import sql_parts as sql
 from hotcells.plans.inputs import QUARTER, read_points
 
@@ -109,3 +109,31 @@ SELECT x AS cx, y AS cy, radius, {sql.FIRST_DATE} + start AS first_date, length
        n * ln(n / expected) + (total - n) * ln((total - n) / (total - expected)) AS llr
 FROM expectations WHERE n > expected
 QUALIFY row_number() OVER (PARTITION BY x, y ORDER BY llr DESC, radius, length, start) = 1"""
+
+
+def hotspot_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the demand that the top 50 squares of the four weeks before would have captured."""
+    return backtest.backtest(read_points(spark, data_dir), QUARTER)
+
+
+HOTSPOT_BACKTEST_SQL = f"""
+WITH {sql.PICKUPS},
+daily AS (SELECT cx, cy, {sql.DAY_OF_QUARTER} AS g, count(*) AS own FROM pickups GROUP BY ALL),
+counts AS (
+    SELECT later AS g, cx, cy, 0 AS t, sum(own) AS n
+    FROM daily JOIN range(28, 90) dates(later) ON daily.g BETWEEN later - 28 AND later - 1
+    GROUP BY ALL),
+{sql.scores((0, 0), groups="FROM range(28, 90)")},
+rated AS (
+    SELECT g, cx, cy, coalesce(own, 0) AS today,
+           unnest(['gi_star', 'count', 'hindsight']) AS method,
+           unnest([coalesce(z, 0), n, today]) AS score
+    FROM scores LEFT JOIN daily USING (g, cx, cy)),
+choices AS (
+    SELECT *, row_number() OVER (PARTITION BY g, method ORDER BY score DESC, cx, cy) <= 50 AS chosen
+    FROM rated),
+turns AS (SELECT *, lag(chosen) OVER (PARTITION BY method, cx, cy ORDER BY g) AS held FROM choices)
+SELECT {sql.FIRST_DATE} + g::INT AS pickup_date, method, sum(today)::BIGINT AS pickups,
+       sum(today * chosen::INT)::BIGINT AS captured, captured / nullif(sum(today), 0) AS hit_rate,
+       CASE WHEN g > 28 THEN count(*) FILTER (chosen AND NOT held) END::INT AS changed
+FROM turns GROUP BY g, method"""

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hotcells.analyses.hotspots import TOP_K, full_ranking, hotspots, locate
+from hotcells.grid import Grid
 from hotcells.jobs.backfill import backfill_months, read_monthly_reports
 from hotcells.jobs.reports import ReportOptions, dense_report, join_report, sparse_report
-from hotcells.operators.points import PICKUP
 from hotcells.operators.scoring import hottest_first, sparse_scores, top_cells
 from hotcells.plans import sql_parts as sql
 from hotcells.plans.inputs import CELLS, city_cube, export_csv, read_points, read_trips
@@ -17,6 +17,9 @@ from hotcells.sources.text_reports import LINES, TUPLES, Layout, read_report, wr
 # Any text may hold a line break, and an export has a file per task, so none needs splitting.
 FROM_EXPORT = ReportOptions(file_format="multiline-csv")
 
+# At the city's latitude, these cells are about a kilometre each way.
+KILOMETRE_GRID = Grid(step=0.012, step_y=0.009)
+
 
 def hotspots_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """From trip CSV to a text report of the 50 strongest of all cells."""
@@ -52,10 +55,23 @@ WITH {sql.JOIN_CUBE}, {sql.scores()}
 SELECT rank, lat, lon, t AS day, z FROM ranked WHERE rank < 50"""
 
 
+def hotspots_oblong_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The join report's top 50 on cells of about a kilometre, with the total of all matches."""
+    options = ReportOptions(KILOMETRE_GRID, file_format="parquet")
+    report = join_report(spark, f"{data_dir}/trips.parquet", options=options)
+    return report.ranking.selectExpr("*", f"{report.census.matches}L AS total_matches")
+
+
+HOTSPOTS_OBLONG_CELLS_SQL = f"""
+WITH {sql.PICKUPS}, {sql.join_cube("12e-3", "9e-3", (46, 45))}, {sql.scores(shape=(46, 45))}
+SELECT rank, y1 AS lat, x1 AS lon, t AS day, z, (SELECT sum(n)::BIGINT FROM counts) AS total_matches
+FROM ranked JOIN rectangles USING (cx, cy) WHERE rank < 50"""
+
+
 def monthly_hotspots_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a top 50 report for every month with a pickup, and return them all."""
     output = scratch_folder(spark)
-    backfill_months(read_trips(spark, data_dir), output)
+    backfill_months(spark, f"{data_dir}/trips.parquet", output)
     return read_monthly_reports(spark, output)
 
 
@@ -128,7 +144,7 @@ SINK_RANKED_SCORES_SQL = f"SELECT lon, lat, day, z FROM ({HOTSPOTS_SPARSE_SQL})"
 
 
 def _trip_csv(spark: SparkSession, data_dir: str) -> str:
-    return export_csv(read_trips(spark, data_dir).select("trip_id", *PICKUP))
+    return export_csv(read_trips(spark, data_dir))
 
 
 def _written(ranked: DataFrame, layout: Layout) -> DataFrame:

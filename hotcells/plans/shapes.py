@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hotcells.analyses import amoeba, regions, separation
+from hotcells.analyses import amoeba, outlines, regions, separation
+from hotcells.grid import STREET_GRID
+from hotcells.operators.cube import build_cube
 from hotcells.plans.inputs import CELLS, QUARTER, city_cube, read_points
+from hotcells.runtime import scratch_folder, stored
 
 
 def hot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +21,14 @@ def hot_patch_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.patch_lineage(read_points(spark, data_dir), QUARTER)
 
 
+def hot_area_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's street-level hot areas as polygons with holes, also written as a map layer."""
+    cube = build_cube(read_points(spark, data_dir), STREET_GRID)
+    rings = stored(outlines.hot_area_outlines(cube))
+    outlines.write_polygon_layer(rings, f"{scratch_folder(spark)}/hot_areas")
+    return rings
+
+
 def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense street-level squares grouped into clusters of any shape, and the rest as noise."""
     return regions.density_clusters(read_points(spark, data_dir))

@@ -58,14 +58,20 @@ def mean_and_sd(cells: str = "count(*)") -> str:
     return f"{mean} AS mean, sqrt(greatest({variance}, 0)) AS sd"
 
 
-def scores(steps: Sequence[int] = (1, 31), wraps: bool = False, groups: str = "SELECT 0") -> str:
+def scores(
+    steps: Sequence[int] = (1, 31),
+    wraps: bool = False,
+    groups: str = "SELECT 0",
+    shape: Sequence[int] = (55, 40),
+) -> str:
     """``cells``, ``scores`` and ``ranked`` from ``counts``, by looking up every cell's block."""
     first, last = steps
     neighbour_t = f"(a.t + dt + {last + 1}) % {last + 1}" if wraps else "a.t + dt"
     return f"""cells AS (
     SELECT g, cx, cy, t, coalesce(n, 0)::BIGINT AS n
     FROM (SELECT g, cx::INT AS cx, cy::INT AS cy, t::INT AS t
-          FROM ({groups}) a(g), range(55) b(cx), range(40) c(cy), range({first}, {last + 1}) d(t))
+          FROM ({groups}) a(g), range({shape[0]}) b(cx), range({shape[1]}) c(cy),
+               range({first}, {last + 1}) d(t))
     LEFT JOIN counts USING (g, cx, cy, t)),
 stats AS (SELECT g, count(*) AS cells, {mean_and_sd()} FROM cells GROUP BY g),
 blocks AS (
@@ -81,6 +87,18 @@ ranked AS (
     FROM scores WHERE z IS NOT NULL)"""
 
 
+def join_cube(width: str = "1e-2", height: str = "1e-2", shape: Sequence[int] = (55, 40)) -> str:
+    """``rectangles``, and ``counts`` of the pickups that each holds, outlines included."""
+    return f"""rectangles AS (
+    SELECT cx::INT AS cx, cy::INT AS cy,
+           -74.25e0 + {width} * cx AS x1, -74.25e0 + {width} * (cx + 1) AS x2,
+           40.5e0 + {height} * cy AS y1, 40.5e0 + {height} * (cy + 1) AS y2
+    FROM range({shape[0]}) x(cx), range({shape[1]}) y(cy)),
+counts AS (
+    SELECT 0 AS g, r.cx, r.cy, t, count(*) AS n
+    FROM pickups JOIN rectangles r ON {HOLDS_POINT} GROUP BY ALL)"""
+
+
 OFFSETS = "range(-1, 2) x(dx), range(-1, 2) y(dy), range(-1, 2) z(dt)"
 EVERY_GROUP = "SELECT DISTINCT g FROM counts"
 FIRST_DATE = "DATE '2015-01-01'"
@@ -106,15 +124,7 @@ USABLE_GRIDS = f"""grids AS (
     FROM study_grids
     WHERE {IS_RECTANGLE} AND x1 < x2 AND y1 < y2 AND isfinite(cell_size) AND cell_size > 0)"""
 
-JOIN_CUBE = f"""{PICKUPS},
-rectangles AS (
-    SELECT cx::INT AS cx, cy::INT AS cy,
-           -74.25e0 + 1e-2 * cx AS x1, -74.25e0 + 1e-2 * (cx + 1) AS x2,
-           40.5e0 + 1e-2 * cy AS y1, 40.5e0 + 1e-2 * (cy + 1) AS y2
-    FROM range(55) x(cx), range(40) y(cy)),
-counts AS (
-    SELECT 0 AS g, r.cx, r.cy, t, count(*) AS n
-    FROM pickups JOIN rectangles r ON {HOLDS_POINT} GROUP BY ALL)"""
+JOIN_CUBE = f"{PICKUPS},\n{join_cube()}"
 
 NEWEST_FIXES = f"""newest AS (
     SELECT * FROM ({typed("trip_fixes")})

@@ -35,14 +35,18 @@ def open_session(
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach and that outlives any one of them."""
+    """The folder that every executor can reach and that outlives any one of them.
+
+    A local session without one gets a temporary folder, which goes when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hotcells-"))
+    machine_local = Folder(spark, f"file:{tempfile.gettempdir()}")
+    context.setCheckpointDir(machine_local.temporary_child(f"hotcells-{uuid.uuid4().hex}").path)
     return context.getCheckpointDir()
 
 

@@ -7,9 +7,13 @@ from datetime import date
 import pytest
 
 from hotcells.cli import main
+from hotcells.jobs import backfill
+from hotcells.jobs import reports as report_jobs
 from hotcells.jobs.backfill import backfill_months, finished_months, read_monthly_reports
 from hotcells.plans import reports
+from hotcells.plans.inputs import read_trips
 from hotcells.sources.folders import Folder
+from hotcells.sources.trip_csv import read_records, write_trip_csv
 from tests.comparing import run_sql
 from tests.samples import AIRPORT, TRIP_SCHEMA, frame, lines_in, rows_of, trip
 
@@ -64,6 +68,26 @@ def test_join_report_on_another_grid(trip_file, capsys):
         "day 2: 0 rectangles, 0 matches, 4 rectangles so far",
     ]
     assert "4 x 3 squares" in printed[32] and printed[-1].startswith("-1.0, -1.0, 1, ")
+    assert printed[33].startswith("matches: 4, mean: ")
+
+
+def test_join_report_on_oblong_cells(trip_file, capsys):
+    grid = ["--area", "-2", "2", "-1", "2", "--step", "1", "--step-y", "0.4"]
+    assert main(["join", trip_file, *grid]) == 0
+    printed = capsys.readouterr().out
+    assert "4 x 8 squares" in printed and "matches: 2, " in printed
+
+
+def test_report_queries_read_whole_records(spark, data_dirs, monkeypatch):
+    layouts = []
+
+    def watched(*arguments):
+        layouts.append((records := read_records(*arguments)).columns)
+        return records
+
+    monkeypatch.setattr(report_jobs, "read_records", watched)
+    reports.hotspots_dense(spark, data_dirs["sf0.001"])
+    assert layouts == [read_trips(spark, data_dirs["sf0.001"]).columns]
 
 
 @pytest.mark.parametrize("command", [["dense"], ["join"], ["sparse", "all"]])
@@ -96,24 +120,50 @@ def test_named_query_is_saved(spark, data_dirs, tmp_path):
 
 def test_backfill_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     rows = [trip(1, "2015-01-05"), trip(2, "2015-02-05"), trip(3, "2016-02-29", AIRPORT)]
-    trips, output = frame(spark, rows, TRIP_SCHEMA), str(tmp_path)
-    move_to = Folder.move_to
+    archive, folder = str(tmp_path / "archive"), tmp_path / "reports"
+    frame(spark, rows, TRIP_SCHEMA).write.parquet(archive)
+    output, move_to = str(folder), Folder.move_to
 
-    def stop_at_february(folder, target):
+    def stop_at_february(draft, target):
         if "2015-02" in target.path:
             raise KeyboardInterrupt
-        move_to(folder, target)
+        move_to(draft, target)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Folder, "move_to", stop_at_february)
-        backfill_months(trips, output)
+        backfill_months(spark, archive, output)
     assert finished_months(spark, output) == [date(2015, 1, 1)]
-    january = set((tmp_path / "month_start=2015-01-01").iterdir())
+    january = set((folder / "month_start=2015-01-01").iterdir())
 
-    assert backfill_months(trips, output) == [date(2015, 2, 1), date(2016, 2, 1)]
-    assert backfill_months(trips, output) == []
-    assert set((tmp_path / "month_start=2015-01-01").iterdir()) == january
+    assert backfill_months(spark, archive, output) == [date(2015, 2, 1), date(2016, 2, 1)]
+    assert backfill_months(spark, archive, output) == []
+    assert set((folder / "month_start=2015-01-01").iterdir()) == january
     ranked = rows_of(read_monthly_reports(spark, output))
-    written = [numbers(line) for folder in sorted(tmp_path.iterdir()) for line in lines_in(folder)]
+    written = [numbers(line) for month in sorted(folder.iterdir()) for line in lines_in(month)]
     assert len(written) == 150 and written == [list(row[2:]) for row in ranked]
     assert written[:50] == written[50:100]
+
+
+def test_backfill_keeps_the_chunks_that_it_has_counted(spark, tmp_path, monkeypatch):
+    for day, name in enumerate(["a [1].csv", "b 100%.csv", "c.csv"], 1):
+        delivery = frame(spark, [trip(day, f"2015-01-0{day}")] * day, TRIP_SCHEMA)
+        write_trip_csv(delivery.coalesce(1), str(tmp_path / "archive" / name))
+    read, valid_points = [], backfill.valid_points
+
+    def stop_at_the_third(trips):
+        read.extend(row.trip_id for row in trips.distinct().collect())
+        if len(read) == 3:
+            raise KeyboardInterrupt
+        return valid_points(trips)
+
+    def run(output, files_per_chunk):
+        options = {"file_format": "csv", "files_per_chunk": files_per_chunk}
+        backfill_months(spark, f"{tmp_path}/archive/*", f"{tmp_path}/{output}", **options)
+        return rows_of(read_monthly_reports(spark, f"{tmp_path}/{output}"))
+
+    in_one_go = run("whole", 3)
+    monkeypatch.setattr(backfill, "valid_points", stop_at_the_third)
+    with pytest.raises(KeyboardInterrupt):
+        run("chunked", 1)
+    assert run("chunked", 1) == in_one_go and len(in_one_go) == 50
+    assert read == [1, 2, 3, 3]

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, timedelta
+from itertools import pairwise
 from statistics import NormalDist
 
 import numpy as np
 import pytest
 
-from hotcells.analyses import amoeba, separation
+from hotcells.analyses import amoeba, outlines, separation
+from hotcells.cli import main
 from hotcells.operators import graphs
 from hotcells.plans import shapes
 from tests import brute_force
-from tests.samples import cube_of, lattice_of, rows_of, skewed_counts
+from tests.samples import cube_of, lattice_of, lines_in, rows_of, skewed_counts
 
 
 def day(number):
@@ -128,3 +131,89 @@ def test_grown_clusters_of_trips(spark, data_dirs):
     counts = brute_force.counts(data_dirs["awkward"], cx=55, cy=40, day=31)
     grown = shapes.grown_hot_clusters(spark, data_dirs["awkward"])
     assert rows_of(grown) == grown_by_hand(counts, 1)
+
+
+def test_growing_stores_no_more_rows_than_there_are_seeds(spark, monkeypatch):
+    counts, sizes, stored = skewed_counts((16, 15, 9), seed=6, occupied=0.7), [], amoeba.stored
+
+    def measured(rows):
+        sizes.append((table := stored(rows)).count())
+        return table
+
+    monkeypatch.setattr(amoeba, "stored", measured)
+    monkeypatch.setattr(amoeba, "MOST_FLAGS", 5_000)
+    grown = amoeba.grown_clusters(cube_of(spark, counts), lattice_of(counts.shape))
+    assert rows_of(grown) == grown_by_hand(counts)
+    assert max(sizes) <= (counts > counts.mean()).sum()
+
+
+def enclosed_by(corners):
+    """The squares inside a ring, which must turn at every corner and never touch itself."""
+    inside, passed = set(), []
+    for (ax, ay), (bx, by) in pairwise(corners):
+        steps = abs(bx - ax) + abs(by - ay)
+        passed += [(ax + n * np.sign(bx - ax), ay + n * np.sign(by - ay)) for n in range(steps)]
+        inside ^= {(x, y) for x in range(corners[0][0], ax) for y in range(*sorted((ay, by)))}
+    assert len(passed) == len(set(passed)) and corners[0] == corners[-1] == min(corners)
+    assert all(a[0] != c[0] and a[1] != c[1] for a, c in zip(corners, corners[2:]))
+    return inside
+
+
+def filled_and_holes(area):
+    """What an area's outer ring encloses, and then each of its holes, by flood fill."""
+    corner = np.min(list(area), axis=0) - 1
+    others = np.ones(np.max(list(area), axis=0) - corner + 2, bool)
+    others[tuple((list(area) - corner).T)] = False
+    parts = sorted(brute_force.components(others, brute_force.side_by_side), key=min)
+    holes = [{tuple(corner + square) for square in part} for part in parts[1:]]
+    return [area.union(*holes), *holes]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_rings_of_ragged_areas(seed):
+    marked = np.random.default_rng(seed).random((14, 14)) < 0.65
+    for area in brute_force.components(marked, brute_force.side_by_side):
+        masks = {
+            (i, j): sum(
+                2**bit * (square in area)
+                for bit, square in enumerate([(i, j), (i, j - 1), (i - 1, j - 1), (i - 1, j)])
+            )
+            for i, j in np.ndindex(15, 15)
+        }
+        turns = {corner: mask for corner, mask in masks.items() if mask not in (0, 3, 6, 9, 12, 15)}
+        rings = outlines.trace_rings(turns)
+        assert [enclosed_by(ring["corners"]) for ring in rings] == filled_and_holes(area)
+
+
+def test_outlines_of_the_hot_areas(spark, data_dirs):
+    counts = brute_force.counts(data_dirs["sf0.001"], street_x=550, street_y=400, day=31)
+    hot, expected = brute_force.gi_star(counts) >= 1.96, {}
+    for day in range(31):
+        for area in brute_force.components(hot[..., day], brute_force.side_by_side):
+            for number, squares in enumerate(filled_and_holes(area)):
+                expected[day + 1, min(area)[0] * 400 + min(area)[1], number] = squares
+    rows = shapes.hot_area_outlines(spark, data_dirs["sf0.001"]).collect()
+    assert sorted(row[:3] for row in rows) == sorted(expected)
+    for row in rows:
+        corners = [(round((x + 74.25) * 1000), round((y - 40.5) * 1000)) for x, y in row.ring]
+        assert enclosed_by(corners) == expected[row[:3]] and row.squares == len(expected[row[:3]])
+        starts_northward = corners[1][0] == corners[0][0]
+        assert starts_northward == (row.ring_no == 0)
+
+
+def test_a_ring_of_pickups_is_published_as_a_polygon_with_a_hole(spark, tmp_path):
+    ring = [(x, y) for x in (5, 8, 11) for y in (5, 8, 11) if (x, y) != (8, 8)]
+    records = [f"2015-01-01,{x + 0.5},{y + 0.5}" for x, y in ring]
+    trips, layer = tmp_path / "trips.csv", tmp_path / "layer"
+    trips.write_text("\n".join(["tpep_pickup_datetime,pickup_longitude,pickup_latitude", *records]))
+    grid = ["--area", "0", "40", "0", "40", "--step", "1"]
+    assert main(["outlines", str(trips), str(layer), *grid]) == 0
+    outer, hole = [[4, 4], [13, 4], [13, 13], [4, 13]], [[7, 7], [7, 10], [10, 10], [10, 7]]
+    assert list(map(json.loads, sorted(lines_in(layer)))) == [
+        {
+            "type": "Feature",
+            "properties": {"t": day, "area_id": 164, "squares": 72},
+            "geometry": {"type": "Polygon", "coordinates": [outer + outer[:1], hole + hole[:1]]},
+        }
+        for day in (1, 2)
+    ]
