@@ -85,7 +85,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words), 2)), i -> array_to_string(words[i:i + 1], ' '))) AS shingle
+        range(1, greatest(len(words), 2)),
+        lambda i: array_to_string(words[i:i + 1], ' '))) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY ALL

@@ -33,7 +33,8 @@ def plain_measures(text):
 
 
 def test_measures_of_awkward_texts(spark):
-    texts = [*AWKWARD_TEXTS, "a a a a a a", "a b c d e", "a b c d e x a b c d e", "x\n \nx\n \nx \n"]
+    texts = [*AWKWARD_TEXTS, "a a a a a a", "a b c d e", "a b c d e x a b c d e"]
+    texts.append("x\n \nx\n \nx \n")
     rows = measure_texts(documents(spark, texts)).orderBy("doc_id").select(MEASURES)
     assert rows.collect() == [plain_measures(text) for text in texts]
 

@@ -35,7 +35,7 @@ def test_parsing_and_the_longest_rule(spark):
         "://": ("", "", None, "allow"),
         "HTTP://A.Example.COM/en/x?q=/#f": ("a.example.com", "/en/x", "example.com/en/", "block"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
-        "http://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "x://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
         "http://example.com": ("example.com", "", None, "allow"),
         "http://example.com?next=/en/": ("example.com", "", None, "allow"),
@@ -54,7 +54,8 @@ def test_parsing_and_the_longest_rule(spark):
 
 def test_of_equally_long_rules_a_block_wins(spark):
     rules = [UrlRule("allow", "a.org", "/"), UrlRule("block", "org", "/xy")]
-    judged = judge_urls(pages_at(spark, ["http://a.org/xyz"] * 2), frame(spark, [], OUTCOMES), rules)
+    pages = pages_at(spark, ["http://a.org/xyz"] * 2)
+    judged = judge_urls(pages, frame(spark, [], OUTCOMES), rules)
     assert judged.select("rule", "verdict").collect() == [("org/xy", "block")] * 2
 
 
