@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.llm.tasks import map_slices
-from hotcells.llm.words import Words, cut_bytes, joined_bytes, places_within, windows
+from hotcells.llm.words import Ragged, Words, cut_bytes, joined_bytes, places_within, windows
 
 ROUTE = ("doc_id", "piece", "source_id", "source_piece")
 PARCELS = "bucket long, fingerprints binary, docs binary, pieces binary, routes binary"
@@ -50,11 +50,15 @@ def _parcels(
 ) -> pa.RecordBatch:
     """A batch's distinct windows by bucket, each with a share of the routes within the batch."""
     found = windows(Words(rows["text"]).hashes(), window_words)
-    docs = rows["doc_id"].to_numpy()[found.owners]
-    pieces = (places_within(found.lengths) // piece_windows).astype(np.int32)
-    firsts, routes = _first_holders(found.values, docs, pieces)
-
-    hashes = found.values[firsts].astype("<u8")
+    piece_counts = -(-found.lengths // piece_windows)
+    numbers = places_within(piece_counts)
+    starts = np.repeat(found.offsets[:-1], piece_counts) + numbers * piece_windows
+    by_piece = Ragged(found.values, np.append(starts, len(found.values))).distinct()
+    docs = np.repeat(rows["doc_id"].to_numpy(), piece_counts).repeat(by_piece.lengths)
+    pieces = numbers.astype(np.int32).repeat(by_piece.lengths)
+    firsts, routes = _first_holders(by_piece.values, docs, pieces)
+
+    hashes = by_piece.values[firsts].astype("<u8")
     bucket_of = (((hashes >> 32) * np.uint64(buckets)) >> 32).astype(np.int64)
     cuts = np.flatnonzero(np.diff(bucket_of, prepend=-1, append=buckets))
     fingerprints = hashes.view(np.uint8).reshape(-1, 8)[:, :FINGERPRINT_BYTES]
@@ -85,7 +89,7 @@ def _bucket_routes(parcels: pa.Table) -> pa.Table:
 def _first_holders(
     hashes: np.ndarray, docs: np.ndarray, pieces: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """An entry of the least document for each hash in order, and routes there from later ones."""
+    """The entries of each hash's least document, by hash, and routes there from later ones."""
     order = np.argsort(hashes)
     ordered, holders = hashes[order], docs[order]
     starts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
@@ -94,4 +98,4 @@ def _first_holders(
     firsts = np.maximum.reduceat(np.where(is_later, -1, order), starts)
     later, sources = order[is_later], np.repeat(firsts, sizes)[is_later]
     routes = np.column_stack([docs[later], pieces[later], docs[sources], pieces[sources]])
-    return firsts, pd.DataFrame(routes).drop_duplicates().to_numpy()
+    return order[~is_later], pd.DataFrame(routes).drop_duplicates().to_numpy()

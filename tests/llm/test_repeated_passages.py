@@ -71,6 +71,11 @@ def test_many_small_shards_and_pieces(spark, many_partitions, either_join, width
     assert_exact(spark, texts, width, Sharding(piece_windows=7, shard_pieces=5))
 
 
+def test_a_passage_goes_from_every_piece_that_has_it(spark):
+    passage = text_of(0, 13)
+    assert_exact(spark, [passage, f"{passage} {text_of(1, 2_000)} {passage}", None], 13)
+
+
 def test_a_crowd_of_copies_takes_one_route_each(spark):
     texts = documents(spark, [text_of(0, 100)] * 2_000).select("doc_id", "text")
     assert find_routes(texts, 13, 512).count() == 1_999
