@@ -20,6 +20,7 @@ from hotcells.operators.lookup import look_up
 from hotcells.runtime import stored
 
 BLOCK_SHINGLES = 2**20
+MEMBER = "xxhash64(doc_id, shingles)"
 
 # A set weighs at least this many shingles, which bounds the number of sets in a block.
 LEAST_WEIGHT = 1024
@@ -46,7 +47,7 @@ def confirm_links(
     in_ring = (
         look_up(members, rings, ["neighbourhood"], "left")
         .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
+        .withColumn("block", F.expr(f"pmod({MEMBER}, blocks)"))
     )
     links = _meet(in_ring, F.expr("array_distinct(array(block, (block + 1) % blocks))"), threshold)
     large = rings.where("blocks > 3").select("neighbourhood")
@@ -69,7 +70,7 @@ def _without_loners(crowd: DataFrame, threshold: Fraction) -> DataFrame:
     Pages filled in from one template are all alike but no near copies; this settles them in one
     aggregation. Sets ``x`` and ``y`` need ``t / (1 + t) * (|x| + |y|)`` shingles in common.
     """
-    crowd = crowd.withColumn("member", F.xxhash64("doc_id", "shingles"))
+    crowd = crowd.withColumn("member", F.expr(MEMBER))
     own = (
         crowd.select("neighbourhood", "member", F.explode("shingles").alias("shingle"))
         .groupBy("neighbourhood", "shingle")
@@ -106,8 +107,7 @@ def _straggler_links(placed: DataFrame, threshold: Fraction, block_shingles: int
         )
         .where("loose > 0")
     )
-    block = """IF(component_id = main,
-        loose + pmod(xxhash64(doc_id), settled), pmod(xxhash64(doc_id), loose))"""
+    block = f"IF(component_id = main, loose + pmod({MEMBER}, settled), pmod({MEMBER}, loose))"
     meetings = """transform(
         sequence(0, IF(component_id = main, loose, loose + settled) - 1),
         other -> struct(least(block, other), greatest(block, other)))"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hotcells.functions.literals import identifier
 from hotcells.llm.components import connected_components
 from hotcells.llm.exact_links import BLOCK_SHINGLES, confirm_links
-from hotcells.llm.frames import whole_text
+from hotcells.llm.frames import WORD, whole_text
 from hotcells.llm.lsh_forest import Forest
 from hotcells.llm.tasks import column_function, map_slices
 from hotcells.llm.words import Ragged, Words, windows
@@ -54,7 +54,7 @@ def group_near_duplicates(
         .where("copies > 1")
     )
     marked = look_up(linkable, copied, ["fingerprint"], "left")
-    originals = marked.where("original IS NULL OR original = doc_id")
+    originals = marked.where("original IS NULL").union(marked.where("original = doc_id").distinct())
     copy_links = marked.where("original != doc_id").selectExpr("doc_id AS a", "original AS b")
 
     neighbourhoods = connected_components(forest.candidate_links(originals, threshold))
@@ -114,7 +114,8 @@ def _full_sets(texts: DataFrame, neighbourhoods: DataFrame, shingle_words: int)
     shingles = column_function(texts.sparkSession, shingle, "array<long>")(F.col("text"))
     return (
         texts.join(broadcast_if_small(neighbourhoods), "doc_id")
-        .where(F.col("text").rlike(r"\S"))
+        .where(F.col("text").rlike(WORD))
+        .distinct()
         .select("doc_id", F.col("component_id").alias("neighbourhood"), shingles.alias("shingles"))
         .withColumn("n_shingles", F.size("shingles").cast("long"))
     )

@@ -104,6 +104,13 @@ def test_a_crowd_of_many_blocks_loses_no_link(spark, either_join):
     assert sorted(found.collect()) == expected
 
 
+def test_a_row_repeated_very_often_is_compared_once(spark):
+    pair = documents(spark, [text_of(0, 30), text_of(0, 31)])
+    repeated = pair.selectExpr("*", "explode(sequence(1, 40000))")
+    groups = group_near_duplicates(repeated).groupBy("doc_id", "component_id").count()
+    assert sorted(groups.collect()) == [(0, 0, 40_000), (1, 0, 40_000)]
+
+
 def test_a_chain_is_one_group_though_its_ends_share_nothing(spark):
     words = [f"w{place}" for place in range(1_000)]
     texts = [" ".join(words[start : start + 100]) for start in range(0, 900, 9)]
