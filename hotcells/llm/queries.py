@@ -7,10 +7,7 @@ files are looked for in the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import hashlib
-import zlib
-from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,12 +136,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus to a token store, and report each document as read back from it."""
     path = f"{scratch_folder(spark)}/tokens"
     write_token_store(_documents(spark, data_dir), path, vocabulary_path(WORD_TOKENIZER), END_ID)
-    return read_documents(spark, path).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_digest(spark, zlib.crc32, "long").alias("ids_crc32"),
-    )
+    documents = read_documents(spark, path)
+    return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +172,7 @@ FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode the ids again, with a digest of both results."""
     ranks_path = vocabulary_path(BYTE_RANKS)
-    ids_sha256 = _ids_digest(spark, lambda ids: hashlib.sha256(ids).hexdigest(), "string")
+    ids_sha256 = column_function(spark, _ids_sha256, "string")(F.col("token_ids"))
     return decode_bytes(encode_bytes(_documents(spark, data_dir), ranks_path), ranks_path).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -213,12 +206,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def _ids_digest(
-    spark: SparkSession, digest: Callable[[np.ndarray], object], returns: str
-) -> Column:
-    """A digest of ``token_ids`` as little-endian unsigned 32-bit integers."""
-
-    def apply(lists: pa.ListArray) -> pa.Array:
-        return pa.array([digest(ids.astype("<u4")) for ids in Ragged.from_arrow(lists).sequences()])
-
-    return column_function(spark, apply, returns)(F.col("token_ids"))
+def _ids_sha256(lists: pa.ListArray) -> pa.Array:
+    """The digest of each list of ids as little-endian unsigned 32-bit integers."""
+    sequences = Ragged.from_arrow(lists).sequences()
+    return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in sequences])

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import asdict
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -26,8 +27,13 @@ from pyspark.sql.types import StructType
 from hotcells.llm import addressable_codes as codes
 from hotcells.llm.frames import whole_text
 from hotcells.llm.tasks import map_partitions, map_slices, per_worker
-from hotcells.llm.vocabulary import WordwiseEncoder, open_tokenizer, read_word_tokenizer
-from hotcells.llm.words import Ragged, offsets_of
+from hotcells.llm.vocabulary import (
+    WordwiseEncoder,
+    encode_with_library,
+    open_tokenizer,
+    read_word_tokenizer,
+)
+from hotcells.llm.words import Ragged, cut_bytes, offsets_of
 from hotcells.operators.lookup import broadcast_if_small
 from hotcells.sources.folders import Folder
 
@@ -73,18 +79,22 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Each document of a store: ``doc_id``, the position ``start`` and its ``token_ids``."""
+    """Each document of a store: ``doc_id``, its position ``start``, ``n_tokens`` and ``ids``.
+
+    The ids are binary, as little-endian unsigned 32-bit integers, which a loader can use as is.
+    """
 
     def unpack(segments: pa.RecordBatch) -> pa.RecordBatch:
         starts, ids = [], []
         for segment in segments.to_pylist():
             starts.append(segment["start"] + offsets_of(segment["lengths"])[:-1])
-            ids.append(codes.read_range(_levels(segment), 0, segment["n_tokens"]).view(np.int32))
-        lists = Ragged(np.concatenate(ids), offsets_of(segments["lengths"].flatten().to_numpy()))
-        columns = [segments["doc_ids"].flatten(), np.concatenate(starts), lists.to_arrow()]
-        return pa.record_batch(columns, names=["doc_id", "start", "token_ids"])
+            ids.append(codes.read_range(_levels(segment), 0, segment["n_tokens"]))
+        lengths = segments["lengths"].flatten()
+        packed = cut_bytes(np.concatenate(ids, dtype="<u4"), 4 * offsets_of(lengths))
+        columns = [segments["doc_ids"].flatten(), np.concatenate(starts), lengths, packed]
+        return pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
 
-    schema = "doc_id long, start long, token_ids array<int>"
+    schema = "doc_id long, start long, n_tokens long, ids binary"
     return map_slices(_placed_segments(spark, path), unpack, schema)
 
 
@@ -117,13 +127,7 @@ def read_tokens(positions: DataFrame, path: str) -> DataFrame:
 
 
 def _library_encoder(definition: str) -> WordwiseEncoder:
-    tokenizer = open_tokenizer(definition)
-
-    def encode_words(words: list[str]) -> pa.ListArray:
-        ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    return WordwiseEncoder(encode_words)
+    return WordwiseEncoder(partial(encode_with_library, open_tokenizer(definition)))
 
 
 def _with_end(ids: Ragged, end_id: int) -> Ragged:

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from hotcells.llm.words import WHITE_SPACE, Ragged, cut_bytes, joined_bytes
+from hotcells.llm.words import WHITE_SPACE, Ragged, cut_bytes, joined_bytes, offsets_of
 from hotcells.runtime import BROADCAST_LIMIT_BYTES
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-REMEMBERED_WORDS = 2**19
+REMEMBERED_WORDS = 2**20
+WORDS_PER_CALL = 512
 
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -74,10 +77,28 @@ def spaced_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     return cut_bytes(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
 
 
+def encode_with_library(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+    """The ids of each of some :func:`spaced_words`.
+
+    A call costs more than a word does, so words are joined again wherever a text would be cut, and
+    the ids are shared out by their offsets.
+    """
+    _, first_bytes = joined_bytes(pa.array(words, pa.string()))
+    _, cuts = joined_bytes(spaced_words(pa.array(["".join(words)]))[0])
+    starts_call = ~np.isin(first_bytes, cuts)
+    starts_call[::WORDS_PER_CALL] = starts_call[-1] = True
+    first_characters, ids, ends = offsets_of(list(map(len, words))).tolist(), [], []
+    for first, stop in pairwise(np.flatnonzero(starts_call).tolist()):
+        encoding = tokenizer.encode("".join(words[first:stop]), add_special_tokens=False)
+        ids += encoding.ids
+        ends += [first_characters[first] + end for _, end in encoding.offsets]
+    return Ragged(np.int32(ids), np.searchsorted(ends, first_characters, "right")).to_arrow()
+
+
 class WordwiseEncoder:
     """Encodes texts through ``encode_words``, which sees only words that are not remembered.
 
-    The memory is bounded: once it is half as large again as ``capacity``, the most used stay.
+    The memory is bounded: once it is a quarter above ``capacity``, the most used stay.
     """
 
     def __init__(
@@ -98,18 +119,23 @@ class WordwiseEncoder:
 
     def _remember(self, words: pa.StringArray) -> np.ndarray:
         """Encode the words that are new, and give the place of every word in the memory."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_tokens = self._encode_words(coded.dictionary[known:].to_pylist())
-        numbers = coded.indices.to_numpy()[known:]
-        uses = np.bincount(numbers, minlength=len(coded.dictionary))
-        uses[:known] += self._uses
-        self._words, self._uses = coded.dictionary, uses
-        self._tokens = pa.concat_arrays([self._tokens, new_tokens])
-        return numbers
+        coded = words.dictionary_encode()
+        # The batch has far fewer distinct words than the memory, so it is the side that is hashed.
+        in_batch = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        used = np.flatnonzero(in_batch >= 0)
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[in_batch[used]] = used
+
+        new_words = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._tokens = pa.concat_arrays([self._tokens, self._encode_words(new_words.to_pylist())])
+        self._uses = np.pad(self._uses, (0, len(new_words)))
+        self._uses[places] += np.bincount(coded.indices)
+        return places.take(coded.indices)
 
     def _forget_rare_words(self) -> None:
-        if len(self._words) > 1.5 * self._capacity:
+        if len(self._words) > 1.25 * self._capacity:
             kept = np.sort(np.argsort(-self._uses, kind="stable")[: self._capacity])
             self._words, self._tokens = self._words.take(kept), self._tokens.take(kept)
             self._uses = self._uses[kept]

@@ -62,8 +62,9 @@ def test_awkward_texts_by_document_and_by_position(spark, tmp_path, many_partiti
     texts = AWKWARD_TEXTS * 2
     path = written(with_clashes(documents(spark, texts), "tie", "start"), tmp_path)
     rows = sorted(token_store.read_documents(spark, path).collect())
-    assert [row.token_ids for row in rows] == [ids_of(text) for text in texts]
-    stream = [token for row in rows for token in row.token_ids]
+    ids = [np.frombuffer(row.ids, "<u4").tolist() for row in rows]
+    assert ids == [ids_of(text) for text in texts]
+    stream = [token for own in ids for token in own]
     assert len(stream) > 2 * token_store.SEGMENT_TOKENS
     positions = spark.range(-7, len(stream) + 50, 7).toDF("position")
     found = token_store.read_tokens(positions.union(positions), path)

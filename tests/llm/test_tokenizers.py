@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,12 @@ from tokenizers import Tokenizer
 
 from hotcells.llm import byte_bpe, queries
 from hotcells.llm.token_counts import ArrayTokenizer, count_tokens
-from hotcells.llm.vocabulary import WordwiseEncoder, read_vocabulary, vocabulary_path
+from hotcells.llm.vocabulary import (
+    WordwiseEncoder,
+    encode_with_library,
+    read_vocabulary,
+    vocabulary_path,
+)
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, given_texts, with_clashes, with_ids
 from tests.samples import frame
 
@@ -34,15 +40,22 @@ TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=[
 )
 
 
-@pytest.fixture(scope="module")
-def word_encoder():
-    return WordwiseEncoder(ArrayTokenizer(read_vocabulary(WORD_FILE)).encode_words, capacity=100)
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
+def library(request):
+    return Tokenizer.from_file(vocabulary_path(request.param))
+
+
+@pytest.fixture(scope="module", params=["merging in step", "library calls"])
+def word_encoder(request, library):
+    if request.param == "library calls":
+        return WordwiseEncoder(partial(encode_with_library, library), capacity=100)
+    return WordwiseEncoder(ArrayTokenizer(library.to_str()).encode_words, capacity=100)
 
 
 @settings(deadline=None, max_examples=300)
 @for_all(texts=st.lists(TEXTS, min_size=1, max_size=4))
-def test_merging_in_step_gives_the_library_ids(word_encoder, texts):
-    expected = [WORD_LIBRARY.encode(text, add_special_tokens=False).ids for text in texts]
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(library, word_encoder, texts):
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert word_encoder.encode(pa.array(texts)).to_arrow().to_pylist() == expected
 
 
