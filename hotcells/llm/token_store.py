@@ -35,6 +35,7 @@ from hotcells.llm.vocabulary import (
 )
 from hotcells.llm.words import Ragged, cut_bytes, offsets_of
 from hotcells.operators.lookup import broadcast_if_small
+from hotcells.runtime import stored
 from hotcells.sources.folders import Folder
 
 SEGMENT_TOKENS = 2**17
@@ -101,7 +102,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 def read_tokens(positions: DataFrame, path: str) -> DataFrame:
     """``(position, token_id)`` for each distinct ``position`` that lies in a store.
 
-    Only the bits of the wanted tokens are decoded.
+    Only the parts that hold a wanted token are read, and only that token's bits are decoded.
     """
 
     def pick(segments: pa.RecordBatch) -> pa.RecordBatch:
@@ -114,15 +115,18 @@ def read_tokens(positions: DataFrame, path: str) -> DataFrame:
 
     segments = _placed_segments(positions.sparkSession, path)
     pages = f"sequence(start div {SEGMENT_TOKENS}, (start + n_tokens - 1) div {SEGMENT_TOKENS})"
-    wanted = (
+    directory = segments.selectExpr("part", "start", "n_tokens", f"explode({pages}) AS page")
+    wanted = stored(
         positions.selectExpr("bigint(position)", f"position div {SEGMENT_TOKENS} AS page")
         .distinct()
-        .join(segments.selectExpr("start", "n_tokens", f"explode({pages}) AS page"), "page")
+        .join(directory, "page")
         .where("position >= start AND position < start + n_tokens")
-        .groupBy("start", "page")
+        .groupBy("part", "start", "page")
         .agg(F.collect_list("position").alias("wanted"))
     )
-    visited = segments.select("start", "levels").join(broadcast_if_small(wanted), "start")
+    parts = [part for (part,) in wanted.select("part").distinct().collect()]
+    opened = segments.where(F.col("part").isin(parts)).select("start", "levels")
+    visited = opened.join(broadcast_if_small(wanted), "start")
     return map_slices(visited, pick, "position long, token_id int")
 
 
