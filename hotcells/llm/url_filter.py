@@ -34,11 +34,14 @@ COMPOUND_SUFFIXES = (
     "org.uk",
 )
 
-LEVELS = ("suffix", "domain", "site")
+LEVELS = ("site", "domain", "suffix", "crawl")
 
 # A prior weighs as much as this many pages at least and at most, whatever the data suggest.
 LEAST_STRENGTH, MOST_STRENGTH = 2.0, 1000.0
 
+# However many pages a group has, it tells its parent no more than this many independent ones would.
+MOST_INFLUENCE = 30
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -113,9 +116,9 @@ def host_reputation(
     ``outcomes`` has a ``url`` and a boolean ``bad`` for each labelled page; nulls count for
     nothing. Rates are beta-binomial on three levels. A suffix is drawn towards the whole crawl, a
     registered domain towards its suffix and a host towards its domain, each as strongly as the
-    spread on that level warrants. So a host without labels inherits its domain's standing, and a
-    few bad pages do not condemn a host among good ones. User names and ports are disregarded. The
-    bound takes the normal approximation of the posterior.
+    spread on that level warrants. So a host without labels inherits its domain's standing, a few
+    bad pages do not condemn a host among good ones, and one huge host does not speak for the rest.
+    User names and ports are disregarded. The bound takes the normal approximation of the posterior.
     """
     sightings = pages.select("url", F.lit(None).cast("boolean").alias("bad")).union(
         outcomes.select("url", F.col("bad").cast("boolean"))
@@ -125,13 +128,19 @@ def host_reputation(
     )
     hosts = stored(_with_ancestors(counted.where("host != ''"), compound_suffixes))
 
-    # Above the suffixes stands the whole crawl, with a uniform prior.
-    above = hosts.groupBy(F.col("crawl").alias("parent")).agg(
-        F.expr("sum(bad) + 1D AS alpha"), F.expr("sum(n) + 2D AS weight")
-    )
-    for level, parent in zip(LEVELS, ("crawl", *LEVELS)):
-        groups = hosts.groupBy(F.col(level).alias("name"), F.col(parent).alias("parent"))
-        above = _posteriors(groups.agg(F.expr("sum(n) AS n"), F.expr("sum(bad) AS bad")), above)
+    levels, groups = [], hosts.selectExpr("*", "1D AS passed")
+    for height in range(len(LEVELS)):
+        groups = (
+            groups.groupBy(*LEVELS[height:])
+            .agg(F.expr("sum(n * passed) AS n"), F.expr("sum(bad * passed) AS bad"))
+            .withColumn("passed", MOST_INFLUENCE / (F.col("n") + MOST_INFLUENCE - 1))
+        )
+        levels.append(groups.withColumnsRenamed(dict(zip(LEVELS[height:], ("name", "parent")))))
+
+    # The whole crawl, at the top, has a uniform prior.
+    above = levels.pop().selectExpr("name AS parent", "bad + 1 AS alpha", "n + 2 AS weight")
+    for groups in reversed(levels):
+        above = _posteriors(groups, above)
 
     mean = F.col("alpha") / F.col("weight")
     margin = NormalDist().inv_cdf(confidence) * F.sqrt(mean * (1 - mean) / (F.col("weight") + 1))
@@ -166,7 +175,7 @@ def _posteriors(groups: DataFrame, above: DataFrame) -> DataFrame:
     """
     with_prior = stored(
         look_up(groups, above, ["parent"]).selectExpr(
-            "name", "n", "bad", "(alpha - bad) / (weight - n) AS prior"
+            "name", "n", "bad", "(alpha - bad * passed) / (weight - n * passed) AS prior"
         )
     )
     strength = _prior_strength(with_prior)

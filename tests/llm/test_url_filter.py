@@ -67,6 +67,7 @@ def test_reputation_needs_evidence_and_is_inherited(spark, either_join):
         "www.good0.co.uk": "allow",
         "unlucky.good0.co.uk": "allow",
         "taken.good1.co.uk": "block",
+        "unseen.good1.co.uk": "allow",
         "me@taken.good1.co.uk.:8080": "block",
         "s0.spam.co.uk": "block",
         "unseen.spam.co.uk": "block",
