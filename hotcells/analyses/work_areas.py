@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hotcells.functions.literals import double
 from hotcells.grid import STUDY_AREA, Envelope
 from hotcells.lattice import Axis, Lattice
-from hotcells.operators.cube import all_cells, look_up
+from hotcells.operators.cube import all_cells, with_counts
 from hotcells.operators.points import within
 from hotcells.runtime import stored
 
@@ -45,7 +45,7 @@ def balanced_tiles(
         f"{y_edges}[tile] AS y1",
         f"{y_edges}[tile + 1] AS y2",
     )
-    return look_up(rectangles, counts.agg(F.expr("count(*) AS n")), pieces.keys)
+    return with_counts(rectangles, counts.agg(F.expr("count(*) AS n")), pieces.keys)
 
 
 def _cuts(value: str, pieces: int) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hotcells.grid import CITY_GRID, Grid, Period
 from hotcells.lattice import Lattice
-from hotcells.operators.cube import all_cells, build_cube, look_up
+from hotcells.operators.cube import all_cells, build_cube, with_counts
 from hotcells.runtime import core_count
 
 # An effect is believed only as far as it explains more than this many times what noise would.
@@ -30,7 +30,7 @@ def demand_forecast(
     grid = grid.over(training.extended(horizon).daily)
     cube = build_cube(points, grid)
     days = (
-        look_up(all_cells(points.sparkSession, grid.lattice), cube, grid.lattice.keys)
+        with_counts(all_cells(points.sparkSession, grid.lattice), cube, grid.lattice.keys)
         .join(F.broadcast(_ordinary_dates(cube, training)), "t", "left")
         .repartition(core_count(points.sparkSession), "cx", "cy")
     )
@@ -55,7 +55,7 @@ def _ordinary_dates(cube: DataFrame, training: Period) -> DataFrame:
     Near is within half of it or, where counts are small, within five Poisson deviations.
     """
     dates = all_cells(cube.sparkSession, Lattice((training.daily,)))
-    city = look_up(dates, cube.groupBy("t").agg(F.expr("sum(n) AS n")), ["t"])
+    city = with_counts(dates, cube.groupBy("t").agg(F.expr("sum(n) AS n")), ["t"])
     usual = "percentile(n, 0.5) OVER (ORDER BY t ROWS BETWEEN 7 PRECEDING AND 7 FOLLOWING)"
     return city.selectExpr("*", f"{usual} AS usual").selectExpr(
         "t", "abs(n - usual) <= greatest(usual / 2, 5 * sqrt(usual + 1)) AS ordinary"

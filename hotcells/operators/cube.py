@@ -58,7 +58,7 @@ def with_all_cells(groups: DataFrame, lattice: Lattice) -> DataFrame:
     return cells
 
 
-def look_up(cells: DataFrame, cube: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_counts(cells: DataFrame, cube: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the cube's ``n`` to each address, 0 where the cube has no row."""
     return cells.join(cube, list(keys), "left").withColumn("n", F.expr("coalesce(n, 0)"))
 

@@ -66,10 +66,10 @@ def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def follow_to_roots(pointers: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Follow a forest of ``(node, parent)`` rows to ``(node, root, depth)``.
 
-    A root is its own parent, and every parent is a node. In each pass a node takes the
-    jumps found in the pass before, which multiplies how far it has looked ahead. Nodes that have
-    arrived stay out of the joins, and nodes that very many others pass through are split over
-    tasks. Other columns are carried along.
+    A root is its own parent, and every parent is a node. In each pass a node takes the jumps found
+    in the pass before, which multiplies how far it has looked ahead. Nodes that have arrived stay
+    out of the joins, and nodes that very many others pass through are split over tasks. Other
+    columns are carried along.
     """
     carried = [name for name in pointers.columns if name != "parent"]
     paths = checkpoint(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.lattice import Lattice
-from hotcells.operators.cube import look_up
+from hotcells.operators.cube import with_counts
 from hotcells.runtime import core_count
 
 # For each axis, the weights of the offsets -r to r. A neighbour's weight is their product.
@@ -140,7 +140,7 @@ def neighbour_pairs(cube: DataFrame, lattice: Lattice) -> DataFrame:
     """Each occupied cell with each cell of its block, as ``to_<axis>``, and both their values."""
     keys = lattice.keys
     origins = cube.selectExpr(*keys, f"struct({', '.join(keys)}, n) AS origin")
-    return look_up(spread(origins, lattice, block(lattice)), cube, keys).selectExpr(
+    return with_counts(spread(origins, lattice, block(lattice)), cube, keys).selectExpr(
         *(f"origin.{key}" for key in keys),
         *(f"{key} AS to_{key}" for key in keys),
         "origin.n",

@@ -51,7 +51,7 @@ def grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every square that covers the study area, with its pickups over all dates."""
     squares = CITY_GRID.flat
     counts = cube.count_cells(read_points(spark, data_dir), squares)
-    return cube.look_up(cube.all_cells(spark, squares.lattice), counts, squares.lattice.keys)
+    return cube.with_counts(cube.all_cells(spark, squares.lattice), counts, squares.lattice.keys)
 
 
 GRID_CELLS_SQL = f"WITH {sql.SCORES} SELECT cx, cy, sum(n)::BIGINT AS n FROM cells GROUP BY ALL"
@@ -60,7 +60,7 @@ GRID_CELLS_SQL = f"WITH {sql.SCORES} SELECT cx, cy, sum(n)::BIGINT AS n FROM cel
 def cube_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell's pickups, 0 where the cube has no row."""
     counts = cube.count_cells(read_points(spark, data_dir))
-    return cube.look_up(cube.all_cells(spark, CELLS), counts, CELLS.keys)
+    return cube.with_counts(cube.all_cells(spark, CELLS), counts, CELLS.keys)
 
 
 CUBE_LOOKUP_SQL = f"WITH {sql.SCORES} SELECT cx, cy, t, n FROM cells"

@@ -9,7 +9,7 @@ from hotcells.functions.geometry import rectangle_ring, ring_anchor
 from hotcells.grid import CITY_GRID
 from hotcells.operators import grid_join
 from hotcells.operators.box_join import BoxJoin, plane
-from hotcells.operators.cube import look_up, time_slice
+from hotcells.operators.cube import time_slice, with_counts
 from hotcells.plans import sql_parts as sql
 from hotcells.plans.inputs import read_pickups, read_points
 from hotcells.sources.tables import read_table
@@ -20,7 +20,8 @@ def grid_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     grids = grid_join.usable_grids(read_table(spark, data_dir, "study_grids").drop("grid_name"))
     covered = BoxJoin(grids, plane()).pairs(read_points(spark, data_dir).select("lon", "lat"))
     sizes = grids.selectExpr("grid_id", "nx", "ny", f"{CITY_GRID.time.size}L * nx * ny AS cells")
-    return look_up(sizes, covered.groupBy("grid_id").agg(F.expr("sum(copies) AS n")), ["grid_id"])
+    per_grid = covered.groupBy("grid_id").agg(F.expr("sum(copies) AS n"))
+    return with_counts(sizes, per_grid, ["grid_id"])
 
 
 GRID_DIMENSIONS_SQL = f"""
