@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotcells.llm.byte_bpe import decode_bytes, encode_bytes
+from hotcells.llm.byte_bpe import encode_and_decode
 from hotcells.llm.decontamination import drop_contaminated
 from hotcells.llm.frames import whole_text
 from hotcells.llm.near_duplicates import drop_near_duplicates
@@ -47,9 +47,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``token_ids`` and ``n_tokens`` in the text's place, and check that they decode to it."""
-    ranks_path = vocabulary_path(BYTE_RANKS)
     return (
-        decode_bytes(encode_bytes(docs, ranks_path), ranks_path)
+        encode_and_decode(docs, vocabulary_path(BYTE_RANKS))
         .withColumn("n_tokens", F.size("token_ids").cast("long"))
         .withColumn("decodes_to_text", F.col("decoded") == whole_text().cast("binary"))
         .drop("text", "decoded")

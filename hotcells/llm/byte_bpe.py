@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import base64
 import sys
+from collections.abc import Callable
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotcells.llm.frames import whole_text
+from hotcells.llm.frames import whole_text, with_fields
 from hotcells.llm.tasks import column_function, per_worker
 from hotcells.llm.vocabulary import WordwiseEncoder, read_vocabulary
 from hotcells.llm.words import Ragged, cut_bytes, joined_bytes
@@ -41,18 +42,23 @@ def decode_bytes(rows: DataFrame, ranks_path: str) -> DataFrame:
     A null list decodes to no bytes. An id that the file does not have is an error.
     """
     spark, ranks = rows.sparkSession, read_ranks(ranks_path)
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = per_worker(spark, lambda: pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary()))
+    decoder = per_worker(spark, lambda: _decoder(ranks))
+    decode = column_function(spark, lambda ids: decoder()(Ragged.from_arrow(ids)), "binary")
+    return rows.withColumn("decoded", decode(F.col("token_ids")))
 
-    def decode(lists: pa.ListArray) -> pa.BinaryArray:
-        ids = Ragged.from_arrow(lists)
-        pieces = tokens().take(ids.values)
-        if pieces.null_count:
-            raise ValueError("a token id is not in the rank file")
-        data, offsets = joined_bytes(pieces)
-        return cut_bytes(data, offsets[ids.offsets])
 
-    return rows.withColumn("decoded", column_function(spark, decode, "binary")(F.col("token_ids")))
+def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """:func:`encode_bytes` and then :func:`decode_bytes`, in one Python worker instead of two."""
+    spark, ranks = docs.sparkSession, read_ranks(ranks_path)
+    coders = per_worker(spark, lambda: (text_encoder(ranks), _decoder(ranks)))
+
+    def round_trip(texts: pa.Array) -> pa.StructArray:
+        encoder, decode = coders()
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids.to_arrow(), decode(ids)], ["token_ids", "decoded"])
+
+    both = column_function(spark, round_trip, "struct<token_ids: array<int>, decoded: binary>")
+    return with_fields(docs, both(whole_text()))
 
 
 def read_ranks(path: str) -> Ranks:
@@ -127,3 +133,17 @@ def text_encoder(ranks: Ranks) -> WordwiseEncoder:
         return [token for piece in split(word) for token in merge_bytes(piece.encode(), ranks)]
 
     return WordwiseEncoder(lambda words: pa.array(map(encode_word, words), pa.list_(pa.int32())))
+
+
+def _decoder(ranks: Ranks) -> Callable[[Ragged], pa.BinaryArray]:
+    by_id = {rank: token for token, rank in ranks.items()}
+    tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+
+    def decode(ids: Ragged) -> pa.BinaryArray:
+        pieces = tokens.take(ids.values)
+        if pieces.null_count:
+            raise ValueError("a token id is not in the rank file")
+        data, offsets = joined_bytes(pieces)
+        return cut_bytes(data, offsets[ids.offsets])
+
+    return decode

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotcells.operators.columns import unused_name
+from hotcells.operators.columns import unused_name, with_costly
 from hotcells.operators.lookup import broadcast_if_small
 
 SPACE = r"\x20\x09-\x0D"
@@ -29,9 +29,12 @@ def row_key(*others: str) -> Column:
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add the fields of a struct as columns, in place of any that have their names."""
+    """Add the fields of a struct as columns, in place of any that have their names.
+
+    The struct is computed once, however many later filters mention its fields.
+    """
     name = unused_name("record", rows)
-    packed = rows.withColumn(name, record)
+    packed = with_costly(rows, **{name: record})
     return packed.drop(*packed.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
 

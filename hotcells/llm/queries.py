@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotcells.llm.byte_bpe import decode_bytes, encode_bytes
+from hotcells.llm.byte_bpe import encode_and_decode
 from hotcells.llm.decontamination import find_leaks
 from hotcells.llm.frames import single_spaced
 from hotcells.llm.near_duplicates import group_near_duplicates
@@ -171,9 +171,8 @@ FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode the ids again, with a digest of both results."""
-    ranks_path = vocabulary_path(BYTE_RANKS)
     ids_sha256 = column_function(spark, _ids_sha256, "string")(F.col("token_ids"))
-    return decode_bytes(encode_bytes(_documents(spark, data_dir), ranks_path), ranks_path).select(
+    return encode_and_decode(_documents(spark, data_dir), vocabulary_path(BYTE_RANKS)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         ids_sha256.alias("ids_sha256"),

@@ -38,6 +38,7 @@ from hotcells.operators.lookup import broadcast_if_small
 from hotcells.runtime import stored
 from hotcells.sources.folders import Folder
 
+REMEMBERED_WORDS = 2**20
 SEGMENT_TOKENS = 2**17
 SEGMENTS = """part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>,
     levels array<struct<width: int, chunks: binary, continues: binary, ranks: binary>>"""
@@ -131,7 +132,8 @@ def read_tokens(positions: DataFrame, path: str) -> DataFrame:
 
 
 def _library_encoder(definition: str) -> WordwiseEncoder:
-    return WordwiseEncoder(partial(encode_with_library, open_tokenizer(definition)))
+    encode_words = partial(encode_with_library, open_tokenizer(definition))
+    return WordwiseEncoder(encode_words, REMEMBERED_WORDS)
 
 
 def _with_end(ids: Ragged, end_id: int) -> Ragged:

@@ -42,11 +42,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
         ("byte_bpe", len(AWKWARD_TEXTS) + 3),
     ],
 )
-def test_a_stage_copes_with_odd_rows_and_none(spark, given, name, survivors):
+def test_a_stage_copes_with_odd_rows_and_none(spark, given, capsys, name, survivors):
     rows = [*enumerate(AWKWARD_TEXTS), (None, text_of(5, 40)), *[(77, text_of(6, 40))] * 2]
     clashes = ["kept", "clean_text", "masked_text", "leaks", "row", "component_id"]
     docs = with_clashes(with_ids(spark, rows), *clashes)
     result = STAGES[name](spark, docs, given)
+    result.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") <= 1
     assert [row.kept for row in result.collect()] == ["theirs"] * survivors
     assert name == "byte_bpe" or result.dtypes == docs.dtypes
     assert STAGES[name](spark, documents(spark, []), given).collect() == []
