@@ -135,7 +135,8 @@ def _match_in_shards(placed: DataFrame, min_words: int) -> DataFrame:
                     automaton.add(source["key"]["doc_id"], _split(source["words"]))
                 yield _matches(pieces[source_count:], automaton, min_words)
 
-    ordered = placed.repartition("shard").sortWithinPartitions("shard", "streamed", "key.doc_id")
+    by_shard = placed.repartition("shard").distinct()
+    ordered = by_shard.sortWithinPartitions("shard", "streamed", "key.doc_id")
     return map_partitions(ordered, match, MATCHES)
 
 
