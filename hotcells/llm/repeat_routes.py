@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hotcells.llm.tasks import map_slices
 from hotcells.llm.words import Ragged, Words, cut_bytes, joined_bytes, places_within, windows
+from hotcells.runtime import session_settings, stored
 
 ROUTE = ("doc_id", "piece", "source_id", "source_piece")
 PARCELS = "bucket long, fingerprints binary, docs binary, pieces binary, routes binary"
@@ -27,9 +28,12 @@ FEWEST_BUCKETS = 256
 # The bucket stands for the upper bits of a window's hash, so only the lower bytes travel.
 FINGERPRINT_BYTES = 6
 
+# The parcels outweigh the text, so their disk space is freed as soon as the routes are stored.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def find_routes(texts: DataFrame, window_words: int, piece_windows: int) -> DataFrame:
-    """Distinct ``(doc_id, piece, source_id, source_piece)`` for rows of ``(doc_id, text)``.
+    """The stored ``(doc_id, piece, source_id, source_piece)`` for rows of ``(doc_id, text)``.
 
     Piece ``p`` of a text is made of its windows from ``p * piece_windows`` on. Repeats within a
     batch are settled there, so the most copied window leaves a batch once. The other windows travel
@@ -42,7 +46,8 @@ def find_routes(texts: DataFrame, window_words: int, piece_windows: int) -> Data
         texts, lambda rows: _parcels(rows, window_words, piece_windows, buckets), PARCELS
     )
     schema = ", ".join(f"{name} long" for name in ROUTE)
-    return parcels.groupBy("bucket").applyInArrow(_bucket_routes, schema).distinct()
+    with session_settings(texts.sparkSession, FREE_SHUFFLE_FILES):
+        return stored(parcels.groupBy("bucket").applyInArrow(_bucket_routes, schema).distinct())
 
 
 def _parcels(

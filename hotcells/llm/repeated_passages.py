@@ -61,7 +61,7 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("min_words must be positive")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna()
-    routes = stored(find_routes(texts, min_words, sharding.piece_windows))
+    routes = find_routes(texts, min_words, sharding.piece_windows)
     pieces = stored(_pieces(texts, _roles(routes, sharding), min_words, sharding.piece_windows))
     placed = pieces.selectExpr("key", "first_word", "words", "inline(roles)")
 
