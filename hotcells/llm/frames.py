@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def single_spaced(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, rf"[\x09-\x0D][{SPACE}]*| [{SPACE}]+", " "))
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once however often the body refers to it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def row_key(*others: str) -> Column:
     """What tells rows apart even if ids are null or repeated: the id and a hash of the content."""
     content = F.xxhash64(whole_text(), *others)

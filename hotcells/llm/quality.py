@@ -13,6 +13,7 @@ from hotcells.llm.frames import (
     WORD,
     row_key,
     single_spaced,
+    using,
     whole_text,
     with_fields,
     with_findings,
@@ -62,8 +63,9 @@ def judge_quality(
     * ``depleted``: too little is left once the boilerplate is gone;
     * ``kept``: it has neither failed nor been depleted.
 
-    Lines are compared in lower case with single spaces. Rows that share a ``doc_id``, null
-    included, count as one document; rows without a host share one. A null or empty text fails.
+    Lines are compared in lower case with single spaces. Rows with the same text count as one
+    document whatever their ids, so copying a text does not turn it into boilerplate. Rows without
+    a host share one. A null or empty text fails.
     """
     removals = stored(_boilerplate_by_row(docs, rules, host))
     remaining = F.col("n_words") - F.col("n_removed_words")
@@ -90,7 +92,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     """
     measure = column_function(docs.sparkSession, _measure, MEASURES)
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
-    duplicates = _using(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
+    duplicates = using(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
     measured = with_fields(docs, measure(whole_text()))
     return measured.withColumn("n_dup_lines", duplicates.cast("long"))
 
@@ -99,7 +101,7 @@ def _boilerplate_by_row(docs: DataFrame, rules: QualityRules, host: str) -> Data
     """The ``removed_lines`` and ``n_removed_words`` of each row that has boilerplate.
 
     Only hashes are shuffled. Distinct documents are counted in two steps, of which the first is
-    spread by document, so no host or line gathers in one task.
+    spread by content, so no host or line gathers in one task.
     """
     host_hash = F.xxhash64(host).alias("host")
     split = docs.select(row_key(host).alias("key"), host_hash, whole_text().alias("text")).select(
@@ -113,12 +115,12 @@ def _boilerplate_by_row(docs: DataFrame, rules: QualityRules, host: str) -> Data
     )
     host_sizes = stored(
         docs.groupBy(host_hash)
-        .agg(F.count_distinct(F.struct("doc_id")).alias("on_host"))
+        .agg(F.count_distinct(row_key(host)["content"]).alias("on_host"))
         .where(F.col("on_host") > rules.max_line_documents)
     )
     recurring = (
         lines.groupBy("host", "line")
-        .agg(F.count_distinct(F.struct("key.doc_id")).alias("with_line"))
+        .agg(F.count_distinct("key.content").alias("with_line"))
         .where(F.col("with_line") > rules.max_line_documents)
     )
     boilerplate = stored(
@@ -144,12 +146,7 @@ def _without_lines(text: Column, numbers: Column) -> Column:
         others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(others, lambda number: lines[number]), "\n")
 
-    return F.when(F.size(numbers) > 0, _using(F.split(text, "\n"), rejoin)).otherwise(text)
-
-
-def _using(value: Column, body) -> Column:
-    """``body(value)``, with ``value`` evaluated once however often the body refers to it."""
-    return F.transform(F.array(value), body)[0]
+    return F.when(F.size(numbers) > 0, using(F.split(text, "\n"), rejoin)).otherwise(text)
 
 
 def _measure(texts: pa.Array) -> pa.StructArray:

@@ -20,12 +20,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts = [f"{text}\n{footer}" for text in clean]
     texts += [None, "too short", "again and " * 50, clean[0], f"{clean[1]} nearly"]
     texts += [f"{text_of(20, 500)} {item}", f"{text_of(21, 50)} jo [at] example [dot] org"]
+    texts += [text_of(22, 100)] * 30
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     benchmark = frame(spark, [(0, item)], "item_id long, text string")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
 
     result = corpus_pipeline.run(spark, str(tmp_path))
-    expected = dict(enumerate(clean)) | {18: f"{text_of(21, 50)} [EMAIL]"}
+    expected = dict(enumerate(clean)) | {18: f"{text_of(21, 50)} [EMAIL]", 19: text_of(22, 100)}
     decoded = by_id(decode_bytes(result, vocabulary_path(BYTE_RANKS)), "decoded")
     assert {doc_id: data.decode() for doc_id, data in decoded.items()} == expected
     assert by_id(result, "n_chars") == {doc_id: len(text) for doc_id, text in expected.items()}

@@ -45,7 +45,7 @@ def test_verdicts_on_the_given_documents(spark, given):
         lines = (" ".join(words_of(line.lower())) for line in doc["text"].split("\n"))
         doc["lines"] = [line for line in lines if len(line) >= 10]
         for line in doc["lines"]:
-            holders[doc["source"], line].add(doc["doc_id"])
+            holders[doc["source"], line].add(doc["text"])
     expected = []
     for doc in docs:
         measures = n_words, *_, n_repeats = plain_measures(doc["text"])
@@ -82,6 +82,13 @@ def test_a_line_must_also_pass_the_share_of_its_host(spark):
         assert sum(by_id(judged, "n_removed_words").values()) == removed
 
 
+def test_copies_neither_make_boilerplate_nor_hide_it(spark):
+    article = f"{text_of(50, 30)}\n{text_of(51, 30)}"
+    bodies = [text_of(seed, 30) for seed in range(11)] + [article] * 2_000
+    judged = judge_quality(documents(spark, (f"{body}\n{FOOTER}" for body in bodies)))
+    assert by_id(judged.where("kept"), "clean_text") == dict(enumerate(bodies))
+
+
 def test_clashing_columns_and_no_rows(spark):
     docs = with_clashes(documents(spark, [None, text_of(0, 10)]), "kept", "n_words", "host", "line")
     judged = judge_quality(docs).orderBy("doc_id")
