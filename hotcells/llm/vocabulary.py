@@ -16,7 +16,7 @@ from hotcells.llm.words import WHITE_SPACE, Ragged, cut_bytes, joined_bytes, off
 from hotcells.runtime import BROADCAST_LIMIT_BYTES
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-REMEMBERED_WORDS = 2**19
+REMEMBERED_WORDS, BYTES_PER_REMEMBERED_WORD = 2**19, 64
 WORDS_PER_CALL = 512
 
 # The first UTF-8 bytes of the white space characters beyond ASCII.
@@ -98,7 +98,8 @@ def encode_with_library(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
 class WordwiseEncoder:
     """Encodes texts through ``encode_words``, which sees only words that are not remembered.
 
-    The memory is bounded: once it is a quarter above ``capacity``, the most used stay.
+    The memory holds ``capacity`` words, or fewer if they are long, as in scripts without spaces.
+    Once it is a quarter too large, the words with the most uses for their size stay.
     """
 
     def __init__(
@@ -109,6 +110,11 @@ class WordwiseEncoder:
         self._tokens = pa.array([], pa.list_(pa.int32()))
         self._uses = np.zeros(0, np.int64)
 
+    @property
+    def remembered_bytes(self) -> int:
+        """The room that the remembered words and their ids take."""
+        return self._words.nbytes + self._tokens.nbytes
+
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
         words, word_offsets = spaced_words(texts)
@@ -135,7 +141,12 @@ class WordwiseEncoder:
         return places.take(coded.indices)
 
     def _forget_rare_words(self) -> None:
-        if len(self._words) > 1.25 * self._capacity:
-            kept = np.sort(np.argsort(-self._uses, kind="stable")[: self._capacity])
+        room = self._capacity * BYTES_PER_REMEMBERED_WORD
+        if len(self._words) > 1.25 * self._capacity or self.remembered_bytes > 1.25 * room:
+            # Beside its own bytes, a word takes four for each id and each of its two offsets.
+            numbers = self._tokens.value_lengths().to_numpy() + 2
+            sizes = pc.binary_length(self._words).to_numpy() + 4 * numbers.astype(np.int64)
+            best = np.argsort(-self._uses / sizes, kind="stable")[: self._capacity]
+            kept = np.sort(best[np.cumsum(sizes[best]) <= room])
             self._words, self._tokens = self._words.take(kept), self._tokens.take(kept)
             self._uses = self._uses[kept]
