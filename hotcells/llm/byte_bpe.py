@@ -5,20 +5,18 @@ from __future__ import annotations
 import base64
 import sys
 from collections.abc import Callable
+from re import Pattern
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.llm.frames import whole_text, with_fields
+from hotcells.llm.pre_tokens import split_pattern
 from hotcells.llm.tasks import column_function, per_worker
 from hotcells.llm.vocabulary import WordwiseEncoder, read_vocabulary
 from hotcells.llm.words import Ragged, cut_bytes, joined_bytes
 
-# The split pattern that the rank files were trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 NO_PAIR = sys.maxsize
 
 Ranks = dict[bytes, int]
@@ -30,8 +28,8 @@ def encode_bytes(docs: DataFrame, ranks_path: str) -> DataFrame:
     A null or empty text has no ids. A pre-token of ``n`` bytes takes O(n log n) steps, so texts
     without white space are safe. Nothing is shuffled.
     """
-    spark, ranks = docs.sparkSession, read_ranks(ranks_path)
-    encoder = per_worker(spark, lambda: text_encoder(ranks))
+    spark, ranks, pattern = docs.sparkSession, read_ranks(ranks_path), split_pattern()
+    encoder = per_worker(spark, lambda: text_encoder(ranks, pattern))
     encode = column_function(spark, lambda texts: encoder().encode(texts).to_arrow(), "array<int>")
     return docs.withColumn("token_ids", encode(whole_text()))
 
@@ -49,8 +47,8 @@ def decode_bytes(rows: DataFrame, ranks_path: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """:func:`encode_bytes` and then :func:`decode_bytes`, in one Python worker instead of two."""
-    spark, ranks = docs.sparkSession, read_ranks(ranks_path)
-    coders = per_worker(spark, lambda: (text_encoder(ranks), _decoder(ranks)))
+    spark, ranks, pattern = docs.sparkSession, read_ranks(ranks_path), split_pattern()
+    coders = per_worker(spark, lambda: (text_encoder(ranks, pattern), _decoder(ranks)))
 
     def round_trip(texts: pa.Array) -> pa.StructArray:
         encoder, decode = coders()
@@ -125,9 +123,9 @@ def merge_bytes(piece: bytes, ranks: Ranks) -> list[int]:
     return ids
 
 
-def text_encoder(ranks: Ranks) -> WordwiseEncoder:
-    """Splits texts into pre-tokens and merges each of them."""
-    split = regex.compile(SPLIT_PATTERN).findall
+def text_encoder(ranks: Ranks, pattern: Pattern[str]) -> WordwiseEncoder:
+    """Splits texts into the matches of ``pattern`` and merges each of them."""
+    split = pattern.findall
 
     def encode_word(word: str) -> list[int]:
         return [token for piece in split(word) for token in merge_bytes(piece.encode(), ranks)]

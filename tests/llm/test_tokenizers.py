@@ -17,6 +17,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from hotcells.llm import byte_bpe, queries
+from hotcells.llm.pre_tokens import split_pattern
 from hotcells.llm.token_counts import ArrayTokenizer, count_tokens
 from hotcells.llm.vocabulary import (
     WordwiseEncoder,
@@ -30,14 +31,15 @@ from tests.samples import frame
 WORD_FILE, RANK_FILE = map(vocabulary_path, (queries.WORD_TOKENIZER, queries.BYTE_RANKS))
 RANKS = byte_bpe.read_ranks(RANK_FILE)
 WORD_LIBRARY = Tokenizer.from_file(WORD_FILE)
+
+# The split pattern that the rank file was trained with.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BYTE_LIBRARY = tiktoken.Encoding(
-    "ranks", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={}
+    "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={}
 )
 
 FRAGMENTS = [*"aaeth  \n\t'.1é\u0301Σ\u00a0\u2003", "'s", "'LL", "<|endoftext|>", "ing"]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs", "Cn"])).map(
-    "".join
-)
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs"])).map("".join)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -62,8 +64,17 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(library, word_encode
 @settings(deadline=None, max_examples=300)
 @for_all(st.lists(TEXTS, min_size=1, max_size=4))
 def test_the_pair_tree_gives_the_library_ids(texts):
-    ids = byte_bpe.text_encoder(RANKS).encode(pa.array(texts)).to_arrow().to_pylist()
-    assert ids == [BYTE_LIBRARY.encode_ordinary(text) for text in texts]
+    ids = byte_bpe.text_encoder(RANKS, split_pattern()).encode(pa.array(texts))
+    assert ids.to_arrow().to_pylist() == [BYTE_LIBRARY.encode_ordinary(text) for text in texts]
+
+
+def test_recent_and_unassigned_characters_are_split_as_by_the_library():
+    """An apostrophe joins the "s" after a letter or number, and the character before otherwise."""
+    codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 53)]
+    texts = [f"{chr(code)}'s" for code in codes]
+    ids = byte_bpe.text_encoder(RANKS, split_pattern()).encode(pa.array(texts))
+    pairs = zip(texts, ids.to_arrow().to_pylist(), strict=True)
+    assert [text for text, found in pairs if found != BYTE_LIBRARY.encode_ordinary(text)] == []
 
 
 @settings(deadline=None)
