@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import re
 import string
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hotcells.llm.beta import beta_quantile
 from hotcells.operators.lookup import look_up
 from hotcells.runtime import stored
 
@@ -118,7 +119,7 @@ def host_reputation(
     registered domain towards its suffix and a host towards its domain, each as strongly as the
     spread on that level warrants. So a host without labels inherits its domain's standing, a few
     bad pages do not condemn a host among good ones, and one huge host does not speak for the rest.
-    User names and ports are disregarded. The bound takes the normal approximation of the posterior.
+    User names and ports are disregarded. The rate exceeds the bound with the given ``confidence``.
     """
     sightings = pages.select("url", F.lit(None).cast("boolean").alias("bad")).union(
         outcomes.select("url", F.col("bad").cast("boolean"))
@@ -143,8 +144,9 @@ def host_reputation(
         above = _posteriors(groups, above)
 
     mean = F.col("alpha") / F.col("weight")
-    margin = NormalDist().inv_cdf(confidence) * F.sqrt(mean * (1 - mean) / (F.col("weight") + 1))
-    bound = F.greatest(mean - margin, F.lit(0.0))
+    # Among millions of bad pages and no good one, the weight of the good can round to nothing.
+    good = F.greatest(F.col("weight") - F.col("alpha"), F.lit(sys.float_info.epsilon))
+    bound = beta_quantile(F.col("alpha"), good, 1 - confidence)
     rated = look_up(hosts, above.withColumnRenamed("parent", "site"), ["site"])
     return rated.select("host", mean.alias("bad_rate"), bound.alias("bad_rate_bound"))
 
