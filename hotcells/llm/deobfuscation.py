@@ -17,11 +17,21 @@ LOOK_ALIKES = {
     **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEZHIKMNOPTYX", strict=True)),
     **dict(zip("‐‑‒–−。", "-----.", strict=True)),
 }
-DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+
+# The names of the digits from 0 to 9 in English, German, Spanish and French.
+DIGIT_WORDS = (
+    ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"),
+    ("null", "eins", "zwei", "drei", "vier", "fünf", "sechs", "sieben", "acht", "neun"),
+    ("cero", "uno", "dos", "tres", "cuatro", "cinco", "seis", "siete", "ocho", "nueve"),
+    ("zéro", "un", "deux", "trois", "quatre", "cinq", "six", "sept", "huit", "neuf"),
+)
+
+# The French article, which is a digit only beside another digit's name.
+ARTICLE = "un"
 
 _OPEN, _CLOSE = r" ?[\[({<] ?", r" ?[\])}>] ?"
-_DIGIT_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
-_DISGUISED_DOT = rf"(?:{_OPEN}(?:dot|\.){_CLOSE}| dot )"
+_DISGUISED_AT = rf"(?:{_OPEN}(?:at|arroba|arobase|@){_CLOSE}| (?:arroba|arobase) )"
+_DISGUISED_DOT = rf"(?:{_OPEN}(?:dot|punkt|punto|point|\.){_CLOSE}| (?:dot|punkt|punto) )"
 
 Span = tuple[int, int]
 
@@ -99,31 +109,37 @@ def homoglyphs() -> Transducer:
 
 
 def spelled_digits() -> Transducer:
-    """English digit words become digits, and a row of them becomes one number."""
-    gap = rf"(?:,? |-)(?={_DIGIT_WORD}(?![a-z]))"
-    pattern = rf"(?<![a-z])({_DIGIT_WORD})(?![a-z])(?:{gap})?"
+    """The ``DIGIT_WORDS`` become digits, and a row of them becomes one number."""
+    names = sorted({name for language in DIGIT_WORDS for name in language})
+    start, end, gaps = "(?<![a-zà-öø-ÿ])", "(?![a-zà-öø-ÿ])", (" ", ", ", "-")
+    leads_on = f"(?:{'|'.join(gaps)})(?=(?:{'|'.join(names)}){end})"
+    follows_none = "".join(f"(?<!{start}{name}{gap})" for name in names for gap in gaps)
+    lone_article = f"(?={ARTICLE}{end}(?!{leads_on})){follows_none}"
+    by_digit = "|".join(f"({'|'.join(spellings)})" for spellings in zip(*DIGIT_WORDS, strict=True))
+    telling = "|".join(name for name in names if name != ARTICLE)
     return Transducer(
-        rf"(?i)(?:^|(?-i:[^A-Za-z])){_DIGIT_WORD}(?:$|(?-i:[^A-Za-z]))",
-        re.compile(pattern, re.IGNORECASE | re.ASCII),
-        lambda match: str(DIGIT_WORDS.index(match[1].lower())),
+        rf"(?i)(?:^|(?-i:[^A-Za-z]))(?:{telling})(?:$|(?-i:[^A-Za-z]))",
+        re.compile(f"{start}(?!{lone_article})(?:{by_digit}){end}(?:{leads_on})?", re.IGNORECASE),
+        lambda match: str(match.lastindex - 1),
     )
 
 
 def spelled_signs() -> Transducer:
     """``[at]``, ``(dot)``, `` dot ``, ``plus`` before a digit and the like become their signs.
 
-    A bare "at" is an everyday word, so it counts only ahead of a domain with a disguised dot.
+    Everyday words need more to go on: "point" counts only in brackets, and a bare "at" only ahead
+    of a domain that has a disguised dot and does not start with an article.
     """
     signs = {"at": "@", "dot": ".", "plus": "+"}
-    bare_at = rf" at (?=[a-z0-9.-]++{_DISGUISED_DOT})"
+    bare_at = rf" at (?!(?:the|a|this|that) )(?=[a-z0-9.-]++{_DISGUISED_DOT})"
     spaced_at = rf" @ (?=[a-z][a-z0-9-]*+(?:\.[a-z]|{_DISGUISED_DOT}))"
     pattern = (
-        rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|{bare_at}|{spaced_at})"
+        rf"(?P<at>{_DISGUISED_AT}|{bare_at}|{spaced_at})"
         rf"|(?P<dot>{_DISGUISED_DOT})"
         r"|(?P<plus>\bplus (?=[0-9]))"
     )
     return Transducer(
-        rf"(?i){_OPEN}(?:at|@){_CLOSE}| @ |{_DISGUISED_DOT}|plus [0-9]",
+        rf"(?i){_DISGUISED_AT}| @ |{_DISGUISED_DOT}|plus [0-9]",
         re.compile(pattern, re.IGNORECASE | re.ASCII),
         lambda match: signs[match.lastgroup],
     )

@@ -29,6 +29,11 @@ DISGUISES = [
     ("email", "jane dot doe at mail dot example dot org"),
     ("email", "jane @ example.org"),
     ("email", "j\u0430ne\uff20ex\u200bample\uff0e\u043erg"),
+    ("email", "ana arroba example punto org"),
+    ("email", "jean (arobase) example [point] org"),
+    ("ip", "eins neun zwei Punkt null Punkt zwei Punkt FÜNF"),
+    ("card", "quatre un un un 1111 1111 un-un-un, un"),
+    ("phone", "+uno cinco cinco cinco 555 cero uno dos tres"),
     ("ip", "10[.]0[.]0[.]17"),
     ("ip", "one nine two dot zero dot two dot Seven"),
     ("card", "４１１１ １１１１ １１１１ １１１１"),
@@ -91,11 +96,18 @@ def test_disguises_map_back_to_their_own_characters(spark):
 
 def test_everyday_and_awkward_texts_are_left_alone(spark):
     texts = [*AWKWARD_TEXTS, "Look at example.org at noon.Then", "someone gave one or two, often"]
+    texts += ["Look at the dot on the map", "They met at one point or another"]
     texts += ["@" + "a" * 500_000, "1.2.3 " + "7" * 500_000, "1.2.3." + "9" * 5_000, "1 " * 200_000]
     masked = by_id(mask_personal_data(documents(spark, texts)), "masked_text")
     assert masked == {number: text or "" for number, text in enumerate(texts)}
 
 
+def test_an_article_after_a_number_is_no_digit_of_it(spark):
+    texts = ["au +1 555 555 0123 un soir ou deux", "la 4111 1111 1111 111１ un soir ou deux"]
+    masked = by_id(mask_personal_data(documents(spark, texts)), "masked_text")
+    assert masked == {0: "au [PHONE] un soir ou deux", 1: "la [CARD] un soir ou deux"}
+
+
 def test_overlaps_repeated_rows_clashing_columns_and_no_rows(spark):
     docs = with_ids(spark, [(None, "to jo dot x@10.0.0.1.org!")] * 2)
     masked = mask_personal_data(with_clashes(docs, "masked_text"))
