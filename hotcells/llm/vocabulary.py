@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,10 @@ WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 IS_SPACE = bytes(byte in WHITE_SPACE for byte in range(256))
 STARTS_NO_SPACE = bytes(byte not in WHITE_SPACE + WIDE_SPACE_LEADS for byte in range(256))
 
+CLOSING_MARKS = ".,;:!?"
+IS_CLOSING_MARK = bytes(chr(byte) in CLOSING_MARKS for byte in range(256))
+IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
+
 PROBE = "Plain words,  wide gaps\nand\t\tit's \n new-lines in 2 0 2 4. "
 
 
@@ -48,15 +53,21 @@ def open_tokenizer(definition: str) -> Tokenizer:
 
 
 def read_word_tokenizer(path: str) -> str:
-    """The definition in a ``tokenizers`` file; one that looks across white space is refused."""
+    """The definition in a ``tokenizers`` file, which must not look beyond :func:`spaced_words`."""
     definition = read_vocabulary(path)
     tokenizer = open_tokenizer(definition)
 
     def encode(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    words, _ = spaced_words(pa.array([PROBE]))
-    if encode(PROBE) != [token for word in words.to_pylist() for token in encode(word)]:
+    def stands_apart(mark: str) -> bool:
+        splitter = tokenizer.pre_tokenizer
+        return splitter is not None and len(splitter.pre_tokenize_str(f"a{mark}")) > 1
+
+    probe = PROBE + " ".join(map(str, tokenizer.get_added_tokens_decoder().values()))
+    words, _ = spaced_words(pa.array([probe]))
+    word_by_word = [token for word in words.to_pylist() for token in encode(word)]
+    if encode(probe) != word_by_word or not all(map(stands_apart, CLOSING_MARKS)):
         raise ValueError(f"the tokenizer in {path} does not encode words independently")
     return definition
 
@@ -64,7 +75,8 @@ def read_word_tokenizer(path: str) -> str:
 def spaced_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """Cut texts before the last white space ahead of each word, and give each text's offset.
 
-    Nothing is dropped, and no pre-token of a byte-level or word-level BPE spans such a cut.
+    A closing mark after an ASCII letter is cut off too, so that a word is the same at the end of a
+    clause. Nothing is dropped, and no pre-token of a byte-level or word-level BPE spans a cut.
     """
     data, bounds = joined_bytes(texts)
     is_space = np.frombuffer(data.translate(IS_SPACE), bool)
@@ -73,6 +85,8 @@ def spaced_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     is_cut[: max(len(data) - 1, 0)] = is_space[:-1] & starts_word[1:]
     is_cut[bounds - 1] = False
     is_cut[bounds] = True
+    is_letter = np.frombuffer(data.translate(IS_LETTER), bool)
+    is_cut[1:-1] |= is_letter[:-1] & np.frombuffer(data.translate(IS_CLOSING_MARK), bool)[1:]
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
 
@@ -87,12 +101,15 @@ def encode_with_library(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
     _, cuts = joined_bytes(spaced_words(pa.array(["".join(words)]))[0])
     starts_call = ~np.isin(first_bytes, cuts)
     starts_call[::WORDS_PER_CALL] = starts_call[-1] = True
-    first_characters, ids, ends = offsets_of(list(map(len, words))).tolist(), [], []
+    first_characters = offsets_of(list(map(len, words)))
+    ids, ends = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     for first, stop in pairwise(np.flatnonzero(starts_call).tolist()):
         encoding = tokenizer.encode("".join(words[first:stop]), add_special_tokens=False)
-        ids += encoding.ids
-        ends += [first_characters[first] + end for _, end in encoding.offsets]
-    return Ragged(np.int32(ids), np.searchsorted(ends, first_characters, "right")).to_arrow()
+        ids.append(np.fromiter(encoding.ids, np.int32))
+        in_call = np.fromiter(map(itemgetter(1), encoding.offsets), np.int64)
+        ends.append(first_characters[first] + in_call)
+    offsets = np.searchsorted(np.concatenate(ends), first_characters, "right")
+    return Ragged(np.concatenate(ids), offsets).to_arrow()
 
 
 class WordwiseEncoder:

@@ -38,7 +38,14 @@ BYTE_LIBRARY = tiktoken.Encoding(
     "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={}
 )
 
-FRAGMENTS = [*"aaeth  \n\t'.1é\u0301Σ\u00a0\u2003", "'s", "'LL", "<|endoftext|>", "ing"]
+WHOLE_WORD_BYTES = {
+    "type": "ByteLevel",
+    "add_prefix_space": False,
+    "trim_offsets": True,
+    "use_regex": False,
+}
+
+FRAGMENTS = [*"aaeth  \n\t'.,:?1é\u0301Σ\u00a0\u2003", "'s", "'LL", "<|endoftext|>", "ing"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs"])).map("".join)
 
 
@@ -113,6 +120,7 @@ def test_counts_of_the_given_documents(spark, given):
     [
         ("model", {"ignore_merges": True}),
         ("normalizer", {"type": "Prepend", "prepend": "x"}),
+        ("pre_tokenizer", {"pretokenizers": [{"type": "WhitespaceSplit"}, WHOLE_WORD_BYTES]}),
     ],
 )
 def test_tokenizers_that_would_be_miscounted_are_refused(spark, tmp_path, part, change):
