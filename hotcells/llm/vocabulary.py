@@ -22,8 +22,12 @@ WORDS_PER_CALL = 512
 
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+
+# A special token starts with one of these. Unlike a word, it leaves the white space before it whole.
+BRACKETS = b"<["
+
 IS_SPACE = bytes(byte in WHITE_SPACE for byte in range(256))
-STARTS_NO_SPACE = bytes(byte not in WHITE_SPACE + WIDE_SPACE_LEADS for byte in range(256))
+STARTS_WORD = bytes(byte not in WHITE_SPACE + WIDE_SPACE_LEADS + BRACKETS for byte in range(256))
 
 CLOSING_MARKS = ".,;:!?"
 IS_CLOSING_MARK = bytes(chr(byte) in CLOSING_MARKS for byte in range(256))
@@ -53,7 +57,7 @@ def open_tokenizer(definition: str) -> Tokenizer:
 
 
 def read_word_tokenizer(path: str) -> str:
-    """The definition in a ``tokenizers`` file, which must not look beyond :func:`spaced_words`."""
+    """The definition in a ``tokenizers`` file; no token may span :func:`spaced_words`."""
     definition = read_vocabulary(path)
     tokenizer = open_tokenizer(definition)
 
@@ -64,7 +68,7 @@ def read_word_tokenizer(path: str) -> str:
         splitter = tokenizer.pre_tokenizer
         return splitter is not None and len(splitter.pre_tokenize_str(f"a{mark}")) > 1
 
-    probe = PROBE + " ".join(map(str, tokenizer.get_added_tokens_decoder().values()))
+    probe = "\n\n".join([PROBE, *map(str, tokenizer.get_added_tokens_decoder().values())])
     words, _ = spaced_words(pa.array([probe]))
     word_by_word = [token for word in words.to_pylist() for token in encode(word)]
     if encode(probe) != word_by_word or not all(map(stands_apart, CLOSING_MARKS)):
@@ -80,7 +84,7 @@ def spaced_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """
     data, bounds = joined_bytes(texts)
     is_space = np.frombuffer(data.translate(IS_SPACE), bool)
-    starts_word = np.frombuffer(data.translate(STARTS_NO_SPACE), bool)
+    starts_word = np.frombuffer(data.translate(STARTS_WORD), bool)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[: max(len(data) - 1, 0)] = is_space[:-1] & starts_word[1:]
     is_cut[bounds - 1] = False

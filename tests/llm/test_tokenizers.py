@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from hypothesis import example, settings
 from hypothesis import given as for_all
-from hypothesis import settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
@@ -63,6 +63,7 @@ def word_encoder(request, library):
 
 @settings(deadline=None, max_examples=300)
 @for_all(texts=st.lists(TEXTS, min_size=1, max_size=4))
+@example(texts=["\n\n<|endoftext|>", "a  <|endoftext|>  <b>"])
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(library, word_encoder, texts):
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert word_encoder.encode(pa.array(texts)).to_arrow().to_pylist() == expected
