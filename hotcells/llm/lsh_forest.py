@@ -2,7 +2,8 @@
 
 Each tree spells a set as a path of MinHash values. Sorted by path, the sets below any node of the
 trie lie side by side, so a set's nearest relatives are its neighbours in the order. Sorting by
-range also spreads a crowded node over as many tasks as it needs.
+range also spreads a crowded node over as many tasks as it needs. In such a node any number of other
+sets can lie between two similar ones, so all its pairs are screened, block by block.
 """
 
 from __future__ import annotations
@@ -10,14 +11,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotcells.llm.components import LINKS, star_links
-from hotcells.llm.words import Ragged, joined_bytes, min_hashes, rows_as_bytes
+from hotcells.llm.components import LINKS, connected_components, star_links
+from hotcells.llm.meetings import seat
+from hotcells.llm.tasks import map_slices
+from hotcells.llm.words import Ragged, joined_bytes, min_hashes, offsets_of, rows_as_bytes
+from hotcells.operators.lookup import look_up
 from hotcells.runtime import stored
 
 # A sketch keeps two bits of each of so many MinHash values.
@@ -27,16 +33,23 @@ LOW_BITS = 0x5555555555555555
 # A pair right at the threshold fails the screen only if its sketches are so many deviations off.
 SCREEN_DEVIATIONS = 5.5
 
-SCAN_RESULT = f"{LINKS}, path binary, doc_id long, sketch binary"
+# Two sets that share a node of this depth are always compared, however many others are in it.
+SURE_DEPTH = 3
+NODE_BYTES = 1 + 4 * SURE_DEPTH
+
+# How many sketches make a block of a crowded node, and how many are held against it at a time.
+BLOCK_SKETCHES, SKETCHES_AT_ONCE = 2048, 32
+
+SCAN_RESULT = f"{LINKS}, path binary, doc_id long, sketch binary, crowded binary"
 
 
 @dataclass(frozen=True)
 class Forest:
     """So many ``trees`` with paths of ``depth`` values; a region holds at least ``neighbours``.
 
-    A pair of similarity ``s`` meets in a tree with probability ``s ** d``, where ``d`` is the
-    depth at which its region stands apart from unrelated sets. With the defaults a pair at 0.8 is
-    missed less than once in 10 million times at ``d = 3``.
+    A pair of similarity ``s`` meets in a tree with a probability of at least ``s ** SURE_DEPTH``,
+    whatever the other sets are. With the defaults a pair at 0.8 meets in no tree less than once in
+    10 million times.
     """
 
     trees: int = 24
@@ -74,12 +87,17 @@ class Forest:
 
         within = stored(scan(entries.repartitionByRange("path", "doc_id")))
         across = scan(within.where("path IS NOT NULL").select(entries.columns).repartition(1))
-        return within.unionByName(across).where("a IS NOT NULL").select("a", "b")
+        found = within.unionByName(stored(across))
+        known = connected_components(found.where("a IS NOT NULL").select("a", "b"))
+        crowded = found.where("crowded IS NOT NULL").selectExpr("xxhash64(crowded) AS node")
+        in_nodes = entries.withColumn("node", F.xxhash64(F.substring("path", 1, NODE_BYTES)))
+        members = look_up(in_nodes.drop("path"), crowded.distinct(), ["node"])
+        return known.toDF("a", "b").union(_crowd_links(members, known, threshold))
 
     def _scan(
         self, batches: Iterator[pa.RecordBatch], threshold: float
     ) -> Iterator[pa.RecordBatch]:
-        """The links within one sorted range, and then the entries at both its ends."""
+        """The links and crowded nodes of one sorted range, and the entries at both its ends."""
         reach, head, tail = self.neighbours, None, None
         for batch in filter(len, batches):
             entries = batch if tail is None else pa.concat_batches([tail, batch])
@@ -87,9 +105,12 @@ class Forest:
                 head = entries[:reach]
             tail = entries[-reach:]
             links = self._links(entries, threshold)
-            yield from _stacked(links, pa.table(entries[:0]))
+            nodes = pc.binary_slice(entries["path"], 0, NODE_BYTES)
+            later = nodes[reach:]
+            crowded = later.filter(pc.equal(later, nodes[: len(later)])).unique()
+            yield from _stacked(links, pa.table(entries[:0]), crowded)
         if head is not None:
-            yield from _stacked(links[:0], pa.Table.from_batches([head, tail]))
+            yield from _stacked(links[:0], pa.Table.from_batches([head, tail]), crowded[:0])
 
     def _links(self, entries: pa.RecordBatch, threshold: float) -> pa.Table:
         paths, sketches = (
@@ -124,6 +145,60 @@ class Forest:
         return first[related], second[related]
 
 
+def _crowd_links(members: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """Screen all pairs of the ``(node, doc_id, sketch)`` that have the same node.
+
+    Those in a node's largest ``known`` component are connected already and need not meet each
+    other, so a crowd of near copies takes linear work.
+    """
+    members = look_up(members, known, ["doc_id"], "left")
+    members = stored(members.withColumn("component_id", F.coalesce("component_id", "doc_id")))
+    divided = stored(
+        members.groupBy("node", "component_id")
+        .count()
+        .groupBy("node")
+        .agg(
+            F.expr("max_by(component_id, struct(count, component_id)) AS main"),
+            F.expr("count(*) AS parts"),
+        )
+        .where("parts > 1")
+        .drop("parts")
+    )
+    placed = look_up(members, divided, ["node"]).selectExpr("*", "component_id = main AS settled")
+    meetings = (
+        seat(placed, "node", F.lit(1), BLOCK_SKETCHES)
+        .groupBy("node", "at")
+        .agg(F.collect_list(F.struct("component_id", "sketch")).alias("present"))
+    )
+    return map_slices(meetings.select("present"), lambda rows: _screen(rows, threshold), LINKS)
+
+
+def _screen(meetings: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    """Links between the components of which two sketches in one meeting are close enough."""
+    present, tolerated = meetings["present"].flatten(), _tolerated_mismatches(threshold)
+    ids = present.field("component_id").to_numpy()
+    sketches = np.frombuffer(joined_bytes(present.field("sketch"))[0], np.uint64)
+    even, odd = np.ascontiguousarray(sketches.reshape(len(ids), -1, 2).T)
+    # With the two bits of each value in separate words, one operation compares 64 values.
+    mask = np.uint64(LOW_BITS)
+    lows, highs = even & mask | (odd & mask) << 1, even >> 1 & mask | odd & ~mask
+    bounds = offsets_of(meetings["present"].value_lengths().to_numpy())
+    stars = [star_links(ids[:0], ids[:0])]
+    for begin, end in pairwise(bounds):
+        for start in range(begin, end, SKETCHES_AT_ONCE):
+            stop = min(start + SKETCHES_AT_ONCE, end)
+            some, others = slice(start, stop), slice(begin, stop)
+            mismatches = np.zeros((stop - start, stop - begin), np.uint16)
+            for low, high in zip(lows, highs):
+                differences = (low[some, None] ^ low[others]) | (high[some, None] ^ high[others])
+                mismatches += np.bitwise_count(differences)
+            first, second = np.nonzero((mismatches <= tolerated) & (ids[some, None] != ids[others]))
+            if len(first):
+                stars.append(star_links(ids[some][first], ids[others][second]))
+    links = star_links(*(ends.to_numpy() for ends in pa.concat_tables(stars).columns))
+    return pa.record_batch({name: links[name].to_numpy() for name in links.column_names})
+
+
 def _tolerated_mismatches(threshold: float) -> float:
     """Two bits of a MinHash value differ in three quarters of the cases where the values do."""
     chance = 0.75 * (1 - threshold)
@@ -131,6 +206,7 @@ def _tolerated_mismatches(threshold: float) -> float:
     return SKETCH_HASHES * chance + SCREEN_DEVIATIONS * deviation
 
 
-def _stacked(links: pa.Table, entries: pa.Table) -> list[pa.RecordBatch]:
-    """Links and entries as rows of one table, with nulls in each other's columns."""
-    return pa.concat_tables([links, entries], promote_options="default").to_batches()
+def _stacked(links: pa.Table, entries: pa.Table, crowded: pa.Array) -> list[pa.RecordBatch]:
+    """Links, entries and nodes as rows of one table, with nulls in each other's columns."""
+    tables = [links, entries, pa.table({"crowded": crowded})]
+    return pa.concat_tables(tables, promote_options="default").to_batches()

@@ -1,0 +1,36 @@
+"""Bringing the members of a group of any size together in meetings of bounded size."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hotcells.operators.lookup import look_up
+from hotcells.runtime import stored
+
+
+def seat(members: DataFrame, group: str, weight: Column, block_weight: int) -> DataFrame:
+    """Repeat each row for the meetings ``at`` which it is needed.
+
+    Every two members of a ``group`` share a meeting, unless both are ``settled``. The others fill
+    the first ``loose`` blocks. A meeting holds two blocks, or a whole group that is no larger.
+    """
+    settled = F.sum(F.when(F.col("settled"), weight).otherwise(0))
+    layout = stored(
+        members.groupBy(group)
+        .agg(
+            F.ceil((F.sum(weight) - settled) / block_weight).alias("loose"),
+            F.ceil(settled / block_weight).alias("firm"),
+        )
+        .where("loose + firm > 2")
+    )
+    block = "IF(settled, loose + pmod(xxhash64(doc_id), firm), pmod(xxhash64(doc_id), loose))"
+    meetings = """IF(loose IS NULL, array(array(0L, 0L)), transform(
+        array_remove(sequence(0L, IF(settled, loose, loose + firm) - 1), block),
+        other -> array(least(block, other), greatest(block, other))))"""
+    return (
+        look_up(members, layout, [group], "left")
+        .where("loose IS NULL OR loose > 0")
+        .withColumn("block", F.expr(block))
+        .select(*members.columns, F.explode(F.expr(meetings)).alias("at"))
+    )

@@ -8,11 +8,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hotcells.llm import queries
 from hotcells.llm.components import connected_components
 from hotcells.llm.exact_links import confirm_links
 from hotcells.llm.lsh_forest import Forest
+from hotcells.llm.meetings import seat
 from hotcells.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from hotcells.runtime import session_settings
 from tests.comparing import assert_same_rows, run_sql
@@ -104,6 +106,29 @@ def test_a_crowd_of_many_blocks_loses_no_link(spark, either_join):
     assert sorted(found.collect()) == expected
 
 
+@pytest.mark.parametrize("planted", [(1_000, 11_000), range(1_000, 20_000, 2_000)])
+def test_pairs_are_found_among_very_many_holders_of_their_common_passage(spark, planted):
+    def holder(number, own_words):
+        return " ".join([text_of(7, 100), *(f"{number}-{place}" for place in range(own_words))])
+
+    # Only the texts with 10 words of their own are similar enough, at 0.83.
+    texts = [holder(n, 10 if n in planted else 80) for n in range(20_000)]
+    found = group_near_duplicates(documents(spark, texts), 2).where("NOT kept")
+    assert by_id(found, "component_id") == dict.fromkeys(planted[1:], planted[0])
+
+
+def test_every_two_members_share_a_meeting_unless_both_are_settled(spark):
+    shapes = [(2, 0), (1, 1), (1, 30), (25, 0), (14, 19), (0, 20)]
+    rows = [(group, n, n >= a) for group, (a, b) in enumerate(shapes) for n in range(a + b)]
+    seats = seat(frame(spark, rows, "node int, doc_id long, settled boolean"), "node", F.lit(1), 4)
+    meetings = seats.groupBy("node", "at").agg(F.collect_list("doc_id")).collect()
+    met = {(group, *pair) for group, _, ids in meetings for pair in combinations(sorted(ids), 2)}
+    for group, (loose, settled) in enumerate(shapes):
+        pairs = combinations(range(loose + settled), 2)
+        assert {(group, a, b) for a, b in pairs if a < loose} <= met
+    assert max(len(ids) for *_, ids in meetings) < 20
+
+
 def test_a_row_repeated_very_often_is_compared_once(spark):
     pair = documents(spark, [text_of(0, 30), text_of(0, 31)])
     repeated = pair.selectExpr("*", "explode(sequence(1, 40000))")
