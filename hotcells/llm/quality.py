@@ -37,8 +37,8 @@ class QualityRules:
 
     A text needs ``min_words``, of which at most ``max_repeat_percent`` may lie in repeated windows.
     A line is boilerplate on a host if it is in more than ``max_line_documents`` of the host's
-    documents and in more than ``max_line_share`` of them. Lines under ``min_line_chars`` recur by
-    chance and never are. A document is depleted if, without its boilerplate, it has fewer than
+    documents and in more than ``max_line_share`` of them, however short it is; only a line
+    without a word never is. A document is depleted if, without its boilerplate, it has fewer than
     ``min_words`` or less than ``min_remaining_share`` of its words.
     """
 
@@ -46,7 +46,6 @@ class QualityRules:
     max_repeat_percent: int = 20
     max_line_documents: int = 10
     max_line_share: float = 0.01
-    min_line_chars: int = 10
     min_remaining_share: float = 0.25
 
 
@@ -110,7 +109,7 @@ def _boilerplate_by_row(docs: DataFrame, rules: QualityRules, host: str) -> Data
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
     lines = stored(
         with_costly(split, line=single_spaced(F.lower("line")))
-        .where(F.length("line") >= max(rules.min_line_chars, 1))
+        .where(F.col("line") != "")
         .withColumns({"n_words": spaces + 1, "line": F.xxhash64("line")})
     )
     host_sizes = stored(

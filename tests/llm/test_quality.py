@@ -43,7 +43,7 @@ def test_verdicts_on_the_given_documents(spark, given):
     docs, holders = given_rows(given), defaultdict(set)
     for doc in docs:
         lines = (" ".join(words_of(line.lower())) for line in doc["text"].split("\n"))
-        doc["lines"] = [line for line in lines if len(line) >= 10]
+        doc["lines"] = [line for line in lines if line]
         for line in doc["lines"]:
             holders[doc["source"], line].add(doc["text"])
     expected = []
@@ -68,12 +68,19 @@ def test_boilerplate_is_judged_per_host_and_by_distinct_documents(spark, either_
     judged = judge_quality(with_ids(spark, rows), QualityRules(max_line_documents=3)).collect()
     assert len(judged) == len(rows)
     texts = {row.doc_id: row.clean_text for row in judged}
-    assert texts[0] == f"{bodies[0]}\nOK" and texts[3] == f"\n{bodies[3]}\nOK"
+    assert texts[0] == bodies[0] and texts[3] == f"\n{bodies[3]}"
     assert texts[7] == f"{bodies[7]}\n{FOOTER}"
     assert texts[8] == bodies[8] and texts[None] == bodies[11]
     assert [(row.doc_id, row.base_failed) for row in judged if not row.kept] == [(4, False)]
 
 
+def test_short_lines_are_boilerplate_too_but_blank_and_rare_ones_are_not(spark):
+    bodies = [f"{text_of(n, 30)}\n\n \t\nNo. {n}" for n in range(11)]
+    judged = judge_quality(documents(spark, (f"Home\nAbout us\n{body}\n>" for body in bodies)))
+    rows = judged.orderBy("doc_id").select("clean_text", "removed_lines", "n_removed_words")
+    assert rows.collect() == [(body, [0, 1, 6], 4) for body in bodies]
+
+
 def test_a_line_must_also_pass_the_share_of_its_host(spark):
     texts = [text_of(n, 30) + f"\n{FOOTER}" * (n < 5) for n in range(20)]
     for share, removed in ((0.25, 0), (0.24, 20)):
