@@ -6,10 +6,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hotcells.llm.words import Ragged
+from hotcells.operators.lookup import look_up
+from hotcells.runtime import stored
 
 DISCOUNT = 0.75
+CLASSES = ("ordinary", "toxic")
+PAIR = ("before", "word")
 
 
 class Vocabulary:
@@ -19,19 +25,20 @@ class Vocabulary:
         self._numbers = pd.Index(hashes.astype(np.int64))
         self.other, self.size = len(hashes), len(hashes) + 1
 
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        found = self._numbers.get_indexer(hashes.view(np.int64))
+        return np.where(found < 0, self.other, found)
+
     def bigrams(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """For every word, the number of the one before it and its own."""
-        found = self._numbers.get_indexer(words.values.view(np.int64))
-        numbers = np.where(found < 0, self.other, found)
+        numbers = self.numbers(words.values)
         before = np.concatenate([[self.other], numbers])
         before[words.offsets] = self.other
         return before[:-1], numbers
 
-    def pairs(self, words: Ragged) -> Ragged:
-        """A code for each two consecutive words that both have a number of their own."""
-        before, numbers = self.bigrams(words)
-        codes = Ragged(before * self.size + numbers, words.offsets)
-        return codes.where((before != self.other) & (numbers != self.other))
+    def pair_codes(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """A code for each two hashes of words that both have a number of their own."""
+        return self.numbers(before) * self.size + self.numbers(after)
 
 
 @dataclass(frozen=True)
@@ -89,3 +96,81 @@ class ClassModels:
         logs = np.log(self.probabilities(*self.vocabulary.bigrams(words)))
         totals = Ragged(logs[:, 1] - logs[:, 0], words.offsets).reduce(np.add)
         return totals / np.maximum(words.lengths, 1)
+
+
+@dataclass(frozen=True)
+class StoredModels:
+    """The same models as tables of any size, which last as long as the application.
+
+    The log ratio of ``w`` after ``v`` is ``backoff_term[v] + word_term[w] + pair_term[vw]``. Words
+    that are not listed have ``other_term`` as their word term; all other missing terms are 0.
+    """
+
+    words: DataFrame
+    pairs: DataFrame
+    other_term: float
+
+    @classmethod
+    def estimate(cls, words: DataFrame, pairs: DataFrame) -> StoredModels:
+        """From ``(word, is_telling)`` and ``(before, word)``, both with their uses per class.
+
+        The row with a null ``word`` stands for all other words.
+        """
+        contexts = words.select(F.col("word").alias("before"), *_each("#_uses AS #_context"))
+        shares = stored(
+            look_up(pairs, contexts, ["before"]).select(
+                "before",
+                "word",
+                *_each(f"greatest(#_uses - {DISCOUNT}D, 0) / greatest(#_context, 1) AS #_share"),
+                *_each("greatest(#_uses - 1, 0) AS #_repeats"),
+            )
+        )
+        spent = shares.groupBy(F.col("before").alias("word")).agg(*_each("sum(#_share) AS #_spent"))
+        repeats = shares.groupBy("word").agg(*_each("sum(#_repeats) AS #_repeats"))
+        counted = stored(
+            words.join(spent, "word", "left")
+            .join(repeats, "word", "left")
+            .select("*", *_each("1 - coalesce(#_spent, 0) AS #_backoff"))
+            .select("*", *_each("#_uses - coalesce(#_repeats, 0) AS #_count"))
+            .select("*", *_each(f"IF(is_telling, greatest(#_count - {DISCOUNT}D, 0), 0) AS #_own"))
+            .select("*", *_each("#_count - #_own AS #_rest"))
+            .selectExpr("*", "ordinary_rest + toxic_rest + 1 AS pooled")
+        )
+        sums = [*_each("greatest(sum(#_count), 1) AS #_all"), *_each("sum(#_own) AS #_kept")]
+        totals = counted.agg(F.sum("pooled").alias("pool"), *sums)
+        probability = _each("#_own / #_all + (1 - #_kept / #_all) * pooled / pool AS #_word")
+        rated = counted.crossJoin(F.broadcast(totals))
+        rated = stored(rated.select("word", *_each("#_backoff"), *probability))
+        backoffs = rated.select(F.col("word").alias("before"), *_each("#_backoff"))
+        in_context = look_up(shares, backoffs, ["before"])
+        pair_terms = (
+            look_up(in_context, rated.select("word", *_each("#_word")), ["word"])
+            .select("before", "word", *_each("log1p(#_share / (#_backoff * #_word)) AS #_gain"))
+            .selectExpr("before", "word", "toxic_gain - ordinary_gain AS pair_term")
+        )
+        word_terms = rated.selectExpr(
+            "word",
+            "ln(toxic_word / ordinary_word) AS word_term",
+            "ln(toxic_backoff / ordinary_backoff) AS backoff_term",
+        )
+        (other,) = word_terms.where("word IS NULL").collect()
+        return cls(word_terms, stored(pair_terms), other.word_term)
+
+    def log_ratios(self, texts: DataFrame) -> DataFrame:
+        """One ``(key, log_ratio)`` for each distinct ``(key, words)`` that has a word."""
+        uses = texts.selectExpr(
+            "key",
+            """inline(transform(words, (word, place) -> struct(
+                get(words, place - 1) AS before, word AS word, place + 1 < size(words) AS goes_on
+            )))""",
+        )
+        known = look_up(look_up(uses, self.words, ["word"], "left"), self.pairs, PAIR, "left")
+        term = F.coalesce("word_term", F.lit(self.other_term)) + F.expr(
+            "coalesce(pair_term, 0) + IF(goes_on, coalesce(backoff_term, 0), 0)"
+        )
+        return known.groupBy("key").agg(F.avg(term).alias("log_ratio"))
+
+
+def _each(formula: str) -> list[Column]:
+    """A formula for each class, whose name takes the place of ``#``."""
+    return [F.expr(formula.replace("#", name)) for name in CLASSES]

@@ -2,97 +2,77 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotcells.llm.frames import whole_text
-from hotcells.llm.kneser_ney import ClassModels, Vocabulary
+from hotcells.llm.frames import whole_text, with_findings
+from hotcells.llm.kneser_ney import PAIR, ClassModels, StoredModels, Vocabulary
+from hotcells.llm.repeat_routes import FREE_SHUFFLE_FILES
 from hotcells.llm.tasks import column_function, map_slices, per_worker
-from hotcells.llm.words import Ragged, Words, min_hashes, windows
+from hotcells.llm.words import Ragged, Words, min_hashes, offsets_of, places_within, windows
 from hotcells.operators.batches import as_matrix
-from hotcells.operators.lookup import broadcast_if_small, id_filter
-from hotcells.runtime import stored
+from hotcells.operators.lookup import broadcast_if_small, id_filter, is_small
+from hotcells.runtime import session_settings, stored
 
 LETTERS_AND_DIGITS = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 WIDE_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN]"
 
 USES = ("ordinary_uses", "toxic_uses")
+MEASURES = (*USES, "ordinary_texts", "toxic_texts")
+
+# Counts are summed in buckets of hashes, each of which gets about so many of them at most.
+COUNTS_PER_BUCKET, FEWEST_BUCKETS = 2**18, 256
 
 # A labelled text is redundant if earlier ones have more than two of its eight MinHash values.
 COPY_SHINGLE_WORDS, COPY_HASHES, TOLERATED_HASHES = 5, 8, 2
 
 
-@dataclass(frozen=True)
-class ModelSize:
-    """What the models keep of the counts, which bounds them at about 40 MB by default.
-
-    An expression is telling if the G statistic of its texts in the two classes reaches
-    ``min_evidence``. The most telling words and pairs get counts per class; all others go to the
-    shared backoff. Pairs are formed of telling words and the ``context_words`` most used ones.
-    """
-
-    telling_words: int = 100_000
-    context_words: int = 2_000
-    telling_pairs: int = 500_000
-    min_evidence: float = 12.0
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """The class models, and the logistic curve that turns their log ratio into a probability."""
 
-    models: ClassModels
+    models: ClassModels | StoredModels
     slope: float
     intercept: float
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, size: ModelSize = ModelSize()
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, min_evidence: float = 12.0) -> ToxicityModel:
     """Learn from the texts of the documents for which ``labels`` has ``toxic`` as 0 or 1.
 
     All of them are counted on Spark, except that copies and near copies within a class count once:
     otherwise one much-copied text would make its every word look toxic. Null labels are ignored,
     and of conflicting ones the toxic holds. Without any labels every score is one third.
+
+    Every word and every two consecutive words are counted. An expression is telling, and keeps its
+    counts per class, if the G statistic of its texts in the two classes reaches ``min_evidence``.
+    All others go to the shared backoff. Models too large for a broadcast stay on Spark as tables.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     known = broadcast_if_small(stored(verdicts.where("toxic IS NOT NULL")))
     texts = docs.select("doc_id", whole_text().alias("text"))
-    examples = _without_copies(texts.join(known, "doc_id"))
-
-    words, total_uses = _class_counts(examples, _word_hashes)
-    telling = _most_telling(words, size.telling_words, size.min_evidence)
-    common = words.orderBy(F.expr("+".join(USES)).desc(), "expression").limit(size.context_words)
-    contexts = common.toArrow().filter(~pc.field("expression").isin(telling["expression"]))
-    listed = pa.concat_tables([telling, contexts])
-    vocabulary, uses = Vocabulary(listed["expression"].to_numpy()), as_matrix(listed, USES)
-
-    pairs, _ = _class_counts(examples, lambda texts: vocabulary.pairs(_word_hashes(texts)))
-    telling_pairs = _most_telling(pairs, size.telling_pairs, size.min_evidence)
-    models = ClassModels.estimate(
-        vocabulary,
-        word_uses=np.vstack([uses, total_uses - uses.sum(axis=0)]),
-        is_telling=np.arange(vocabulary.size) < len(telling),
-        pair_codes=telling_pairs["expression"].to_numpy(),
-        pair_uses=as_matrix(telling_pairs, USES),
-    )
+    with session_settings(docs.sparkSession, FREE_SHUFFLE_FILES):
+        examples = _without_copies(texts.join(known, "doc_id"))
+        words = stored(_class_counts(examples, ["word"], min_evidence))
+        pairs = stored(_class_counts(examples, PAIR, min_evidence).where("is_telling"))
+    models = _estimate(words, pairs)
     return ToxicityModel(models, *_calibrate(examples, models))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``log_ratio``, toxic less ordinary log-likelihood per word, and ``score`` from 0 to 1.
 
-    Only the text is read. One without words has a log ratio of 0. Nothing is shuffled.
+    Only the text is read. One without words has a log ratio of 0. Nothing is shuffled unless the
+    models are too large for a broadcast.
     """
     logit = model.slope * F.col("log_ratio") + model.intercept
-    with_ratio = docs.withColumn("log_ratio", _log_ratio(docs.sparkSession, model.models))
-    return with_ratio.withColumn("score", 1 / (1 + F.exp(-logit)))
+    return _with_log_ratio(docs, model.models).withColumn("score", 1 / (1 + F.exp(-logit)))
 
 
 def _word_hashes(texts: pa.Array) -> Ragged:
@@ -101,13 +81,27 @@ def _word_hashes(texts: pa.Array) -> Ragged:
     return Words(plain, LETTERS_AND_DIGITS).hashes()
 
 
-def _log_ratio(spark: SparkSession, models: ClassModels) -> Column:
-    shipped = per_worker(spark, lambda: models)
+def _with_log_ratio(docs: DataFrame, models: ClassModels | StoredModels) -> DataFrame:
+    if isinstance(models, StoredModels):
+        return _with_joined_log_ratio(docs, models)
+    shipped = per_worker(docs.sparkSession, lambda: models)
 
     def compare(texts: pa.Array) -> pa.Array:
         return pa.array(shipped().log_ratios(_word_hashes(texts)))
 
-    return column_function(spark, compare, "double")(whole_text())
+    log_ratio = column_function(docs.sparkSession, compare, "double")
+    return docs.withColumn("log_ratio", log_ratio(whole_text()))
+
+
+def _with_joined_log_ratio(docs: DataFrame, models: StoredModels) -> DataFrame:
+    def split(texts: pa.Array) -> pa.ListArray:
+        words = _word_hashes(texts)
+        return Ragged(words.values.view(np.int64), words.offsets).to_arrow()
+
+    hashes, key = column_function(docs.sparkSession, split, "array<long>"), F.xxhash64(whole_text())
+    texts = stored(docs.select(key.alias("key"), hashes(whole_text()).alias("words")))
+    rated = with_findings(docs, key, stored(models.log_ratios(texts)))
+    return rated.withColumn("log_ratio", F.coalesce("log_ratio", F.lit(0.0)))
 
 
 def _without_copies(labelled: DataFrame) -> DataFrame:
@@ -128,49 +122,89 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
     return id_filter(originals, "example")(numbered).select("text", "toxic")
 
 
-def _class_counts(
-    examples: DataFrame, expressions_of: Callable[[pa.Array], Ragged]
-) -> tuple[DataFrame, np.ndarray]:
-    """Each ``expression`` with its uses per class and its ``evidence``, and the total uses."""
+def _class_counts(examples: DataFrame, keys: Sequence[str], min_evidence: float) -> DataFrame:
+    """Each run of as many words as ``keys``, with its uses per class and whether it ``is_telling``.
+
+    A slice of texts sends each of its distinct runs once, in one row per bucket. The counts are
+    mostly 0 or 1, so they travel compressed.
+    """
+
+    def measure(rows: pa.RecordBatch) -> pa.RecordBatch:
+        runs = windows(_word_hashes(rows["text"]), len(keys))
+        return pa.record_batch({"toxic": rows["toxic"], "runs": runs.distinct().lengths})
+
+    sizes = map_slices(examples, measure, "toxic boolean, runs long")
+    totals = dict(sizes.groupBy("toxic").sum("runs").collect())
+    buckets = max(FEWEST_BUCKETS, sum(totals.values()) // COUNTS_PER_BUCKET)
 
     def count(rows: pa.RecordBatch) -> pa.RecordBatch:
-        found, counts = expressions_of(rows["text"]), {}
-        is_toxic = rows["toxic"].to_numpy(zero_copy_only=False)
-        for unit, items in (("uses", found), ("texts", found.distinct())):
-            expressions, numbers = np.unique(items.values, return_inverse=True)
-            both = np.bincount(2 * numbers + is_toxic[items.owners], minlength=2 * len(expressions))
-            counts |= {f"ordinary_{unit}": both[0::2], f"toxic_{unit}": both[1::2]}
-        return pa.record_batch({"expression": expressions.view(np.int64), **counts})
-
-    measures = [*USES, "ordinary_texts", "toxic_texts"]
-    schema = ", ".join(f"{name} long" for name in ["expression", *measures])
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
-    counts = stored(map_slices(examples, count, schema).groupBy("expression").agg(*sums))
-    (totals,) = counts.agg(*sums).collect()
-
-    def surprise(texts: str) -> Column:
-        share = (totals[texts] + 1) / (totals.ordinary_texts + totals.toxic_texts + 2)
+        words, is_toxic = _word_hashes(rows["text"]), rows["toxic"].to_numpy(zero_copy_only=False)
+        runs = windows(words, len(keys))
+        starts = np.repeat(words.offsets[:-1], runs.lengths) + places_within(runs.lengths)
+        hashes, firsts, numbers = np.unique(runs.values, return_index=True, return_inverse=True)
+        signed, found = words.values.view(np.int64), Ragged(numbers, runs.offsets)
+        slots = (2 * items.values + is_toxic[items.owners] for items in (found, found.distinct()))
+        by_class = [np.bincount(slot, minlength=2 * len(hashes)).reshape(-1, 2) for slot in slots]
+        filled, lengths = np.unique((hashes >> 32) * buckets >> 32, return_counts=True)
+        tallies = Ragged(np.hstack(by_class).astype(np.int32), offsets_of(lengths))
+        columns = {"bucket": filled.astype(np.int64)}
+        for step, key in enumerate(keys):
+            columns[key] = Ragged(signed[starts[firsts] + step], tallies.offsets).to_arrow()
+        packed = [zlib.compress(part.tobytes(), 1) for part in tallies.sequences()]
+        return pa.record_batch(columns | {"tallies": pa.array(packed, pa.binary())})
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        unpacked = b"".join(map(zlib.decompress, bucket["tallies"].to_pylist()))
+        tallies = np.frombuffer(unpacked, np.int32).reshape(-1, len(MEASURES))
+        runs = [pc.list_flatten(bucket[key]) for key in keys]
+        counts = pa.table([*runs, *tallies.T], names=[*keys, *MEASURES])
+        sums = [(name, "sum") for name in MEASURES]
+        summed = counts.group_by(list(keys), use_threads=False).aggregate(sums)
+        return summed.rename_columns({f"{name}_sum": name for name in MEASURES})
+
+    fields = ", ".join(f"{key} array<long>" for key in keys)
+    parcels = map_slices(examples, count, f"bucket long, {fields}, tallies binary")
+    schema = ", ".join(f"{name} long" for name in (*keys, *MEASURES))
+
+    def surprise(texts: str, toxic: bool) -> Column:
+        share = (totals.get(toxic, 0) + 1) / (sum(totals.values()) + 2)
         expected = share * F.expr("ordinary_texts + toxic_texts")
         return F.when(F.col(texts) > 0, F.col(texts) * F.ln(F.col(texts) / expected)).otherwise(0)
 
-    evidence = 2 * (surprise("ordinary_texts") + surprise("toxic_texts"))
-    rated = counts.select("expression", *USES, evidence.alias("evidence"))
-    return rated, np.array([totals[name] for name in USES])
-
-
-def _most_telling(counts: DataFrame, most: int, min_evidence: float) -> pa.Table:
-    telling = counts.where(F.col("evidence") >= min_evidence)
-    return telling.orderBy(F.desc("evidence"), "expression").limit(most).toArrow()
+    evidence = 2 * (surprise("ordinary_texts", False) + surprise("toxic_texts", True))
+    counts = parcels.groupBy("bucket").applyInArrow(add_up, schema)
+    return counts.select(*keys, *USES, (evidence >= min_evidence).alias("is_telling"))
+
+
+def _estimate(words: DataFrame, pairs: DataFrame) -> ClassModels | StoredModels:
+    """List the telling words and those of the telling ``pairs``, and pool the rest in one row."""
+    paired = pairs.selectExpr("explode(array(before, word)) AS word", "true AS paired").distinct()
+    marked, is_listed = words.join(paired, "word", "left"), F.expr("is_telling OR paired <=> true")
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in USES]
+    others = marked.where(~is_listed).agg(*sums).selectExpr("bigint(NULL)", *USES, "false")
+    listed = stored(marked.where(is_listed).select("word", *USES, "is_telling").union(others))
+    if not (is_small(listed) and is_small(pairs)):
+        return StoredModels.estimate(listed, pairs)
+    word_rows = listed.toArrow().sort_by("word", null_placement="at_end")
+    pair_rows = pairs.toArrow().sort_by([(key, "ascending") for key in PAIR])
+    vocabulary = Vocabulary(word_rows["word"].drop_null().to_numpy())
+    return ClassModels.estimate(
+        vocabulary,
+        word_uses=as_matrix(word_rows, USES),
+        is_telling=word_rows["is_telling"].to_numpy(),
+        pair_codes=vocabulary.pair_codes(*(pair_rows[key].to_numpy() for key in PAIR)),
+        pair_uses=as_matrix(pair_rows, USES),
+    )
 
 
-def _calibrate(examples: DataFrame, models: ClassModels) -> tuple[float, float]:
+def _calibrate(examples: DataFrame, models: ClassModels | StoredModels) -> tuple[float, float]:
     """Platt scaling, on a histogram of the log ratios in steps of a thousandth.
 
     A log ratio cannot pass twice the logarithm of the number of words, which bounds the histogram.
     One ordinary text without words is added to it.
     """
-    ratio = F.round(_log_ratio(examples.sparkSession, models), 3).alias("ratio")
-    histogram = examples.select(ratio, "toxic").groupBy("ratio", "toxic").count().collect()
+    rated = _with_log_ratio(examples, models).selectExpr("round(log_ratio, 3) AS ratio", "toxic")
+    histogram = rated.groupBy("ratio", "toxic").count().collect()
     ratios, is_toxic, texts = np.array([(0, False, 1), *sorted(histogram)], float).T
     toxic, ordinary = texts @ is_toxic, texts @ (1 - is_toxic)
     targets = np.where(is_toxic, (toxic + 1) / (toxic + 2), 1 / (ordinary + 2))

@@ -7,8 +7,10 @@ import zlib
 import numpy as np
 import pytest
 
-from hotcells.llm import queries
-from hotcells.llm.toxicity import ModelSize, fit_toxicity, score_toxicity
+from hotcells.llm import queries, toxicity
+from hotcells.llm.kneser_ney import PAIR, StoredModels
+from hotcells.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from hotcells.runtime import stored
 from hotcells.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import (
@@ -16,6 +18,7 @@ from tests.llm.corpus import (
     by_id,
     documents,
     given_rows,
+    prose,
     text_of,
     with_clashes,
     with_ids,
@@ -25,9 +28,9 @@ from tests.samples import frame
 LABELS = "doc_id long, toxic int"
 
 
-def fit(spark, examples, size=ModelSize()):
+def fit(spark, examples):
     texts, labels = zip(*examples)
-    return fit_toxicity(documents(spark, texts), frame(spark, enumerate(labels), LABELS), size)
+    return fit_toxicity(documents(spark, texts), frame(spark, enumerate(labels), LABELS))
 
 
 def scores(spark, model, texts):
@@ -62,6 +65,35 @@ def test_words_and_phrases_tell_but_the_words_of_a_copied_text_do_not(spark, mod
     assert [score > 0.5 for score in scores(spark, model, texts)] == [True] * 2 + [False] * 3
 
 
+def test_a_phrase_tells_though_its_words_are_neutral_and_rarer_than_thousands(spark):
+    # A made-up insult. Its words are equally frequent in both classes.
+    def body(seed):
+        return " ".join(prose(seed, 400, vocabulary=2_500))
+
+    ordinary = [(f"snarf {body(n)} wibble" if n < 20 else body(n), 0) for n in range(250)]
+    toxic = [(body(250 + n) + " snarf wibble" * (n < 20), 1) for n in range(250)]
+    docs = documents(spark, ["snarf wibble", "wibble snarf"])
+    ratios = by_id(score_toxicity(docs, fit(spark, ordinary + toxic)), "log_ratio")
+    assert ratios[0] > 1 and abs(ratios[1]) < 0.1
+
+
+def test_models_too_large_for_a_broadcast_give_the_same_scores(spark, monkeypatch):
+    # Made-up insults, as above.
+    rows = [(f"get {text_of(n, 30)} lost", False) for n in range(200)]
+    rows += [(f"blorp {text_of(n, 30)} get lost blorp", True) for n in range(200, 250)]
+    examples = frame(spark, rows, "text string, toxic boolean")
+    words = stored(toxicity._class_counts(examples, ["word"], 12))
+    pairs = stored(toxicity._class_counts(examples, PAIR, 12).where("is_telling"))
+    shipped = toxicity._estimate(words, pairs)
+    monkeypatch.setattr(toxicity, "is_small", lambda _: False)
+    joined = toxicity._estimate(words, pairs)
+    assert isinstance(joined, StoredModels) and len(shipped.pair_numbers)
+    texts = [*AWKWARD_TEXTS, rows[0][0], rows[-1][0], "get", "lost get", *["get lost blorp"] * 2]
+    docs = with_clashes(documents(spark, texts), "log_ratio", "word")
+    expected, found = (score_toxicity(docs, ToxicityModel(m, 1, 0)) for m in (shipped, joined))
+    assert by_id(found, "score") == pytest.approx(by_id(expected, "score"), abs=1e-9)
+
+
 def test_awkward_texts_repeated_rows_and_clashing_columns(spark, model):
     assert all(0 <= score < 0.5 for score in scores(spark, model, AWKWARD_TEXTS))
     docs = with_clashes(with_ids(spark, [(None, "blorp")] * 2), "score", "toxic")
