@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.llm.components import LINKS, connected_components, star_links
+from hotcells.llm.meetings import seat
 from hotcells.llm.words import Ragged
 from hotcells.operators.lookup import look_up
 from hotcells.runtime import stored
@@ -60,6 +61,38 @@ def confirm_links(
     return components.toDF("a", "b").union(_straggler_links(placed, threshold, block_shingles))
 
 
+def confirm_later_copies(members: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+    """The ``doc_id`` of each member that reaches ``threshold`` with one before it.
+
+    ``members`` are as for :func:`confirm_links`, with unique ids, and in the order of a ``place``
+    column and then of their ids. Most of a large crowd find an earlier copy in their own block;
+    only the others meet all blocks.
+    """
+
+    def find(meeting: pa.Table) -> pa.Table:
+        meeting = meeting.sort_by([("place", "ascending"), ("doc_id", "ascending")])
+        sets = Ragged.from_arrow(meeting["shingles"].combine_chunks())
+        overlaps, sizes, is_copy = _overlaps(sets), sets.lengths, []
+        for row, size in enumerate(sizes):
+            shared = overlaps[row, :row].astype(np.int64)
+            union = size + sizes[:row] - shared
+            is_copy.append((threshold.denominator * shared >= threshold.numerator * union).any())
+        return meeting.select(["doc_id"]).filter(np.array(is_copy))
+
+    def copies_among(seats: DataFrame) -> DataFrame:
+        return seats.groupBy("neighbourhood", "at").applyInArrow(find, "doc_id long")
+
+    blocks = F.ceil(F.sum(_weight()) / block_shingles).alias("blocks")
+    large = stored(members.groupBy("neighbourhood").agg(blocks).where("blocks > 2"))
+    if large.isEmpty():
+        return copies_among(members.withColumn("at", F.lit(0)))
+    crowd = look_up(members, large, ["neighbourhood"])
+    early = stored(copies_among(crowd.withColumn("at", F.expr("pmod(xxhash64(doc_id), blocks)"))))
+    marked = look_up(members, early.withColumn("settled", F.lit(True)), ["doc_id"], "left")
+    seats = seat(marked.fillna({"settled": False}), "neighbourhood", _weight(), block_shingles)
+    return early.union(copies_among(seats)).distinct()
+
+
 def _weight() -> Column:
     return F.greatest("n_shingles", F.lit(LEAST_WEIGHT))
 

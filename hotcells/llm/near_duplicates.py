@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from fractions import Fraction
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotcells.functions.literals import identifier
 from hotcells.llm.components import connected_components
-from hotcells.llm.exact_links import BLOCK_SHINGLES, confirm_links
+from hotcells.llm.exact_links import BLOCK_SHINGLES, confirm_later_copies, confirm_links
 from hotcells.llm.frames import WORD, whole_text
 from hotcells.llm.lsh_forest import Forest
 from hotcells.llm.tasks import column_function, map_slices
@@ -93,6 +94,29 @@ def drop_near_duplicates(
     return single.union(firsts.drop(place)).select(*map(identifier, docs.columns))
 
 
+def later_near_copies(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """The ``doc_id`` of each text that itself reaches ``threshold`` with one before it.
+
+    ``docs`` has a unique ``doc_id``, a ``text``, a ``kind`` within which texts are compared, and a
+    ``place`` that orders them. Being in one group through other texts is not enough.
+    """
+    linked = group_near_duplicates(docs, shingle_words, threshold).where("NOT kept")
+    both_ends = linked.selectExpr("explode(array(doc_id, component_id)) AS doc_id", "component_id")
+    members = stored(
+        docs.join(broadcast_if_small(stored(both_ends.distinct())), "doc_id")
+        .withColumn("shingles", _shingles(docs.sparkSession, shingle_words)(whole_text()))
+        .selectExpr("doc_id", "place", "xxhash64(component_id, kind) AS neighbourhood", "shingles")
+        .withColumn("n_shingles", F.size("shingles").cast("long"))
+    )
+    exact_threshold = Fraction(threshold).limit_denominator(10**6)
+    return confirm_later_copies(members, exact_threshold, block_shingles)
+
+
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
     return windows(Words(pc.ascii_lower(texts)).hashes(), shingle_words, pad_short=True).distinct()
 
@@ -104,14 +128,17 @@ def _sign(rows: pa.RecordBatch, shingle_words: int, forest: Forest) -> pa.Record
     return pa.record_batch(columns | forest.signatures(sets))
 
 
-def _full_sets(texts: DataFrame, neighbourhoods: DataFrame, shingle_words: int) -> DataFrame:
-    """The shingles of the documents that have candidates; the other texts go no further."""
-
+def _shingles(spark: SparkSession, shingle_words: int) -> Callable[[Column], Column]:
     def shingle(batch: pa.Array) -> pa.ListArray:
         sets = _shingle_sets(batch, shingle_words)
         return Ragged(sets.values.view("int64"), sets.offsets).to_arrow()
 
-    shingles = column_function(texts.sparkSession, shingle, "array<long>")(F.col("text"))
+    return column_function(spark, shingle, "array<long>")
+
+
+def _full_sets(texts: DataFrame, neighbourhoods: DataFrame, shingle_words: int) -> DataFrame:
+    """The shingles of the documents that have candidates; the other texts go no further."""
+    shingles = _shingles(texts.sparkSession, shingle_words)(F.col("text"))
     return (
         texts.join(broadcast_if_small(neighbourhoods), "doc_id")
         .where(F.col("text").rlike(WORD))

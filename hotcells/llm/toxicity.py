@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from hotcells.llm.frames import whole_text, with_findings
 from hotcells.llm.kneser_ney import PAIR, ClassModels, StoredModels, Vocabulary
+from hotcells.llm.near_duplicates import later_near_copies
 from hotcells.llm.repeat_routes import FREE_SHUFFLE_FILES
 from hotcells.llm.tasks import column_function, map_slices, per_worker
-from hotcells.llm.words import Ragged, Words, min_hashes, offsets_of, places_within, windows
+from hotcells.llm.words import Ragged, Words, offsets_of, places_within, windows
 from hotcells.operators.batches import as_matrix
-from hotcells.operators.lookup import broadcast_if_small, id_filter, is_small
+from hotcells.operators.lookup import broadcast_if_small, is_small
 from hotcells.runtime import session_settings, stored
 
 LETTERS_AND_DIGITS = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
@@ -30,8 +31,8 @@ MEASURES = (*USES, "ordinary_texts", "toxic_texts")
 # Counts are summed in buckets of hashes, each of which gets about so many of them at most.
 COUNTS_PER_BUCKET, FEWEST_BUCKETS = 2**18, 256
 
-# A labelled text is redundant if earlier ones have more than two of its eight MinHash values.
-COPY_SHINGLE_WORDS, COPY_HASHES, TOLERATED_HASHES = 5, 8, 2
+# A labelled text is a near copy if it has this Jaccard similarity with an earlier one of its class.
+COPY_SHINGLE_WORDS, COPY_SIMILARITY = 5, 0.8
 
 
 @dataclass(frozen=True)
@@ -105,21 +106,21 @@ def _with_joined_log_ratio(docs: DataFrame, models: StoredModels) -> DataFrame:
 
 
 def _without_copies(labelled: DataFrame) -> DataFrame:
-    def sign(texts: pa.Array) -> pa.ListArray:
-        shingles = windows(_word_hashes(texts), COPY_SHINGLE_WORDS, pad_short=True)
-        return pa.array(list(min_hashes(shingles, COPY_HASHES).view(np.int32)))
-
-    numbered = stored(labelled.withColumn("example", F.monotonically_increasing_id()))
-    signature = column_function(labelled.sparkSession, sign, "array<int>")(F.col("text"))
-    originals = stored(
-        numbered.select("example", "doc_id", "toxic", F.posexplode(signature))
-        .groupBy("toxic", "pos", "col")
-        .agg(F.expr("min_by(example, struct(doc_id, example)) AS example"))
-        .groupBy("example")
-        .count()
-        .where(F.col("count") >= COPY_HASHES - TOLERATED_HASHES)
+    """The words of the texts that are no near copies. Texts without words equal each other."""
+
+    def only_words(texts: pa.Array) -> pa.Array:
+        spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^ \pL\pM\pN]", " ")
+        return pc.if_else(pc.match_substring_regex(spaced, "[^ ]"), spaced, "-")
+
+    text = column_function(labelled.sparkSession, only_words, "string")(F.col("text"))
+    numbered = stored(
+        labelled.withColumn("text", text).selectExpr(
+            "doc_id AS place", "monotonically_increasing_id() AS doc_id", "toxic AS kind", "text"
+        )
     )
-    return id_filter(originals, "example")(numbered).select("text", "toxic")
+    copies = stored(later_near_copies(numbered, COPY_SHINGLE_WORDS, COPY_SIMILARITY))
+    originals = numbered.join(broadcast_if_small(copies), "doc_id", "left_anti")
+    return originals.selectExpr("text", "kind AS toxic")
 
 
 def _class_counts(examples: DataFrame, keys: Sequence[str], min_evidence: float) -> DataFrame:

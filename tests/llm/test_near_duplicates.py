@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hotcells.llm import queries
 from hotcells.llm.components import connected_components
-from hotcells.llm.exact_links import confirm_links
+from hotcells.llm.exact_links import confirm_later_copies, confirm_links
 from hotcells.llm.lsh_forest import Forest
 from hotcells.llm.meetings import seat
 from hotcells.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -156,6 +156,15 @@ def test_a_crowd_of_near_copies_takes_a_linear_number_of_links(spark):
     assert connected_components(links).groupBy("component_id").count().collect() == [(0, 3_000)]
 
 
+def test_earlier_copies_are_found_across_the_blocks_of_a_crowd(spark):
+    starts = random.Random(1).choices(range(400), k=150)
+    rows = [(-n, n, 0, 45, list(range(start, start + 45))) for n, start in enumerate(starts)]
+    schema = "doc_id long, place long, neighbourhood long, n_shingles long, shingles array<long>"
+    found = confirm_later_copies(frame(spark, rows, schema), Fraction(4, 5), 20 * 1024)
+    expected = [-n for n, at in enumerate(starts) if any(abs(at - s) <= 5 for s in starts[:n])]
+    assert sorted(row.doc_id for row in found.collect()) == sorted(expected)
+
+
 def test_regions_are_deep_in_a_crowd_and_shallow_outside():
     values = [(1, 1, n) for n in range(6)] + [(1, 2, n) for n in range(6)]
     values += [(2, 0, 0), (2, 1, 0), (2, 2, 0), (3, 0, 0)]

@@ -94,6 +94,17 @@ def test_models_too_large_for_a_broadcast_give_the_same_scores(spark, monkeypatc
     assert by_id(found, "score") == pytest.approx(by_id(expected, "score"), abs=1e-9)
 
 
+def test_only_a_near_copy_of_one_earlier_text_of_its_class_is_left_out(spark):
+    words = [f"w{place}" for place in range(120)]
+    first, bridge, last = (" ".join(words[start : start + 104]) for start in (0, 8, 16))
+    kept = [(f"{text_of(0, 60)} {text_of(n, 30)}", True) for n in range(1, 40)]
+    kept += [(first, True), (last, True), (first, False)]
+    copies = [(bridge, True), (f"{first.upper()}!", True), (f"{first} more", False)]
+    rows = [(number, *example) for number, example in enumerate(kept + copies)]
+    labelled = frame(spark, rows[::-1], "doc_id long, text string, toxic boolean")
+    assert sorted(toxicity._without_copies(labelled).collect()) == sorted(kept)
+
+
 def test_awkward_texts_repeated_rows_and_clashing_columns(spark, model):
     assert all(0 <= score < 0.5 for score in scores(spark, model, AWKWARD_TEXTS))
     docs = with_clashes(with_ids(spark, [(None, "blorp")] * 2), "score", "toxic")
