@@ -6,8 +6,8 @@ share a side with the latest additions is tried busiest first, and cells join fo
 of the whole cluster rises. A cell turned down once is not tried again.
 
 A cluster cannot leave its connected set of above-mean cells, so a task needs only that set, whose
-size the grid bounds. Every seed is grown for its score alone, and members are listed only for the
-clusters that are kept.
+size the grid bounds. The seeds of a set are shared among tasks, both to be scored and to settle
+their overlaps. Members are listed only for the clusters that are kept.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hotcells.lattice import Lattice
@@ -57,8 +57,7 @@ def grown_clusters(cube: DataFrame, lattice: Lattice, alpha: float = 0.05) -> Da
 
     is_significant = F.col("z") >= -NormalDist().inv_cdf(alpha / size)
     figures = stored(_rate_seeds(grouped, lattice, score).where(is_significant))
-    rated = grouped.join(figures.selectExpr("seed AS cell", "z"), "cell", "left")
-    members = stored(_kept_members(rated, lattice, score))
+    members = stored(_kept_members(grouped, figures, lattice, score))
     kept = with_rank(figures.join(members, "seed", "left_semi"), [F.desc("z"), "seed"])
     return look_up(members.join(seeds, "cell"), kept, ["seed"]).selectExpr(
         "rank AS cluster_id", *lattice.keys, "n", "cell = seed AS is_seed", "cells", "pickups", "z"
@@ -109,7 +108,7 @@ class Terrain:
 
 
 def _rate_seeds(grouped: DataFrame, lattice: Lattice, score: Score) -> DataFrame:
-    """One row per seed. The seeds of a large group are shared among the cores."""
+    """One row per seed."""
 
     def rate(table: pa.Table) -> pa.Table:
         terrain = Terrain(table, lattice, score)
@@ -122,34 +121,68 @@ def _rate_seeds(grouped: DataFrame, lattice: Lattice, score: Score) -> DataFrame
         figures = [terrain.ids[starts], cells, pickups, score(pickups, cells)]
         return pa.table(figures, names=["seed", "cells", "pickups", "z"])
 
+    shares = _shares(grouped.withColumn("waiting", F.lit(True)))
+    return shares.applyInArrow(rate, "seed long, cells long, pickups long, z double")
+
+
+def _shares(grouped: DataFrame) -> GroupedData:
+    """Share the ``waiting`` seeds of a large group among the cores, each with the group's cells."""
     cores = core_count(grouped.sparkSession)
     shares = F.expr(f"least(ceil(count(*) / {SEEDS_PER_TASK}), {cores}) AS shares")
     return (
-        look_up(grouped, grouped.groupBy("group").agg(shares), ["group"])
+        look_up(grouped, grouped.where("waiting").groupBy("group").agg(shares), ["group"])
         .selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
-        .selectExpr("*", "pmod(xxhash64(cell), shares) = share AS grows_here")
+        .selectExpr("*", "waiting AND pmod(xxhash64(cell), shares) = share AS grows_here")
         .repartition(4 * cores, "group", "share")
         .groupBy("group", "share")
-        .applyInArrow(rate, "seed long, cells long, pickups long, z double")
     )
 
 
-def _kept_members(rated: DataFrame, lattice: Lattice, score: Score) -> DataFrame:
-    """Walk down the scores of each group, growing only the seeds that no kept cluster holds."""
+def _kept_members(
+    grouped: DataFrame, figures: DataFrame, lattice: Lattice, score: Score
+) -> DataFrame:
+    """The ``(seed, cell)`` that a walk down the scores would keep, found in passes over all seeds.
 
-    def settle(table: pa.Table) -> pa.Table:
+    In each pass the waiting clusters that overlap no kept one claim their cells. One that is the
+    best claimant of all its cells is kept, since no better cluster can still take any of them.
+    """
+
+    def claim(table: pa.Table) -> pa.Table:
         terrain = Terrain(table, lattice, score)
+        terrain.taken = terrain.table["owner"].is_valid().to_numpy()
         scores = terrain.table["z"].to_numpy()
-        waiting = np.lexsort((terrain.ids, -scores))[: np.count_nonzero(~np.isnan(scores))]
-        seed_of = np.zeros(len(table), np.int64)
-        while len(waiting := waiting[~terrain.taken[waiting]]):
-            starts, waiting = np.split(waiting, [terrain.seeds_at_once])
-            for start, members in zip(starts, terrain.grow(starts)):
-                if not terrain.taken[members].any():
-                    terrain.taken[members], seed_of[members] = True, terrain.ids[start]
-        return pa.table({"seed": seed_of[terrain.taken], "cell": terrain.ids[terrain.taken]})
-
-    return rated.groupBy("group").applyInArrow(settle, "seed long, cell long")
+        waiting = np.flatnonzero(terrain.table["grows_here"].to_numpy())
+        waiting = waiting[np.lexsort((terrain.ids[waiting], -scores[waiting]))]
+        best, is_free = np.full(len(table), -1), np.zeros(len(table), bool)
+        for first in range(0, len(waiting), terrain.seeds_at_once):
+            starts = waiting[first : first + terrain.seeds_at_once]
+            members = terrain.grow(starts)
+            is_free[starts] = ~(members & terrain.taken).any(axis=1)
+            members &= is_free[starts, None]
+            fresh = members.any(axis=0) & (best < 0)
+            best[fresh] = starts[members[:, fresh].argmax(axis=0)]
+        claims = [terrain.ids, is_free, terrain.ids[best], scores[best]]
+        return pa.table(claims, names=["cell", "is_free", "seed", "z"]).filter(best >= 0)
+
+    rated = grouped.join(figures.selectExpr("seed AS cell", "z"), "cell", "left")
+    state = stored(rated.selectExpr("*", "z IS NOT NULL AS waiting", "bigint(NULL) AS owner"))
+    while not state.where("waiting").isEmpty():
+        claims = stored(
+            _shares(state)
+            .applyInArrow(claim, "cell long, is_free boolean, seed long, z double")
+            .groupBy("cell")
+            .agg(F.expr("max_by(seed, struct(z, -seed)) AS seed"), F.expr("any(is_free) AS free"))
+        )
+        held = claims.groupBy("seed").agg(F.count("*").alias("cells"))
+        winners = held.join(figures, ["seed", "cells"]).selectExpr("seed", "seed AS winner")
+        state = stored(
+            state.join(claims.join(winners, "seed", "left"), "cell", "left").selectExpr(
+                *rated.columns,
+                "free <=> true AND winner IS NULL AS waiting",
+                "coalesce(owner, winner) AS owner",
+            )
+        )
+    return state.where("owner IS NOT NULL").selectExpr("owner AS seed", "cell")
 
 
 def _running_sum(values: np.ndarray, sorted_groups: np.ndarray) -> np.ndarray:

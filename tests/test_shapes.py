@@ -147,6 +147,23 @@ def test_growing_stores_no_more_rows_than_there_are_seeds(spark, monkeypatch):
     assert max(sizes) <= (counts > counts.mean()).sum()
 
 
+def test_the_overlaps_of_one_connected_area_are_settled_by_several_tasks(spark, monkeypatch):
+    class Shared(amoeba.Terrain):
+        def grow(self, starts):
+            grows_here = self.table["grows_here"].to_numpy()
+            assert grows_here[starts].all() and grows_here.sum() < 0.6 * len(grows_here)
+            return super().grow(starts)
+
+    counts = np.zeros((30, 30, 9), int)
+    counts[:20, :20, 0] = np.random.default_rng(0).integers(20, 30, (20, 20))
+    counts[2:20:5, 2:20:5, 0] = np.arange(900, 916).reshape(4, 4)
+    monkeypatch.setattr(amoeba, "Terrain", Shared)
+    monkeypatch.setattr(amoeba, "SEEDS_PER_TASK", 16)
+    monkeypatch.setattr(amoeba, "core_count", lambda _: 4)
+    grown = amoeba.grown_clusters(cube_of(spark, counts), lattice_of(counts.shape))
+    assert rows_of(grown) == grown_by_hand(counts)
+
+
 def enclosed_by(corners):
     """The squares inside a ring, which must turn at every corner and never touch itself."""
     inside, passed = set(), []
