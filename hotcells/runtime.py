@@ -4,18 +4,24 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hotcells.sources.folders import Folder
+from hotcells.sources.folders import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # No table is broadcast unless it was measured, or is bounded by construction, to stay below this.
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# The tables of the innermost block of interim tables that this thread is in.
+_interim: ContextVar[dict[DataFrame, TemporaryFolder]] = ContextVar("interim")
+
 
 def open_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared one; it is removed when the application ends."""
-    return Folder(spark, shared_folder(spark)).temporary_child(f"hotcells-{uuid.uuid4().hex}").path
+    return _new_scratch_folder(spark).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -64,10 +70,45 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: compact, prunable and of known size."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Like :func:`checkpoint`, but as Parquet: compact, prunable and of known size.
+
+    The table lasts as long as the application, or as the block of :func:`interim_tables` it is in.
+    """
+    folder = _new_scratch_folder(rows.sparkSession)
+    rows.write.parquet(f"{folder.path}/rows")
+    table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _interim.get({})[table] = folder
+    return table
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A step that leaves nothing on disk but its results.
+
+    Tables that are :func:`stored` in the block are removed when it ends, and shuffle files as soon
+    as their query has finished. The block is lent a function to ``keep`` a result: it stores the
+    rows, unless they are a table of this block already, and hands them to the enclosing block.
+    """
+    outer, own = _interim.get({}), {}
+
+    def keep(rows: DataFrame) -> DataFrame:
+        table = rows if rows in own else stored(rows)
+        outer[table] = own.pop(table)
+        return table
+
+    token = _interim.set(own)
+    try:
+        with session_settings(spark, FREE_SHUFFLE_FILES):
+            yield keep
+    finally:
+        release(*own)
+        _interim.reset(token)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables of the current block of :func:`interim_tables` before it ends."""
+    for table in tables:
+        _interim.get().pop(table).remove()
 
 
 def core_count(spark: SparkSession) -> int:
@@ -89,3 +130,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def _new_scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    return Folder(spark, shared_folder(spark)).temporary_child(f"hotcells-{uuid.uuid4().hex}")

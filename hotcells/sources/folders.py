@@ -52,11 +52,9 @@ class Folder:
         no_overwrite = gateway.new_array(self._hadoop_class("Options$Rename"), 0)
         context.rename(self._location, target._location, no_overwrite)
 
-    def temporary_child(self, name: str) -> Folder:
+    def temporary_child(self, name: str) -> TemporaryFolder:
         """Make a new folder inside this one, to be removed when the application ends."""
-        child = self._make_child(name)
-        self._files.deleteOnExit(child._location)
-        return child
+        return TemporaryFolder(self, name)
 
     @contextmanager
     def staging(self) -> Iterator[Folder]:
@@ -85,3 +83,16 @@ class Folder:
 
     def _hadoop_class(self, name: str):
         return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+class TemporaryFolder(Folder):
+    """A folder that is made along with this object, and is therefore ours to remove."""
+
+    def __init__(self, parent: Folder, name: str) -> None:
+        super().__init__(parent._spark, parent._make_child(name).path)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import SparkSession
 
-from hotcells.runtime import open_session, session_settings
+from hotcells.runtime import open_session, session_settings, shared_folder
 from tests import awkward_tables
 
 
@@ -29,9 +31,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Folders of the standard tables: the given sizes, hand-made awkward rows, and no rows."""
-    folders = {
-        size: f"{os.environ['TEST_DATA_DIR']}/{size}" for size in ("sf0.001", "sf0.01", "sf0.1")
-    }
+    sizes = ("sf0.001", "sf0.01", "sf0.1")
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {', '.join(sizes)}", pytrace=False)
+    folders = {size: f"{os.environ['TEST_DATA_DIR']}/{size}" for size in sizes}
     folders["awkward"] = awkward_tables.write(tmp_path_factory.mktemp("awkward"))
     folders["empty"] = awkward_tables.write(tmp_path_factory.mktemp("empty"), empty=True)
     return folders
@@ -47,3 +50,11 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep tiny inputs spread over several tasks, as large ones would be."""
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def stored_tables(spark: SparkSession) -> Callable[[], int]:
+    """Counts the tables that the test has stored in the shared folder and that are still there."""
+    folder = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(folder.glob("*/rows"))
+    return lambda: len(set(folder.glob("*/rows")) - earlier)
