@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hotcells.llm.byte_bpe import encode_and_decode
 from hotcells.llm.decontamination import find_leaks
 from hotcells.llm.frames import single_spaced
+from hotcells.llm.main_text import extract_main_text
 from hotcells.llm.near_duplicates import group_near_duplicates
 from hotcells.llm.page_outcomes import page_outcomes
 from hotcells.llm.personal_data import KINDS, find_personal_data
@@ -201,6 +202,18 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text, and how many words went as repeats or otherwise."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).selectExpr(
+        "page_id",
+        "url",
+        "text",
+        "bigint(length(text)) AS n_chars",
+        "n_repeated_words",
+        "n_other_words",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
