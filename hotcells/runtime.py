@@ -33,6 +33,9 @@ def open_session(
             "spark.ui.showConsoleProgress": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            # By default each sort and aggregation starts by clearing up to 64 MB for its first row.
+            "spark.buffer.pageSize": "2m",
             "spark.sql.codegen.cache.maxEntries": "1000",
             **(settings or {}),
         }

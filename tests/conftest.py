@@ -2,13 +2,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import SparkSession
 
-from hotcells.runtime import open_session, session_settings, shared_folder
+from hotcells import runtime
+from hotcells.runtime import open_session, session_settings
 from tests import awkward_tables
 
 
@@ -18,7 +17,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -53,8 +51,10 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
 
 
 @pytest.fixture
-def stored_tables(spark: SparkSession) -> Callable[[], int]:
-    """Counts the tables that the test has stored in the shared folder and that are still there."""
-    folder = Path(urlparse(shared_folder(spark)).path)
-    earlier = set(folder.glob("*/rows"))
-    return lambda: len(set(folder.glob("*/rows")) - earlier)
+def stored_tables(
+    tmp_path_factory: pytest.TempPathFactory, monkeypatch: pytest.MonkeyPatch
+) -> Callable[[], int]:
+    """Gives the test a shared folder of its own, and counts the tables that are in it."""
+    folder = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(folder))
+    return lambda: len(list(folder.glob("*/rows")))
