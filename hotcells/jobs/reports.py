@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotcells.analyses.hotspots import TOP_K, full_ranking, locate
+from hotcells.analyses.hotspots import TOP_K, locate
 from hotcells.grid import CITY_GRID, Grid
-from hotcells.operators.cube import moment_columns
-from hotcells.operators.grid_join import match_squares, step_summary
+from hotcells.operators.cube import Moments, moment_columns
+from hotcells.operators.grid_join import match_squares
 from hotcells.operators.points import PICKUP, MalformedRecords, PointColumns, classify_records
-from hotcells.operators.scoring import top_cells
+from hotcells.operators.ranking import rank_and_count
+from hotcells.operators.scoring import hottest_first, sparse_scores, top_cells
 from hotcells.runtime import checkpoint
 from hotcells.sources.folders import Folder
 from hotcells.sources.text_reports import LINES, TUPLES, write_report
@@ -35,12 +38,22 @@ class ReportOptions:
     file_format: TripFormat = "csv"
 
 
+class Step(NamedTuple):
+    """A time step's occupied cells and their total, and the occupied cells up to and with it."""
+
+    t: int
+    rectangles: int
+    matches: int
+    running_rectangles: int
+
+
 @dataclass(frozen=True)
 class Census:
-    """The count cube of an input, its mean, spread and total, and the records of each status."""
+    """The count cube of an input, its figures by step and in all, and the records by status."""
 
     cube: DataFrame
     grid: Grid
+    steps: tuple[Step, ...]
     mean: float
     sd: float
     matches: int
@@ -48,6 +61,10 @@ class Census:
     outside: int
     malformed: int
 
+    @property
+    def moments(self) -> Moments:
+        return Moments(self.mean, self.sd)
+
 
 @dataclass(frozen=True)
 class Report:
@@ -56,7 +73,7 @@ class Report:
     ranking: DataFrame
     census: Census
     cells_scored: int
-    days: list[Row] = field(default_factory=list)
+    days: tuple[Step, ...] = ()
 
     def summary(self) -> str:
         census, grid = self.census, self.census.grid
@@ -80,7 +97,7 @@ def dense_report(
     _require_new(spark, output)
     grid = options.grid
     census = _census(_tally_by_binning(_screened(spark, source, options), grid), options)
-    top = checkpoint(locate(top_cells(census.cube, grid.lattice, options.k), grid))
+    top = _top(census, options.k, day_base=0)
     write_report(top, output, LINES)
     return _logged(Report(top, census, grid.lattice.size))
 
@@ -96,10 +113,14 @@ def sparse_report(
     _require_new(spark, ranking_output, top_output)
     grid = options.grid
     census = _census(_tally_by_binning(_screened(spark, source, options), grid), options)
-    ranking = locate(full_ranking(census.cube, grid.lattice), grid)
-    write_report(ranking, ranking_output, TUPLES)
-    write_report(ranking.where(f"rank < {options.k:d}"), top_output, TUPLES)
-    return _logged(Report(ranking, census, ranking.count()))
+    scores = checkpoint(sparse_scores(census.cube, grid.lattice, known=census.moments))
+    ranked, count = rank_and_count(scores.where("z IS NOT NULL"), hottest_first(grid.lattice))
+    ranking = locate(ranked, grid)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        top = pool.submit(write_report, ranking.where(f"rank < {options.k:d}"), top_output, TUPLES)
+        write_report(ranking, ranking_output, TUPLES)
+        top.result()
+    return _logged(Report(ranking, census, count))
 
 
 def join_report(
@@ -116,11 +137,10 @@ def join_report(
         _require_new(spark, output)
     grid = options.grid
     census = _census(_tally_by_join(_screened(spark, source, options), grid), options)
-    top = checkpoint(locate(top_cells(census.cube, grid.lattice, options.k), grid, day_base=1))
+    top = _top(census, options.k, day_base=1)
     if output:
         write_report(top, output, LINES)
-    days = sorted(step_summary(census.cube, grid).collect())
-    return _logged(Report(top, census, grid.lattice.size, days))
+    return _logged(Report(top, census, grid.lattice.size, census.steps))
 
 
 def _require_new(spark: SparkSession, *outputs: str) -> None:
@@ -158,12 +178,32 @@ def _tally_by_join(records: DataFrame, grid: Grid) -> DataFrame:
     return tally.withColumnsRenamed({"n_binned": "records", "n_joined": "n"})
 
 
+def _top(census: Census, k: int, day_base: int) -> DataFrame:
+    top = top_cells(census.cube, census.grid.lattice, k, known=census.moments)
+    return checkpoint(locate(top, census.grid, day_base))
+
+
 def _census(tally: DataFrame, options: ReportOptions) -> Census:
-    tally = checkpoint(tally)
-    by_status = (F.expr(f"nvl(sum(records) FILTER (WHERE status = '{s}'), 0)") for s in STATUSES)
-    total = F.expr("nvl(sum(n), 0)")
-    (figures,) = tally.agg(*moment_columns(options.grid.lattice), total, *by_status).collect()
-    census = Census(tally.where("n > 0"), options.grid, *figures)
+    """One rollup gives a row for each time step and one for the whole input."""
+    tally, grid = checkpoint(tally), options.grid
+    by_status = (f"sum(IF(status = '{status}', records, 0))" for status in STATUSES)
+    rollup = tally.rollup("t").agg(
+        *map(F.expr, ["grouping(t)", "count_if(n > 0)"]),
+        *moment_columns(grid.lattice),
+        *map(F.expr, ["sum(n)", *by_status]),
+    )
+    by_step, overall = {}, (0.0, 0.0, 0, *(0 for _ in STATUSES))
+    for t, is_overall, occupied, mean, sd, total, *records in rollup.collect():
+        if is_overall:
+            overall = (mean, sd, total, *records)
+        else:
+            by_step[t] = (occupied, total)
+    steps, running = [], 0
+    for t in range(grid.time.first, grid.time.last + 1):
+        occupied, total = by_step.get(t, (0, 0))
+        running += occupied
+        steps.append(Step(t, occupied, total, running))
+    census = Census(tally.where("n > 0"), grid, tuple(steps), *overall)
     if options.strict and census.malformed:
         raise MalformedRecords(census.malformed)
     return census

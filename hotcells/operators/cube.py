@@ -6,6 +6,7 @@ With ``by`` columns, one table holds an independent cube for each group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,13 @@ from hotcells.operators.points import within
 from hotcells.runtime import checkpoint, core_count
 
 
+class Moments(NamedTuple):
+    """The mean and the population standard deviation of a cube, empty cells included."""
+
+    mean: float
+    sd: float
+
+
 def on_grid(points: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     """Keep the points that the grid covers in space and time, and add their time step ``t``."""
     inside = within(points, grid.area)

@@ -47,7 +47,12 @@ def top_k_each(rows: DataFrame, order: Order, k: str, by: Sequence[str]) -> Data
 
 
 def with_rank(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort all rows and number them from 0, as the bigint ``rank``.
+    """Sort all rows and number them from 0, as the bigint ``rank``."""
+    return rank_and_count(rows, order)[0]
+
+
+def rank_and_count(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """The result of :func:`with_rank`, and how many rows it has.
 
     A distributed sort cuts the table into runs, one per partition. A row's rank is its place in its
     run plus the lengths of the earlier runs. The cuts are sampled, so a checkpoint pins them.
@@ -60,7 +65,7 @@ def with_rank(rows: DataFrame, order: Order) -> DataFrame:
         shifts[run] = earlier - first_place
         earlier += length
     rank = f"place + array({', '.join(f'{shift}L' for shift in shifts)})[run]"
-    return runs.withColumn("rank", F.expr(rank)).drop("run", "place")
+    return runs.withColumn("rank", F.expr(rank)).drop("run", "place"), earlier
 
 
 def with_running_total(

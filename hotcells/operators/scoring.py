@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hotcells.functions.literals import double
 from hotcells.functions.statistics import HOT_Z, gi_star_z
 from hotcells.lattice import Lattice
 from hotcells.operators.columns import with_summary
-from hotcells.operators.cube import all_cells, moments, with_all_cells
+from hotcells.operators.cube import Moments, all_cells, moments, with_all_cells
 from hotcells.operators.neighbourhood import Kernel, block, neighbourhood_sums, total_weight
 from hotcells.operators.ranking import Order, top_k, top_k_each
 from hotcells.runtime import stored
@@ -26,22 +27,25 @@ def sparse_scores(
     by: Sequence[str] = (),
     kernel: Kernel | None = None,
     also: DataFrame | None = None,
+    known: Moments | None = None,
 ) -> DataFrame:
     """``n``, ``s``, ``w`` and ``z`` of the cells within reach of the cube's rows or of ``also``.
 
     Mean and standard deviation always cover the whole lattice, so a cell's score does not depend
-    on which other cells are scored. ``z`` is null where it is undefined.
+    on which other cells are scored; if they are ``known`` already, that saves a pass over the cube.
+    ``z`` is null where it is undefined.
     """
     kernel = kernel or block(lattice)
     values = cube.select(*by, *lattice.keys, "n")
     if also is not None:
         values = values.unionByName(also.selectExpr(*by, *lattice.keys, "0L AS n"))
     sums = neighbourhood_sums(values, lattice, by, kernel)
-    return (
-        with_summary(sums, moments(cube, lattice, by), by)
-        .withColumn("q", total_weight(lattice, kernel, power=2))
-        .select(*sums.columns, gi_star_z(lattice.size_sql, squared_weights="q").alias("z"))
-    )
+    if known:
+        judged = sums.selectExpr("*", f"{double(known.mean)} AS mean", f"{double(known.sd)} AS sd")
+    else:
+        judged = with_summary(sums, moments(cube, lattice, by), by)
+    z = gi_star_z(lattice.size_sql, squared_weights="q").alias("z")
+    return judged.withColumn("q", total_weight(lattice, kernel, power=2)).select(*sums.columns, z)
 
 
 def dense_scores(cube: DataFrame, lattice: Lattice, by: Sequence[str] = ()) -> DataFrame:
@@ -87,10 +91,12 @@ def top_scores(scores: DataFrame, lattice: Lattice, k: int, by: Sequence[str] =
     return top_k(scores, hottest_first(lattice), k, by).where("z IS NOT NULL")
 
 
-def top_cells(cube: DataFrame, lattice: Lattice, k: int, by: Sequence[str] = ()) -> DataFrame:
+def top_cells(
+    cube: DataFrame, lattice: Lattice, k: int, by: Sequence[str] = (), known: Moments | None = None
+) -> DataFrame:
     """The ``k`` best of all cells of a count cube, empty ones too, without listing them all."""
     groups = cube.select(*by).distinct() if by else cube.sparkSession.range(1, numPartitions=1)
-    scores = sparse_scores(cube, lattice, by, also=_rim_cells(groups, lattice, k))
+    scores = sparse_scores(cube, lattice, by, also=_rim_cells(groups, lattice, k), known=known)
     return top_scores(scores, lattice, k, by)
 
 

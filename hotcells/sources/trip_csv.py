@@ -14,6 +14,9 @@ TripFormat = Literal["csv", "multiline-csv", "parquet"]
 # Quotes inside a quoted field are doubled, as in RFC 4180.
 DIALECT = {"header": True, "escape": '"'}
 
+# About 100 MB of trip records.
+MOST_ROWS_PER_FILE = 600_000
+
 # The fields that the feed adds to a record, as opposed to those that a meter reports.
 FEED_TYPES = {
     "trip_id": "bigint",
@@ -45,9 +48,14 @@ def read_records(
     return records.withColumns({name: F.col(name).cast(FEED_TYPES[name]) for name in present})
 
 
-def write_trip_csv(trips: DataFrame, path: str) -> None:
-    """Export trips to a new folder, leaving every value as it is, padding included."""
-    trips.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+def write_trip_csv(trips: DataFrame, path: str, rows_per_file: int = MOST_ROWS_PER_FILE) -> None:
+    """Export trips to a new folder, leaving every value as it is, padding included.
+
+    A file whose fields may hold line breaks is read by one task, so files are kept to a size that
+    a task should have. No row is shuffled for that.
+    """
+    time_format = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    trips.write.options(timestampNTZFormat=time_format, maxRecordsPerFile=rows_per_file).csv(
         path,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
