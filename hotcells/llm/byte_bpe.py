@@ -30,7 +30,7 @@ def encode_bytes(docs: DataFrame, ranks_path: str) -> DataFrame:
     """
     spark, ranks, pattern = docs.sparkSession, read_ranks(ranks_path), split_pattern()
     encoder = per_worker(spark, lambda: text_encoder(ranks, pattern))
-    encode = column_function(spark, lambda texts: encoder().encode(texts).to_arrow(), "array<int>")
+    encode = column_function(lambda texts: encoder().encode(texts).to_arrow(), "array<int>")
     return docs.withColumn("token_ids", encode(whole_text()))
 
 
@@ -41,7 +41,7 @@ def decode_bytes(rows: DataFrame, ranks_path: str) -> DataFrame:
     """
     spark, ranks = rows.sparkSession, read_ranks(ranks_path)
     decoder = per_worker(spark, lambda: _decoder(ranks))
-    decode = column_function(spark, lambda ids: decoder()(Ragged.from_arrow(ids)), "binary")
+    decode = column_function(lambda ids: decoder()(Ragged.from_arrow(ids)), "binary")
     return rows.withColumn("decoded", decode(F.col("token_ids")))
 
 
@@ -55,7 +55,7 @@ def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
         ids = encoder.encode(texts)
         return pa.StructArray.from_arrays([ids.to_arrow(), decode(ids)], ["token_ids", "decoded"])
 
-    both = column_function(spark, round_trip, "struct<token_ids: array<int>, decoded: binary>")
+    both = column_function(round_trip, "struct<token_ids: array<int>, decoded: binary>")
     return with_fields(docs, both(whole_text()))
 
 

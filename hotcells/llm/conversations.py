@@ -140,7 +140,7 @@ def _cut(rows: DataFrame, segment_rows: int) -> DataFrame:
         edges = [condensed(_stages(shape)) for shape in shapes.to_pylist()]
         return pa.array(edges, pa.list_(pa.struct(EDGE_FIELDS)))
 
-    edges = column_function(rows.sparkSession, condense, EDGES)(_shape()).alias("edges")
+    edges = column_function(condense, EDGES)(_shape()).alias("edges")
     borders = _border_states(stored(segments.select(*SEGMENT, edges)), segment_rows)
     last_rows = ranked.where(f"(rank + 1) % {segment_rows:d} = 0").selectExpr(
         "key", f"(rank + 1) DIV {segment_rows:d} AS segment", "turn", "role"
@@ -166,17 +166,16 @@ def _border_states(links: DataFrame, fan_in: int) -> DataFrame:
             states.append([edge.source for edge in path[: len(chain["parts"])]] + [chain["goal"]])
         return pa.array(states, pa.list_(pa.int32()))
 
-    spark = links.sparkSession
     parts = F.sort_array(F.collect_list(F.struct("segment", "edges"))).alias("parts")
     grouped = links.groupBy("key", F.expr(f"segment DIV {fan_in:d} AS chain")).agg(parts)
     chains = stored(grouped.withColumnRenamed("chain", "segment"))
     if chains.groupBy("key").count().where("count > 1").isEmpty():
         chains = chains.selectExpr("*", f"{START} AS entry", f"{END} AS goal")
     else:
-        edges = column_function(spark, condense, EDGES)(F.col("parts")).alias("edges")
+        edges = column_function(condense, EDGES)(F.col("parts")).alias("edges")
         above = _border_states(stored(chains.select(*SEGMENT, edges)), fan_in)
         chains = chains.join(above, list(SEGMENT))
-    states = column_function(spark, decide, "array<int>")(F.struct("parts", "entry", "goal"))
+    states = column_function(decide, "array<int>")(F.struct("parts", "entry", "goal"))
     borders = """(part, at) -> struct(
         part.segment AS segment, states[at] AS entry, states[at + 1] AS goal)"""
     return stored(
@@ -197,7 +196,7 @@ def _repaired(segments: DataFrame) -> DataFrame:
         columns = (column.to_pylist() for column in problems.flatten())
         return pa.array(list(map(solve, *columns)), pa.struct(EDIT_FIELDS))
 
-    edits = column_function(segments.sparkSession, search, EDITS)
+    edits = column_function(search, EDITS)
     missing = "(r, at) -> greatest(r.turn - IF(at = 0, turn, rows[at - 1].turn) - 1, 0)"
     initials = "concat(left(IF(at = 0, role, rows[at - 1].role), 1), left(r.role, 1))"
     repaired_turn = """t -> struct(rows[t.row].turn AS turn, nvl(t.role, rows[t.row].role) AS role,

@@ -133,7 +133,7 @@ def _shingles(spark: SparkSession, shingle_words: int) -> Callable[[Column], Col
         sets = _shingle_sets(batch, shingle_words)
         return Ragged(sets.values.view("int64"), sets.offsets).to_arrow()
 
-    return column_function(spark, shingle, "array<long>")
+    return column_function(shingle, "array<long>")
 
 
 def _full_sets(texts: DataFrame, neighbourhoods: DataFrame, shingle_words: int) -> DataFrame:

@@ -87,7 +87,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     def find(texts: pa.Array) -> pa.Array:
         return pa.array(_findings(texts, cascade()), pa.list_(SPAN_FIELDS))
 
-    return docs.withColumn("personal_data", column_function(spark, find, SPANS_TYPE)(whole_text()))
+    return docs.withColumn("personal_data", column_function(find, SPANS_TYPE)(whole_text()))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     def mask(texts: pa.Array) -> pa.Array:
         return pa.array(map(_masked, texts.to_pylist(), _findings(texts, cascade())), pa.string())
 
-    return docs.withColumn("masked_text", column_function(spark, mask, "string")(whole_text()))
+    return docs.withColumn("masked_text", column_function(mask, "string")(whole_text()))
 
 
 def _findings(texts: pa.Array, cascade: Sequence[Transducer]) -> list[list[Finding]]:

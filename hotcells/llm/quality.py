@@ -89,7 +89,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     * ``n_repeat_words``: the words in any five-word window that occurs twice or more;
     * ``n_dup_lines``: the lines with a word that equal an earlier line.
     """
-    measure = column_function(docs.sparkSession, _measure, MEASURES)
+    measure = column_function(_measure, MEASURES)
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
     duplicates = using(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
     measured = with_fields(docs, measure(whole_text()))

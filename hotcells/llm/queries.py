@@ -21,7 +21,7 @@ from hotcells.llm.page_outcomes import page_outcomes
 from hotcells.llm.personal_data import KINDS, find_personal_data
 from hotcells.llm.quality import judge_quality
 from hotcells.llm.repeated_passages import remove_repeated_passages
-from hotcells.llm.tasks import column_function
+from hotcells.llm.tasks import column_function, prefer_small_batches
 from hotcells.llm.token_counts import count_tokens
 from hotcells.llm.token_store import read_documents, write_token_store
 from hotcells.llm.toxicity import fit_toxicity, score_toxicity
@@ -172,7 +172,7 @@ FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode the ids again, with a digest of both results."""
-    ids_sha256 = column_function(spark, _ids_sha256, "string")(F.col("token_ids"))
+    ids_sha256 = column_function(_ids_sha256, "string")(F.col("token_ids"))
     return encode_and_decode(_documents(spark, data_dir), vocabulary_path(BYTE_RANKS)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -215,6 +215,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer_small_batches(spark)
     return read_table(spark, data_dir, "documents")
 
 

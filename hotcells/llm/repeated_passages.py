@@ -70,7 +70,7 @@ def remove_repeated_passages(
     )
     spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_spans")
     marked = with_findings(docs, row_key(), stored(matches.groupBy("key").agg(spans)))
-    cut = column_function(docs.sparkSession, _cut_out, REMOVAL)
+    cut = column_function(_cut_out, REMOVAL)
     return with_fields(marked, cut(F.struct(whole_text().alias("text"), "removed_spans")))
 
 

@@ -40,10 +40,9 @@ def per_worker[Tool](spark: SparkSession, build: Callable[[], Tool]) -> Callable
 
 
 def column_function(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str
+    compute: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column], Column]:
     """Turn a function from an Arrow array to an equally long one into a function of a column."""
-    _prefer_small_batches(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(compute, slices(batches))
@@ -64,11 +63,13 @@ def map_partitions(
     schema: str,
 ) -> DataFrame:
     """Like :func:`map_slices`, for work that carries state from one slice to the next."""
-    _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(lambda batches: compute(slices(batches)), schema)
 
 
-def _prefer_small_batches(spark: SparkSession) -> None:
-    """Size the batches that the JVM holds, unless the session has made its own choice."""
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Size the batches that the JVM holds, unless the session has made its own choice.
+
+    This is for jobs, which own their session. The operators never change a setting for good.
+    """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_BYTES))

@@ -35,7 +35,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     spark, definition = docs.sparkSession, read_word_tokenizer(tokenizer_path)
     _require_plain_bpe(json.loads(definition))
     encoder = per_worker(spark, lambda: WordwiseEncoder(ArrayTokenizer(definition).encode_words))
-    count = column_function(spark, lambda texts: pa.array(encoder().encode(texts).lengths), "long")
+    count = column_function(lambda texts: pa.array(encoder().encode(texts).lengths), "long")
     return docs.withColumns(
         {"n_bytes": F.octet_length(whole_text()).cast("long"), "n_tokens": count(whole_text())}
     )

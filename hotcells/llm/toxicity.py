@@ -90,7 +90,7 @@ def _with_log_ratio(docs: DataFrame, models: ClassModels | StoredModels) -> Data
     def compare(texts: pa.Array) -> pa.Array:
         return pa.array(shipped().log_ratios(_word_hashes(texts)))
 
-    log_ratio = column_function(docs.sparkSession, compare, "double")
+    log_ratio = column_function(compare, "double")
     return docs.withColumn("log_ratio", log_ratio(whole_text()))
 
 
@@ -99,7 +99,7 @@ def _with_joined_log_ratio(docs: DataFrame, models: StoredModels) -> DataFrame:
         words = _word_hashes(texts)
         return Ragged(words.values.view(np.int64), words.offsets).to_arrow()
 
-    hashes, key = column_function(docs.sparkSession, split, "array<long>"), F.xxhash64(whole_text())
+    hashes, key = column_function(split, "array<long>"), F.xxhash64(whole_text())
     texts = stored(docs.select(key.alias("key"), hashes(whole_text()).alias("words")))
     rated = with_findings(docs, key, stored(models.log_ratios(texts)))
     return rated.withColumn("log_ratio", F.coalesce("log_ratio", F.lit(0.0)))
@@ -112,7 +112,7 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
         spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^ \pL\pM\pN]", " ")
         return pc.if_else(pc.match_substring_regex(spaced, "[^ ]"), spaced, "-")
 
-    text = column_function(labelled.sparkSession, only_words, "string")(F.col("text"))
+    text = column_function(only_words, "string")(F.col("text"))
     numbered = stored(
         labelled.withColumn("text", text).selectExpr(
             "doc_id AS place", "monotonically_increasing_id() AS doc_id", "toxic AS kind", "text"
