@@ -2,7 +2,8 @@
 
 A neighbourhood is a connected set of candidates. It is cut into blocks, and a *meeting* compares
 the full sets of two blocks in one task. A meeting returns one link per connected member, never the
-pairs themselves.
+pairs themselves. Each set attends two meetings at most; what that leaves open in a large
+neighbourhood is settled by :mod:`hotcells.llm.prefix_join`.
 """
 
 from __future__ import annotations
@@ -11,20 +12,18 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.llm.components import LINKS, connected_components, star_links
-from hotcells.llm.meetings import seat
+from hotcells.llm.prefix_join import LEAST_WEIGHT, join_similar
 from hotcells.llm.words import Ragged
 from hotcells.operators.lookup import look_up
 from hotcells.runtime import stored
 
 BLOCK_SHINGLES = 2**20
-MEMBER = "xxhash64(doc_id, shingles)"
-
-# A set weighs at least this many shingles, which bounds the number of sets in a block.
-LEAST_WEIGHT = 1024
+ORDER = [("place", "ascending"), ("doc_id", "ascending")]
 
 # How many shingles, and how many sets, one matrix operation takes.
 COLUMNS_AT_ONCE, ROWS_AT_ONCE = 2048, 256
@@ -35,42 +34,40 @@ def confirm_links(
 ) -> DataFrame:
     """Links ``(a, b)`` that connect exactly what similarities of ``threshold`` or more connect.
 
-    ``members`` is a stored table of ``(doc_id, neighbourhood, n_shingles, shingles)``. First each
-    block meets the next one in a ring. That is every pair of up to three blocks, and it connects a
-    crowd of near copies of any size with linear work. The members that a larger ring leaves
-    outside its main component then meet all blocks, so no link is lost.
+    ``members`` is a stored table of ``(doc_id, neighbourhood, crowded, n_shingles, shingles)``.
+    First each block of a neighbourhood meets the next one in a ring. That is every pair of up to
+    three blocks, and it connects a crowd of near copies of any size with linear work. The members
+    of larger rings, and the ``crowded`` ones, whose neighbourhood may be null, then go through the
+    prefix join for the links between the components found so far.
     """
-    rings = stored(
-        members.groupBy("neighbourhood")
-        .agg(F.ceil(F.sum(_weight()) / block_shingles).alias("blocks"))
-        .where("blocks > 2")
-    )
-    in_ring = (
-        look_up(members, rings, ["neighbourhood"], "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .withColumn("block", F.expr(f"pmod({MEMBER}, blocks)"))
-    )
-    links = _meet(in_ring, F.expr("array_distinct(array(block, (block + 1) % blocks))"), threshold)
-    large = rings.where("blocks > 3").select("neighbourhood")
-    if large.isEmpty():
+    neighbours = members.where("neighbourhood IS NOT NULL")
+    rings = stored(_block_counts(neighbours, block_shingles))
+    meetings = F.expr("array_distinct(array(block, (block + 1) % blocks))")
+    links = _meet(_in_blocks(neighbours, rings), meetings, threshold)
+    crowd = look_up(members, rings, ["neighbourhood"], "left").where("crowded OR blocks > 3")
+    if crowd.isEmpty():
         return links
+
+    def link(meeting: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:
+        parts = meeting["part"].to_numpy()
+        return star_links(parts[first], parts[second])
+
     components = connected_components(links)
-    crowd = _without_loners(look_up(members, large, ["neighbourhood"]), threshold)
-    placed = crowd.join(components, "doc_id", "left")
-    placed = stored(placed.withColumn("component_id", F.coalesce("component_id", "doc_id")))
-    return components.toDF("a", "b").union(_straggler_links(placed, threshold, block_shingles))
+    placed = look_up(crowd, components, ["doc_id"], "left")
+    sets = placed.selectExpr("coalesce(component_id, doc_id) AS part", "shingles")
+    return join_similar(sets, threshold, block_shingles, link, LINKS).union(components)
 
 
 def confirm_later_copies(members: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
     """The ``doc_id`` of each member that reaches ``threshold`` with one before it.
 
     ``members`` are as for :func:`confirm_links`, with unique ids, and in the order of a ``place``
-    column and then of their ids. Most of a large crowd find an earlier copy in their own block;
-    only the others meet all blocks.
+    column and then of their ids. Most of a large crowd find an earlier copy in their own block,
+    and the others are dealt anew for as long as that halves them. The prefix join settles the rest.
     """
 
     def find(meeting: pa.Table) -> pa.Table:
-        meeting = meeting.sort_by([("place", "ascending"), ("doc_id", "ascending")])
+        meeting = meeting.sort_by(ORDER)
         sets = Ragged.from_arrow(meeting["shingles"].combine_chunks())
         overlaps, sizes, is_copy = _overlaps(sets), sets.lengths, []
         for row, size in enumerate(sizes):
@@ -79,73 +76,52 @@ def confirm_later_copies(members: DataFrame, threshold: Fraction, block_shingles
             is_copy.append((threshold.denominator * shared >= threshold.numerator * union).any())
         return meeting.select(["doc_id"]).filter(np.array(is_copy))
 
-    def copies_among(seats: DataFrame) -> DataFrame:
-        return seats.groupBy("neighbourhood", "at").applyInArrow(find, "doc_id long")
-
-    blocks = F.ceil(F.sum(_weight()) / block_shingles).alias("blocks")
-    large = stored(members.groupBy("neighbourhood").agg(blocks).where("blocks > 2"))
+    def later(meeting: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:
+        ranks = np.argsort(pc.sort_indices(meeting, ORDER))
+        rows = np.where(ranks[first] > ranks[second], first, second)
+        return meeting.select(["doc_id"]).take(np.unique(rows))
+
+    large = stored(_block_counts(members, block_shingles))
+    waiting, blocks, copies = members, large, members.select("doc_id").limit(0)
+    while True:
+        by_block = _in_blocks(waiting, blocks).groupBy("neighbourhood", "block")
+        found = stored(by_block.applyInArrow(find, "doc_id long"))
+        copies = copies.union(found)
+        if blocks.isEmpty():
+            break
+        divided = look_up(waiting, blocks.select("neighbourhood"), ["neighbourhood"])
+        waiting = stored(divided.join(found, "doc_id", "left_anti"))
+        if found.count() <= waiting.count():
+            break
+        blocks = stored(_block_counts(waiting, block_shingles))
     if large.isEmpty():
-        return copies_among(members.withColumn("at", F.lit(0)))
-    crowd = look_up(members, large, ["neighbourhood"])
-    early = stored(copies_among(crowd.withColumn("at", F.expr("pmod(xxhash64(doc_id), blocks)"))))
-    marked = look_up(members, early.withColumn("settled", F.lit(True)), ["doc_id"], "left")
-    seats = seat(marked.fillna({"settled": False}), "neighbourhood", _weight(), block_shingles)
-    return early.union(copies_among(seats)).distinct()
+        return copies
 
+    # Known copies need not meet each other, and different neighbourhoods share no shingle.
+    crowd = look_up(members, large, ["neighbourhood"])
+    sets = look_up(crowd, copies.withColumn("is_copy", F.lit(True)), ["doc_id"], "left").selectExpr(
+        "doc_id",
+        "place",
+        f"IF(is_copy, {2**63 - 1}, doc_id) AS part",
+        "transform(shingles, shingle -> shingle ^ neighbourhood) AS shingles",
+    )
+    others = join_similar(sets, threshold, block_shingles, later, "doc_id long")
+    return copies.union(others).distinct()
 
-def _weight() -> Column:
-    return F.greatest("n_shingles", F.lit(LEAST_WEIGHT))
 
+def _block_counts(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The number of ``blocks`` of each neighbourhood that is too large for one meeting."""
+    weight = F.sum(F.greatest("n_shingles", F.lit(LEAST_WEIGHT)))
+    blocks = F.ceil(weight / block_shingles).alias("blocks")
+    return members.groupBy("neighbourhood").agg(blocks).where("blocks > 2")
 
-def _without_loners(crowd: DataFrame, threshold: Fraction) -> DataFrame:
-    """Leave out the sets with so many shingles of their own that no other can be similar enough.
 
-    Pages filled in from one template are all alike but no near copies; this settles them in one
-    aggregation. Sets ``x`` and ``y`` need ``t / (1 + t) * (|x| + |y|)`` shingles in common.
-    """
-    crowd = crowd.withColumn("member", F.expr(MEMBER))
-    own = (
-        crowd.select("neighbourhood", "member", F.explode("shingles").alias("shingle"))
-        .groupBy("neighbourhood", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("member").alias("member"))
-        .where("holders = 1")
-        .groupBy("neighbourhood", "member")
-        .agg(F.count("*").alias("n_own"))
-    )
-    sizes = stored(crowd.groupBy("neighbourhood").agg(F.min("n_shingles").alias("smallest")))
-    shared = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
-    top, bottom = threshold.as_integer_ratio()
+def _in_blocks(members: DataFrame, block_counts: DataFrame) -> DataFrame:
     return (
-        look_up(crowd, sizes, ["neighbourhood"])
-        .join(own, ["neighbourhood", "member"], "left")
-        .where(bottom * shared >= top * F.col("n_shingles"))
-        .where((top + bottom) * shared >= top * F.expr("n_shingles + smallest"))
-        .drop("member", "n_own", "smallest")
-    )
-
-
-def _straggler_links(placed: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
-    """Compare the members outside their neighbourhood's heaviest component with all members.
-
-    They fill the first ``loose`` blocks. The other blocks need not meet each other.
-    """
-    layout = stored(
-        placed.groupBy("neighbourhood", "component_id")
-        .agg(F.sum(_weight()).alias("weight"))
-        .groupBy("neighbourhood")
-        .agg(
-            F.expr("max_by(component_id, struct(weight, component_id)) AS main"),
-            F.expr(f"ceil(max(weight) / {block_shingles:d}) AS settled"),
-            F.expr(f"ceil((sum(weight) - max(weight)) / {block_shingles:d}) AS loose"),
-        )
-        .where("loose > 0")
+        look_up(members, block_counts, ["neighbourhood"], "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.expr("pmod(xxhash64(doc_id, shingles), blocks)"))
     )
-    block = f"IF(component_id = main, loose + pmod({MEMBER}, settled), pmod({MEMBER}, loose))"
-    meetings = """transform(
-        sequence(0, IF(component_id = main, loose, loose + settled) - 1),
-        other -> struct(least(block, other), greatest(block, other)))"""
-    in_blocks = look_up(placed, layout, ["neighbourhood"]).withColumn("block", F.expr(block))
-    return _meet(in_blocks, F.expr(meetings), threshold)
 
 
 def _meet(members: DataFrame, meetings: Column, threshold: Fraction) -> DataFrame:

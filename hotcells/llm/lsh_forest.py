@@ -3,26 +3,25 @@
 Each tree spells a set as a path of MinHash values. Sorted by path, the sets below any node of the
 trie lie side by side, so a set's nearest relatives are its neighbours in the order. Sorting by
 range also spreads a crowded node over as many tasks as it needs. In such a node any number of other
-sets can lie between two similar ones, so all its pairs are screened, block by block.
+sets can lie between two similar ones, so its members are handed over for an exact search.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotcells.llm.components import LINKS, connected_components, star_links
-from hotcells.llm.meetings import seat
-from hotcells.llm.tasks import map_slices
-from hotcells.llm.words import Ragged, joined_bytes, min_hashes, offsets_of, rows_as_bytes
+from hotcells.llm.components import LINKS, star_links
+from hotcells.llm.words import Ragged, joined_bytes, min_hashes, places_within, rows_as_bytes
+from hotcells.operators.graphs import least_connected
 from hotcells.operators.lookup import look_up
 from hotcells.runtime import stored
 
@@ -37,11 +36,10 @@ SCREEN_DEVIATIONS = 5.5
 SURE_DEPTH = 3
 NODE_BYTES = 1 + 4 * SURE_DEPTH
 
-# How many sketches make a block of a crowded node, and how many are held against it at a time.
-BLOCK_SKETCHES, SKETCHES_AT_ONCE = 2048, 32
-
 SCAN_RESULT = f"{LINKS}, path binary, doc_id long, sketch binary, crowded binary"
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -49,16 +47,20 @@ class Forest:
 
     A pair of similarity ``s`` meets in a tree with a probability of at least ``s ** SURE_DEPTH``,
     whatever the other sets are. With the defaults a pair at 0.8 meets in no tree less than once in
-    10 million times.
+    10 million times. A node of that depth is screened by sketch if it has up to ``node_entries``
+    entries, and is crowded if it has more.
     """
 
     trees: int = 24
     depth: int = 6
     neighbours: int = 4
+    node_entries: int = 1024
 
     def __post_init__(self) -> None:
         if min(self.trees, self.depth, self.neighbours) < 1 or self.trees > 256:
             raise ValueError("a forest needs 1 to 256 trees, and positive depth and neighbours")
+        if self.node_entries < self.neighbours:
+            raise ValueError("a node must have room for the neighbours")
 
     def signatures(self, sets: Ragged) -> dict[str, pa.Array]:
         """The ``paths`` of each set in all trees, end to end, and its ``sketch``."""
@@ -68,34 +70,8 @@ class Forest:
         sketches = (pairs_of_bits << np.arange(0, 8, 2, dtype=np.uint8)).sum(axis=2, dtype=np.uint8)
         return {"paths": rows_as_bytes(values[:, :path_values]), "sketch": rows_as_bytes(sketches)}
 
-    def candidate_links(self, signed: DataFrame, threshold: float) -> DataFrame:
-        """Links ``(a, b)`` that connect the rows ``(doc_id, paths, sketch)`` that may be similar.
-
-        Each task scans one range of the sorted trees. The few entries at the ends of all ranges
-        are then scanned together, so that no neighbours are lost where the ranges were cut.
-        """
-        path_bytes, tree = 4 * self.depth, F.col("tree")
-        values = F.substring("paths", tree * path_bytes + 1, F.lit(path_bytes))
-        in_every_tree = signed.withColumn("tree", F.expr(f"explode(sequence(0, {self.trees - 1}))"))
-        entries = in_every_tree.select(
-            F.concat(F.unhex(F.hex(tree)), values).alias("path"), "doc_id", "sketch"
-        )
-
-        def scan(ranges: DataFrame) -> DataFrame:
-            ordered = ranges.sortWithinPartitions("path", "doc_id")
-            return ordered.mapInArrow(lambda batches: self._scan(batches, threshold), SCAN_RESULT)
-
-        within = stored(scan(entries.repartitionByRange("path", "doc_id")))
-        across = scan(within.where("path IS NOT NULL").select(entries.columns).repartition(1))
-        found = within.unionByName(stored(across))
-        known = connected_components(found.where("a IS NOT NULL").select("a", "b"))
-        crowded = found.where("crowded IS NOT NULL").selectExpr("xxhash64(crowded) AS node")
-        in_nodes = entries.withColumn("node", F.xxhash64(F.substring("path", 1, NODE_BYTES)))
-        members = look_up(in_nodes.drop("path"), crowded.distinct(), ["node"])
-        return known.toDF("a", "b").union(_crowd_links(members, known, threshold))
-
-    def _scan(
-        self, batches: Iterator[pa.RecordBatch], threshold: float
+    def scan(
+        self, batches: Iterator[pa.RecordBatch], threshold: float, node_entries: int
     ) -> Iterator[pa.RecordBatch]:
         """The links and crowded nodes of one sorted range, and the entries at both its ends."""
         reach, head, tail = self.neighbours, None, None
@@ -103,28 +79,22 @@ class Forest:
             entries = batch if tail is None else pa.concat_batches([tail, batch])
             if head is None or len(head) < reach:
                 head = entries[:reach]
-            tail = entries[-reach:]
-            links = self._links(entries, threshold)
-            nodes = pc.binary_slice(entries["path"], 0, NODE_BYTES)
-            later = nodes[reach:]
-            crowded = later.filter(pc.equal(later, nodes[: len(later)])).unique()
+            paths = _as_matrix(entries["path"], np.uint8)
+            nodes = paths[:, :NODE_BYTES]
+            starts = np.flatnonzero(np.append(True, (nodes[1:] != nodes[:-1]).any(axis=1)))
+            sizes = np.diff(starts, append=len(entries))
+            tail = entries[-np.clip(sizes[-1], reach, node_entries + 1) :]
+
+            is_crowded = sizes > node_entries
+            pairs = chain([self.relatives(paths)], _within(starts[~is_crowded], sizes[~is_crowded]))
+            links = _screened(entries, pairs, threshold)
+            crowded = rows_as_bytes(nodes[starts[is_crowded]])
             yield from _stacked(links, pa.table(entries[:0]), crowded)
         if head is not None:
-            yield from _stacked(links[:0], pa.Table.from_batches([head, tail]), crowded[:0])
-
-    def _links(self, entries: pa.RecordBatch, threshold: float) -> pa.Table:
-        paths, sketches = (
-            np.frombuffer(joined_bytes(entries[name])[0], kind).reshape(len(entries), -1)
-            for name, kind in (("path", np.uint8), ("sketch", np.uint64))
-        )
-        first, second = self.relatives(paths)
-        differences = sketches[first] ^ sketches[second]
-        mismatches = np.bitwise_count((differences | differences >> 1) & np.uint64(LOW_BITS))
-        plausible = mismatches.sum(axis=1) <= _tolerated_mismatches(threshold)
-        ids = entries["doc_id"].to_numpy()
-        return star_links(ids[first[plausible]], ids[second[plausible]])
-
-    def relatives(self, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            ends = pa.Table.from_batches([head, tail[-reach:]])
+            yield from _stacked(links[:0], ends, crowded[:0])
+
+    def relatives(self, paths: np.ndarray) -> Pairs:
         """The pairs of sorted entries of which one lies in the other's region.
 
         An entry's region is the deepest node above it that holds ``neighbours`` others: deep where
@@ -145,58 +115,66 @@ class Forest:
         return first[related], second[related]
 
 
-def _crowd_links(members: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
-    """Screen all pairs of the ``(node, doc_id, sketch)`` that have the same node.
+def candidates(signed: DataFrame, forest: Forest, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Links ``(a, b)`` that connect likely pairs, and the ``doc_id`` of all in crowded nodes.
 
-    Those in a node's largest ``known`` component are connected already and need not meet each
-    other, so a crowd of near copies takes linear work.
+    ``signed`` has the rows ``(doc_id, paths, sketch)``. Each task scans one range of the sorted
+    trees. The few entries at the ends of all ranges are then scanned together, so that no
+    neighbours are lost where the ranges were cut; a larger node that was cut counts as crowded.
     """
-    members = look_up(members, known, ["doc_id"], "left")
-    members = stored(members.withColumn("component_id", F.coalesce("component_id", "doc_id")))
-    divided = stored(
-        members.groupBy("node", "component_id")
-        .count()
-        .groupBy("node")
-        .agg(
-            F.expr("max_by(component_id, struct(count, component_id)) AS main"),
-            F.expr("count(*) AS parts"),
-        )
-        .where("parts > 1")
-        .drop("parts")
-    )
-    placed = look_up(members, divided, ["node"]).selectExpr("*", "component_id = main AS settled")
-    meetings = (
-        seat(placed, "node", F.lit(1), BLOCK_SKETCHES)
-        .groupBy("node", "at")
-        .agg(F.collect_list(F.struct("component_id", "sketch")).alias("present"))
+    path_bytes, tree = 4 * forest.depth, F.col("tree")
+    values = F.substring("paths", tree * path_bytes + 1, F.lit(path_bytes))
+    in_every_tree = signed.withColumn("tree", F.expr(f"explode(sequence(0, {forest.trees - 1}))"))
+    entries = in_every_tree.select(
+        F.concat(F.unhex(F.hex(tree)), values).alias("path"), "doc_id", "sketch"
     )
-    return map_slices(meetings.select("present"), lambda rows: _screen(rows, threshold), LINKS)
+
+    def scan(ranges: DataFrame, node_entries: int) -> DataFrame:
+        ordered = ranges.sortWithinPartitions("path", "doc_id")
+        task = partial(forest.scan, threshold=threshold, node_entries=node_entries)
+        return stored(ordered.mapInArrow(task, SCAN_RESULT))
+
+    within = scan(entries.repartitionByRange("path", "doc_id"), forest.node_entries)
+    ends = within.where("path IS NOT NULL").select(entries.columns)
+    found = within.unionByName(scan(ends.repartition(1).distinct(), forest.neighbours))
+    crowded = found.where("crowded IS NOT NULL").select("crowded").distinct()
+    nodes = entries.select("doc_id", F.substring("path", 1, NODE_BYTES).alias("crowded"))
+    crowd = look_up(nodes, crowded, ["crowded"]).select("doc_id").distinct()
+    return found.where("a IS NOT NULL").select("a", "b"), crowd
+
+
+def _as_matrix(values: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(joined_bytes(values)[0], kind).reshape(len(values), -1)
+
+
+def _within(starts: np.ndarray, sizes: np.ndarray) -> Iterator[Pairs]:
+    """The pairs of entries that share one of these nodes, by their distance in the order."""
+    places = places_within(sizes)
+    entries = starts.repeat(sizes) + places
+    for distance in range(1, sizes.max(initial=0)):
+        entries, places = entries[places >= distance], places[places >= distance]
+        yield entries - distance, entries
 
 
-def _screen(meetings: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
-    """Links between the components of which two sketches in one meeting are close enough."""
-    present, tolerated = meetings["present"].flatten(), _tolerated_mismatches(threshold)
-    ids = present.field("component_id").to_numpy()
-    sketches = np.frombuffer(joined_bytes(present.field("sketch"))[0], np.uint64)
-    even, odd = np.ascontiguousarray(sketches.reshape(len(ids), -1, 2).T)
+def _screened(entries: pa.RecordBatch, pairs: Iterable[Pairs], threshold: float) -> pa.Table:
+    """The fewest links that connect those of the ``pairs`` whose sketches are close enough."""
+    words = _as_matrix(entries["sketch"], np.uint64)
+    even, odd = np.ascontiguousarray(words.reshape(len(entries), -1, 2).T)
     # With the two bits of each value in separate words, one operation compares 64 values.
     mask = np.uint64(LOW_BITS)
     lows, highs = even & mask | (odd & mask) << 1, even >> 1 & mask | odd & ~mask
-    bounds = offsets_of(meetings["present"].value_lengths().to_numpy())
-    stars = [star_links(ids[:0], ids[:0])]
-    for begin, end in pairwise(bounds):
-        for start in range(begin, end, SKETCHES_AT_ONCE):
-            stop = min(start + SKETCHES_AT_ONCE, end)
-            some, others = slice(start, stop), slice(begin, stop)
-            mismatches = np.zeros((stop - start, stop - begin), np.uint16)
-            for low, high in zip(lows, highs):
-                differences = (low[some, None] ^ low[others]) | (high[some, None] ^ high[others])
-                mismatches += np.bitwise_count(differences)
-            first, second = np.nonzero((mismatches <= tolerated) & (ids[some, None] != ids[others]))
-            if len(first):
-                stars.append(star_links(ids[some][first], ids[others][second]))
-    links = star_links(*(ends.to_numpy() for ends in pa.concat_tables(stars).columns))
-    return pa.record_batch({name: links[name].to_numpy() for name in links.column_names})
+    tolerated, rows = _tolerated_mismatches(threshold), np.arange(len(entries))
+    roots = rows
+    for first, second in pairs:
+        apart = roots[first] != roots[second]
+        first, second = first[apart], second[apart]
+        differences = lows.take(first, 1) ^ lows.take(second, 1)
+        differences |= highs.take(first, 1) ^ highs.take(second, 1)
+        close = np.bitwise_count(differences).sum(axis=0) <= tolerated
+        if close.any():
+            roots = least_connected(len(rows), roots[first[close]], roots[second[close]])[roots]
+    ids = entries["doc_id"].to_numpy()
+    return star_links(ids[roots != rows], ids[roots[roots != rows]])
 
 
 def _tolerated_mismatches(threshold: float) -> float:

@@ -8,19 +8,19 @@ from fractions import Fraction
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotcells.functions.literals import identifier
 from hotcells.llm.components import connected_components
 from hotcells.llm.exact_links import BLOCK_SHINGLES, confirm_later_copies, confirm_links
 from hotcells.llm.frames import WORD, whole_text
-from hotcells.llm.lsh_forest import Forest
+from hotcells.llm.lsh_forest import Forest, candidates
 from hotcells.llm.tasks import column_function, map_slices
 from hotcells.llm.words import Ragged, Words, windows
 from hotcells.operators.columns import unused_name
 from hotcells.operators.lookup import broadcast_if_small, look_up
-from hotcells.runtime import stored
+from hotcells.runtime import interim_tables, stored
 
 SIGNED = "doc_id long, n_shingles long, fingerprint binary, paths binary, sketch binary"
 
@@ -39,7 +39,7 @@ def group_near_duplicates(
     more are linked. ``component_id`` is the least id that links lead to, and that one is ``kept``.
 
     Equal sets enter the search once, however many copies there are. The forest only proposes
-    neighbourhoods; every link is decided on the full sets of 64-bit shingle hashes.
+    neighbourhoods and crowds; every link is decided on the full sets of 64-bit shingle hashes.
 
     A text without words and a row without an id are linked with nothing, and kept. Rows that
     share an id are one document, linked through any of their texts. Other columns are ignored.
@@ -47,26 +47,20 @@ def group_near_duplicates(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    signed = stored(map_slices(texts, lambda rows: _sign(rows, shingle_words, forest), SIGNED))
-    linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    copied = stored(
-        linkable.groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    marked = look_up(linkable, copied, ["fingerprint"], "left")
-    originals = marked.where("original IS NULL").union(marked.where("original = doc_id").distinct())
-    copy_links = marked.where("original != doc_id").selectExpr("doc_id AS a", "original AS b")
-
-    neighbourhoods = connected_components(forest.candidate_links(originals, threshold))
-    members = stored(_full_sets(texts, neighbourhoods, shingle_words))
-    links = confirm_links(members, Fraction(threshold).limit_denominator(10**6), block_shingles)
-    components = connected_components(links.union(copy_links))
-    return (
-        signed.join(broadcast_if_small(components), "doc_id", "left")
-        .selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id")
-        .withColumn("kept", F.expr("doc_id <=> component_id"))
-    )
+    with interim_tables(docs.sparkSession) as keep:
+        signed = stored(map_slices(texts, lambda rows: _sign(rows, shingle_words, forest), SIGNED))
+        originals, copy_links = _without_equal_sets(signed)
+        candidate_links, crowd = candidates(originals, forest, threshold)
+        suspects = connected_components(candidate_links).toDF("doc_id", "neighbourhood")
+        suspects = stored(suspects.join(crowd.withColumn("crowded", F.lit(True)), "doc_id", "full"))
+        members = stored(_full_sets(texts, suspects, shingle_words))
+        links = confirm_links(members, Fraction(threshold).limit_denominator(10**6), block_shingles)
+        components = connected_components(links.union(copy_links))
+        return keep(
+            signed.join(broadcast_if_small(components), "doc_id", "left")
+            .selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id")
+            .withColumn("kept", F.expr("doc_id <=> component_id"))
+        )
 
 
 def drop_near_duplicates(
@@ -76,12 +70,9 @@ def drop_near_duplicates(
 
     Of rows with the same id and the same text, one stays. Rows without an id all do.
     """
-    exceptions = stored(
-        group_near_duplicates(docs, shingle_words, threshold)
-        .groupBy("doc_id", "kept")
-        .count()
-        .where("NOT kept OR count > 1")
-    )
+    with interim_tables(docs.sparkSession) as keep:
+        rows = group_near_duplicates(docs, shingle_words, threshold).groupBy("doc_id", "kept")
+        exceptions = keep(rows.count().where("NOT kept OR count > 1"))
     single = docs.join(broadcast_if_small(exceptions.select("doc_id")), "doc_id", "left_anti")
     repeated_ids = exceptions.where("kept").select("doc_id")
     if repeated_ids.isEmpty():
@@ -105,16 +96,31 @@ def later_near_copies(
     ``docs`` has a unique ``doc_id``, a ``text``, a ``kind`` within which texts are compared, and a
     ``place`` that orders them. Being in one group through other texts is not enough.
     """
-    linked = group_near_duplicates(docs, shingle_words, threshold).where("NOT kept")
-    both_ends = linked.selectExpr("explode(array(doc_id, component_id)) AS doc_id", "component_id")
-    members = stored(
-        docs.join(broadcast_if_small(stored(both_ends.distinct())), "doc_id")
-        .withColumn("shingles", _shingles(docs.sparkSession, shingle_words)(whole_text()))
-        .selectExpr("doc_id", "place", "xxhash64(component_id, kind) AS neighbourhood", "shingles")
-        .withColumn("n_shingles", F.size("shingles").cast("long"))
-    )
+    shingles = _shingles(shingle_words)(whole_text()).alias("shingles")
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
-    return confirm_later_copies(members, exact_threshold, block_shingles)
+    with interim_tables(docs.sparkSession) as keep:
+        linked = group_near_duplicates(docs, shingle_words, threshold).where("NOT kept")
+        ends = linked.selectExpr("explode(array(doc_id, component_id)) AS doc_id", "component_id")
+        members = stored(
+            docs.join(broadcast_if_small(stored(ends.distinct())), "doc_id")
+            .withColumn("neighbourhood", F.xxhash64("component_id", "kind"))
+            .select("doc_id", "place", "neighbourhood", shingles)
+            .withColumn("n_shingles", F.size("shingles").cast("long"))
+        )
+        return keep(confirm_later_copies(members, exact_threshold, block_shingles))
+
+
+def _without_equal_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row for each different set that can be linked, and links to it from its other holders."""
+    linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    copied = stored(
+        linkable.groupBy("fingerprint")
+        .agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    marked = look_up(linkable, copied, ["fingerprint"], "left")
+    originals = marked.where("original IS NULL").union(marked.where("original = doc_id").distinct())
+    return originals, marked.where("original != doc_id").selectExpr("doc_id AS a", "original AS b")
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
@@ -128,7 +134,7 @@ def _sign(rows: pa.RecordBatch, shingle_words: int, forest: Forest) -> pa.Record
     return pa.record_batch(columns | forest.signatures(sets))
 
 
-def _shingles(spark: SparkSession, shingle_words: int) -> Callable[[Column], Column]:
+def _shingles(shingle_words: int) -> Callable[[Column], Column]:
     def shingle(batch: pa.Array) -> pa.ListArray:
         sets = _shingle_sets(batch, shingle_words)
         return Ragged(sets.values.view("int64"), sets.offsets).to_arrow()
@@ -136,13 +142,12 @@ def _shingles(spark: SparkSession, shingle_words: int) -> Callable[[Column], Col
     return column_function(shingle, "array<long>")
 
 
-def _full_sets(texts: DataFrame, neighbourhoods: DataFrame, shingle_words: int) -> DataFrame:
+def _full_sets(texts: DataFrame, suspects: DataFrame, shingle_words: int) -> DataFrame:
     """The shingles of the documents that have candidates; the other texts go no further."""
-    shingles = _shingles(texts.sparkSession, shingle_words)(F.col("text"))
     return (
-        texts.join(broadcast_if_small(neighbourhoods), "doc_id")
+        texts.join(broadcast_if_small(suspects), "doc_id")
         .where(F.col("text").rlike(WORD))
         .distinct()
-        .select("doc_id", F.col("component_id").alias("neighbourhood"), shingles.alias("shingles"))
+        .select(*suspects.columns, _shingles(shingle_words)(F.col("text")).alias("shingles"))
         .withColumn("n_shingles", F.size("shingles").cast("long"))
     )

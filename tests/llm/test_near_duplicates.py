@@ -7,16 +7,16 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from hotcells.llm import queries
+from hotcells.llm import prefix_join, queries
 from hotcells.llm.components import connected_components
 from hotcells.llm.exact_links import confirm_later_copies, confirm_links
 from hotcells.llm.lsh_forest import Forest
-from hotcells.llm.meetings import seat
 from hotcells.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
-from hotcells.runtime import session_settings
+from hotcells.runtime import session_settings, stored
+from hotcells.sources.tables import read_table
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpus import (
     AWKWARD_TEXTS,
@@ -117,16 +117,61 @@ def test_pairs_are_found_among_very_many_holders_of_their_common_passage(spark,
     assert by_id(found, "component_id") == dict.fromkeys(planted[1:], planted[0])
 
 
-def test_every_two_members_share_a_meeting_unless_both_are_settled(spark):
-    shapes = [(2, 0), (1, 1), (1, 30), (25, 0), (14, 19), (0, 20)]
-    rows = [(group, n, n >= a) for group, (a, b) in enumerate(shapes) for n in range(a + b)]
-    seats = seat(frame(spark, rows, "node int, doc_id long, settled boolean"), "node", F.lit(1), 4)
-    meetings = seats.groupBy("node", "at").agg(F.collect_list("doc_id")).collect()
-    met = {(group, *pair) for group, _, ids in meetings for pair in combinations(sorted(ids), 2)}
-    for group, (loose, settled) in enumerate(shapes):
-        pairs = combinations(range(loose + settled), 2)
-        assert {(group, a, b) for a, b in pairs if a < loose} <= met
-    assert max(len(ids) for *_, ids in meetings) < 20
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
+def test_the_prefix_join_finds_exactly_the_similar_pairs_of_parts(spark, either_join, threshold):
+    draw, sets = random.Random(2), []
+    for _ in range(300):
+        start = draw.randrange(12)
+        sets.append({start, *draw.sample(range(start, start + 14), draw.randint(0, 14))})
+    parts = [0 if n % 3 == 0 else n // 2 for n in range(len(sets))]
+    rows = zip(range(len(sets)), parts, map(list, sets))
+
+    def listed(meeting, first, second):
+        ends = meeting["doc_id"].to_numpy()[[first, second]]
+        return pa.table({"a": ends.min(axis=0), "b": ends.max(axis=0)})
+
+    table = frame(spark, rows, "doc_id long, part long, shingles array<long>")
+    found = prefix_join.join_similar(table, threshold, 40 * 1024, listed, "a long, b long")
+    assert sorted(set(found.collect())) == [
+        (a, b)
+        for (a, x), (b, y) in combinations(enumerate(sets), 2)
+        if parts[a] != parts[b] and len(x & y) >= threshold * len(x | y)
+    ]
+
+
+@pytest.mark.parametrize(("own_words", "copies"), [(50, 1), (20, 2)])
+def test_pages_of_one_template_take_linear_work(spark, monkeypatch, own_words, copies):
+    def page(number):
+        own = (f"{number // copies}-{place}" for place in range(own_words))
+        return " ".join([text_of(7, 100), *own, f"end{number}"])
+
+    def measured(rows):
+        table = stored(rows)
+        work[-1] += table.count()
+        return table
+
+    work = []
+    monkeypatch.setattr(prefix_join, "stored", measured)
+    for pages in (1_500, 3_000):
+        work.append(0)
+        docs = documents(spark, map(page, range(pages)))
+        groups = group_near_duplicates(docs, 2, 0.8, Forest(node_entries=32), 32 * 1024)
+        assert by_id(groups, "component_id") == {n: n - n % copies for n in range(pages)}
+    assert 0 < work[1] <= min(2.3 * work[0], 200 * 3_000)
+
+
+def test_crowded_nodes_alone_lose_no_link_and_leave_no_tables(spark, stored_tables):
+    texts = [f"{text_of(7, 40)} {edited(prose(n % 30, 3 + n % 30), 2, n)}" for n in range(200)]
+    forest = Forest(depth=1, neighbours=1, node_entries=1)
+    found = group_near_duplicates(documents(spark, texts), 2, forest=forest)
+    assert sorted(found.collect()) == all_pairs(texts, 2) and stored_tables() == 1
+
+
+def test_five_word_shingles_reach_full_recall_on_the_given_documents(spark, given):
+    pairs_sql = queries.NEAR_DUPLICATE_GROUPS_SQL
+    fives_sql = pairs_sql.replace("len(words), 2", "len(words) - 3, 2").replace("i + 1]", "i + 4]")
+    found = group_near_duplicates(read_table(spark, given, "documents"), 5)
+    assert_same_rows(found, run_sql(fives_sql, given))
 
 
 def test_a_row_repeated_very_often_is_compared_once(spark):
@@ -148,6 +193,7 @@ def test_a_crowd_of_near_copies_takes_a_linear_number_of_links(spark):
     members = spark.range(3_000).selectExpr(
         "id AS doc_id",
         "0L AS neighbourhood",
+        "false AS crowded",
         "41L AS n_shingles",
         "array_append(sequence(1L, 40L), -id) AS shingles",
     )
