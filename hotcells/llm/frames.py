@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.operators.columns import unused_name, with_costly
-from hotcells.operators.lookup import broadcast_if_small
+from hotcells.operators.lookup import look_up
 
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
@@ -48,9 +48,9 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``key``, or else nulls.
 
-    The findings are measured, so they should be stored. If they are few, no text is shuffled.
+    The findings are measured, so they should be stored. If they are few, no text is shuffled;
+    otherwise a key that many rows have is spread over tasks.
     """
     name = unused_name("key", docs)
     keyed = docs.withColumn(name, key).drop(*findings.drop("key").columns)
-    found = broadcast_if_small(findings.withColumnRenamed("key", name))
-    return keyed.join(found, name, "left").drop(name)
+    return look_up(keyed, findings.withColumnRenamed("key", name), [name], "left").drop(name)

@@ -156,19 +156,16 @@ class StoredModels:
         (other,) = word_terms.where("word IS NULL").collect()
         return cls(word_terms, stored(pair_terms), other.word_term)
 
-    def log_ratios(self, texts: DataFrame) -> DataFrame:
-        """One ``(key, log_ratio)`` for each distinct ``(key, words)`` that has a word."""
-        uses = texts.selectExpr(
-            "key",
-            """inline(transform(words, (word, place) -> struct(
-                get(words, place - 1) AS before, word AS word, place + 1 < size(words) AS goes_on
-            )))""",
-        )
-        known = look_up(look_up(uses, self.words, ["word"], "left"), self.pairs, PAIR, "left")
-        term = F.coalesce("word_term", F.lit(self.other_term)) + F.expr(
-            "coalesce(pair_term, 0) + IF(goes_on, coalesce(backoff_term, 0), 0)"
-        )
-        return known.groupBy("key").agg(F.avg(term).alias("log_ratio"))
+    def log_ratios(self, counted: DataFrame) -> DataFrame:
+        """``(key, log_ratio)`` from the ``uses`` of each ``(key, before, word)``.
+
+        The first word of a text has a null before it. Only the uses that are ``followed`` by
+        another word pay its backoff.
+        """
+        known = look_up(look_up(counted, self.words, ["word"], "left"), self.pairs, PAIR, "left")
+        per_use = F.coalesce("word_term", F.lit(self.other_term)) + F.expr("nvl(pair_term, 0)")
+        term = F.col("uses") * per_use + F.expr("followed * nvl(backoff_term, 0)")
+        return known.groupBy("key").agg((F.sum(term) / F.sum("uses")).alias("log_ratio"))
 
 
 def _each(formula: str) -> list[Column]:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.llm.frames import whole_text, with_findings
+from hotcells.llm.hash_buckets import Level, gather, levels_for
 from hotcells.llm.kneser_ney import PAIR, ClassModels, StoredModels, Vocabulary
 from hotcells.llm.near_duplicates import later_near_copies
-from hotcells.llm.repeat_routes import FREE_SHUFFLE_FILES
 from hotcells.llm.tasks import column_function, map_slices, per_worker
-from hotcells.llm.words import Ragged, Words, offsets_of, places_within, windows
+from hotcells.llm.words import Ragged, Words, cut_bytes, joined_bytes, places_within, windows
 from hotcells.operators.batches import as_matrix
 from hotcells.operators.lookup import broadcast_if_small, is_small
-from hotcells.runtime import session_settings, stored
+from hotcells.runtime import interim_tables, stored
 
 LETTERS_AND_DIGITS = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 WIDE_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN]"
@@ -28,42 +29,68 @@ WIDE_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN]"
 USES = ("ordinary_uses", "toxic_uses")
 MEASURES = (*USES, "ordinary_texts", "toxic_texts")
 
+# A training text as the hashes of its words, with the numbers of its different words and pairs.
+EXAMPLES = "toxic boolean, words array<long>, different array<long>"
+
 # Counts are summed in buckets of hashes, each of which gets about so many of them at most.
-COUNTS_PER_BUCKET, FEWEST_BUCKETS = 2**18, 256
+COUNTS_PER_BUCKET = 2**18
 
-# A labelled text is a near copy if it has this Jaccard similarity with an earlier one of its class.
-COPY_SHINGLE_WORDS, COPY_SIMILARITY = 5, 0.8
+# From a column of texts, or of hashes, to the hashes of their words.
+Splitter = Callable[[pa.Array], Ragged]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The class models, and the logistic curve that turns their log ratio into a probability."""
+    """The class models, and the logistic curve that turns their log ratio into a probability.
+
+    They were learnt from ``n_examples`` labelled rows; ``n_copies`` more were left out as copies.
+    """
 
     models: ClassModels | StoredModels
     slope: float
     intercept: float
+    n_examples: int
+    n_copies: int
+
+
+class Tallies(NamedTuple):
+    """Different runs of words, one per row in the order of their hashes, with their measures."""
+
+    hashes: np.ndarray
+    runs: np.ndarray
+    measures: np.ndarray
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, min_evidence: float = 12.0) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    min_evidence: float = 12.0,
+    copy_similarity: float | None = 0.8,
+    copy_shingle_words: int = 5,
+) -> ToxicityModel:
     """Learn from the texts of the documents for which ``labels`` has ``toxic`` as 0 or 1.
 
-    All of them are counted on Spark, except that copies and near copies within a class count once:
-    otherwise one much-copied text would make its every word look toxic. Null labels are ignored,
-    and of conflicting ones the toxic holds. Without any labels every score is one third.
+    All of them are counted on Spark, except for those that reach ``copy_similarity`` with an
+    earlier text of their class, on shingles of ``copy_shingle_words`` words: otherwise one
+    much-copied text would make its every word look toxic. ``None`` keeps the copies. Null labels
+    are ignored, and of conflicting ones the toxic holds. Without labels every score is one third.
 
     Every word and every two consecutive words are counted. An expression is telling, and keeps its
     counts per class, if the G statistic of its texts in the two classes reaches ``min_evidence``.
     All others go to the shared backoff. Models too large for a broadcast stay on Spark as tables.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    known = broadcast_if_small(stored(verdicts.where("toxic IS NOT NULL")))
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    with session_settings(docs.sparkSession, FREE_SHUFFLE_FILES):
-        examples = _without_copies(texts.join(known, "doc_id"))
+    with interim_tables(docs.sparkSession) as keep:
+        known = broadcast_if_small(stored(verdicts.where("toxic IS NOT NULL")))
+        labelled = docs.select("doc_id", whole_text().alias("text")).join(known, "doc_id")
+        examples = _examples(labelled, copy_similarity, copy_shingle_words)
         words = stored(_class_counts(examples, ["word"], min_evidence))
         pairs = stored(_class_counts(examples, PAIR, min_evidence).where("is_telling"))
-    models = _estimate(words, pairs)
-    return ToxicityModel(models, *_calibrate(examples, models))
+        models = _estimate(words, pairs)
+        if isinstance(models, StoredModels):
+            models = replace(models, words=keep(models.words), pairs=keep(models.pairs))
+        count = examples.count()
+        return ToxicityModel(models, *_calibrate(examples, models), count, labelled.count() - count)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -73,7 +100,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     models are too large for a broadcast.
     """
     logit = model.slope * F.col("log_ratio") + model.intercept
-    return _with_log_ratio(docs, model.models).withColumn("score", 1 / (1 + F.exp(-logit)))
+    rated = _with_log_ratio(docs, model.models, whole_text(), _word_hashes)
+    return rated.withColumn("score", 1 / (1 + F.exp(-logit)))
 
 
 def _word_hashes(texts: pa.Array) -> Ragged:
@@ -82,30 +110,69 @@ def _word_hashes(texts: pa.Array) -> Ragged:
     return Words(plain, LETTERS_AND_DIGITS).hashes()
 
 
-def _with_log_ratio(docs: DataFrame, models: ClassModels | StoredModels) -> DataFrame:
+def _stored_hashes(lists: pa.ListArray) -> Ragged:
+    words = Ragged.from_arrow(lists)
+    return Ragged(words.values.view(np.uint64), words.offsets)
+
+
+def _with_log_ratio(
+    rows: DataFrame, models: ClassModels | StoredModels, source: Column, split: Splitter
+) -> DataFrame:
     if isinstance(models, StoredModels):
-        return _with_joined_log_ratio(docs, models)
-    shipped = per_worker(docs.sparkSession, lambda: models)
+        return _with_joined_log_ratio(rows, models, source, split)
+    shipped = per_worker(rows.sparkSession, lambda: models)
 
     def compare(texts: pa.Array) -> pa.Array:
-        return pa.array(shipped().log_ratios(_word_hashes(texts)))
+        return pa.array(shipped().log_ratios(split(texts)))
+
+    return rows.withColumn("log_ratio", column_function(compare, "double")(source))
+
+
+def _with_joined_log_ratio(
+    rows: DataFrame, models: StoredModels, source: Column, split: Splitter
+) -> DataFrame:
+    """Each different text is scored once, and each of its different pairs is looked up once."""
+
+    def count_pairs(texts: pa.RecordBatch) -> pa.RecordBatch:
+        words = split(texts["source"])
+        hashes, places = words.values.view(np.int64), places_within(words.lengths)
+        uses = {
+            "key": texts["key"].take(words.owners),
+            "before": pa.array(np.roll(hashes, 1), mask=places == 0),
+            "word": hashes,
+            "followed": (places + 1 < words.lengths[words.owners]).astype(np.int64),
+        }
+        by_pair = pa.table(uses).group_by(["key", *PAIR], use_threads=False)
+        counted = by_pair.aggregate([("followed", "count"), ("followed", "sum")])
+        columns = [column.combine_chunks() for column in counted.columns]
+        return pa.record_batch(columns, names=fields)
+
+    fields = ["key", *PAIR, "uses", "followed"]
+    schema = ", ".join(f"{name} long" for name in fields)
+    different = rows.select(source.alias("source")).distinct()
+    with interim_tables(rows.sparkSession) as keep:
+        keyed = different.withColumn("key", F.xxhash64("source"))
+        ratios = keep(models.log_ratios(stored(map_slices(keyed, count_pairs, schema))))
+    rated = with_findings(rows, F.xxhash64(source), ratios)
+    return rated.withColumn("log_ratio", F.coalesce("log_ratio", F.lit(0.0)))
 
-    log_ratio = column_function(compare, "double")
-    return docs.withColumn("log_ratio", log_ratio(whole_text()))
 
+def _examples(labelled: DataFrame, copy_similarity: float | None, shingle_words: int) -> DataFrame:
+    """The stored training rows. This is the only time that their texts are split into words."""
 
-def _with_joined_log_ratio(docs: DataFrame, models: StoredModels) -> DataFrame:
-    def split(texts: pa.Array) -> pa.ListArray:
-        words = _word_hashes(texts)
-        return Ragged(words.values.view(np.int64), words.offsets).to_arrow()
+    def split(rows: pa.RecordBatch) -> pa.RecordBatch:
+        words = _word_hashes(rows["text"])
+        counts = np.column_stack([windows(words, width).distinct().lengths for width in (1, 2)])
+        hashes = Ragged(words.values.view(np.int64), words.offsets).to_arrow()
+        return pa.record_batch({"toxic": rows["toxic"], "words": hashes, "different": list(counts)})
 
-    hashes, key = column_function(split, "array<long>"), F.xxhash64(whole_text())
-    texts = stored(docs.select(key.alias("key"), hashes(whole_text()).alias("words")))
-    rated = with_findings(docs, key, stored(models.log_ratios(texts)))
-    return rated.withColumn("log_ratio", F.coalesce("log_ratio", F.lit(0.0)))
+    with interim_tables(labelled.sparkSession) as keep:
+        if copy_similarity is not None:
+            labelled = _without_copies(labelled, copy_similarity, shingle_words)
+        return keep(map_slices(labelled.select("text", "toxic"), split, EXAMPLES))
 
 
-def _without_copies(labelled: DataFrame) -> DataFrame:
+def _without_copies(labelled: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
     """The words of the texts that are no near copies. Texts without words equal each other."""
 
     def only_words(texts: pa.Array) -> pa.Array:
@@ -118,7 +185,7 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
             "doc_id AS place", "monotonically_increasing_id() AS doc_id", "toxic AS kind", "text"
         )
     )
-    copies = stored(later_near_copies(numbered, COPY_SHINGLE_WORDS, COPY_SIMILARITY))
+    copies = later_near_copies(numbered, shingle_words, similarity)
     originals = numbered.join(broadcast_if_small(copies), "doc_id", "left_anti")
     return originals.selectExpr("text", "kind AS toxic")
 
@@ -129,43 +196,43 @@ def _class_counts(examples: DataFrame, keys: Sequence[str], min_evidence: float)
     A slice of texts sends each of its distinct runs once, in one row per bucket. The counts are
     mostly 0 or 1, so they travel compressed.
     """
+    width = len(keys)
+    totals = dict(examples.groupBy("toxic").agg(F.sum(F.col("different")[width - 1])).collect())
+    levels = levels_for(sum(totals.values()) / COUNTS_PER_BUCKET)
 
-    def measure(rows: pa.RecordBatch) -> pa.RecordBatch:
-        runs = windows(_word_hashes(rows["text"]), len(keys))
-        return pa.record_batch({"toxic": rows["toxic"], "runs": runs.distinct().lengths})
-
-    sizes = map_slices(examples, measure, "toxic boolean, runs long")
-    totals = dict(sizes.groupBy("toxic").sum("runs").collect())
-    buckets = max(FEWEST_BUCKETS, sum(totals.values()) // COUNTS_PER_BUCKET)
-
-    def count(rows: pa.RecordBatch) -> pa.RecordBatch:
-        words, is_toxic = _word_hashes(rows["text"]), rows["toxic"].to_numpy(zero_copy_only=False)
-        runs = windows(words, len(keys))
+    def count(rows: pa.RecordBatch) -> Tallies:
+        words, is_toxic = _stored_hashes(rows["words"]), rows["toxic"].to_numpy(False)
+        runs = windows(words, width)
         starts = np.repeat(words.offsets[:-1], runs.lengths) + places_within(runs.lengths)
         hashes, firsts, numbers = np.unique(runs.values, return_index=True, return_inverse=True)
-        signed, found = words.values.view(np.int64), Ragged(numbers, runs.offsets)
+        found = Ragged(numbers, runs.offsets)
         slots = (2 * items.values + is_toxic[items.owners] for items in (found, found.distinct()))
         by_class = [np.bincount(slot, minlength=2 * len(hashes)).reshape(-1, 2) for slot in slots]
-        filled, lengths = np.unique((hashes >> 32) * buckets >> 32, return_counts=True)
-        tallies = Ragged(np.hstack(by_class).astype(np.int32), offsets_of(lengths))
-        columns = {"bucket": filled.astype(np.int64)}
-        for step, key in enumerate(keys):
-            columns[key] = Ragged(signed[starts[firsts] + step], tallies.offsets).to_arrow()
-        packed = [zlib.compress(part.tobytes(), 1) for part in tallies.sequences()]
-        return pa.record_batch(columns | {"tallies": pa.array(packed, pa.binary())})
-
-    def add_up(bucket: pa.Table) -> pa.Table:
-        unpacked = b"".join(map(zlib.decompress, bucket["tallies"].to_pylist()))
-        tallies = np.frombuffer(unpacked, np.int32).reshape(-1, len(MEASURES))
-        runs = [pc.list_flatten(bucket[key]) for key in keys]
-        counts = pa.table([*runs, *tallies.T], names=[*keys, *MEASURES])
-        sums = [(name, "sum") for name in MEASURES]
-        summed = counts.group_by(list(keys), use_threads=False).aggregate(sums)
-        return summed.rename_columns({f"{name}_sum": name for name in MEASURES})
-
-    fields = ", ".join(f"{key} array<long>" for key in keys)
-    parcels = map_slices(examples, count, f"bucket long, {fields}, tallies binary")
-    schema = ", ".join(f"{name} long" for name in (*keys, *MEASURES))
+        spelled = words.values[starts[firsts, None] + np.arange(width)]
+        return Tallies(hashes, spelled, np.hstack(by_class))
+
+    def pack(tallies: Tallies, level: Level) -> pa.RecordBatch:
+        address, cuts = level.address(tallies.hashes)
+        packed = [zlib.compress(part, 1) for part in Ragged(tallies.measures, cuts).sequences()]
+        runs = cut_bytes(tallies.runs.tobytes(), cuts * 8 * width)
+        return pa.record_batch(address | {"runs": runs, "measures": pa.array(packed, pa.binary())})
+
+    def add_up(parcels: pa.Table, _: Level) -> Tallies:
+        runs = np.frombuffer(joined_bytes(parcels["runs"].combine_chunks())[0], np.uint64)
+        unpacked = b"".join(map(zlib.decompress, parcels["measures"].to_pylist()))
+        measures = np.frombuffer(unpacked, np.int64).reshape(-1, len(MEASURES))
+        hashes = windows(Ragged(runs, np.arange(len(measures) + 1) * width), width).values
+        order = np.argsort(hashes)
+        starts = np.flatnonzero(np.append(True, np.diff(hashes[order])))
+        firsts, sums = order[starts], np.add.reduceat(measures[order], starts)
+        return Tallies(hashes[firsts], runs.reshape(-1, width)[firsts], sums)
+
+    def finish(bucket: pa.Table) -> pa.Table:
+        _, runs, measures = add_up(bucket, levels[-1])
+        return pa.table([*runs.view(np.int64).T, *measures.T], names=[*keys, *MEASURES])
+
+    buckets = gather(examples, levels, count, pack, add_up, "runs binary, measures binary")
+    counts = buckets.applyInArrow(finish, ", ".join(f"{name} long" for name in (*keys, *MEASURES)))
 
     def surprise(texts: str, toxic: bool) -> Column:
         share = (totals.get(toxic, 0) + 1) / (sum(totals.values()) + 2)
@@ -173,7 +240,6 @@ def _class_counts(examples: DataFrame, keys: Sequence[str], min_evidence: float)
         return F.when(F.col(texts) > 0, F.col(texts) * F.ln(F.col(texts) / expected)).otherwise(0)
 
     evidence = 2 * (surprise("ordinary_texts", False) + surprise("toxic_texts", True))
-    counts = parcels.groupBy("bucket").applyInArrow(add_up, schema)
     return counts.select(*keys, *USES, (evidence >= min_evidence).alias("is_telling"))
 
 
@@ -204,8 +270,8 @@ def _calibrate(examples: DataFrame, models: ClassModels | StoredModels) -> tuple
     A log ratio cannot pass twice the logarithm of the number of words, which bounds the histogram.
     One ordinary text without words is added to it.
     """
-    rated = _with_log_ratio(examples, models).selectExpr("round(log_ratio, 3) AS ratio", "toxic")
-    histogram = rated.groupBy("ratio", "toxic").count().collect()
+    rated = _with_log_ratio(examples, models, F.col("words"), _stored_hashes)
+    histogram = rated.groupBy(F.round("log_ratio", 3), "toxic").count().collect()
     ratios, is_toxic, texts = np.array([(0, False, 1), *sorted(histogram)], float).T
     toxic, ordinary = texts @ is_toxic, texts @ (1 - is_toxic)
     targets = np.where(is_toxic, (toxic + 1) / (toxic + 2), 1 / (ordinary + 2))

@@ -1,16 +1,21 @@
-"""The class models: that they are distributions, and how they do on held-out labels."""
+"""The class models: against plain dictionaries, and on held-out labels."""
 
 from __future__ import annotations
 
+import math
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import regex
 
-from hotcells.llm import queries, toxicity
-from hotcells.llm.kneser_ney import PAIR, StoredModels
-from hotcells.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from hotcells.runtime import stored
+from hotcells.llm import hash_buckets, queries, toxicity
+from hotcells.llm.kneser_ney import StoredModels
+from hotcells.llm.toxicity import fit_toxicity, score_toxicity
+from hotcells.operators import lookup
+from hotcells.runtime import session_settings
 from hotcells.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import (
@@ -19,6 +24,7 @@ from tests.llm.corpus import (
     documents,
     given_rows,
     prose,
+    runs_of,
     text_of,
     with_clashes,
     with_ids,
@@ -28,9 +34,60 @@ from tests.samples import frame
 LABELS = "doc_id long, toxic int"
 
 
-def fit(spark, examples):
+def fit(spark, examples, **options):
     texts, labels = zip(*examples)
-    return fit_toxicity(documents(spark, texts), frame(spark, enumerate(labels), LABELS))
+    return fit_toxicity(documents(spark, texts), frame(spark, enumerate(labels), LABELS), **options)
+
+
+def lower_words(text):
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+
+
+def uses_and_telling(examples, width):
+    """Per class the uses of all runs of words, and the runs whose G statistic reaches 12."""
+    uses, texts = (Counter(), Counter()), (Counter(), Counter())
+    for text, label in examples:
+        uses[label].update(runs := runs_of(lower_words(text), width))
+        texts[label].update(set(runs))
+    shares = [(own.total() + 1) / (texts[0].total() + texts[1].total() + 2) for own in texts]
+
+    def evidence(run):
+        seen = [own[run] for own in texts]
+        return 2 * sum(n * math.log(n / (sum(seen) * share)) for n, share in zip(seen, shares) if n)
+
+    return uses, {run for run in uses[0] + uses[1] if evidence(run) >= 12}
+
+
+def plain_log_ratios(examples, texts):
+    """Interpolated Kneser-Ney with a discount of 0.75, by dictionaries. None is any other word."""
+    (single_uses, singles), (pair_uses, pairs) = (uses_and_telling(examples, n) for n in (1, 2))
+    listed = {word for run in singles | pairs for word in run}
+    uses, continuations, own = [Counter(), Counter()], [], []
+    for label in (0, 1):
+        for (word,), count in single_uses[label].items():
+            uses[label][word if word in listed else None] += count
+        continuations.append(Counter(uses[label]))
+        for pair in pairs:
+            continuations[label][pair[1]] -= max(pair_uses[label][pair] - 1, 0)
+        own.append(Counter({word: max(continuations[label][word] - 0.75, 0) for word, in singles}))
+    rests = {w: [c[w] - o[w] for c, o in zip(continuations, own)] for w in [*listed, None]}
+    shared = {word: sum(rest) + 1 for word, rest in rests.items()}
+
+    def probability(label, before, word):
+        total = continuations[label].total()
+        backoff = (1 - own[label].total() / total) * shared[word] / sum(shared.values())
+        seen = {b: n for (a, b), n in pair_uses[label].items() if a == before and (a, b) in pairs}
+        kept = {after: (n - 0.75) / uses[label][before] for after, n in seen.items()}
+        return kept.get(word, 0) + (1 - sum(kept.values())) * (own[label][word] / total + backoff)
+
+    def log_ratio(text):
+        words = [word if word in listed else None for word in lower_words(text)]
+        steps = Counter(pairwise([None, *words])).items()
+        total = sum(n * math.log(probability(1, *s) / probability(0, *s)) for s, n in steps)
+        return total / max(len(words), 1)
+
+    assert singles and pairs
+    return dict(enumerate(map(log_ratio, texts)))
 
 
 def scores(spark, model, texts):
@@ -77,21 +134,30 @@ def test_a_phrase_tells_though_its_words_are_neutral_and_rarer_than_thousands(sp
     assert ratios[0] > 1 and abs(ratios[1]) < 0.1
 
 
-def test_models_too_large_for_a_broadcast_give_the_same_scores(spark, monkeypatch):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_log_ratios_equal_a_plain_model_whether_broadcast_or_joined(spark, monkeypatch, is_large):
+    if is_large:
+        monkeypatch.setattr(toxicity, "is_small", lambda _: False)
+        monkeypatch.setattr(lookup, "is_small", lambda *_: False)
+        monkeypatch.setattr(hash_buckets, "FAN_OUT_BITS", 5)
     # Made-up insults, as above.
-    rows = [(f"get {text_of(n, 30)} lost", False) for n in range(200)]
-    rows += [(f"blorp {text_of(n, 30)} get lost blorp", True) for n in range(200, 250)]
-    examples = frame(spark, rows, "text string, toxic boolean")
-    words = stored(toxicity._class_counts(examples, ["word"], 12))
-    pairs = stored(toxicity._class_counts(examples, PAIR, 12).where("is_telling"))
-    shipped = toxicity._estimate(words, pairs)
-    monkeypatch.setattr(toxicity, "is_small", lambda _: False)
-    joined = toxicity._estimate(words, pairs)
-    assert isinstance(joined, StoredModels) and len(shipped.pair_numbers)
-    texts = [*AWKWARD_TEXTS, rows[0][0], rows[-1][0], "get", "lost get", *["get lost blorp"] * 2]
-    docs = with_clashes(documents(spark, texts), "log_ratio", "word")
-    expected, found = (score_toxicity(docs, ToxicityModel(m, 1, 0)) for m in (shipped, joined))
-    assert by_id(found, "score") == pytest.approx(by_id(expected, "score"), abs=1e-9)
+    rows = [(f"get {text_of(n, 30)} lost{' blorp' * (n < 3)}", 0) for n in range(200)]
+    rows += [(f"blorp {text_of(n // 2, 30)}, get lost! Blorp blorp", 1) for n in range(400, 450)]
+    model = fit(spark, rows, copy_similarity=None)
+    assert isinstance(model.models, StoredModels) == is_large
+    assert (model.n_examples, model.n_copies) == (250, 0)
+    texts = [*AWKWARD_TEXTS, rows[0][0], rows[-1][0], "get", "lost get", *["get lost blorp"] * 999]
+    docs = with_clashes(documents(spark, texts), "log_ratio", "word", "source")
+    static = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, static):
+        scored = score_toxicity(docs, model).selectExpr("*", "spark_partition_id() task").collect()
+    found = {row.doc_id: row.log_ratio for row in scored}
+    assert found == pytest.approx(plain_log_ratios(rows, texts), abs=1e-9)
+    assert len({row.task for row in scored if row.text == texts[-1]}) >= 3
+
+
+def test_the_copies_that_were_left_out_are_counted(model):
+    assert (model.n_examples, model.n_copies) == (501, 299)
 
 
 def test_only_a_near_copy_of_one_earlier_text_of_its_class_is_left_out(spark):
@@ -102,7 +168,7 @@ def test_only_a_near_copy_of_one_earlier_text_of_its_class_is_left_out(spark):
     copies = [(bridge, True), (f"{first.upper()}!", True), (f"{first} more", False)]
     rows = [(number, *example) for number, example in enumerate(kept + copies)]
     labelled = frame(spark, rows[::-1], "doc_id long, text string, toxic boolean")
-    assert sorted(toxicity._without_copies(labelled).collect()) == sorted(kept)
+    assert sorted(toxicity._without_copies(labelled, 0.8, 5).collect()) == sorted(kept)
 
 
 def test_awkward_texts_repeated_rows_and_clashing_columns(spark, model):
@@ -113,10 +179,11 @@ def test_awkward_texts_repeated_rows_and_clashing_columns(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
-def test_without_usable_labels_nothing_is_toxic(spark):
+def test_without_usable_labels_nothing_is_toxic(spark, stored_tables):
     docs = with_clashes(documents(spark, ["a b", None]), "toxic", "example")
     model = fit_toxicity(docs, frame(spark, [(0, None), (None, 1), (7, 1)], LABELS))
     assert scores(spark, model, ["a b", ""]) == pytest.approx([1 / 3] * 2)
+    assert stored_tables() == 0
 
 
 def test_conflicting_labels_and_a_single_class(spark, either_join):
