@@ -6,7 +6,7 @@ here name, for each window that an earlier document has, one piece that has it.
 
 from __future__ import annotations
 
-import math
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -14,86 +14,87 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotcells.llm.tasks import map_slices
+from hotcells.llm.hash_buckets import Level, gather, levels_for
 from hotcells.llm.words import Ragged, Words, cut_bytes, joined_bytes, places_within, windows
-from hotcells.runtime import session_settings, stored
+from hotcells.runtime import stored
 
 ROUTE = ("doc_id", "piece", "source_id", "source_piece")
-PARCELS = "bucket long, fingerprints binary, docs binary, pieces binary, routes binary"
+PARCEL = "fingerprints binary, docs binary, pieces binary, routes binary"
 
-# A bucket takes the windows of this much text, and small inputs are spread over tasks as well.
+# A final bucket takes the windows of this much text.
 TEXT_BYTES_PER_BUCKET = 4 * 2**20
-FEWEST_BUCKETS = 256
 
-# The bucket stands for the upper bits of a window's hash, so only the lower bytes travel.
-FINGERPRINT_BYTES = 6
 
-# The parcels outweigh the text, so their disk space is freed as soon as the routes are stored.
-FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+class Holders(NamedTuple):
+    """Sorted window hashes with the first piece known to have each, and the routes found so far."""
+
+    hashes: np.ndarray
+    docs: np.ndarray
+    pieces: np.ndarray
+    routes: np.ndarray
 
 
 def find_routes(texts: DataFrame, window_words: int, piece_windows: int) -> DataFrame:
     """The stored ``(doc_id, piece, source_id, source_piece)`` for rows of ``(doc_id, text)``.
 
-    Piece ``p`` of a text is made of its windows from ``p * piece_windows`` on. Repeats within a
-    batch are settled there, so the most copied window leaves a batch once. The other windows travel
-    in packed parcels to buckets by hash. A hash collision can add a needless route, or send one
-    window in a million at petabyte scale along a wrong one; it cannot make a false match.
+    Piece ``p`` of a text is made of its windows from ``p * piece_windows`` on. Repeats are settled
+    wherever they meet, so the most copied window leaves each slice and each lane once.
+
+    Windows are told apart by 64 bits. Among ``n`` different ones, a window thus takes a wrong route
+    with a probability of ``n / 2 ** 64``. That cannot make a false match, and it loses a repeat
+    only if no other window of the piece leads to the same source.
     """
     ((text_bytes,),) = texts.agg(F.sum(F.octet_length("text"))).collect()
-    buckets = max(FEWEST_BUCKETS, math.ceil((text_bytes or 0) / TEXT_BYTES_PER_BUCKET))
-    parcels = map_slices(
-        texts, lambda rows: _parcels(rows, window_words, piece_windows, buckets), PARCELS
-    )
-    schema = ", ".join(f"{name} long" for name in ROUTE)
-    with session_settings(texts.sparkSession, FREE_SHUFFLE_FILES):
-        return stored(parcels.groupBy("bucket").applyInArrow(_bucket_routes, schema).distinct())
-
-
-def _parcels(
-    rows: pa.RecordBatch, window_words: int, piece_windows: int, buckets: int
-) -> pa.RecordBatch:
-    """A batch's distinct windows by bucket, each with a share of the routes within the batch."""
+    levels = levels_for((text_bytes or 0) / TEXT_BYTES_PER_BUCKET)
+
+    def read(rows: pa.RecordBatch) -> Holders:
+        return _windows_of(rows, window_words, piece_windows)
+
+    def finish(bucket: pa.Table) -> pa.Table:
+        return pa.table(list(_merged(bucket, levels[-1]).routes.T), names=ROUTE)
+
+    buckets = gather(texts, levels, read, _parcels, _merged, PARCEL)
+    return stored(buckets.applyInArrow(finish, ", ".join(f"{n} long" for n in ROUTE)).distinct())
+
+
+def _windows_of(rows: pa.RecordBatch, window_words: int, piece_windows: int) -> Holders:
     found = windows(Words(rows["text"]).hashes(), window_words)
     piece_counts = -(-found.lengths // piece_windows)
     numbers = places_within(piece_counts)
     starts = np.repeat(found.offsets[:-1], piece_counts) + numbers * piece_windows
     by_piece = Ragged(found.values, np.append(starts, len(found.values))).distinct()
     docs = np.repeat(rows["doc_id"].to_numpy(), piece_counts).repeat(by_piece.lengths)
-    pieces = numbers.astype(np.int32).repeat(by_piece.lengths)
-    firsts, routes = _first_holders(by_piece.values, docs, pieces)
+    return _first_holders(by_piece.values, docs, numbers.astype(np.int32).repeat(by_piece.lengths))
+
 
-    hashes = by_piece.values[firsts].astype("<u8")
-    bucket_of = (((hashes >> 32) * np.uint64(buckets)) >> 32).astype(np.int64)
-    cuts = np.flatnonzero(np.diff(bucket_of, prepend=-1, append=buckets))
-    fingerprints = hashes.view(np.uint8).reshape(-1, 8)[:, :FINGERPRINT_BYTES]
+def _parcels(holders: Holders, level: Level) -> pa.RecordBatch:
+    """The windows by bucket, less the bytes that it stands for, each with a share of the routes."""
+    hashes, docs, pieces, routes = holders
+    address, cuts = level.address(hashes)
+    fingerprints = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : 8 - level.bits // 8]
     route_cuts = cuts * len(routes) // max(len(hashes), 1)
-    return pa.record_batch(
-        {
-            "bucket": bucket_of[cuts[:-1]],
-            "fingerprints": cut_bytes(fingerprints.tobytes(), cuts * FINGERPRINT_BYTES),
-            "docs": cut_bytes(docs[firsts], cuts * docs.itemsize),
-            "pieces": cut_bytes(pieces[firsts], cuts * pieces.itemsize),
-            "routes": cut_bytes(routes.tobytes(), route_cuts * len(ROUTE) * routes.itemsize),
-        }
-    )
-
-
-def _bucket_routes(parcels: pa.Table) -> pa.Table:
+    contents = {
+        "fingerprints": cut_bytes(fingerprints.tobytes(), cuts * fingerprints.shape[1]),
+        "docs": cut_bytes(docs, cuts * docs.itemsize),
+        "pieces": cut_bytes(pieces, cuts * pieces.itemsize),
+        "routes": cut_bytes(routes.tobytes(), route_cuts * len(ROUTE) * routes.itemsize),
+    }
+    return pa.record_batch(address | contents)
+
+
+def _merged(parcels: pa.Table, level: Level) -> Holders:
     def unpacked(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(joined_bytes(parcels[name].combine_chunks())[0], kind)
 
-    short = unpacked("fingerprints", np.uint8).reshape(-1, FINGERPRINT_BYTES)
-    fingerprints = np.pad(short, ((0, 0), (0, 8 - FINGERPRINT_BYTES))).view("<u8").ravel()
-    docs, pieces = unpacked("docs", np.int64), unpacked("pieces", np.int32)
-    _, routes = _first_holders(fingerprints, docs, pieces)
+    short = unpacked("fingerprints", np.uint8).reshape(-1, 8 - level.bits // 8)
+    hashes = np.pad(short, ((0, 0), (0, level.bits // 8))).view("<u8").ravel()
+    hashes |= np.uint64(parcels["bucket"][0].as_py() << 64 - level.bits)
+    holders = _first_holders(hashes, unpacked("docs", np.int64), unpacked("pieces", np.int32))
     settled = unpacked("routes", np.int64).reshape(-1, len(ROUTE))
-    return pa.table(list(np.vstack([routes, settled]).T), names=ROUTE)
+    return holders._replace(routes=np.vstack([holders.routes, settled]))
 
 
-def _first_holders(
-    hashes: np.ndarray, docs: np.ndarray, pieces: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _first_holders(hashes: np.ndarray, docs: np.ndarray, pieces: np.ndarray) -> Holders:
     """The entries of each hash's least document, by hash, and routes there from later ones."""
     order = np.argsort(hashes)
     ordered, holders = hashes[order], docs[order]
@@ -103,4 +104,5 @@ def _first_holders(
     firsts = np.maximum.reduceat(np.where(is_later, -1, order), starts)
     later, sources = order[is_later], np.repeat(firsts, sizes)[is_later]
     routes = np.column_stack([docs[later], pieces[later], docs[sources], pieces[sources]])
-    return order[~is_later], pd.DataFrame(routes).drop_duplicates().to_numpy()
+    kept, routes = order[~is_later], pd.DataFrame(routes).drop_duplicates().to_numpy()
+    return Holders(hashes[kept], docs[kept], pieces[kept], routes)

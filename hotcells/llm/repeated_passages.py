@@ -1,9 +1,10 @@
 """Removing the passages that an earlier document has, by streaming texts through suffix automata.
 
 The reference text is made of those pieces of documents that later ones repeat. It is cut into
-shards of bounded size, each with one automaton. The shard of the most wanted pieces is broadcast,
-since any share of the corpus may need it. The other shards together grow with the corpus and
-cannot be; each is built in one task, and only the pieces routed to it are sent there.
+shards of bounded size, each with one automaton. The shards of the most wanted pieces are broadcast,
+one wave after another, since any share of the corpus may need them. The other shards together grow
+with the corpus and must not pass through one machine. Each is copied by shuffle to as many *lanes*
+as its readers fill, and built there.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +25,9 @@ from hotcells.llm.suffix_automaton import SuffixAutomaton
 from hotcells.llm.tasks import column_function, map_partitions, map_slices, per_worker
 from hotcells.llm.words import Words
 from hotcells.operators.columns import with_costly
-from hotcells.operators.lookup import broadcast_if_small
-from hotcells.runtime import stored
-
-BROADCAST_SHARD = -1
+from hotcells.operators.lookup import broadcast_if_small, look_up
+from hotcells.operators.ranking import top_k
+from hotcells.runtime import interim_tables, stored
 
 # So many consecutive pieces of a source share a shard, so that a shifted copy is sent there once.
 PIECES_KEPT_TOGETHER = 8
@@ -41,11 +42,15 @@ SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 class Sharding:
     """A piece has ``piece_windows`` windows and a shard about ``shard_pieces`` pieces.
 
-    With the defaults an automaton holds some 130,000 words and takes 60 MB.
+    With the defaults an automaton holds some 130,000 words and takes 60 MB. Up to ``waves`` shards
+    are broadcast, and a lane of any other streams about ``lane_pieces`` pieces at most. None of
+    these numbers changes the result.
     """
 
     piece_windows: int = 512
     shard_pieces: int = 256
+    waves: int = 4
+    lane_pieces: int = 2048
 
 
 def remove_repeated_passages(
@@ -61,32 +66,48 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("min_words must be positive")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna()
-    routes = find_routes(texts, min_words, sharding.piece_windows)
-    pieces = stored(_pieces(texts, _roles(routes, sharding), min_words, sharding.piece_windows))
-    placed = pieces.selectExpr("key", "first_word", "words", "inline(roles)")
-
-    matches = _match_broadcast(placed.where(F.col("shard") == BROADCAST_SHARD), min_words).union(
-        _match_in_shards(placed.where(F.col("shard") != BROADCAST_SHARD), min_words)
-    )
-    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_spans")
-    marked = with_findings(docs, row_key(), stored(matches.groupBy("key").agg(spans)))
+    with interim_tables(docs.sparkSession) as keep:
+        routes = find_routes(texts, min_words, sharding.piece_windows)
+        pieces = stored(_pieces(texts, _roles(routes, sharding), min_words, sharding.piece_windows))
+        placed = pieces.selectExpr("key", "first_word", "words", "inline(roles)")
+        wanted = stored(placed.where("shard < 0"))
+        waves = [
+            stored(_match_broadcast(wanted.where(F.col("shard") == shard), min_words))
+            for (shard,) in wanted.select("shard").distinct().collect()
+        ]
+        others = _match_in_shards(placed.where("shard >= 0"), min_words)
+        spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_spans")
+        findings = keep(reduce(DataFrame.unionByName, waves, others).groupBy("key").agg(spans))
+    marked = with_findings(docs, row_key(), findings)
     cut = column_function(_cut_out, REMOVAL)
     return with_fields(marked, cut(F.struct(whole_text().alias("text"), "removed_spans")))
 
 
 def _roles(routes: DataFrame, sharding: Sharding) -> DataFrame:
-    """Per document, its ``pieces`` with the shards that each is part of or ``streamed`` through."""
-    source = ["source_id", "source_piece"]
+    """Per document, its ``pieces`` with the shards that each is part of or ``streamed`` through.
+
+    Broadcast shards have negative numbers, and each lane of another shard a number of its own.
+    """
+    source, size = ["source_id", "source_piece"], sharding.shard_pieces
     demand = stored(routes.groupBy(*source).count())
-    most_wanted = demand.orderBy(F.desc("count"), *source).limit(sharding.shard_pieces)
-    shards = max(1, math.ceil(demand.count() / sharding.shard_pieces))
+    shards = max(1, math.ceil(demand.count() / size))
+    most_wanted = top_k(demand, [F.desc("count"), *source], min(sharding.waves, shards) * size)
+    ranks = F.broadcast(stored(most_wanted.drop("count")))
     by_hash = f"pmod(xxhash64(source_id, source_piece div {PIECES_KEPT_TOGETHER}), {shards})"
+
+    def with_shard(rows: DataFrame) -> DataFrame:
+        shard = F.expr(f"coalesce(-1 - rank div {size}, {by_hash})")
+        return rows.join(ranks, source, "left").withColumn("shard", shard)
+
+    lanes = F.ceil(F.sum("count") / sharding.lane_pieces).alias("lanes")
+    busy = stored(with_shard(demand).groupBy("shard").agg(lanes).where("shard >= 0 AND lanes > 1"))
+    lane = "pmod(xxhash64(doc_id, piece), coalesce(lanes, 1))"
     both_ends = """inline(array(
         struct(doc_id, piece, true AS streamed),
         struct(source_id AS doc_id, source_piece AS piece, false AS streamed)))"""
     return stored(
-        routes.join(F.broadcast(most_wanted), source, "left")
-        .selectExpr(f"IF(count IS NULL, {by_hash}, {BROADCAST_SHARD}) AS shard", both_ends)
+        look_up(with_shard(routes), busy, ["shard"], "left")
+        .selectExpr(f"shard + {shards}L * {lane} AS shard", both_ends)
         .groupBy("doc_id", "piece")
         .agg(F.collect_set(F.struct("shard", "streamed")).alias("roles"))
         .groupBy("doc_id")

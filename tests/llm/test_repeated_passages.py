@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given as for_all
 from hypothesis import settings
 from hypothesis import strategies as st
 
-from hotcells.llm import queries
+from hotcells.llm import hash_buckets, queries, repeat_routes, repeated_passages
 from hotcells.llm.repeat_routes import find_routes
 from hotcells.llm.repeated_passages import Sharding, remove_repeated_passages
 from hotcells.llm.suffix_automaton import SuffixAutomaton
@@ -71,6 +72,40 @@ def test_many_small_shards_and_pieces(spark, many_partitions, either_join, width
     assert_exact(spark, texts, width, Sharding(piece_windows=7, shard_pieces=5))
 
 
+@pytest.mark.parametrize("waves", [0, 1_000])
+def test_broadcasting_no_shard_or_all_of_them_changes_nothing(spark, stored_tables, waves):
+    texts = [" ".join(prose(seed, 30, vocabulary=3)) for seed in range(40)]
+    assert_exact(spark, texts, 6, Sharding(10, shard_pieces=20, waves=waves, lane_pieces=9))
+    assert stored_tables() == 1
+
+
+def test_fingerprints_meet_through_several_levels_of_buckets(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(hash_buckets, "FAN_OUT_BITS", 3)
+    assert [level.lanes for level in hash_buckets.levels_for(1)] == [64, 8, 1]
+    assert_exact(spark, [" ".join(prose(seed, 60, vocabulary=4)) for seed in range(100)], 6)
+
+
+def test_a_slice_writes_few_parcels_even_with_the_buckets_of_100_terabytes():
+    levels = hash_buckets.levels_for(100e12 / repeat_routes.TEXT_BYTES_PER_BUCKET)
+    rows = pa.record_batch({"doc_id": range(200), "text": [text_of(n, 1_012) for n in range(200)]})
+    holders = repeat_routes._windows_of(rows, 13, 512)
+    assert len(holders.hashes) == 200_000 and 2 ** levels[-1].bits * 4 * 2**20 >= 100e12
+    for level in levels:
+        parcels = pa.table(repeat_routes._parcels(holders, level))
+        assert len(parcels) <= 1024 and 2**level.bits * level.lanes == 2 ** levels[-1].bits
+        first = repeat_routes._merged(parcels[:1], level)
+        assert (first.hashes == holders.hashes[: len(first.hashes)]).all()
+        holders = first
+
+
+def test_the_readers_of_a_common_passage_are_spread_over_lanes(spark):
+    texts = documents(spark, [f"{text_of(0, 20)} end{n}" for n in range(2_000)])
+    routes = find_routes(texts.select("doc_id", "text"), 13, 512)
+    roles = repeated_passages._roles(routes, Sharding(waves=0, lane_pieces=100))
+    lanes = roles.selectExpr("inline(pieces)").selectExpr("inline(roles)").groupBy("shard").count()
+    assert lanes.count() == 20 and lanes.where("count > 150").isEmpty()
+
+
 def test_a_passage_goes_from_every_piece_that_has_it(spark):
     passage = text_of(0, 13)
     assert_exact(spark, [passage, f"{passage} {text_of(1, 2_000)} {passage}", None], 13)
