@@ -6,7 +6,7 @@ import re
 import sys
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 # Cyrillic and Greek letters and some punctuation, each with the ASCII character that it resembles.
@@ -29,9 +29,15 @@ DIGIT_WORDS = (
 # The French article, which is a digit only beside another digit's name.
 ARTICLE = "un"
 
-_OPEN, _CLOSE = r" ?[\[({<] ?", r" ?[\])}>] ?"
-_DISGUISED_AT = rf"(?:{_OPEN}(?:at|arroba|arobase|@){_CLOSE}| (?:arroba|arobase) )"
-_DISGUISED_DOT = rf"(?:{_OPEN}(?:dot|punkt|punto|point|\.){_CLOSE}| (?:dot|punkt|punto) )"
+DIGIT_NAMES = frozenset(name for language in DIGIT_WORDS for name in language)
+
+# Signs in brackets, and the names of signs that need no brackets.
+_BRACKETED = r"[\[({{<]\s*(?:{})\s*[\])}}>]"
+_AT_IN_BRACKETS, _AT_NAMES = _BRACKETED.format("at|arroba|arobase|@"), "(?:arroba|arobase)"
+_DOT_IN_BRACKETS, _DOT_NAMES = _BRACKETED.format(r"dot|punkt|punto|point|\."), "(?:dot|punkt|punto)"
+
+# A whole run of white space. It is tried from its start only, which keeps a scan linear.
+_GAP = r"(?<!\s)\s++"
 
 Span = tuple[int, int]
 
@@ -84,6 +90,18 @@ class Transducer:
         return Rewriting(self.pattern.sub(rewrite, text), written, replaced)
 
 
+def source_span(rewritings: Sequence[Rewriting], span: Span) -> Span:
+    """Map a span of the last of several successive rewritings back to the input of the first."""
+    for rewriting in reversed(rewritings):
+        span = rewriting.source_span(span)
+    return span
+
+
+def spells_digits(word: str) -> bool:
+    """Whether a word, punctuation aside, is the name of a digit or several with hyphens."""
+    return DIGIT_NAMES.issuperset(word.strip(",.()-").lower().split("-"))
+
+
 def standard_transducers() -> list[Transducer]:
     """The cascade, in the order in which it is applied."""
     return [homoglyphs(), spelled_digits(), spelled_signs()]
@@ -110,7 +128,7 @@ def homoglyphs() -> Transducer:
 
 def spelled_digits() -> Transducer:
     """The ``DIGIT_WORDS`` become digits, and a row of them becomes one number."""
-    names = sorted({name for language in DIGIT_WORDS for name in language})
+    names = sorted(DIGIT_NAMES)
     start, end, gaps = "(?<![a-zà-öø-ÿ])", "(?![a-zà-öø-ÿ])", (" ", ", ", "-")
     leads_on = f"(?:{'|'.join(gaps)})(?=(?:{'|'.join(names)}){end})"
     follows_none = "".join(f"(?<!{start}{name}{gap})" for name in names for gap in gaps)
@@ -131,15 +149,13 @@ def spelled_signs() -> Transducer:
     of a domain that has a disguised dot and does not start with an article.
     """
     signs = {"at": "@", "dot": ".", "plus": "+"}
-    bare_at = rf" at (?!(?:the|a|this|that) )(?=[a-z0-9.-]++{_DISGUISED_DOT})"
-    spaced_at = rf" @ (?=[a-z][a-z0-9-]*+(?:\.[a-z]|{_DISGUISED_DOT}))"
-    pattern = (
-        rf"(?P<at>{_DISGUISED_AT}|{bare_at}|{spaced_at})"
-        rf"|(?P<dot>{_DISGUISED_DOT})"
-        r"|(?P<plus>\bplus (?=[0-9]))"
-    )
+    at = rf"(?:(?:{_GAP})?{_AT_IN_BRACKETS}\s*|{_GAP}{_AT_NAMES}\s+)"
+    dot = rf"(?:(?:{_GAP})?{_DOT_IN_BRACKETS}\s*|{_GAP}{_DOT_NAMES}\s+)"
+    bare_at = rf"{_GAP}at\s++(?!(?:the|a|this|that)\s)(?=[a-z0-9.-]++{dot})"
+    spaced_at = rf"{_GAP}@\s++(?=[a-z][a-z0-9-]*+(?:\.[a-z]|{dot}))"
+    pattern = rf"(?P<at>{at}|{bare_at}|{spaced_at})|(?P<dot>{dot})|(?P<plus>\bplus\s++(?=[0-9]))"
     return Transducer(
-        rf"(?i){_DISGUISED_AT}| @ |{_DISGUISED_DOT}|plus [0-9]",
+        rf"(?i){_AT_IN_BRACKETS}|{_DOT_IN_BRACKETS}|\s(?:@|{_AT_NAMES}|{_DOT_NAMES})\s|plus\s+\d",
         re.compile(pattern, re.IGNORECASE | re.ASCII),
         lambda match: signs[match.lastgroup],
     )

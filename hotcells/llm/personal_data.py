@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, product, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,14 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from hotcells.llm.deobfuscation import Rewriting, Transducer, standard_transducers
+from hotcells.llm.deobfuscation import (
+    Rewriting,
+    Span,
+    Transducer,
+    source_span,
+    spells_digits,
+    standard_transducers,
+)
 from hotcells.llm.frames import whole_text
 from hotcells.llm.tasks import column_function, per_worker
 
@@ -21,6 +29,9 @@ SPAN_FIELDS = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
 )
 
+# Up to so many number words next to a spelled number may belong to the sentence around it.
+STRAY_WORDS = 2
+
 
 class Finding(NamedTuple):
     kind: str
@@ -77,9 +88,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``personal_data``, a list of ``(kind, start, end, disguised)`` by start and then kind.
 
     Offsets count code points of the text as given, and the end is exclusive. The detectors run on
-    that text, and again after look-alike characters, spelled digits and disguised signs have been
-    normalised. What only the second run finds is mapped back and marked ``disguised``. Spans may
-    overlap. A null or empty text has none. Nothing is shuffled.
+    that text, and again after each step that normalises look-alike characters, spelled digits and
+    disguised signs. What only those readings show is mapped back and marked ``disguised``. Number
+    words beside an identifier that is complete without them are left out of it. A bare "at" counts
+    only before a disguised dot. Spans may overlap. A null or empty text has none. Nothing is
+    shuffled.
     """
     spark = docs.sparkSession
     cascade = per_worker(spark, standard_transducers)
@@ -105,38 +118,82 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def _findings(texts: pa.Array, cascade: Sequence[Transducer]) -> list[list[Finding]]:
-    found = _detect(texts)
-    steps = _normalise(texts, cascade)
-    normalised = pa.array([rewritings[-1].text for rewritings in steps.values()], pa.string())
-    for (row, rewritings), revealed in zip(steps.items(), _detect(normalised), strict=True):
-        plain = set(found[row])
-        for kind, start, end, _ in revealed:
-            for rewriting in reversed(rewritings):
-                start, end = rewriting.source_span((start, end))
-            if Finding(kind, start, end) not in plain:
-                found[row].append(Finding(kind, start, end, disguised=True))
-    return [sorted(spans, key=lambda f: (f.start, KINDS.index(f.kind), f.end)) for spans in found]
-
-
-def _normalise(texts: pa.Array, cascade: Sequence[Transducer]) -> dict[int, list[Rewriting]]:
-    """The rewritings, in order, of each row that the cascade changes."""
-    current, steps = texts.to_pylist(), {}
+    sources = texts.to_pylist()
+    found = [[] for _ in sources]
+    for row, kind, match in _matches(texts):
+        if DETECTORS[kind].valid(match[0]):
+            found[row].append(Finding(kind, *match.span()))
+    readings = _readings(texts, cascade)
+    for number, kind, match in _matches(pa.array([r[-1].text for _, r in readings], pa.string())):
+        row, rewritings = readings[number]
+        start, end = source_span(rewritings, match.span())
+        for first, last in _identifiers(kind, match[0], sources[row][start:end], cascade):
+            found[row].append(Finding(kind, start + first, start + last, disguised=True))
+    return [_in_order(findings) for findings in found]
+
+
+def _readings(texts: pa.Array, cascade: Sequence[Transducer]) -> list[tuple[int, list[Rewriting]]]:
+    """For each time that a transducer changes a row: the row, and its rewritings up to then."""
+    current, steps, readings = texts.to_pylist(), {}, []
     for transducer in cascade:
         for row in _triggered(pa.array(current) if steps else texts, transducer.trigger):
             rewriting = transducer.apply(current[row])
             if rewriting.written:
-                steps.setdefault(row, []).append(rewriting)
-                current[row] = rewriting.text
-    return steps
+                steps[row], current[row] = [*steps.get(row, []), rewriting], rewriting.text
+                readings.append((row, steps[row]))
+    return readings
 
 
-def _detect(texts: pa.Array) -> list[list[Finding]]:
-    found = [[] for _ in range(len(texts))]
+def _matches(texts: pa.Array) -> Iterator[tuple[int, str, regex.Match]]:
     for kind, detector in DETECTORS.items():
         for row in _triggered(texts, detector.trigger):
-            matches = detector.pattern.finditer(texts[row].as_py())
-            found[row] += [Finding(kind, *m.span()) for m in matches if detector.valid(m[0])]
-    return found
+            for match in detector.pattern.finditer(texts[row].as_py()):
+                yield row, kind, match
+
+
+def _identifiers(kind: str, match: str, source: str, cascade: Sequence[Transducer]) -> list[Span]:
+    """The spans of identifiers in the ``source`` characters behind a ``match`` in a reading.
+
+    The number words at both ends may belong to the sentence instead. They do if the rest is valid
+    without any of them; otherwise as few are left out as it takes.
+    """
+    detector, words = DETECTORS[kind], list(regex.finditer(r"\S+", source))
+    leading, trailing = (
+        len(list(takewhile(spells_digits, (word[0] for word in side))))
+        for side in (words, reversed(words))
+    )
+    if not leading and not trailing:
+        return [(0, len(source))] if detector.valid(match) else []
+
+    def without(before: int, after: int) -> list[Span]:
+        if before + after >= len(words):
+            return []
+        start = words[before].start()
+        text, rewritings = source[start : words[-1 - after].end()], []
+        for transducer in cascade:
+            rewritings.append(transducer.apply(text))
+            text = rewritings[-1].text
+        valid = (found for found in detector.pattern.finditer(text) if detector.valid(found[0]))
+        spans = (source_span(rewritings, found.span()) for found in valid)
+        return [(start + first, start + last) for first, last in spans]
+
+    if spans := without(leading, trailing):
+        return spans
+    choices = ({*range(min(count, STRAY_WORDS + 1)), count} for count in (leading, trailing))
+    for _, equally_few in groupby(sorted(product(*choices), key=sum), key=sum):
+        if spans := [span for left_out in equally_few for span in without(*left_out)]:
+            return spans
+    return []
+
+
+def _in_order(findings: list[Finding]) -> list[Finding]:
+    """By start and kind, without the disguised ones that lie inside another of their kind."""
+    kept, reached = [], {}
+    for finding in sorted(findings, key=lambda f: (f.start, -f.end, f.disguised)):
+        if not finding.disguised or finding.end > reached.get(finding.kind, 0):
+            kept.append(finding)
+        reached[finding.kind] = max(finding.end, reached.get(finding.kind, 0))
+    return sorted(kept, key=lambda f: (f.start, KINDS.index(f.kind), f.end))
 
 
 def _triggered(texts: pa.Array, trigger: str) -> list[int]:

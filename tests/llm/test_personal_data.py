@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given as for_all
@@ -12,7 +13,7 @@ from hypothesis import settings
 from hypothesis import strategies as st
 
 from hotcells.llm import queries
-from hotcells.llm.deobfuscation import standard_transducers
+from hotcells.llm.deobfuscation import DIGIT_WORDS, standard_transducers
 from hotcells.llm.personal_data import KINDS, find_personal_data, mask_personal_data
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, given_texts, with_clashes, with_ids
 
@@ -26,6 +27,8 @@ PATTERNS = {
 DISGUISES = [
     ("email", "jane [at] example [dot] org"),
     ("email", "jane(AT)example(.)org"),
+    ("email", "jo  [at]  example [dot] org"),
+    ("email", "jo\t(  at )\n example  dot\torg"),
     ("email", "jane dot doe at mail dot example dot org"),
     ("email", "jane @ example.org"),
     ("email", "j\u0430ne\uff20ex\u200bample\uff0e\u043erg"),
@@ -98,6 +101,7 @@ def test_everyday_and_awkward_texts_are_left_alone(spark):
     texts = [*AWKWARD_TEXTS, "Look at example.org at noon.Then", "someone gave one or two, often"]
     texts += ["Look at the dot on the map", "They met at one point or another"]
     texts += ["@" + "a" * 500_000, "1.2.3 " + "7" * 500_000, "1.2.3." + "9" * 5_000, "1 " * 200_000]
+    texts += ["a dot b" + " " * 500_000 + "c", "one " * 20_000]
     masked = by_id(mask_personal_data(documents(spark, texts)), "masked_text")
     assert masked == {number: text or "" for number, text in enumerate(texts)}
 
@@ -108,6 +112,62 @@ def test_an_article_after_a_number_is_no_digit_of_it(spark):
     assert masked == {0: "au [PHONE] un soir ou deux", 1: "la [CARD] un soir ou deux"}
 
 
+def test_number_words_beside_an_identifier_neither_hide_it_nor_join_it(spark):
+    cases = {
+        "card ４１１１ １１１１ １１１１ １１１１ two days ago": "card [CARD] two days ago",
+        "four one one one 1111 1111 1111 one more thing": "[CARD] one more thing",
+        "call +1 555 555 0123 two times": "call [PHONE] two times",
+        "plus 1 555 555 0123. Two (or three) times": "[PHONE]. Two (or three) times",
+        "no one two@example.org knows": "no one [EMAIL] knows",
+        "４111111111111111 two ４111111111111111": "[CARD] two [CARD]",
+    }
+    masked = by_id(mask_personal_data(documents(spark, cases)), "masked_text")
+    assert masked == dict(enumerate(cases.values()))
+
+
+def disguised_in_context(draw):
+    """The kind of a made-up number, and the words of a sentence as written and as meant."""
+    kind, names = draw.choice(["card", "phone"]), draw.choice(DIGIT_WORDS[:3])
+    digits = ""
+    while not is_valid(kind, digits):
+        digits = "".join(draw.choices("0123456789", k=16 if kind == "card" else 11))
+    spelled = draw.choice([0, 1, 8])
+    forms = (([digit, chr(0xFF10 + int(digit)), names[int(digit)]], digit) for digit in digits)
+    number = [(draw.choices(written, [1, 1, spelled])[0], meant) for written, meant in forms]
+    sign = [("plus", "+")] * (kind == "phone")
+    strays = list(zip(names, "0123456789"))
+    before, after = (draw.choices(strays, k=draw.randint(0, 2)) for _ in range(2))
+    return kind, [*before, *sign, *number, *after]
+
+
+def masked_by_hand(kind, words):
+    """Try every way of leaving number words out at the ends, on what the words mean."""
+    count, is_name = len(words), [text.isalpha() and meant.isdigit() for text, meant in words]
+    leading, trailing = ([*side, False].index(False) for side in (is_name, is_name[::-1]))
+    valid = []
+    for before, after in product(range(leading + 1), range(trailing + 1)):
+        meant = "".join(meant for _, meant in words[before : count - after])
+        is_allowed = (before <= 2 or before == leading) and (after <= 2 or after == trailing)
+        if is_allowed and re.fullmatch(PATTERNS[kind], meant) and is_valid(kind, meant):
+            valid.append((before, after))
+    fewest = [cut for cut in valid if sum(cut) == min(map(sum, valid))]
+    before, after = (leading, trailing) if (leading, trailing) in valid else map(min, zip(*fewest))
+    written = [text for text, _ in words]
+    return " ".join([*written[:before], f"[{kind.upper()}]", *written[count - after :]])
+
+
+def test_generated_disguises_among_number_words_equal_a_plain_search(spark):
+    draw = random.Random(1)
+    cases = [disguised_in_context(draw) for _ in range(2_000)]
+    texts = [f"See {' '.join(written for written, _ in words)} days" for _, words in cases]
+    found = by_id(find_personal_data(documents(spark, texts)), "personal_data")
+    for number, (text, (kind, words)) in enumerate(zip(texts, cases, strict=True)):
+        spans = [span for span in found[number] if span.kind == kind]
+        start, end = min(span.start for span in spans), max(span.end for span in spans)
+        masked = f"{text[:start]}[{kind.upper()}]{text[end:]}"
+        assert masked == f"See {masked_by_hand(kind, words)} days"
+
+
 def test_overlaps_repeated_rows_clashing_columns_and_no_rows(spark):
     docs = with_ids(spark, [(None, "to jo dot x@10.0.0.1.org!")] * 2)
     masked = mask_personal_data(with_clashes(docs, "masked_text"))
