@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import math
 import string
 import sys
 from collections.abc import Sequence
@@ -13,35 +13,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.llm.beta import beta_quantile
+from hotcells.llm.public_suffixes import common_suffixes, with_suffix_and_domain
 from hotcells.operators.lookup import look_up
-from hotcells.runtime import stored
-
-# Widely used public suffixes of two labels. Any other suffix is a host's last label.
-COMPOUND_SUFFIXES = (
-    "ac.uk",
-    "co.in",
-    "co.jp",
-    "co.kr",
-    "co.nz",
-    "co.uk",
-    "co.za",
-    "com.ar",
-    "com.au",
-    "com.br",
-    "com.cn",
-    "com.mx",
-    "com.tr",
-    "gov.uk",
-    "org.uk",
-)
+from hotcells.runtime import interim_tables, stored
 
 LEVELS = ("site", "domain", "suffix", "crawl")
 
-# A prior weighs as much as this many pages at least and at most, whatever the data suggest.
-LEAST_STRENGTH, MOST_STRENGTH = 2.0, 1000.0
 
-# However many pages a group has, it tells its parent no more than this many independent ones would.
-MOST_INFLUENCE = 30
+@dataclass(frozen=True)
+class Priors:
+    """Guards on the fitted priors, in pages.
+
+    A level's prior weighs from ``least_strength`` to ``most_strength`` pages, whatever its spread
+    suggests: a few groups can look all alike, or all different, by chance. And however many pages a
+    group has, it tells its parent no more than ``most_influence`` independent ones would, since
+    they share their fate; infinity passes them all on.
+    """
+
+    least_strength: float = 2.0
+    most_strength: float = 1000.0
+    most_influence: float = 30.0
+
+    def __post_init__(self) -> None:
+        if not 0 < self.least_strength <= self.most_strength < math.inf or self.most_influence <= 1:
+            raise ValueError("strengths must be positive and in order, and influence above 1")
 
 
 @dataclass(frozen=True)
@@ -70,19 +65,21 @@ def judge_urls(
     rules: Sequence[UrlRule] = (),
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
-    compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES,
+    suffixes: DataFrame | None = None,
+    priors: Priors = Priors(),
 ) -> DataFrame:
     """Add ``host``, ``path``, ``bad_rate``, ``bad_rate_bound``, ``rule`` and ``verdict`` to pages.
 
     The longest rule that fits a page's ``url`` decides; of equally long ones, a block does. Without
     a rule, a page is blocked if its host's share of bad pages exceeds ``max_bad_rate`` with the
-    given ``confidence``; see :func:`host_reputation` for that and for ``outcomes``.
+    given ``confidence``; see :func:`host_reputation` for that and the other parameters.
 
     A null URL, or one without ``://``, has an empty host and path and no reputation, and is
     allowed. Each row gives one row, and other columns stay unless they have these names.
     """
     located = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    reputation = host_reputation(located, outcomes, confidence, compound_suffixes)
+    with interim_tables(pages.sparkSession) as keep:
+        reputation = keep(host_reputation(located, outcomes, confidence, suffixes, priors))
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
     fits = [(rule, rule.fits(F.col("host"), F.col("path"))) for rule in ranked]
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, "block").otherwise("allow")
@@ -92,7 +89,7 @@ def judge_urls(
         "verdict": F.coalesce(*(F.when(fit, rule.verdict) for rule, fit in fits), by_reputation),
     }
     unrated = located.drop("bad_rate", "bad_rate_bound")
-    return look_up(unrated, stored(reputation), ["host"], "left").withColumns(decision)
+    return look_up(unrated, reputation, ["host"], "left").withColumns(decision)
 
 
 def url_host(url: Column) -> Column:
@@ -110,7 +107,8 @@ def host_reputation(
     pages: DataFrame,
     outcomes: DataFrame,
     confidence: float = 0.95,
-    compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES,
+    suffixes: DataFrame | None = None,
+    priors: Priors = Priors(),
 ) -> DataFrame:
     """For each ``host``: the posterior mean ``bad_rate`` and its lower ``bad_rate_bound``.
 
@@ -120,28 +118,32 @@ def host_reputation(
     spread on that level warrants. So a host without labels inherits its domain's standing, a few
     bad pages do not condemn a host among good ones, and one huge host does not speak for the rest.
     User names and ports are disregarded. The rate exceeds the bound with the given ``confidence``.
+
+    ``suffixes`` is a table of rules, see :mod:`hotcells.llm.public_suffixes`. By default it has the
+    usual second levels of all countries.
     """
+    suffixes = common_suffixes(pages.sparkSession) if suffixes is None else suffixes
     sightings = pages.select("url", F.lit(None).cast("boolean").alias("bad")).union(
         outcomes.select("url", F.col("bad").cast("boolean"))
     )
     counted = sightings.groupBy(url_host(F.col("url")).alias("host")).agg(
         F.count("bad").alias("n"), F.count_if("bad").alias("bad")
     )
-    hosts = stored(_with_ancestors(counted.where("host != ''"), compound_suffixes))
+    hosts = stored(_with_ancestors(stored(counted.where("host != ''")), suffixes))
 
     levels, groups = [], hosts.selectExpr("*", "1D AS passed")
     for height in range(len(LEVELS)):
         groups = (
             groups.groupBy(*LEVELS[height:])
             .agg(F.expr("sum(n * passed) AS n"), F.expr("sum(bad * passed) AS bad"))
-            .withColumn("passed", MOST_INFLUENCE / (F.col("n") + MOST_INFLUENCE - 1))
+            .withColumn("passed", 1 / (1 + (F.col("n") - 1) / priors.most_influence))
         )
         levels.append(groups.withColumnsRenamed(dict(zip(LEVELS[height:], ("name", "parent")))))
 
     # The whole crawl, at the top, has a uniform prior.
     above = levels.pop().selectExpr("name AS parent", "bad + 1 AS alpha", "n + 2 AS weight")
     for groups in reversed(levels):
-        above = _posteriors(groups, above)
+        above = _posteriors(groups, above, priors)
 
     mean = F.col("alpha") / F.col("weight")
     # Among millions of bad pages and no good one, the weight of the good can round to nothing.
@@ -151,25 +153,19 @@ def host_reputation(
     return rated.select("host", mean.alias("bad_rate"), bound.alias("bad_rate_bound"))
 
 
-def _with_ancestors(hosts: DataFrame, compound_suffixes: Sequence[str]) -> DataFrame:
+def _with_ancestors(hosts: DataFrame, suffixes: DataFrame) -> DataFrame:
     """Add the bare ``site``, its registered ``domain`` and its ``suffix``.
 
     An IP address is its own domain and suffix, since it says nothing about other addresses.
     """
     site = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*)?\z", "")
-    suffixes = "|".join([*map(re.escape, compound_suffixes), "[^.]*"])
-    suffix = F.regexp_extract("site", rf"(?:^|\.)({suffixes})\z", 1)
-    is_address = F.col("site").rlike(r"^(\[.*\]|[0-9.]+)\z")
-    domain = F.expr("substring_index(site, '.', -size(split(suffix, '[.]')) - 1)")
-    return (
-        hosts.withColumn("site", site)
-        .withColumn("suffix", F.when(is_address, F.col("site")).otherwise(suffix))
-        .withColumn("domain", F.when(is_address, F.col("site")).otherwise(domain))
-        .withColumn("crawl", F.lit(""))
-    )
+    placed = with_suffix_and_domain(hosts.withColumn("site", site), suffixes)
+    address = F.when(F.col("site").rlike(r"^(\[.*\]|[0-9.]+)\z"), F.col("site"))
+    ancestors = {name: F.coalesce(address, name) for name in ("domain", "suffix")}
+    return placed.withColumns(ancestors | {"crawl": F.lit("")})
 
 
-def _posteriors(groups: DataFrame, above: DataFrame) -> DataFrame:
+def _posteriors(groups: DataFrame, above: DataFrame, priors: Priors) -> DataFrame:
     """The beta posteriors ``(parent, alpha, weight)`` of one level, as parents of the next.
 
     A group's prior mean is its parent's posterior without the group's own pages, which would
@@ -180,7 +176,7 @@ def _posteriors(groups: DataFrame, above: DataFrame) -> DataFrame:
             "name", "n", "bad", "(alpha - bad * passed) / (weight - n * passed) AS prior"
         )
     )
-    strength = _prior_strength(with_prior)
+    strength = min(max(_prior_strength(with_prior), priors.least_strength), priors.most_strength)
     return with_prior.select(
         F.col("name").alias("parent"),
         (strength * F.col("prior") + F.col("bad")).alias("alpha"),
@@ -198,6 +194,4 @@ def _prior_strength(groups: DataFrame) -> float:
         )
         .collect()
     )
-    if excess is None or excess <= 0:
-        return MOST_STRENGTH
-    return min(max(possible / excess - 1, LEAST_STRENGTH), MOST_STRENGTH)
+    return possible / excess - 1 if excess is not None and excess > 0 else math.inf

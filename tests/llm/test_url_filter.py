@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 
@@ -10,12 +11,14 @@ import pytest
 
 from hotcells.llm import queries
 from hotcells.llm.page_outcomes import page_outcomes
-from hotcells.llm.url_filter import UrlRule, host_reputation, judge_urls
+from hotcells.llm.public_suffixes import common_suffixes, read_suffix_rules, with_suffix_and_domain
+from hotcells.llm.url_filter import Priors, UrlRule, host_reputation, judge_urls
 from hotcells.sources.tables import read_table
 from tests.llm.corpus import documents, given_rows, with_clashes
 from tests.samples import frame
 
 OUTCOMES = "url string, bad boolean"
+PAGE_FACTS = "n long, host string, bad boolean, labelled boolean"
 
 
 def pages_at(spark, urls):
@@ -94,6 +97,103 @@ def test_shrunken_rates_are_nearer_the_truth_than_raw_ones(spark):
     assert np.mean([row.bad_rate_bound <= truth[row.host] for row in fitted]) > 0.9
 
 
+def test_the_longest_suffix_rule_or_an_exception_decides(spark, tmp_path):
+    (tmp_path / "rules").write_text("// A comment\n\nuk\nCo.uk remark\n*.ck\n!www.ck\na.b.io\n")
+    cases = {
+        "www.shop.co.uk": ("co.uk", "shop.co.uk"),
+        "co.uk": ("co.uk", "co.uk"),
+        "taco.uk": ("uk", "taco.uk"),
+        "a.b.c.ck": ("c.ck", "b.c.ck"),
+        "a.www.ck": ("ck", "www.ck"),
+        "y.x.a.b.io": ("a.b.io", "x.a.b.io"),
+        "c.b.io": ("io", "b.io"),
+        "a.co.id": ("id", "co.id"),
+        "": ("", ""),
+    }
+    sites = frame(spark, zip(cases), "site string")
+    found = with_suffix_and_domain(sites, read_suffix_rules(spark, str(tmp_path / "rules")))
+    assert {site: tuple(rest) for site, *rest in found.collect()} == cases
+    by_default = with_suffix_and_domain(sites, common_suffixes(spark)).collect()
+    assert ("a.co.id", "co.id", "a.co.id") in by_default
+
+
+def plain_posteriors(counts, priors):
+    """``(alpha, beta)`` for the ``{host: (bad, all)}`` of hosts named ``site.domain.suffix``."""
+
+    def parent(name, height):
+        return name.partition(".")[2] if height < 2 else ""
+
+    def passed(group):
+        return group / (1 + (group[1] - 1) / priors.most_influence)
+
+    levels = [{host: np.array(group, float) for host, group in counts.items()}]
+    for height in range(3):
+        levels.append(defaultdict(lambda: np.zeros(2)))
+        for name, group in levels[height].items():
+            levels[-1][parent(name, height)] += passed(group)
+    fitted = {"": levels[3][""] + (1, 2)}
+    for height in (2, 1, 0):
+        groups = levels[height].items()
+        mean = {name: np.divide(*fitted[parent(name, height)] - passed(g)) for name, g in groups}
+        several = [(bad / n, n, mean[name]) for name, (bad, n) in groups if n > 1]
+        excess = sum((rate - p) ** 2 - p * (1 - p) / n for rate, n, p in several)
+        possible = sum(p * (1 - p) * (1 - 1 / n) for _, n, p in several)
+        strength = possible / excess - 1 if excess > 0 else math.inf
+        strength = np.clip(strength, priors.least_strength, priors.most_strength)
+        fitted = {name: group + (strength * mean[name], strength) for name, group in groups}
+    return {host: (alpha, weight - alpha) for host, (alpha, weight) in fitted.items()}
+
+
+def chance_below(alpha, beta, rate):
+    """The beta distribution function, by summing the density over a fine grid of log-odds."""
+    odds = np.linspace(-400, 400, 400_001)
+    logs = -alpha * np.logaddexp(0, -odds) - beta * np.logaddexp(0, odds)
+    masses = np.exp(logs - logs.max())
+    return np.interp(math.log(rate / (1 - rate)), odds, masses.cumsum() - masses / 2) / masses.sum()
+
+
+def mixed_crawl():
+    random, counts = np.random.default_rng(3), {}
+    for domain, mean in enumerate(random.beta(1.2, 1.5, 18)):
+        for site, size in enumerate([0, 1, 4, 25, 300 if domain < 3 else 9]):
+            host = f"s{site}.d{domain}.{['org', 'co.id', 'de'][domain % 3]}"
+            counts[host] = (random.binomial(size, random.beta(15 * mean, 15 - 15 * mean)), size)
+    return counts
+
+
+def assert_plain_verdicts(rows, counts, priors):
+    posteriors = plain_posteriors(counts, priors)
+    for row in {row.host: row for row in rows}.values():
+        alpha, beta = posteriors[row.host]
+        assert row.bad_rate == pytest.approx(alpha / (alpha + beta), abs=1e-9)
+        assert chance_below(alpha, beta, row.bad_rate_bound) == pytest.approx(0.05, abs=1e-3)
+        assert row.verdict == ("block" if chance_below(alpha, beta, 0.5) < 0.05 else "allow")
+    assert 5 < len({row.host for row in rows if row.verdict == "block"}) < len(counts) / 2
+
+
+def test_reputations_without_guards_equal_a_plain_fit(spark, either_join):
+    counts, priors = mixed_crawl(), Priors(1e-9, 1e9, math.inf)
+    pages = pages_at(spark, (f"http://{host}/" for host in counts))
+    judged = judge_urls(pages, outcomes_of(spark, counts.items()), priors=priors)
+    assert_plain_verdicts(judged.collect(), counts, priors)
+
+
+def test_the_query_blocks_the_hosts_that_a_plain_fit_does(spark, tmp_path):
+    counts = mixed_crawl()
+    pages = [(host, k < bad, k < n) for host, (bad, n) in counts.items() for k in range(n + 1)]
+    rows = frame(spark, ((n, *page) for n, page in enumerate(pages)), PAGE_FACTS)
+    text = "concat('Text ', n)"
+    html = f"concat('<article>', {text}, '</article>') html"
+    tables = {
+        "pages": rows.selectExpr("n page_id", "concat('http://', host, '/', n) url", html),
+        "documents": rows.selectExpr("-n doc_id", f"{text} text"),
+        "labels": rows.where("labelled").selectExpr("-n doc_id", "1 quality", "int(bad) toxic"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_plain_verdicts(queries.url_verdicts(spark, str(tmp_path)).collect(), counts, Priors())
+
+
 def test_pages_take_the_labels_of_their_articles(spark, either_join):
     docs = documents(spark, ["Fine & good.\nMore", "Junk <x>", "Junk <x>", "Unknown", None])
     labels = [(0, 1, 0), (1, 1, 0), (2, None, 1), (3, None, None), (4, 0, 1), (None, 0, 1)]
