@@ -23,7 +23,7 @@ WORDS_PER_CALL = 512
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
-# A special token starts with one of these. Unlike a word, it leaves the white space before it whole.
+# A special token starts with one of these. Unlike a word, it leaves the space before it whole.
 BRACKETS = b"<["
 
 IS_SPACE = bytes(byte in WHITE_SPACE for byte in range(256))
