@@ -1,9 +1,13 @@
 """From raw documents to token ids: clean, deduplicate, decontaminate, mask and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return their input's columns, with ``n_chars`` following any change to ``text``. Null
-and empty texts go in the first stage, and repeated rows in the second; a later stage that is given
-any passes them on. An empty table stays empty.
+but the last return their input's columns, with ``n_chars`` following any change to ``text``.
+
+* Null and empty texts go in the first stage, and repeated rows in the second; a later stage that is
+  given any passes them on. Of near duplicates, the least id stays. An empty table stays empty.
+* No stage cuts a text short, however long it is.
+* No stage loses or changes a further column, nulls included, whatever its name. The last stage has
+  result columns of its own; a column that has one of their names gets an underscore appended.
 """
 
 from __future__ import annotations
@@ -18,19 +22,23 @@ from hotcells.llm.near_duplicates import drop_near_duplicates
 from hotcells.llm.personal_data import mask_personal_data
 from hotcells.llm.quality import judge_quality
 from hotcells.llm.queries import BYTE_RANKS
+from hotcells.llm.stages import resume_stages, run_stages
+from hotcells.llm.tasks import prefer_small_batches
 from hotcells.llm.vocabulary import vocabulary_path
-from hotcells.runtime import stored
+from hotcells.operators.columns import unused_name
 from hotcells.sources.tables import read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the rules reject, and take the boilerplate out of the others."""
+    prefer_small_batches(spark)
     judged = judge_quality(_shielded(docs, "doc_id", "text", "source"))
     return _restored(judged.where("kept"), F.col("clean_text"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id in each group of near duplicates."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -41,18 +49,26 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put tags in the place of personal data, disguised or not. A null text stays null."""
+    prefer_small_batches(spark)
     masked = mask_personal_data(_shielded(docs, "text"))
     return _restored(masked, F.when(F.col("text").isNotNull(), F.col("masked_text")))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``token_ids`` and ``n_tokens`` in the text's place, and check that they decode to it."""
-    return (
-        encode_and_decode(docs, vocabulary_path(BYTE_RANKS))
-        .withColumn("n_tokens", F.size("token_ids").cast("long"))
-        .withColumn("decodes_to_text", F.col("decoded") == whole_text().cast("binary"))
-        .drop("text", "decoded")
-    )
+    prefer_small_batches(spark)
+    encoded = encode_and_decode(_shielded(docs, "text"), vocabulary_path(BYTE_RANKS))
+    results = {
+        "token_ids": F.col("token_ids"),
+        "n_tokens": F.size("token_ids").cast("long"),
+        "decodes_to_text": F.col("decoded") == whole_text().cast("binary"),
+    }
+    others = {
+        unused_name(name.lower(), docs) if name.lower() in results else name: encoded.original[name]
+        for name in docs.columns
+        if name.lower() != "text"
+    }
+    return encoded.select(*(column.alias(name) for name, column in (others | results).items()))
 
 
 STAGES = [
@@ -64,12 +80,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table, writing each result to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table, writing each result as Parquet.
+
+    With an ``output`` folder the results are committed there, and a restart skips the stages that
+    have finished. Without one they go to the shared folder, for as long as they are needed.
+    """
+    if output is None:
+        return run_stages(spark, sf_dir, STAGES)
+    return resume_stages(spark, sf_dir, STAGES, output, inputs=("documents", "benchmark"))
 
 
 def _shielded(docs: DataFrame, *inputs: str) -> DataFrame:
