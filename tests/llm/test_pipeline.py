@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from hotcells.llm.byte_bpe import decode_bytes
@@ -14,7 +15,7 @@ from tests.samples import frame
 STAGES = dict(corpus_pipeline.STAGES)
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect(spark, tmp_path, stored_tables):
     footer, item = "All rights are reserved", text_of(99, 30)
     clean = [text_of(seed, 200) for seed in range(12)]
     texts = [f"{text}\n{footer}" for text in clean]
@@ -31,6 +32,35 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {doc_id: data.decode() for doc_id, data in decoded.items()} == expected
     assert by_id(result, "n_chars") == {doc_id: len(text) for doc_id, text in expected.items()}
     assert all(by_id(result, "decodes_to_text").values())
+    assert stored_tables() == 1
+
+
+def test_a_restart_skips_the_finished_stages(spark, tmp_path, monkeypatch, stored_tables):
+    def watched(name, stage):
+        def apply(*arguments):
+            calls.append(name)
+            result = stage(*arguments)
+            return result.where("raise_error('stop') IS NULL") if len(calls) == 4 else result
+
+        return name, apply
+
+    calls, tables, output = [], str(tmp_path), tmp_path / "stages"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*stage) for stage in STAGES.items()])
+    docs = documents(spark, [text_of(seed // 2, 50) for seed in range(6)])
+    docs.write.parquet(f"{tables}/documents.parquet")
+    benchmark = frame(spark, [(0, text_of(1, 20))], "item_id long, text string")
+    benchmark.write.parquet(f"{tables}/benchmark.parquet")
+
+    with pytest.raises(PySparkException, match="stop"):
+        corpus_pipeline.run(spark, tables, str(output))
+    assert len(list(output.glob("[0-9_]*"))) == 3
+    for _ in range(2):
+        assert set(by_id(corpus_pipeline.run(spark, tables, str(output)), "n_tokens")) == {0, 4}
+    assert calls == [*list(STAGES)[:4], *list(STAGES)[3:]] and stored_tables() == 0
+
+    benchmark.write.parquet(f"{tables}/benchmark.parquet", mode="append")
+    with pytest.raises(FileExistsError, match="other inputs"):
+        corpus_pipeline.run(spark, tables, str(output))
 
 
 @pytest.mark.parametrize(
@@ -45,11 +75,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
 )
 def test_a_stage_copes_with_odd_rows_and_none(spark, given, capsys, name, survivors):
     rows = [*enumerate(AWKWARD_TEXTS), (None, text_of(5, 40)), *[(77, text_of(6, 40))] * 2]
-    clashes = ["kept", "clean_text", "masked_text", "leaks", "row", "component_id"]
-    docs = with_clashes(with_ids(spark, rows), *clashes)
+    clashes = ["kept", "clean_text", "masked_text", "leaks", "row", "component_id", "decoded"]
+    results = ["token_ids", "n_tokens", "decodes_to_text"]
+    docs = with_clashes(with_ids(spark, rows), *clashes, *results)
     result = STAGES[name](spark, docs, given)
     result.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") <= 1
-    assert [row.kept for row in result.collect()] == ["theirs"] * survivors
+    theirs = [c + "_" * (name == "byte_bpe" and c in results) for c in docs.columns[5:]]
+    assert [{row[c] for c in theirs} for row in result.collect()] == [{"theirs"}] * survivors
     assert name == "byte_bpe" or result.dtypes == docs.dtypes
     assert STAGES[name](spark, documents(spark, []), given).collect() == []
