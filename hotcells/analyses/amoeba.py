@@ -5,31 +5,38 @@ form of Duque et al., Journal of Geographical Systems 13, 2011. From a seed, eac
 share a side with the latest additions is tried busiest first, and cells join for as long as the Gi*
 of the whole cluster rises. A cell turned down once is not tried again.
 
-A cluster cannot leave its connected set of above-mean cells, so a task needs only that set, whose
-size the grid bounds. The seeds of a set are shared among tasks, both to be scored and to settle
-their overlaps. Members are listed only for the clusters that are kept.
+A task grows a share of nearby seeds, and is sent only the tiles that their clusters reach. At first
+those are guessed; a cluster whose frontier arrives at the rim of its tiles stops there, and starts
+again in the next pass with more room. So a task's rows follow the extent of its own clusters,
+however large the connected area around them. Seeds that grow the same cluster are merged before
+overlaps are settled, and members are listed only for the clusters that are kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hotcells.lattice import Lattice
 from hotcells.operators.batches import as_matrix
 from hotcells.operators.cube import moments
-from hotcells.operators.graphs import facing, label_components, neighbour_rows
+from hotcells.operators.graphs import facing, neighbour_rows
 from hotcells.operators.lookup import look_up
 from hotcells.operators.ranking import with_rank
-from hotcells.runtime import checkpoint, core_count, stored
+from hotcells.runtime import core_count, interim_tables, release, stored
 
 SEEDS_PER_TASK = 256
 
+# Tiles are so many cells wide. A seed first gets that much room, and then so many times more.
+TILE_WIDTH, WIDENING = 8, 3
+
 # Clusters that grow side by side keep a flag per cell; there are at most so many flags at a time.
 MOST_FLAGS = 2**20
 
@@ -43,6 +50,8 @@ def grown_clusters(cube: DataFrame, lattice: Lattice, alpha: float = 0.05) -> Da
     its one-sided p is below ``alpha`` after a Bonferroni correction for all cells. Going down these
     by score, a cluster is kept unless it overlaps one already kept; ``cluster_id`` counts from 0.
     """
+    if any(axis.wraps for axis in lattice.axes):
+        raise ValueError("tiles do not see across the ends of an axis that wraps")
     mean, sd = moments(cube, lattice).first()
     size = lattice.size
 
@@ -50,35 +59,35 @@ def grown_clusters(cube: DataFrame, lattice: Lattice, alpha: float = 0.05) -> Da
         return (pickups - mean * cells) / (sd * np.sqrt(cells * (size - cells) / (size - 1)))
 
     above_mean = cube.where(F.col("n") > mean)
-    seeds = above_mean.select(*lattice.keys, "n", lattice.cell_id().alias("cell"))
-    labelled = checkpoint(label_components(seeds, lattice, facing(lattice)))
-    groups = labelled.count() // SEEDS_PER_TASK + 1
-    grouped = labelled.selectExpr(*seeds.columns, f"pmod(xxhash64(component), {groups}) AS group")
-
     is_significant = F.col("z") >= -NormalDist().inv_cdf(alpha / size)
-    figures = stored(_rate_seeds(grouped, lattice, score).where(is_significant))
-    members = stored(_kept_members(grouped, figures, lattice, score))
-    kept = with_rank(figures.join(members, "seed", "left_semi"), [F.desc("z"), "seed"])
-    return look_up(members.join(seeds, "cell"), kept, ["seed"]).selectExpr(
-        "rank AS cluster_id", *lattice.keys, "n", "cell = seed AS is_seed", "cells", "pickups", "z"
-    )
+    with interim_tables(cube.sparkSession) as keep:
+        seeds = stored(above_mean.select(*lattice.keys, "n", lattice.cell_id().alias("cell")))
+        rated = _rate_seeds(seeds, lattice, score).where(is_significant)
+        same = rated.groupBy("peak", "cells", "pickups", "fingerprint")
+        figures = stored(rated.join(same.agg(F.min("seed").alias("seed")), "seed", "left_semi"))
+        members = _kept_members(seeds, figures, lattice, score)
+        kept = with_rank(figures.join(members, "seed", "left_semi"), [F.desc("z"), "seed"])
+        described = ("n", "cell = seed AS is_seed", "cells", "pickups", "z")
+        listed = look_up(members.join(seeds, "cell"), kept, ["seed"])
+        return keep(listed.selectExpr("rank AS cluster_id", *lattice.keys, *described))
 
 
 class Terrain:
-    """Some whole connected sets of seeds inside a task, as rows sorted busiest first."""
+    """The seeds of some tiles inside a task, as rows sorted busiest first."""
 
     def __init__(self, table: pa.Table, lattice: Lattice, score: Score) -> None:
         self.table = table.sort_by([("n", "descending"), ("cell", "ascending")])
         self.ids, self.counts = self.table["cell"].to_numpy(), self.table["n"].to_numpy()
         self.taken = np.zeros(len(table), bool)
         self.seeds_at_once = max(1, MOST_FLAGS // len(table))
-        self._neighbours = neighbour_rows(as_matrix(self.table, lattice.keys), facing(lattice))
+        self.addresses = as_matrix(self.table, lattice.keys)
+        self._neighbours = neighbour_rows(self.addresses, facing(lattice))
         self._score = score
 
     def grow(self, starts: np.ndarray) -> np.ndarray:
         """For each start row, a flag for every row that joins its cluster.
 
-        A cluster that comes to hold a ``taken`` cell is lost already, and grows no further.
+        A cluster that comes to hold a ``taken`` cell grows no further.
         """
         counts, size = self.counts, len(self.counts)
         cluster, row = np.arange(len(starts)), starts
@@ -107,44 +116,85 @@ class Terrain:
         return members
 
 
-def _rate_seeds(grouped: DataFrame, lattice: Lattice, score: Score) -> DataFrame:
-    """One row per seed."""
+def _rate_seeds(seeds: DataFrame, lattice: Lattice, score: Score) -> DataFrame:
+    """For each seed its cluster's figures, busiest cell, bounding box and a hash of its members."""
+    keys = lattice.keys
+    firsts, lasts = np.array([(axis.first, axis.last) for axis in lattice.axes]).T
 
     def rate(table: pa.Table) -> pa.Table:
         terrain = Terrain(table, lattice, score)
         starts = np.flatnonzero(terrain.table["grows_here"].to_numpy())
-        cells, pickups = np.zeros((2, len(starts)), np.int64)
+        growing, places = terrain.table.take(starts), terrain.addresses
+        low = as_matrix(growing, [f"low_{key}" for key in keys]).min(axis=0)
+        high = as_matrix(growing, [f"high_{key}" for key in keys]).max(axis=0)
+        on_rim = (places <= low) & (low > firsts) | (places >= high) & (high < lasts)
+        terrain.taken = on_rim.any(axis=1)
+        measures = [
+            (np.add, np.ones(len(table), np.int64)),
+            (np.add, terrain.counts),
+            (np.bitwise_xor, terrain.table["mark"].to_numpy()),
+            (np.logical_or, terrain.taken),
+            *((fold, place) for place in places.T for fold in (np.minimum, np.maximum)),
+        ]
+        batches = []
         for first in range(0, len(starts), terrain.seeds_at_once):
-            some = slice(first, first + terrain.seeds_at_once)
-            members = terrain.grow(starts[some])
-            cells[some], pickups[some] = members.sum(axis=1), members @ terrain.counts
-        figures = [terrain.ids[starts], cells, pickups, score(pickups, cells)]
-        return pa.table(figures, names=["seed", "cells", "pickups", "z"])
-
-    shares = _shares(grouped.withColumn("waiting", F.lit(True)))
-    return shares.applyInArrow(rate, "seed long, cells long, pickups long, z double")
-
-
-def _shares(grouped: DataFrame) -> GroupedData:
-    """Share the ``waiting`` seeds of a large group among the cores, each with the group's cells."""
-    cores = core_count(grouped.sparkSession)
-    shares = F.expr(f"least(ceil(count(*) / {SEEDS_PER_TASK}), {cores}) AS shares")
-    return (
-        look_up(grouped, grouped.where("waiting").groupBy("group").agg(shares), ["group"])
-        .selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
-        .selectExpr("*", "waiting AND pmod(xxhash64(cell), shares) = share AS grows_here")
-        .repartition(4 * cores, "group", "share")
-        .groupBy("group", "share")
+            some = starts[first : first + terrain.seeds_at_once]
+            clusters, rows = np.nonzero(terrain.grow(some))
+            cuts = np.searchsorted(clusters, np.arange(len(some)))
+            cells, pickups, *others = (f.reduceat(values[rows], cuts) for f, values in measures)
+            named = [terrain.ids[some], terrain.ids[rows[cuts]], score(pickups, cells)]
+            batches.append(pa.record_batch([*named, cells, pickups, *others], names=schema.names))
+        return pa.Table.from_batches(batches)
+
+    schema = StructType.fromDDL(
+        "seed long, peak long, z double, cells long, pickups long, fingerprint long,"
+        f" stopped boolean, {', '.join(f'low_{key} int, high_{key} int' for key in keys)}"
     )
+    marked = seeds.withColumn("mark", F.xxhash64("cell"))
+    waiting, room, finished = seeds.selectExpr("cell AS seed"), TILE_WIDTH, []
+    while not finished or not waiting.isEmpty():
+        box = {"room": F.lit(room)}
+        for axis, place in zip(lattice.axes, lattice.cell_at("seed"), strict=True):
+            box[f"low_{axis.name}"] = F.greatest(place - room, F.lit(axis.first))
+            box[f"high_{axis.name}"] = F.least(place + room, F.lit(axis.last))
+        shares = _shares(marked, waiting.withColumns(box), lattice)
+        rated = stored(shares.applyInArrow(rate, schema))
+        finished.append(rated.where("NOT stopped").withColumn("room", F.lit(room)))
+        waiting, room = rated.where("stopped").select("seed"), room * WIDENING
+    return reduce(DataFrame.unionByName, finished)
+
+
+def _shares(cells: DataFrame, waiting: DataFrame, lattice: Lattice) -> GroupedData:
+    """Share out the ``waiting`` seeds, each share with the ``cells`` of the tiles under its boxes.
+
+    Seeds share a task only if they have the same ``room`` and lie within that of each other.
+    """
+    homes = (F.floor(place / F.col("room")) for place in lattice.cell_at("seed"))
+    homed = waiting.withColumn("home", F.xxhash64("room", *homes))
+    number = F.row_number().over(Window.partitionBy("home").orderBy("seed")) - 1
+    shared = homed.withColumn("share", F.xxhash64("home", F.floor(number / SEEDS_PER_TASK)))
+
+    tiles = {f"tile_{key}": F.floor(F.col(key) / TILE_WIDTH) for key in lattice.keys}
+    spans = "sequence(floor(min(low_{0}) / {1}), floor(max(high_{0}) / {1})) AS tile_{0}"
+    by_share = shared.groupBy("share")
+    wanted = by_share.agg(*(F.expr(spans.format(key, TILE_WIDTH)) for key in lattice.keys))
+    for tile in tiles:
+        wanted = wanted.withColumn(tile, F.explode(tile))
+    tasks = max(4 * core_count(cells.sparkSession), waiting.count() // (8 * SEEDS_PER_TASK))
+    sent = look_up(wanted.repartition(tasks, "share"), cells.withColumns(tiles), list(tiles))
+    growing = shared.withColumnRenamed("seed", "cell").withColumn("grows_here", F.lit(True))
+    joined = look_up(sent, growing, ["share", "cell"], "left").fillna({"grows_here": False})
+    return joined.repartition(tasks, "share").groupBy("share")
 
 
 def _kept_members(
-    grouped: DataFrame, figures: DataFrame, lattice: Lattice, score: Score
+    seeds: DataFrame, figures: DataFrame, lattice: Lattice, score: Score
 ) -> DataFrame:
-    """The ``(seed, cell)`` that a walk down the scores would keep, found in passes over all seeds.
+    """The ``(seed, cell)`` that a walk down the scores would keep, found in passes.
 
     In each pass the waiting clusters that overlap no kept one claim their cells. One that is the
-    best claimant of all its cells is kept, since no better cluster can still take any of them.
+    best claimant of all its cells is kept, since no better cluster can still take any of them. Most
+    of the losers have their busiest cell in a kept cluster, and are not grown again.
     """
 
     def claim(table: pa.Table) -> pa.Table:
@@ -164,25 +214,23 @@ def _kept_members(
         claims = [terrain.ids, is_free, terrain.ids[best], scores[best]]
         return pa.table(claims, names=["cell", "is_free", "seed", "z"]).filter(best >= 0)
 
-    rated = grouped.join(figures.selectExpr("seed AS cell", "z"), "cell", "left")
-    state = stored(rated.selectExpr("*", "z IS NOT NULL AS waiting", "bigint(NULL) AS owner"))
-    while not state.where("waiting").isEmpty():
+    waiting, members = stored(figures), stored(seeds.selectExpr("cell AS seed", "cell").limit(0))
+    while not waiting.isEmpty():
+        cells = seeds.join(members.withColumnRenamed("seed", "owner"), "cell", "left")
         claims = stored(
-            _shares(state)
+            _shares(cells, waiting.drop("peak", "cells", "pickups", "fingerprint"), lattice)
             .applyInArrow(claim, "cell long, is_free boolean, seed long, z double")
             .groupBy("cell")
             .agg(F.expr("max_by(seed, struct(z, -seed)) AS seed"), F.expr("any(is_free) AS free"))
         )
         held = claims.groupBy("seed").agg(F.count("*").alias("cells"))
-        winners = held.join(figures, ["seed", "cells"]).selectExpr("seed", "seed AS winner")
-        state = stored(
-            state.join(claims.join(winners, "seed", "left"), "cell", "left").selectExpr(
-                *rated.columns,
-                "free <=> true AND winner IS NULL AS waiting",
-                "coalesce(owner, winner) AS owner",
-            )
-        )
-    return state.where("owner IS NOT NULL").selectExpr("owner AS seed", "cell")
+        won = claims.join(held.join(figures, ["seed", "cells"]), "seed", "left_semi")
+        earlier = (waiting, members, claims)
+        members = stored(members.union(won.select("seed", "cell")))
+        free = waiting.join(claims.where("free").selectExpr("cell AS seed"), "seed", "left_semi")
+        waiting = stored(free.join(members.selectExpr("cell AS peak"), "peak", "left_anti"))
+        release(*earlier)
+    return members
 
 
 def _running_sum(values: np.ndarray, sorted_groups: np.ndarray) -> np.ndarray:

@@ -164,6 +164,21 @@ def test_the_overlaps_of_one_connected_area_are_settled_by_several_tasks(spark,
     assert rows_of(grown) == grown_by_hand(counts)
 
 
+def test_a_task_holds_only_the_tiles_that_its_clusters_reach(spark, monkeypatch, stored_tables):
+    class Bounded(amoeba.Terrain):
+        def grow(self, starts):
+            assert len(self.table) <= 2 * 3 * 24
+            return super().grow(starts)
+
+    # One connected ridge of 4,000 cells, on which each cluster ends at the nearest peak.
+    counts = np.zeros((2_000, 60, 1), int)
+    counts[:, :2] = 20
+    counts[10::20, 0, 0] = 5_000 + np.arange(100)
+    monkeypatch.setattr(amoeba, "Terrain", Bounded)
+    grown = amoeba.grown_clusters(cube_of(spark, counts), lattice_of(counts.shape))
+    assert rows_of(grown) == grown_by_hand(counts) and stored_tables() == 1
+
+
 def enclosed_by(corners):
     """The squares inside a ring, which must turn at every corner and never touch itself."""
     inside, passed = set(), []
