@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hotcells.analyses import backtest, trends
+from hotcells.analyses import backtest, change_points, trends
 from hotcells.plans import sql_parts as sql
 from hotcells.plans.inputs import QUARTER, read_points
 
@@ -137,3 +137,8 @@ SELECT {sql.FIRST_DATE} + g::INT AS pickup_date, method, sum(today)::BIGINT AS p
        sum(today * chosen::INT)::BIGINT AS captured, captured / nullif(sum(today), 0) AS hit_rate,
        CASE WHEN g > 28 THEN count(*) FILTER (chosen AND NOT held) END::INT AS changed
 FROM turns GROUP BY g, method"""
+
+
+def demand_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each square's periods of steady demand, net of weekdays and citywide swings."""
+    return change_points.demand_change_points(read_points(spark, data_dir), QUARTER)

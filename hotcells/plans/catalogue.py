@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hotcells.plans import (
     calendar,
     cubes,
+    flows,
     insights,
     layers,
     learning,
@@ -34,6 +35,7 @@ QUERY_MODULES = (
     insights,
     calendar,
     shapes,
+    flows,
     overviews,
     learning,
     replays,
