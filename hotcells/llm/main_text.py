@@ -4,7 +4,8 @@ The token streams of a host's pages are concatenated, and a suffix array shows t
 that different pages share. A host too large for one task is dealt into shards. Whatever is on some
 share of its pages is on that share of at least one shard's, so the shards' suffix arrays propose
 every repeat, and a second pass counts the proposals in all of them (Savasere, Omiecinski and
-Navathe, 1995). The result therefore does not depend on the sharding.
+Navathe, 1995). The result therefore does not depend on the sharding. All passes take the same
+rows and columns, so Spark shuffles the pages once and reuses that exchange.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -23,10 +25,11 @@ from hotcells.llm.words import Words
 from hotcells.operators.lookup import look_up
 from hotcells.runtime import interim_tables, stored
 
-SHARD = ("host", "shard")
+HOST, SHARD = ("host", "host_pages", "shards"), ("host", "shard")
 SHARD_PAGES, SHARD_BYTES = 1024, 32 * 2**20
 
 EXTRACTED = {"text": "string", "n_repeated_words": "long", "n_other_words": "long"}
+NO_COUNTS = pd.Series([], dtype=np.int64)
 
 
 def extract_main_text(
@@ -45,8 +48,8 @@ def extract_main_text(
     html = F.make_valid_utf8(F.coalesce(F.col("html").cast("string"), F.lit("")))
     url = F.col("url").cast("string")
     rows = pages.select("page_id", url, url_host(url).alias("host"), html.alias("html"))
-    dealt, large_hosts = _deal(rows, shard_pages)
-    repeats = _repeats_across_shards(dealt.where("shards > 1 AND counts"), large_hosts, rules)
+    dealt = _deal(rows, shard_pages)
+    shards = dealt.repartition(*SHARD).groupBy(*SHARD)
 
     def extract(shard: pa.Table, given: pa.Table) -> pa.Table:
         parsed = _parsed(shard)
@@ -70,7 +73,7 @@ def extract_main_text(
 
     fields = dict(dealt.select("page_id", "url", "copies").dtypes) | EXTRACTED
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
-    extracted = dealt.groupBy(*SHARD).cogroup(_to_all_shards(repeats)).applyInArrow(extract, schema)
+    extracted = shards.cogroup(_repeats_across_shards(shards, rules)).applyInArrow(extract, schema)
     # Two steps of repetition keep each array small, however many copies a row has.
     return (
         extracted.selectExpr("*", "explode(sequence(0L, copies - 1, 65536L)) AS done")
@@ -79,8 +82,8 @@ def extract_main_text(
     )
 
 
-def _deal(rows: DataFrame, shard_pages: int) -> tuple[DataFrame, DataFrame]:
-    """The different rows with their ``shard``, and the hosts that have several ``shards``.
+def _deal(rows: DataFrame, shard_pages: int) -> DataFrame:
+    """The different rows, each with its ``shard`` and the number of its host's ``shards``.
 
     A row stands for ``copies`` equal ones. Of a host's rows with the same HTML, only one ``counts``
     towards its ``host_pages``; the others are dealt out like any page.
@@ -96,7 +99,7 @@ def _deal(rows: DataFrame, shard_pages: int) -> tuple[DataFrame, DataFrame]:
     marked = look_up(keyed, copied, ["host", "content"], "left")
     merged = marked.where("first_key IS NOT NULL").groupBy(*marked.columns).count()
     different = marked.where("first_key IS NULL").selectExpr("*", "1L AS copies").union(merged)
-    dealt = look_up(different, large_hosts, ["host"], "left").selectExpr(
+    return look_up(different, large_hosts, ["host"], "left").selectExpr(
         *rows.columns,
         "copies",
         "coalesce(key = first_key, true) AS counts",
@@ -104,38 +107,38 @@ def _deal(rows: DataFrame, shard_pages: int) -> tuple[DataFrame, DataFrame]:
         "coalesce(shards, 1) AS shards",
         "pmod(xxhash64(key, content), coalesce(shards, 1)) AS shard",
     )
-    return dealt, large_hosts
 
 
-def _repeats_across_shards(pages: DataFrame, hosts: DataFrame, rules: Boilerplate) -> DataFrame:
-    """For each of the ``hosts``, the ``windows`` that it repeats, with exact numbers of pages."""
+def _repeats_across_shards(shards: GroupedData, rules: Boilerplate) -> GroupedData:
+    """For each shard of a large host, the ``windows`` that the host repeats, with exact counts."""
 
     def propose(shard: pa.Table) -> pa.Table:
-        host_pages = shard["host_pages"][0].as_py()
-        in_proportion = -(-rules.min_pages(host_pages) * len(shard) // host_pages)
-        return _as_rows(shard, _concatenated(_parsed(shard), rules).repeats(in_proportion))
+        if not len(pages := _counted_across_shards(shard)):
+            return _as_rows(pages, NO_COUNTS)
+        host_pages = pages["host_pages"][0].as_py()
+        in_proportion = -(-rules.min_pages(host_pages) * len(pages) // host_pages)
+        return _as_rows(pages, _concatenated(_parsed(pages), rules).repeats(in_proportion))
 
     def count(shard: pa.Table, given: pa.Table) -> pa.Table:
-        counts = _concatenated(_parsed(shard), rules).count(_listed_counts(given).index)
-        return _as_rows(shard, counts[counts > 0])
+        pages = _counted_across_shards(shard)
+        counts = _concatenated(_parsed(pages), rules).count(_listed_counts(given).index)
+        return _as_rows(pages, counts[counts > 0])
 
-    def by_host(counts: DataFrame, condition: str = "true") -> DataFrame:
-        summed = counts.groupBy("host", "fingerprint").agg(F.sum("pages").alias("pages"))
+    def to_all_shards(counts: DataFrame, min_pages: str) -> GroupedData:
+        summed = counts.groupBy(*HOST, "fingerprint").agg(F.sum("pages").alias("pages"))
+        lists = summed.where(f"pages >= {min_pages}").groupBy(*HOST, F.expr("fingerprint % 32"))
         windows = F.collect_list(F.struct("fingerprint", "pages")).alias("windows")
-        chosen = look_up(summed, hosts, ["host"]).where(condition)
-        return chosen.groupBy("host", "shards", F.expr("pmod(fingerprint, 64)")).agg(windows)
+        each = "explode(sequence(0L, shards - 1)) AS shard"
+        return lists.agg(windows).selectExpr("host", each, "windows").groupBy(*SHARD)
 
-    schema = "host string, fingerprint long, pages long"
-    shards = pages.select(*SHARD, "host_pages", "html").groupBy(*SHARD)
-    with interim_tables(pages.sparkSession) as keep:
-        proposed = stored(by_host(shards.applyInArrow(propose, schema)))
-        counted = shards.cogroup(_to_all_shards(proposed)).applyInArrow(count, schema)
-        return keep(by_host(counted, f"pages >= greatest(2, {rules.min_share}D * host_pages)"))
+    schema = "host string, host_pages long, shards long, fingerprint long, pages long"
+    proposed = to_all_shards(shards.applyInArrow(propose, schema), "1")
+    counted = shards.cogroup(proposed).applyInArrow(count, schema)
+    return to_all_shards(counted, f"greatest(2, {rules.min_share}D * host_pages)")
 
 
-def _to_all_shards(lists: DataFrame) -> GroupedData:
-    copies = lists.selectExpr("host", "explode(sequence(0L, shards - 1)) AS shard", "windows")
-    return copies.groupBy(*SHARD)
+def _counted_across_shards(shard: pa.Table) -> pa.Table:
+    return shard.filter(pc.and_(shard["counts"], pc.greater(shard["shards"], 1)))
 
 
 def _parsed(shard: pa.Table) -> list[Page]:
@@ -153,5 +156,5 @@ def _listed_counts(given: pa.Table) -> pd.Series:
 
 
 def _as_rows(shard: pa.Table, counts: pd.Series) -> pa.Table:
-    hosts = shard["host"].take(np.zeros(len(counts), np.int64))
-    return pa.table({"host": hosts, "fingerprint": counts.index.values, "pages": counts.values})
+    hosts = {name: shard[name].take(np.zeros(len(counts), np.int64)) for name in HOST}
+    return pa.table(hosts | {"fingerprint": counts.index.values, "pages": counts.values})

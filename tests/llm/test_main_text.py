@@ -18,6 +18,7 @@ from hotcells.llm.main_text import extract_main_text
 from hotcells.llm.page_blocks import Page
 from hotcells.llm.suffix_array import Concatenation, suffix_array
 from hotcells.llm.words import Ragged, mix, offsets_of
+from hotcells.sources.tables import read_table
 from tests.llm.corpus import AWKWARD_TEXTS, given_rows, runs_of, text_of, with_clashes, words_of
 from tests.samples import frame
 
@@ -144,6 +145,14 @@ def test_splitting_a_large_host_changes_no_text(spark, either_join, monkeypatch,
     assert texts_of(spark, pages, rules=rules, shard_pages=10) == expected + expected[:1] * 50
 
 
+def test_the_pages_are_shuffled_to_their_shards_once(spark, given, capsys):
+    texts = extract_main_text(read_table(spark, given, "pages"), shard_pages=10)
+    texts.collect()
+    texts.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"ReusedExchange \[[^]]*html[^]]*shard#", final_plan)) == 2
+
+
 def test_awkward_texts_repeated_rows_nulls_and_clashing_columns(spark):
     texts = [text or "" for text in AWKWARD_TEXTS]
     rows = [(n, None, f"<article>{html.escape(text)}</article>") for n, text in enumerate(texts)]
