@@ -46,15 +46,15 @@ class Boilerplate:
         """What is left of a page, given on how many pages each of its tokens is repeated.
 
         Covered blocks go, except for the passages that articles quote and copy from each other:
-        those that are no part of the template, and lie in a marked article or in the same kind of
-        element as the page's own text. A marked article that is mostly template is itself a copy.
+        those that are no part of the template, and lie in a marked article or among the page's own
+        text, in the same kind of element. A marked article that is mostly template is a copy.
         """
         template = max(2, self.template_share * host_pages)
         spreads = [(block, self._spread(_of(block, coverage))) for block in blocks]
         rare = [(block, pages) for block, pages in spreads if pages < template]
         headlines = [pages for block, pages in rare if block.element.tag == "h1"]
         copies = min(headlines or [pages for _, pages in rare], default=0)
-        own_paths = {block.element.path for block, pages in rare if pages <= copies}
+        own_places = {_place(block) for block, pages in rare if pages <= copies}
 
         marked = [(block.words, pages) for block, pages in spreads if _is_marked(block)]
         is_copy = sum(words if pages >= template else -words for words, pages in marked) > 0
@@ -63,7 +63,7 @@ class Boilerplate:
             if _is_marked(block):
                 if is_copy or pages < max(template, self.article_pages):
                     left.append(block)
-            elif pages < template and block.element.path in own_paths:
+            elif pages < template and _place(block) in own_places:
                 left.append(self._without_runs(block, _of(block, coverage) >= template))
         return [block for block in left if block.words]
 
@@ -129,5 +129,9 @@ def _is_marked(block: Block) -> bool:
     return block.element.home.is_article and block.element.zone != "furniture"
 
 
+def _place(block: Block) -> tuple[Element | None, int]:
+    return block.element.parent, block.element.path
+
+
 def _of(block: Block, per_token: np.ndarray) -> np.ndarray:
     return per_token[block.start : block.start + block.words]
