@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.llm.words import Ragged
+from hotcells.operators.columns import with_summary
 from hotcells.operators.lookup import look_up
 from hotcells.runtime import stored
 
@@ -139,7 +140,7 @@ class StoredModels:
         sums = [*_each("greatest(sum(#_count), 1) AS #_all"), *_each("sum(#_own) AS #_kept")]
         totals = counted.agg(F.sum("pooled").alias("pool"), *sums)
         probability = _each("#_own / #_all + (1 - #_kept / #_all) * pooled / pool AS #_word")
-        rated = counted.crossJoin(F.broadcast(totals))
+        rated = with_summary(counted, totals)
         rated = stored(rated.select("word", *_each("#_backoff"), *probability))
         backoffs = rated.select(F.col("word").alias("before"), *_each("#_backoff"))
         in_context = look_up(shares, backoffs, ["before"])

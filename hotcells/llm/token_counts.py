@@ -31,6 +31,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     The file must define a byte-level BPE model. No special tokens are added, but their strings in
     a text count as one token each. A null or empty text has 0 of both. Nothing is shuffled.
+
+    A pre-token takes a step for each different merge in it, so one unbroken run of 400,000 random
+    letters takes about 15 seconds.
     """
     spark, definition = docs.sparkSession, read_word_tokenizer(tokenizer_path)
     _require_plain_bpe(json.loads(definition))
