@@ -50,7 +50,7 @@ class Boilerplate:
         text, in the same kind of element. A marked article that is mostly template is a copy.
         """
         template = max(2, self.template_share * host_pages)
-        spreads = [(block, self._spread(_of(block, coverage))) for block in blocks]
+        spreads = [(block, self._spread(_of(block, coverage).tolist())) for block in blocks]
         rare = [(block, pages) for block, pages in spreads if pages < template]
         headlines = [pages for block, pages in rare if block.element.tag == "h1"]
         copies = min(headlines or [pages for _, pages in rare], default=0)
@@ -67,10 +67,10 @@ class Boilerplate:
                 left.append(self._without_runs(block, _of(block, coverage) >= template))
         return [block for block in left if block.words]
 
-    def _spread(self, coverage: np.ndarray) -> int:
+    def _spread(self, coverage: list[int]) -> int:
         """On how many pages a covered block is; 0 for any other."""
-        covered = coverage[coverage > 0]
-        return int(covered.min()) if len(covered) >= self.min_covered * len(coverage) else 0
+        covered = list(filter(None, coverage))
+        return min(covered) if len(covered) >= self.min_covered * len(coverage) else 0
 
     def _without_runs(self, block: Block, is_template: np.ndarray) -> Block:
         """Cut the long runs of template words out of a block that also has words of its own."""

@@ -18,16 +18,19 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hotcells.llm.boilerplate import Boilerplate, article_of
-from hotcells.llm.page_blocks import Page
+from hotcells.llm.page_blocks import Page, token_stream
 from hotcells.llm.suffix_array import Concatenation
 from hotcells.llm.url_filter import url_host
-from hotcells.llm.words import Words
+from hotcells.llm.words import Ragged, Words, offsets_of
 from hotcells.operators.lookup import look_up
 from hotcells.runtime import interim_tables, stored
 
 HOST, SHARD = ("host", "host_pages", "shards"), ("host", "shard")
 SHARD_PAGES, SHARD_BYTES = 1024, 32 * 2**20
 
+# So many pages are hashed together, which keeps the working arrays within a processor's cache.
+PAGES_AT_ONCE = 32
+
 EXTRACTED = {"text": "string", "n_repeated_words": "long", "n_other_words": "long"}
 NO_COUNTS = pd.Series([], dtype=np.int64)
 
@@ -52,16 +55,15 @@ def extract_main_text(
     shards = dealt.repartition(*SHARD).groupBy(*SHARD)
 
     def extract(shard: pa.Table, given: pa.Table) -> pa.Table:
-        parsed = _parsed(shard)
-        everything = _concatenated(parsed, rules)
+        everything = _concatenated(shard, rules)
         if shard["shards"][0].as_py() > 1:
             host_pages, counts = shard["host_pages"][0].as_py(), _listed_counts(given)
         else:
-            different = [page for page, counts in zip(parsed, shard["counts"]) if counts.as_py()]
+            different = shard.filter(shard["counts"])
             host_pages = len(different)
-            host = everything if host_pages == len(parsed) else _concatenated(different, rules)
+            host = everything if host_pages == len(shard) else _concatenated(different, rules)
             counts = host.repeats(rules.min_pages(host_pages))
-        results = []
+        results, parsed = [], (Page(source.as_py()) for source in shard["html"])
         for page, coverage in zip(parsed, everything.coverage(counts).sequences(), strict=True):
             unique = rules.unique_runs(page.blocks, coverage, host_pages)
             article = article_of(unique)
@@ -117,11 +119,11 @@ def _repeats_across_shards(shards: GroupedData, rules: Boilerplate) -> GroupedDa
             return _as_rows(pages, NO_COUNTS)
         host_pages = pages["host_pages"][0].as_py()
         in_proportion = -(-rules.min_pages(host_pages) * len(pages) // host_pages)
-        return _as_rows(pages, _concatenated(_parsed(pages), rules).repeats(in_proportion))
+        return _as_rows(pages, _concatenated(pages, rules).repeats(in_proportion))
 
     def count(shard: pa.Table, given: pa.Table) -> pa.Table:
         pages = _counted_across_shards(shard)
-        counts = _concatenated(_parsed(pages), rules).count(_listed_counts(given).index)
+        counts = _concatenated(pages, rules).count(_listed_counts(given).index)
         return _as_rows(pages, counts[counts > 0])
 
     def to_all_shards(counts: DataFrame, min_pages: str) -> GroupedData:
@@ -141,13 +143,14 @@ def _counted_across_shards(shard: pa.Table) -> pa.Table:
     return shard.filter(pc.and_(shard["counts"], pc.greater(shard["shards"], 1)))
 
 
-def _parsed(shard: pa.Table) -> list[Page]:
-    return [Page(html.as_py()) for html in shard["html"]]
-
-
-def _concatenated(pages: list[Page], rules: Boilerplate) -> Concatenation:
-    streams = pa.array([page.stream for page in pages], pa.large_binary())
-    return Concatenation(Words(streams).hashes(), rules.min_tokens)
+def _concatenated(pages: pa.Table, rules: Boilerplate) -> Concatenation:
+    hashes, lengths = [np.zeros(0, np.uint64)], []
+    for first in range(0, len(pages), PAGES_AT_ONCE):
+        sources = pages["html"][first : first + PAGES_AT_ONCE].to_pylist()
+        tokens = Words(pa.array(map(token_stream, sources), pa.large_binary())).hashes()
+        hashes.append(tokens.values)
+        lengths.extend(tokens.lengths)
+    return Concatenation(Ragged(np.concatenate(hashes), offsets_of(lengths)), rules.min_tokens)
 
 
 def _listed_counts(given: pa.Table) -> pd.Series:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -15,6 +16,7 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base body br col embed head hr html input link meta source track".split())
 UNSEEN = frozenset("iframe noscript script select style svg template textarea title".split())
+NO_TOKEN = INLINE | UNSEEN | {""}
 
 # Elements that are parts of a text, as opposed to those that lay a page out.
 HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
@@ -22,7 +24,8 @@ PROSE = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre
 
 # The tags, and the words in classes, ids and roles, that announce an article or what surrounds it.
 ARTICLES = frozenset({"article", "main"})
-FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav".split())
+FURNITURE_TAGS = "aside button dialog footer form label menu nav".split()
+TAG_ROLES = dict.fromkeys(FURNITURE_TAGS, "furniture") | {tag: tag for tag in (*ARTICLES, "header")}
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
     " complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar"
@@ -33,9 +36,12 @@ FURNITURE_WORDS = frozenset(
 # Elements whose end tag may be left out before a sibling of the same kind.
 SELF_ENDING = frozenset("dd dt li td th tr".split())
 
+# A comment, a declaration, an unseen element up to its end tag, or a tag.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 MARKUP = re.compile(
-    r"""<!(?=--).*?(?:-->|\Z)|<[!?][^>]*+>?"""
-    r"""|<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
+    r"<(?:!(?=--).*?(?:-->|\Z)|[!?][^>]*+>?"
+    rf"|(?i:({'|'.join(sorted(UNSEEN))})(?![^\s/>]){_ATTRIBUTES}(?<!/)>(?:[^<]++|<(?!/\1\b))*+)"
+    rf"|(/?)([A-Za-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
@@ -43,7 +49,7 @@ NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 # Classes like "has-sidebar" say something about an element other than what it is.
 SIDE_REMARK = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S*")
-OVERLONG_NUMBER = re.compile("(?<=&#)0*([0-9]{1,8})[0-9]*")
+OVERLONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -79,8 +85,17 @@ class Block(NamedTuple):
     element: Element
 
 
+def token_stream(source: str) -> bytes:
+    """A page's block tags and words, with white space between them."""
+    pieces = [
+        text if tag in NO_TOKEN else f" <{closing}{tag}> {text}"
+        for closing, tag, _, text in _tags_and_texts(source)
+    ]
+    return "".join(pieces).encode()
+
+
 class Page:
-    """The ``stream`` of a page's block tags and words, separated by spaces, and its ``blocks``.
+    """The ``blocks`` of a page, placed in its layout and in its :func:`token_stream`.
 
     Any text is accepted. Missing end tags are implied and stray ones ignored, as a browser would.
     """
@@ -89,57 +104,31 @@ class Page:
         self.blocks: list[Block] = []
         self._elements = [Element("body", None, 0, None, 0)]
         self._open, self._open_tags = self._elements[:], {}
-        self._tokens, self._token_count = [], 0
-        self._texts, self._linked, self._link_depth = [], 0, 0
-        self._read(source)
+        self._texts, self._tokens, self._linked, self._link_depth = [], 0, 0, 0
+        for closing, tag, attributes, text in _tags_and_texts(source):
+            if tag not in NO_TOKEN:
+                self._add_block_tag(closing, tag, attributes)
+            elif tag == "a":
+                self._link_depth = len(self._open) * (not closing and "href" in attributes.lower())
+            if text:
+                self._texts.append(text)
+                self._linked += len(text.split()) if self._link_depth else 0
         self._end_block()
         for element in self._open:
             element.last = len(self.blocks)
         self._assign_zones()
-        self.stream = b" ".join(self._tokens)
-
-    def _read(self, source: str) -> None:
-        at = 0
-        while found := MARKUP.search(source, at):
-            if found.start() > at:
-                self._add_text(source[at : found.start()])
-            (closing, tag, attributes), at = found.groups(), found.end()
-            if not tag:
-                continue
-            if (tag := tag.lower()) not in UNSEEN:
-                self._add_tag(tag, bool(closing), attributes)
-            elif not closing and not attributes.endswith("/"):
-                end = re.compile(rf"</{tag}\b", re.IGNORECASE).search(source, at)
-                at = end.start() if end else len(source)
-        self._add_text(source[at:])
-
-    def _add_text(self, text: str) -> None:
-        text = html.unescape(OVERLONG_NUMBER.sub(r"\1", text) if "&#" in text else text)
-        self._texts.append(text)
-        if self._link_depth:
-            self._linked += len(text.split())
-
-    def _add_tag(self, tag: str, closing: bool, attributes: str) -> None:
-        if tag == "a":
-            self._link_depth = 0 if closing or "href" not in attributes.lower() else len(self._open)
-        if tag in INLINE and not (tag == "span" and self._span_matters(attributes)):
-            return
-        self._end_block()
-        self._tokens.append(f"<{'/' * closing}{tag}>".encode())
-        self._token_count += 1
+
+    def _add_block_tag(self, closing: str, tag: str, attributes: str) -> None:
+        if self._texts:
+            self._end_block()
+        self._tokens += 1
         if closing:
             self._close(tag)
         elif tag not in VOID:
             self._start(tag, attributes)
 
-    def _span_matters(self, attributes: str) -> bool:
-        """Only furniture does, and what is nested in it. In listings, spans just colour code."""
-        if self._open_tags.get("span"):
-            return True
-        return not self._open_tags.get("pre") and _described("span", attributes)[0] == "furniture"
-
     def _start(self, tag: str, attributes: str) -> None:
-        if self._open[-1].tag == "p" and tag != "span":
+        if self._open[-1].tag == "p":
             self._close("p")
         if self._open[-1].tag == tag and tag in SELF_ENDING:
             self._close(tag)
@@ -159,11 +148,10 @@ class Page:
             self._link_depth = 0
 
     def _end_block(self) -> None:
-        if self._texts and (words := "".join(self._texts).encode().split()):
+        if words := "".join(self._texts).encode().split():
             text, is_links = b" ".join(words), 2 * self._linked > len(words)
-            self.blocks.append(Block(text, self._token_count, len(words), is_links, self._open[-1]))
-            self._tokens.append(text)
-            self._token_count += len(words)
+            self.blocks.append(Block(text, self._tokens, len(words), is_links, self._open[-1]))
+            self._tokens += len(words)
         self._texts, self._linked = [], 0
 
     def _assign_zones(self) -> None:
@@ -186,18 +174,43 @@ class Page:
             element.home = parent.home if inherits and not element.is_article else element
 
 
+def _tags_and_texts(source: str) -> Iterator[tuple[str, str, str, str]]:
+    """The slash, name and attributes of each tag, and the decoded text that follows it."""
+    parts = MARKUP.split(f"<!>{source}")
+    closings, attributes = parts[2::5], parts[4::5]
+    tags = [tag.lower() if tag else "" for tag in parts[3::5]]
+    if "span" in tags:
+        _set_furniture_spans_aside(closings, tags, attributes)
+    texts = [html.unescape(OVERLONG_NUMBER.sub(r"&#\1", t)) if "&" in t else t for t in parts[5::5]]
+    return zip(closings, tags, attributes, texts, strict=True)
+
+
+def _set_furniture_spans_aside(closings: list[str], tags: list[str], attributes: list[str]) -> None:
+    """Rename the spans that are furniture to ``aside``. Those in listings just colour code."""
+    opened, in_listing = [], False
+    for at, tag in enumerate(tags):
+        if tag == "pre":
+            in_listing = not closings[at]
+        elif tag == "span" and not closings[at]:
+            if not in_listing and _described(tag, attributes[at])[0] == "furniture":
+                tags[at] = "aside"
+            opened.append(tags[at])
+        elif tag == "span" and opened:
+            tags[at] = opened.pop()
+
+
 def _described(tag: str, attributes: str) -> tuple[str | None, str]:
     """The role that an element's own markup gives it, and its classes."""
-    values, words = {}, set()
-    if attributes and tag not in HEADINGS:
-        values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
-        names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-        words = {word.lower() for word in NAME_WORD.findall(SIDE_REMARK.sub("", names))}
+    if not attributes or tag in HEADINGS:
+        return TAG_ROLES.get(tag), ""
+    values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+    names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+    words = {word.lower() for word in NAME_WORD.findall(SIDE_REMARK.sub("", names))}
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if tag in FURNITURE_TAGS or is_hidden or not words.isdisjoint(FURNITURE_WORDS):
+    if is_hidden or not words.isdisjoint(FURNITURE_WORDS):
         role = "furniture"
-    elif tag == "header" or "header" in words:
-        role = "header"
+    elif values.get("role") in ARTICLES:
+        role = values["role"]
     else:
-        role = next((name for name in (tag, values.get("role")) if name in ARTICLES), None)
+        role = TAG_ROLES.get(tag, "header" if "header" in words else None)
     return role, values.get("class", "")

@@ -11,11 +11,17 @@ from hotcells.llm.words import Ragged, windows
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in ascending order, by prefix doubling.
 
-    As in Larsson and Sadakane (2007), a pass sorts only the suffixes that are still tied.
+    The first pass sorts by as many tokens as fit in one key. As in Larsson and Sadakane (2007),
+    each further one sorts only the suffixes that are still tied.
     """
-    count = len(tokens)
-    order, tied, ranks = np.argsort(tokens), np.arange(count), np.zeros(count + 1, np.int64)
-    keys, depth = tokens[order], 1
+    count, (letters, alphabet) = len(tokens), pd.factorize(tokens, sort=True)
+    bits = max(len(alphabet).bit_length(), 1)
+    keys, depth = np.zeros(count, np.int64), min(63 // bits, count)
+    for ahead in range(depth):
+        keys <<= bits
+        keys[: count - ahead] += letters[ahead:] + 1
+    order, tied, ranks = np.argsort(keys), np.arange(count), np.zeros(count + 1, np.int64)
+    keys = keys[order]
     while len(tied):
         opens_group = np.append(True, keys[1:] != keys[:-1])
         ranks[order[tied]] = np.maximum.accumulate(tied * opens_group) + 1

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from hotcells.llm import main_text, queries
 from hotcells.llm.boilerplate import Boilerplate, article_of
 from hotcells.llm.main_text import extract_main_text
-from hotcells.llm.page_blocks import Page
+from hotcells.llm.page_blocks import Page, token_stream
 from hotcells.llm.suffix_array import Concatenation, suffix_array
 from hotcells.llm.words import Ragged, mix, offsets_of
 from hotcells.sources.tables import read_table
@@ -92,8 +92,7 @@ def test_the_markup_of_a_lone_page(source, text):
 @settings(deadline=None, max_examples=300)
 @for_all(st.lists(st.sampled_from([*"<>/ a\"&", *re.findall("<[^>]*>", "".join(LONE_PAGES))[:90]])))
 def test_blocks_lie_where_they_say_in_the_stream_of_any_markup(parts):
-    page = Page("".join(parts))
-    tokens = page.stream.split()
+    page, tokens = Page("".join(parts)), token_stream("".join(parts)).split()
     assert all(tokens[b.start : b.start + b.words] == b.text.split() for b in page.blocks)
     assert set(article_of(page.blocks)) <= set(page.blocks)
 
@@ -129,9 +128,9 @@ def test_a_marked_article_loses_the_template_but_not_what_its_copies_share(spark
 
 @pytest.mark.parametrize("min_share", [0.01, 0.1])
 def test_splitting_a_large_host_changes_no_text(spark, either_join, monkeypatch, min_share):
-    def bounded(shard):
+    def bounded(shard, rules, concatenated=main_text._concatenated):
         assert len(shard) < 30
-        return [Page(source) for source in shard["html"].to_pylist()]
+        return concatenated(shard, rules)
 
     # Adverts run on 1, 3, 5 and more pages, most of which fall into different shards.
     sources = [unlabelled(text_of(100 + n, 20), advert=int(n**0.5)) for n in range(100)]
@@ -141,7 +140,7 @@ def test_splitting_a_large_host_changes_no_text(spark, either_join, monkeypatch,
     expected = [
         text_of(100 + n, 20) + f" {text_of(-10 - int(n**0.5), 15)}" * is_rare[n] for n in range(100)
     ]
-    monkeypatch.setattr(main_text, "_parsed", bounded)
+    monkeypatch.setattr(main_text, "_concatenated", bounded)
     assert texts_of(spark, pages, rules=rules, shard_pages=10) == expected + expected[:1] * 50
 
 
