@@ -11,7 +11,9 @@ from functools import partial
 
 import numpy as np
 
-from hotcells.models.observations import Observations
+from hotcells.models.observations import Arrivals, Observations
+
+CANDIDATES_PER_CENTRE = 4
 
 
 @dataclass(frozen=True)
@@ -97,15 +99,17 @@ def spread_centres(
 ) -> list[np.ndarray]:
     """Add centres to each start by k-means++ until it has ``k``, or every vector is one of them.
 
-    Each pass over the rows adds one centre to every start that lacks any.
+    Once a start has its first centre, a pass over the rows adds several more.
     """
-    centres = [list(start) for start in starts]
+    centres, random = [list(start) for start in starts], np.random.default_rng(seed)
     growing = [own for own in centres if len(own) < k]
     while growing:
         appeals = [partial(_appeal, np.array(own)) for own in growing]
-        drawn = data.draw(appeals, seed * k + len(growing[0]))
-        for number, vector in drawn.items():
-            growing[number].append(vector)
+        count = CANDIDATES_PER_CENTRE * k if all(growing) else 1
+        drawn = data.draw(appeals, random.integers(2**31), count)
+        for number, arrivals in drawn.items():
+            horizon = arrivals.times[-1] if len(arrivals.times) == count else np.inf
+            _add_winners(growing[number], k, arrivals, horizon)
         growing = [growing[number] for number in sorted(drawn) if len(growing[number]) < k]
     return [np.array(own) for own in centres]
 
@@ -117,6 +121,21 @@ def cluster_sums(centres: np.ndarray, vectors: np.ndarray, weights: np.ndarray)
     return np.array([np.bincount(labels, weights * term, len(centres)) for term in terms])
 
 
+def _add_winners(centres: list[np.ndarray], k: int, arrivals: Arrivals, horizon: float) -> None:
+    """Run the race again, in which each winner now becomes a centre and slows the rows near it.
+
+    The rows that were not drawn cannot finish before the ``horizon``, so up to then this is exact.
+    """
+    vectors, times = arrivals
+    ways_left = times * _appeal(np.array(centres), vectors)
+    while len(centres) < k and (speeds := _appeal(np.array(centres), vectors)).any():
+        waits = np.divide(ways_left, speeds, out=np.full(len(times), np.inf), where=speeds > 0)
+        if waits.min() > horizon:
+            return
+        centres.append(vectors[waits.argmin()])
+        ways_left, horizon = ways_left - waits.min() * speeds, horizon - waits.min()
+
+
 def _appeal(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return nearest(centres, vectors)[1] if len(centres) else np.ones(len(vectors))
 

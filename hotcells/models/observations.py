@@ -9,13 +9,15 @@ from __future__ import annotations
 import math
 import warnings
 from collections.abc import Callable, Iterator, Sequence
-from typing import Protocol, Self
+from itertools import groupby
+from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hotcells.operators.ranking import top_k
 from hotcells.runtime import stored
 
 MAX_PASSES = 500
@@ -29,6 +31,13 @@ class NotSettled(RuntimeWarning):
     """A model was still improving when its passes ran out; the best fit so far is returned."""
 
 
+class Arrivals(NamedTuple):
+    """The first rows of a race, and when they finished."""
+
+    vectors: np.ndarray
+    times: np.ndarray
+
+
 class Fit(Protocol):
     """One attempt at a model, with the ``loss`` that its last pass measured."""
 
@@ -75,21 +84,23 @@ class Observations:
         return np.array([row.features for row in top])
 
     def draw(
-        self, appeals: Sequence[Callable[[np.ndarray], np.ndarray]], seed: int
-    ) -> dict[int, np.ndarray]:
-        """By the number of each function, one of all rows, with a chance of weight times appeal.
+        self, appeals: Sequence[Callable[[np.ndarray], np.ndarray]], seed: int, count: int = 1
+    ) -> dict[int, Arrivals]:
+        """By the number of each function, ``count`` rows drawn with chances of weight times appeal.
 
-        The rows race with exponential clocks, set by their content so that the winner does not
-        depend on how they are split. A function to which no row appeals draws nothing.
+        The rows race with exponential clocks, set by their content so that the winners do not
+        depend on how they are split. A row that does not appeal is never drawn.
         """
 
         def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
                 vectors, weights = _matrix(batch["features"]), batch["weight"].to_numpy()
                 clocks = -np.log((_matrix(batch["luck"]) % 2**52 + 0.5) / 2**52)
-                speeds = np.column_stack([weights * appeal(vectors) for appeal in appeals]) / clocks
-                winners = batch["features"].take(speeds.argmax(axis=0))
-                columns = [np.arange(len(appeals)), speeds.max(axis=0), winners]
+                speeds = np.array([weights * appeal(vectors) for appeal in appeals]) / clocks.T
+                places = min(count, len(batch))
+                rows = speeds.argpartition(-places)[:, -places:].ravel()
+                draws = np.arange(len(appeals)).repeat(places)
+                columns = [draws, speeds[draws, rows], batch["features"].take(rows)]
                 yield pa.record_batch(columns, names=["draw", "speed", "features"])
 
         luck = ", ".join(f"xxhash64(row, {number})" for number in range(len(appeals)))
@@ -97,8 +108,12 @@ class Observations:
             "features", "weight", f"array({luck}) AS luck"
         )
         heats = runners.mapInArrow(race, "draw long, speed double, features array<double>")
-        winners = heats.where("speed > 0").groupBy("draw").agg(F.max_by("features", "speed"))
-        return {number: np.array(features) for number, features in winners.collect()}
+        winners = top_k(heats.where("speed > 0"), [F.desc("speed")], count, by=["draw"])
+        ranked, drawn = sorted(winners.select("draw", "rank", "features", "speed").collect()), {}
+        for number, rows in groupby(ranked, key=lambda row: row.draw):
+            *_, vectors, speeds = map(np.array, zip(*rows))
+            drawn[number] = Arrivals(vectors, 1 / speeds)
+        return drawn
 
     def totals(self, statistics: Sequence[Statistic]) -> list[np.ndarray]:
         """The sum of each statistic over all rows, flattened, from one pass."""

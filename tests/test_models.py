@@ -100,10 +100,18 @@ def test_a_centre_without_rows_is_placed_anew(spark, monkeypatch):
 def test_draws_follow_weight_times_appeal(spark):
     data = values_on_a_line(spark, {0: 50, 1: 6, 2: 1})
     drawn = data.draw([lambda vectors: vectors[:, 0]] * 400, seed=0)
-    shares = np.bincount(np.concatenate(list(drawn.values())).astype(int)) / 400
+    shares = np.bincount([int(first.vectors[0, 0]) for first in drawn.values()]) / 400
     assert shares[0] == 0 and shares[1:] == pytest.approx([0.75, 0.25], abs=0.07)
 
 
+def test_twenty_centres_are_seeded_in_a_few_passes(spark, monkeypatch):
+    data, passes = values_on_a_line(spark, dict.fromkeys(range(500), 1)), []
+    draw = data.draw
+    monkeypatch.setattr(data, "draw", lambda *arguments: passes.append(1) or draw(*arguments))
+    starts = kmeans.spread_centres(data, [np.empty(0)] * 4, 20, seed=0)
+    assert [len(np.unique(centres)) for centres in starts] == [20] * 4 and len(passes) <= 6
+
+
 def test_running_out_of_passes_is_reported(spark, monkeypatch):
     monkeypatch.setattr(observations, "MAX_PASSES", 1)
     with pytest.warns(observations.NotSettled):
