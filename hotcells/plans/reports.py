@@ -14,7 +14,7 @@ from hotcells.plans.inputs import CELLS, city_cube, export_csv, read_points, rea
 from hotcells.runtime import scratch_folder
 from hotcells.sources.text_reports import LINES, TUPLES, Layout, read_report, write_report
 
-# Any text may hold a line break, and an export has a file per task, so none needs splitting.
+# Any text may hold a line break, and the files of an export are too small to need splitting.
 FROM_EXPORT = ReportOptions(file_format="multiline-csv")
 
 # At the city's latitude, these cells are about a kilometre each way.

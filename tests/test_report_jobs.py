@@ -5,13 +5,15 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from hotcells.cli import main
 from hotcells.jobs import backfill
 from hotcells.jobs import reports as report_jobs
 from hotcells.jobs.backfill import backfill_months, finished_months, read_monthly_reports
-from hotcells.plans import reports
-from hotcells.plans.inputs import read_trips
+from hotcells.plans import rectangles, reports
+from hotcells.plans.inputs import export_csv, read_trips
+from hotcells.runtime import core_count
 from hotcells.sources.folders import Folder
 from hotcells.sources.trip_csv import read_records, write_trip_csv
 from tests.comparing import run_sql
@@ -90,6 +92,21 @@ def test_report_queries_read_whole_records(spark, data_dirs, monkeypatch):
     assert layouts == [read_trips(spark, data_dirs["sf0.001"]).columns]
 
 
+def test_an_export_is_parsed_by_about_as_many_tasks_as_there_are_cores(spark, data_dirs):
+    trips = read_trips(spark, data_dirs["sf0.01"])
+    records = read_records(spark, export_csv(trips), "multiline-csv")
+    tasks = records.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > core_count(spark) / 2 and sum(n for _, n in tasks) == trips.count()
+
+
+def test_the_census_has_the_daily_summary_of_the_join(spark, data_dir):
+    options = report_jobs.ReportOptions(file_format="parquet")
+    report = report_jobs.join_report(spark, f"{data_dir}/trips.parquet", options=options)
+    expected = run_sql(rectangles.DAILY_JOIN_SUMMARY_SQL, data_dir).to_pylist()
+    assert list(report.days) == sorted(tuple(row.values()) for row in expected)
+    assert report.census.matches == sum(day.matches for day in report.days)
+
+
 @pytest.mark.parametrize("command", [["dense"], ["join"], ["sparse", "all"]])
 def test_reports_refuse_bad_records_when_strict_and_existing_folders(
     trip_file, tmp_path, capsys, command
