@@ -55,13 +55,15 @@ def extract_main_text(
     shards = dealt.repartition(*SHARD).groupBy(*SHARD)
 
     def extract(shard: pa.Table, given: pa.Table) -> pa.Table:
-        everything = _concatenated(shard, rules)
+        streams = _streams(shard)
+        everything = Concatenation(streams, rules.min_tokens)
         if shard["shards"][0].as_py() > 1:
             host_pages, counts = shard["host_pages"][0].as_py(), _listed_counts(given)
         else:
-            different = shard.filter(shard["counts"])
-            host_pages = len(different)
-            host = everything if host_pages == len(shard) else _concatenated(different, rules)
+            is_counted = shard["counts"].to_numpy()
+            host_pages, host = int(is_counted.sum()), everything
+            if host_pages < len(shard):
+                host = Concatenation(streams.where(is_counted[streams.owners]), rules.min_tokens)
             counts = host.repeats(rules.min_pages(host_pages))
         results, parsed = [], (Page(source.as_py()) for source in shard["html"])
         for page, coverage in zip(parsed, everything.coverage(counts).sequences(), strict=True):
@@ -119,11 +121,12 @@ def _repeats_across_shards(shards: GroupedData, rules: Boilerplate) -> GroupedDa
             return _as_rows(pages, NO_COUNTS)
         host_pages = pages["host_pages"][0].as_py()
         in_proportion = -(-rules.min_pages(host_pages) * len(pages) // host_pages)
-        return _as_rows(pages, _concatenated(pages, rules).repeats(in_proportion))
+        concatenated = Concatenation(_streams(pages), rules.min_tokens)
+        return _as_rows(pages, concatenated.repeats(in_proportion))
 
     def count(shard: pa.Table, given: pa.Table) -> pa.Table:
         pages = _counted_across_shards(shard)
-        counts = _concatenated(pages, rules).count(_listed_counts(given).index)
+        counts = Concatenation(_streams(pages), rules.min_tokens).count(_listed_counts(given).index)
         return _as_rows(pages, counts[counts > 0])
 
     def to_all_shards(counts: DataFrame, min_pages: str) -> GroupedData:
@@ -143,14 +146,14 @@ def _counted_across_shards(shard: pa.Table) -> pa.Table:
     return shard.filter(pc.and_(shard["counts"], pc.greater(shard["shards"], 1)))
 
 
-def _concatenated(pages: pa.Table, rules: Boilerplate) -> Concatenation:
+def _streams(pages: pa.Table) -> Ragged:
     hashes, lengths = [np.zeros(0, np.uint64)], []
     for first in range(0, len(pages), PAGES_AT_ONCE):
         sources = pages["html"][first : first + PAGES_AT_ONCE].to_pylist()
         tokens = Words(pa.array(map(token_stream, sources), pa.large_binary())).hashes()
         hashes.append(tokens.values)
         lengths.extend(tokens.lengths)
-    return Concatenation(Ragged(np.concatenate(hashes), offsets_of(lengths)), rules.min_tokens)
+    return Ragged(np.concatenate(hashes), offsets_of(lengths))
 
 
 def _listed_counts(given: pa.Table) -> pd.Series:

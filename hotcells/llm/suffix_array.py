@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from hotcells.llm.words import Ragged, windows
+from hotcells.llm.words import Ragged, places_within, windows
 
 
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
@@ -46,7 +46,7 @@ class Concatenation:
         self.width, self.stream_count = width, count
         self.tokens = np.insert(streams.values, streams.offsets[1:], np.arange(count))
         self.offsets = streams.offsets + np.arange(count + 1)
-        self._owners = np.repeat(np.arange(count), streams.lengths + 1)
+        self._owners = np.repeat(np.arange(count, dtype=np.int32), streams.lengths + 1)
         whole = Ragged(self.tokens, np.array([0, len(self.tokens)]))
         self._fingerprints = windows(whole, width).values
 
@@ -57,16 +57,18 @@ class Concatenation:
         common prefixes of neighbours never fall below the width.
         """
         order = suffix_array(self.tokens)
-        continuing = np.arange(1, len(order))
-        for depth in range(self.width):
+        # Sorted neighbours seldom agree in the last token of a window, so that is compared first.
+        lasts = self.tokens.take(order + (self.width - 1), mode="clip")
+        continuing = np.flatnonzero(lasts[1:] == lasts[:-1]) + 1
+        for depth in range(self.width - 1):
             ahead = self.tokens[depth:]
             continuing = continuing[ahead[order[continuing - 1]] == ahead[order[continuing]]]
-        opens = np.ones(len(order), bool)
-        opens[continuing] = False
-        intervals, firsts = np.cumsum(opens) - 1, order[opens]
-        is_window = firsts + self.width < self.offsets[self._owners[firsts] + 1]
-        eligible = (is_window & (np.bincount(intervals) >= min_streams))[intervals]
-        counts = self._different_streams(intervals[eligible], order[eligible], len(firsts))
+        opens = np.delete(np.arange(len(order)), continuing)
+        sizes = np.diff(opens, append=len(order))
+        opens, sizes = opens[sizes >= min_streams], sizes[sizes >= min_streams]
+        firsts, suffixes = order[opens], order[opens.repeat(sizes) + places_within(sizes)]
+        counts = self._different_streams(np.arange(len(opens)).repeat(sizes), suffixes, len(opens))
+        counts[firsts + self.width >= self.offsets[self._owners[firsts] + 1]] = 0
         found = counts >= min_streams
         return pd.Series(counts[found], self._fingerprints[firsts[found]].view(np.int64))
 

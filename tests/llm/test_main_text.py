@@ -118,6 +118,18 @@ def test_repeats_alone_tell_boilerplate_from_articles_and_their_copies(spark):
     ]
 
 
+def test_unnamed_comments_teasers_and_adverts_go_as_well(spark):
+    def page(n):
+        comments = "".join(f"<div class=q><p>{text_of(300 * n + k, 25)}</div>" for k in range(n))
+        advert = f"<div class=k>{text_of(-10 - n % 3, 12)}</div>"
+        story = f"<h1>{text_of(n, 6)}</h1><p>{text_of(100 + n, 30)}{advert}<p>The end."
+        teaser = f"<div class=z><a href=/{n}>{text_of(200 + n, 9)}</a></div>"
+        return f"<div class=t>{text_of(-1, 30)}</div><div class=m>{story}</div>{comments}{teaser}"
+
+    texts = texts_of(spark, [("http://a.org/", page(n)) for n in range(9)])
+    assert texts == [f"{text_of(n, 6)} {text_of(100 + n, 30)} The end." for n in range(9)]
+
+
 def test_a_marked_article_loses_the_template_but_not_what_its_copies_share(spark):
     plea, story = text_of(-1, 10), text_of(-2, 50)
     pages = [("//", f"<article><p>{text_of(n, 30)}<p>{plea}</article>") for n in range(10, 16)]
@@ -128,9 +140,9 @@ def test_a_marked_article_loses_the_template_but_not_what_its_copies_share(spark
 
 @pytest.mark.parametrize("min_share", [0.01, 0.1])
 def test_splitting_a_large_host_changes_no_text(spark, either_join, monkeypatch, min_share):
-    def bounded(shard, rules, concatenated=main_text._concatenated):
+    def bounded(shard, streams=main_text._streams):
         assert len(shard) < 30
-        return concatenated(shard, rules)
+        return streams(shard)
 
     # Adverts run on 1, 3, 5 and more pages, most of which fall into different shards.
     sources = [unlabelled(text_of(100 + n, 20), advert=int(n**0.5)) for n in range(100)]
@@ -140,7 +152,7 @@ def test_splitting_a_large_host_changes_no_text(spark, either_join, monkeypatch,
     expected = [
         text_of(100 + n, 20) + f" {text_of(-10 - int(n**0.5), 15)}" * is_rare[n] for n in range(100)
     ]
-    monkeypatch.setattr(main_text, "_concatenated", bounded)
+    monkeypatch.setattr(main_text, "_streams", bounded)
     assert texts_of(spark, pages, rules=rules, shard_pages=10) == expected + expected[:1] * 50
 
 
