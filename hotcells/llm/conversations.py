@@ -99,8 +99,8 @@ def repair_conversations(turns: DataFrame, segment_rows: int = SEGMENT_ROWS) ->
         long = stored(rows.groupBy("key").count().where(F.col("count") > segment_rows))
         marked = look_up(rows, long, ["key"], "left")
         whole = marked.where("count IS NULL").selectExpr(*rows.columns, "0L segment", "false seen")
-        ends = (f"{START} AS entry", f"{END} AS goal")
-        segments = _gathered(whole).selectExpr("*", *ends, "bigint(NULL) turn", "string(NULL) role")
+        borders = (f"{START} entry", f"{END} goal", "bigint(NULL) turn", "string(NULL) role")
+        segments = _gathered(whole.repartition("key")).selectExpr("*", *borders)
         if not long.isEmpty():
             cut = _cut(marked.where("count IS NOT NULL").select(rows.columns), segment_rows)
             segments = segments.unionByName(cut)
@@ -119,8 +119,7 @@ def _gathered(rows: DataFrame) -> DataFrame:
     )
     row = F.struct("turn", "role", "text", "seen", fault.alias("fault"))
     return (
-        rows.repartition(*SEGMENT)
-        .withColumn("seen", F.col("seen") | (F.row_number().over(equals) > 1))
+        rows.withColumn("seen", F.col("seen") | (F.row_number().over(equals) > 1))
         .groupBy(*SEGMENT)
         .agg(F.sort_array(F.collect_list(row)).alias("rows"))
     )
@@ -134,7 +133,7 @@ def _cut(rows: DataFrame, segment_rows: int) -> DataFrame:
     marked = look_up(ranked, stored(uses.where("uses > 1")), said, "left").selectExpr(
         *rows.columns, f"rank DIV {segment_rows:d} AS segment", "nvl(rank > first, false) AS seen"
     )
-    segments = stored(_gathered(marked))
+    segments = stored(_gathered(marked.repartition(*SEGMENT)))
 
     def condense(shapes: pa.Array) -> pa.Array:
         edges = [condensed(_stages(shape)) for shape in shapes.to_pylist()]
