@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,9 @@ EXAMPLES = "toxic boolean, words array<long>, different array<long>"
 # Counts are summed in buckets of hashes, each of which gets about so many of them at most.
 COUNTS_PER_BUCKET = 2**18
 
+# The pairs outweigh their texts, so they are counted in parts, one shuffle on disk at a time.
+PAIR_PARTS = 2
+
 # From a column of texts, or of hashes, to the hashes of their words.
 Splitter = Callable[[pa.Array], Ragged]
 
@@ -85,8 +89,11 @@ def fit_toxicity(
         labelled = docs.select("doc_id", whole_text().alias("text")).join(known, "doc_id")
         examples = _examples(labelled, copy_similarity, copy_shingle_words)
         words = stored(_class_counts(examples, ["word"], min_evidence))
-        pairs = stored(_class_counts(examples, PAIR, min_evidence).where("is_telling"))
-        models = _estimate(words, pairs)
+        pairs = (
+            stored(_class_counts(examples, PAIR, min_evidence, n, PAIR_PARTS).where("is_telling"))
+            for n in range(PAIR_PARTS)
+        )
+        models = _estimate(words, reduce(DataFrame.union, pairs))
         if isinstance(models, StoredModels):
             models = replace(models, words=keep(models.words), pairs=keep(models.pairs))
         count = examples.count()
@@ -190,11 +197,13 @@ def _without_copies(labelled: DataFrame, similarity: float, shingle_words: int)
     return originals.selectExpr("text", "kind AS toxic")
 
 
-def _class_counts(examples: DataFrame, keys: Sequence[str], min_evidence: float) -> DataFrame:
+def _class_counts(
+    examples: DataFrame, keys: Sequence[str], min_evidence: float, part: int = 0, parts: int = 1
+) -> DataFrame:
     """Each run of as many words as ``keys``, with its uses per class and whether it ``is_telling``.
 
     A slice of texts sends each of its distinct runs once, in one row per bucket. The counts are
-    mostly 0 or 1, so they travel compressed.
+    mostly 0 or 1, so they travel compressed. Each run belongs to one of the ``parts``, by its hash.
     """
     width = len(keys)
     totals = dict(examples.groupBy("toxic").agg(F.sum(F.col("different")[width - 1])).collect())
@@ -204,6 +213,8 @@ def _class_counts(examples: DataFrame, keys: Sequence[str], min_evidence: float)
         words, is_toxic = _stored_hashes(rows["words"]), rows["toxic"].to_numpy(False)
         runs = windows(words, width)
         starts = np.repeat(words.offsets[:-1], runs.lengths) + places_within(runs.lengths)
+        chosen = runs.values % parts == part
+        runs, starts = runs.where(chosen), starts[chosen]
         hashes, firsts, numbers = np.unique(runs.values, return_index=True, return_inverse=True)
         found = Ragged(numbers, runs.offsets)
         slots = (2 * items.values + is_toxic[items.owners] for items in (found, found.distinct()))
