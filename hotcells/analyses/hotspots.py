@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotcells.functions.geometry import square_edge, square_index
@@ -66,14 +66,13 @@ def locate(
     ranked: DataFrame, grid: Grid = CITY_GRID, day_base: int = 0, by: Sequence[str] = ()
 ) -> DataFrame:
     """Present ranked cells by their south-west corner and a day counted from ``day_base``."""
-    return ranked.select(
-        *by,
-        "rank",
-        grid.lat_at().alias("lat"),
-        grid.lon_at().alias("lon"),
-        F.expr(f"t - {grid.time.first} + {day_base:d} AS day"),
-        "z",
-    )
+    return ranked.select(*by, "rank", *whereabouts(grid, day_base), "z")
+
+
+def whereabouts(grid: Grid = CITY_GRID, day_base: int = 0) -> list[Column]:
+    """A cell's ``lat``, ``lon`` and ``day``, as :func:`locate` presents them."""
+    day = F.expr(f"t - {grid.time.first} + {day_base:d} AS day")
+    return [grid.lat_at().alias("lat"), grid.lon_at().alias("lon"), day]
 
 
 def full_ranking(cube: DataFrame, lattice: Lattice) -> DataFrame:

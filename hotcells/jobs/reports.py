@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotcells.analyses.hotspots import TOP_K, locate
+from hotcells.analyses.hotspots import TOP_K, locate, whereabouts
 from hotcells.grid import CITY_GRID, Grid
 from hotcells.operators.cube import Moments, moment_columns
 from hotcells.operators.grid_join import match_squares
+from hotcells.operators.neighbourhood import neighbourhood_sums
 from hotcells.operators.points import PICKUP, MalformedRecords, PointColumns, classify_records
-from hotcells.operators.ranking import rank_and_count
-from hotcells.operators.scoring import hottest_first, sparse_scores, top_cells
-from hotcells.runtime import checkpoint
+from hotcells.operators.ranking import rank_and_count, sorted_runs
+from hotcells.operators.scoring import contending_blocks, hottest_first, score_blocks, top_scores
+from hotcells.runtime import checkpoint, side_by_side
 from hotcells.sources.folders import Folder
 from hotcells.sources.text_reports import LINES, TUPLES, write_report
 from hotcells.sources.trip_csv import TripFormat, read_records
@@ -96,8 +97,8 @@ def dense_report(
     """Rank all cells and write the best as ``lat, lon, day, z`` lines, with days from 0."""
     _require_new(spark, output)
     grid = options.grid
-    census = _census(_tally_by_binning(_screened(spark, source, options), grid), options)
-    top = _top(census, options.k, day_base=0)
+    tally = _tally_by_binning(_screened(spark, source, options), grid)
+    census, top = _census_and_top(tally, options, day_base=0)
     write_report(top, output, LINES)
     return _logged(Report(top, census, grid.lattice.size))
 
@@ -111,16 +112,20 @@ def sparse_report(
 ) -> Report:
     """Rank the cells at or next to a point, and write all and the best as ``(lon,lat,day,z)``."""
     _require_new(spark, ranking_output, top_output)
-    grid = options.grid
-    census = _census(_tally_by_binning(_screened(spark, source, options), grid), options)
-    scores = checkpoint(sparse_scores(census.cube, grid.lattice, known=census.moments))
-    ranked, count = rank_and_count(scores.where("z IS NOT NULL"), hottest_first(grid.lattice))
-    ranking = locate(ranked, grid)
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        top = pool.submit(write_report, ranking.where(f"rank < {options.k:d}"), top_output, TUPLES)
-        write_report(ranking, ranking_output, TUPLES)
-        top.result()
-    return _logged(Report(ranking, census, count))
+    grid, cells = options.grid, options.grid.lattice
+    census, scores = _census_and_scores(
+        _tally_by_binning(_screened(spark, source, options), grid),
+        options,
+        lambda cube: checkpoint(neighbourhood_sums(cube, cells)),
+    )
+    runs = sorted_runs(scores.where("z IS NOT NULL"), hottest_first(cells))
+    (ranked, count), *_ = side_by_side(
+        spark,
+        lambda: rank_and_count(runs),
+        lambda: write_report(runs.select(*whereabouts(grid), "z"), ranking_output, TUPLES),
+        lambda: write_report(locate(top_scores(runs, cells, options.k), grid), top_output, TUPLES),
+    )
+    return _logged(Report(locate(ranked, grid), census, count))
 
 
 def join_report(
@@ -136,8 +141,8 @@ def join_report(
     if output:
         _require_new(spark, output)
     grid = options.grid
-    census = _census(_tally_by_join(_screened(spark, source, options), grid), options)
-    top = _top(census, options.k, day_base=1)
+    tally = _tally_by_join(_screened(spark, source, options), grid)
+    census, top = _census_and_top(tally, options, day_base=1)
     if output:
         write_report(top, output, LINES)
     return _logged(Report(top, census, grid.lattice.size, census.steps))
@@ -178,14 +183,32 @@ def _tally_by_join(records: DataFrame, grid: Grid) -> DataFrame:
     return tally.withColumnsRenamed({"n_binned": "records", "n_joined": "n"})
 
 
-def _top(census: Census, k: int, day_base: int) -> DataFrame:
-    top = top_cells(census.cube, census.grid.lattice, k, known=census.moments)
-    return checkpoint(locate(top, census.grid, day_base))
+def _census_and_top(
+    tally: DataFrame, options: ReportOptions, day_base: int
+) -> tuple[Census, DataFrame]:
+    cells, k = options.grid.lattice, options.k
+    census, scores = _census_and_scores(
+        tally, options, lambda cube: contending_blocks(cube, cells, k)
+    )
+    return census, checkpoint(locate(top_scores(scores, cells, k), options.grid, day_base))
+
+
+def _census_and_scores(
+    tally: DataFrame, options: ReportOptions, block_sums: Callable[[DataFrame], DataFrame]
+) -> tuple[Census, DataFrame]:
+    """The block sums do not wait for the census; only the last step of a score needs both."""
+    tally = checkpoint(tally)
+    census, sums = side_by_side(
+        tally.sparkSession,
+        lambda: _census(tally, options),
+        lambda: block_sums(tally.where("n > 0")),
+    )
+    return census, score_blocks(sums, options.grid.lattice, census.moments)
 
 
 def _census(tally: DataFrame, options: ReportOptions) -> Census:
     """One rollup gives a row for each time step and one for the whole input."""
-    tally, grid = checkpoint(tally), options.grid
+    grid = options.grid
     by_status = (f"sum(IF(status = '{status}', records, 0))" for status in STATUSES)
     rollup = tally.rollup("t").agg(
         *map(F.expr, ["grouping(t)", "count_if(n > 0)"]),

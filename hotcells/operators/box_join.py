@@ -8,7 +8,7 @@ both touch just a few. A point has one tile per level, so no pair is found twice
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -65,7 +65,8 @@ class BoxJoin:
     The lightest tiers are broadcast for as long as they fit ``broadcast_limit`` together. That
     takes in the rare huge boxes, whose few tiles would be the most crowded keys of a shuffle.
     Heavier tiers are shuffled by tile, after equal points have been merged, and any tile that is
-    crowded even then is split over several tasks.
+    crowded even then is split over several tasks. Boxes of a regular layout need not be measured,
+    if ``tier_bounds`` names all their tiers, with a bound on the bytes of each, and those fit.
     """
 
     def __init__(
@@ -73,6 +74,7 @@ class BoxJoin:
         boxes: DataFrame,
         *scales: Sequence[Span],
         broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+        tier_bounds: Mapping[Tier, int] | None = None,
     ) -> None:
         spans = _with_tile_sizes(boxes, [span for scale in scales for span in scale])
         numbers = [number for number, scale in enumerate(scales) for _ in scale]
@@ -83,7 +85,8 @@ class BoxJoin:
         self._boxes = boxes.selectExpr("*", *map(self._level_sql, range(len(scales))))
         self.broadcast_tiers: list[Tier] = []
         self.shuffled_tiers: list[Tier] = []
-        for tier, size in self._tier_sizes():
+        surely_fits = tier_bounds and sum(tier_bounds.values()) <= broadcast_limit
+        for tier, size in tier_bounds.items() if surely_fits else self._tier_sizes():
             broadcast_limit -= size
             (self.broadcast_tiers if broadcast_limit >= 0 else self.shuffled_tiers).append(tier)
 

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from hotcells.functions.geometry import all_finite, rectangle_ring, square_edge
 from hotcells.grid import CITY_GRID, Grid
 from hotcells.lattice import Axis, Lattice
-from hotcells.operators.box_join import BoxJoin, plane
+from hotcells.operators.box_join import BoxJoin, Span
 from hotcells.operators.cube import all_cells, on_grid, with_all_cells
 
 # The squares of saved grids, whose sizes stand in each row.
 SAVED_SQUARES = Lattice((Axis("cx", "nx"), Axis("cy", "ny")))
 
+# A rectangle touches at most 3 x 3 tiles of its own size, and has an entry of six numbers in each.
+MOST_BYTES_PER_RECTANGLE = 9 * 220
+
 
 def usable_grids(saved: DataFrame) -> DataFrame:
     """The saved settings that describe a grid, with its columns ``nx`` and rows ``ny``."""
@@ -59,12 +62,19 @@ def grid_rectangles(spark: SparkSession, grid: Grid = CITY_GRID) -> DataFrame:
     return all_cells(spark, grid.flat.lattice).withColumns(bounds)
 
 
+def rectangle_join(spark: SparkSession, grid: Grid) -> BoxJoin:
+    """A grid's rectangles, ready to be joined. With tiles of their own size, all are on level 0."""
+    spans = [Span("lon", "x1", "x2", grid.cell_width), Span("lat", "y1", "y2", grid.cell_height)]
+    bounds = {(0,): grid.nx * grid.ny * MOST_BYTES_PER_RECTANGLE}
+    return BoxJoin(grid_rectangles(spark, grid), spans, tier_bounds=bounds)
+
+
 def match_squares(positions: DataFrame, grid: Grid, by: Sequence[str]) -> DataFrame:
     """Count positions per group and square both ways in one pass: ``n_joined`` and ``n_binned``.
 
     Rows without a position are counted in ``n_binned`` under a null square.
     """
-    join = BoxJoin(grid_rectangles(positions.sparkSession, grid), plane(grid.step))
+    join = rectangle_join(positions.sparkSession, grid)
     pairs = join.pairs(positions.select(*by, "lon", "lat"), keep_points=True)
     square = (
         F.coalesce(name, F.when(F.expr("lon IS NOT NULL"), binned)).alias(name)

@@ -48,17 +48,23 @@ def top_k_each(rows: DataFrame, order: Order, k: str, by: Sequence[str]) -> Data
 
 def with_rank(rows: DataFrame, order: Order) -> DataFrame:
     """Sort all rows and number them from 0, as the bigint ``rank``."""
-    return rank_and_count(rows, order)[0]
+    return rank_and_count(sorted_runs(rows, order))[0]
 
 
-def rank_and_count(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
-    """The result of :func:`with_rank`, and how many rows it has.
+def sorted_runs(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows in order, each with its ``run``, which is a partition, and its ``place`` there.
 
-    A distributed sort cuts the table into runs, one per partition. A row's rank is its place in its
-    run plus the lengths of the earlier runs. The cuts are sampled, so a checkpoint pins them.
+    The cuts between the runs of a distributed sort are sampled, so a checkpoint pins them.
     """
     places = ["spark_partition_id() AS run", f"{ROW_ID} AS place"]
-    runs = checkpoint(rows.orderBy(*order).selectExpr("*", *places))
+    return checkpoint(rows.orderBy(*order).selectExpr("*", *places))
+
+
+def rank_and_count(runs: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of :func:`sorted_runs` with their ``rank``, and how many they are.
+
+    A row's rank is its place in its run plus the lengths of the earlier runs.
+    """
     extents = runs.groupBy("run").agg(F.expr("min(place)"), F.expr("count(*)")).collect()
     shifts, earlier = [0] * (max((run for run, _, _ in extents), default=0) + 1), 0
     for run, first_place, length in sorted(extents):

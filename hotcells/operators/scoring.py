@@ -27,27 +27,26 @@ def sparse_scores(
     by: Sequence[str] = (),
     kernel: Kernel | None = None,
     also: DataFrame | None = None,
-    known: Moments | None = None,
 ) -> DataFrame:
     """``n``, ``s``, ``w`` and ``z`` of the cells within reach of the cube's rows or of ``also``.
 
     Mean and standard deviation always cover the whole lattice, so a cell's score does not depend
-    on which other cells are scored; if they are ``known`` already, that saves a pass over the cube.
-    ``z`` is null where it is undefined.
+    on which other cells are scored. ``z`` is null where it is undefined.
     """
     kernel = kernel or block(lattice)
-    values = cube.select(*by, *lattice.keys, "n")
-    if also is not None:
-        values = values.unionByName(also.selectExpr(*by, *lattice.keys, "0L AS n"))
+    values = cube if also is None else _with_empty_cells(cube, also, [*by, *lattice.keys])
     sums = neighbourhood_sums(values, lattice, by, kernel)
-    if known:
-        judged = sums.selectExpr("*", f"{double(known.mean)} AS mean", f"{double(known.sd)} AS sd")
-    else:
-        judged = with_summary(sums, moments(cube, lattice, by), by)
+    judged = with_summary(sums, moments(cube, lattice, by), by)
     z = gi_star_z(lattice.size_sql, squared_weights="q").alias("z")
     return judged.withColumn("q", total_weight(lattice, kernel, power=2)).select(*sums.columns, z)
 
 
+def score_blocks(sums: DataFrame, lattice: Lattice, known: Moments) -> DataFrame:
+    """Add ``z`` to the block sums of a cube whose moments are ``known``, without a pass over it."""
+    judged = sums.selectExpr("*", f"{double(known.mean)} AS mean", f"{double(known.sd)} AS sd")
+    return judged.select(*sums.columns, gi_star_z(lattice.size_sql).alias("z"))
+
+
 def dense_scores(cube: DataFrame, lattice: Lattice, by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`sparse_scores`, for every cell of the lattice."""
     if by:
@@ -91,15 +90,19 @@ def top_scores(scores: DataFrame, lattice: Lattice, k: int, by: Sequence[str] =
     return top_k(scores, hottest_first(lattice), k, by).where("z IS NOT NULL")
 
 
-def top_cells(
-    cube: DataFrame, lattice: Lattice, k: int, by: Sequence[str] = (), known: Moments | None = None
-) -> DataFrame:
+def top_cells(cube: DataFrame, lattice: Lattice, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` best of all cells of a count cube, empty ones too, without listing them all."""
     groups = cube.select(*by).distinct() if by else cube.sparkSession.range(1, numPartitions=1)
-    scores = sparse_scores(cube, lattice, by, also=_rim_cells(groups, lattice, k), known=known)
+    scores = sparse_scores(cube, lattice, by, also=_rim_cells(groups, lattice, k))
     return top_scores(scores, lattice, k, by)
 
 
+def contending_blocks(cube: DataFrame, lattice: Lattice, k: int) -> DataFrame:
+    """The block sums of every cell of a count cube that can be among its ``k`` best."""
+    rim = _rim_cells(cube.sparkSession.range(1, numPartitions=1), lattice, k)
+    return neighbourhood_sums(_with_empty_cells(cube, rim, lattice.keys), lattice)
+
+
 def top_cells_each(cube: DataFrame, lattice: Lattice, k: str, by: Sequence[str]) -> DataFrame:
     """Like :func:`top_cells`, where each group has its own ``k`` in one of the ``by`` columns."""
     rims = _rim_cells(cube.select(*by).distinct(), lattice, k)
@@ -107,6 +110,10 @@ def top_cells_each(cube: DataFrame, lattice: Lattice, k: str, by: Sequence[str])
     return top_k_each(scores.where("z IS NOT NULL"), hottest_first(lattice), k, by)
 
 
+def _with_empty_cells(cube: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return cube.select(*keys, "n").union(cells.selectExpr(*keys, "0L AS n"))
+
+
 def _rim_cells(groups: DataFrame, lattice: Lattice, k: int | str) -> DataFrame:
     """The only cells that can rank in the top ``k`` with nothing in their neighbourhood.
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hotcells.grid import CITY_GRID, Period
 from hotcells.operators.cube import build_cube
 from hotcells.operators.points import valid_points, within
-from hotcells.runtime import core_count, scratch_folder
-from hotcells.sources.tables import read_table
-from hotcells.sources.trip_csv import MOST_ROWS_PER_FILE, write_trip_csv
+from hotcells.runtime import scratch_folder
+from hotcells.sources.tables import on_all_cores, read_table
+from hotcells.sources.trip_csv import write_trip_csv
 
 CELLS = CITY_GRID.lattice
 QUARTER = Period(date(2015, 1, 1), date(2015, 3, 31))
@@ -37,11 +37,10 @@ def city_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_csv(trips: DataFrame) -> str:
-    """Write the rows, as they are, to a new CSV folder for the jobs that start from files.
+    """Write a Parquet table, as it is, to a new CSV folder for the jobs that start from files.
 
-    There is a file for every core at least.
+    All cores write, and so all of them find a file to parse.
     """
-    spark = trips.sparkSession
-    path = f"{scratch_folder(spark)}/trips"
-    write_trip_csv(trips, path, min(trips.count() // core_count(spark) + 1, MOST_ROWS_PER_FILE))
+    path = f"{scratch_folder(trips.sparkSession)}/trips"
+    write_trip_csv(on_all_cores(trips), path)
     return path

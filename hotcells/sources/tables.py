@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hotcells.runtime import core_count
 from hotcells.sources.folders import Folder
 
 
@@ -18,6 +20,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """All rows of a Parquet table in about as many tasks as there are cores, or more.
+
+    A scan cannot split a row group. Where that would leave cores idle, several tasks read each
+    group and deal its rows among them, which is cheaper than a shuffle. Larger tables stay as they
+    are. This pays ahead of work that costs far more per row than reading it.
+    """
+    cores = core_count(table.sparkSession)
+    busy = len(table.select(F.spark_partition_id()).distinct().head(cores))
+    lanes = cores // (busy or cores)
+    if lanes == 1:
+        return table
+    shares = (table.where(f"_metadata.row_index % {lanes} = {lane}") for lane in range(lanes))
+    return reduce(DataFrame.union, shares)
+
+
 def small_table(spark: SparkSession, columns: Sequence[np.ndarray], schema: str) -> DataFrame:
     """A few rows from one array per column. Going through Arrow starts no Python workers."""
     struct = StructType.fromDDL(schema)

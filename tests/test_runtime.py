@@ -1,10 +1,12 @@
-"""How long interim tables stay on disk."""
+"""How long interim tables stay on disk, and steps that run at the same time."""
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 
-from hotcells.runtime import interim_tables, release, stored
+from hotcells.runtime import interim_tables, release, side_by_side, stored
 
 
 def test_a_step_leaves_only_what_it_keeps(spark, stored_tables):
@@ -32,3 +34,25 @@ def test_a_step_cannot_remove_a_table_that_it_did_not_store(spark):
     with interim_tables(spark), pytest.raises(KeyError):
         release(theirs)
     assert theirs.count() == 3
+
+
+def test_steps_side_by_side_share_the_callers_job_properties_and_tables(spark, stored_tables):
+    context, meeting = spark.sparkContext, Barrier(3, timeout=60)
+
+    def step(rows):
+        meeting.wait()
+        return stored(spark.range(rows)).count(), context.getLocalProperty("team")
+
+    context.setLocalProperty("team", "maps")
+    with interim_tables(spark):
+        results = side_by_side(spark, lambda: step(1), lambda: step(2), lambda: step(3))
+        assert stored_tables() == 3
+    context.setLocalProperty("team", None)
+    assert results == [(1, "maps"), (2, "maps"), (3, "maps")] and stored_tables() == 0
+
+
+def test_a_failure_is_raised_once_the_steps_beside_it_have_ended(spark):
+    counts = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
+    assert counts == [5]

@@ -13,6 +13,7 @@ from hotcells.grid import Envelope
 from hotcells.runtime import session_settings
 from hotcells.sources.folders import Folder
 from hotcells.sources.point_store import read_range, write_clustered
+from hotcells.sources.tables import on_all_cores, read_table
 from hotcells.sources.text_reports import LINES, TUPLES, read_report, write_report
 from hotcells.sources.trip_csv import read_lines, read_trip_csv, write_trip_csv
 from hotcells.sources.versioned import KeyedTable, Store
@@ -128,3 +129,21 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("count", [0, 1_000])
+def test_one_row_group_is_dealt_to_all_cores_without_a_shuffle(spark, tmp_path, capsys, count):
+    spark.range(count).selectExpr("id % 7 AS n").coalesce(1).write.parquet(f"{tmp_path}/t.parquet")
+    dealt = on_all_cores(read_table(spark, str(tmp_path), "t"))
+    rows = dealt.selectExpr("*", "spark_partition_id()").collect()
+    assert sorted(n for n, _ in rows) == sorted(number % 7 for number in range(count))
+    assert len({task for _, task in rows}) == min(count, runtime.core_count(spark))
+    dealt.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_table_that_fills_the_cores_is_scanned_once(spark, tmp_path):
+    files = 2 * runtime.core_count(spark)
+    spark.range(10 * files, numPartitions=files).write.parquet(f"{tmp_path}/t.parquet")
+    table = read_table(spark, str(tmp_path), "t")
+    assert on_all_cores(table) is table

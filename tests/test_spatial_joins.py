@@ -8,7 +8,9 @@ from collections import Counter
 
 import pytest
 
+from hotcells.grid import Grid
 from hotcells.operators.box_join import BoxJoin, Span, plane
+from hotcells.operators.grid_join import MOST_BYTES_PER_RECTANGLE, rectangle_join
 from hotcells.operators.lookup import broadcast_if_small, id_filter
 from hotcells.operators.polygons import points_in_polygons, touching_polygons, with_area
 from tests.samples import frame, rows_of
@@ -112,3 +114,15 @@ def test_lookups_broadcast_only_what_fits(spark, limit):
     wanted = frame(spark, [(3,), (3,), (70,), (500,)], "id bigint")
     assert rows_of(spark.range(100).transform(id_filter(wanted, "id", limit))) == [(3,), (70,)]
     assert (broadcast_if_small(wanted, limit) is wanted) == (limit == 0)
+
+
+@pytest.mark.parametrize("grid", [Grid(), Grid(step=0.3, step_y=0.0007), Grid(step=5.0)])
+def test_the_bound_on_a_grids_rectangles_holds_when_they_are_measured(spark, grid):
+    join = rectangle_join(spark, grid)
+    ((tier, size),) = join._tier_sizes()
+    assert join.broadcast_tiers == [tier] and size <= grid.nx * grid.ny * MOST_BYTES_PER_RECTANGLE
+
+
+def test_the_rectangles_of_a_very_fine_grid_are_not_broadcast(spark):
+    join = rectangle_join(spark, Grid(step=0.0008))
+    assert (join.broadcast_tiers, join.shuffled_tiers) == ([], [(0,)])
