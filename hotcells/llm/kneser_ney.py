@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hotcells.llm.term_table import Splitter, TermTable
 from hotcells.llm.words import Ragged
 from hotcells.operators.columns import with_summary
 from hotcells.operators.lookup import look_up
@@ -103,12 +104,11 @@ class ClassModels:
 class StoredModels:
     """The same models as tables of any size, which last as long as the application.
 
-    The log ratio of ``w`` after ``v`` is ``backoff_term[v] + word_term[w] + pair_term[vw]``. Words
-    that are not listed have ``other_term`` as their word term; all other missing terms are 0.
+    The log ratio of ``w`` after ``v`` is ``other_term + backoff_term[v] + term[w] + term[vw]``, in
+    which the terms of a word or pair that is not listed are 0.
     """
 
-    words: DataFrame
-    pairs: DataFrame
+    terms: TermTable
     other_term: float
 
     @classmethod
@@ -118,10 +118,12 @@ class StoredModels:
         The row with a null ``word`` stands for all other words.
         """
         contexts = words.select(F.col("word").alias("before"), *_each("#_uses AS #_context"))
+        uses = F.expr("ordinary_uses + toxic_uses AS uses")
         shares = stored(
             look_up(pairs, contexts, ["before"]).select(
                 "before",
                 "word",
+                uses,
                 *_each(f"greatest(#_uses - {DISCOUNT}D, 0) / greatest(#_context, 1) AS #_share"),
                 *_each("greatest(#_uses - 1, 0) AS #_repeats"),
             )
@@ -141,32 +143,26 @@ class StoredModels:
         totals = counted.agg(F.sum("pooled").alias("pool"), *sums)
         probability = _each("#_own / #_all + (1 - #_kept / #_all) * pooled / pool AS #_word")
         rated = with_summary(counted, totals)
-        rated = stored(rated.select("word", *_each("#_backoff"), *probability))
+        rated = stored(rated.select("word", uses, *_each("#_backoff"), *probability))
         backoffs = rated.select(F.col("word").alias("before"), *_each("#_backoff"))
         in_context = look_up(shares, backoffs, ["before"])
         pair_terms = (
             look_up(in_context, rated.select("word", *_each("#_word")), ["word"])
-            .select("before", "word", *_each("log1p(#_share / (#_backoff * #_word)) AS #_gain"))
-            .selectExpr("before", "word", "toxic_gain - ordinary_gain AS pair_term")
+            .select(*PAIR, "uses", *_each("log1p(#_share / (#_backoff * #_word)) AS #_gain"))
+            .selectExpr(*PAIR, "toxic_gain - ordinary_gain AS term", "0D AS backoff_term", "uses")
         )
-        word_terms = rated.selectExpr(
-            "word",
-            "ln(toxic_word / ordinary_word) AS word_term",
-            "ln(toxic_backoff / ordinary_backoff) AS backoff_term",
+        word_term = F.expr("ln(toxic_word / ordinary_word)")
+        ((other_term,),) = rated.where("word IS NULL").select(word_term).collect()
+        backoff_term = F.expr("ln(toxic_backoff / ordinary_backoff)")
+        word_terms = rated.where("word IS NOT NULL").select(
+            F.expr("bigint(NULL)"), "word", word_term - other_term, backoff_term, "uses"
         )
-        (other,) = word_terms.where("word IS NULL").collect()
-        return cls(word_terms, stored(pair_terms), other.word_term)
+        return cls(TermTable.of(pair_terms.union(word_terms)), other_term)
 
-    def log_ratios(self, counted: DataFrame) -> DataFrame:
-        """``(key, log_ratio)`` from the ``uses`` of each ``(key, before, word)``.
-
-        The first word of a text has a null before it. Only the uses that are ``followed`` by
-        another word pay its backoff.
-        """
-        known = look_up(look_up(counted, self.words, ["word"], "left"), self.pairs, PAIR, "left")
-        per_use = F.coalesce("word_term", F.lit(self.other_term)) + F.expr("nvl(pair_term, 0)")
-        term = F.col("uses") * per_use + F.expr("followed * nvl(backoff_term, 0)")
-        return known.groupBy("key").agg((F.sum(term) / F.sum("uses")).alias("log_ratio"))
+    def log_ratios(self, texts: DataFrame, split: Splitter) -> DataFrame:
+        """``(key, log_ratio)`` for each different text ``(key, source)`` that has words."""
+        log_ratio = (F.col("mean") + self.other_term).alias("log_ratio")
+        return self.terms.means(texts, split).select("key", log_ratio)
 
 
 def _each(formula: str) -> list[Column]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
@@ -19,6 +19,7 @@ from hotcells.llm.hash_buckets import Level, gather, levels_for
 from hotcells.llm.kneser_ney import PAIR, ClassModels, StoredModels, Vocabulary
 from hotcells.llm.near_duplicates import later_near_copies
 from hotcells.llm.tasks import column_function, map_slices, per_worker
+from hotcells.llm.term_table import Splitter
 from hotcells.llm.words import Ragged, Words, cut_bytes, joined_bytes, places_within, windows
 from hotcells.operators.batches import as_matrix
 from hotcells.operators.lookup import broadcast_if_small, is_small
@@ -39,9 +40,6 @@ COUNTS_PER_BUCKET = 2**18
 # The pairs outweigh their texts, so they are counted in parts, one shuffle on disk at a time.
 PAIR_PARTS = 2
 
-# From a column of texts, or of hashes, to the hashes of their words.
-Splitter = Callable[[pa.Array], Ragged]
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -95,7 +93,7 @@ def fit_toxicity(
         )
         models = _estimate(words, reduce(DataFrame.union, pairs))
         if isinstance(models, StoredModels):
-            models = replace(models, words=keep(models.words), pairs=keep(models.pairs))
+            models = replace(models, terms=replace(models.terms, tail=keep(models.terms.tail)))
         count = examples.count()
         return ToxicityModel(models, *_calibrate(examples, models), count, labelled.count() - count)
 
@@ -104,7 +102,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``log_ratio``, toxic less ordinary log-likelihood per word, and ``score`` from 0 to 1.
 
     Only the text is read. One without words has a log ratio of 0. Nothing is shuffled unless the
-    models are too large for a broadcast.
+    models are too large for a broadcast; see :mod:`hotcells.llm.term_table` for those.
     """
     logit = model.slope * F.col("log_ratio") + model.intercept
     rated = _with_log_ratio(docs, model.models, whole_text(), _word_hashes)
@@ -138,28 +136,10 @@ def _with_log_ratio(
 def _with_joined_log_ratio(
     rows: DataFrame, models: StoredModels, source: Column, split: Splitter
 ) -> DataFrame:
-    """Each different text is scored once, and each of its different pairs is looked up once."""
-
-    def count_pairs(texts: pa.RecordBatch) -> pa.RecordBatch:
-        words = split(texts["source"])
-        hashes, places = words.values.view(np.int64), places_within(words.lengths)
-        uses = {
-            "key": texts["key"].take(words.owners),
-            "before": pa.array(np.roll(hashes, 1), mask=places == 0),
-            "word": hashes,
-            "followed": (places + 1 < words.lengths[words.owners]).astype(np.int64),
-        }
-        by_pair = pa.table(uses).group_by(["key", *PAIR], use_threads=False)
-        counted = by_pair.aggregate([("followed", "count"), ("followed", "sum")])
-        columns = [column.combine_chunks() for column in counted.columns]
-        return pa.record_batch(columns, names=fields)
-
-    fields = ["key", *PAIR, "uses", "followed"]
-    schema = ", ".join(f"{name} long" for name in fields)
-    different = rows.select(source.alias("source")).distinct()
+    """The ratios are worked out by the hash of each text, and joined back to all its copies."""
+    texts = rows.select(F.xxhash64(source).alias("key"), source.alias("source"))
     with interim_tables(rows.sparkSession) as keep:
-        keyed = different.withColumn("key", F.xxhash64("source"))
-        ratios = keep(models.log_ratios(stored(map_slices(keyed, count_pairs, schema))))
+        ratios = keep(models.log_ratios(texts, split))
     rated = with_findings(rows, F.xxhash64(source), ratios)
     return rated.withColumn("log_ratio", F.coalesce("log_ratio", F.lit(0.0)))
 

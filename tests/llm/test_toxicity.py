@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import regex
 
-from hotcells.llm import hash_buckets, queries, toxicity
+from hotcells.llm import hash_buckets, queries, term_table, toxicity
 from hotcells.llm.kneser_ney import StoredModels
 from hotcells.llm.toxicity import fit_toxicity, score_toxicity
 from hotcells.operators import lookup
@@ -140,6 +140,7 @@ def test_log_ratios_equal_a_plain_model_whether_broadcast_or_joined(spark, monke
         monkeypatch.setattr(toxicity, "is_small", lambda _: False)
         monkeypatch.setattr(lookup, "is_small", lambda *_: False)
         monkeypatch.setattr(hash_buckets, "FAN_OUT_BITS", 5)
+        monkeypatch.setattr(term_table, "HEAD_TERMS", 3)
     # Made-up insults, as above.
     rows = [(f"get {text_of(n, 30)} lost{' blorp' * (n < 3)}", 0) for n in range(200)]
     rows += [(f"blorp {text_of(n // 2, 30)}, get lost! Blorp blorp", 1) for n in range(400, 450)]
