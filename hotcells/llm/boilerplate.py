@@ -90,6 +90,7 @@ def article_of(blocks: list[Block]) -> list[Block]:
     so the markup has to tell these apart. Furniture goes, and so do links outside a marked article.
     The article is then the part of the layout with the most words, along with the parts like it
     and with what lies between them and the headline. Of a header, only the headings can stay.
+    Anonymous parts all look alike, so they count only from the headline on and while the text runs.
     """
     eligible = [block for block in blocks if _may_be_article(block)]
     words = Counter()
@@ -110,6 +111,10 @@ def article_of(blocks: list[Block]) -> list[Block]:
     if best.is_article:
         homes = alike & titled if best in titled else alike
         return [block for block in eligible if block.element.home in homes]
+    if best.is_anonymous:
+        start = max((e.first for e in headlines if e.first < best.last), default=0)
+        earlier = {home for home in alike if start < home.last <= best.last}
+        alike = earlier | _sequels(best, alike, eligible, words)
     first, last = min(home.first for home in alike), max(home.last for home in alike)
     if titled.isdisjoint(alike):
         above = (e.first for e in headlines if e.first < first and (not e.zone or e.home.parent))
@@ -117,6 +122,25 @@ def article_of(blocks: list[Block]) -> list[Block]:
     return [b for b in eligible if first <= b.element.first and b.element.last <= last]
 
 
+def _sequels(
+    best: Element, alike: set[Element], eligible: list[Block], words: Counter[Element]
+) -> set[Element]:
+    """The parts after the ``best`` one that carry its text on.
+
+    Such a part has half of all blocks since the text before it, which a sidebar among its links or
+    a footer beyond them has not. Or else it has several paragraphs, and more words than the best.
+    """
+    paragraphs = Counter(b.element.home for b in eligible if b.element.tag not in HEADINGS)
+    text_ends = {block.element.home: block.element.last for block in eligible}
+    sequels, reached = set(), text_ends[best]
+    for home in sorted((e for e in alike if e.first >= best.last), key=lambda e: e.first):
+        is_close = 2 * paragraphs[home] >= home.last - reached
+        if is_close or (paragraphs[home] > 1 and words[home] > words[best]):
+            sequels.add(home)
+            reached = text_ends[home]
+    return sequels
+
+
 def _may_be_article(block: Block) -> bool:
     element = block.element
     if element.zone:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -33,6 +34,19 @@ FURNITURE_WORDS = frozenset(
     " social sponsor sponsored subscribe".split()
 )
 
+# What stands above a thread of readers' comments, in English, German, Spanish and French.
+THREAD_TITLE = re.compile(
+    r"(?:\d+ |no |reader |leave a )?(?:comments?|responses?|repl(?:y|ies)|kommentare?|antworten"
+    r"|comentarios?|respuestas?|commentaires?|réponses?)(?: \(\d+\))? ?:?".encode(),
+    re.IGNORECASE,
+)
+
+# The line that opens one comment: a short name, and then a verb of saying or a date.
+BYLINE = re.compile(
+    r"(?:\S{1,40} ){1,4}(?:(?:wrote|says|schrieb|sagt|escribió|dice|écrit|dit) ?:"
+    r"|\d{1,4}[-./]\d\d?[-./]\d{2,4}(?: \d\d?:\d\d)?|\d+ [a-z]+ ago)".encode()
+)
+
 # Elements whose end tag may be left out before a sibling of the same kind.
 SELF_ENDING = frozenset("dd dt li td th tr".split())
 
@@ -59,6 +73,7 @@ class Element:
     ``path`` is equal for the elements of a page that have the same tags and classes all the way
     up. ``role`` is what its own markup says that it is, ``zone`` the furniture or header that it
     lies in, and ``home`` the marked article around it, or else the nearest element of the layout.
+    It ``is_anonymous`` if neither its tag nor a class says what it has in common with its siblings.
     """
 
     tag: str
@@ -66,6 +81,7 @@ class Element:
     path: int
     role: str | None
     first: int
+    is_anonymous: bool = False
     last: int = 0
     zone: str | None = None
     home: Element | None = None
@@ -133,7 +149,8 @@ class Page:
         if self._open[-1].tag == tag and tag in SELF_ENDING:
             self._close(tag)
         (role, classes), parent = _described(tag, attributes), self._open[-1]
-        element = Element(tag, parent, hash((parent.path, tag, classes)), role, len(self.blocks))
+        path, is_anonymous = hash((parent.path, tag, classes)), not classes and tag != "section"
+        element = Element(tag, parent, path, role, len(self.blocks), is_anonymous)
         self._elements.append(element)
         self._open.append(element)
         self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
@@ -159,7 +176,8 @@ class Page:
         words = [0, *accumulate(block.words for block in self.blocks)]
         headlines = [0, *accumulate(block.element.tag == "h1" for block in self.blocks)]
         root, *others = self._elements
-        root.home = root
+        root.home, parents = root, {element.parent for element in others}
+        self._mark_comments([e for e in others if 0 < headlines[e.first] == headlines[e.last]])
         for element in others:
             parent, first, last = element.parent, element.first, element.last
             if element.role == "article" == parent.home.role:
@@ -170,9 +188,34 @@ class Page:
                 element.zone = "furniture"
             else:
                 element.zone = parent.zone or ("header" if element.role == "header" else None)
-            inherits = element.tag in PROSE or element.zone or parent.home.is_article
+            # Within a part of the layout, a bare div with nothing but text serves as a paragraph.
+            is_bare = element.tag == "div" and element.is_anonymous and element not in parents
+            is_prose = element.tag in PROSE or (is_bare and parent is not root)
+            inherits = is_prose or element.zone or parent.home.is_article
             element.home = parent.home if inherits and not element.is_article else element
 
+    def _mark_comments(self, below_headline: list[Element]) -> None:
+        """Make furniture of the readers' comments that no class or tag announces.
+
+        Those are siblings that each open with a byline, and elements with two signs of a thread:
+        such a child, a form, a title like "3 comments". An article may well have one of them.
+        """
+        parts = (e for e in below_headline if e.tag == "li" or e.tag not in PROSE)
+        openings = {e: self.blocks[e.first].text for e in parts if e.last - e.first > 1}
+        remarks = [element for element, text in openings.items() if BYLINE.fullmatch(text)]
+        threads = Counter(remark.parent for remark in remarks)
+        with_form = {element.parent for element in below_headline if element.tag == "form"}
+        for remark in remarks:
+            if threads[remark.parent] > 1:
+                remark.role = "furniture"
+        for part, opening in openings.items():
+            has_title = THREAD_TITLE.fullmatch(opening) is not None
+            # A signed text right under the headline is the article, even if a form follows it.
+            has_remark = part in threads and self.blocks[part.first - 1].element.tag not in HEADINGS
+            opens_as_one = has_title or BYLINE.fullmatch(opening)
+            if opens_as_one and has_title + has_remark + (part in with_form) > 1:
+                part.role = "furniture"
+
 
 def _tags_and_texts(source: str) -> Iterator[tuple[str, str, str, str]]:
     """The slash, name and attributes of each tag, and the decoded text that follows it."""

@@ -20,6 +20,7 @@ from hotcells.llm.suffix_array import Concatenation, suffix_array
 from hotcells.llm.words import Ragged, mix, offsets_of
 from hotcells.sources.tables import read_table
 from tests.llm.corpus import AWKWARD_TEXTS, given_rows, runs_of, text_of, with_clashes, words_of
+from tests.llm.sites import STYLES, Site
 from tests.samples import frame
 
 PAGES = "page_id long, url string, html string"
@@ -40,6 +41,13 @@ LONE_PAGES = {
     "<ul><li><a href=/>Home</a><li><a href=x>X</ul><h1>T</h1><div><p>a b c d e": "T a b c d e",
     "<div class=x><h1>T</h1><p>a b</div><div class=y><div>Very nice post</div></div>": "T a b",
     "</div></p><section><p>a b</section><section><p>c</section><div class=z>d</div>": "a b c",
+    "<div><p>Notice</div><div><h1>T</h1><p>a b</div><div><p>c d</div>": "T a b c d",
+    "<div><h1>T</h1><p>a</div><ul><li><a href=x>X<li><a href=y>Y</ul><div><p>Legal</div>": "T a",
+    "<div><h1>T</h1><p>a</div><nav><p>X<p>Y<p>Z</nav><div><p>b c<p>d e</div>": "T a b c d e",
+    "<main><h1>T</h1>a<div>Jo wrote:<p>b</div><div>Al, 2 days ago<p>c</div></main>": "T a",
+    "<main><h1>T</h1>a<div><h3>1 Kommentar</h3><div>Jo schrieb:<p>b</div></div></main>": "T a",
+    "<main><h1>T</h1><div>By Jo, 2015-03-07<p>a</div></main>": "T By Jo, 2015-03-07 a",
+    "<main><h1>T</h1><section><h2>Comments</h2><p>start with #</section>": "T Comments start with #",
     "<div>" * 50_000 + "deep" + '<a b="' * 50_000: "deep",
 }
 
@@ -130,6 +138,21 @@ def test_unnamed_comments_teasers_and_adverts_go_as_well(spark):
     assert texts == [f"{text_of(n, 6)} {text_of(100 + n, 30)} The end." for n in range(9)]
 
 
+def test_accuracy_on_sites_of_every_style_and_size(spark):
+    cases = [
+        ((style, size), f"http://{seed}.{size}.{number}.org/", *site.page())
+        for number, style in enumerate(STYLES)
+        for size in (1, 3, 30)
+        for seed in range(120 // size)
+        for site in [Site(style, 1_000 * size + seed)] * size
+    ]
+    texts, exact = texts_of(spark, [(url, source) for _, url, source, _ in cases]), Counter()
+    for (kind, _, _, article), text in zip(cases, texts, strict=True):
+        exact[kind] += text == article
+        assert article in text
+    assert min(exact.values()) >= 0.9 * 120
+
+
 def test_a_marked_article_loses_the_template_but_not_what_its_copies_share(spark):
     plea, story = text_of(-1, 10), text_of(-2, 50)
     pages = [("//", f"<article><p>{text_of(n, 30)}<p>{plea}</article>") for n in range(10, 16)]
