@@ -39,6 +39,19 @@ _DOT_IN_BRACKETS, _DOT_NAMES = _BRACKETED.format(r"dot|punkt|punto|point|\."), "
 # A whole run of white space. It is tried from its start only, which keeps a scan linear.
 _GAP = r"(?<!\s)\s++"
 
+# Words that announce a mail address, and everyday words that follow them without being a mailbox.
+_MAIL_CUES = r"(?:e-?mail|mail|contact|write to)(?: address)?(?: is| to| (?:me|us)(?: at| on)?)?:?"
+_NO_MAILBOXES = (
+    "me us you him her them it is was to address addresses account details form info list page"
+    " server someone support"
+).split()
+_CUED_MAILBOX = re.compile(
+    rf"\b{_MAIL_CUES}\s+(?!(?:{'|'.join(_NO_MAILBOXES)})\Z)[a-z0-9._%+-]+\Z", re.IGNORECASE
+)
+
+# A cue and a mailbox, which has at most 64 characters, lie within so many before the "at".
+_CUE_REACH = 120
+
 Span = tuple[int, int]
 
 
@@ -146,16 +159,29 @@ def spelled_signs() -> Transducer:
     """``[at]``, ``(dot)``, `` dot ``, ``plus`` before a digit and the like become their signs.
 
     Everyday words need more to go on: "point" counts only in brackets, and a bare "at" only ahead
-    of a domain that has a disguised dot and does not start with an article.
+    of a domain that has a disguised dot and does not start with an article. Ahead of a plainly
+    written domain, it takes a cue such as "mail" or "write to" before the mailbox.
     """
     signs = {"at": "@", "dot": ".", "plus": "+"}
     at = rf"(?:(?:{_GAP})?{_AT_IN_BRACKETS}\s*|{_GAP}{_AT_NAMES}\s+)"
     dot = rf"(?:(?:{_GAP})?{_DOT_IN_BRACKETS}\s*|{_GAP}{_DOT_NAMES}\s+)"
     bare_at = rf"{_GAP}at\s++(?!(?:the|a|this|that)\s)(?=[a-z0-9.-]++{dot})"
     spaced_at = rf"{_GAP}@\s++(?=[a-z][a-z0-9-]*+(?:\.[a-z]|{dot}))"
-    pattern = rf"(?P<at>{at}|{bare_at}|{spaced_at})|(?P<dot>{dot})|(?P<plus>\bplus\s++(?=[0-9]))"
+    plain_domain = r"(?!www\.)(?>(?:[a-z0-9-]++\.)+[a-z]{2,})(?![a-z0-9._%+-]*+[@/])"
+    pattern = (
+        rf"(?P<at>{at}|{bare_at}|{spaced_at})|(?P<dot>{dot})|(?P<plus>\bplus\s++(?=[0-9]))"
+        rf"|{_GAP}at\s++(?={plain_domain})"
+    )
+
+    def sign(match: re.Match[str]) -> str:
+        if match.lastgroup:
+            return signs[match.lastgroup]
+        before = (max(match.start() - _CUE_REACH, 0), match.start())
+        return "@" if _CUED_MAILBOX.search(match.string, *before) else match[0]
+
     return Transducer(
-        rf"(?i){_AT_IN_BRACKETS}|{_DOT_IN_BRACKETS}|\s(?:@|{_AT_NAMES}|{_DOT_NAMES})\s|plus\s+\d",
+        rf"(?i){_AT_IN_BRACKETS}|{_DOT_IN_BRACKETS}|\s(?:@|{_AT_NAMES}|{_DOT_NAMES})\s|plus\s+\d"
+        r"|\sat\s+[a-z0-9-]+\.[a-z0-9]",
         re.compile(pattern, re.IGNORECASE | re.ASCII),
-        lambda match: signs[match.lastgroup],
+        sign,
     )

@@ -106,6 +106,21 @@ def test_everyday_and_awkward_texts_are_left_alone(spark):
     assert masked == {number: text or "" for number, text in enumerate(texts)}
 
 
+def test_a_bare_at_before_a_plain_domain_needs_a_cue(spark):
+    found = {
+        "Write to jo at example.com.": "Write to [EMAIL].",
+        "E-mail: jo.doe  AT  mail.example.org, please": "E-mail: [EMAIL], please",
+        "contact me at jo at example.com today": "contact me at [EMAIL] today",
+        "my email address is ｊｏ at example.com": "my email address is [EMAIL]",
+        "mail Jo at jo.doe@example.com": "mail Jo at [EMAIL]",
+    }
+    everyday = ["Contact us at example.com", "the contact form at example.com", "jo at example.com"]
+    everyday += ["contact sales at www.example.com", "contact sales at example.com/shop"]
+    everyday += ["blackmail cases at example.com", "mail x at " + "ab." * 100_000 + "cd/"]
+    masked = by_id(mask_personal_data(documents(spark, [*found, *everyday])), "masked_text")
+    assert masked == dict(enumerate([*found.values(), *everyday]))
+
+
 def test_an_article_after_a_number_is_no_digit_of_it(spark):
     texts = ["au +1 555 555 0123 un soir ou deux", "la 4111 1111 1111 111１ un soir ou deux"]
     masked = by_id(mask_personal_data(documents(spark, texts)), "masked_text")
