@@ -1,11 +1,12 @@
 """The main text of web pages: what is left when all that their host repeats is taken away.
 
 The token streams of a host's pages are concatenated, and a suffix array shows the long substrings
-that different pages share. A host too large for one task is dealt into shards. Whatever is on some
-share of its pages is on that share of at least one shard's, so the shards' suffix arrays propose
-every repeat, and a second pass counts the proposals in all of them (Savasere, Omiecinski and
-Navathe, 1995). The result therefore does not depend on the sharding. All passes take the same
-rows and columns, so Spark shuffles the pages once and reuses that exchange.
+that different pages share. A host too large for one task is dealt into shards, which each report
+what is on half the required share of their own pages. What they pass over adds up to less than half
+of the required pages, so the reports of every repeat add up to more (Cao and Wang, 2004). Only such
+candidates go back to the shards to be counted exactly. They are at most ``2 / min_share`` times as
+many as the tokens of an average page, however large the host, and the result does not depend on the
+sharding. All passes take the same rows and columns, so Spark shuffles the pages once.
 """
 
 from __future__ import annotations
@@ -120,26 +121,27 @@ def _repeats_across_shards(shards: GroupedData, rules: Boilerplate) -> GroupedDa
         if not len(pages := _counted_across_shards(shard)):
             return _as_rows(pages, NO_COUNTS)
         host_pages = pages["host_pages"][0].as_py()
-        in_proportion = -(-rules.min_pages(host_pages) * len(pages) // host_pages)
+        half_share = -(-rules.min_pages(host_pages) * len(pages) // (2 * host_pages))
         concatenated = Concatenation(_streams(pages), rules.min_tokens)
-        return _as_rows(pages, concatenated.repeats(in_proportion))
+        return _as_rows(pages, concatenated.repeats(half_share))
 
     def count(shard: pa.Table, given: pa.Table) -> pa.Table:
         pages = _counted_across_shards(shard)
         counts = Concatenation(_streams(pages), rules.min_tokens).count(_listed_counts(given).index)
         return _as_rows(pages, counts[counts > 0])
 
-    def to_all_shards(counts: DataFrame, min_pages: str) -> GroupedData:
+    def to_all_shards(counts: DataFrame, is_frequent: str) -> GroupedData:
         summed = counts.groupBy(*HOST, "fingerprint").agg(F.sum("pages").alias("pages"))
-        lists = summed.where(f"pages >= {min_pages}").groupBy(*HOST, F.expr("fingerprint % 32"))
+        lists = summed.where(is_frequent).groupBy(*HOST, F.expr("fingerprint % 32"))
         windows = F.collect_list(F.struct("fingerprint", "pages")).alias("windows")
         each = "explode(sequence(0L, shards - 1)) AS shard"
         return lists.agg(windows).selectExpr("host", each, "windows").groupBy(*SHARD)
 
     schema = "host string, host_pages long, shards long, fingerprint long, pages long"
-    proposed = to_all_shards(shards.applyInArrow(propose, schema), "1")
+    min_pages = f"greatest(2, {rules.min_share}D * host_pages)"
+    proposed = to_all_shards(shards.applyInArrow(propose, schema), f"2 * pages > {min_pages}")
     counted = shards.cogroup(proposed).applyInArrow(count, schema)
-    return to_all_shards(counted, f"greatest(2, {rules.min_share}D * host_pages)")
+    return to_all_shards(counted, f"pages >= {min_pages}")
 
 
 def _counted_across_shards(shard: pa.Table) -> pa.Table:

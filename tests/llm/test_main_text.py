@@ -179,6 +179,29 @@ def test_splitting_a_large_host_changes_no_text(spark, either_join, monkeypatch,
     assert texts_of(spark, pages, rules=rules, shard_pages=10) == expected + expected[:1] * 50
 
 
+def test_shards_of_few_pages_are_not_sent_the_unique_text_of_their_host(spark, monkeypatch):
+    def bounded(given, listed=main_text._listed_counts):
+        assert len(counts := listed(given)) < 200
+        return counts
+
+    articles = [text_of(100 + n, 200) for n in range(240)]
+    monkeypatch.setattr(main_text, "_listed_counts", bounded)
+    pages = [("http://a.org/", unlabelled(article)) for article in articles]
+    assert texts_of(spark, pages, shard_pages=20) == articles
+
+
+def test_repeats_that_some_shards_pass_over_are_still_counted_exactly(spark):
+    # Adverts run on 29, 30 and 31 pages, of which a repeat needs 30 and a shard's report about 3.
+    adverts = [advert for advert in range(9) for _ in range(29 + advert % 3)] + [9] * 30
+    articles = [text_of(100 + n, 20) for n in range(300)]
+    pages = [("//", unlabelled(text, advert=k)) for text, k in zip(articles, adverts, strict=True)]
+    expected = [
+        text + f" {text_of(-10 - k, 15)}" * (adverts.count(k) < 30)
+        for text, k in zip(articles, adverts, strict=True)
+    ]
+    assert texts_of(spark, pages, rules=Boilerplate(min_share=0.1), shard_pages=50) == expected
+
+
 def test_the_pages_are_shuffled_to_their_shards_once(spark, given, capsys):
     texts = extract_main_text(read_table(spark, given, "pages"), shard_pages=10)
     texts.collect()
