@@ -9,12 +9,16 @@ from itertools import groupby
 
 import numpy as np
 
-from hotcells.llm.page_blocks import HEADINGS, Block, Element
+from hotcells.llm.markup import HEADINGS
+from hotcells.llm.page_blocks import Block, Element
 
 # A part of the layout that is marked as an article, or has the headline, wins against others with
 # up to so many times its words.
 HEADSTART = 4
 
+# A paragraph in an article's header is a summary rather than a byline from so many words on.
+SUMMARY_WORDS = 10
+
 
 @dataclass(frozen=True)
 class Boilerplate:
@@ -89,13 +93,13 @@ def article_of(blocks: list[Block]) -> list[Block]:
     Comments, teasers and changing adverts are unique too, and a host with one page repeats nothing,
     so the markup has to tell these apart. Furniture goes, and so do links outside a marked article.
     The article is then the part of the layout with the most words, along with the parts like it
-    and with what lies between them and the headline. Of a header, only the headings can stay.
+    and with what lies between them and the headline. Of a header, headings and a summary can stay.
     Anonymous parts all look alike, so they count only from the headline on and while the text runs.
     """
     eligible = [block for block in blocks if _may_be_article(block)]
     words = Counter()
     for block in eligible:
-        if not block.element.zone or block.element.home.is_article:
+        if block.element.is_own_text:
             words[block.element.home] += block.words
     headlines = [block.element for block in eligible if block.element.tag == "h1"]
     titled = {headline.home for headline in headlines}
@@ -107,10 +111,13 @@ def article_of(blocks: list[Block]) -> list[Block]:
     if not words:
         return []
     best = max(words, key=standing)
+    if best.said.role == "main":
+        best = max((home for home in words if best.holds(home)), key=words.get)
     alike = {home for home in words if home.path == best.path}
     if best.is_article:
         homes = alike & titled if best in titled else alike
-        return [block for block in eligible if block.element.home in homes]
+        body = [block for block in eligible if block.element.home in homes]
+        return body if best in titled else _lead_in(body[0], eligible) + body
     if best.is_anonymous:
         start = max((e.first for e in headlines if e.first < best.last), default=0)
         earlier = {home for home in alike if start < home.last <= best.last}
@@ -122,6 +129,23 @@ def article_of(blocks: list[Block]) -> list[Block]:
     return [b for b in eligible if first <= b.element.first and b.element.last <= last]
 
 
+def _lead_in(opening: Block, eligible: list[Block]) -> list[Block]:
+    """From the headline above a marked article that has none up to its ``opening`` block.
+
+    They must lie in one ``main``, or else follow each other without furniture or another heading.
+    """
+    above = [block for block in eligible if block.start < opening.start]
+    at = max((at for at, block in enumerate(above) if block.element.tag == "h1"), default=None)
+    if at is None:
+        return []
+    headline, article = above[at].element, opening.element.home
+    lead = [block for block in above[at:] if block.element.home is headline.home]
+    if headline.home.is_article:
+        return lead if headline.home.holds(article) else []
+    is_next = len(lead) == article.first - headline.first and opening.element.tag not in HEADINGS
+    return lead if is_next and headline.is_own_text else []
+
+
 def _sequels(
     best: Element, alike: set[Element], eligible: list[Block], words: Counter[Element]
 ) -> set[Element]:
@@ -143,10 +167,10 @@ def _sequels(
 
 def _may_be_article(block: Block) -> bool:
     element = block.element
-    if element.zone:
-        is_inner_header = element.zone == "header" and element.home.parent is not None
-        return is_inner_header and element.tag in HEADINGS
-    return element.home.is_article or not block.is_links
+    if element.zone == "header" and element.home.parent is not None:
+        is_summary = element.home.is_article and element.tag == "p" and block.words >= SUMMARY_WORDS
+        return element.tag in HEADINGS or (is_summary and block.text.endswith((b".", b"!", b"?")))
+    return not element.zone and (element.home.is_article or not block.is_links)
 
 
 def _is_marked(block: Block) -> bool:

@@ -2,36 +2,23 @@
 
 from __future__ import annotations
 
-import html
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
-# HTML elements that do not break a line, that have no content, and whose content is not page text.
-INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small"
-    " span strike strong sub sup time tt u var wbr".split()
-)
-VOID = frozenset("area base body br col embed head hr html input link meta source track".split())
-UNSEEN = frozenset("iframe noscript script select style svg template textarea title".split())
-NO_TOKEN = INLINE | UNSEEN | {""}
-
-# Elements that are parts of a text, as opposed to those that lay a page out.
-HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
-PROSE = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
-
-# The tags, and the words in classes, ids and roles, that announce an article or what surrounds it.
-ARTICLES = frozenset({"article", "main"})
-FURNITURE_TAGS = "aside button dialog footer form label menu nav".split()
-TAG_ROLES = dict.fromkeys(FURNITURE_TAGS, "furniture") | {tag: tag for tag in (*ARTICLES, "header")}
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related replies reply share sidebar"
-    " social sponsor sponsored subscribe".split()
+from hotcells.llm.markup import (
+    ARTICLES,
+    FURNITURE_WORDS,
+    HEADINGS,
+    NO_TOKEN,
+    PROSE,
+    VOID,
+    Description,
+    describe,
+    name_words,
+    tags_and_texts,
 )
 
 # What stands above a thread of readers' comments, in English, German, Spanish and French.
@@ -50,45 +37,41 @@ BYLINE = re.compile(
 # Elements whose end tag may be left out before a sibling of the same kind.
 SELF_ENDING = frozenset("dd dt li td th tr".split())
 
-# A comment, a declaration, an unseen element up to its end tag, or a tag.
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
-MARKUP = re.compile(
-    r"<(?:!(?=--).*?(?:-->|\Z)|[!?][^>]*+>?"
-    rf"|(?i:({'|'.join(sorted(UNSEEN))})(?![^\s/>]){_ATTRIBUTES}(?<!/)>(?:[^<]++|<(?!/\1\b))*+)"
-    rf"|(/?)([A-Za-z][^\s/>]*+)({_ATTRIBUTES})>?)",
-    re.DOTALL,
-)
-ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-
-# Classes like "has-sidebar" say something about an element other than what it is.
-SIDE_REMARK = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S*")
-OVERLONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
-
 
 @dataclass(eq=False, slots=True)
 class Element:
     """An element that holds the blocks from ``first`` up to ``last``.
 
     ``path`` is equal for the elements of a page that have the same tags and classes all the way
-    up. ``role`` is what its own markup says that it is, ``zone`` the furniture or header that it
-    lies in, and ``home`` the marked article around it, or else the nearest element of the layout.
-    It ``is_anonymous`` if neither its tag nor a class says what it has in common with its siblings.
+    up, and ``said`` is what its own markup says. ``zone`` is the furniture or header that it lies
+    in, and ``home`` the marked article around it, or else the nearest element of the layout.
     """
 
     tag: str
     parent: Element | None
     path: int
-    role: str | None
+    said: Description
     first: int
-    is_anonymous: bool = False
     last: int = 0
     zone: str | None = None
     home: Element | None = None
 
     @property
     def is_article(self) -> bool:
-        return self.role in ARTICLES
+        return self.said.role in ARTICLES and self.zone != "furniture"
+
+    @property
+    def is_own_text(self) -> bool:
+        """Whether it lies neither in furniture nor in a header other than an article's."""
+        return not self.zone or (self.zone == "header" and self.home.is_article)
+
+    @property
+    def is_anonymous(self) -> bool:
+        """Whether neither its tag nor a class says what it has in common with its siblings."""
+        return not self.said.classes and self.tag not in ("section", "body")
+
+    def holds(self, other: Element) -> bool:
+        return self.first <= other.first and other.last <= self.last
 
 
 class Block(NamedTuple):
@@ -105,7 +88,7 @@ def token_stream(source: str) -> bytes:
     """A page's block tags and words, with white space between them."""
     pieces = [
         text if tag in NO_TOKEN else f" <{closing}{tag}> {text}"
-        for closing, tag, _, text in _tags_and_texts(source)
+        for closing, tag, _, text in tags_and_texts(source)
     ]
     return "".join(pieces).encode()
 
@@ -118,10 +101,10 @@ class Page:
 
     def __init__(self, source: str) -> None:
         self.blocks: list[Block] = []
-        self._elements = [Element("body", None, 0, None, 0)]
+        self._elements = [Element("body", None, 0, Description(), 0)]
         self._open, self._open_tags = self._elements[:], {}
         self._texts, self._tokens, self._linked, self._link_depth = [], 0, 0, 0
-        for closing, tag, attributes, text in _tags_and_texts(source):
+        for closing, tag, attributes, text in tags_and_texts(source):
             if tag not in NO_TOKEN:
                 self._add_block_tag(closing, tag, attributes)
             elif tag == "a":
@@ -132,7 +115,9 @@ class Page:
         self._end_block()
         for element in self._open:
             element.last = len(self.blocks)
-        self._assign_zones()
+        self._words = [0, *accumulate(block.words for block in self.blocks)]
+        self._headlines = [0, *accumulate(block.element.tag == "h1" for block in self.blocks)]
+        self._find_furniture()
 
     def _add_block_tag(self, closing: str, tag: str, attributes: str) -> None:
         if self._texts:
@@ -148,9 +133,11 @@ class Page:
             self._close("p")
         if self._open[-1].tag == tag and tag in SELF_ENDING:
             self._close(tag)
-        (role, classes), parent = _described(tag, attributes), self._open[-1]
-        path, is_anonymous = hash((parent.path, tag, classes)), not classes and tag != "section"
-        element = Element(tag, parent, path, role, len(self.blocks), is_anonymous)
+        said, parent = describe(tag, attributes), self._open[-1]
+        if tag == "footer" and parent.tag in ("blockquote", "figure"):
+            said = said._replace(role=None)
+        path = hash((parent.path, tag, said.classes))
+        element = Element(tag, parent, path, said, len(self.blocks))
         self._elements.append(element)
         self._open.append(element)
         self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
@@ -171,29 +158,79 @@ class Page:
             self._tokens += len(words)
         self._texts, self._linked = [], 0
 
-    def _assign_zones(self) -> None:
-        """What holds the headline and most of the words wraps the page, whatever it is called."""
-        words = [0, *accumulate(block.words for block in self.blocks)]
-        headlines = [0, *accumulate(block.element.tag == "h1" for block in self.blocks)]
+    def _find_furniture(self) -> None:
+        """No name makes furniture of what wraps the page's ``main`` or its only titled article."""
+        headlines, elements = self._headlines, self._elements
+        self._mark_comments([e for e in elements if 0 < headlines[e.first] == headlines[e.last]])
+        mains = [element for element in elements if element.said.role == "main"]
+        wrappers = self._large_wrappers() | self._around_largest(mains)
+        self._assign_zones(wrappers)
+        if headlines[-1] and not any(e.is_own_text for e in elements if e.tag == "h1"):
+            titled = [e for e in elements if e.said.role == "article" and self._is_titled(e)]
+            self._assign_zones(wrappers | self._around_largest(titled))
+
+    def _large_wrappers(self) -> set[Element]:
+        """What has most of the words and the headline, or is a form around the page's headings."""
+        large = [e for e in self._elements if 2 * self._size(e) > self._words[-1]]
+        wrappers = set(filter(self._is_titled, large))
+        if form := next((e for e in large if e.tag == "form" and e.first == 0), None):
+            parts = (e for e in self._elements if e.tag in HEADINGS or e.said.role in ARTICLES)
+            if any(self._size(part) and form.holds(part) for part in parts):
+                wrappers.add(form)
+        return wrappers
+
+    def _around_largest(self, elements: list[Element]) -> set[Element]:
+        """The largest element and all around it, unless more than a name or form speaks against."""
+        chain, element = set(), max(reversed(elements), key=self._size, default=None)
+        while element:
+            if element.said.role == "furniture" and element.tag != "form":
+                return set()
+            chain.add(element)
+            element = element.parent
+        return chain
+
+    def _assign_zones(self, wrappers: set[Element]) -> None:
         root, *others = self._elements
         root.home, parents = root, {element.parent for element in others}
-        self._mark_comments([e for e in others if 0 < headlines[e.first] == headlines[e.last]])
         for element in others:
-            parent, first, last = element.parent, element.first, element.last
-            if element.role == "article" == parent.home.role:
-                # An article within an article is a reader's comment on it.
-                element.role = "furniture"
-            is_most = 2 * (words[last] - words[first]) > words[-1]
-            if element.role == "furniture" and not (is_most and headlines[last] > headlines[first]):
+            parent = element.parent
+            if self._looks_like_furniture(element) and element not in wrappers:
                 element.zone = "furniture"
             else:
-                element.zone = parent.zone or ("header" if element.role == "header" else None)
+                element.zone = parent.zone or ("header" if element.said.role == "header" else None)
             # Within a part of the layout, a bare div with nothing but text serves as a paragraph.
             is_bare = element.tag == "div" and element.is_anonymous and element not in parents
             is_prose = element.tag in PROSE or (is_bare and parent is not root)
             inherits = is_prose or element.zone or parent.home.is_article
             element.home = parent.home if inherits and not element.is_article else element
 
+    def _looks_like_furniture(self, element: Element) -> bool:
+        """An article within an article is a reader's comment on it."""
+        said = element.said
+        if said.role == "furniture" or said.role == "article" == element.parent.home.said.role:
+            return True
+        return said.is_suspect and not self._is_chapter(element)
+
+    def _is_chapter(self, element: Element) -> bool:
+        """Whether an id like "related-work" only spells the heading of some prose in an article."""
+        anchor = element.said.anchor
+        if not anchor or anchor[-1] in FURNITURE_WORDS or element.last - element.first < 2:
+            return False
+        heading, opening = self.blocks[element.first : element.first + 2]
+        return (
+            element.parent.home.is_article
+            and heading.element.tag in HEADINGS
+            and name_words(heading.text.decode()) == anchor
+            and opening.element.tag == "p"
+            and not opening.is_links
+        )
+
+    def _size(self, element: Element) -> int:
+        return self._words[element.last] - self._words[element.first]
+
+    def _is_titled(self, element: Element) -> bool:
+        return self._headlines[element.last] > self._headlines[element.first]
+
     def _mark_comments(self, below_headline: list[Element]) -> None:
         """Make furniture of the readers' comments that no class or tag announces.
 
@@ -207,53 +244,11 @@ class Page:
         with_form = {element.parent for element in below_headline if element.tag == "form"}
         for remark in remarks:
             if threads[remark.parent] > 1:
-                remark.role = "furniture"
+                remark.said = remark.said._replace(role="furniture")
         for part, opening in openings.items():
             has_title = THREAD_TITLE.fullmatch(opening) is not None
             # A signed text right under the headline is the article, even if a form follows it.
             has_remark = part in threads and self.blocks[part.first - 1].element.tag not in HEADINGS
             opens_as_one = has_title or BYLINE.fullmatch(opening)
             if opens_as_one and has_title + has_remark + (part in with_form) > 1:
-                part.role = "furniture"
-
-
-def _tags_and_texts(source: str) -> Iterator[tuple[str, str, str, str]]:
-    """The slash, name and attributes of each tag, and the decoded text that follows it."""
-    parts = MARKUP.split(f"<!>{source}")
-    closings, attributes = parts[2::5], parts[4::5]
-    tags = [tag.lower() if tag else "" for tag in parts[3::5]]
-    if "span" in tags:
-        _set_furniture_spans_aside(closings, tags, attributes)
-    texts = [html.unescape(OVERLONG_NUMBER.sub(r"&#\1", t)) if "&" in t else t for t in parts[5::5]]
-    return zip(closings, tags, attributes, texts, strict=True)
-
-
-def _set_furniture_spans_aside(closings: list[str], tags: list[str], attributes: list[str]) -> None:
-    """Rename the spans that are furniture to ``aside``. Those in listings just colour code."""
-    opened, in_listing = [], False
-    for at, tag in enumerate(tags):
-        if tag == "pre":
-            in_listing = not closings[at]
-        elif tag == "span" and not closings[at]:
-            if not in_listing and _described(tag, attributes[at])[0] == "furniture":
-                tags[at] = "aside"
-            opened.append(tags[at])
-        elif tag == "span" and opened:
-            tags[at] = opened.pop()
-
-
-def _described(tag: str, attributes: str) -> tuple[str | None, str]:
-    """The role that an element's own markup gives it, and its classes."""
-    if not attributes or tag in HEADINGS:
-        return TAG_ROLES.get(tag), ""
-    values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-    words = {word.lower() for word in NAME_WORD.findall(SIDE_REMARK.sub("", names))}
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if is_hidden or not words.isdisjoint(FURNITURE_WORDS):
-        role = "furniture"
-    elif values.get("role") in ARTICLES:
-        role = values["role"]
-    else:
-        role = TAG_ROLES.get(tag, "header" if "header" in words else None)
-    return role, values.get("class", "")
+                part.said = part.said._replace(role="furniture")

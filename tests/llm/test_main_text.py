@@ -47,10 +47,44 @@ LONE_PAGES = {
     "<main><h1>T</h1>a<div>Jo wrote:<p>b</div><div>Al, 2 days ago<p>c</div></main>": "T a",
     "<main><h1>T</h1>a<div><h3>1 Kommentar</h3><div>Jo schrieb:<p>b</div></div></main>": "T a",
     "<main><h1>T</h1><div>By Jo, 2015-03-07<p>a</div></main>": "T By Jo, 2015-03-07 a",
-    "<main><h1>T</h1><section><h2>Comments</h2><p>start with #</section>": "T Comments start with #",
+    "<main><h1>T</h1><section><h2>Comments</h2><p>follow a #</section>": "T Comments follow a #",
     "<div>" * 50_000 + "deep" + '<a b="' * 50_000: "deep",
 }
 
+LONG = text_of(0, 20) + "."
+THREAD = f"<div class=comments><p>{LONG}</div>"
+
+MISLEADING_PAGES = {
+    "<form><nav>Home</nav><main><h2>T</h2><p>a b</main></form>": "T a b",
+    "<form><div>Site</div><article><h2>T</h2><p>a b</article></form>": "T a b",
+    "<form><p>Please sign in</form>": "",
+    f"<article class='post comments-open'><h2>T</h2><p>a</article>{THREAD}": "T a",
+    f"<header><h1>Site</h1></header><article class=sponsored><h1>T</h1>a</article>{THREAD}": "T a",
+    f"<div class=sidebar-left><article><h1>T</h1><p>a</article></div>{THREAD}": "T a",
+    f"<div class=content-sidebar-wrap><main><p>a</main><aside>b</aside></div>{THREAD}": "a",
+    "<div><h1>T</h1><p>a b</div><div class=related><article><h1>U</h1>c</article></div>": "T a b",
+    "<div><h2>T</h2><p>a b</div><aside><article><h1>U</h1>c</article></aside>": "T a b",
+    "<main><h1>T</h1><p>a</p><article><p>b c d</article></main>": "T a b c d",
+    "<main><h1>T</h1><p>a b</p><article>teaser</article></main>": "T a b",
+    "<h1>T</h1><article><p>a b</article>": "T a b",
+    "<h1>Site</h1><nav>Home</nav><article><p>a b</article>": "a b",
+    "<h1>Site</h1><article><h2>T</h2><p>a b</article>": "T a b",
+    f"<article><header><h1>T</h1><p>By me.<p>{LONG}</header><p>a": f"T {LONG} a",
+    "<article><blockquote>a<footer>b</footer></blockquote><footer>Tags": "a b",
+    "<article>a<section id=related-work><h2>2 Related work</h2><p>b": "a 2 Related work b",
+    "<article>a<section id=related-posts><h2>Related posts</h2><p><a href=x>b</a>": "a",
+    "<article>a<section id=user-comments><h2>User comments</h2><p>b": "a",
+    "<article>a<p aria-hidden=true>x<p style='visibility:hidden'>y<p style='DISPLAY: NONE'>z": "a",
+    "<article><h2 class=sr-only>x</h2><p>a <b hidden>y</b> b <a class=ad href=x>z</a> c": "a b c",
+    "<article><p>a <a class=share href=x>b<p>c <code><i class=comment>d</i></code>": "a b c d",
+    "<article>a<ins class=adsbygoogle>x</ins><video>No player</video><acronym>b</acronym>c": "a bc",
+    f"<div itemprop=articleBody><p>a b</div><div itemprop=comment><p>{LONG}</div>": "a b",
+    f"<div class=post><h1>T</h1>a</div><ol class=commentlist><li>{LONG}</ol>": "T a",
+    "<article class=ad>" * 20_000 + "<h1>deep</h1>" + "</article>" * 20_000 + THREAD: "deep",
+}
+
+TAGS = sorted(set(re.findall("<[^<>]*>", "".join(LONE_PAGES | MISLEADING_PAGES))))
+
 
 def texts_of(spark, pages, **options):
     rows = [(number, *page) for number, page in enumerate(pages)]
@@ -97,8 +131,13 @@ def test_the_markup_of_a_lone_page(source, text):
     assert b" ".join(block.text for block in article_of(Page(source).blocks)).decode() == text
 
 
+@pytest.mark.parametrize("source", MISLEADING_PAGES, ids=range(len(MISLEADING_PAGES)))
+def test_misleading_markup_neither_hides_the_article_nor_adds_to_it(source):
+    test_the_markup_of_a_lone_page(source, MISLEADING_PAGES[source])
+
+
 @settings(deadline=None, max_examples=300)
-@for_all(st.lists(st.sampled_from([*"<>/ a\"&", *re.findall("<[^>]*>", "".join(LONE_PAGES))[:90]])))
+@for_all(st.lists(st.sampled_from([*"<>/ a\"&", *TAGS])))
 def test_blocks_lie_where_they_say_in_the_stream_of_any_markup(parts):
     page, tokens = Page("".join(parts)), token_stream("".join(parts)).split()
     assert all(tokens[b.start : b.start + b.words] == b.text.split() for b in page.blocks)
