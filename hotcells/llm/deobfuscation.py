@@ -31,11 +31,22 @@ ARTICLE = "un"
 
 DIGIT_NAMES = frozenset(name for language in DIGIT_WORDS for name in language)
 
+# How English numbers are read out: a word for zero, and the words that repeat the next digit.
+SPOKEN_ZERO, REPEATERS = "oh", {"double": 2, "triple": 3}
+NUMBER_WORDS = DIGIT_NAMES | {SPOKEN_ZERO, *REPEATERS}
+
+# The ASCII letters that pass for digits.
+DIGIT_LOOK_ALIKES = str.maketrans("OoIl", "0011")
+
 # Signs in brackets, and the names of signs that need no brackets.
 _BRACKETED = r"[\[({{<]\s*(?:{})\s*[\])}}>]"
 _AT_IN_BRACKETS, _AT_NAMES = _BRACKETED.format("at|arroba|arobase|@"), "(?:arroba|arobase)"
 _DOT_IN_BRACKETS, _DOT_NAMES = _BRACKETED.format(r"dot|punkt|punto|point|\."), "(?:dot|punkt|punto)"
 
+# The same signs escaped as in HTML or a URL, and a spaced dot ahead of an unmistakable ending.
+_AT_ESCAPED, _DOT_ESCAPED = "&#0*64;|&#x0*40;|&commat;|%40", "&#0*46;|&#x0*2e;|&period;"
+_SPACED_DOT, _ENDINGS = r" \. ", r"(?:com|edu|gov|org)\b"
+
 # A whole run of white space. It is tried from its start only, which keeps a scan linear.
 _GAP = r"(?<!\s)\s++"
 
@@ -111,13 +122,14 @@ def source_span(rewritings: Sequence[Rewriting], span: Span) -> Span:
 
 
 def spells_digits(word: str) -> bool:
-    """Whether a word, punctuation aside, is the name of a digit or several with hyphens."""
-    return DIGIT_NAMES.issuperset(word.strip(",.()-").lower().split("-"))
+    """Whether a word, punctuation aside, is one of the ``NUMBER_WORDS`` or several with hyphens."""
+    return NUMBER_WORDS.issuperset(word.strip(",.()-").lower().split("-"))
 
 
 def standard_transducers() -> list[Transducer]:
     """The cascade, in the order in which it is applied."""
-    return [homoglyphs(), spelled_digits(), spelled_signs()]
+    digits = [letters_among_digits(), spoken_shorthand(), spelled_digits()]
+    return [homoglyphs(), *digits, spelled_signs(), card_groups()]
 
 
 def homoglyphs() -> Transducer:
@@ -139,6 +151,34 @@ def homoglyphs() -> Transducer:
     )
 
 
+def letters_among_digits() -> Transducer:
+    """``DIGIT_LOOK_ALIKES`` become digits in a word of which at least half are digits already."""
+
+    def digits(match: re.Match[str]) -> str:
+        is_number = 2 * sum(map(str.isdigit, match[0])) >= len(match[0])
+        return match[0].translate(DIGIT_LOOK_ALIKES) if is_number else match[0]
+
+    return Transducer("[0-9][OoIl]|[OoIl][0-9]", re.compile(r"\b[0-9OoIl]++\b"), digits)
+
+
+def spoken_shorthand() -> Transducer:
+    """Spells out "double seven", and "oh" where it follows a digit."""
+    digits = ("[0-9]", *DIGIT_WORDS[0], SPOKEN_ZERO)
+    after_digit = "|".join(rf"(?<={digit}[ -])" for digit in digits)
+    repeated = rf"({'|'.join(REPEATERS)})[ -]({'|'.join(digits)})"
+
+    def spelled(match: re.Match[str]) -> str:
+        digit = (match[2] or match[0]).lower()
+        times = REPEATERS[match[1].lower()] if match[1] else 1
+        return " ".join(["zero" if digit == SPOKEN_ZERO else digit] * times)
+
+    return Transducer(
+        rf"(?i)\b(?:{SPOKEN_ZERO}|{'|'.join(REPEATERS)})\b",
+        re.compile(rf"\b(?:{repeated}|(?:{after_digit}){SPOKEN_ZERO})\b", re.IGNORECASE | re.ASCII),
+        spelled,
+    )
+
+
 def spelled_digits() -> Transducer:
     """The ``DIGIT_WORDS`` become digits, and a row of them becomes one number."""
     names = sorted(DIGIT_NAMES)
@@ -160,17 +200,22 @@ def spelled_signs() -> Transducer:
 
     Everyday words need more to go on: "point" counts only in brackets, and a bare "at" only ahead
     of a domain that has a disguised dot and does not start with an article. Ahead of a plainly
-    written domain, it takes a cue such as "mail" or "write to" before the mailbox.
+    written domain, it takes a cue such as "mail" or "write to" before the mailbox. ``-at-`` and
+    ``_at_`` always need a disguised dot.
     """
     signs = {"at": "@", "dot": ".", "plus": "+"}
-    at = rf"(?:(?:{_GAP})?{_AT_IN_BRACKETS}\s*|{_GAP}{_AT_NAMES}\s+)"
-    dot = rf"(?:(?:{_GAP})?{_DOT_IN_BRACKETS}\s*|{_GAP}{_DOT_NAMES}\s+)"
+    at = rf"(?:(?:{_GAP})?{_AT_IN_BRACKETS}\s*|{_GAP}{_AT_NAMES}\s+|{_AT_ESCAPED})"
+    dot = (
+        rf"(?:(?:{_GAP})?(?:{_DOT_IN_BRACKETS}|-dot-|_dot_)\s*|{_GAP}{_DOT_NAMES}\s+"
+        rf"|{_DOT_ESCAPED}|{_SPACED_DOT}(?={_ENDINGS}))"
+    )
+    tied_at = rf"(?:{_GAP})?(?:-at-|_at_)\s*+(?=[a-z0-9.-]{{1,63}}?{dot})"
     bare_at = rf"{_GAP}at\s++(?!(?:the|a|this|that)\s)(?=[a-z0-9.-]++{dot})"
     spaced_at = rf"{_GAP}@\s++(?=[a-z][a-z0-9-]*+(?:\.[a-z]|{dot}))"
     plain_domain = r"(?!www\.)(?>(?:[a-z0-9-]++\.)+[a-z]{2,})(?![a-z0-9._%+-]*+[@/])"
     pattern = (
-        rf"(?P<at>{at}|{bare_at}|{spaced_at})|(?P<dot>{dot})|(?P<plus>\bplus\s++(?=[0-9]))"
-        rf"|{_GAP}at\s++(?={plain_domain})"
+        rf"(?P<at>{at}|{tied_at}|{bare_at}|{spaced_at})|(?P<dot>{dot})"
+        rf"|(?P<plus>\bplus\s++(?=[0-9]))|{_GAP}at\s++(?={plain_domain})"
     )
 
     def sign(match: re.Match[str]) -> str:
@@ -181,7 +226,22 @@ def spelled_signs() -> Transducer:
 
     return Transducer(
         rf"(?i){_AT_IN_BRACKETS}|{_DOT_IN_BRACKETS}|\s(?:@|{_AT_NAMES}|{_DOT_NAMES})\s|plus\s+\d"
-        r"|\sat\s+[a-z0-9-]+\.[a-z0-9]",
+        rf"|\sat\s+[a-z0-9-]+\.[a-z0-9]|-dot-|_dot_|{_AT_ESCAPED}|{_DOT_ESCAPED}"
+        rf"|{_SPACED_DOT}{_ENDINGS}",
         re.compile(pattern, re.IGNORECASE | re.ASCII),
         sign,
     )
+
+
+def card_groups() -> Transducer:
+    """Four groups of four digits, as on a payment card, become one number that stands alone.
+
+    Any sign may part the groups, if it is the same each time. The number is fenced off, so that an
+    expiry date or another figure beside it cannot spoil its checksum.
+    """
+    groups = r"(?<![0-9])[3-6][0-9]{3}([^0-9A-Za-z,]{1,3})[0-9]{4}(?:\1[0-9]{4}){2}(?![0-9])"
+    return Transducer(
+        "(?:[0-9]{4}[^0-9A-Za-z,]{1,3}){3}[0-9]{4}",
+        re.compile(groups),
+        lambda match: f"|{match[0].replace(match[1], '')}|",
+    )

@@ -88,11 +88,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``personal_data``, a list of ``(kind, start, end, disguised)`` by start and then kind.
 
     Offsets count code points of the text as given, and the end is exclusive. The detectors run on
-    that text, and again after each step that normalises look-alike characters, spelled digits and
-    disguised signs. What only those readings show is mapped back and marked ``disguised``. Number
-    words beside an identifier that is complete without them are left out of it. A bare "at" counts
-    only before a disguised dot or after a cue, as in "mail jo at example.com". Spans may overlap. A
-    null or empty text has none. Nothing is shuffled.
+    that text, and again after each step that normalises look-alike characters, spelled digits,
+    disguised signs and the groups of a card number. What only those readings show is mapped back
+    and marked ``disguised``. Number words beside an identifier that is complete without them are
+    left out of it. A bare "at" counts only before a disguised dot or after a cue, as in "mail jo at
+    example.com". Spans may overlap. A null or empty text has none. Nothing is shuffled.
     """
     spark = docs.sparkSession
     cascade = per_worker(spark, standard_transducers)

@@ -43,6 +43,20 @@ DISGUISES = [
     ("card", "four one one one 1111-1111-𝟏𝟏𝟏one"),
     ("phone", "plus one, five five five-five five five zero one two three"),
     ("phone", "+١ ٥٥٥ ٥٥٥ ٠١٢٣"),
+    ("email", "jo_at_example_dot_com"),
+    ("email", "jo -at- example -dot- com"),
+    ("email", "jo-AT-my-example-DOT-org"),
+    ("email", "jo&#64;example&#x2E;com"),
+    ("email", "jo%40example.com"),
+    ("email", "jo @ example . com"),
+    ("phone", "plus one five five five five five five oh one two three"),
+    ("phone", "plus one Triple five double 5 five oh-oh two oh"),
+    ("phone", "+1 555 555 O123"),
+    ("ip", "1O.0.0.l7"),
+    ("card", "41l1 11I1 1111 1111"),
+    ("card", "4111.1111.1111.1111"),
+    ("card", "4111 / 1111 / 1111 / 1111"),
+    ("card", "4111 dot 1111 dot 1111 dot 111１"),
 ]
 
 
@@ -101,7 +115,9 @@ def test_everyday_and_awkward_texts_are_left_alone(spark):
     texts = [*AWKWARD_TEXTS, "Look at example.org at noon.Then", "someone gave one or two, often"]
     texts += ["Look at the dot on the map", "They met at one point or another"]
     texts += ["@" + "a" * 500_000, "1.2.3 " + "7" * 500_000, "1.2.3." + "9" * 5_000, "1 " * 200_000]
-    texts += ["a dot b" + " " * 500_000 + "c", "one " * 20_000]
+    texts += ["a dot b" + " " * 500_000 + "c", "one " * 20_000, "a-at-" * 50_000 + " _dot_"]
+    texts += ["see stay-at-home.org", "Oh, a double six", "in 2015/2016/2017/2018, 10l of oil"]
+    texts += ["they met at noon . net gains rose", "4111.1111.1111.1112"]
     masked = by_id(mask_personal_data(documents(spark, texts)), "masked_text")
     assert masked == {number: text or "" for number, text in enumerate(texts)}
 
@@ -140,6 +156,17 @@ def test_number_words_beside_an_identifier_neither_hide_it_nor_join_it(spark):
     assert masked == dict(enumerate(cases.values()))
 
 
+def test_a_figure_beside_a_card_number_does_not_hide_it(spark):
+    cases = {
+        "4111 1111 1111 1111 12/25": "[CARD] 12/25",
+        "card 2 4111-1111-1111-1111 123": "card 2 [CARD] 123",
+        "4111 1111 1111 1111 5555 5555 5555 4444": "[CARD] [CARD]",
+        "call +1 555 555 0123 oh well": "call [PHONE] oh well",
+    }
+    masked = by_id(mask_personal_data(documents(spark, cases)), "masked_text")
+    assert masked == dict(enumerate(cases.values()))
+
+
 def disguised_in_context(draw):
     """The kind of a made-up number, and the words of a sentence as written and as meant."""
     kind, names = draw.choice(["card", "phone"]), draw.choice(DIGIT_WORDS[:3])
