@@ -126,8 +126,12 @@ def _gathered(rows: DataFrame) -> DataFrame:
 
 
 def _cut(rows: DataFrame, segment_rows: int) -> DataFrame:
-    """The segments of long conversations, with their border states and the row before each."""
-    ranked = with_rank(rows, rows.columns).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    """The segments of long conversations, with their border states and the row before each.
+
+    Equal rows may come in any order, so their place of origin lets the sort cut between them.
+    """
+    traced = rows.withColumn("origin", F.spark_partition_id())
+    ranked = with_rank(traced, traced.columns).withColumn("digest", F.unhex(F.sha2("text", 256)))
     said = ["key", "role", "digest"]
     uses = ranked.groupBy(*said).agg(F.expr("min(rank) AS first"), F.expr("count(*) AS uses"))
     marked = look_up(ranked, stored(uses.where("uses > 1")), said, "left").selectExpr(

@@ -13,7 +13,7 @@ from hypothesis import given as for_all
 from hypothesis import settings
 from hypothesis import strategies as st
 
-from hotcells.llm import turn_edits
+from hotcells.llm import conversations, turn_edits
 from hotcells.llm.conversations import FAULTS, repair_conversations
 from hotcells.llm.turn_edits import END, START
 from tests.llm.corpus import AWKWARD_TEXTS, with_clashes
@@ -137,6 +137,20 @@ def test_no_task_holds_more_than_a_segment_of_a_huge_conversation(spark):
     assert repairs.turns().where("turn IS NULL").select("role", "text").collect() == [("user", "")]
 
 
+def test_the_copies_of_one_row_are_sorted_by_many_tasks(spark, many_partitions, monkeypatch):
+    def watched(rows, order, with_rank=conversations.with_rank):
+        ranked = with_rank(rows, order)
+        tasks = ranked.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes.extend(size for _, size in tasks.collect())
+        return ranked
+
+    sizes, copies = [], spark.range(8_000, numPartitions=16)
+    monkeypatch.setattr(conversations, "with_rank", watched)
+    turns = copies.selectExpr("7 conv_id", "0 turn", "'user' role", "'Again.' text")
+    report = repair_conversations(turns).report().select("duplicate", "audit")
+    assert report.collect() == [(7_999, "K" + "D" * 7_999 + "I")] and max(sizes) <= 2_000
+
+
 def test_no_rows_and_no_room(spark):
     assert repairs_found(frame(spark, [], TURNS)) == {}
     with pytest.raises(ValueError, match="two rows"):
