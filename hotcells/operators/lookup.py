@@ -54,8 +54,9 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join by shuffle, in which the crowded keys of ``rows`` span many tasks.
 
-    A crowded key gets lanes in proportion to its rows. Each row takes one lane, chosen by its
-    content so that a repeated task chooses alike, and the key's rows in ``table`` take them all.
+    A crowded key gets lanes in proportion to its rows. Each row takes one lane, and the key's rows
+    in ``table`` take them all. The lane follows from a row's content and its partition, so a
+    repeated task chooses alike, and even rows that are equal in every column are spread.
     Fewer than ``KEY_SHARES`` keys can be crowded, which bounds the one broadcast.
     """
     key, lanes, lane = (unused_name(name, rows, table) for name in ("key", "lanes", "lane"))
@@ -71,8 +72,9 @@ def salted_join(
         return marked.withColumn(lane, choice).drop(key, lanes)
 
     lane_count = F.coalesce(lanes, F.lit(1))
-    content = F.xxhash64(F.struct(*map(identifier, rows.columns)).cast("string"))
-    spread = with_lane(rows, F.pmod(content, lane_count).cast("int"))
+    content = F.struct(*map(identifier, rows.columns)).cast("string")
+    draw = F.xxhash64(content, F.spark_partition_id())
+    spread = with_lane(rows, F.pmod(draw, lane_count).cast("int"))
     copied = with_lane(table, F.explode(F.sequence(F.lit(0), lane_count - 1)))
     return spread.join(copied, [*keys, lane], how).drop(lane)
 

@@ -126,6 +126,12 @@ def test_a_crowded_key_spans_all_tasks_without_adaptive_execution(spark, static_
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
+def test_the_copies_of_one_row_span_all_tasks(spark, static_plans):
+    rows = spark.range(30_000, numPartitions=64).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    joined = look_up(rows, spark.range(30_000).selectExpr("id AS key"), ["key"], limit=0)
+    assert tasks_of(joined, "key = 0") == 8 and joined.count() == 30_000
+
+
 def test_a_crowded_tile_or_position_spans_all_tasks(spark, static_plans):
     boxes = spark.range(50).selectExpr("id AS box", "id x1", "id y1", "id + 1 x2", "id + 1 y2")
     join = BoxJoin(boxes, plane(), broadcast_limit=0)
