@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from hotcells.functions.clock import at_epoch_second, epoch_second, next_whole_second
 from hotcells.functions.geometry import BOUNDS, is_rectangle
 from hotcells.operators.lookup import look_up
+from hotcells.operators.nearest import nearest_in_period
 from hotcells.operators.pyramid import TilePyramid
-from hotcells.operators.ranking import top_k
 from hotcells.runtime import checkpoint, stored
 
 # Stands in for an open end: a second beyond any timestamp.
@@ -58,18 +58,9 @@ def nearest_points(points: DataFrame, windows: DataFrame, k: int = 10) -> DataFr
         "*", "(x1 + x2) / 2 AS x", "(y1 + y2) / 2 AS y"
     )
     searches = _distinct_searches(centred, search)
-    pyramid = TilePyramid(_distinct_points(points, "trip_id"))
-    promising = pyramid.at_the_top(searches)
-    for level in pyramid.levels:
-        tiles = _promising_tiles(pyramid.children(promising, level), k)
-        promising = stored(tiles.selectExpr(*searches.columns, "tile AS parent"))
-
-    found = look_up(promising.withColumnRenamed("parent", "tile"), pyramid.points, ["tile"])
-    repeated = found.selectExpr(
-        "*", "(lon - x) * (lon - x) + (lat - y) * (lat - y) AS d2"
-    ).selectExpr("*", f"explode(sequence(1, least(n, {k:d})))")
-    nearest = top_k(repeated, ["d2", "second", "trip_id", "lon", "lat"], k, by=["search"])
-    return look_up(centred.select("window_id", *search), stored(nearest), search).select(
+    moments = points.select(epoch_second("ts").alias("second"), "trip_id", "lon", "lat")
+    asking = stored(look_up(centred, searches, search).select("window_id", "search"))
+    return look_up(asking, nearest_in_period(moments, searches, k), ["search"]).select(
         "window_id",
         "rank",
         "trip_id",
@@ -80,35 +71,6 @@ def nearest_points(points: DataFrame, windows: DataFrame, k: int = 10) -> DataFr
     )
 
 
-def _promising_tiles(tiles: DataFrame, k: int) -> DataFrame:
-    """Drop the tiles whose best possible point is beaten by ``k`` points of other tiles.
-
-    A tile is sure of all its points if it lies within the period, and of one if it starts or ends
-    there. Comparing times as well as distances keeps a taxi stand down to its earliest tiles.
-    """
-
-    def squared(gap: str) -> str:
-        dx, dy = gap.format("x", "west", "east"), gap.format("y", "south", "north")
-        return f"{dx} * {dx} + {dy} * {dy}"
-
-    nearest = squared("greatest({1} - {0}, {0} - {2}, 0D)")
-    farthest = squared("greatest({0} - {1}, {2} - {0})")
-    starts_within, ends_within = "start <= first_second", "last_second < stop"
-    by_worst = "PARTITION BY search ORDER BY worst"
-    return (
-        tiles.where("start <= last_second AND first_second < stop")
-        .selectExpr(
-            "*",
-            f"struct({nearest} AS d2, first_second AS second) AS best",
-            f"struct({farthest} AS d2, last_second AS second) AS worst",
-            f"IF({starts_within} AND {ends_within}, n, int({starts_within} OR {ends_within})) sure",
-        )
-        .selectExpr("*", f"sum(sure) OVER ({by_worst}) >= {k:d} AS is_enough")
-        .selectExpr("*", "min(IF(is_enough, worst, NULL)) OVER (PARTITION BY search) AS bound")
-        .where("bound IS NULL OR best <= bound")
-    )
-
-
 def _with_period(windows: DataFrame) -> DataFrame:
     return windows.select(
         "window_id",
@@ -123,6 +85,6 @@ def _distinct_searches(windows: DataFrame, search: list[str]) -> DataFrame:
     return checkpoint(answerable.groupBy(*search).agg(F.expr("min(window_id) AS search")))
 
 
-def _distinct_points(points: DataFrame, *others: str) -> DataFrame:
-    moment = [epoch_second("ts").alias("second"), "lon", "lat", *others]
+def _distinct_points(points: DataFrame) -> DataFrame:
+    moment = [epoch_second("ts").alias("second"), "lon", "lat"]
     return stored(points.groupBy(*moment).agg(F.expr("count(*) AS n")))

@@ -7,7 +7,7 @@ those are spread, and no join key has more than ``FAN_OUT`` rows on this side.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hotcells.functions.geometry import z_order
 from hotcells.functions.literals import double
 from hotcells.operators.lookup import ENTRY_BYTES, salted_join
-from hotcells.operators.ranking import with_rank
+from hotcells.operators.ranking import rank_and_count, sorted_runs, with_rank
 from hotcells.runtime import BROADCAST_LIMIT_BYTES, core_count, stored
 
 FAN_OUT = 16
@@ -42,19 +42,21 @@ class TilePyramid:
 
     def __init__(self, points: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> None:
         self._broadcast_limit = broadcast_limit
-        on_curve = points.withColumn("curve", _curve(points))
-        numbered = with_rank(on_curve, ["curve", *points.columns]).drop("curve")
-        self.points = stored(numbered.withColumnRenamed("rank", "tile"))
-        own_bounds = ["lon", "lon", "lat", "lat", "second", "second", "n"]
-        tiles = self.points.select("tile", *own_bounds).toDF("tile", *TOTALS)
-        count = self.points.count()
+        self.points, tiles = self._lowest_level(points)
+        count = tiles.count()
         self._levels = [(tiles, count)]
         while count > FAN_OUT:
-            totals = (F.expr(f"{fold}({name}) AS {name}") for name, fold in TOTALS.items())
-            tiles = stored(tiles.groupBy(F.expr(f"tile DIV {FAN_OUT} AS tile")).agg(*totals))
+            tiles = _merged(tiles, f"tile DIV {FAN_OUT}")
             count = -(-count // FAN_OUT)
             self._levels.append((tiles, count))
 
+    def _lowest_level(self, points: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The points, each with its ``tile``, and the totals of those tiles."""
+        on_curve = points.withColumn("curve", curve(points))
+        numbered = with_rank(on_curve, ["curve", *points.columns]).drop("curve")
+        tiled = stored(numbered.withColumnRenamed("rank", "tile"))
+        return tiled, _own_totals(tiled)
+
     @property
     def levels(self) -> range:
         """The numbers of the levels, from the top down to 0."""
@@ -90,11 +92,57 @@ class TilePyramid:
         yield self.children(border, 0).where(holds)
 
 
-def _curve(points: DataFrame) -> Column:
-    """Scaled by quartiles, so that stray values neither squeeze the rest nor affect any result."""
-    quartiles = points.select(*(F.percentile_approx(axis, [0.25, 0.75], 100) for axis in AXES))
+class BlockPyramid(TilePyramid):
+    """A pyramid whose lowest tiles are blocks of ``size`` points in a row, in a given ``order``."""
+
+    def __init__(self, points: DataFrame, order: Sequence[str], size: int) -> None:
+        self._order, self._size = order, size
+        super().__init__(points)
+
+    def _lowest_level(self, points: DataFrame) -> tuple[DataFrame, DataFrame]:
+        numbered, _ = rank_and_count(sorted_runs(points, self._order, pin=stored))
+        tiled = numbered.selectExpr(*points.columns, f"rank DIV {self._size:d} AS tile")
+        return tiled, _merged(_own_totals(tiled), "tile")
+
+    @property
+    def blocks(self) -> DataFrame:
+        """The totals of the lowest tiles."""
+        return self._levels[0][0]
+
+    def with_block_range(self, periods: DataFrame) -> DataFrame:
+        """The distinct periods that meet a block, with their ``first_block`` and ``last_block``.
+
+        The blocks must be in order of time. Only the tiles at a period's two ends are opened.
+        """
+        ends = self.at_the_top(periods)
+        outermost = [F.expr("min(tile) AS first_block"), F.expr("max(tile) AS last_block")]
+        for level in self.levels:
+            met = self.children(ends, level).where("start <= last_second AND first_second < stop")
+            ranges = stored(met.groupBy(*periods.columns).agg(*outermost))
+            ends = ranges.selectExpr(
+                *periods.columns, "explode(array_distinct(array(first_block, last_block))) parent"
+            )
+        return ranges
+
+
+def _own_totals(points: DataFrame) -> DataFrame:
+    own_bounds = ["lon", "lon", "lat", "lat", "second", "second", "n"]
+    return points.select("tile", *own_bounds).toDF("tile", *TOTALS)
+
+
+def _merged(tiles: DataFrame, into: str) -> DataFrame:
+    totals = (F.expr(f"{fold}({name}) AS {name}") for name, fold in TOTALS.items())
+    return stored(tiles.groupBy(F.expr(f"{into} AS tile")).agg(*totals))
+
+
+def curve(points: DataFrame, axes: Sequence[str] = AXES) -> Column:
+    """A point's place on a Z-order curve.
+
+    Scaled by quartiles, so that stray values neither squeeze the rest nor affect any result.
+    """
+    quartiles = points.select(*(F.percentile_approx(axis, [0.25, 0.75], 100) for axis in axes))
     places = []
-    for axis, found in zip(AXES, quartiles.first()):
+    for axis, found in zip(axes, quartiles.first()):
         low, high = found or (0, 1)
         half_spread = double((high / 2 - low / 2) or 1)
         steps = f"({axis} / 2 - {double(low / 2)}) / {half_spread} * {STEPS_BETWEEN_QUARTILES}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,13 +51,15 @@ def with_rank(rows: DataFrame, order: Order) -> DataFrame:
     return rank_and_count(sorted_runs(rows, order))[0]
 
 
-def sorted_runs(rows: DataFrame, order: Order) -> DataFrame:
+def sorted_runs(
+    rows: DataFrame, order: Order, pin: Callable[[DataFrame], DataFrame] = checkpoint
+) -> DataFrame:
     """The rows in order, each with its ``run``, which is a partition, and its ``place`` there.
 
-    The cuts between the runs of a distributed sort are sampled, so a checkpoint pins them.
+    The cuts between the runs of a distributed sort are sampled, so ``pin`` writes them down.
     """
     places = ["spark_partition_id() AS run", f"{ROW_ID} AS place"]
-    return checkpoint(rows.orderBy(*order).selectExpr("*", *places))
+    return pin(rows.orderBy(*order).selectExpr("*", *places))
 
 
 def rank_and_count(runs: DataFrame) -> tuple[DataFrame, int]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hotcells.analyses.range_search import nearest_points, window_counts
 from hotcells.operators.pyramid import TilePyramid
@@ -90,3 +91,58 @@ def test_nearest_points_from_anywhere_and_for_any_period(spark):
         ]
     found = nearest_points(point_table(spark, points), window_table(spark, low, high))
     assert rows_of(found.drop("distance")) == expected
+
+
+def nearest_by_scan(points, low, high):
+    expected = []
+    for number, ((x, y, start), stop) in enumerate(zip(low.tolist(), high[:, 2])):
+        (rows,) = np.nonzero((start <= points[:, 2]) & (points[:, 2] < stop))
+        lon, lat, second = points[rows].T
+        d2 = (lon - float(x)) ** 2 + (lat - float(y)) ** 2
+        best = np.lexsort((lat, lon, rows % 7, second, d2))[:10]
+        expected += [
+            (number, rank, row % 7, (START + points[row, 2]).item(), *points[row, :2], distance)
+            for rank, (row, distance) in enumerate(zip(rows[best], np.sqrt(d2[best])))
+        ]
+    return expected
+
+
+def test_nearest_points_of_short_periods_meet_few_tiles_and_leave_only_their_answers(
+    spark, monkeypatch, stored_tables
+):
+    points, low = scattered(40_000), np.random.default_rng(3).integers(0, 10_000, (200, 3))
+    high = low + (0, 0, 4)
+    joined, children = [], TilePyramid.children
+
+    def counted(pyramid, searches, level):
+        joined.append((pairs := children(pyramid, searches, level)).count())
+        return pairs
+
+    monkeypatch.setattr(TilePyramid, "children", counted)
+    found = nearest_points(point_table(spark, points), window_table(spark, low, high))
+    assert rows_of(found) == nearest_by_scan(points, low, high)
+    assert sum(joined) < 50 * len(low)
+    assert stored_tables() == 2
+
+
+def test_nearest_points_are_exact_over_several_passes_and_crowded_blocks(spark, monkeypatch):
+    for name, value in {"BLOCK_POINTS": 16, "THICKENING": 6, "VISITS_PER_LANE": 8}.items():
+        monkeypatch.setattr(f"hotcells.operators.nearest.{name}", value)
+    points, random = scattered(2_000), np.random.default_rng(4)
+    # One second fills many blocks, and the late points lie where there were none before.
+    points[100:300, 2] = 4_000
+    points[points[:, 2] > 8_000, 0] += 20_000
+    low = random.integers(-3_000, (30_000, 13_000, 10_000), (400, 3))
+    low[:40, :2], low[40:50], low[50:80, 2] = 5_000, points[30], 4_000
+    # From so far away, many distances round to the same double.
+    low[80:90, 0] = 2**62
+    high = low + np.outer(random.choice([1, 30, 300, 1_500, 5_000, 20_000], 400), (0, 0, 1))
+    low[::5, 2], high[::7, 2] = -1, 10_000
+    windows = window_table(spark, low, high).withColumns(
+        {
+            "from_ts": F.expr("IF(window_id % 5 = 0, NULL, from_ts)"),
+            "to_ts": F.expr("IF(window_id % 7 = 0, NULL, to_ts)"),
+        }
+    )
+    found = nearest_points(point_table(spark, points), windows)
+    assert rows_of(found) == nearest_by_scan(points, low, high)
